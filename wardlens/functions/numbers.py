@@ -79,7 +79,7 @@ def truncated_count(value: Column) -> Column:
 
 def parse_br_number(text: Column) -> Column:
     """Read Brazilian notation: '1.234,5' is 1234.5. Placeholders and junk give null."""
-    plain = F.translate(text, ",.", ".")
+    plain = F.replace(F.replace(text, F.lit(".")), F.lit(","), F.lit("."))
     return F.when(plain.rlike(_PLAIN_NUMBER), plain.cast("double"))
 
 

@@ -3,19 +3,22 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardlens.functions.text import strip
-
 # Portuguese month abbreviations, January first.
 MONTH_NAMES = ("jan", "fev", "mar", "abr", "mai", "jun", "jul", "ago", "set", "out", "nov", "dez")
 
 
 def normalize_period(period: Column) -> Column:
     """'2025/Fev' becomes '2025-02'. Text without a slash stays; an unknown month is January."""
+    pairs = ", ".join(f"'{name}', '-{n:02d}'" for n, name in enumerate(MONTH_NAMES, start=1))
+    suffixes = F.expr(f"map({pairs})")
     slash = F.instr(period, "/")
-    name = F.lower(F.substring(strip(F.substr(period, slash + 1)), 1, 3))
-    month = F.greatest(F.find_in_set(name, F.lit(",".join(MONTH_NAMES))), F.lit(1))
-    iso = F.concat_ws("-", F.substring_index(period, "/", 1), F.lpad(month.cast("string"), 2, "0"))
-    return F.when(slash > 0, iso).otherwise(period)
+    suffix = F.coalesce(
+        # The usual spelling is found without running the regular expression.
+        suffixes[F.lower(F.substr(period, slash + 1))],
+        suffixes[F.lower(F.regexp_extract(period, r"(?U)/\s*+(.{0,3})", 1))],
+        F.lit("-01"),
+    )
+    return F.when(slash > 0, F.concat(F.substring_index(period, "/", 1), suffix)).otherwise(period)
 
 
 def period_of_file(name: Column) -> Column:

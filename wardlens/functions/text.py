@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.vectorized import decompose
 
-# The characters with the Unicode White_Space property.
-WHITE_SPACE = "\t\n\v\f\r\x85" + "".join(
-    char for char in map(chr, range(0x3001)) if unicodedata.category(char).startswith("Z")
-)
-
 # The accented letters of Portuguese and what a search key folds them to.
 ACCENTED_LETTERS = "áàâãéêíóôõúüç"
 FOLDED_LETTERS = "aaaaeeiooouuc"
@@ -20,16 +15,14 @@ FOLDED_LETTERS = "aaaaeeiooouuc"
 # Portuguese connectives that stay in lower case inside a place name.
 CONNECTIVES = ("de", "da", "do", "das", "dos", "e", "d'")
 
-# A Unicode noncharacter: free for use as a marker because no interchanged text holds it.
-MARKER = chr(0xFFFF)
-
+_PLAIN_WORDS = r"\A(?:[\w.,/-]++(?: (?!\z))?+)*+\z"
 _BARE_ENTITY_NAMES = "|".join(name for name in html5 if not name.endswith(";"))
 _UNTERMINATED_ENTITY = rf"&(?![#0-9A-Za-z]++;)(#[0-9]++|#[xX][0-9A-Fa-f]++|{_BARE_ENTITY_NAMES})"
 
 
 def strip(text: Column) -> Column:
     """Remove outer white space of any Unicode kind; `trim` only knows the plain space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_replace(text, r"(?U)\A\s++|\s(?<!\s\s)\s*+\z", "")
 
 
 def or_label(text: Column, label: str) -> Column:
@@ -71,12 +64,12 @@ def title_case(text: Column) -> Column:
 
 
 def html_to_text(markup: Column) -> Column:
-    """Turn tags into spaces, decode entities, then collapse and trim white space.
-
-    No tag reaches across a `MARKER`, so several marked-off fragments can be cleaned in one go.
-    """
-    untagged = F.regexp_replace(markup, f"<[^>{MARKER}]+>", " ")
-    return F.trim(F.regexp_replace(_decode_entities(untagged), r"(?U)\s+", " "))
+    """Turn tags into spaces, decode entities, then collapse and trim white space."""
+    untagged = F.regexp_replace(markup, "<[^>]++>", " ")
+    decoded = F.coalesce(F.when(markup.contains("&"), _decode_entities(untagged)), untagged)
+    text = F.trim(F.regexp_replace(decoded, r"(?U)\s+", " "))
+    # Most cells of a table need none of this.
+    return F.when(markup.rlike(_PLAIN_WORDS), markup).otherwise(text)
 
 
 def split_code_name(label: Column) -> tuple[Column, Column]:
@@ -102,12 +95,11 @@ def _without_marks(text: Column) -> Column:
 def _decode_entities(text: Column) -> Column:
     """Decode HTML entities inside the JVM, with the Commons Text library that Spark ships.
 
-    That decoder needs the closing semicolon and lacks `&apos;`, so both are mended first.
+    That decoder needs the closing semicolon and lacks `&apos;`, so both are mended first. A
+    character number outside Unicode gives null.
     """
     mended = F.replace(
         F.regexp_replace(text, _UNTERMINATED_ENTITY, "&$1;"), F.lit("&apos;"), F.lit("&#39;")
     )
-    decoded = F.reflect(
-        F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), mended
-    )
-    return F.when(text.contains("&"), decoded).otherwise(text)
+    decoder = F.lit("org.apache.commons.text.StringEscapeUtils")
+    return F.try_reflect(decoder, F.lit("unescapeHtml4"), mended)

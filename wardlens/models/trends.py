@@ -78,6 +78,21 @@ def demand_trends(
     )
 
 
+def fitted_values(
+    fact: DataFrame, indicators: DataFrame, min_admissions: int = 600, min_months: int = 6
+) -> DataFrame:
+    """The months behind `demand_trends`, each with the line's unrounded value and the residual."""
+    busy = indicators.where(f"internacoes_12m >= {min_admissions}")
+    series = "OVER (PARTITION BY codigo)"
+    line = f"regr_intercept(internacoes, x) {series} + x * regr_slope(internacoes, x) {series}"
+    return (
+        observations(fact.join(busy, "codigo", "left_semi"))
+        .selectExpr("*", f"{line} AS ajustado", f"count(*) {series} AS n")
+        .where(f"n >= {min_months}")
+        .selectExpr("* EXCEPT (n)", "internacoes - ajustado AS residuo")
+    )
+
+
 def class_counts(trends: DataFrame) -> DataFrame:
     """Municipalities per trend class, from strongest rise to strongest fall."""
     return label_counts(trends, "classificacao", rules.TREND_CLASSES[::-1])

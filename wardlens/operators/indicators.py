@@ -179,6 +179,19 @@ def model_cohort(indicators: DataFrame) -> DataFrame:
     return indicators.where(IS_MODELLED)
 
 
+def cohort_membership(indicators: DataFrame) -> DataFrame:
+    """Whether each municipality is active and modelled, and the first reason why it is not."""
+    return indicators.selectExpr(
+        "codigo",
+        "municipio",
+        f"{IS_ACTIVE} AS ativo",
+        f"{IS_MODELLED} AS modelado",
+        f"""CASE WHEN leitos_sus <= 0 THEN '{rules.NO_PUBLIC_BEDS}'
+                 WHEN internacoes_12m <= 0 THEN '{rules.NO_ADMISSIONS}'
+                 WHEN NOT ({IS_MODELLED}) THEN '{rules.LONG_STAY}' END AS motivo_exclusao""",
+    )
+
+
 def priority_municipalities(indicators: DataFrame, count: int = 45) -> DataFrame:
     """Where to collect facility details: alerted municipalities by code, then the busiest."""
     reason = F.when(is_alerted(), "alerta").otherwise("volume")

@@ -153,12 +153,26 @@ def check_published(indicators: DataFrame, published: DataFrame, kpis: DataFrame
     figures = side_by_side(
         headline_figures(indicators),
         published.selectExpr(*(f"{name} AS published_{name}" for name in PUBLISHED_FIGURES)),
-        kpis.selectExpr("internacoes_12m AS payload"),
+        kpis.selectExpr("coalesce(internacoes_12m, 0) AS payload"),
     )
     checks = [Check(name, name, f"published_{name}") for name in PUBLISHED_FIGURES]
     return run_checks(figures, [*checks, Check("payload", "internacoes", "payload")])
 
 
+def definition_gaps(table: DataFrame, view: DataFrame) -> DataFrame:
+    """The municipalities that the indicator table and the view put into different classes."""
+    shown = ("media_permanencia", "ocupacao_estimada_pct", "perfil_permanencia", "alerta_capacidade")
+    in_view = view.selectExpr("codigo", *(f"{name} AS {name}_visao" for name in shown))
+    return (
+        table.select("codigo", "municipio", *shown)
+        .join(in_view, "codigo")
+        .where(
+            "alerta_capacidade != alerta_capacidade_visao"
+            " OR perfil_permanencia != perfil_permanencia_visao"
+        )
+    )
+
+
 def combine_report(families: Mapping[str, DataFrame]) -> DataFrame:
     """Stack families of checks. `run_passed` tells whether all error checks passed."""
     rows = (checks.selectExpr(f"'{name}' AS family", "*") for name, checks in families.items())

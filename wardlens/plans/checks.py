@@ -43,6 +43,12 @@ def published_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.withColumn("formatted", format_br_integer(F.col("observed")))
 
 
+def definition_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the borderline municipalities that the dashboard and the SQL view classify apart."""
+    warehouse = Warehouse.open(spark, data_dir)
+    return quality.definition_gaps(warehouse.capacity, warehouse.capacity_view)
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all checks, log failures and warnings apart, and decide whether a delivery may go out."""
     warehouse = Warehouse.open(spark, data_dir, checkpointed)

@@ -74,6 +74,15 @@ SELECT check_name, 'error' AS severity, observed, expected, observed = expected
 FROM ({_figures(MUNICIPALITY_INDICATORS, "observed")})
 JOIN ({_figures(MUNICIPALITY_INDICATORS_VIEW, "expected")}) USING (check_name)"""
 
+DEFINITION_GAPS = f"""
+SELECT codigo, t.municipio, t.media_permanencia, t.ocupacao_estimada_pct, t.perfil_permanencia,
+       t.alerta_capacidade, v.media_permanencia AS media_permanencia_visao,
+       v.ocupacao_estimada_pct AS ocupacao_estimada_pct_visao,
+       v.perfil_permanencia AS perfil_permanencia_visao,
+       v.alerta_capacidade AS alerta_capacidade_visao
+FROM ({MUNICIPALITY_INDICATORS}) AS t JOIN ({MUNICIPALITY_INDICATORS_VIEW}) AS v USING (codigo)
+WHERE (t.perfil_permanencia, t.alerta_capacidade) <> (v.perfil_permanencia, v.alerta_capacidade)"""
+
 QUALITY_REPORT = f"""
 SELECT *, bool_and(passed) FILTER (severity = 'error') OVER () AS run_passed
 FROM (

@@ -70,6 +70,20 @@ def csv_bulk_load(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return store_checked(lines, f"{folder}/carga_fato_mensal").rows.drop("texto", "situacao")
 
 
+def unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the landed files that give no data and have to be fetched again, with the reason."""
+    files = landed_files(spark, data_dir)
+    delivered = files.where("corpo IS NOT NULL")
+    arrays = territory.json_arrays(delivered, territory.TERRITORY_KIND, territory.POPULATION_KIND)
+    empty = files.where("corpo IS NULL")
+    error_pages = crosstab.parse_pages(delivered).where("size(linhas) = 0")
+    return (
+        territory.unreadable_files(arrays)
+        .union(empty.selectExpr("arquivo_id", "tipo", "'sem_corpo'"))
+        .union(error_pages.selectExpr("arquivo_id", "tipo", "'sem_tabela'"))
+    )
+
+
 def extract_all(spark: SparkSession, data_dir: str, folder: str) -> None:
     """Run the four extractions side by side into one folder."""
     jobs = (admissions_extract, beds_extract, territory_extract, population_extract)

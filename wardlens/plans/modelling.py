@@ -6,12 +6,18 @@ from wardlens.models import criticality, profiles, trends
 from wardlens.models.features import Z_SCORES, cohort_cloud
 from wardlens.models.point_cloud import PointCloud
 from wardlens.models.run import Models, fit_models, metric_figures
+from wardlens.operators.indicators import cohort_membership
 from wardlens.operators.views import monthly_series
 from wardlens.runtime import output_folder
 from wardlens.sources.files import write_json
 from wardlens.warehouse import Warehouse, checkpointed, parquet_store
 
 
+def model_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which municipalities the models use, and why each of the others is left out."""
+    return cohort_membership(Warehouse.open(spark, data_dir).capacity)
+
+
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the municipalities that the models use and put their five features on one scale."""
     return _cohort(spark, data_dir).table.select("codigo", *Z_SCORES)
@@ -74,6 +80,12 @@ def demand_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.demand_trends(warehouse.monthly_fact, warehouse.capacity)
 
 
+def trend_fitted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each busy municipality's months beside its trend line, to show what bends the line."""
+    warehouse = Warehouse.open(spark, data_dir)
+    return trends.fitted_values(warehouse.monthly_fact, warehouse.capacity)
+
+
 def trend_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count municipalities by the movement of their demand."""
     return trends.class_counts(demand_trends(spark, data_dir))
@@ -87,7 +99,8 @@ def overall_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the three models, store their tables and metrics, and return the metrics' figures."""
     folder = output_folder(spark, output_dir, "model_run")
-    return metric_figures(store_models(Warehouse.open(spark, data_dir, checkpointed), folder).metrics)
+    models = store_models(Warehouse.open(spark, data_dir, checkpointed), folder)
+    return metric_figures(models.metrics)
 
 
 def store_models(warehouse: Warehouse, folder: str) -> Models:

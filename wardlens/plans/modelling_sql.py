@@ -7,6 +7,14 @@ COHORT = f"""
 SELECT * FROM ({MUNICIPALITY_INDICATORS})
 WHERE leitos_sus > 0 AND internacoes_12m > 0 AND perfil_permanencia <> 'Longa permanência'"""
 
+MODEL_COHORT = f"""
+SELECT codigo, municipio, least(leitos_sus, internacoes_12m) > 0 AS ativo,
+       codigo IN (SELECT codigo FROM ({COHORT})) AS modelado,
+       CASE WHEN leitos_sus <= 0 THEN 'Sem leitos SUS'
+            WHEN internacoes_12m <= 0 THEN 'Sem internações'
+            WHEN media_permanencia >= 20 THEN 'Longa permanência' END AS motivo_exclusao
+FROM ({MUNICIPALITY_INDICATORS})"""
+
 _Z_SCORES = ", ".join(
     f"coalesce(({name} - avg({name}) OVER ()) / nullif(stddev_pop({name}) OVER (), 0), 0) AS z_{name}"
     for name in (
@@ -85,6 +93,19 @@ SELECT codigo,
        municipio, populacao, internacoes_12m, ocupacao_estimada_pct, alerta_capacidade
 FROM sums JOIN ({MUNICIPALITY_INDICATORS}) USING (codigo) WHERE internacoes_12m >= 600"""
 
+TREND_FITTED_VALUES = f"""
+WITH points AS (
+    SELECT codigo, periodo, (rank() OVER (PARTITION BY codigo ORDER BY periodo) - 1)::INT AS x,
+           internacoes
+    FROM ({MONTHLY_FACT}) SEMI JOIN ({DEMAND_TRENDS}) USING (codigo)
+), lines AS (
+    SELECT codigo, avg(x) AS middle, avg(internacoes) AS level,
+           covar_pop(internacoes, x) / var_pop(x) AS slope
+    FROM points GROUP BY codigo
+)
+SELECT points.*, level + slope * (x - middle) AS ajustado, internacoes - ajustado AS residuo
+FROM points JOIN lines USING (codigo)"""
+
 TREND_CLASS_COUNTS = f"""
 SELECT ordem, classificacao, count(codigo) AS municipios
 FROM (VALUES (1, 'Alta forte'), (2, 'Alta'), (3, 'Estavel'), (4, 'Queda'), (5, 'Queda forte'))

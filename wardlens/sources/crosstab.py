@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlens.functions.numbers import parse_br_number, truncated_count
-from wardlens.functions.text import MARKER, html_to_text, split_code_name
+from wardlens.functions.text import html_to_text, split_code_name
 from wardlens.rules import TOTAL, UNKNOWN
 from wardlens.sources.tables import SCHEMAS
 
@@ -27,9 +27,9 @@ BED_KINDS = ("leitos_existentes", "leitos_sus")
 ADMISSION_BANNER = "Morbidade Hospitalar"
 BED_BANNER = "CNES"
 
-_TABLE = r"(?is)\A(?:.*?(?=<THEAD)|.*?(?=<TR))(.*?)(?:</TABLE|\z)"
-_ROW_TAG = r"(?i)<TR[^>]*>"
-_CELL_TAG = r"(?i)<T[DH][^>]*>"
+_TABLE = r"(?is)\A(?:.*?(?=<THEAD)|.*?(?=<TR))((?:[^<]++|<(?!/TABLE))*+)"
+_ROW_TAG = r"(?i)<TR[^>]*+>"
+_CELL_TAG = r"(?i)<(?:/TD><)?T[DH][^>]*+>"
 _HEADING = r"(?i)<TH"
 _FOOTER = r'(?i)class="rodape'
 
@@ -72,7 +72,7 @@ def page_cells(files: DataFrame) -> DataFrame:
 def data_rows(files: DataFrame, banner: str) -> DataFrame:
     """The rows that describe one place, with their label split into `codigo` and `nome`."""
     rows = parse_pages(files).selectExpr(
-        "arquivo_id", "tipo", "cabecalho", "posexplode(linhas) AS (linha, celulas)"
+        "arquivo_id", "tipo", "cabecalho", "posexplode_outer(linhas) AS (linha, celulas)"
     )
     code, name = split_code_name(F.expr("celulas[0]"))
     return drop_summary_rows(rows, banner).withColumns(
@@ -141,6 +141,5 @@ def bed_table(files: DataFrame) -> DataFrame:
 
 
 def _parse_row(markup: Column) -> Column:
-    marked = html_to_text(F.regexp_replace(markup, _CELL_TAG, MARKER))
-    cells = F.filter(F.split(marked, f" ?{MARKER} ?"), lambda _, i: i > 0)
+    cells = F.transform(F.filter(F.split(markup, _CELL_TAG), lambda _, i: i > 0), html_to_text)
     return F.struct(markup.rlike(_HEADING).alias("heading"), cells.alias("cells"))

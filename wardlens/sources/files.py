@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.types import StructType
 
-from wardlens.functions.text import MARKER
-
 # RFC 4180 with text kept as it is: quotes are doubled, and outer spaces and line breaks survive.
 CSV_OPTIONS = {
     "header": "true",
@@ -45,8 +43,9 @@ def write_csv(table: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV with a fixed schema, so that codes stay text. A header that differs is an error."""
-    # With a null word that never occurs, only an unquoted empty field reads as null.
-    return spark.read.schema(schema).csv(path, nullValue=MARKER, enforceSchema=False, **CSV_OPTIONS)
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS)
+    # With a noncharacter as the null word, only an unquoted empty field reads as null.
+    return reader.csv(path, nullValue=chr(0xFFFF), enforceSchema=False)
 
 
 def write_json(table: DataFrame, path: str) -> DataFrame:

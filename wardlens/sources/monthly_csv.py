@@ -49,7 +49,9 @@ def check_lines(files: DataFrame) -> DataFrame:
 
 def accepted_lines(files: DataFrame) -> DataFrame:
     """The typed lines of `check_lines` that have no fault."""
-    return check_lines(files).where("motivo IS NULL").drop("motivo", "texto")
+    lines = check_lines(files).drop("texto")
+    # A plain filter would be pushed below the parsing and split each line a dozen times.
+    return lines.selectExpr("inline(if(motivo IS NULL, array(struct(*)), NULL))").drop("motivo")
 
 
 def _named_fields(files: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """The input tables. Schemas are fixed, so codes stay text and no job is spent on inference."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.runtime import spread
+from wardlens.sources.files import read_csv
 
 SCHEMAS = {
     "ibge_municipios": (
@@ -40,8 +42,29 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read `<data_dir>/<name>.parquet`, or else `<name>.csv`; either is a file or a folder."""
+    try:
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return read_csv(spark, f"{data_dir}/{name}.csv", SCHEMAS[name])
+
+
+def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Loose downloads as the table of landed files.
+
+    They lie at `<folder>/<tipo>/<competencia>/<arquivo_id>.<formato>`, optionally ending in `.gz`.
+    """
+    files = spark.read.format("binaryFile").load(f"{folder}/*/*")
+    return files.selectExpr("*", "reverse(split(path, '/')) AS parts").selectExpr(
+        "bigint(split_part(parts[0], '.', 1)) AS arquivo_id",
+        "lower(split_part(parts[0], '.', 2)) AS formato",
+        "parts[2] AS tipo",
+        "parts[1] AS competencia",
+        "cast(modificationTime AS timestamp_ntz) AS recebido_em",
+        "content AS corpo",
+    )
 
 
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
