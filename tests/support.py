@@ -93,6 +93,14 @@ def assert_same_rows(actual: Sequence[dict], expected: Sequence[dict]) -> None:
         assert not differing, f"{differing} in {wanted}"
 
 
+def assert_within_rank(estimate: float, values: Sequence, probability: float, error: float) -> None:
+    """Assert that an estimated percentile is off by no more than a share `error` of the ranks."""
+    ordered, count = sorted(map(float, values)), len(values)
+    lowest = max(math.floor((probability - error) * count) - 1, 0)
+    highest = min(math.ceil((probability + error) * count), count - 1)
+    assert ordered[lowest] <= estimate <= ordered[highest]
+
+
 def _same(found, wanted) -> bool:
     if isinstance(found, float) and wanted is not None:
         return math.isclose(found, wanted, rel_tol=1e-11, abs_tol=1e-10)

@@ -54,7 +54,7 @@ def parse_pages(files: DataFrame) -> DataFrame:
     ).selectExpr(
         "arquivo_id",
         "tipo",
-        "get(rows, header_at - 1).cells AS cabecalho",
+        "array_remove(get(rows, header_at - 1).cells, '') AS cabecalho",
         f"filter(transform(rows, {data_cells}), cells -> size(cells) > 0) AS linhas",
     )
 
