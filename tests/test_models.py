@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import assert_within_rank, by_key, duckdb_rows, frame, rows_of, tuples
 from wardlens.models import criticality, trends
-from wardlens.operators.conform import MONTHLY_FACT_SCHEMA
+from wardlens.operators.conform import MONTHLY_FACT_SCHEMA, municipality_dimension
 from wardlens.plans import modelling, modelling_sql
 
 COHORT_SCHEMA = (
@@ -72,7 +72,13 @@ def test_lines_close_gaps_and_skip_short_series(spark):
     }
     months = ["2024-07", "2024-08", "2024-12", "2025-01", "2025-05", "2025-06"]
     rows = [(name, *point) for name, values in series.items() for point in zip(months, values)]
-    assert tuples(trends.fit_lines(frame(spark, MONTHLY_FACT_SCHEMA, rows))) == [
+    dimension = municipality_dimension(
+        frame(spark, "ibge_municipios", [(name,) for name in series]),
+        frame(spark, "ibge_populacao", []),
+        frame(spark, "cnes_leitos", []),
+    )
+    lines = trends.demand_trends(dimension, frame(spark, MONTHLY_FACT_SCHEMA, rows), min_admissions=1)
+    assert tuples(lines, *lines.columns[:6]) == [
         ("flat", 7.0, 0.0, 0.0, 0.0, 0.0),
         ("huge", 1.25e12, 1e11, 8.0, 96.0, 1.0),
         ("rising", 125.0, 10.0, 8.0, 96.0, 1.0),

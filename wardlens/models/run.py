@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.models import criticality, profiles, trends
+from wardlens.models import criticality, profiles
 from wardlens.models.features import FEATURES, cohort_cloud
 from wardlens.models.kmeans import fit_kmeans
 from wardlens.models.silhouette import mean_silhouettes
@@ -30,25 +30,24 @@ class Models(NamedTuple):
     metrics: DataFrame
 
 
-def model_tables(indicators: DataFrame, fact: DataFrame) -> dict[str, DataFrame]:
+def model_tables(indicators: DataFrame, trends: DataFrame) -> dict[str, DataFrame]:
     """The cluster, ranking and trend tables by name, fitted side by side but not evaluated."""
-    tables = concurrently(
+    clusters, ranking = concurrently(
         indicators.sparkSession,
         lambda: profiles.cluster_table(profiles.learn_groups(cohort_cloud(indicators))),
         lambda: criticality.ranking(indicators),
-        lambda: trends.demand_trends(fact, indicators),
     )
-    return dict(zip((CLUSTER_TABLE, RANKING_TABLE, TREND_TABLE), tables))
+    return {CLUSTER_TABLE: clusters, RANKING_TABLE: ranking, TREND_TABLE: trends}
 
 
-def fit_models(indicators: DataFrame, fact: DataFrame, store: Store) -> Models:
-    """Fit, store and evaluate the models side by side. Both inputs should be stored tables."""
+def fit_models(indicators: DataFrame, trends: DataFrame, store: Store) -> Models:
+    """Fit, store and evaluate the models side by side. `indicators` should be a stored table."""
     spark = indicators.sparkSession
     fitted = concurrently(
         spark,
         lambda: _fit_profiles(indicators, store),
         lambda: _fit_index(indicators, store),
-        lambda: _fit_trends(indicators, fact, store),
+        lambda: _fit_trends(trends, store),
     )
     tables, sections = zip(*fitted)
     return Models(*tables, metrics=spark.range(0, 1, numPartitions=1).select(*sections))
@@ -103,8 +102,8 @@ def _fit_index(indicators: DataFrame, store: Store) -> tuple[DataFrame, Column]:
     )
 
 
-def _fit_trends(indicators: DataFrame, fact: DataFrame, store: Store) -> tuple[DataFrame, Column]:
-    table = store(trends.demand_trends(fact, indicators), TREND_TABLE)
+def _fit_trends(trends: DataFrame, store: Store) -> tuple[DataFrame, Column]:
+    table = store(trends, TREND_TABLE)
     fits = table.selectExpr("r2", f"if(r2 >= {CONSISTENT_R2}, r2, NULL) AS consistent")
     fitted, consistent = fits.selectExpr("count(r2)", "count(consistent)").first()
     medians = exact_quantiles(fits, fits.columns, [0.5])

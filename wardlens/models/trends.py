@@ -1,13 +1,16 @@
 """Least-squares trend lines through monthly admissions."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens import rules
 from wardlens.functions.numbers import exact_ratio
+from wardlens.operators.indicators import derive_indicators
 from wardlens.operators.profiling import label_counts
+from wardlens.rules import Thresholds
 
 TREND_CONTEXT = (
     "municipio",
@@ -19,45 +22,46 @@ TREND_CONTEXT = (
 
 
 def observations(fact: DataFrame) -> DataFrame:
-    """Each fact row's admissions and its place `x` in the municipality's series; gaps close up.
+    """Add each fact row's place `x` in its municipality's series, from 0; gaps close up.
 
     The fact holds one row per month and municipality, so no window is longer than the calendar.
     """
-    return fact.selectExpr(
-        "codigo",
-        "periodo",
-        "row_number() OVER (PARTITION BY codigo ORDER BY periodo) - 1 AS x",
-        "internacoes",
-    )
+    return fact.selectExpr("*", "row_number() OVER (PARTITION BY codigo ORDER BY periodo) - 1 AS x")
 
 
-def fit_lines(fact: DataFrame, min_months: int = 6) -> DataFrame:
-    """One line per municipality with enough months: mean, slope, relative change and fit.
+def demand_trends(
+    dimension: DataFrame,
+    fact: DataFrame,
+    thresholds: Thresholds = Thresholds(),
+    min_admissions: int = 600,
+    min_months: int = 6,
+) -> DataFrame:
+    """The classified line of every municipality that is busy enough for one to mean something.
 
-    As x runs over 0..n-1, every figure is a ratio of whole-number sums and is rounded exactly.
+    The sums behind the lines share the indicators' pass over the fact. As x runs over 0..n-1,
+    every figure is a ratio of whole numbers and is rounded exactly.
     """
     y = "cast(internacoes AS decimal(18,0))"
-    sums = (
-        observations(fact)
-        .groupBy("codigo")
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr(f"sum({y}) AS total"),
-            # 2n times the covariance of x and y, and n squared times the variance of y.
-            F.expr(f"2 * sum(x * {y}) - (count(*) - 1) * sum({y}) AS tilt"),
-            F.expr(f"count(*) * sum({y} * {y}) - sum({y}) * sum({y}) AS scatter"),
-        )
+    sums = {
+        "n": F.expr("count(*)"),
+        # 2n times the covariance of x and y, and n squared times the variance of y.
+        "tilt": F.expr(f"2 * sum(x * {y}) - (count(*) - 1) * sum({y})"),
+        "scatter": F.expr(f"count(*) * sum({y} * {y}) - sum({y}) * sum({y})"),
+    }
+    busy = derive_indicators(dimension, observations(fact), thresholds=thresholds, also=sums).where(
+        f"internacoes_12m >= {min_admissions} AND n >= {min_months}"
     )
+    change = partial(exact_ratio, "6 * tilt", "(n * n - 1) * internacoes_12m")
     r2 = exact_ratio("3 * tilt * tilt", "(n * n - 1) * scatter", 3)
-    monthly_change = ("6 * tilt", "(n * n - 1) * total")
-    return sums.where(f"n >= {min_months} AND total != 0").select(
-        "codigo",
-        exact_ratio("total", "n", 1).alias("media_mensal"),
-        exact_ratio("6 * tilt", "(n * n - 1) * n", 2).alias("inclinacao_mes"),
-        exact_ratio(*monthly_change, 2, per=100).alias("variacao_mensal_pct"),
-        exact_ratio(*monthly_change, 1, per=12 * 100).alias("variacao_anualizada_pct"),
-        F.coalesce(r2, F.lit(0.0)).alias("r2"),
-    )
+    figures = {
+        "media_mensal": exact_ratio("internacoes_12m", "n", 1),
+        "inclinacao_mes": exact_ratio("6 * tilt", "(n * n - 1) * n", 2),
+        "variacao_mensal_pct": change(digits=2, per=100),
+        "variacao_anualizada_pct": change(digits=1, per=12 * 100),
+        "r2": F.coalesce(r2, F.lit(0.0)),
+    }
+    movement = trend_class(F.col("variacao_mensal_pct")).alias("classificacao")
+    return busy.withColumns(figures).select("codigo", *figures, movement, *TREND_CONTEXT)
 
 
 def trend_class(monthly_change: Column, edges: Sequence[float] = rules.TREND_CLASS_EDGES) -> Column:
@@ -66,30 +70,18 @@ def trend_class(monthly_change: Column, edges: Sequence[float] = rules.TREND_CLA
     return F.get(F.lit(list(rules.TREND_CLASSES)), beyond_edges)
 
 
-def demand_trends(
-    fact: DataFrame, indicators: DataFrame, min_admissions: int = 600, min_months: int = 6
-) -> DataFrame:
-    """The classified line of every municipality that is busy enough for one to mean something."""
-    busy = indicators.where(f"internacoes_12m >= {min_admissions}").select("codigo", *TREND_CONTEXT)
-    return (
-        fit_lines(fact, min_months)
-        .withColumn("classificacao", trend_class(F.col("variacao_mensal_pct")))
-        .join(busy, "codigo")
-    )
-
-
 def fitted_values(
-    fact: DataFrame, indicators: DataFrame, min_admissions: int = 600, min_months: int = 6
+    territory: DataFrame, fact: DataFrame, min_admissions: int = 600, min_months: int = 6
 ) -> DataFrame:
     """The months behind `demand_trends`, each with the line's unrounded value and the residual."""
-    busy = indicators.where(f"internacoes_12m >= {min_admissions}")
     series = "OVER (PARTITION BY codigo)"
     line = f"regr_intercept(internacoes, x) {series} + x * regr_slope(internacoes, x) {series}"
+    busy = f"count(*) {series} >= {min_months} AND sum(internacoes) {series} >= {min_admissions}"
     return (
-        observations(fact.join(busy, "codigo", "left_semi"))
-        .selectExpr("*", f"{line} AS ajustado", f"count(*) {series} AS n")
-        .where(f"n >= {min_months}")
-        .selectExpr("* EXCEPT (n)", "internacoes - ajustado AS residuo")
+        observations(fact.join(territory, "codigo", "left_semi"))
+        .selectExpr("codigo", "periodo", "x", "internacoes", f"{line} AS ajustado", f"{busy} AS busy")
+        .where("busy")
+        .selectExpr("* EXCEPT (busy)", "internacoes - ajustado AS residuo")
     )
 
 

@@ -4,6 +4,7 @@ The indicators exist under two definitions that share one derivation. The *table
 and the dashboard; the *view* feeds SQL users and the business questions.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -88,13 +89,17 @@ def derive_indicators(
     diagnoses: DataFrame | None = None,
     definition: Definition = TABLE,
     thresholds: Thresholds = Thresholds(),
+    also: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """One row of indicators per municipality of the dimension, with or without admissions.
 
     Occupancy is an estimate: bed-days used (admissions times mean stay) over bed-days offered.
-    Without `diagnoses` the result has no `perfil_dominante`. Facts are reduced to one row per
-    municipality before they are joined, so no join can meet a hot key.
+    Facts are reduced to one row per municipality before they are joined, so no join can meet a
+    hot key. Without `diagnoses` the result has no `perfil_dominante`. `also` names further
+    aggregates of the fact, which are worked out in the same pass and appended.
     """
+    also = also or {}
+    columns = (*definition.columns, *also)
     ratio = partial(positive_ratio, rounding=definition.shown)
     rate = partial(ratio, otherwise=definition.undefined_rate)
     stay_days, stay_months = definition.mean_stay
@@ -105,7 +110,7 @@ def derive_indicators(
         digits=1,
         per=100,
     )
-    totals = _rollup(fact, definition.shown).withColumn(
+    totals = _rollup(fact, definition.shown, **also).withColumn(
         "_stay", exact_ratio("soma_permanencia", "meses", 2, rounding=definition.classified)
     )
     admissions, stay = F.col("internacoes_12m"), F.col("_stay")
@@ -131,9 +136,9 @@ def derive_indicators(
         )
     )
     if diagnoses is None:
-        return table.selectExpr(*(c for c in definition.columns if c != "perfil_dominante"))
+        return table.selectExpr(*(name for name in columns if name != "perfil_dominante"))
     dominant = dominant_diagnosis(diagnoses).select("codigo", "perfil_dominante")
-    return table.join(dominant, "codigo", "left").selectExpr(*definition.columns)
+    return table.join(dominant, "codigo", "left").selectExpr(*columns)
 
 
 def stay_profile(admissions: Column, stay: Column, thresholds: Thresholds = Thresholds()) -> Column:
@@ -200,7 +205,7 @@ def priority_municipalities(indicators: DataFrame, count: int = 45) -> DataFrame
     return top(candidates, count, volume.desc_nulls_first(), "codigo")
 
 
-def _rollup(fact: DataFrame, rounding: Rounding) -> DataFrame:
+def _rollup(fact: DataFrame, rounding: Rounding, **also: Column) -> DataFrame:
     first = first_months(fact, QUARTER_MONTHS).selectExpr("periodo", "true AS in_first")
     last = last_months(fact, QUARTER_MONTHS).selectExpr("periodo", "true AS in_last")
     totals = (
@@ -217,6 +222,7 @@ def _rollup(fact: DataFrame, rounding: Rounding) -> DataFrame:
             F.expr("sum(if(in_first, internacoes, 0)) AS internacoes_prim_trim"),
             F.expr("sum(media_permanencia) AS soma_permanencia"),
             F.expr("count(*) AS meses"),
+            *(aggregate.alias(name) for name, aggregate in also.items()),
         )
     )
     growth = "internacoes_ult_trim - internacoes_prim_trim"

@@ -150,18 +150,16 @@ def correlation(table: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
-def fact_profile(fact: DataFrame, name: str, place: str) -> DataFrame:
-    """One row on a fact: its size, its distinct places, months and chapters, and its month range."""
-
-    def if_present(column: str, aggregate: str, data_type: str) -> str:
-        return aggregate.format(column) if column in fact.columns else f"cast(NULL AS {data_type})"
-
-    return fact.selectExpr(
-        f"'{name}' AS tabela",
-        "count(*) AS registros",
-        f"count(DISTINCT {place}) AS territorios",
-        if_present("periodo", "count(DISTINCT {})", "bigint") + " AS meses",
-        if_present("capitulo_cid10", "count(DISTINCT {})", "bigint") + " AS capitulos",
-        if_present("periodo", "min({})", "string") + " AS periodo_inicio",
-        if_present("periodo", "max({})", "string") + " AS periodo_fim",
+def fact_profile(fact: DataFrame, place: str, category: str) -> DataFrame:
+    """One row on a fact keyed by two columns: its size, its places and its range of categories.
+
+    One pass counts rows per place and per category; the distinct counts are the numbers of groups.
+    """
+    groups = fact.groupingSets([[place], [category]], place, category).count()
+    return groups.selectExpr(
+        f"coalesce(sum(count) FILTER (WHERE {place} IS NOT NULL), 0) AS registros",
+        f"count({place}) AS territorios",
+        f"count({category}) AS categorias",
+        f"min({category}) AS primeira",
+        f"max({category}) AS ultima",
     )

@@ -11,12 +11,11 @@ from wardlens.functions.text import strip
 from wardlens.glossary import DECLARED_DOMAINS
 from wardlens.models import profiles
 from wardlens.models.features import cohort_cloud
-from wardlens.models.trends import demand_trends
 from wardlens.operators import quality
 from wardlens.operators.conform import diagnosis_counts
 from wardlens.operators.dashboard import headline_kpis
 from wardlens.runtime import materialize
-from wardlens.warehouse import Warehouse, checkpointed
+from wardlens.warehouse import Warehouse, in_scratch
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +28,7 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the independent tabulations and the indicators tell the same total."""
-    return _source_checks(Warehouse.open(spark, data_dir))
+    return _source_checks(Warehouse.open(spark, data_dir, in_scratch))
 
 
 def indicator_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +38,7 @@ def indicator_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the figures that the view publishes against the indicator table, formatted for print."""
-    checks = _published_checks(Warehouse.open(spark, data_dir))
+    checks = _published_checks(Warehouse.open(spark, data_dir, in_scratch))
     return checks.withColumn("formatted", format_br_integer(F.col("observed")))
 
 
@@ -51,7 +50,7 @@ def definition_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all checks, log failures and warnings apart, and decide whether a delivery may go out."""
-    warehouse = Warehouse.open(spark, data_dir, checkpointed)
+    warehouse = Warehouse.open(spark, data_dir, in_scratch)
     families = {
         "indicators": _indicator_checks(warehouse),
         "sources": _source_checks(warehouse),
@@ -84,11 +83,10 @@ def key_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find label values in the analytic tables that lie outside their declared lists."""
-    warehouse = Warehouse.open(spark, data_dir)
+    warehouse = Warehouse.open(spark, data_dir, in_scratch)
     indicators = materialize(warehouse.capacity)
-    trends = demand_trends(warehouse.monthly_fact, indicators)
     groups = profiles.with_group_names(profiles.groups_from_fixed_start(cohort_cloud(indicators)))
-    return quality.label_usage([indicators, trends, groups], DECLARED_DOMAINS)
+    return quality.label_usage([indicators, warehouse.trends, groups], DECLARED_DOMAINS)
 
 
 def _source_checks(warehouse: Warehouse) -> DataFrame:

@@ -1,13 +1,10 @@
 """The exploratory analyses that justify the thresholds and the choice of models."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.models.trends import demand_trends
 from wardlens.operators import profiling, questions
 from wardlens.operators.indicators import active_municipalities
-from wardlens.warehouse import Warehouse
+from wardlens.warehouse import TABLE_NAMES, Warehouse, in_scratch
 
 OCCUPANCY, STAY = "ocupacao_estimada_pct", "media_permanencia"
 
@@ -40,10 +37,9 @@ def clipped_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the municipalities that candidate cut-offs for long stay and trend fit would catch."""
-    warehouse = Warehouse.open(spark, data_dir)
+    warehouse = Warehouse.open(spark, data_dir, in_scratch)
     stays = profiling.threshold_counts(active_municipalities(warehouse.capacity), STAY, (8, 20))
-    trends = demand_trends(warehouse.monthly_fact, warehouse.capacity)
-    return stays.union(profiling.threshold_counts(trends, "r2", (0.4, 0.5)))
+    return stays.union(profiling.threshold_counts(warehouse.trends, "r2", (0.4, 0.5)))
 
 
 def supply_pressure_corr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +54,25 @@ def longest_stay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the three facts: rows, distinct places, months and chapters, and the month range."""
-    facts = Warehouse.open(spark, data_dir).tables("monthly_fact", "diagnosis_fact", "state_fact")
-    profiles = (
-        profiling.fact_profile(fact, name, place="uf" if "uf" in fact.columns else "codigo")
-        for name, fact in facts.items()
+    warehouse = Warehouse.open(spark, data_dir)
+
+    def profile(fact: str, place: str, category: str) -> DataFrame:
+        monthly = category == "periodo"
+        return profiling.fact_profile(getattr(warehouse, fact), place, category).selectExpr(
+            f"'{TABLE_NAMES[fact]}' AS tabela",
+            "registros",
+            "territorios",
+            f"if({monthly}, categorias, NULL) AS meses",
+            f"if({monthly}, NULL, categorias) AS capitulos",
+            f"if({monthly}, primeira, NULL) AS periodo_inicio",
+            f"if({monthly}, ultima, NULL) AS periodo_fim",
+        )
+
+    return (
+        profile("monthly_fact", "codigo", "periodo")
+        .union(profile("diagnosis_fact", "codigo", "capitulo_cid10"))
+        .union(profile("state_fact", "uf", "periodo"))
     )
-    return reduce(DataFrame.union, profiles)
 
 
 def _active(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from wardlens.operators.indicators import cohort_membership
 from wardlens.operators.views import monthly_series
 from wardlens.runtime import output_folder
 from wardlens.sources.files import write_json
-from wardlens.warehouse import Warehouse, checkpointed, parquet_store
+from wardlens.warehouse import Warehouse, in_scratch, parquet_store
 
 
 def model_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,14 +76,13 @@ def approx_criticality_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a line to each busy municipality's monthly admissions and classify its movement."""
-    warehouse = Warehouse.open(spark, data_dir)
-    return trends.demand_trends(warehouse.monthly_fact, warehouse.capacity)
+    return Warehouse.open(spark, data_dir).trends
 
 
 def trend_fitted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each busy municipality's months beside its trend line, to show what bends the line."""
     warehouse = Warehouse.open(spark, data_dir)
-    return trends.fitted_values(warehouse.monthly_fact, warehouse.capacity)
+    return trends.fitted_values(warehouse.raw("ibge_municipios"), warehouse.monthly_fact)
 
 
 def trend_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,13 +98,13 @@ def overall_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the three models, store their tables and metrics, and return the metrics' figures."""
     folder = output_folder(spark, output_dir, "model_run")
-    models = store_models(Warehouse.open(spark, data_dir, checkpointed), folder)
+    models = store_models(Warehouse.open(spark, data_dir, in_scratch), folder)
     return metric_figures(models.metrics)
 
 
 def store_models(warehouse: Warehouse, folder: str) -> Models:
     """Write the three model tables and the JSON metrics document into `folder`."""
-    models = fit_models(warehouse.indicators, warehouse.monthly_fact, parquet_store(folder))
+    models = fit_models(warehouse.indicators, warehouse.trends, parquet_store(folder))
     return models._replace(metrics=write_json(models.metrics, f"{folder}/modelo_metricas"))
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.models.run import TREND_TABLE, model_tables
-from wardlens.models.trends import demand_trends
 from wardlens.operators import views
 from wardlens.plans.facilities import DOCUMENT_TABLE, facility_flatten, load_documents
 from wardlens.runtime import concurrently, materialize, output_folder
@@ -15,7 +14,7 @@ from wardlens.sources import catalog, registry, territory
 from wardlens.sources.files import write_csv, write_parquet
 from wardlens.sources.loader import Constraints, Loaded, check_csv, store_checked
 from wardlens.sources.tables import landed_files, read_table, registry_pages
-from wardlens.warehouse import TABLE_NAMES, Warehouse, checkpointed
+from wardlens.warehouse import TABLE_NAMES, Warehouse, in_scratch
 
 EXTERNAL_TERRITORY, EXTERNAL_POPULATION = "ext_ibge_municipios", "ext_ibge_populacao"
 
@@ -58,10 +57,9 @@ def catalog_publish(spark: SparkSession, data_dir: str, output_dir: str | None =
         "vw_capacidade_rede": views.network_capacity(indicators, facilities),
         "vw_painel_regional": views.regional_panel(indicators),
     }
-    trends = demand_trends(warehouse.monthly_fact, warehouse.capacity)
     concurrently(
         spark,
-        partial(publish_table, trends, TREND_TABLE),
+        partial(publish_table, warehouse.trends, TREND_TABLE),
         *(partial(publish_view, table, name) for name, table in summaries.items()),
     )
     return catalog.data_dictionary(spark, [indicator_view, *summaries, facility_view, TREND_TABLE])
@@ -72,7 +70,7 @@ def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_folder(spark, output_dir, "warehouse_load")
     loads, documents, (_, population) = concurrently(
         spark,
-        lambda: _export_and_load(Warehouse.open(spark, data_dir, checkpointed), folder),
+        lambda: _export_and_load(Warehouse.open(spark, data_dir, in_scratch), folder),
         lambda: _load_facilities(registry_pages(spark, data_dir), folder),
         lambda: _expose_reference_files(spark, data_dir, folder),
     )
@@ -134,7 +132,7 @@ def _export_and_load(warehouse: Warehouse, folder: str) -> dict[str, Loaded]:
     star_schema, models = concurrently(
         spark,
         load_star_schema,
-        lambda: load_all(model_tables(warehouse.indicators, warehouse.monthly_fact), None),
+        lambda: load_all(model_tables(warehouse.indicators, warehouse.trends), None),
     )
     return star_schema | models
 

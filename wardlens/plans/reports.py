@@ -6,7 +6,7 @@ from wardlens.models import criticality
 from wardlens.operators import questions, views
 from wardlens.plans.facilities import facility_flatten
 from wardlens.plans.modelling import demand_trends
-from wardlens.warehouse import Warehouse
+from wardlens.warehouse import Warehouse, in_scratch
 
 
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def regional_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the control totals that the loaded warehouse must share with the dashboard."""
-    warehouse = Warehouse.open(spark, data_dir)
+    warehouse = Warehouse.open(spark, data_dir, in_scratch)
     return views.control_totals(warehouse.capacity_view, warehouse.monthly_fact)
 
 

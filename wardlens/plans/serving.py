@@ -11,7 +11,7 @@ from wardlens.operators import dashboard
 from wardlens.rules import EVALUATED_ALERTS
 from wardlens.runtime import concurrently, output_folder
 from wardlens.sources.files import write_json
-from wardlens.warehouse import Warehouse, checkpointed
+from wardlens.warehouse import Warehouse, in_scratch
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +21,8 @@ def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dashboard's municipality table: indicators with group, trend and rank."""
-    warehouse = Warehouse.open(spark, data_dir, checkpointed)
-    models = model_tables(warehouse.indicators, warehouse.monthly_fact)
+    warehouse = Warehouse.open(spark, data_dir, in_scratch)
+    models = model_tables(warehouse.indicators, warehouse.trends)
     return dashboard.enriched_municipalities(warehouse.indicators, *models.values())
 
 
@@ -53,9 +53,9 @@ def dashboard_payload(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the dashboard's JSON, and return one row per entry as read back from it."""
-    warehouse = Warehouse.open(spark, data_dir, checkpointed)
+    warehouse = Warehouse.open(spark, data_dir, in_scratch)
     warehouse.build()
-    models = fit_models(warehouse.indicators, warehouse.monthly_fact, checkpointed)
+    models = fit_models(warehouse.indicators, warehouse.trends, in_scratch)
     folder = output_folder(spark, output_dir, "dashboard_payload")
     return dashboard.payload_entries(write_payload(warehouse, models, folder))
 

@@ -10,7 +10,7 @@ from wardlens.runtime import output_folder
 from wardlens.sources.keyed_table import KeyedTable
 from wardlens.sources.monthly_csv import accepted_lines
 from wardlens.sources.tables import landed_files, read_table
-from wardlens.warehouse import Warehouse, checkpointed, parquet_store
+from wardlens.warehouse import Warehouse, in_scratch, parquet_store
 
 
 def municipality_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def monthly_fact_revision_merge(
 
 def alert_changes_after_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the municipalities whose capacity alert changes with the monthly update."""
-    before = Warehouse.open(spark, data_dir, checkpointed)
+    before = Warehouse.open(spark, data_dir, in_scratch)
     lines = accepted_lines(landed_files(spark, data_dir))
     revised = merging.revise_monthly_fact(merging.unrevised(before.monthly_fact), lines)
     after = indicators.derive_indicators(before.dimension, revised)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.types import StructType
 
+from wardlens.runtime import output_folder
+
 # RFC 4180 with text kept as it is: quotes are doubled, and outer spaces and line breaks survive.
 CSV_OPTIONS = {
     "header": "true",
@@ -34,6 +36,15 @@ def write_parquet(table: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return stored.select(*table.columns) if partition_by else stored
 
 
+def write_scratch(table: DataFrame, name: str) -> DataFrame:
+    """Store a table in a new folder of shared storage that lasts as long as the application."""
+    path = output_folder(table.sparkSession, None, f"scratch-{name}")
+    stored = write_parquet(table, path)
+    file_system, folder = _locate(table.sparkSession, path)
+    file_system.deleteOnExit(folder)
+    return stored
+
+
 def write_csv(table: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Store a table as UTF-8 CSV with a header. Null is an empty field, empty text is `""`."""
     writer = _replacing(table).partitionBy(*partition_by)
@@ -75,11 +86,17 @@ def write_json_arrays(
 
 def finished_tables(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the tables directly under `folder` whose last write ran to its end."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
-    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
+    file_system, markers = _locate(spark, f"{folder}/*/_SUCCESS")
+    found = file_system.globStatus(markers)
     return sorted(status.getPath().getParent().getName() for status in found or ())
 
 
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects, which reach whatever storage the cluster does."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def _replacing(table: DataFrame) -> DataFrameWriter:
     marker_setting = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
     return table.write.mode("overwrite").option(marker_setting, True)

@@ -86,11 +86,13 @@ class CapacityAlerts:
 
 
 def _net_effect(changes: DataFrame) -> DataFrame:
-    added = changes.selectExpr(*MONTHLY_KEY, "1 AS internacoes", "valor_total", "dias_permanencia")
-    taken_back = changes.select("anterior.*").selectExpr(
-        *MONTHLY_KEY, "-1", "-valor_total", "-bigint(dias_permanencia)"
-    )
-    return _add_up(added.union(taken_back).where("periodo IS NOT NULL"))
+    def signed(record: str, sign: int) -> str:
+        return f"""struct({record}codigo, {record}periodo, {sign} AS internacoes,
+                          {sign} * {record}valor_total AS valor_total,
+                          {sign}L * {record}dias_permanencia AS dias_permanencia)"""
+
+    effects = changes.selectExpr(f"inline(array({signed('', 1)}, {signed('anterior.', -1)}))")
+    return _add_up(effects.where("periodo IS NOT NULL"))
 
 
 def _add_up(rows: DataFrame) -> DataFrame:

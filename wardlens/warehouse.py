@@ -6,11 +6,12 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens.models.trends import demand_trends
 from wardlens.operators import conform
 from wardlens.operators.indicators import TABLE, VIEW, Definition, derive_indicators
 from wardlens.rules import Thresholds
-from wardlens.runtime import concurrently, materialize
-from wardlens.sources.files import write_parquet
+from wardlens.runtime import concurrently
+from wardlens.sources.files import write_parquet, write_scratch
 from wardlens.sources.tables import read_table
 
 Store = Callable[[DataFrame, str], DataFrame]
@@ -31,9 +32,9 @@ def unstored(table: DataFrame, name: str) -> DataFrame:
     return table
 
 
-def checkpointed(table: DataFrame, name: str) -> DataFrame:
-    """For a job that reads tables several times without publishing them."""
-    return materialize(table)
+def in_scratch(table: DataFrame, name: str) -> DataFrame:
+    """For a job that reads tables several times, a few columns each, without publishing them."""
+    return write_scratch(table, name)
 
 
 def parquet_store(folder: str) -> Store:
@@ -108,6 +109,11 @@ class Warehouse:
         """`indicators_view` less the dominant diagnosis."""
         return self._derive(VIEW, with_diagnosis=False)
 
+    @cached_property
+    def trends(self) -> DataFrame:
+        """The demand trend of every busy municipality."""
+        return demand_trends(self.dimension, self.monthly_fact, self.thresholds)
+
     def _derive(self, definition: Definition, with_diagnosis: bool) -> DataFrame:
         needed = ["dimension", "monthly_fact", *(["diagnosis_fact"] if with_diagnosis else [])]
         inputs = self.tables(*needed).values()
