@@ -11,7 +11,8 @@ from tests.support import RECEIVED, landed, write_inputs
 MONTHS = [f"2024/{name}" for name in "Jul Ago Set Out Nov Dez".split()] + [
     f"2025/{name}" for name in "Jan Fev Mar Abr Mai Jun".split()
 ]
-ODD_MONTHS = ["2025/fev", "2025/Fevereiro", "2025/ Fev ", "2025-02", "2025/Ign", "2025/", "2024/dez/x"]
+FEBRUARIES = ["2025/fev", "2025/Fevereiro", "2025/ Fev ", "2025-02"]
+ODD_MONTHS = [*FEBRUARIES, "2025/Ign", "2025/", "2024/dez/x"]
 CODES = [f"35{number:08d}" for number in range(80)]
 ODD_CODES = [None, "", "3599999999", "0100000001", " 3500000001"]
 
@@ -22,6 +23,9 @@ def write_awkward_inputs(folder: Path) -> str:
     pick = rng.choice
     names = [" São José\t", "SA\N{COMBINING TILDE}O Roque", 'Vila "A", Velha', "\xa0", "x" * 121]
     regions = ["Vale do Rio", "VÁLE alto", "Serra", "Serra ", "", None]
+    beds = [0, -1, 2, 8, 20, 25, 40]
+    stays = [4.02, 4.03, 7.99, 8, 19.99, 20, 36.5, None]
+    states = [("35", "Alto"), ("33", "alto"), ("12", "Y" * 61), ("1", ""), ("2", None)]
     counts = [0.0, 40.0, 50.0, 73.0, 73.9, 160.0, 200.0, 365.0, -5.0, None, math.nan, math.inf]
 
     def cells(categories: list, values: list) -> list[tuple]:
@@ -41,21 +45,21 @@ def write_awkward_inputs(folder: Path) -> str:
             (c, c + "1", None, pick([0, -1, 800, 16_000, 100_000, 320_000]), pick([2024, None]))
             for c in CODES[3:] + ["3599999999"]
         ],
-        cnes_leitos=[(c, None, pick([0, 10, 40]), pick([0, -1, 2, 8, 20, 25, 40])) for c in CODES[:-3]],
+        cnes_leitos=[(c, None, pick([0, 10, 40]), pick(beds)) for c in CODES[:-3]],
         sih_internacoes_mes=cells(MONTHS + ODD_MONTHS, counts),
         sih_valor_mes=cells(MONTHS + ODD_MONTHS, [0, 1, 0.25, 50_000, 125_000.5, -3, None]),
-        sih_permanencia_mes=cells(MONTHS + ODD_MONTHS, [4.02, 4.03, 7.99, 8, 19.99, 20, 36.5, None]),
+        sih_permanencia_mes=cells(MONTHS + ODD_MONTHS, stays),
         sih_cid_capitulo=cells(chapters + odd_chapters, counts),
         sih_uf_mes=[
             (pick([code, code, None]), state, month, pick(counts))
-            for code, state in [("35", "Alto"), ("33", "alto"), ("12", "Y" * 61), ("1", ""), ("2", None)]
+            for code, state in states
             for month in MONTHS + ODD_MONTHS
         ],
         sih_aih=_admissions(rng),
         arquivos_brutos=_deliveries(rng),
         cnes_paginas=_registry_pages(rng),
         vocabulario=[
-            ("Cap 01", "capitulo", "I. Primeiro grupo, com um nome longo. Bem mais longo que um eixo"),
+            ("Cap 01", "capitulo", "I. Primeiro grupo, de nome longo. Bem mais longo que um eixo"),
             ("Cap 02", "capitulo", "II. Segundo"),
             ("Cap 10", "capitulo", "X. Décimo"),
             ("Esp 01", "especialidade", "Clínica de adultos"),

@@ -54,8 +54,9 @@ def admission_cells(data_dir: str) -> list[dict]:
             header = page_rows(file["corpo"]).get(0, [])
             for line, code, name, cells in _places(file, "Morbidade Hospitalar"):
                 row = {"arquivo_id": file["arquivo_id"], "linha": line, "tipo": file["tipo"]}
+                row |= {"codigo": code, "nome": name}
                 found += [
-                    dict(row, posicao=place, codigo=code, nome=name, coluna=head, valor=_number(text))
+                    dict(row, posicao=place, coluna=head, valor=_number(text))
                     for place, (head, text) in enumerate(zip(header, cells), start=1)
                     if place > 1 and head.lower() != "total" and _number(text) is not None
                 ]

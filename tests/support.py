@@ -1,5 +1,6 @@
 """Helpers for building test input and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
@@ -60,6 +61,12 @@ def input_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def json_document(folder: Path) -> dict:
+    """The single JSON document that a job wrote into a folder."""
+    (part,) = folder.glob("part-*")
+    return json.loads(part.read_text("utf-8"))
+
+
 def landed(file_id: int, file_format: str, kind: str, body: bytes | None, month="2025-06") -> tuple:
     """A row of the table of landed files."""
     return file_id, file_format, kind, month, RECEIVED, body

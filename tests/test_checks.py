@@ -68,5 +68,5 @@ def test_stale_published_figures_are_caught(spark):
     current = frame(spark, INDICATOR_SCHEMA, [SOUND | {"alerta_capacidade": "Crítico"}])
     published = quality.headline_figures(frame(spark, INDICATOR_SCHEMA, [SOUND]))
     kpis = frame(spark, "internacoes_12m bigint", [(99,)])
-    checks = by_key(quality.check_published(current, published, kpis), "check_name")
-    assert {name for name, check in checks.items() if not check["passed"]} == {"criticos", "payload"}
+    failed = quality.check_published(current, published, kpis).where("NOT passed")
+    assert set(by_key(failed, "check_name")) == {"criticos", "payload"}

@@ -74,12 +74,13 @@ def test_group_summaries_describe_the_same_grouping(spark, medium_dir, clusters)
     labels = by_key(modelling.cluster_labels(spark, medium_dir), "perfil_cluster")
     summary = by_key(modelling.q7_cluster_profiles(spark, medium_dir), "perfil_cluster")
     assert set(labels) == set(summary) == {row["perfil_cluster"] for row in clusters}
+    median_supply = np.median(in_code_order(clusters, SUPPLY))
     for name, label in labels.items():
         members = [row for row in clusters if row["perfil_cluster"] == name]
         occupancy, supply = (np.mean([row[c] for row in members]) for c in (OCCUPANCY, SUPPLY))
         assert label["municipios"] == summary[name]["municipios"] == len(members)
         assert label["ocupacao_media"] == pytest.approx(occupancy)
-        assert label["corte_oferta"] == pytest.approx(1.6 * np.median(in_code_order(clusters, SUPPLY)))
+        assert label["corte_oferta"] == pytest.approx(1.6 * median_supply)
         assert summary[name]["leitos_10k_hab_media"] == pytest.approx(supply, abs=0.05)
         assert summary[name]["internacoes_12m"] == sum(row["internacoes_12m"] for row in members)
 
@@ -99,9 +100,10 @@ def test_scatter_data(spark, medium_dir, clusters):
 
 def test_domain_check_finds_the_unaccented_label(spark, medium_dir, clusters):
     rows = rows_of(checks.domain_check(spark, medium_dir))
-    strays = {row["valor"] for row in rows if not row["permitido"] and row["coluna"] != "perfil_cluster"}
+    groups = [row for row in rows if row["coluna"] == "perfil_cluster"]
+    strays = {row["valor"] for row in rows if not row["permitido"] and row not in groups}
     assert strays == {"Estavel"}
-    assert sum(row["municipios"] for row in rows if row["coluna"] == "perfil_cluster") == len(clusters)
+    assert sum(row["municipios"] for row in groups) == len(clusters)
 
 
 def test_planted_groups_are_found_whatever_the_partitioning(spark):

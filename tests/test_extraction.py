@@ -14,7 +14,8 @@ from wardlens.sources.files import read_csv
 
 
 def pages(spark, *bodies, kind="internacoes_mes"):
-    rows = [landed(i, "html", kind, body and body.encode("latin-1")) for i, body in enumerate(bodies)]
+    encoded = [body and body.encode("latin-1") for body in bodies]
+    rows = [landed(number, "html", kind, body) for number, body in enumerate(encoded)]
     return frame(spark, "arquivos_brutos", rows)
 
 
@@ -96,7 +97,7 @@ def test_beds_take_the_first_name_and_last_value_of_the_latest_month(spark):
 
 
 def test_territory_survives_odd_elements_and_reports_bad_files(spark, tmp_path):
-    first = [{"id": 111, "nome": "old"}, {"id": 121, "nome": " B\n", "microrregiao": "text"}, 3, None]
+    first = [{"id": 111, "nome": "old"}, {"id": 121, "nome": " B\n", "microrregiao": "x"}, 3, None]
     region = {"nome": "R", "regiao-intermediaria": None}
     second = [{"id": 112, "nome": "x"}, {"id": 113, "regiao-imediata": region}, {"nome": "no id"}]
     bodies = [json.dumps(first).encode(), gzip.compress(json.dumps(second).encode())]
@@ -125,7 +126,8 @@ def test_population_skips_the_header_other_states_and_non_digits(spark):
         {"D1C": "3521", "V": "5", "D3N": "n/d"},
         {"D1C": "3331", "V": "5"},
     ]
-    files = frame(spark, "arquivos_brutos", [landed(1, "json", "populacao", json.dumps(elements).encode())])
+    body = json.dumps(elements).encode()
+    files = frame(spark, "arquivos_brutos", [landed(1, "json", "populacao", body)])
     table = territory.population_table(territory.json_arrays(files, "populacao"))
     assert tuples(table) == [("351", "3511", "A", 7, 2024), ("352", "3521", "", 5, None)]
 

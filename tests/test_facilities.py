@@ -14,7 +14,8 @@ def page(spark, *documents):
 
 def test_only_integers_and_digit_texts_identify_a_facility(spark):
     codes = [7, "007", -3, "-3", 7.0, " 7", "7a", "", True, None, [7], 10**30]
-    documents = registry.page_documents(page(spark, None, 5, {}, *({"codigo_cnes": c} for c in codes)))
+    elements = [None, 5, {}, *({"codigo_cnes": code} for code in codes)]
+    documents = registry.page_documents(page(spark, *elements))
     assert tuples(documents, "posicao", "codigo_cnes") == [(4, 7), (5, 7), (6, -3)]
 
 

@@ -33,7 +33,8 @@ def test_raw_tables_may_be_csv_and_keep_their_codes(spark, tmp_path):
 
 
 def test_loose_downloads_become_landed_files(spark, tmp_path):
-    for name, body in [("uf_mes/2025-06/7.html", b"<tr>\xe9"), ("populacao/2025-05/8.json.gz", b"x")]:
+    downloads = {"uf_mes/2025-06/7.html": b"<tr>\xe9", "populacao/2025-05/8.json.gz": b"x"}
+    for name, body in downloads.items():
         (tmp_path / name).parent.mkdir(parents=True)
         (tmp_path / name).write_bytes(body)
     assert tuples(read_landing_folder(spark, str(tmp_path)).drop("recebido_em")) == [
@@ -42,6 +43,14 @@ def test_loose_downloads_become_landed_files(spark, tmp_path):
     ]
 
 
+def test_a_folder_with_foreign_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            files.write_parquet(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_json_keeps_nulls_and_accents(spark, tmp_path):
     files.write_json(frame(spark, "a string, b double", [("ação", None)]), str(tmp_path))
     written = "".join(path.read_text("utf-8") for path in tmp_path.glob("part-*"))
@@ -57,7 +66,8 @@ def test_every_array_file_is_one_json_array(spark, tmp_path):
 
 
 def test_loader_binds_by_header_and_logs_reasons(spark, tmp_path):
-    (tmp_path / "in.csv").write_text('n,nome,codigo\n1,"a,b",01\n,,01\nx,a,01\n1,long,01\n1,a,\n1,a,02\n')
+    lines = ["n,nome,codigo", '1,"a,b",01', ",,01", "x,a,01", "1,long,01", "1,a,", "1,a,02"]
+    (tmp_path / "in.csv").write_text("\n".join(lines))
     checked = check_csv(
         spark,
         str(tmp_path / "in.csv"),

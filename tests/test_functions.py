@@ -89,7 +89,8 @@ def test_floats_become_the_decimals_they_were_written_as():
 
 
 def test_month_spellings(spark):
-    february = dict.fromkeys(["2026/Fev", "2026/fevereiro", "2026/\xa0 FEV ", "2026/Fev/x"], "2026-02")
+    spellings = ["2026/Fev", "2026/fevereiro", "2026/\xa0 FEV ", "2026/Fev/x"]
+    february = dict.fromkeys(spellings, "2026-02")
     unknown = dict.fromkeys(["2026/xyz", "2026/", "2026/Fe", "2026/02", "2026//Fev"], "2026-01")
     others = {"2026/Dez": "2026-12", "2026-03": "2026-03", "": "", "/Mar": "-03", None: None}
     assert_maps(spark, periods.normalize_period, february | unknown | others)
@@ -118,8 +119,8 @@ def test_code_and_name(spark):
 
 
 def test_accents_go_and_case_stays(spark):
-    cases = {"São": "Sao", "Sa\N{COMBINING TILDE}o": "Sao", "1º ÁGUA": "1o AGUA", "ﬁm": "fim", None: None}
-    assert_maps(spark, text.strip_accents, cases)
+    cases = {"São": "Sao", "Sa\N{COMBINING TILDE}o": "Sao", "1º ÁGUA": "1o AGUA", "ﬁm": "fim"}
+    assert_maps(spark, text.strip_accents, cases | {None: None})
 
 
 def test_title_case(spark):

@@ -71,11 +71,13 @@ def test_definitions_at_the_edges(both, place, column, in_table, in_view):
 def test_thresholds_are_parameters(inputs):
     thresholds = Thresholds(long_stay=30, critical_occupancy=85)
     rows = by_key(indicators.derive_indicators(*inputs, thresholds=thresholds))
-    assert {rows[name]["alerta_capacidade"] for name in ("exactly 85", "stay almost 20")} == {"Crítico"}
+    for name in ("exactly 85", "stay almost 20"):
+        assert rows[name]["alerta_capacidade"] == "Crítico"
 
 
 def test_quarters_are_those_of_the_whole_fact_and_may_overlap(spark):
-    months = [("early", "2025-01", 10), ("late", "2025-09", 10), ("both", "2025-02", 4), ("both", "2025-05", 6)]
+    months = [("early", "2025-01", 10), ("late", "2025-09", 10)]
+    months += [("both", "2025-02", 4), ("both", "2025-05", 6)]
     rollup = indicators.annual_rollup(frame(spark, conform.MONTHLY_FACT_SCHEMA, months))
     columns = ("codigo", "internacoes_prim_trim", "internacoes_ult_trim", "variacao_trimestral_pct")
     assert tuples(rollup, *columns) == [

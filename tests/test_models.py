@@ -1,6 +1,5 @@
 """The criticality index, trend lines and the model run."""
 
-import json
 import random
 import statistics
 from decimal import Decimal
@@ -8,7 +7,15 @@ from fractions import Fraction
 
 import pytest
 
-from tests.support import assert_within_rank, by_key, duckdb_rows, frame, rows_of, tuples
+from tests.support import (
+    assert_within_rank,
+    by_key,
+    duckdb_rows,
+    frame,
+    json_document,
+    rows_of,
+    tuples,
+)
 from wardlens.models import criticality, trends
 from wardlens.operators.conform import MONTHLY_FACT_SCHEMA, municipality_dimension
 from wardlens.plans import modelling, modelling_sql
@@ -36,7 +43,9 @@ def exact_indexes(inputs):
 
 
 @pytest.mark.parametrize(
-    "choices", [(0, 0, 1, 3, 5, 8, 11, 20, 20), range(10**13), (7,)], ids=["ties", "huge", "constant"]
+    "choices",
+    [(0, 0, 1, 3, 5, 8, 11, 20, 20), range(10**13), (7,)],
+    ids=["ties", "huge", "constant"],
 )
 def test_index_is_rounded_from_its_exact_value(spark, choices):
     rng = random.Random(5)
@@ -52,8 +61,9 @@ def test_approximate_index_follows_its_own_bounds(spark, medium_dir):
     bounds = next(iter(rows.values()))
     assert len(rows) == len(exact)
     for name in criticality.INPUTS:
-        for end, probability in (("lo", 0.05), ("hi", 0.95)):
-            assert_within_rank(bounds[f"{end}_{name}"], [r[name] for r in exact], probability, 0.001)
+        values = [row[name] for row in exact]
+        assert_within_rank(bounds[f"lo_{name}"], values, 0.05, 0.001)
+        assert_within_rank(bounds[f"hi_{name}"], values, 0.95, 0.001)
     for row in exact:
         index = 0
         for name, weight in criticality.WEIGHTS.items():
@@ -77,7 +87,8 @@ def test_lines_close_gaps_and_skip_short_series(spark):
         frame(spark, "ibge_populacao", []),
         frame(spark, "cnes_leitos", []),
     )
-    lines = trends.demand_trends(dimension, frame(spark, MONTHLY_FACT_SCHEMA, rows), min_admissions=1)
+    fact = frame(spark, MONTHLY_FACT_SCHEMA, rows)
+    lines = trends.demand_trends(dimension, fact, min_admissions=1)
     assert tuples(lines, *lines.columns[:6]) == [
         ("flat", 7.0, 0.0, 0.0, 0.0, 0.0),
         ("huge", 1.25e12, 1e11, 8.0, 96.0, 1.0),
@@ -86,14 +97,15 @@ def test_lines_close_gaps_and_skip_short_series(spark):
 
 
 def test_a_change_on_an_edge_belongs_to_the_class_below(spark):
-    classes = {-1.0: "Queda forte", -0.25: "Queda", 0.25: "Estavel", 1.0: "Alta", 1.01: "Alta forte"}
+    classes = {-1.0: "Queda forte", -0.25: "Queda", 0.25: "Estavel"}
+    classes |= {1.0: "Alta", 1.01: "Alta forte"}
     table = frame(spark, "change double", [(change,) for change in classes])
     assert dict(tuples(table.withColumn("name", trends.trend_class(table.change)))) == classes
 
 
 def test_model_run_writes_tables_and_metrics_that_agree(spark, small_dir, tmp_path):
     (figures,) = rows_of(modelling.model_run(spark, small_dir, str(tmp_path)))
-    (document,) = (json.loads(p.read_text("utf-8")) for p in tmp_path.glob("modelo_metricas/part-*"))
+    document = json_document(tmp_path / "modelo_metricas")
     size = len(duckdb_rows(small_dir, modelling_sql.COHORT))
     fits = [Decimal(str(row["r2"])) for row in duckdb_rows(small_dir, modelling_sql.DEMAND_TRENDS)]
     consistent = [r2 for r2 in fits if r2 >= 0.5]

@@ -37,7 +37,7 @@ def test_quantiles_interpolate_like_numpy(spark, hundredths):
 
 
 def test_quantiles_are_exact_decimals_and_none_without_values(spark):
-    table = frame(spark, "x double, y double", [(1.0, None), (2.0, None), (4.0, None), (10.0, None)])
+    table = column(spark, [1.0, 2.0, 4.0, 10.0], "x double, y double")
     assert exact_quantiles(table, ["x", "y"], [0.05, 0.95]) == {
         "x": (Decimal("1.15"), Decimal("9.1")),
         "y": (None, None),

@@ -51,8 +51,8 @@ def test_external_tables_follow_their_files(own_database, medium_dir):
     def expected(stage, territory, population):
         people = {row["codigo"]: row for row in population}
         return [
-            {"etapa": stage}
-            | {name: place[name] or None for name in ("codigo", "municipio", "regiao_intermediaria")}
+            {"etapa": stage, "codigo": place["codigo"]}
+            | {name: place[name] or None for name in ("municipio", "regiao_intermediaria")}
             | {name: people.get(place["codigo"], {}).get(name) for name in ("populacao", "ano")}
             for place in territory
         ]

@@ -1,14 +1,22 @@
 """The whole run, the dashboard's tables and the command line."""
 
-import json
-
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, duckdb_rows, frame, rows_of, tuples, write_inputs
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    duckdb_rows,
+    frame,
+    json_document,
+    rows_of,
+    tuples,
+    write_inputs,
+)
 from wardlens import cli
 from wardlens.operators import dashboard
-from wardlens.plans import facilities_sql, modelling, refresh, serving, serving_sql
+from wardlens.operators.quality import PUBLISHED_FIGURES
+from wardlens.plans import checks, facilities_sql, modelling, refresh, serving, serving_sql
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +42,7 @@ def test_full_refresh_matches_brute_force_extraction_and_sql(first_run, medium_d
 
 def test_summary_document(first_run):
     output, rows = first_run
-    (summary,) = (json.loads(path.read_text("utf-8")) for path in output.glob("painel/resumo/part-*"))
+    summary = json_document(output / "painel/resumo")
     assert summary["meta"] == {"periodo_inicio": "2024-07", "periodo_fim": "2025-06"}
     assert summary["periodos"] == sorted(month["periodo"] for month in summary["serie_estado"])
     assert all(month["valor_total"] > 0 for month in summary["serie_estado"])
@@ -43,6 +51,16 @@ def test_summary_document(first_run):
     assert summary["modelos"]["clusterizacao"]["k_escolhido"] == 4
 
 
+def test_a_delivery_is_checked_as_stored(spark, first_run):
+    output, rows = first_run
+    report = by_key(checks.check_delivery(spark, str(output)), "check_name")
+    assert len(report) == 19 and report["payload"]["passed"]
+    assert report["payload"]["expected"] == sum(row["internacoes_12m"] for row in rows)
+    printed = {name: report[name]["observed"] for name in PUBLISHED_FIGURES} | {"municipios": 1}
+    stale = checks.check_delivery(spark, str(output), printed).where("family = 'published'")
+    assert tuples(stale.where("NOT passed"), "check_name") == [("municipios",)]
+
+
 def test_a_rerun_on_the_extracted_tables_repairs_partial_output(spark, medium_dir, first_run):
     output, rows = first_run
     # Deliberately corrupted: what a stopped write might leave behind.
@@ -69,7 +87,7 @@ def test_search_ignores_case_and_accents_on_both_sides(spark):
         "codigo string, municipio string, regiao_intermediaria string, alerta_capacidade string,"
         " populacao bigint"
     )
-    rows = [("1", "ÁGUAS", "Vale", "x", 9), ("2", "Paraguaçu", "vale", "x", 3), ("3", "Agua", None, "x", 1)]
+    rows = [("1", "ÁGUAS", "Vale", "x", 9), ("2", "Paraguaçu", "vale", "x", 3), ("3", "Agua", None)]
     found = dashboard.search(
         frame(spark, schema, rows), "a\N{COMBINING ACUTE ACCENT}GUA", "", None, "populacao", False
     )

@@ -42,7 +42,8 @@ def plan_of(large, small_dir, capsys):
     ],
 )
 def test_no_pairwise_join_forced_broadcast_or_python(plan_of, name):
-    assert not re.search("Cartesian|NestedLoop|Broadcast|Python", plan_of(available_queries()[name]))
+    plan = plan_of(available_queries()[name])
+    assert not re.search("Cartesian|NestedLoop|Broadcast|Python", plan)
 
 
 def test_the_three_monthly_tables_meet_in_one_shuffle(plan_of):
@@ -56,12 +57,12 @@ def test_the_first_question_reads_only_what_it_needs(plan_of):
 
 
 def test_hot_keys_shrink_before_their_shuffle(plan_of):
-    def below_last_shuffle(query, key: str) -> str:
+    def before_shuffle(query, key: str) -> str:
         return plan_of(query).split(f"Exchange hashpartitioning({key}")[1]
 
-    assert "partial_max_by" in below_last_shuffle(admissions.tabulate_filtered, "n_aih")
-    assert "partial_min_by" in below_last_shuffle(facilities.facility_flatten, "codigo_cnes")
-    assert "WindowGroupLimit" in below_last_shuffle(serving.top_diagnoses_per_municipality, "codigo")
+    assert "partial_max_by" in before_shuffle(admissions.tabulate_filtered, "n_aih")
+    assert "partial_min_by" in before_shuffle(facilities.facility_flatten, "codigo_cnes")
+    assert "WindowGroupLimit" in before_shuffle(serving.top_diagnoses_per_municipality, "codigo")
 
 
 def test_file_filters_reach_the_scan(plan_of):
@@ -69,6 +70,13 @@ def test_file_filters_reach_the_scan(plan_of):
     assert "In(tipo_unidade" in plan_of(facilities.facility_flatten)
 
 
+def test_only_a_small_table_is_marked_for_broadcast(large, capsys):
+    for rows, marked in ((10, True), (11, False)):
+        lookup = runtime.broadcast_if_small(large.range(rows), max_rows=10)
+        large.range(100).join(lookup, "id").explain()
+        assert ("Broadcast" in capsys.readouterr().out) == marked
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     scan = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert runtime.spread(scan, "id") is scan

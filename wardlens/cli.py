@@ -2,8 +2,10 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -87,33 +89,47 @@ def _refresh(options: argparse.Namespace) -> int:
 
 
 def _check(options: argparse.Namespace) -> int:
-    report = checks.quality_report(build_session(options.master), options.data)
+    if options.published and not options.delivery:
+        raise SystemExit("--published needs --delivery")
+    spark = build_session(options.master)
+    if options.delivery:
+        published = options.published and json.loads(options.published.read_text("utf-8"))
+        report = checks.check_delivery(spark, options.delivery, published)
+    else:
+        report = checks.quality_report(spark, options.data)
     report.show(report.count(), truncate=False)
     return 0 if report.first().run_passed else 1
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardlens", description=__doc__)
+    parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     commands = parser.add_subparsers(required=True)
 
     def add(name: str, command: Callable, purpose: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(command=command)
-        if command is not _list:
-            subparser.add_argument("--data", required=True, help="folder of the input tables")
-            subparser.add_argument("--master", help="Spark master; leave out under spark-submit")
         return subparser
 
     add("list", _list, "list the queries and jobs")
+
     run = add("run", _run, "run one query or job")
     run.add_argument("name", choices=available_queries(), metavar="NAME")
+    run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--output", help="folder for the tables that a job writes")
     run.add_argument("--save", help="write the result to this new Parquet folder")
     run.add_argument("--rows", type=int, default=20, help="rows to show when not saving")
+
     full = add("refresh", _refresh, "run everything from landed files to the dashboard")
+    full.add_argument("--data", required=True, help="folder of the input tables")
     full.add_argument("--output", required=True, help="folder for all tables of the run")
     full.add_argument("--reuse-extracted", action="store_true", help="skip the extraction")
-    add("check", _check, "run the consistency checks; the status is 1 if an error check fails")
+
+    check = add("check", _check, "run the consistency checks; exit with 1 if an error check fails")
+    subject = check.add_mutually_exclusive_group(required=True)
+    subject.add_argument("--data", help="check the input tables in this folder")
+    subject.add_argument("--delivery", help="check what a refresh wrote to this folder")
+    check.add_argument("--published", type=Path, help="JSON object of the figures in print")
     return parser
 
 

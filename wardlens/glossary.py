@@ -93,7 +93,7 @@ COLUMNS = {
     "valor_total_12m": "Amount paid in the twelve months, in reais.",
     "variacao_anualizada_pct": "Twelve times the monthly change, in percent; not compounded.",
     "variacao_mensal_pct": "Slope of the trend line as a percentage of the monthly mean.",
-    "variacao_trimestral_pct": "Change in admissions from the first to the last quarter, in percent.",
+    "variacao_trimestral_pct": "Change in admissions from first to last quarter, in percent.",
 }
 
 # Every label that the rule behind a column can give.

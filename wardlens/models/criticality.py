@@ -5,7 +5,7 @@ dominate, and are then added with fixed weights.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from fractions import Fraction
 
@@ -43,7 +43,8 @@ RANKING_CONTEXT = (
 # The largest common denominator that leaves room for rounding within a 38-digit decimal.
 _MAX_DENOMINATOR = 10**33
 
-Bounds = Mapping[str, tuple[Decimal | float | None, ...]]
+Bound = Decimal | float | None
+Bounds = Mapping[str, Sequence[Bound]]
 
 
 def components(
@@ -88,11 +89,12 @@ def approximate_score(
     """The unrounded index and its bounds, these from sketches with rank error `1 / accuracy`."""
     inputs = _inputs(indicators)
     sketches = (F.percentile_approx(name, BOUND_PERCENTILES, accuracy) for name in INPUTS)
-    bounds = {name: ends or (None, None) for name, ends in zip(INPUTS, inputs.agg(*sketches).first())}
-    weighted = sum(100 * w * robust_scale(F.col(name), *bounds[name]) for name, w in weights.items())
+    estimates = inputs.agg(*sketches).first()
+    bounds = {name: ends or (None, None) for name, ends in zip(INPUTS, estimates)}
+    index = sum(100 * weights[name] * robust_scale(F.col(name), *bounds[name]) for name in weights)
     return inputs.select(
         "codigo",
-        weighted.alias("indice_criticidade"),
+        index.alias("indice_criticidade"),
         *(
             F.lit(bound).cast("double").alias(f"{end}_{name}")
             for name in INPUTS
@@ -101,7 +103,7 @@ def approximate_score(
     )
 
 
-def robust_scale(value: Column, low: Decimal | float | None, high: Decimal | float | None) -> Column:
+def robust_scale(value: Column, low: Bound, high: Bound) -> Column:
     """Map `low..high` to 0..1 and clip what lies beyond. Without a range everything is 0."""
     if low == high:
         return F.lit(0.0)
@@ -126,8 +128,8 @@ def _index_as_fraction(bounds: Bounds, weights: Mapping[str, float]) -> tuple[st
             low, high = map(Fraction, bounds[name])
             unit = math.lcm(100, low.denominator, high.denominator)
             span = (high - low) * unit
-            above = f"cast(cast({name} AS decimal(20,2)) * {unit} - ({low * unit}) AS decimal(38,0))"
-            steps = f"least(greatest({above}, 0), {span})"
+            above = f"cast({name} AS decimal(20,2)) * {unit} - ({low * unit})"
+            steps = f"least(greatest(cast({above} AS decimal(38,0)), 0), {span})"
             terms.append((100 * Fraction(as_decimal(weight)) / span, steps))
     denominator = min(math.lcm(*(points.denominator for points, _ in terms)), _MAX_DENOMINATOR)
     products = (f"{round(points * denominator)}BD * {steps}" for points, steps in terms)

@@ -38,5 +38,5 @@ def standardize(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def cohort_cloud(indicators: DataFrame, seed: int = 42) -> PointCloud:
     """The model cohort as standardized points. It is stored once, as fitting reads it often."""
-    cohort = materialize(model_cohort(indicators).select("codigo", "municipio", *FEATURES, *CONTEXT))
-    return PointCloud(standardize(cohort, FEATURES), Z_SCORES, "codigo", seed)
+    cohort = model_cohort(indicators).select("codigo", "municipio", *FEATURES, *CONTEXT)
+    return PointCloud(standardize(materialize(cohort), FEATURES), Z_SCORES, "codigo", seed)

@@ -98,24 +98,32 @@ def _badness(grouping: Grouping) -> tuple[int, float]:
     return grouping.empty_groups, np.float32(grouping.groups.inertia)
 
 
-def _settle(cloud: PointCloud, groupings: list[Grouping]) -> list[Grouping]:
+def _settle(cloud: PointCloud, groupings: Sequence[Grouping]) -> list[Grouping]:
     """Take Lloyd steps, sharing each pass, until a further step would move almost no point."""
+    groupings = list(groupings)
     unsettled = list(range(len(groupings)))
     for _ in range(MAX_ITERATIONS):
-        if not unsettled:
-            break
-        proposals = {i: _next_centres(groupings[i], cloud.landmarks) for i in unsettled}
-        transitions = [[groupings[i].centres, centres] for i, centres in proposals.items()]
-        results = cloud.cells(transitions + [[centres] for centres in proposals.values()])
-        for (i, centres), flows, groups in zip(proposals.items(), results, results[len(proposals):]):
-            moved = flows.sizes[flows.labels[:, 0] != flows.labels[:, 1]].sum()
-            if moved < UNSETTLED_SHARE * flows.sizes.sum() and not groupings[i].empty_groups:
+        steps = dict(zip(unsettled, _lloyd_steps(cloud, [groupings[i] for i in unsettled])))
+        for i, (following, moved_share) in steps.items():
+            if moved_share < UNSETTLED_SHARE and not groupings[i].empty_groups:
                 unsettled.remove(i)
             else:
-                groupings[i] = Grouping(centres, groups)
+                groupings[i] = following
+        if not unsettled:
+            break
     return groupings
 
 
+def _lloyd_steps(cloud: PointCloud, groupings: Sequence[Grouping]) -> list[tuple[Grouping, float]]:
+    """One step for each grouping, with the share of the points that change group in it."""
+    proposals = [_next_centres(grouping, cloud.landmarks) for grouping in groupings]
+    old_by_new = [[old.centres, new] for old, new in zip(groupings, proposals)]
+    results = cloud.cells([[centres] for centres in proposals] + old_by_new)
+    groups, transitions = results[: len(proposals)], results[len(proposals) :]
+    moved = (np.average(np.not_equal(*flow.labels.T), weights=flow.sizes) for flow in transitions)
+    return list(zip(map(Grouping, proposals, groups), moved))
+
+
 def _next_centres(grouping: Grouping, landmarks: np.ndarray) -> np.ndarray:
     """The group means. An empty group restarts on the remotest landmark, which is a real point."""
     centres = grouping.means()

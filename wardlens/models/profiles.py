@@ -49,12 +49,13 @@ def groups_from_fixed_start(cloud: PointCloud, k: int = PROFILE_FIT.k) -> DataFr
 
     Adds each row's `distancia` to its centre and the number of iterations, `rodadas`.
     """
-    ranked = number_rows(cloud.table.select("codigo", OCCUPANCY, *cloud.columns), OCCUPANCY, "codigo")
-    slices = ranked.groupBy(F.expr(f"{k} * (posicao - 1) div {max(1, cloud.table.count())}"))
-    start = np.array(sorted(slices.avg(*cloud.columns).collect())).reshape(-1, 1 + len(cloud.columns))
-    centres, iterations = lloyd(cloud, start[:, 1:])
+    points = cloud.table.select("codigo", OCCUPANCY, *cloud.columns)
+    slice_number = F.expr(f"{k} * (posicao - 1) div {max(1, points.count())}")
+    slices = number_rows(points, OCCUPANCY, "codigo").groupBy(slice_number)
+    means = dict(sorted((row[0], row[1:]) for row in slices.avg(*cloud.columns).collect()))
+    centres, iterations = lloyd(cloud, np.array(list(means.values())))
     # With fewer rows than slices some slices are empty, and the others keep their numbers.
-    numbers = F.lit(start[:, 0].astype(np.int32))
+    numbers = F.lit(list(means)).cast("array<int>")
     return cloud.table.withColumns(
         {
             "cluster": F.get(numbers, cloud.nearest(centres)),

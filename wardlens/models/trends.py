@@ -79,7 +79,8 @@ def fitted_values(
     busy = f"count(*) {series} >= {min_months} AND sum(internacoes) {series} >= {min_admissions}"
     return (
         observations(fact.join(territory, "codigo", "left_semi"))
-        .selectExpr("codigo", "periodo", "x", "internacoes", f"{line} AS ajustado", f"{busy} AS busy")
+        .select("codigo", "periodo", "x", "internacoes")
+        .selectExpr("*", f"{line} AS ajustado", f"{busy} AS busy")
         .where("busy")
         .selectExpr("* EXCEPT (busy)", "internacoes - ajustado AS residuo")
     )

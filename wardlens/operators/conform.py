@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.numbers import positive_ratio, truncated_count
 from wardlens.functions.periods import normalize_period
 from wardlens.functions.text import strip
+from wardlens.runtime import broadcast_if_small
 
 MONTHLY_FACT_SCHEMA = (
     "codigo string, periodo string, internacoes bigint, valor_total decimal(16,2),"
@@ -80,7 +81,7 @@ def diagnosis_fact(diagnoses: DataFrame, vocabulary: DataFrame) -> DataFrame:
     names = vocabulary.where("lista = 'capitulo'").selectExpr("chave AS codigo_capitulo", "rotulo")
     return (
         diagnosis_counts(diagnoses)
-        .join(names, "codigo_capitulo", "left")
+        .join(broadcast_if_small(names), "codigo_capitulo", "left")
         .selectExpr(
             "codigo",
             "codigo_capitulo",

@@ -70,14 +70,16 @@ def pareto_concentration(indicators: DataFrame) -> DataFrame:
 def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles; one row per rounded measure."""
     amount = "cast(valor AS decimal(18,3))"
-    sum_of_squares = f"sum(n) * sum({amount} * {amount} * n) - sum({amount} * n) * sum({amount} * n)"
+    total, squares = f"sum({amount} * n)", f"sum({amount} * {amount} * n)"
+    # Subtracted as decimals, so that nothing cancels out.
+    deviations = f"double(sum(n) * {squares} - {total} * {total}) / sum(n)"
     found = (
         with_running_total(value_counts(table, columns))
         .groupBy("metrica")
         .agg(
             F.sum("n").alias("n"),
-            F.expr(f"double(sum({amount} * n)) / sum(n) AS media"),
-            F.expr(f"sqrt(try_divide(double({sum_of_squares}) / sum(n), sum(n) - 1)) AS desvio"),
+            F.expr(f"double({total}) / sum(n) AS media"),
+            F.expr(f"sqrt(try_divide({deviations}, sum(n) - 1)) AS desvio"),
             F.min("valor").alias("minimo"),
             *(quantile(p / 100).cast("double").alias(f"p{p}") for p in (25, 50, 75)),
             F.max("valor").alias("maximo"),

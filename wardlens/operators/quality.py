@@ -161,15 +161,13 @@ def check_published(indicators: DataFrame, published: DataFrame, kpis: DataFrame
 
 def definition_gaps(table: DataFrame, view: DataFrame) -> DataFrame:
     """The municipalities that the indicator table and the view put into different classes."""
-    shown = ("media_permanencia", "ocupacao_estimada_pct", "perfil_permanencia", "alerta_capacidade")
+    classes = ("perfil_permanencia", "alerta_capacidade")
+    shown = ("media_permanencia", "ocupacao_estimada_pct", *classes)
     in_view = view.selectExpr("codigo", *(f"{name} AS {name}_visao" for name in shown))
     return (
         table.select("codigo", "municipio", *shown)
         .join(in_view, "codigo")
-        .where(
-            "alerta_capacidade != alerta_capacidade_visao"
-            " OR perfil_permanencia != perfil_permanencia_visao"
-        )
+        .where(" OR ".join(f"{name} != {name}_visao" for name in classes))
     )
 
 

@@ -66,7 +66,8 @@ _SEARCH_KEY = (
 
 LABEL_RESOLUTION = f"""
 WITH labels AS (
-    SELECT especialidade, {_SEARCH_KEY.format("especialidade")} AS chave_busca, count(*) AS registros
+    SELECT especialidade, {_SEARCH_KEY.format("especialidade")} AS chave_busca,
+           count(*) AS registros
     FROM sih_aih WHERE especialidade IS NOT NULL GROUP BY ALL
 ), choices AS (
     SELECT *, {_SEARCH_KEY.format("rotulo")} AS whole FROM vocabulario WHERE lista = 'especialidade'

@@ -1,6 +1,7 @@
 """Consistency checks to run before a delivery."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,11 @@ from wardlens.models.features import cohort_cloud
 from wardlens.operators import quality
 from wardlens.operators.conform import diagnosis_counts
 from wardlens.operators.dashboard import headline_kpis
-from wardlens.runtime import materialize
-from wardlens.warehouse import Warehouse, in_scratch
+from wardlens.operators.indicators import VIEW, derive_indicators
+from wardlens.plans.refresh import WAREHOUSE_FOLDER
+from wardlens.plans.serving import PAYLOAD_FOLDER
+from wardlens.runtime import literal_rows, materialize
+from wardlens.warehouse import TABLE_NAMES, Warehouse, in_scratch
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +41,7 @@ def indicator_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def published_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the figures that the view publishes against the indicator table, formatted for print."""
+    """Check the view's headline figures against the indicator table, and format them for print."""
     checks = _published_checks(Warehouse.open(spark, data_dir, in_scratch))
     return checks.withColumn("formatted", format_br_integer(F.col("observed")))
 
@@ -51,16 +55,38 @@ def definition_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all checks, log failures and warnings apart, and decide whether a delivery may go out."""
     warehouse = Warehouse.open(spark, data_dir, in_scratch)
-    families = {
-        "indicators": _indicator_checks(warehouse),
-        "sources": _source_checks(warehouse),
-        "published": _published_checks(warehouse),
-    }
-    report = materialize(quality.combine_report(families))
-    for check in report.where("NOT passed").collect():
-        level = logging.ERROR if check.severity == quality.ERROR else logging.WARNING
-        log.log(level, "%s: found %s, expected %s", check.check_name, check.observed, check.expected)
-    return report
+    warehouse.tables("dimension", "monthly_fact", "state_fact")
+    return _report(
+        sources=_source_checks(warehouse),
+        indicators=_indicator_checks(warehouse),
+        published=_published_checks(warehouse),
+    )
+
+
+def check_delivery(
+    spark: SparkSession, output_dir: str, published: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Run the checks of `quality_report` on what a full refresh left in `output_dir`.
+
+    This catches a stale payload or table. `published` holds the figures that went into print, by
+    the names of `quality.PUBLISHED_FIGURES`; without it, the view's figures stand in.
+    """
+    dimension, fact, diagnoses, state_fact, indicators = (
+        spark.read.parquet(f"{output_dir}/{WAREHOUSE_FOLDER}/{TABLE_NAMES[name]}")
+        for name in ("dimension", "monthly_fact", "diagnosis_fact", "state_fact", "indicators")
+    )
+    summary = spark.read.schema("kpis struct<internacoes_12m: bigint>")
+    kpis = summary.json(f"{output_dir}/{PAYLOAD_FOLDER}/resumo").select("kpis.*")
+    if published is None:
+        figures = quality.headline_figures(derive_indicators(dimension, fact, definition=VIEW))
+    else:
+        schema = ", ".join(f"{name} bigint" for name in published)
+        figures = literal_rows(spark, [list(published.values())], schema)
+    return _report(
+        sources=quality.reconcile_totals(fact, diagnoses, state_fact, indicators, dimension),
+        indicators=quality.indicator_invariants(indicators, dimension),
+        published=quality.check_published(indicators, figures, kpis),
+    )
 
 
 def key_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +115,14 @@ def domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.label_usage([indicators, warehouse.trends, groups], DECLARED_DOMAINS)
 
 
+def _report(**families: DataFrame) -> DataFrame:
+    report = materialize(quality.combine_report(families))
+    for row in report.where("NOT passed").collect():
+        level = logging.ERROR if row.severity == quality.ERROR else logging.WARNING
+        log.log(level, "%s: found %s, expected %s", row.check_name, row.observed, row.expected)
+    return report
+
+
 def _source_checks(warehouse: Warehouse) -> DataFrame:
     return quality.reconcile_totals(
         warehouse.monthly_fact,

@@ -41,12 +41,14 @@ WITH counts AS (
         count(*) FILTER (perfil_permanencia = 'Longa permanência'
             AND alerta_capacidade IN ('Crítico', 'Atenção', 'Adequado')) AS long_stay_alerted,
         count(*) FILTER (internacoes_12m >= 100
-            AND (custo_medio_internacao < 100 OR custo_medio_internacao > 50000)) AS implausible_cost
+            AND (custo_medio_internacao < 100 OR custo_medio_internacao > 50000))
+            AS implausible_cost
     FROM ({MUNICIPALITY_INDICATORS})
 )
 SELECT *, observed = expected AS passed
 FROM (
-    SELECT check_name, if(check_name = 'implausible_cost', 'warning', 'error') AS severity, observed,
+    SELECT check_name, if(check_name = 'implausible_cost', 'warning', 'error') AS severity,
+           observed,
            if(check_name = 'municipality_count', (SELECT count(*) FROM ibge_municipios), 0)
                AS expected
     FROM (UNPIVOT counts ON COLUMNS(*) INTO NAME check_name VALUE observed)

@@ -84,7 +84,8 @@ LONGEST_STAY = ranked(
 )
 
 FACT_PROFILE = f"""
-SELECT 'fato_internacao_mes' AS tabela, count(*) AS registros, count(DISTINCT codigo) AS territorios,
+SELECT 'fato_internacao_mes' AS tabela, count(*) AS registros,
+       count(DISTINCT codigo) AS territorios,
        count(DISTINCT periodo) AS meses, NULL::BIGINT AS capitulos,
        min(periodo) AS periodo_inicio, max(periodo) AS periodo_fim
 FROM ({MONTHLY_FACT})

@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 
 # The folders that extraction writes. The first holds one admission table per `tipo`.
 ADMISSION_TABLES = "sih_tabulacoes"
-EXTRACTED = (ADMISSION_TABLES, "cnes_leitos", "ibge_municipios", "ibge_populacao")
+PLACE_TABLES = ("cnes_leitos", "ibge_municipios", "ibge_populacao")
 
 
 def crosstab_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,14 +91,14 @@ def extract_all(spark: SparkSession, data_dir: str, folder: str) -> None:
 
 
 def extracted_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """What `extract_all` wrote, as raw tables by name. Refetched cells count by their newest file."""
-    if missing := set(EXTRACTED) - set(finished_tables(spark, folder)):
+    """What `extract_all` wrote, as raw tables by name. A cell counts by its newest file."""
+    if missing := {ADMISSION_TABLES, *PLACE_TABLES} - set(finished_tables(spark, folder)):
         raise FileNotFoundError(f"{folder} holds no complete extraction of {sorted(missing)}")
     cells = read_csv(spark, f"{folder}/{ADMISSION_TABLES}", crosstab.CELL_SCHEMA)
     newest = crosstab.newest_cells(cells)
     return {
         **{f"sih_{kind}": crosstab.raw_table(newest, kind) for kind in crosstab.ADMISSION_KINDS},
-        **{name: read_csv(spark, f"{folder}/{name}", SCHEMAS[name]) for name in EXTRACTED[1:]},
+        **{name: read_csv(spark, f"{folder}/{name}", SCHEMAS[name]) for name in PLACE_TABLES},
     }
 
 

@@ -16,8 +16,8 @@ SELECT codigo, municipio, least(leitos_sus, internacoes_12m) > 0 AS ativo,
 FROM ({MUNICIPALITY_INDICATORS})"""
 
 _Z_SCORES = ", ".join(
-    f"coalesce(({name} - avg({name}) OVER ()) / nullif(stddev_pop({name}) OVER (), 0), 0) AS z_{name}"
-    for name in (
+    f"coalesce(({x} - avg({x}) OVER ()) / nullif(stddev_pop({x}) OVER (), 0), 0) AS z_{x}"
+    for x in (
         "internacoes_mil_hab",
         "leitos_sus_10k_hab",
         "ocupacao_estimada_pct",

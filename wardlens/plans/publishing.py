@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardlens.models.run import TREND_TABLE, model_tables
 from wardlens.operators import views
@@ -70,9 +69,9 @@ def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_folder(spark, output_dir, "warehouse_load")
     loads, documents, (_, population) = concurrently(
         spark,
-        lambda: _export_and_load(Warehouse.open(spark, data_dir, in_scratch), folder),
+        lambda: _load_warehouse(Warehouse.open(spark, data_dir, in_scratch), folder),
         lambda: _load_facilities(registry_pages(spark, data_dir), folder),
-        lambda: _expose_reference_files(spark, data_dir, folder),
+        lambda: _expose_as_csv(spark, data_dir, folder),
     )
     checked = {name: load.rows for name, load in loads.items()}
     unchecked = {DOCUMENT_TABLE: documents, EXTERNAL_POPULATION: population}
@@ -86,15 +85,16 @@ def external_reference_tables(
     folder = output_folder(spark, output_dir, "external_reference_tables")
 
     def answer(stage: str) -> DataFrame:
-        population = spark.table(EXTERNAL_POPULATION).select("codigo", "populacao", "ano")
-        places = spark.table(EXTERNAL_TERRITORY).select("codigo", "municipio", "regiao_intermediaria")
-        return places.join(population, "codigo", "left").select(F.lit(stage).alias("etapa"), "*")
+        query = f"""
+            SELECT :stage AS etapa, codigo, place.municipio, regiao_intermediaria, populacao, ano
+            FROM {EXTERNAL_TERRITORY} AS place LEFT JOIN {EXTERNAL_POPULATION} USING (codigo)"""
+        return spark.sql(query, args={"stage": stage})
 
     def replace_files(name: str, rows: DataFrame) -> None:
         write_csv(rows, f"{folder}/{name}")
         spark.catalog.refreshTable(name)
 
-    _expose_reference_files(spark, data_dir, folder)
+    _expose_as_csv(spark, data_dir, folder)
     before = materialize(answer("antes"))
     landed = partial(territory.json_arrays, landed_files(spark, data_dir))
     replacements = {
@@ -105,36 +105,37 @@ def external_reference_tables(
     return before.union(answer("depois"))
 
 
-def _export_and_load(warehouse: Warehouse, folder: str) -> dict[str, Loaded]:
-    spark = warehouse.spark
+def _load_warehouse(warehouse: Warehouse, folder: str) -> dict[str, Loaded]:
+    def load_star_schema() -> dict[str, Loaded]:
+        dimension = _export_and_load({DIMENSION: warehouse.dimension}, folder)
+        facts = warehouse.tables("monthly_fact", "diagnosis_fact", "state_fact")
+        return dimension | _export_and_load(facts, folder, dimension[DIMENSION].accepted)
+
+    def load_models() -> dict[str, Loaded]:
+        return _export_and_load(model_tables(warehouse.indicators, warehouse.trends), folder)
 
-    def export_and_load(name: str, table: DataFrame, parent: DataFrame | None = None) -> Loaded:
+    warehouse.build()
+    star_schema, models = concurrently(warehouse.spark, load_star_schema, load_models)
+    return star_schema | models
+
+
+def _export_and_load(
+    tables: Mapping[str, DataFrame], folder: str, dimension: DataFrame | None = None
+) -> dict[str, Loaded]:
+    spark = next(iter(tables.values())).sparkSession
+
+    def through_csv(name: str, table: DataFrame) -> Loaded:
         export = f"{folder}/exportacao/{name}"
         write_csv(table, export)
-        checked = check_csv(spark, export, table.schema, CONSTRAINTS.get(name, Constraints()), parent)
+        constraints = CONSTRAINTS.get(name, Constraints())
+        parent = dimension if name in REFER_TO_DIMENSION else None
+        checked = check_csv(spark, export, table.schema, constraints, parent)
         loaded = store_checked(checked, f"{folder}/carga/{name}")
         catalog.register_table(spark, name, loaded.accepted_path, table.schema)
         return loaded
 
-    def load_all(tables: Mapping[str, DataFrame], dimension: DataFrame | None) -> dict[str, Loaded]:
-        steps = (
-            partial(export_and_load, name, table, dimension if name in REFER_TO_DIMENSION else None)
-            for name, table in tables.items()
-        )
-        return dict(zip(tables, concurrently(spark, *steps)))
-
-    def load_star_schema() -> dict[str, Loaded]:
-        dimension = export_and_load(DIMENSION, warehouse.dimension)
-        facts = warehouse.tables("monthly_fact", "diagnosis_fact", "state_fact")
-        return {DIMENSION: dimension} | load_all(facts, dimension.accepted)
-
-    warehouse.build()
-    star_schema, models = concurrently(
-        spark,
-        load_star_schema,
-        lambda: load_all(model_tables(warehouse.indicators, warehouse.trends), None),
-    )
-    return star_schema | models
+    loads = concurrently(spark, *(partial(through_csv, *item) for item in tables.items()))
+    return dict(zip(tables, loads))
 
 
 def _load_facilities(pages: DataFrame, folder: str) -> DataFrame:
@@ -143,7 +144,7 @@ def _load_facilities(pages: DataFrame, folder: str) -> DataFrame:
     return catalog.register_table(pages.sparkSession, DOCUMENT_TABLE, path, stored.schema)
 
 
-def _expose_reference_files(spark: SparkSession, data_dir: str, folder: str) -> list[DataFrame]:
+def _expose_as_csv(spark: SparkSession, data_dir: str, folder: str) -> list[DataFrame]:
     def expose(name: str, source: str) -> DataFrame:
         schema = write_csv(read_table(spark, data_dir, source), f"{folder}/{name}").schema
         return catalog.register_table(spark, name, f"{folder}/{name}", schema, "csv")

@@ -15,6 +15,8 @@ from wardlens.warehouse import Warehouse, parquet_store
 
 log = logging.getLogger(__name__)
 
+RAW_FOLDER, WAREHOUSE_FOLDER = "bruto", "armazem"
+
 OVERVIEW_COLUMNS = (
     "codigo", "municipio", "populacao", "leitos_sus", "internacoes_12m", "valor_total_12m",
     "media_permanencia", "ocupacao_estimada_pct", "alerta_capacidade", "perfil_dominante",
@@ -32,7 +34,7 @@ def full_refresh(
     earlier run in `output_dir`. Returns one row per municipality.
     """
     folder = output_folder(spark, output_dir, "full_refresh")
-    raw_folder, warehouse_folder = f"{folder}/bruto", f"{folder}/armazem"
+    raw_folder, warehouse_folder = f"{folder}/{RAW_FOLDER}", f"{folder}/{WAREHOUSE_FOLDER}"
     if not reuse_extracted:
         log.info("extracting landed files into %s", raw_folder)
         extract_all(spark, data_dir, raw_folder)

@@ -67,7 +67,8 @@ Q1_OVER_CAPACITY = ranked(
 
 Q2_TOP_DIAGNOSES = ranked(
     DIAGNOSIS_SHARE,
-    r"""capitulo_cid10, left(regexp_replace(capitulo_cid10, '^.*?\. ', '', 's'), 44) AS rotulo_curto,
+    r"""capitulo_cid10,
+        left(regexp_replace(capitulo_cid10, '^.*?\. ', '', 's'), 44) AS rotulo_curto,
         internacoes, participacao_pct,
         round(sum(participacao_pct) OVER (ORDER BY internacoes DESC, capitulo_cid10), 1)
             AS acumulado_pct""",

@@ -13,6 +13,8 @@ from wardlens.runtime import concurrently, output_folder
 from wardlens.sources.files import write_json
 from wardlens.warehouse import Warehouse, in_scratch
 
+PAYLOAD_FOLDER = "painel"
+
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the dashboard's twelve headline figures."""
@@ -61,7 +63,7 @@ def dashboard_payload(
 
 
 def write_payload(warehouse: Warehouse, models: Models, folder: str) -> dashboard.Payload:
-    """Write each part of the payload as JSON under `<folder>/painel`; returns readers of them."""
+    """Write each part of the payload as JSON under `folder`, and return readers of them."""
     municipalities = dashboard.enriched_municipalities(
         warehouse.indicators, models.clusters, models.ranking, models.trends
     )
@@ -74,7 +76,7 @@ def write_payload(warehouse: Warehouse, models: Models, folder: str) -> dashboar
         models.metrics,
     )
     writes = (
-        partial(write_json, part, f"{folder}/painel/{name}")
+        partial(write_json, part, f"{folder}/{PAYLOAD_FOLDER}/{name}")
         for name, part in payload._asdict().items()
     )
     return dashboard.Payload(*concurrently(warehouse.spark, *writes))

@@ -21,7 +21,8 @@ _MONTHLY_COST = f"if(internacoes > 0, {half_even(cents('valor_total'), 'internac
 
 MUNICIPALITY_DIMENSION = f"""
 SELECT *,
-       if(populacao > 0, {half_even("leitos_sus * 10000", "populacao", 2)}, 0) AS leitos_sus_10k_hab,
+       if(populacao > 0, {half_even("leitos_sus * 10000", "populacao", 2)}, 0)
+           AS leitos_sus_10k_hab,
        leitos_existentes > 0 AS tem_rede_hospitalar
 FROM (
     SELECT m.* REPLACE ({stripped("m.municipio")} AS municipio),
@@ -93,6 +94,7 @@ def _rollup(fact: str) -> str:
 def indicators_over(fact: str) -> str:
     """The indicator table over any query that has the shape of the monthly fact."""
     bed_days = f"internacoes_12m * {cents('media_permanencia')}"
+    cost = half_even(cents("valor_total_12m"), "internacoes_12m * 100", 2)
     return f"""
     SELECT *,
         if(populacao > 0, {half_even("internacoes_12m * 1000", "populacao", 2)}, 0)
@@ -100,8 +102,7 @@ def indicators_over(fact: str) -> str:
         if(leitos_sus > 0, {half_even("internacoes_12m", "leitos_sus", 1)}, NULL) AS giro_leito_ano,
         if(leitos_sus > 0, {half_even(bed_days, "leitos_sus * 365", 1)}, NULL)
             AS ocupacao_estimada_pct,
-        if(internacoes_12m > 0, {half_even(cents("valor_total_12m"), "internacoes_12m * 100", 2)}, 0)
-            AS custo_medio_internacao,
+        if(internacoes_12m > 0, {cost}, 0) AS custo_medio_internacao,
         CASE WHEN internacoes_12m = 0 THEN 'Sem internações'
              WHEN media_permanencia >= 20 THEN 'Longa permanência'
              WHEN media_permanencia >= 8 THEN 'Permanência elevada'
@@ -115,7 +116,8 @@ def indicators_over(fact: str) -> str:
         SELECT d.*, coalesce(r.internacoes_12m, 0) AS internacoes_12m,
                coalesce(r.valor_total_12m, 0) AS valor_total_12m,
                coalesce(r.media_permanencia, 0) AS media_permanencia,
-               internacoes_ult_trim, internacoes_prim_trim, variacao_trimestral_pct, perfil_dominante
+               internacoes_ult_trim, internacoes_prim_trim, variacao_trimestral_pct,
+               perfil_dominante
         FROM ({MUNICIPALITY_DIMENSION}) AS d
         LEFT JOIN ({_rollup(fact)}) AS r USING (codigo)
         LEFT JOIN ({DOMINANT_DIAGNOSIS}) USING (codigo)
@@ -155,7 +157,8 @@ FROM (
 )"""
 
 PRIORITY_MUNICIPALITIES = ranked(
-    f"SELECT *, alerta_capacidade IN ('Crítico', 'Atenção') AS alerted FROM ({MUNICIPALITY_INDICATORS})",
+    f"""SELECT *, alerta_capacidade IN ('Crítico', 'Atenção') AS alerted
+        FROM ({MUNICIPALITY_INDICATORS})""",
     "codigo, if(alerted, 'alerta', 'volume') AS motivo, internacoes_12m",
     order="alerted DESC, if(alerted, 0, internacoes_12m) DESC, codigo",
     count=45,
@@ -177,7 +180,8 @@ WAREHOUSE_REFRESH = " UNION ALL ".join(
 MONTHLY_FACT_REVISION_MERGE = f"""
 WITH stored AS ({MONTHLY_FACT}), changes AS (
     SELECT * FROM ({CSV_BULK_LOAD}) WHERE motivo IS NULL
-    QUALIFY row_number() OVER (PARTITION BY codigo, periodo ORDER BY arquivo_id DESC, linha DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY codigo, periodo ORDER BY arquivo_id DESC, linha DESC) = 1
 ), merged AS (
     SELECT codigo, periodo, internacoes, valor_total, media_permanencia, 'mantido' AS origem
     FROM stored ANTI JOIN changes USING (codigo, periodo)

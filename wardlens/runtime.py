@@ -52,6 +52,11 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    """Mark a lookup table for broadcast if it has at most `max_rows`; a larger one is shuffled."""
+    return table.hint("broadcast") if table.offset(max_rows).isEmpty() else table
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan whose rows are costly to parse.
 

@@ -28,10 +28,13 @@ CSV_OPTIONS = {
 CSV_ROWS_PER_FILE = 1_000_000
 DOCUMENTS_PER_ARRAY = 10_000
 
+# What a finished or a stopped Spark write leaves in its folder.
+_OUTPUT_NAMES = "{part-*,_SUCCESS,_temporary,.spark-staging-*,*=*}"
+
 
 def write_parquet(table: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Store a table as Parquet, with a folder per value of `partition_by` if given."""
-    _replacing(table).partitionBy(*partition_by).parquet(path)
+    _replacing(table, path).partitionBy(*partition_by).parquet(path)
     stored = table.sparkSession.read.schema(table.schema).parquet(path)
     return stored.select(*table.columns) if partition_by else stored
 
@@ -47,7 +50,7 @@ def write_scratch(table: DataFrame, name: str) -> DataFrame:
 
 def write_csv(table: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Store a table as UTF-8 CSV with a header. Null is an empty field, empty text is `""`."""
-    writer = _replacing(table).partitionBy(*partition_by)
+    writer = _replacing(table, path).partitionBy(*partition_by)
     writer.options(**CSV_OPTIONS, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path)
     return read_csv(table.sparkSession, path, table.schema).select(*table.columns)
 
@@ -61,13 +64,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 def write_json(table: DataFrame, path: str) -> DataFrame:
     """Store rows as JSON Lines, with missing values as explicit nulls."""
-    _replacing(table).json(path, ignoreNullFields=False)
+    _replacing(table, path).json(path, ignoreNullFields=False)
     return table.sparkSession.read.schema(table.schema).json(path)
 
 
 def write_lines(table: DataFrame, column: str, path: str) -> DataFrame:
     """Store one single-line text per row, such as ready-made JSON documents."""
-    _replacing(table.select(column)).text(path)
+    _replacing(table.select(column), path).text(path)
     return table.sparkSession.read.text(path).toDF(column)
 
 
@@ -80,7 +83,7 @@ def write_json_arrays(
     arrays = table.groupBy(F.pmod(F.xxhash64(column), F.lit(shards))).agg(
         F.concat(F.lit("["), members, F.lit("]")).alias(column)
     )
-    _replacing(arrays.select(column)).option("maxRecordsPerFile", 1).text(path)
+    _replacing(arrays.select(column), path).option("maxRecordsPerFile", 1).text(path)
     return table.sparkSession.read.text(path).toDF(column)
 
 
@@ -97,6 +100,12 @@ def _locate(spark: SparkSession, path: str) -> tuple:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
-def _replacing(table: DataFrame) -> DataFrameWriter:
+def _replacing(table: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output at `path`, and refuses to replace anything else."""
+    file_system, folder = _locate(table.sparkSession, path)
+    if file_system.exists(folder):
+        _, output_names = _locate(table.sparkSession, f"{path}/{_OUTPUT_NAMES}")
+        if len(file_system.listStatus(folder)) > len(file_system.globStatus(output_names) or ()):
+            raise FileExistsError(f"{path} holds files that are not the output of an earlier run")
     marker_setting = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
     return table.write.mode("overwrite").option(marker_setting, True)

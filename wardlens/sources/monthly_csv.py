@@ -19,6 +19,7 @@ KEYS = ("codigo", "periodo")
 MEASURES = {"internacoes": (10, 0), "valor_total": (16, 2), "media_permanencia": (8, 2)}
 
 _FIELD_AND_COMMA = r'([ \t]*+(?:"[^"]*+")++[ \t]*+|[^,]*+),'
+_QUOTED_FIELD = r'(?s)\A\s*"(.*)"\s*\z'
 
 
 def check_lines(files: DataFrame) -> DataFrame:
@@ -78,8 +79,8 @@ def _named_fields(files: DataFrame) -> DataFrame:
 
 def _split_fields(line: Column) -> Column:
     def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(strip(field), r'(?s)\A"(.*)"\z', "$1")
-        return strip(F.replace(inner, F.lit('""'), F.lit('"')))
+        inner = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+        return strip(F.when(field.rlike(_QUOTED_FIELD), inner).otherwise(field))
 
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(line.contains('"'), F.transform(quoted, unquote)).otherwise(

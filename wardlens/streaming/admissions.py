@@ -1,6 +1,6 @@
 """Monthly totals and capacity alerts from a stream of admission records."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.periods import period_of_file
@@ -86,13 +86,17 @@ class CapacityAlerts:
 
 
 def _net_effect(changes: DataFrame) -> DataFrame:
-    def signed(record: str, sign: int) -> str:
-        return f"""struct({record}codigo, {record}periodo, {sign} AS internacoes,
-                          {sign} * {record}valor_total AS valor_total,
-                          {sign}L * {record}dias_permanencia AS dias_permanencia)"""
+    """What the changes add to each total, less what the versions that they displace had added."""
 
-    effects = changes.selectExpr(f"inline(array({signed('', 1)}, {signed('anterior.', -1)}))")
-    return _add_up(effects.where("periodo IS NOT NULL"))
+    def effect(record: Column, sign: int) -> Column:
+        return F.struct(
+            *(record[name].alias(name) for name in MONTHLY_KEY),
+            F.lit(sign).alias("internacoes"),
+            *((sign * record[name]).alias(name) for name in ("valor_total", "dias_permanencia")),
+        )
+
+    effects = F.array(effect(F.struct(*changes.columns), 1), effect(F.col("anterior"), -1))
+    return _add_up(changes.select(F.inline(effects)).where("periodo IS NOT NULL"))
 
 
 def _add_up(rows: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ class LandedFact:
         )
         with cached(cells):
             known = self._cells.lookup(cells.select(*MONTHLY_KEY), before=batch)
-            with cached(last_per_key(known.union(cells), CELL_KEY, "arquivo_id", "valor")) as newest:
+            newest = last_per_key(known.union(cells), CELL_KEY, "arquivo_id", "valor")
+            with cached(newest):
                 self._cells.upsert(newest, batch)
                 measures = (raw_table(newest, kind) for kind in MONTHLY_KINDS)
                 self._fact.upsert(monthly_fact(*measures), batch)

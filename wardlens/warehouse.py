@@ -44,7 +44,7 @@ def parquet_store(folder: str) -> Store:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Each table is derived on first use, reads only the raw tables it needs and goes to `store`."""
+    """Each table is derived on first use, from just the raw tables it needs, and then stored."""
 
     spark: SparkSession
     raw: Callable[[str], DataFrame]
@@ -87,7 +87,8 @@ class Warehouse:
     @cached_property
     def state_fact(self) -> DataFrame:
         """Admissions per state and month."""
-        return self.store(conform.state_month_fact(self.raw("sih_uf_mes")), TABLE_NAMES["state_fact"])
+        national = self.raw("sih_uf_mes")
+        return self.store(conform.state_month_fact(national), TABLE_NAMES["state_fact"])
 
     @cached_property
     def indicators(self) -> DataFrame:
