@@ -51,6 +51,15 @@ def test_a_folder_with_foreign_files_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_old_partitions_go_even_where_the_session_overwrites_dynamically(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    for part in ("old", "new"):
+        table = frame(session, "n int, part string", [(1, part)])
+        assert tuples(files.write_parquet(table, f"{tmp_path}/table", "part")) == [(1, part)]
+    assert files.finished_tables(session, str(tmp_path)) == ["table"]
+
+
 def test_json_keeps_nulls_and_accents(spark, tmp_path):
     files.write_json(frame(spark, "a string, b double", [("ação", None)]), str(tmp_path))
     written = "".join(path.read_text("utf-8") for path in tmp_path.glob("part-*"))
@@ -84,7 +93,7 @@ def test_loader_binds_by_header_and_logs_reasons(spark, tmp_path):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), "value string, id int", ["id"], max_change_sets=2)
+    return KeyedTable(spark, str(tmp_path), "value string, id int", ["id"], max_folders=3)
 
 
 def rows(table, *pairs):
@@ -99,8 +108,14 @@ def test_upserts_act_like_a_dictionary_across_snapshots(table, tmp_path):
         table.upsert(rows(table, *((value, key) for key, value in changes.items())))
         model |= changes
         assert tuples(table.read(), "id", "value") == sorted(model.items())
-    kinds = [path.name.partition("-")[2] for path in sorted(tmp_path.iterdir())]
-    assert kinds == ["snapshot", "changes", "changes", "snapshot", "changes"]
+    assert [path.name for path in tmp_path.glob("*-snapshot")] == ["0000000003-snapshot"]
+
+
+def test_redoing_the_write_that_made_a_snapshot_changes_nothing(table):
+    for number in (0, 1, 2, 3, 3):
+        assert table.read(before=number).count() == number
+        assert tuples(table.upsert(rows(table, ("x", number)), number)) == [("x", number)]
+    assert tuples(table.read(), "id") == [(0,), (1,), (2,), (3,)]
 
 
 @pytest.mark.parametrize("max_broadcast_keys", [0, 100])

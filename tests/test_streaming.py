@@ -29,6 +29,7 @@ def stop_after_write(monkeypatch, nth: int) -> None:
         written.append(write(*arguments))
         if len(written) == nth:
             raise RuntimeError("planned stop")
+        return written[-1]
 
     monkeypatch.setattr(keyed_table, "write_parquet", write_then_stop)
 

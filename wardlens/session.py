@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Keeps streaming state off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A refresh generates several hundred classes; the default cache would recompile most of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning the query.

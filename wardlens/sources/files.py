@@ -28,6 +28,12 @@ CSV_OPTIONS = {
 CSV_ROWS_PER_FILE = 1_000_000
 DOCUMENTS_PER_ARRAY = 10_000
 
+# Whatever the cluster's defaults, a write replaces all partitions and marks that it has finished.
+_REPLACE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 # What a finished or a stopped Spark write leaves in its folder.
 _OUTPUT_NAMES = "{part-*,_SUCCESS,_temporary,.spark-staging-*,*=*}"
 
@@ -107,5 +113,4 @@ def _replacing(table: DataFrame, path: str) -> DataFrameWriter:
         _, output_names = _locate(table.sparkSession, f"{path}/{_OUTPUT_NAMES}")
         if len(file_system.listStatus(folder)) > len(file_system.globStatus(output_names) or ()):
             raise FileExistsError(f"{path} holds files that are not the output of an earlier run")
-    marker_setting = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-    return table.write.mode("overwrite").option(marker_setting, True)
+    return table.write.mode("overwrite").options(**_REPLACE_OPTIONS)

@@ -27,8 +27,8 @@ class KeyedTable:
     path: str
     schema: str
     key: Sequence[str]
-    max_change_sets: int = 16
-    """The upsert after this many change sets folds them into a new snapshot."""
+    max_folders: int = 16
+    """Once reading takes more folders than this, they are folded into a new snapshot."""
     max_broadcast_keys: int = 1_000_000
 
     @property
@@ -64,13 +64,16 @@ class KeyedTable:
             ]
         return self._combine(parts)
 
-    def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Insert `rows`, which hold each key once, replacing stored rows with the same key."""
+    def upsert(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """Insert `rows`, which hold each key once, replacing stored rows with the same key.
+
+        Returns a reader of just these rows, for steps that follow up on the change.
+        """
         number = self._write_number(number)
-        if 0 < len(self._folders(before=number)) <= self.max_change_sets:
-            write_parquet(rows, f"{self.path}/{number:010d}-changes")
-        else:
-            self.replace(self._overlay(self.read(before=number), rows), number)
+        written = write_parquet(rows, f"{self.path}/{number:010d}-changes")
+        if len(self._folders()) > self.max_folders:
+            self.replace(self.read(), number)
+        return written
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make `rows` the whole table. They may be derived from `read`."""
@@ -81,21 +84,18 @@ class KeyedTable:
         return [reader.parquet(f"{self.path}/{name}") for name in self._folders(before)]
 
     def _combine(self, parts: list[DataFrame]) -> DataFrame:
-        if not parts:
-            return literal_rows(self.spark, [], self.schema)
-        snapshot, *change_sets = parts
-        if len(change_sets) > 1:
-            numbered = (rows.withColumn("_write", F.lit(i)) for i, rows in enumerate(change_sets))
-            newest = last_per_key(reduce(DataFrame.union, numbered), self.key, "_write")
-            change_sets = [newest.drop("_write")]
-        return reduce(self._overlay, change_sets, snapshot)
-
-    def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        kept = stored.join(changes, list(self.key), "left_anti")
-        return kept.select(*stored.columns).unionByName(changes)
+        if len(parts) < 2:
+            return parts[0] if parts else literal_rows(self.spark, [], self.schema)
+        base, *later = parts
+        changes = later[0]
+        if len(later) > 1:
+            numbered = (rows.withColumn("_write", F.lit(i)) for i, rows in enumerate(later))
+            changes = last_per_key(reduce(DataFrame.union, numbered), self.key, "_write")
+        unchanged = base.join(changes, list(self.key), "left_anti")
+        return unchanged.select(*base.columns).union(changes.select(*base.columns))
 
     def _folders(self, before: int | None = None) -> list[str]:
-        """The latest complete snapshot, then the complete change sets after it."""
+        """The latest complete snapshot, if any, then the complete change sets after it."""
         live: list[str] = []
         for name in finished_tables(self.spark, self.path):
             if before is None or _number(name) < before:

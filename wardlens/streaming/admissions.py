@@ -11,7 +11,6 @@ from wardlens.operators.indicators import derive_indicators, is_alerted
 from wardlens.operators.merging import superseding_rows
 from wardlens.operators.months import keep_last_months
 from wardlens.rules import UNKNOWN
-from wardlens.runtime import cached
 from wardlens.sources.keyed_table import KeyedTable
 
 COUNTED_SCHEMA = (
@@ -28,6 +27,18 @@ ALERT_SCHEMA = (
 )
 
 
+def countable(records: DataFrame) -> DataFrame:
+    """Records in the shape of `COUNTED_SCHEMA`. Applied to the stream, it narrows the scan."""
+    return records.select(
+        "n_aih",
+        "versao",
+        or_label(F.col("codigo"), UNKNOWN).alias("codigo"),
+        period_of_file(F.col("arquivo")).alias("periodo"),
+        "valor_total",
+        "dias_permanencia",
+    )
+
+
 class MonthlyTotals:
     """Totals per municipality and month, adjusted by what each batch adds and takes back.
 
@@ -39,22 +50,14 @@ class MonthlyTotals:
         self._counted = KeyedTable(spark, f"{folder}/aih_contadas", COUNTED_SCHEMA, ["n_aih"])
         self._totals = KeyedTable(spark, f"{folder}/totais_mensais", TOTALS_SCHEMA, MONTHLY_KEY)
 
-    def apply(self, records: DataFrame, batch: int) -> None:
-        """Fold a batch of records into the totals, writing only the rows that it changes."""
-        delivery = records.select(
-            "n_aih",
-            "versao",
-            or_label(F.col("codigo"), UNKNOWN).alias("codigo"),
-            period_of_file(F.col("arquivo")).alias("periodo"),
-            "valor_total",
-            "dias_permanencia",
-        )
+    def apply(self, delivery: DataFrame, batch: int) -> None:
+        """Fold a batch of `countable` records into the totals, writing only what it changes."""
         counted = self._counted.lookup(delivery.select("n_aih"), before=batch)
-        with cached(superseding_rows(counted, delivery, ["n_aih"], "versao")) as changes:
-            self._counted.upsert(changes.drop("anterior"), batch)
-            with cached(_net_effect(changes)) as effect:
-                touched = self._totals.lookup(effect.select(*MONTHLY_KEY), before=batch)
-                self._totals.upsert(_add_up(touched.unionByName(effect)), batch)
+        changes = superseding_rows(counted, delivery, ["n_aih"], "versao")
+        # The change set is stored with the displaced versions, so it is worked out only once.
+        effect = _net_effect(self._counted.upsert(changes, batch))
+        touched = self._totals.lookup(effect.select(*MONTHLY_KEY), before=batch)
+        self._totals.upsert(_add_up(touched.unionByName(effect)), batch)
 
     def read(self) -> DataFrame:
         """The totals of every municipality and month that has admissions."""
@@ -73,9 +76,9 @@ class CapacityAlerts:
         self._totals = MonthlyTotals(spark, folder)
         self._alerts = KeyedTable(spark, f"{folder}/alertas", ALERT_SCHEMA, ["codigo"])
 
-    def apply(self, records: DataFrame, batch: int) -> None:
-        """Count a batch of records, then raise new alerts and clear those that ended."""
-        self._totals.apply(records, batch)
+    def apply(self, delivery: DataFrame, batch: int) -> None:
+        """Count a batch of `countable` records, then raise new alerts and clear ended ones."""
+        self._totals.apply(delivery, batch)
         fact = fact_from_cells(keep_last_months(self._totals.read()))
         alerted = derive_indicators(self._dimension, fact).where(is_alerted())
         self._alerts.replace(alerted.select(*self._alerts.columns), batch)

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.runtime import output_folder
 from wardlens.sources.keyed_table import KeyedTable
 from wardlens.sources.tables import stream_table
-from wardlens.streaming.admissions import CapacityAlerts, MonthlyTotals
+from wardlens.streaming.admissions import CapacityAlerts, MonthlyTotals, countable
 from wardlens.streaming.facilities import FACILITY_SCHEMA, facility_records
-from wardlens.streaming.pages import LandedFact
+from wardlens.streaming.pages import LandedFact, monthly_pages
 from wardlens.warehouse import Warehouse
 
 
@@ -26,7 +26,8 @@ def stream_monthly_admissions(
     """Keep monthly totals per municipality current as records and corrections arrive."""
     folder = output_folder(spark, output_dir, "stream_monthly_admissions") + "/fluxo_totais"
     totals = MonthlyTotals(spark, folder)
-    catch_up(stream_table(spark, data_dir, "sih_aih", files_per_batch), totals.apply, folder)
+    records = stream_table(spark, data_dir, "sih_aih", files_per_batch)
+    catch_up(countable(records), totals.apply, folder)
     return totals.read()
 
 
@@ -39,7 +40,8 @@ def stream_capacity_alerts(
     """Keep the list of municipalities at or above 85% occupancy current as records arrive."""
     folder = output_folder(spark, output_dir, "stream_capacity_alerts") + "/fluxo_alertas"
     alerts = CapacityAlerts(spark, folder, Warehouse.open(spark, data_dir).dimension)
-    catch_up(stream_table(spark, data_dir, "sih_aih", files_per_batch), alerts.apply, folder)
+    records = stream_table(spark, data_dir, "sih_aih", files_per_batch)
+    catch_up(countable(records), alerts.apply, folder)
     return alerts.read()
 
 
@@ -52,7 +54,8 @@ def stream_landed_pages(
     """Keep the monthly fact current as cross-tab pages land or are fetched again."""
     folder = output_folder(spark, output_dir, "stream_landed_pages") + "/fluxo_paginas"
     fact = LandedFact(spark, folder)
-    catch_up(stream_table(spark, data_dir, "arquivos_brutos", files_per_batch), fact.apply, folder)
+    files = stream_table(spark, data_dir, "arquivos_brutos", files_per_batch)
+    catch_up(monthly_pages(files), fact.apply, folder)
     return fact.read()
 
 
@@ -66,7 +69,11 @@ def stream_facility_registry(
     folder = output_folder(spark, output_dir, "stream_facility_registry") + "/fluxo_cadastro"
     facilities = KeyedTable(spark, f"{folder}/estabelecimentos", FACILITY_SCHEMA, ["codigo_cnes"])
     pages = stream_table(spark, data_dir, "cnes_paginas", files_per_batch)
-    catch_up(facility_records(pages), facilities.upsert, folder)
+
+    def store(changed: DataFrame, batch: int) -> None:
+        facilities.upsert(changed, batch)
+
+    catch_up(facility_records(pages), store, folder)
     return facilities.read()
 
 

@@ -17,6 +17,11 @@ NEWEST_CELL_SCHEMA = (
 )
 
 
+def monthly_pages(files: DataFrame) -> DataFrame:
+    """The files that bear on the monthly fact. Applied to the stream, it narrows the scan."""
+    return files.where(F.col("tipo").isin(*MONTHLY_KINDS)).drop("competencia", "recebido_em")
+
+
 class LandedFact:
     """The monthly fact, with the newest figure of every page cell kept beside it.
 
@@ -41,10 +46,9 @@ class LandedFact:
         with cached(cells):
             known = self._cells.lookup(cells.select(*MONTHLY_KEY), before=batch)
             newest = last_per_key(known.union(cells), CELL_KEY, "arquivo_id", "valor")
-            with cached(newest):
-                self._cells.upsert(newest, batch)
-                measures = (raw_table(newest, kind) for kind in MONTHLY_KINDS)
-                self._fact.upsert(monthly_fact(*measures), batch)
+            touched = self._cells.upsert(newest, batch)
+        measures = (raw_table(touched, kind) for kind in MONTHLY_KINDS)
+        self._fact.upsert(monthly_fact(*measures), batch)
 
     def read(self) -> DataFrame:
         """The current monthly fact."""
