@@ -1,8 +1,11 @@
 """Landed HTML, JSON and CSV files. All pages and responses here are made up for the tests."""
 
+import csv
 import gzip
+import io
 import json
 import logging
+import random
 
 import pytest
 
@@ -61,6 +64,21 @@ def test_header_rules(spark):
     ]
 
 
+def test_any_tag_soup_parses_like_a_walk_over_its_tags(spark):
+    structure = ["<tr>", '<TR align="x">', "<td>", "<td>", "<Td a=1>", "</td>", "<th>"] * 3
+    oddities = ["</TH>", "</tr>", "<thead>", "</table>", '<td class="rodape">', "<b>"]
+    texts = ["&nbsp;", "&eacute;", "&amp;", "&lt;td&gt;", "\n", " ", "\xa0", "1.234", "11 ÁGUA"]
+    rng = random.Random(2)
+    bodies = ["".join(rng.choices(structure + oddities + texts, k=40)) for _ in range(2000)]
+    expected = [
+        (number, line, place, text)
+        for number, body in enumerate(bodies)
+        for line, cells in brute_force.page_rows(body.encode("latin-1")).items()
+        for place, text in enumerate(cells, start=1)
+    ]
+    assert tuples(crosstab.page_cells(pages(spark, *bodies))) == sorted(expected)
+
+
 def test_pages_without_header_table_or_body(spark):
     files = pages(spark, "<tr><td><td>x<tr><td>", "<h1>error</h1>", None)
     assert tuples(crosstab.page_cells(files)) == [(0, 1, 1, "x")]
@@ -157,6 +175,18 @@ def test_csv_lines_get_the_first_reason_that_applies(spark):
     ]
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_csv_fields_survive_any_standard_quoting(spark, quoting):
+    rng, text = random.Random(3), io.StringIO()
+    codes = ["".join(rng.choices('",; \\é1', k=rng.randrange(6))) for _ in range(1000)]
+    rows = [("codigo", "periodo"), *((code, "2025-07") for code in codes)]
+    csv.writer(text, quoting=quoting).writerows(rows)
+    file = landed(1, "csv", "fato_mensal", text.getvalue().encode())
+    lines = monthly_csv.accepted_lines(frame(spark, "arquivos_brutos", [file]))
+    expected = [(line, code.strip()) for line, code in enumerate(codes, start=2) if code.strip()]
+    assert tuples(lines, "linha", "codigo") == expected
+
+
 def test_a_rerun_replaces_the_admission_tables_and_reports_their_sizes(
     spark, small_dir, tmp_path, caplog
 ):

@@ -68,6 +68,31 @@ def test_definitions_at_the_edges(both, place, column, in_table, in_view):
     assert [rows[place][column] for rows in both] == [in_table, in_view]
 
 
+def test_a_worked_example(spark):
+    admissions = [1388, 0, 0, 2627, 0, 0, 1345]
+    months = [
+        ("1", f"2025-{month:02d}", count, 8_103_843.44 if month == 1 else 0, 8.8)
+        for month, count in enumerate(admissions, start=1)
+    ]
+    dimension = conform.municipality_dimension(
+        frame(spark, "ibge_municipios", [("1",)]),
+        frame(spark, "ibge_populacao", [{"codigo": "1", "populacao": 35_673}]),
+        frame(spark, "cnes_leitos", [{"codigo": "1", "leitos_sus": 133}]),
+    )
+    fact = frame(spark, conform.MONTHLY_FACT_SCHEMA, months)
+    expected = {
+        "leitos_sus_10k_hab": 37.28,
+        "internacoes_mil_hab": 150.25,
+        "giro_leito_ano": 40.3,
+        "ocupacao_estimada_pct": 97.2,
+        "custo_medio_internacao": 1511.91,
+        "variacao_trimestral_pct": -3.1,
+        "perfil_permanencia": "Permanência elevada",
+        "alerta_capacidade": "Atenção",
+    }
+    assert expected.items() <= by_key(indicators.derive_indicators(dimension, fact))["1"].items()
+
+
 def test_thresholds_are_parameters(inputs):
     thresholds = Thresholds(long_stay=30, critical_occupancy=85)
     rows = by_key(indicators.derive_indicators(*inputs, thresholds=thresholds))

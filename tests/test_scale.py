@@ -60,8 +60,8 @@ def test_hot_keys_shrink_before_their_shuffle(plan_of):
     def before_shuffle(query, key: str) -> str:
         return plan_of(query).split(f"Exchange hashpartitioning({key}")[1]
 
-    assert "partial_max_by" in before_shuffle(admissions.tabulate_filtered, "n_aih")
-    assert "partial_min_by" in before_shuffle(facilities.facility_flatten, "codigo_cnes")
+    assert "partial_max" in before_shuffle(admissions.tabulate_filtered, "n_aih")
+    assert "partial_min" in before_shuffle(facilities.facility_flatten, "codigo_cnes")
     assert "WindowGroupLimit" in before_shuffle(serving.top_diagnoses_per_municipality, "codigo")
 
 

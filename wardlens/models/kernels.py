@@ -15,15 +15,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # number even when floating-point noise separates them.
 TIE_MARGIN = 1e-13
 
-# Points handled at a time, which keeps a block of distances within the processor's cache.
+# Points handled at a time, which keeps a block of distances to a few megabytes.
 _BLOCK_ROWS = 2048
 
 
-def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """A matrix with a row per point and a column per centre."""
-    distances = points @ (-2 * centres.T)
-    distances += (centres**2).sum(axis=1)
-    distances += (points**2).sum(axis=1, keepdims=True)
+def squared_distances(
+    points: np.ndarray, centres: np.ndarray, plus: np.ndarray | float = 0.0
+) -> np.ndarray:
+    """A matrix with a row per point and a column per centre, each column raised by `plus`."""
+    left = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))])
+    right = np.vstack([-2 * centres.T, np.ones(len(centres)), (centres**2).sum(axis=1) + plus])
+    distances = left @ right
     return np.maximum(distances, 0, out=distances)
 
 
@@ -74,9 +76,8 @@ def silhouettes(
     """
     spread = variances * (1 - 1 / centroids.shape[1])
     sizes = members.sum(axis=0)
-    summed = np.vstack(
-        [np.sqrt(squared_distances(p, centroids) + spread) @ members for p in _blocks(coordinates)]
-    )
+    squares = (squared_distances(points, centroids, spread) for points in _blocks(coordinates))
+    summed = np.vstack([np.sqrt(block, out=block) @ members for block in squares])
     own = groups.to_numpy()[:, None] == np.arange(len(sizes))
     peers = own @ sizes - 1
     inside = summed[own] / np.maximum(peers, 1)

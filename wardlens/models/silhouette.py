@@ -2,8 +2,9 @@
 
 The exact silhouette compares all pairs of points, and MLlib's shortcut only exists for squared
 distance. Here one pass cuts every group into small cells, and a second measures every point
-against those cells. No point is left out of either pass. The error is typically below 0.002, and
-vanishes when there are no more distinct points than landmarks.
+against those cells. No point is left out of either pass. The mean error is typically below 0.001.
+It nears 0.01 when one point makes up much of the data, and vanishes when there are no more
+distinct points than landmarks.
 """
 
 from collections.abc import Sequence

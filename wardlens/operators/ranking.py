@@ -16,12 +16,12 @@ def first_per_key(table: DataFrame, key: Sequence[str], *order: Column | str) ->
 
     Being an aggregate, it reduces a key to one row per task before anything is shuffled.
     """
-    return _pick_per_key(table, key, order, F.min_by)
+    return _pick_per_key(table, key, order, F.min)
 
 
 def last_per_key(table: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
     """Each key's row with the greatest `order` values; see `first_per_key`."""
-    return _pick_per_key(table, key, order, F.max_by)
+    return _pick_per_key(table, key, order, F.max)
 
 
 def top(table: DataFrame, count: int, *order: Column | str) -> DataFrame:
@@ -67,9 +67,10 @@ def _pick_per_key(
     table: DataFrame,
     key: Sequence[str],
     order: Sequence[Column | str],
-    pick: Callable[[Column, Column], Column],
+    pick: Callable[[Column], Column],
 ) -> DataFrame:
-    rest = [name for name in table.columns if name not in key]
-    rank = F.struct(*order) if len(order) > 1 else order[0]
-    picked = table.groupBy(*key).agg(pick(F.struct(*rest), rank).alias("_row"))
+    # One struct that leads with the order values shuffles less than `max_by` and settles any tie.
+    taken = {*key, *(item for item in order if isinstance(item, str))}
+    row = F.struct(*order, *(name for name in table.columns if name not in taken))
+    picked = table.groupBy(*key).agg(pick(row).alias("_row"))
     return picked.select(*(name if name in key else f"_row.{name}" for name in table.columns))
