@@ -1,11 +1,11 @@
 """The shared Spark session and data folders."""
 
 import os
-import uuid
 
 import pytest
 
 from tests.awkward_data import write_awkward_inputs
+from tests.support import in_new_database
 from wardlens.session import build_session
 
 
@@ -38,8 +38,4 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def own_database(spark):
-    """A session whose current database is new and empty."""
-    session, name = spark.newSession(), f"db_{uuid.uuid4().hex}"
-    session.sql(f"CREATE DATABASE {name}")
-    session.catalog.setCurrentDatabase(name)
-    return session
+    return in_new_database(spark)

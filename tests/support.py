@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from decimal import Decimal
@@ -19,6 +20,14 @@ from wardlens.sources.tables import SCHEMAS
 RECEIVED = datetime(2025, 7, 1)
 
 
+def in_new_database(spark: SparkSession) -> SparkSession:
+    """A session whose current database is new and empty."""
+    session, name = spark.newSession(), f"db_{uuid.uuid4().hex}"
+    session.sql(f"CREATE DATABASE {name}")
+    session.catalog.setCurrentDatabase(name)
+    return session
+
+
 def rows_of(table: DataFrame) -> list[dict]:
     """All rows of a DataFrame as dictionaries."""
     return table.toArrow().to_pylist()

@@ -6,8 +6,9 @@ from importlib.util import find_spec
 
 import pytest
 
-from tests.support import assert_same_rows, duckdb_rows, rows_of, write_inputs
+from tests.support import assert_same_rows, duckdb_rows, in_new_database, rows_of, write_inputs
 from wardlens.cli import available_queries
+from wardlens.plans import publishing
 
 QUERIES = available_queries()
 
@@ -18,36 +19,39 @@ def cross_check_sql(name: str) -> str | None:
 
 
 WITH_SQL = [name for name in QUERIES if cross_check_sql(name)]
+WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
+CASES = [(data, name) for data in ("medium", "awkward", "empty") for name in WITH_SQL]
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir", "empty_dir"])
-def results(request, spark):
-    """A data folder and its pending results; small queries overlap well, so several run at once."""
-    data_dir = request.getfixturevalue(request.param)
-    selected = {item.name for item in request.session.items}
-    names = [name for name in WITH_SQL if any(f"{request.param}-{name}]" in s for s in selected)]
-    with ThreadPoolExecutor(4) as pool:
-        yield data_dir, {
-            name: pool.submit(lambda query: rows_of(query(spark, data_dir)), QUERIES[name])
-            for name in names
-        }
+def folders(medium_dir, awkward_dir, tmp_path_factory):
+    empty_dir = write_inputs(tmp_path_factory.mktemp("empty"))
+    return {"medium": medium_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def pending(request, spark, folders):
+    """The future rows of this module's selected cases. Small queries overlap well."""
+
+    def run(data: str, name: str) -> list[dict]:
+        publishes = QUERIES[name].__module__ == publishing.__name__
+        return rows_of(QUERIES[name](in_new_database(spark) if publishes else spark, folders[data]))
+
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(case["data"], case["name"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_agrees_with_sql(results, name):
-    data_dir, pending = results
-    assert_same_rows(pending[name].result(), duckdb_rows(data_dir, cross_check_sql(name)))
+@pytest.mark.parametrize("data, name", CASES)
+def test_query_agrees_with_sql(folders, pending, data, name):
+    expected = duckdb_rows(folders[data], cross_check_sql(name))
+    assert_same_rows(pending[data, name].result(), expected)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
-def test_query_without_sql_handles_empty_tables(own_database, empty_dir, name):
-    rows = rows_of(QUERIES[name](own_database, empty_dir))
+@pytest.mark.parametrize("data, name", [("empty", name) for name in WITHOUT_SQL])
+def test_query_without_sql_handles_empty_tables(pending, data, name):
+    rows = pending[data, name].result()
     if name == "model_run":
         assert [list(row.values()) for row in rows] == [[4, 0, None, None, 0, 0, None, 0, None]]
     elif name == "catalog_publish":

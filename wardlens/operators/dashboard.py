@@ -144,29 +144,33 @@ def build_payload(
 def payload_entries(payload: Payload) -> DataFrame:
     """A payload as flat rows of section, label, place in the list and main value."""
 
-    def entry(section: str, label: str, value: str, place: str = "NULL") -> str:
-        return (
-            f"struct('{section}' AS secao, {label} AS rotulo,"
-            f" int({place}) AS posicao, double({value}) AS valor)"
+    def entries(
+        section: str, rows: DataFrame, label: str, value: str, place: str = "NULL"
+    ) -> DataFrame:
+        return rows.selectExpr(
+            f"'{section}' AS secao",
+            f"{label} AS rotulo",
+            f"int({place}) AS posicao",
+            f"double({value}) AS valor",
         )
 
-    kpis = payload.resumo.schema["kpis"].dataType.names
-    lists = {"serie_estado": "periodo", "cid_estado": "capitulo_cid10", "ranking_uf": "uf"}
-    summary = [f"array({entry('kpis', repr(name), f'kpis.{name}')})" for name in kpis] + [
-        f"transform({name}, (e, i) -> {entry(name, f'e.{label}', 'e.internacoes', 'i + 1')})"
-        for name, label in lists.items()
-    ]
-    main_values = {
-        "municipios": "ocupacao_estimada_pct",
-        "series_municipio": "element_at(internacoes, -1)",
-        "cid_municipio": "aggregate(capitulos.internacoes, 0L, (total, n) -> total + n)",
-    }
-    collections = (
-        getattr(payload, name).selectExpr(f"inline(array({entry(name, 'codigo', value)}))")
-        for name, value in main_values.items()
+    def listed(section: str, label: str) -> DataFrame:
+        items = payload.resumo.selectExpr(f"posexplode({section}) AS (place, item)")
+        return entries(section, items, f"item.{label}", "item.internacoes", "place + 1")
+
+    kpis = payload.resumo.select("kpis.*").unpivot([], None, "name", "figure")
+    last_month = "element_at(internacoes, -1)"
+    chapter_total = "aggregate(capitulos.internacoes, 0L, (total, n) -> total + n)"
+    sections = (
+        entries("kpis", kpis, "name", "figure"),
+        listed("serie_estado", "periodo"),
+        listed("cid_estado", "capitulo_cid10"),
+        listed("ranking_uf", "uf"),
+        entries("municipios", payload.municipios, "codigo", "ocupacao_estimada_pct"),
+        entries("series_municipio", payload.series_municipio, "codigo", last_month),
+        entries("cid_municipio", payload.cid_municipio, "codigo", chapter_total),
     )
-    first = payload.resumo.selectExpr(f"inline(concat({', '.join(summary)}))")
-    return reduce(DataFrame.union, collections, first)
+    return reduce(DataFrame.union, sections)
 
 
 def _as_list(table: DataFrame, order: Column | str) -> Column:
