@@ -2,7 +2,7 @@
 
 import json
 
-from tests.support import RECEIVED, by_key, duckdb_rows, frame, rows_of, tuples
+from tests.support import RECEIVED, assert_same_rows, by_key, duckdb_rows, frame, rows_of, tuples
 from wardlens.plans import facilities, facilities_sql
 from wardlens.sources import registry
 
@@ -54,6 +54,8 @@ def test_collection_stores_documents_whole_and_once(spark, medium_dir, tmp_path)
         assert json.loads(row["documento"]) == document
         assert (row["pagina_id"], row["posicao"]) == (source["pagina_id"], source["posicao"])
         assert row["campos"] == len(document)
+    flat = rows_of(registry.flatten_documents(table))
+    assert_same_rows(flat, duckdb_rows(medium_dir, facilities_sql.FACILITY_FLATTEN))
 
 
 def test_extract_writes_the_same_documents_as_lines_and_as_arrays(spark, small_dir, tmp_path):

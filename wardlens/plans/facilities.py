@@ -55,8 +55,9 @@ def collect_priority_facilities(pages: DataFrame, indicators: DataFrame, folder:
         lambda: write_lines(documents, "documento", f"{path}_jsonl"),
         lambda: write_json_arrays(documents, "documento", f"{path}_json"),
     )
-    name = registry.document_text(F.col("documento"), "nome_fantasia").alias("nome_fantasia")
-    return documents.select("codigo_cnes", "codigo", "tipo_unidade", "pagina_id", "posicao", name)
+    return documents.select(
+        "codigo_cnes", "codigo", "tipo_unidade", "pagina_id", "posicao", "nome_fantasia"
+    )
 
 
 def load_documents(documents: DataFrame, folder: str) -> DataFrame:

@@ -35,7 +35,7 @@ _REPLACE_OPTIONS = {
 }
 
 # What a finished or a stopped Spark write leaves in its folder.
-_OUTPUT_NAMES = "{part-*,_SUCCESS,_temporary,.spark-staging-*,*=*}"
+_OUTPUT_NAMES = "{part-*,_*,.*.crc,.spark-staging-*,*=*}"
 
 
 def write_parquet(table: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -13,9 +13,10 @@ HOSPITAL_TYPES = (5, 7, 20, 21, 73)
 # The order in which a municipality's documents are requested and listed.
 FETCH_ORDER = ("tipo_unidade", "deslocamento", "pagina_id", "posicao")
 
-# Analysis columns, each with the document key that it comes from and its type.
+CODE_KEY = "codigo_cnes"
+
+# Analysis columns after the code, each with the document key that it comes from and its type.
 FACILITY_FIELDS = {
-    "codigo_cnes": ("codigo_cnes", "bigint"),
     "nome_fantasia": ("nome_fantasia", "text"),
     "razao_social": ("nome_razao_social", "text"),
     "codigo": ("codigo_municipio", "digits"),
@@ -29,45 +30,36 @@ FACILITY_FIELDS = {
     "latitude": ("latitude_estabelecimento_decimo_grau", "double"),
     "longitude": ("longitude_estabelecimento_decimo_grau", "double"),
 }
+_FIELD_KEYS = [key for key, _ in FACILITY_FIELDS.values()]
 
 _CONVERSIONS = {
     "text": lambda text: text,
-    "bigint": parse_whole,
     "int": lambda text: parse_whole(text).try_cast("int"),
     "digits": lambda text: parse_whole(text).cast("string"),
     "double": parse_double,
 }
 
 
-def page_documents(pages: DataFrame) -> DataFrame:
-    """One row per identifiable document on a hospital page. Malformed pages have none."""
+def page_documents(pages: DataFrame, *keys: str) -> DataFrame:
+    """One row per identifiable document on a hospital page, with any further `keys` as text.
+
+    Malformed pages have no documents.
+    """
     listing = parse_complete_json(F.col("corpo"), "struct<estabelecimentos: array<string>>")
-    page_columns = ("codigo", "tipo_unidade", "deslocamento", "pagina_id")
     documents = pages.where(F.col("tipo_unidade").isin(*HOSPITAL_TYPES)).select(
-        *page_columns, F.posexplode(listing["estabelecimentos"]).alias("place", "documento")
-    )
-    # A filter on the code would be pushed down and parse every document a second time.
-    code = F.explode(F.array_compact(F.array(facility_code(F.col("documento")))))
-    return documents.select(
-        code.alias("codigo_cnes"), *page_columns, F.expr("place + 1 AS posicao"), "documento"
+        "codigo",
+        "tipo_unidade",
+        "deslocamento",
+        "pagina_id",
+        F.posexplode(listing["estabelecimentos"]).alias("posicao", "documento"),
     )
-
-
-def facility_code(document: Column) -> Column:
-    """A document's facility code, given as an integer or as all-digit text; else null."""
-    number = F.from_json(document, "codigo_cnes bigint")["codigo_cnes"]
-    digits = F.regexp_extract(document_text(document, "codigo_cnes"), r"\A[0-9]+\z", 0)
-    return F.coalesce(number, digits.try_cast("bigint"))
-
-
-def document_text(document: Column, key: str) -> Column:
-    """The value of a top-level key as text; null if it is missing."""
-    return F.from_json(document, f"{key} string")[key]
+    numbered = documents.withColumn("posicao", F.col("posicao") + 1)
+    return _with_code(numbered, *keys).where(f"{CODE_KEY} IS NOT NULL")
 
 
 def first_documents(documents: DataFrame, municipality_order: str = "codigo") -> DataFrame:
     """One row of `page_documents` per facility: the first by municipality, then as fetched."""
-    return first_per_key(documents, ["codigo_cnes"], municipality_order, *FETCH_ORDER)
+    return first_per_key(documents, [CODE_KEY], municipality_order, *FETCH_ORDER)
 
 
 def priority_documents(pages: DataFrame, priority: DataFrame, max_offset: int = 400) -> DataFrame:
@@ -77,26 +69,23 @@ def priority_documents(pages: DataFrame, priority: DataFrame, max_offset: int =
     """
     wanted = pages.where(F.col("deslocamento") < max_offset).join(priority, "codigo", "left_semi")
     ranks = priority.selectExpr("codigo", "posicao AS prioridade")
-    return first_documents(page_documents(wanted).join(ranks, "codigo"), "prioridade")
+    documents = page_documents(wanted, "nome_fantasia").join(ranks, "codigo")
+    return first_documents(documents, "prioridade")
 
 
 def document_table(lines: DataFrame) -> DataFrame:
     """Keep each `documento` whole under a content hash, which a reload reproduces."""
-    return lines.select(
-        facility_code(F.col("documento")).alias("codigo_cnes"),
-        F.expr("sha2(documento, 256) AS id"),
-        F.expr("size(array_distinct(json_object_keys(documento))) AS campos"),
+    return _with_code(lines).selectExpr(
+        CODE_KEY,
+        "sha2(documento, 256) AS id",
+        "size(array_distinct(json_object_keys(documento))) AS campos",
         "documento",
     )
 
 
-def flatten_documents(documents: DataFrame, *keep: str) -> DataFrame:
-    """The typed `FACILITY_FIELDS` of each `documento`. What doesn't convert becomes null."""
-    keys = [key for key, _ in FACILITY_FIELDS.values()]
-    texts = documents.select(*keep, F.json_tuple("documento", *keys).alias(*FACILITY_FIELDS))
-    return texts.withColumns(
-        {name: _CONVERSIONS[kind](F.col(name)) for name, (_, kind) in FACILITY_FIELDS.items()}
-    )
+def flatten_documents(documents: DataFrame) -> DataFrame:
+    """The code and typed `FACILITY_FIELDS` of stored documents. What doesn't convert is null."""
+    return _with_code(documents.select("documento"), *_FIELD_KEYS).select(*_typed_fields())
 
 
 def facility_table(pages: DataFrame) -> DataFrame:
@@ -104,6 +93,22 @@ def facility_table(pages: DataFrame) -> DataFrame:
 
     It equals flattening `first_documents`, but only the typed columns go through the shuffle.
     """
-    documents = page_documents(pages).withColumn("_order", F.struct("codigo", *FETCH_ORDER))
-    flat = flatten_documents(documents, "_order")
-    return first_per_key(flat, ["codigo_cnes"], "_order").drop("_order")
+    order = F.struct("codigo", *FETCH_ORDER).alias("_order")
+    listings = page_documents(pages, *_FIELD_KEYS).select(*_typed_fields(), order)
+    return first_per_key(listings, [CODE_KEY], "_order").drop("_order")
+
+
+def _with_code(documents: DataFrame, *keys: str) -> DataFrame:
+    """Add the facility code, given as an integer or as all-digit text, and `keys`, in one parse."""
+    texts = documents.select("*", F.json_tuple("documento", CODE_KEY, *keys).alias(CODE_KEY, *keys))
+    text = F.col(CODE_KEY)
+    # Only a second, typed parse tells a negative integer from text that looks like one.
+    signed = F.from_json("documento", f"{CODE_KEY} bigint")[CODE_KEY]
+    code = F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint")).otherwise(signed)
+    return texts.withColumn(CODE_KEY, code)
+
+
+def _typed_fields() -> list[Column]:
+    fields = FACILITY_FIELDS.items()
+    typed = (_CONVERSIONS[kind](F.col(key)).alias(name) for name, (key, kind) in fields)
+    return [F.col(CODE_KEY), *typed]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.sources.registry import FETCH_ORDER, document_text, page_documents
+from wardlens.sources.registry import FETCH_ORDER, page_documents
 
 FACILITY_SCHEMA = (
     "codigo_cnes bigint, codigo string, tipo_unidade int, pagina_id bigint, nome_fantasia string,"
@@ -17,12 +17,11 @@ def facility_records(pages: DataFrame) -> DataFrame:
     Minimum and count do not depend on arrival order, so on a stream this is a plain aggregation
     whose state is one narrow row per facility.
     """
-    name = document_text(F.col("documento"), "nome_fantasia").alias("nome_fantasia")
+    listing = F.struct("codigo", *FETCH_ORDER, "nome_fantasia")
     return (
-        page_documents(pages)
-        .select("codigo_cnes", F.struct("codigo", *FETCH_ORDER, name).alias("listing"))
+        page_documents(pages, "nome_fantasia")
         .groupBy("codigo_cnes")
-        .agg(F.min("listing").alias("first"), F.count("*").alias("ocorrencias"))
+        .agg(F.min(listing).alias("first"), F.count("*").alias("ocorrencias"))
         .select(
             "codigo_cnes",
             "first.codigo",
