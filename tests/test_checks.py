@@ -47,6 +47,10 @@ def test_only_errors_fail_the_command(spark, tmp_path, caplog, defect, status, l
     assert [(record.levelname, record.message) for record in ours] == logged
 
 
+def test_the_state_under_study_is_a_parameter(spark, tmp_path):
+    assert cli.main(["check", "--data", consistent_inputs(tmp_path), "--state", "33"]) == 1
+
+
 @pytest.mark.parametrize(
     "check, defect",
     [

@@ -14,6 +14,7 @@ from tests.support import assert_same_rows, frame, input_rows, landed, rows_of,
 from wardlens.plans import extraction
 from wardlens.sources import crosstab, monthly_csv, territory
 from wardlens.sources.files import read_csv
+from wardlens.sources.tables import read_table
 
 
 def pages(spark, *bodies, kind="internacoes_mes"):
@@ -48,6 +49,13 @@ def test_unreadable_files_match_brute_force(spark, medium_dir):
     assert tuples(extraction.unreadable_files(spark, medium_dir), "arquivo_id") == expected
 
 
+def test_landed_files_may_be_partitioned_by_kind(spark, small_dir, tmp_path):
+    files = read_table(spark, small_dir, "arquivos_brutos")
+    files.write.partitionBy("tipo").parquet(f"{tmp_path}/arquivos_brutos.parquet")
+    table = extraction.beds_extract(spark, str(tmp_path))
+    assert_same_rows(rows_of(table), brute_force.beds(small_dir))
+
+
 def test_header_rules(spark):
     page = """<table><tr><td>menu</table><TABLE><thead>
         <tr><td><td>before<Tr><th>&nbsp;<tr><th> <TH>Município</th><th>Jan

@@ -22,6 +22,7 @@ from wardlens.plans import (
     serving,
     star_schema,
 )
+from wardlens.rules import STATE_CODE
 from wardlens.session import build_session
 from wardlens.streaming import jobs as streams
 
@@ -63,8 +64,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _list(options: argparse.Namespace) -> int:
-    for name, function in available_queries().items():
-        print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
+    queries = available_queries().items()
+    print("\n".join(f"{name:32}{query.__doc__.splitlines()[0]}" for name, query in queries))
     return 0
 
 
@@ -83,7 +84,9 @@ def _run(options: argparse.Namespace) -> int:
 
 def _refresh(options: argparse.Namespace) -> int:
     spark = build_session(options.master)
-    result = refresh.full_refresh(spark, options.data, options.output, options.reuse_extracted)
+    result = refresh.full_refresh(
+        spark, options.data, options.output, options.reuse_extracted, options.state
+    )
     print(f"{result.count()} municipalities written under {options.output}")
     return 0
 
@@ -94,9 +97,9 @@ def _check(options: argparse.Namespace) -> int:
     spark = build_session(options.master)
     if options.delivery:
         published = options.published and json.loads(options.published.read_text("utf-8"))
-        report = checks.check_delivery(spark, options.delivery, published)
+        report = checks.check_delivery(spark, options.delivery, published, options.state)
     else:
-        report = checks.quality_report(spark, options.data)
+        report = checks.quality_report(spark, options.data, options.state)
     report.show(report.count(), truncate=False)
     return 0 if report.first().run_passed else 1
 
@@ -130,6 +133,9 @@ def _parser() -> argparse.ArgumentParser:
     subject.add_argument("--data", help="check the input tables in this folder")
     subject.add_argument("--delivery", help="check what a refresh wrote to this folder")
     check.add_argument("--published", type=Path, help="JSON object of the figures in print")
+
+    for command in (full, check):
+        command.add_argument("--state", default=STATE_CODE, help="code of the state under study")
     return parser
 
 

@@ -18,6 +18,7 @@ from wardlens.operators.dashboard import headline_kpis
 from wardlens.operators.indicators import VIEW, derive_indicators
 from wardlens.plans.refresh import WAREHOUSE_FOLDER
 from wardlens.plans.serving import PAYLOAD_FOLDER
+from wardlens.rules import STATE_CODE
 from wardlens.runtime import literal_rows, materialize
 from wardlens.warehouse import TABLE_NAMES, Warehouse, in_scratch
 
@@ -30,9 +31,9 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_keys(warehouse.monthly_fact, warehouse.raw("ibge_municipios"))
 
 
-def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_totals(spark: SparkSession, data_dir: str, state: str = STATE_CODE) -> DataFrame:
     """Check that the independent tabulations and the indicators tell the same total."""
-    return _source_checks(Warehouse.open(spark, data_dir, in_scratch))
+    return _source_checks(Warehouse.open(spark, data_dir, in_scratch), state)
 
 
 def indicator_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,19 +53,22 @@ def definition_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.definition_gaps(warehouse.capacity, warehouse.capacity_view)
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, state: str = STATE_CODE) -> DataFrame:
     """Run all checks, log failures and warnings apart, and decide whether a delivery may go out."""
     warehouse = Warehouse.open(spark, data_dir, in_scratch)
     warehouse.tables("dimension", "monthly_fact", "state_fact")
     return _report(
-        sources=_source_checks(warehouse),
+        sources=_source_checks(warehouse, state),
         indicators=_indicator_checks(warehouse),
         published=_published_checks(warehouse),
     )
 
 
 def check_delivery(
-    spark: SparkSession, output_dir: str, published: Mapping[str, int] | None = None
+    spark: SparkSession,
+    output_dir: str,
+    published: Mapping[str, int] | None = None,
+    state: str = STATE_CODE,
 ) -> DataFrame:
     """Run the checks of `quality_report` on what a full refresh left in `output_dir`.
 
@@ -83,7 +87,7 @@ def check_delivery(
         schema = ", ".join(f"{name} bigint" for name in published)
         figures = literal_rows(spark, [list(published.values())], schema)
     return _report(
-        sources=quality.reconcile_totals(fact, diagnoses, state_fact, indicators, dimension),
+        sources=quality.reconcile_totals(fact, diagnoses, state_fact, indicators, dimension, state),
         indicators=quality.indicator_invariants(indicators, dimension),
         published=quality.check_published(indicators, figures, kpis),
     )
@@ -123,13 +127,14 @@ def _report(**families: DataFrame) -> DataFrame:
     return report
 
 
-def _source_checks(warehouse: Warehouse) -> DataFrame:
+def _source_checks(warehouse: Warehouse, state: str) -> DataFrame:
     return quality.reconcile_totals(
         warehouse.monthly_fact,
         diagnosis_counts(warehouse.raw("sih_cid_capitulo")),
         warehouse.state_fact,
         warehouse.capacity,
         warehouse.raw("ibge_municipios"),
+        state,
     )
 
 

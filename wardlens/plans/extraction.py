@@ -84,9 +84,10 @@ def unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def extract_all(spark: SparkSession, data_dir: str, folder: str) -> None:
+def extract_all(spark: SparkSession, data_dir: str, folder: str, state: str = STATE_CODE) -> None:
     """Run the four extractions side by side into one folder."""
-    jobs = (admissions_extract, beds_extract, territory_extract, population_extract)
+    state_population = partial(population_extract, state=state)
+    jobs = (admissions_extract, beds_extract, territory_extract, state_population)
     concurrently(spark, *(partial(job, spark, data_dir, folder) for job in jobs))
 
 

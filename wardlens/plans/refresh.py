@@ -9,6 +9,7 @@ from wardlens.plans.extraction import extract_all, extracted_tables
 from wardlens.plans.facilities import collect_priority_facilities
 from wardlens.plans.modelling import store_models
 from wardlens.plans.serving import write_payload
+from wardlens.rules import STATE_CODE
 from wardlens.runtime import concurrently, output_folder
 from wardlens.sources.tables import read_table, registry_pages
 from wardlens.warehouse import Warehouse, parquet_store
@@ -25,7 +26,11 @@ OVERVIEW_COLUMNS = (
 
 
 def full_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, reuse_extracted: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    reuse_extracted: bool = False,
+    state: str = STATE_CODE,
 ) -> DataFrame:
     """Extract, conform, model, collect priority facilities and write the dashboard's payload.
 
@@ -37,7 +42,7 @@ def full_refresh(
     raw_folder, warehouse_folder = f"{folder}/{RAW_FOLDER}", f"{folder}/{WAREHOUSE_FOLDER}"
     if not reuse_extracted:
         log.info("extracting landed files into %s", raw_folder)
-        extract_all(spark, data_dir, raw_folder)
+        extract_all(spark, data_dir, raw_folder, state)
     raw = extracted_tables(spark, raw_folder)
     raw["vocabulario"] = read_table(spark, data_dir, "vocabulario")
 
