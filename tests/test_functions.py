@@ -166,6 +166,11 @@ def test_bodies_plain_compressed_and_damaged(spark):
     assert_maps(spark, payloads.body_text, readable | damaged, "binary")
 
 
+def test_many_compressed_bodies_stay_with_their_rows(spark):
+    cases = {gzip.compress(str(number).encode()): str(number) for number in range(1000)}
+    assert_maps(spark, payloads.body_text, cases, "binary")
+
+
 @pytest.mark.parametrize("body", ["[1, 2", "[1] junk", "{}", "['a']", "", None])
 def test_incomplete_json_is_null(spark, body):
     cases = {"[1, 2]": ["1", "2"], body: None}

@@ -7,7 +7,15 @@ import pytest
 
 from wardlens import runtime
 from wardlens.cli import available_queries
-from wardlens.plans import admissions, extraction, facilities, reports, serving, star_schema
+from wardlens.plans import (
+    admissions,
+    extraction,
+    facilities,
+    modelling,
+    reports,
+    serving,
+    star_schema,
+)
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +90,16 @@ def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     assert runtime.spread(scan, "id") is scan
 
 
+def test_results_outlive_what_executors_hold(spark, small_dir):
+    ranking = modelling.criticality_ranking(spark, small_dir)
+    before = sorted(ranking.collect())
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for blocks in spark._jsc.getPersistentRDDs().values():
+        blocks.unpersist(True)
+    assert sorted(ranking.collect()) == sorted(ranking.select("*").collect()) == before
+
+
 def session_on(master: str, settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master=master, folder=None)
     context.getCheckpointDir = lambda: context.folder

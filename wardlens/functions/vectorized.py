@@ -3,6 +3,7 @@
 import gzip
 import sys
 import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,6 +14,8 @@ from pyspark.sql.types import BinaryType, StringType
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_FILES_AT_A_TIME = 32
+
 
 @F.arrow_udf(StringType())
 def decompose(texts: pa.Array) -> pa.Array:
@@ -21,9 +24,15 @@ def decompose(texts: pa.Array) -> pa.Array:
 
 
 @F.arrow_udf(BinaryType())
-def gunzip(bodies: pa.Array) -> pa.Array:
-    """Decompress gzip bytes. Damaged or cut-off data gives null."""
-    return pa.array([_inflate(body.as_py()) for body in bodies], bodies.type)
+def gunzip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Decompress gzip bytes. Damaged or cut-off data gives null.
+
+    A batch can grow twentyfold, so it is handed back a few files at a time.
+    """
+    for bodies in batches:
+        for start in range(0, len(bodies), _FILES_AT_A_TIME):
+            some = bodies.slice(start, _FILES_AT_A_TIME)
+            yield pa.array(map(_inflate, some.to_pylist()), bodies.type)
 
 
 def _inflate(body: bytes | None) -> bytes | None:

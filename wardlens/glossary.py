@@ -14,7 +14,7 @@ TABLES = {
     "mv_clusters_municipio": "The pressure profile that k-means gives each modelled municipality.",
     "mv_ranking_criticidade": "Acute-care municipalities in the order in which to act on them.",
     "mv_tendencia_municipio": "The trend line through each busy municipality's monthly admissions.",
-    "vw_serie_estado": "The state's admissions, spending and average cost, month by month.",
+    "vw_serie_estado": "One row per month for the whole state: admissions, amount and mean cost.",
     "vw_perfil_assistencial": "Each diagnosis chapter's admissions and share of the state's total.",
     "vw_capacidade_rede": "Each municipality's beds and occupancy beside its hospital facilities.",
     "vw_painel_regional": "Population, beds, demand, spending and alerts by intermediate region.",

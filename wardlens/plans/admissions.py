@@ -23,7 +23,11 @@ def admissions_upsert(
     output_dir: str | None = None,
     second_delivery_from: str = "2025-05-01",
 ) -> DataFrame:
-    """Keep a table of current admission records by merging two deliveries into it."""
+    """Store the latest version of every admission, taking the records in as two deliveries.
+
+    The second holds what was received from `second_delivery_from` on. Where the cut falls makes no
+    difference to the table; `merge_delivery` takes any further delivery.
+    """
     path = output_folder(spark, output_dir, "admissions_upsert") + "/aih_vigentes"
     table = KeyedTable(spark, path, admissions.CURRENT_RECORD_SCHEMA, ["n_aih"])
     records = _records(spark, data_dir)
@@ -41,17 +45,17 @@ def merge_delivery(table: KeyedTable, delivery: DataFrame) -> None:
 
 
 def tabulate_municipality_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate admissions, amount and mean stay by municipality and month, with totals."""
+    """The last twelve months of records as a municipality by month table, with `TOTAL` margins."""
     return admissions.tabulate(_records(spark, data_dir), MONTHLY_KEY)
 
 
 def tabulate_municipality_chapter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-tabulate admissions into a municipality by diagnosis chapter matrix, with totals."""
+    """The last twelve months of records per municipality, with a column per ICD-10 chapter."""
     return admissions.chapter_matrix(_records(spark, data_dir))
 
 
 def tabulate_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate admissions by state and month, with totals."""
+    """The last twelve months of records counted per state and month, with `TOTAL` margins."""
     dimensions = ("codigo_uf", "periodo")
     table = admissions.tabulate(_records(spark, data_dir), dimensions)
     return table.select(*dimensions, "internacoes")
@@ -64,12 +68,15 @@ def tabulate_filtered(
     months: int | Sequence[str] = ("2025-04", "2025-05", "2025-06"),
     filters: Mapping[str, str] = MappingProxyType({"capitulo_cid10": "Cap 10", "sexo": "F"}),
 ) -> DataFrame:
-    """Answer an ad hoc tabulation request: one row dimension, some months and category filters."""
+    """A tabulation to order; by default women with chapter 10 diagnoses in one quarter, by age."""
     return admissions.tabulate(_records(spark, data_dir), [rows], months, filters)
 
 
 def indicators_from_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute occupancy and capacity alerts straight from admission records."""
+    """The capacity indicators with our own tabulation of the records as their monthly fact.
+
+    They are available as soon as records are, without waiting for the source's tables.
+    """
     cells = admissions.tabulation_cells(_records(spark, data_dir), MONTHLY_KEY)
     dimension = Warehouse.open(spark, data_dir).dimension
     return derive_indicators(dimension, admissions.fact_from_cells(cells)).select(
@@ -89,13 +96,13 @@ def indicators_from_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve hand-typed ward specialties to the official list, and flag those that match none."""
+    """Which official ward specialty each spelling in the records stands for, if any."""
     options = read_table(spark, data_dir, "vocabulario").where("lista = 'especialidade'")
     return resolve_labels(_records(spark, data_dir), "especialidade", options)
 
 
 def approx_admission_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each month's delivery quickly: distinct admissions and places, stays and amounts."""
+    """A one-pass health check of each month's records, from sketches of counts and percentiles."""
     return admissions.delivery_profile(_records(spark, data_dir))
 
 

@@ -26,23 +26,26 @@ log = logging.getLogger(__name__)
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the codes in the monthly fact that the territory lacks, and the admissions lost."""
+    """Codes with admissions but no municipality, whose figures reach no indicator."""
     warehouse = Warehouse.open(spark, data_dir)
     return quality.orphan_keys(warehouse.monthly_fact, warehouse.raw("ibge_municipios"))
 
 
 def reconcile_totals(spark: SparkSession, data_dir: str, state: str = STATE_CODE) -> DataFrame:
-    """Check that the independent tabulations and the indicators tell the same total."""
+    """Four checks that the sources and the indicators agree on the number of admissions."""
     return _source_checks(Warehouse.open(spark, data_dir, in_scratch), state)
 
 
 def indicator_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that no impossible or implausible value reached the indicator table."""
+    """Seven sanity checks of the indicator table, each with its number of offending rows."""
     return _indicator_checks(Warehouse.open(spark, data_dir))
 
 
 def published_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the view's headline figures against the indicator table, and format them for print."""
+    """Eight checks that the figures people see equal those of the indicator table.
+
+    `formatted` is the right figure as it should be printed.
+    """
     checks = _published_checks(Warehouse.open(spark, data_dir, in_scratch))
     return checks.withColumn("formatted", format_br_integer(F.col("observed")))
 
@@ -54,7 +57,10 @@ def definition_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str, state: str = STATE_CODE) -> DataFrame:
-    """Run all checks, log failures and warnings apart, and decide whether a delivery may go out."""
+    """The gate before publishing: all nineteen checks, and `run_passed` as their verdict.
+
+    Failed checks are logged as errors or warnings; only errors fail the run.
+    """
     warehouse = Warehouse.open(spark, data_dir, in_scratch)
     warehouse.tables("dimension", "monthly_fact", "state_fact")
     return _report(
@@ -94,7 +100,7 @@ def check_delivery(
 
 
 def key_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the raw rows that would break not-null, primary-key and foreign-key rules."""
+    """How dirty the keys of each raw admission table are: missing, repeated or unknown."""
     raw = Warehouse.open(spark, data_dir).raw
     code, month = F.col("codigo"), normalize_period(F.col("periodo"))
     key_rules = {
@@ -112,7 +118,7 @@ def key_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find label values in the analytic tables that lie outside their declared lists."""
+    """Every label in use, marked by whether consumers have been told to expect it."""
     warehouse = Warehouse.open(spark, data_dir, in_scratch)
     indicators = materialize(warehouse.capacity)
     groups = profiles.with_group_names(profiles.groups_from_fixed_start(cohort_cloud(indicators)))

@@ -10,50 +10,50 @@ OCCUPANCY, STAY = "ocupacao_estimada_pct", "media_permanencia"
 
 
 def alert_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the evaluated municipalities split into critical, attention and adequate."""
+    """Count and share of each alert, among the municipalities whose occupancy is graded."""
     return profiling.alert_distribution(Warehouse.open(spark, data_dir).capacity)
 
 
 def network_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many municipalities have public beds, and how many record admissions."""
+    """How much of the territory has hospital care at all, and so can be compared."""
     return profiling.network_coverage(Warehouse.open(spark, data_dir).capacity)
 
 
 def pareto_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how few municipalities account for half of all admissions."""
+    """How concentrated demand is: the number of municipalities that hold half of it."""
     return profiling.pareto_concentration(Warehouse.open(spark, data_dir).capacity)
 
 
 def describe_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the distribution of occupancy and stay over the active municipalities."""
+    """Mean, spread and quartiles of occupancy and stay, where there are beds and admissions."""
     return profiling.describe(_active(spark, data_dir), [OCCUPANCY, STAY])
 
 
 def clipped_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bin occupancy and stay, with extremes clipped, to choose the alert thresholds."""
+    """Histograms of occupancy (up to 200%) and stay (up to 30 days), to see where cut-offs fall."""
     binnings = {OCCUPANCY: profiling.Binning(0, 200, 45), STAY: profiling.Binning(0, 30, 60)}
     return profiling.clipped_histogram(_active(spark, data_dir), binnings)
 
 
 def threshold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the municipalities that candidate cut-offs for long stay and trend fit would catch."""
+    """What cut-offs of 8 or 20 days of stay, and of 0.4 or 0.5 for a line's fit, would select."""
     warehouse = Warehouse.open(spark, data_dir, in_scratch)
     stays = profiling.threshold_counts(active_municipalities(warehouse.capacity), STAY, (8, 20))
     return stays.union(profiling.threshold_counts(warehouse.trends, "r2", (0.4, 0.5)))
 
 
 def supply_pressure_corr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether high occupancy is simply a lack of beds, by correlating the two."""
+    """The correlation of bed density with occupancy; near 0, scarcity does not explain pressure."""
     return profiling.correlation(_active(spark, data_dir), "leitos_sus_10k_hab", OCCUPANCY)
 
 
 def longest_stay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the six active municipalities with the longest mean stay."""
+    """The six longest mean stays, which show why long-stay hospitals get no alert."""
     return questions.longest_stay(Warehouse.open(spark, data_dir).capacity)
 
 
 def fact_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the three facts: rows, distinct places, months and chapters, and the month range."""
+    """A quick look at each fact's size and coverage, to spot a short or partial load."""
     warehouse = Warehouse.open(spark, data_dir)
 
     def profile(fact: str, place: str, category: str) -> DataFrame:

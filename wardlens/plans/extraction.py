@@ -22,14 +22,21 @@ PLACE_TABLES = ("cnes_leitos", "ibge_municipios", "ibge_populacao")
 
 
 def crosstab_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse landed cross-tab pages into clean header and data cells."""
+    """Every cell of the landed HTML tables as plain text, by file, row and column.
+
+    Row 0 is the header. This is the place to look when an extracted figure seems wrong.
+    """
     return crosstab.page_cells(landed_files(spark, data_dir))
 
 
 def admissions_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn landed admission pages into five long CSV tables, parsing each page once."""
+    """Write the figures on the admission pages as long CSV tables, one per kind of page.
+
+    Totals and placeholders are left out, every fetch of a page is kept, and the rows written per
+    table are logged.
+    """
     folder = output_folder(spark, output_dir, "admissions_extract")
     written = Observation()
     counts = (F.count_if(F.col("tipo") == kind).alias(kind) for kind in crosstab.ADMISSION_KINDS)
@@ -40,7 +47,7 @@ def admissions_extract(
 
 
 def beds_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the latest month's two landed bed tabulations into one CSV table."""
+    """Write each municipality's total and public beds as CSV, from the newest month's pages."""
     folder = output_folder(spark, output_dir, "beds_extract")
     return write_csv(crosstab.bed_table(landed_files(spark, data_dir)), f"{folder}/cnes_leitos")
 
@@ -48,7 +55,10 @@ def beds_extract(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def territory_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Flatten landed territory JSON into one CSV row per municipality."""
+    """Write the list of municipalities and their regions as CSV; the newest response wins.
+
+    Responses that cannot be read are listed in a table beside it.
+    """
     path = output_folder(spark, output_dir, "territory_extract") + "/ibge_municipios"
     arrays = territory.json_arrays(landed_files(spark, data_dir), territory.TERRITORY_KIND)
     return _extract_json(arrays, territory.territory_table, path)
@@ -57,14 +67,20 @@ def territory_extract(
 def population_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, state: str = STATE_CODE
 ) -> DataFrame:
-    """Turn landed nationwide population JSON into one CSV row per municipality of a state."""
+    """Write one state's inhabitants per municipality as CSV; the newest usable figure wins.
+
+    Responses that cannot be read are listed in a table beside it.
+    """
     path = output_folder(spark, output_dir, "population_extract") + "/ibge_populacao"
     arrays = territory.json_arrays(landed_files(spark, data_dir), territory.POPULATION_KIND)
     return _extract_json(arrays, partial(territory.population_table, state=state), path)
 
 
 def csv_bulk_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load landed monthly-fact CSV files into a typed table, logging bad lines with a reason."""
+    """Store the monthly CSV deliveries: sound lines typed, faulty ones in a reject log.
+
+    Returns a row for every line. `motivo` is null where the line was accepted.
+    """
     folder = output_folder(spark, output_dir, "csv_bulk_load")
     lines = monthly_csv.check_lines(landed_files(spark, data_dir))
     return store_checked(lines, f"{folder}/carga_fato_mensal").rows.drop("texto", "situacao")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlens.operators.indicators import priority_municipalities
 from wardlens.runtime import concurrently, materialize, output_folder
 from wardlens.sources import registry
-from wardlens.sources.files import write_json_arrays, write_lines, write_parquet
+from wardlens.sources.files import write_json_arrays, write_lines, write_parquet, write_scratch
 from wardlens.sources.tables import registry_pages
 from wardlens.warehouse import Warehouse
 
@@ -16,7 +16,10 @@ DOCUMENT_TABLE = "cnes_estabelecimentos"
 def facility_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Collect the facility documents of the priority municipalities, each facility once."""
+    """Export the registry documents of the hospitals in the priority municipalities.
+
+    Returns, for each exported facility, the page that its document was taken from.
+    """
     return collect_priority_facilities(
         registry_pages(spark, data_dir),
         Warehouse.open(spark, data_dir).capacity,
@@ -27,10 +30,14 @@ def facility_extract(
 def facility_collection_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store every hospital facility's document whole, so that new fields never break the load."""
+    """Load one untouched JSON document per hospital into the document table.
+
+    No field is interpreted but the code, so the registry can change its format freely. The result
+    also tells which page each document came from.
+    """
     folder = output_folder(spark, output_dir, "facility_collection_load")
     pages = registry_pages(spark, data_dir)
-    documents = materialize(registry.first_documents(registry.page_documents(pages)))
+    documents = write_scratch(registry.first_documents(registry.page_documents(pages)), "documents")
     origins = documents.select("codigo_cnes", "pagina_id", "posicao")
     return (
         load_documents(documents, folder)
@@ -40,7 +47,7 @@ def facility_collection_load(
 
 
 def facility_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every hospital facility's document thirteen typed columns."""
+    """One typed row per hospital: its names, place, type, centres and coordinates."""
     return registry.facility_table(registry_pages(spark, data_dir))
 
 

@@ -19,63 +19,66 @@ def model_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the municipalities that the models use and put their five features on one scale."""
+    """The z-scores that the grouping works on, one row per modelled municipality."""
     return _cohort(spark, data_dir).table.select("codigo", *Z_SCORES)
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group municipalities into four profiles of demand, supply, occupancy, stay and cost."""
+    """Each modelled municipality's pressure profile, from the best of 25 k-means starts.
+
+    Profiles let managers compare places that behave alike rather than places of the same size.
+    """
     return profiles.cluster_table(profiles.learn_groups(_cohort(spark, data_dir)))
 
 
 def cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each learned group a business name from its mean occupancy and bed supply."""
+    """The name of each profile, with the means and the supply cut-off that led to it."""
     return profiles.group_labels(profiles.learn_groups(_cohort(spark, data_dir)))
 
 
 def q7_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer how municipalities group: each profile's size, occupancy, supply and demand."""
+    """What kinds of network are there? A summary row for each of the four profiles."""
     return profiles.profile_summary(profiles.learn_groups(_cohort(spark, data_dir)))
 
 
 def cluster_scatter_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare the supply versus occupancy chart: points, weights, group sizes and axis limits."""
+    """All that a chart of the profiles needs, with bed density across and occupancy up."""
     return profiles.scatter_data(profiles.learn_groups(_cohort(spark, data_dir)))
 
 
 def kmeans_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group municipalities from a stated start, so that an auditor can repeat it anywhere."""
+    """Four profiles without chance: k-means from occupancy quartiles, which any tool can repeat."""
     members = profiles.with_group_names(profiles.groups_from_fixed_start(_cohort(spark, data_dir)))
     return members.select("codigo", "cluster", "perfil_cluster", "distancia", "rodadas")
 
 
 def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how well each municipality fits its learned group, and the overall silhouette."""
+    """How firmly each municipality belongs to its profile, from -1 to 1, and the mean of that."""
     return profiles.silhouette_table(_cohort(spark, data_dir))
 
 
 def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare groupings of two to seven clusters by silhouette."""
+    """Inertia and silhouette for two to seven groups, as evidence for using four."""
     return profiles.sweep_table(_cohort(spark, data_dir))
 
 
 def criticality_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale pressure, demand, scarcity and acceleration to 0..1, so the index can be audited."""
+    """The four ingredients of each municipality's criticality index, to explain a score."""
     return criticality.components(Warehouse.open(spark, data_dir).capacity)
 
 
 def criticality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every acute-care municipality from 0 to 100 and rank them by where to act first."""
+    """All modelled municipalities in order of urgency, with their index and what is behind it."""
     return criticality.ranking(Warehouse.open(spark, data_dir).indicators)
 
 
 def approx_criticality_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score criticality from approximate percentile bounds, without shuffling the cohort."""
+    """A cheaper criticality index that takes its bounds from sketches, and shows those bounds."""
     return criticality.approximate_score(Warehouse.open(spark, data_dir).capacity)
 
 
 def demand_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a line to each busy municipality's monthly admissions and classify its movement."""
+    """Slope, relative change and fit of admissions over time, from 600 admissions a year up."""
     return Warehouse.open(spark, data_dir).trends
 
 
@@ -86,17 +89,20 @@ def trend_fitted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count municipalities by the movement of their demand."""
+    """How many municipalities rise, hold or fall: a row for each of the five trend classes."""
     return trends.class_counts(demand_trends(spark, data_dir))
 
 
 def overall_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit one trend line through the state's total monthly admissions."""
+    """The state's monthly admissions next to the least-squares line through them."""
     return trends.overall_line(monthly_series(Warehouse.open(spark, data_dir).monthly_fact))
 
 
 def model_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit the three models, store their tables and metrics, and return the metrics' figures."""
+    """Write the profile, ranking and trend tables, and a JSON document that evaluates them.
+
+    Returns that document's main figures as one row.
+    """
     folder = output_folder(spark, output_dir, "model_run")
     models = store_models(Warehouse.open(spark, data_dir, in_scratch), folder)
     return metric_figures(models.metrics)

@@ -26,10 +26,10 @@ REFER_TO_DIMENSION = (TABLE_NAMES["monthly_fact"], TABLE_NAMES["diagnosis_fact"]
 
 
 def catalog_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the analytic views under business names, and return their data dictionary.
+    """Put the analytic views in the catalog with descriptions, and list their columns.
 
-    The star schema is published too. Every view stands on a table that is computed here, once,
-    so that a user's query reads a few rows instead of aggregating the facts again.
+    The star schema is published too. Every view stands on a table that is computed here, once, so
+    that a user's query reads a few rows instead of aggregating the facts again.
     """
     folder = output_folder(spark, output_dir, "catalog_publish") + "/catalogo"
 
@@ -65,7 +65,11 @@ def catalog_publish(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the warehouse as CSV and JSON, load it into typed tables and count what arrived."""
+    """Hand the warehouse over through CSV and JSON files into constrained catalog tables.
+
+    Rows with overlong texts, empty keys or an unknown municipality go to a reject log. Returns the
+    loaded and rejected rows per table.
+    """
     folder = output_folder(spark, output_dir, "warehouse_load")
     loads, documents, (_, population) = concurrently(
         spark,
@@ -81,7 +85,10 @@ def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 def external_reference_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Query territory and population CSV files in place, before and after they are replaced."""
+    """Define tables over the territory and population CSV files, then swap in the landed data.
+
+    Returns the same join before (`antes`) and after (`depois`) the swap, which needs no load.
+    """
     folder = output_folder(spark, output_dir, "external_reference_tables")
 
     def answer(stage: str) -> DataFrame:

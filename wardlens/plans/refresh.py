@@ -32,11 +32,11 @@ def full_refresh(
     reuse_extracted: bool = False,
     state: str = STATE_CODE,
 ) -> DataFrame:
-    """Extract, conform, model, collect priority facilities and write the dashboard's payload.
+    """The monthly run: landed files in, warehouse, models and dashboard data out.
 
     Every stage replaces its own tables and the next reads them from storage, so running again
     repairs whatever a stop left half written. `reuse_extracted` starts from the raw tables of an
-    earlier run in `output_dir`. Returns one row per municipality.
+    earlier run in `output_dir`. Returns an overview row per municipality.
     """
     folder = output_folder(spark, output_dir, "full_refresh")
     raw_folder, warehouse_folder = f"{folder}/{RAW_FOLDER}", f"{folder}/{WAREHOUSE_FOLDER}"

@@ -10,79 +10,82 @@ from wardlens.warehouse import Warehouse, in_scratch
 
 
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the state's admissions, spending and average cost month by month."""
+    """The whole state over time: a row per month with admissions, amount and cost per admission."""
     return views.monthly_series(Warehouse.open(spark, data_dir).monthly_fact)
 
 
 def diagnosis_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each diagnosis chapter's admissions and its share of the state's total."""
+    """The state's case mix: admissions per ICD-10 chapter, also as a percentage."""
     return views.diagnosis_share(Warehouse.open(spark, data_dir).diagnosis_fact)
 
 
 def state_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all states by admissions, with the national total and each state's share."""
+    """Where each state stands nationally, by admissions and by share of the country's total."""
     return views.state_ranking(Warehouse.open(spark, data_dir).state_fact)
 
 
 def network_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each municipality's beds and occupancy beside its facilities and their centres."""
+    """Pressure next to means: each municipality's occupancy and what its hospitals can do."""
     indicators = Warehouse.open(spark, data_dir).capacity_view
     return views.network_capacity(indicators, facility_flatten(spark, data_dir))
 
 
 def regional_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consolidate population, beds, demand, spending and alerts by intermediate region."""
+    """The indicators added up per intermediate region, the level at which care is planned."""
     return views.regional_panel(Warehouse.open(spark, data_dir).capacity_view)
 
 
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the control totals that the loaded warehouse must share with the dashboard."""
+    """One row of totals for signing off a load, from both the view and the fact beneath it.
+
+    The two differ by the admissions of codes that the territory lacks.
+    """
     warehouse = Warehouse.open(spark, data_dir, in_scratch)
     return views.control_totals(warehouse.capacity_view, warehouse.monthly_fact)
 
 
 def q1_over_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer where hospital capacity is exceeded."""
+    """Where is capacity exceeded? The ten fullest of the critical municipalities."""
     return questions.over_capacity(Warehouse.open(spark, data_dir).capacity_view)
 
 
 def q2_top_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer which diagnoses load the network most."""
+    """What fills the beds? The six leading chapters, with their running share."""
     return questions.top_diagnoses(diagnosis_share(spark, data_dir))
 
 
 def q3_fastest_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer where admissions grow fastest, counting only trends that fit well."""
+    """Where is demand really rising? The eight steepest lines that also fit their series."""
     return questions.fastest_growth(demand_trends(spark, data_dir))
 
 
 def q4_bed_scarcity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer which large municipalities have the fewest public beds for their population."""
+    """Which cities are short of beds? The eight lowest densities from 100,000 inhabitants up."""
     return questions.bed_scarcity(Warehouse.open(spark, data_dir).capacity_view)
 
 
 def q5_highest_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer where an admission costs most, among municipalities with enough volume."""
+    """Where is care dearest? The eight highest costs per admission from 2,000 admissions up."""
     return questions.highest_cost(Warehouse.open(spark, data_dir).capacity_view)
 
 
 def q6_critical_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer which regions hold the most municipalities in a critical state."""
+    """Where do the crises gather? Ten regions, by their number of critical municipalities."""
     return questions.critical_regions(regional_panel(spark, data_dir))
 
 
 def q8_alerted_infrastructure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer whether the most pressured municipalities have the facilities for what they treat."""
+    """What do the alerted places have to work with? The facilities of the fifteen fullest."""
     return questions.alerted_infrastructure(network_capacity(spark, data_dir))
 
 
 def top_criticality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fifteen municipalities where action is most urgent."""
+    """The head of the criticality ranking: fifteen municipalities to start with."""
     indicators = Warehouse.open(spark, data_dir).capacity
     shown = ("municipio", "ocupacao_estimada_pct", "alerta_capacidade")
     return questions.most_critical(criticality.score(indicators, *shown))
 
 
 def top_growth_unfiltered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the twelve steepest demand trends, however well they fit."""
+    """The twelve fastest rises with no regard to fit; read `r2` before believing one."""
     return questions.steepest_trends(demand_trends(spark, data_dir))

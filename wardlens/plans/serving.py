@@ -17,25 +17,25 @@ PAYLOAD_FOLDER = "painel"
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the dashboard's twelve headline figures."""
+    """The one row of state totals and alert counts at the top of the dashboard."""
     return dashboard.headline_kpis(Warehouse.open(spark, data_dir).capacity)
 
 
 def enriched_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the dashboard's municipality table: indicators with group, trend and rank."""
+    """The dashboard's main table: indicators plus what the three models say about each place."""
     warehouse = Warehouse.open(spark, data_dir, in_scratch)
     models = model_tables(warehouse.indicators, warehouse.trends)
     return dashboard.enriched_municipalities(warehouse.indicators, *models.values())
 
 
 def municipality_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack each municipality's monthly admissions into ordered JSON lists for the drill-down."""
+    """The points of each municipality's sparkline, as JSON lists of months and admissions."""
     series = dashboard.municipality_series(Warehouse.open(spark, data_dir).monthly_fact)
     return series.withColumns({name: F.to_json(name) for name in ("periodos", "internacoes")})
 
 
 def top_diagnoses_per_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each municipality's five largest diagnosis chapters for the drill-down."""
+    """The five leading ICD-10 chapters of every municipality, numbered."""
     return dashboard.top_diagnoses(Warehouse.open(spark, data_dir).diagnosis_fact)
 
 
@@ -47,14 +47,20 @@ def municipality_search(
     alerts: Sequence[str] | None = EVALUATED_ALERTS,
     sort_by: str = "ocupacao_estimada_pct",
 ) -> DataFrame:
-    """Filter the municipalities by name, region and alert, and sort them by an indicator."""
+    """The dashboard's search box: every municipality that matches, in order of one indicator.
+
+    Pass None to switch a filter off.
+    """
     return dashboard.search(Warehouse.open(spark, data_dir).capacity, name, region, alerts, sort_by)
 
 
 def dashboard_payload(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the dashboard's JSON, and return one row per entry as read back from it."""
+    """Write all that the dashboard shows as JSON: a summary and documents per municipality.
+
+    Returns the main value of every entry as read back from the files.
+    """
     warehouse = Warehouse.open(spark, data_dir, in_scratch)
     warehouse.build()
     models = fit_models(warehouse.indicators, warehouse.trends, in_scratch)

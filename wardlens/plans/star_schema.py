@@ -14,59 +14,69 @@ from wardlens.warehouse import Warehouse, in_scratch, parquet_store
 
 
 def municipality_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join territory, population and beds into the municipality dimension."""
+    """One row per municipality: its regions, inhabitants, beds and public beds per 10,000."""
     return Warehouse.open(spark, data_dir).dimension
 
 
 def monthly_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conform admissions, amount paid and mean stay into a row per municipality and month."""
+    """The three monthly measures side by side, with months normalised and repeats resolved.
+
+    Codes that the territory lacks stay in, so that `orphan_keys` can report them.
+    """
     return Warehouse.open(spark, data_dir).monthly_fact
 
 
 def diagnosis_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conform admissions by municipality and diagnosis chapter, with readable chapter names."""
+    """A year's admissions for each municipality and ICD-10 chapter, under the chapter's name."""
     return Warehouse.open(spark, data_dir).diagnosis_fact
 
 
 def state_month_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conform the national tabulation into admissions per state and month."""
+    """Monthly admissions of every state, the national yardstick for the state under study."""
     return Warehouse.open(spark, data_dir).state_fact
 
 
 def annual_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the monthly fact up to yearly totals and the change from first to last quarter."""
+    """Each code's year in one row: totals, mean stay, and its last quarter against its first."""
     return indicators.annual_rollup(monthly_fact(spark, data_dir))
 
 
 def dominant_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the diagnosis chapter with the most admissions in each municipality."""
+    """What each municipality admits most: its largest ICD-10 chapter."""
     return indicators.dominant_diagnosis(diagnosis_fact(spark, data_dir))
 
 
 def municipality_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive every municipality's demand, occupancy, cost, stay profile and capacity alert."""
+    """The central table: supply, demand, occupancy, cost and alert of every municipality.
+
+    The models and the dashboard read it. Its classes follow the rounded figures that it shows.
+    """
     return Warehouse.open(spark, data_dir).indicators
 
 
 def municipality_indicators_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the indicators as SQL users see them: undefined rates null, classes unrounded."""
+    """The indicators for SQL users: undefined rates are null, and classes follow exact values."""
     return Warehouse.open(spark, data_dir).indicators_view
 
 
 def priority_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the 45 municipalities whose facilities get collected."""
+    """The 45 places worth a detailed facility collection: alerts first, then by volume."""
     return indicators.priority_municipalities(Warehouse.open(spark, data_dir).capacity)
 
 
 def display_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every municipality an accent-free name, a title-cased name and a search key."""
+    """Spellings of each municipality's name for screens and for searching."""
     return labels.display_names(read_table(spark, data_dir, "ibge_municipios"))
 
 
 def warehouse_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the stored star schema and indicator table, and measure what was written."""
+    """Write the dimension, the three facts and the indicators anew as Parquet.
+
+    Sources revise past months, so nothing of an earlier run is kept. Returns row counts and totals
+    of the stored tables.
+    """
     store = parquet_store(output_folder(spark, output_dir, "warehouse_refresh"))
     tables = Warehouse.open(spark, data_dir, store).build()
     return reduce(DataFrame.union, (_measure(table, name) for name, table in tables.items()))
@@ -75,9 +85,10 @@ def warehouse_refresh(
 def monthly_fact_revision_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge a new month and late corrections into the stored monthly fact, and slide its window.
+    """Apply the CSV deliveries to the stored monthly fact, keeping its latest twelve months.
 
-    Merging and sliding are one write, so that readers never see thirteen months.
+    The first run stores the fact from the raw tables. Merging and trimming are one write, so that
+    readers never see thirteen months. `origem` tells kept, updated and inserted rows apart.
     """
     path = output_folder(spark, output_dir, "monthly_fact_revision_merge") + "/fato_revisado"
     table = KeyedTable(spark, path, f"{MONTHLY_FACT_SCHEMA}, origem string", MONTHLY_KEY)
@@ -89,7 +100,7 @@ def monthly_fact_revision_merge(
 
 
 def alert_changes_after_revision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the municipalities whose capacity alert changes with the monthly update."""
+    """Whose alert the CSV deliveries would change, and whom to notify about it."""
     before = Warehouse.open(spark, data_dir, in_scratch)
     lines = accepted_lines(landed_files(spark, data_dir))
     revised = merging.revise_monthly_fact(merging.unrevised(before.monthly_fact), lines)

@@ -23,7 +23,7 @@ def stream_monthly_admissions(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep monthly totals per municipality current as records and corrections arrive."""
+    """Bring the stored totals per municipality and month up to date with new record files."""
     folder = output_folder(spark, output_dir, "stream_monthly_admissions") + "/fluxo_totais"
     totals = MonthlyTotals(spark, folder)
     records = stream_table(spark, data_dir, "sih_aih", files_per_batch)
@@ -37,7 +37,7 @@ def stream_capacity_alerts(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep the list of municipalities at or above 85% occupancy current as records arrive."""
+    """Bring the stored list of critical and attention alerts up to date with new record files."""
     folder = output_folder(spark, output_dir, "stream_capacity_alerts") + "/fluxo_alertas"
     alerts = CapacityAlerts(spark, folder, Warehouse.open(spark, data_dir).dimension)
     records = stream_table(spark, data_dir, "sih_aih", files_per_batch)
@@ -51,7 +51,7 @@ def stream_landed_pages(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep the monthly fact current as cross-tab pages land or are fetched again."""
+    """Bring the stored monthly fact up to date with newly landed pages; the newest fetch wins."""
     folder = output_folder(spark, output_dir, "stream_landed_pages") + "/fluxo_paginas"
     fact = LandedFact(spark, folder)
     files = stream_table(spark, data_dir, "arquivos_brutos", files_per_batch)
@@ -65,7 +65,7 @@ def stream_facility_registry(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep one record per hospital facility as registry pages arrive."""
+    """Bring the stored hospital list up to date with new registry pages, counting repeats."""
     folder = output_folder(spark, output_dir, "stream_facility_registry") + "/fluxo_cadastro"
     facilities = KeyedTable(spark, f"{folder}/estabelecimentos", FACILITY_SCHEMA, ["codigo_cnes"])
     pages = stream_table(spark, data_dir, "cnes_paginas", files_per_batch)
