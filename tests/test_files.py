@@ -19,7 +19,7 @@ awkward_text = st.none() | st.text(' \t\r\n\xa0,;"\'\\#0aé𝄞', max_size=8)
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(awkward_text, awkward_text), min_size=20, max_size=60))
-@example([("a\r\nb", "c\rd"), ("", None), (None, None), ("007", '"'), ("first", "second")])
+@example([("a\r\nb", "c\rd"), ("", None), (None, None), ("007", '"\0'), ("first", "second")])
 def test_csv_round_trip_is_lossless(spark, tmp_path_factory, rows):
     table = frame(spark, "first string, second string", rows)
     assert tuples(files.write_csv(table, str(tmp_path_factory.mktemp("csv")))) == tuples(table)

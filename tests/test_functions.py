@@ -4,6 +4,7 @@ import gzip
 import math
 from decimal import Decimal
 from fractions import Fraction
+from functools import partial
 
 import pytest
 from hypothesis import example, given, settings
@@ -171,7 +172,16 @@ def test_many_compressed_bodies_stay_with_their_rows(spark):
     assert_maps(spark, payloads.body_text, cases, "binary")
 
 
-@pytest.mark.parametrize("body", ["[1, 2", "[1] junk", "{}", "['a']", "", None])
-def test_incomplete_json_is_null(spark, body):
-    cases = {"[1, 2]": ["1", "2"], body: None}
-    assert_maps(spark, lambda value: payloads.parse_complete_json(value, "array<string>"), cases)
+@pytest.mark.parametrize(
+    "whole, data_type, value",
+    [
+        ('[{"a":[1]}, "b", 23]', "array<string>", ['{"a":[1]}', "b", "23"]),
+        ('{"e": [{"a":{}}, 2], "f": [3]}', "struct<e: array<string>>", (['{"a":{}}', "2"],)),
+    ],
+)
+def test_json_that_is_cut_off_anywhere_or_followed_by_junk_is_null(spark, whole, data_type, value):
+    cut_off = [whole[:length] for length in range(len(whole))]
+    with_junk = [whole + junk for junk in (" junk", "]", "}", ",{}", whole)]
+    broken = dict.fromkeys([*cut_off, *with_junk, whole.replace('"', "'"), "7", None])
+    parse = partial(payloads.parse_complete_json, data_type=data_type)
+    assert_maps(spark, parse, {whole: value, f" {whole}\n": value} | broken)

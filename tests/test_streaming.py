@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the arrival order, batching and stops."""
 
+import os
 import random
 
 import pytest
@@ -79,6 +80,15 @@ def test_a_newer_page_lowers_a_figure_and_an_older_one_changes_nothing(spark, tm
     assert tuples(fact) == [("11", "2025-01", 20, 0, 0, 0.0)]
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_still_counts(spark, tmp_path):
+    for number in (0, 1):
+        add_file(tmp_path, "sih_aih", [(number, 1, "a2501.dbf", "35")])
+        if number:
+            os.utime(tmp_path / "sih_aih.parquet/1.parquet", (10**9, 10**9))
+        totals = jobs.stream_monthly_admissions(spark, str(tmp_path), str(tmp_path / "out"))
+    assert tuples(totals, "internacoes") == [(2,)]
+
+
 def test_alerts_end_through_corrections_and_the_moving_window(spark, tmp_path):
     def stays(numbers, version, code, month="2401"):
         record = {"versao": version, "arquivo": f"a{month}.dbf", "codigo": code}

@@ -8,6 +8,9 @@ from wardlens.functions.vectorized import gunzip
 
 GZIP_MAGIC = b"\x1f\x8b"
 
+# Standard quoting only, and no limit that would make one long value spoil its whole file.
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1)}
+
 
 def body_text(body: Column) -> Column:
     """The UTF-8 text of plain or gzip bytes; null if damaged. Only gzip bytes leave the JVM."""
@@ -19,8 +22,8 @@ def body_text(body: Column) -> Column:
 def parse_complete_json(text: Column, data_type: str) -> Column:
     """Parse `text` as `data_type`; null if it is cut off, mistyped or followed by junk.
 
-    `from_json` stops after the first value. Enclosing the text in an array makes it read on.
+    `from_json` stops after the first value. Enclosing the text in more JSON makes it read on.
     """
-    enclosed = F.concat(F.lit("["), text, F.lit("]"))
-    values = F.from_json(enclosed, f"array<{data_type}>", {"allowSingleQuotes": "false"})
-    return F.get(values, 0)
+    enclosed = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
+    parsed = F.from_json(enclosed, f"array<struct<value: {data_type}>>", _JSON_OPTIONS)
+    return F.get(parsed, 0)["value"]

@@ -20,7 +20,7 @@ WITH files AS (
            nullif(line.fields[list_position(header.fields, 'media_permanencia')], '') AS stay
     FROM split AS line JOIN split AS header USING (arquivo_id)
     WHERE header.linha = 1 AND line.linha > 1
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN overlong THEN 'campos'
         WHEN code IS NULL OR NOT regexp_full_match(coalesce(month, ''), '\d{4}-\d\d') THEN 'chave'
@@ -37,5 +37,5 @@ SELECT arquivo_id, linha,
        if(motivo IS NULL, amount, NULL)::DECIMAL(16,2) AS valor_total,
        if(motivo IS NULL, stay, NULL)::DECIMAL(8,2) AS media_permanencia,
        motivo
-FROM judged
+FROM checked
 """

@@ -81,7 +81,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read `<data_dir>/<name>.parquet` as a stream; files added to it become new batches."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default the source skips files dated a week before the newest, however late they arrive.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source only takes a single file when the path is a pattern, hence the braces.

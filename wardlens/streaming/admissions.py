@@ -65,7 +65,7 @@ class MonthlyTotals:
 
 
 class CapacityAlerts:
-    """The municipalities that call for action, judged by their latest twelve months.
+    """The municipalities that call for action, going by their latest twelve months.
 
     A new month moves everyone's window, so each batch rebuilds the list from the monthly totals.
     That costs a row per municipality and month, however many records there have been.
