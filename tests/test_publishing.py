@@ -1,5 +1,7 @@
 """The catalog, the external tables and the loaded warehouse."""
 
+import os
+
 import pytest
 
 from tests import brute_force
@@ -7,6 +9,7 @@ from tests.support import assert_same_rows, by_key, duckdb_rows, input_rows, row
 from wardlens import glossary
 from wardlens.plans import facilities_sql, modelling_sql, publishing, reports_sql, star_schema_sql
 from wardlens.sources.catalog import register_table
+from wardlens.sources.files import write_parquet
 
 PUBLISHED = {
     "mv_indicadores_municipio": star_schema_sql.MUNICIPALITY_INDICATORS_VIEW,
@@ -47,6 +50,12 @@ def test_a_managed_table_is_never_replaced(own_database, tmp_path):
     assert own_database.table("dim_municipio").count() == 3
 
 
+def test_a_relative_path_means_the_same_to_the_writer_and_the_catalog(own_database, tmp_path):
+    path = os.path.relpath(tmp_path / "my table")
+    stored = write_parquet(own_database.range(3), path)
+    assert register_table(own_database, "numbers", path, stored.schema).count() == 3
+
+
 def test_external_tables_follow_their_files(own_database, medium_dir):
     def expected(stage, territory, population):
         people = {row["codigo"]: row for row in population}

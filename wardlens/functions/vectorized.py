@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
@@ -17,18 +18,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _FILES_AT_A_TIME = 32
 
 
-@F.arrow_udf(StringType())
-def decompose(texts: pa.Array) -> pa.Array:
+def decompose(text: Column) -> Column:
     """Unicode compatibility decomposition (NFKD)."""
-    return pc.utf8_normalize(texts, "NFKD")
+    return F.arrow_udf(_decompose_batch, StringType())(text)
+
+
+def gunzip(body: Column) -> Column:
+    """Decompress gzip bytes. Damaged or cut-off data gives null."""
+    return F.arrow_udf(_inflate_batches, BinaryType())(body)
 
 
-@F.arrow_udf(BinaryType())
-def gunzip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Decompress gzip bytes. Damaged or cut-off data gives null.
+def _decompose_batch(texts: pa.Array) -> pa.Array:
+    return pc.utf8_normalize(texts, "NFKD")
+
 
-    A batch can grow twentyfold, so it is handed back a few files at a time.
-    """
+def _inflate_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    # A batch can grow twentyfold, so it is handed back a few files at a time.
     for bodies in batches:
         for start in range(0, len(bodies), _FILES_AT_A_TIME):
             some = bodies.slice(start, _FILES_AT_A_TIME)

@@ -44,19 +44,16 @@ class KeyRule(NamedTuple):
     place_is_municipality: bool = True
 
 
-def run_checks(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check, from a single pass. Expressions aggregate, unless `table` is one row."""
+def run_checks(figures: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """One row per check, evaluated on a one-row table of figures."""
     rows = ", ".join(
         f"struct('{check.name}' AS check_name, '{check.severity}' AS severity,"
         f" bigint({check.observed}) AS observed, bigint({check.expected}) AS expected)"
         for check in checks
     )
     verdicts = " ".join(f"WHEN '{check.name}' THEN {check.passes}" for check in checks)
-    return (
-        table.selectExpr(f"array({rows}) AS checks")
-        .selectExpr("inline(checks)")
-        .selectExpr("*", f"coalesce(CASE check_name {verdicts} END, false) AS passed")
-    )
+    passed = f"coalesce(CASE check_name {verdicts} END, false) AS passed"
+    return figures.selectExpr(f"inline(array({rows}))").selectExpr("*", passed)
 
 
 def orphan_keys(fact: DataFrame, territory: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wardlens import glossary
-from wardlens.sources.files import CSV_OPTIONS
+from wardlens.sources.files import CSV_OPTIONS, qualified_path
 
 _DOMAIN_HEADING = " Allowed labels: "
 
@@ -29,7 +29,9 @@ def register_table(
     )
     options = CSV_OPTIONS if source == "csv" else {}
     description = glossary.TABLES.get(name, "Storage behind a published view.")
-    return spark.catalog.createTable(name, path, source, described, description, **options)
+    # The catalog would take a relative path from the database's folder.
+    location = qualified_path(spark, path)
+    return spark.catalog.createTable(name, location, source, described, description, **options)
 
 
 def register_view(spark: SparkSession, name: str, table: str) -> None:
