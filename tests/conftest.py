@@ -32,7 +32,7 @@ def medium_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
+def awkward_dir(spark, tmp_path_factory) -> str:
     return write_awkward_inputs(tmp_path_factory.mktemp("awkward"))
 
 

@@ -11,11 +11,14 @@ from tests.support import (
     duckdb_rows,
     frame,
     input_rows,
+    landed,
     rows_of,
     tuples,
 )
 from wardlens.operators.admissions import CURRENT_RECORD_SCHEMA, tabulate
 from wardlens.plans import admissions, admissions_sql, star_schema, star_schema_sql
+from wardlens.rules import TOTAL, UNKNOWN
+from wardlens.sources.crosstab import admission_cells, raw_table
 from wardlens.sources.keyed_table import KeyedTable
 
 
@@ -57,6 +60,23 @@ def test_filters_do_not_move_the_window_of_months(spark):
     assert tuples(table) == [("I", 1, 0, 3.0), ("TOTAL", 1, 0, 3.0)]
 
 
+def test_a_tabulation_survives_being_printed_as_a_page_and_extracted(spark, small_dir):
+    table = admissions.tabulate_municipality_month(spark, small_dir)
+    amounts = {(row["codigo"], row["periodo"]): row["valor_total"] for row in rows_of(table)}
+    codes, months = (sorted(set(part)) for part in zip(*amounts))
+
+    def cell(code: str, month: str) -> str:
+        amount = amounts.get((code, month))
+        return "-" if amount is None else f"{amount:,}".translate(str.maketrans(",.", ".,"))
+
+    lines = [f"<tr><td>{c} NAME<td>" + "<td>".join(cell(c, m) for m in months) for c in codes]
+    page = "<tr><th>Place<th>" + "<th>".join(months) + "".join(lines)
+    files = frame(spark, "arquivos_brutos", [landed(1, "html", "valor_mes", page.encode())])
+    fact = raw_table(admission_cells(files), "valor_mes").drop("municipio")
+    inner = [(*key, value) for key, value in amounts.items() if not {TOTAL, UNKNOWN} & set(key)]
+    assert tuples(fact) == sorted(inner)
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_delivery_profile_is_within_its_error_bounds(spark, request, folder):
     data_dir, months = request.getfixturevalue(folder), {}

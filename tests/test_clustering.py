@@ -1,5 +1,7 @@
 """K-means, silhouettes and group names, against brute force."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -9,7 +11,7 @@ from wardlens.models import kmeans, profiles
 from wardlens.models.features import Z_SCORES, standardize
 from wardlens.models.kmeans import Fit
 from wardlens.models.point_cloud import PointCloud
-from wardlens.plans import checks, modelling, modelling_sql
+from wardlens.plans import checks, modelling, modelling_sql, star_schema_sql
 
 OCCUPANCY, SUPPLY = profiles.OCCUPANCY, profiles.SUPPLY
 
@@ -104,6 +106,14 @@ def test_domain_check_finds_the_unaccented_label(spark, medium_dir, clusters):
     strays = {row["valor"] for row in rows if not row["permitido"] and row not in groups}
     assert strays == {"Estavel"}
     assert sum(row["municipios"] for row in groups) == len(clusters)
+    sources = {
+        "alerta_capacidade": star_schema_sql.MUNICIPALITY_INDICATORS,
+        "perfil_permanencia": star_schema_sql.MUNICIPALITY_INDICATORS,
+        "classificacao": modelling_sql.DEMAND_TRENDS,
+    }
+    for column, sql in sources.items():
+        counts = {row["valor"]: row["municipios"] for row in rows if row["coluna"] == column}
+        assert counts == Counter(row[column] for row in duckdb_rows(medium_dir, sql))
 
 
 def test_planted_groups_are_found_whatever_the_partitioning(spark):
@@ -123,6 +133,18 @@ def test_planted_groups_are_found_whatever_the_partitioning(spark):
     assert np.abs(error).mean() < 0.005
 
 
+def test_the_sweep_reports_each_groupings_own_inertia_and_silhouette(spark):
+    points = np.random.default_rng(4).lognormal(0, 1, (1500, 2))
+    cloud = cloud_of(spark, points, max_landmarks=128)
+    groupings = kmeans.fit_kmeans(cloud, profiles.SWEEP_FITS)
+    for row, grouping in zip(rows_of(profiles.sweep_table(cloud)), groupings, strict=True):
+        labels = brute_force.distances(points, grouping.centres).argmin(axis=1)
+        exact = brute_force.silhouettes(points, labels).mean()
+        assert len(set(labels)) == row["k"]
+        assert row["inercia"] == pytest.approx(brute_force.inertia(points, labels))
+        assert row["silhueta"] == pytest.approx(exact, abs=0.005)
+
+
 def test_few_distinct_points_get_a_group_each(spark):
     cloud = cloud_of(spark, [(0, 0), (0, 0), (1, 1), (5, 5)])
     scores = profiles.silhouette_table(cloud)

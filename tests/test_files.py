@@ -30,6 +30,8 @@ def test_raw_tables_may_be_csv_and_keep_their_codes(spark, tmp_path):
     (tmp_path / "sih_uf_mes.csv").write_bytes(text.encode())
     table = read_table(spark, str(tmp_path), "sih_uf_mes")
     assert tuples(table) == [("07", "Alto, Baixo", "2025/Jul", 12610.0)]
+    with pytest.raises(FileNotFoundError, match="neither sih_aih.parquet nor sih_aih.csv"):
+        read_table(spark, str(tmp_path), "sih_aih")
 
 
 def test_loose_downloads_become_landed_files(spark, tmp_path):

@@ -15,6 +15,7 @@ from tests.support import (
     json_document,
     rows_of,
     tuples,
+    write_inputs,
 )
 from wardlens.models import criticality, trends
 from wardlens.operators.conform import MONTHLY_FACT_SCHEMA, municipality_dimension
@@ -103,6 +104,20 @@ def test_a_change_on_an_edge_belongs_to_the_class_below(spark):
     assert dict(tuples(table.withColumn("name", trends.trend_class(table.change)))) == classes
 
 
+@pytest.mark.parametrize("size, silhouette", [(1, None), (3, 0.0)])
+def test_model_run_on_a_cohort_smaller_than_k(spark, tmp_path, size, silhouette):
+    codes = [f"35{number}" for number in range(size)]
+    data_dir = write_inputs(
+        tmp_path,
+        ibge_municipios=[(code, code, code) for code in codes],
+        ibge_populacao=[(code, code, code, 1000) for code in codes],
+        cnes_leitos=[(code, code, 5, 5) for code in codes],
+        sih_internacoes_mes=[(code, code, "2025/Jan", 2.0 * int(code)) for code in codes],
+    )
+    figures = tuples(modelling.model_run(spark, data_dir))
+    assert figures == [(4, size, 0.0, silhouette, size, 0, None, 0, None)]
+
+
 def test_model_run_writes_tables_and_metrics_that_agree(spark, small_dir, tmp_path):
     (figures,) = rows_of(modelling.model_run(spark, small_dir, str(tmp_path)))
     document = json_document(tmp_path / "modelo_metricas")

@@ -101,6 +101,12 @@ def finished_tables(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getParent().getName() for status in found or ())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """`path` with its file system and from the root, as readers and writers understand it."""
     file_system, located = _locate(spark, path)
@@ -109,7 +115,7 @@ def qualified_path(spark: SparkSession, path: str) -> str:
 
 def _locate(spark: SparkSession, path: str) -> tuple:
     """Hadoop's file system and path objects, which reach whatever storage the cluster does."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 

@@ -1,10 +1,9 @@
 """The input tables. Schemas are fixed, so codes stay text and no job is spent on inference."""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.runtime import spread
-from wardlens.sources.files import read_csv
+from wardlens.sources.files import exists, read_csv
 
 SCHEMAS = {
     "ibge_municipios": (
@@ -43,12 +42,12 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, or else `<name>.csv`; either is a file or a folder."""
-    try:
-        return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return read_csv(spark, f"{data_dir}/{name}.csv", SCHEMAS[name])
+    path = f"{data_dir}/{name}"
+    if exists(spark, f"{path}.parquet"):
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{path}.parquet")
+    if exists(spark, f"{path}.csv"):
+        return read_csv(spark, f"{path}.csv", SCHEMAS[name])
+    raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
