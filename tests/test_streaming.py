@@ -35,7 +35,7 @@ def stop_after_write(monkeypatch, nth: int) -> None:
     monkeypatch.setattr(keyed_table, "write_parquet", write_then_stop)
 
 
-def run_in_pieces(spark, tmp_path, monkeypatch, job, table, source_dir):
+def run_in_pieces(spark, tmp_path, monkeypatch, job, table, source_dir, writes_before_stop=1):
     """Deliver a table as three shuffled files, with a stop in the middle of the second batch."""
     rows = input_rows(source_dir, table)
     random.Random(1).shuffle(rows)
@@ -44,7 +44,7 @@ def run_in_pieces(spark, tmp_path, monkeypatch, job, table, source_dir):
     job(spark, str(data_dir), output)
     add_file(data_dir, table, rows[1::3])
     add_file(data_dir, table, rows[2::3])
-    stop_after_write(monkeypatch, 1)
+    stop_after_write(monkeypatch, writes_before_stop)
     with pytest.raises(StreamingQueryException, match="planned stop"):
         job(spark, str(data_dir), output, files_per_batch=1)
     return rows_of(job(spark, str(data_dir), output, files_per_batch=1))
@@ -65,6 +65,17 @@ def test_stream_resumes_without_losing_or_recounting(
     assert_same_rows(rows, duckdb_rows(awkward_dir, sql))
 
 
+def test_alerts_resume_after_the_totals_and_months_were_written(
+    spark, medium_dir, tmp_path, monkeypatch
+):
+    for name in ("ibge_municipios", "ibge_populacao", "cnes_leitos"):
+        add_file(tmp_path / "in", name, input_rows(medium_dir, name))
+    job = jobs.stream_capacity_alerts
+    rows = run_in_pieces(spark, tmp_path, monkeypatch, job, "sih_aih", medium_dir, 3)
+    assert rows
+    assert_same_rows(rows, duckdb_rows(medium_dir, jobs_sql.STREAM_CAPACITY_ALERTS))
+
+
 def test_landed_pages_end_as_the_monthly_fact(spark, medium_dir, tmp_path, monkeypatch):
     job, table = jobs.stream_landed_pages, "arquivos_brutos"
     rows = run_in_pieces(spark, tmp_path, monkeypatch, job, table, medium_dir)

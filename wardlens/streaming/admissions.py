@@ -9,8 +9,8 @@ from wardlens.operators.admissions import fact_from_cells, summed_measures
 from wardlens.operators.conform import MONTHLY_KEY
 from wardlens.operators.indicators import derive_indicators, is_alerted
 from wardlens.operators.merging import superseding_rows
-from wardlens.operators.months import keep_last_months
-from wardlens.rules import UNKNOWN
+from wardlens.operators.months import last_months
+from wardlens.rules import UNKNOWN, WINDOW_MONTHS
 from wardlens.sources.keyed_table import KeyedTable
 
 COUNTED_SCHEMA = (
@@ -21,6 +21,7 @@ TOTALS_SCHEMA = (
     "codigo string, periodo string, internacoes bigint, valor_total decimal(26,2),"
     " dias_permanencia bigint"
 )
+MONTH_SCHEMA = "periodo string, internacoes bigint"
 ALERT_SCHEMA = (
     "codigo string, municipio string, leitos_sus bigint, internacoes_12m bigint,"
     " media_permanencia double, ocupacao_estimada_pct double, alerta_capacidade string"
@@ -50,42 +51,63 @@ class MonthlyTotals:
         self._counted = KeyedTable(spark, f"{folder}/aih_contadas", COUNTED_SCHEMA, ["n_aih"])
         self._totals = KeyedTable(spark, f"{folder}/totais_mensais", TOTALS_SCHEMA, MONTHLY_KEY)
 
-    def apply(self, delivery: DataFrame, batch: int) -> None:
-        """Fold a batch of `countable` records into the totals, writing only what it changes."""
+    def apply(self, delivery: DataFrame, batch: int) -> DataFrame:
+        """Fold a batch of `countable` records into the totals, and return its net effect."""
         counted = self._counted.lookup(delivery.select("n_aih"), before=batch)
         changes = superseding_rows(counted, delivery, ["n_aih"], "versao")
         # The change set is stored with the displaced versions, so it is worked out only once.
         effect = _net_effect(self._counted.upsert(changes, batch))
         touched = self._totals.lookup(effect.select(*MONTHLY_KEY), before=batch)
         self._totals.upsert(_add_up(touched.unionByName(effect)), batch)
+        return effect
 
-    def read(self) -> DataFrame:
-        """The totals of every municipality and month that has admissions."""
-        return self._totals.read().where("internacoes > 0")
+    def read(self, codes: DataFrame | None = None) -> DataFrame:
+        """The months that have admissions, of all municipalities or of those in `codes`."""
+        totals = self._totals.read() if codes is None else self._totals.lookup(codes)
+        return totals.where("internacoes > 0")
 
 
 class CapacityAlerts:
-    """The municipalities that call for action, going by their latest twelve months.
+    """The municipalities that call for action, going by the latest twelve months.
 
-    A new month moves everyone's window, so each batch rebuilds the list from the monthly totals.
-    That costs a row per municipality and month, however many records there have been.
+    A batch regrades only the municipalities that it touches. Everyone is regraded only when the
+    window of months moves, which a small table of admissions per month reveals.
     """
 
     def __init__(self, spark: SparkSession, folder: str, dimension: DataFrame):
         self._dimension = dimension
         self._totals = MonthlyTotals(spark, folder)
+        self._months = KeyedTable(spark, f"{folder}/meses", MONTH_SCHEMA, ["periodo"])
         self._alerts = KeyedTable(spark, f"{folder}/alertas", ALERT_SCHEMA, ["codigo"])
 
     def apply(self, delivery: DataFrame, batch: int) -> None:
         """Count a batch of `countable` records, then raise new alerts and clear ended ones."""
-        self._totals.apply(delivery, batch)
-        fact = fact_from_cells(keep_last_months(self._totals.read()))
-        alerted = derive_indicators(self._dimension, fact).where(is_alerted())
-        self._alerts.replace(alerted.select(*self._alerts.columns), batch)
+        effect = self._totals.apply(delivery, batch)
+        earlier = self._months.read(before=batch)
+        months = earlier.union(effect.select(*earlier.columns)).groupBy("periodo")
+        self._months.replace(months.agg(F.sum("internacoes").alias("internacoes")), batch)
+        window = _window(self._months.read())
+        if window == _window(earlier):
+            codes = effect.select("codigo").distinct()
+            touched = self._dimension.join(codes, "codigo", "left_semi")
+            # An alert that ended is overwritten with the new grade, which `read` leaves out.
+            self._alerts.upsert(self._grade(touched, self._totals.read(codes), window), batch)
+        else:
+            graded = self._grade(self._dimension, self._totals.read(), window)
+            self._alerts.replace(graded.where(is_alerted()), batch)
 
     def read(self) -> DataFrame:
         """The current alerts."""
-        return self._alerts.read()
+        return self._alerts.read().where(is_alerted())
+
+    def _grade(self, dimension: DataFrame, totals: DataFrame, window: list[str]) -> DataFrame:
+        fact = fact_from_cells(totals.where(F.col("periodo").isin(window)))
+        return derive_indicators(dimension, fact).select(*self._alerts.columns)
+
+
+def _window(months: DataFrame) -> list[str]:
+    latest = last_months(months.where("internacoes > 0"), WINDOW_MONTHS)
+    return [row.periodo for row in latest.collect()]
 
 
 def _net_effect(changes: DataFrame) -> DataFrame:

@@ -69,15 +69,11 @@ def stream_facility_registry(
     folder = output_folder(spark, output_dir, "stream_facility_registry") + "/fluxo_cadastro"
     facilities = KeyedTable(spark, f"{folder}/estabelecimentos", FACILITY_SCHEMA, ["codigo_cnes"])
     pages = stream_table(spark, data_dir, "cnes_paginas", files_per_batch)
-
-    def store(changed: DataFrame, batch: int) -> None:
-        facilities.upsert(changed, batch)
-
-    catch_up(facility_records(pages), store, folder)
+    catch_up(facility_records(pages), facilities.upsert, folder)
     return facilities.read()
 
 
-def catch_up(stream: DataFrame, apply: Callable[[DataFrame, int], None], folder: str) -> None:
+def catch_up(stream: DataFrame, apply: Callable[[DataFrame, int], object], folder: str) -> None:
     """Hand every batch that is not yet recorded in `folder` to `apply`, and wait for the last."""
     query = (
         stream.writeStream.outputMode("update")
