@@ -52,9 +52,15 @@ class Warehouse:
     thresholds: Thresholds = Thresholds()
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, store: Store = unstored) -> "Warehouse":
+    def open(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        store: Store = unstored,
+        thresholds: Thresholds = Thresholds(),
+    ) -> "Warehouse":
         """The warehouse over the raw tables in a folder."""
-        return cls(spark, partial(read_table, spark, data_dir), store)
+        return cls(spark, partial(read_table, spark, data_dir), store, thresholds)
 
     def build(self) -> dict[str, DataFrame]:
         """Derive the dimension, the three facts and the indicators; returns them by stored name."""
