@@ -46,13 +46,18 @@ def write_parquet(table: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return stored.select(*table.columns) if partition_by else stored
 
 
-def write_scratch(table: DataFrame, name: str) -> DataFrame:
-    """Store a table in a new folder of shared storage that lasts as long as the application."""
-    path = output_folder(table.sparkSession, None, f"scratch-{name}")
-    stored = write_parquet(table, path)
-    file_system, folder = _locate(table.sparkSession, path)
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """Make a new folder in shared storage that lasts as long as the application."""
+    path = output_folder(spark, None, f"scratch-{name}")
+    file_system, folder = _locate(spark, path)
+    file_system.mkdirs(folder)
     file_system.deleteOnExit(folder)
-    return stored
+    return path
+
+
+def write_scratch(table: DataFrame, name: str) -> DataFrame:
+    """Store a table in a new `scratch_folder`."""
+    return write_parquet(table, f"{scratch_folder(table.sparkSession, name)}/rows")
 
 
 def write_csv(table: DataFrame, path: str, *partition_by: str) -> DataFrame:
