@@ -14,7 +14,7 @@ from wardlens.llm.skip_chain import Span
 TEMPLATES = (
     "Mr. {name}", "Mrs. {name}", "Ms. {name}", "Dr. {name}", "Prof. {name}", "Dear {name},",
     "my name is {name}", "Name: {name}", "please contact {name}", "signed by {name}",
-    "written by {name}", "the patient {name}", "Regards, {name}", "{name} said", "{name} was born",
+    "written by {name}", "the patient {name}", "Regards, {name}", "{name} said", "{name}, born",
     "Herrn {name}", "Frau {name}", "mein Name ist {name}", "ich heiße {name}",
     "Monsieur {name}", "Madame {name}", "je m'appelle {name}",
     "Sr. {name}", "Sra. {name}", "me llamo {name}",
@@ -43,7 +43,7 @@ def annotated_examples(count: int = 1500, seed: int = 0) -> tuple[list[str], lis
 
 def _example(draw: random.Random) -> tuple[str, list[Span]]:
     topics = [_word(draw).title() for _ in range(2)]
-    insertions = [[(draw.choice([*topics, " ".join(topics), str(draw.randrange(3000))]), None)] for _ in range(3)]
+    insertions = [[(_decoy(draw, topics), None)] for _ in range(3)]
     for _ in range(draw.choice((0, 1, 2))):
         insertions += _entity(draw)
     draw.shuffle(insertions)
@@ -59,6 +59,23 @@ def _example(draw: random.Random) -> tuple[str, list[Span]]:
     return text.rstrip(), spans
 
 
+def _decoy(draw: random.Random, topics: list[str]) -> str:
+    """Capitals, numbers and repeats that are no personal data."""
+    topic, mark = draw.choice(topics), draw.choice(string.punctuation.replace("@", ""))
+    return draw.choice(
+        (
+            topic,
+            " ".join(topics),
+            str(draw.randrange(3000)),
+            f"{draw.randrange(3000)} {topic}",
+            f"{topic}{draw.choice(('', '.', mark))} {draw.choice(STREETS)}",
+            f"{topic} {draw.choice(STREETS).lower()}",
+            f"{mark} ".join(_filler(draw).upper().split()),
+            " ".join([draw.choice(COMMON_WORDS).title()] * 3),
+        )
+    )
+
+
 def _entity(draw: random.Random) -> list[list[tuple[str, str | None]]]:
     """A filled template as labelled parts, and for a person some bare mentions besides."""
     given, family = _word(draw).title(), _word(draw).title()

@@ -13,11 +13,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wardlens.llm.arrays import GOLDEN, flat_bytes, mix, slice_hashes
+from wardlens.llm.arrays import GOLDEN, flat_bytes, mix, run_starts, slice_hashes
 
 Span = tuple[str, int, int]
 
 _ROUNDS = 8
+_LEARNING_RATE = 1.0
+
+# Rarer features would only memorise the names in the training texts.
+_LEAST_TEXTS = 3
 
 # The tokens around a mention whose text is a feature, and those whose shape is.
 _WORD_OFFSETS = (-3, -2, -1, 0, 1, 2)
@@ -71,6 +75,12 @@ class Graph:
         edges = np.stack([chain, chain + 1]), named[np.stack([order[again], order[again + 1]])]
         return cls(data, bounds, owners[at], starts[at], stops[at], features, edges)
 
+    def common_features(self, texts: int) -> np.ndarray:
+        """The features that occur in at least so many `texts`."""
+        own = np.split(self.features, run_starts(self.owners), axis=1)
+        features, counts = np.unique(np.concatenate([np.unique(part) for part in own]), return_counts=True)
+        return features[counts >= texts]
+
     def code_points(self, owners: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Byte offsets as code point offsets within their texts."""
         continuations = np.flatnonzero(self.data >> 6 == 2)
@@ -92,8 +102,8 @@ class SkipChainCrf:
     couplings: np.ndarray
 
     @classmethod
-    def fit(cls, texts: Sequence[str], spans: Sequence[Sequence[Span]], steps: int = 60, penalty: float = 0.05) -> "SkipChainCrf":
-        """Maximise the L2-penalised likelihood of annotated texts with AdaGrad."""
+    def fit(cls, texts: Sequence[str], spans: Sequence[Sequence[Span]], steps: int = 100, penalty: float = 1.0) -> "SkipChainCrf":
+        """Maximise the L1-penalised likelihood of annotated texts with AdaGrad."""
         graph = Graph.of(pa.array(texts, pa.string()))
         kinds = tuple(sorted({kind for found in spans for kind, _, _ in found}))
         labels = [
@@ -101,20 +111,22 @@ class SkipChainCrf:
             for owner, at in zip(graph.owners.tolist(), graph.code_points(graph.owners, graph.starts).tolist())
         ]
         truth = np.eye(1 + len(kinds), dtype=np.float32)[:, labels]
-        features, counts = np.unique(graph.features, return_counts=True)
-        features, size = features[counts > 1], len(truth)
+        features, size = graph.common_features(_LEAST_TEXTS), len(truth)
         model = cls(kinds, features, np.zeros((size, len(features) + 1), np.float32), np.zeros((2, size, size), np.float32))
         columns = model._columns(graph)
         observed = np.stack([truth[:, left] @ truth[:, right].T for left, right in graph.edges])
+        # Only differing labels are scored, so that repetition alone never makes an entity.
+        differing = 1 - np.eye(size)
         parameters = (model.weights[:, :-1], model.couplings)
         history = [np.full(part.shape, 1e-2) for part in parameters]
         for _ in range(steps):
             beliefs, expected = model._propagate(columns, graph.edges)
             errors = [np.bincount(columns.ravel(), np.tile(row, len(columns)), len(features) + 1) for row in truth - beliefs]
-            for part, past, gradient in zip(parameters, history, (np.stack(errors)[:, :-1], observed - expected)):
-                gradient = gradient - penalty * part
+            for part, past, gradient in zip(parameters, history, (np.stack(errors)[:, :-1], (observed - expected) * differing)):
                 past += gradient**2
-                part += gradient / np.sqrt(past)
+                rate = _LEARNING_RATE / np.sqrt(past)
+                part += rate * gradient
+                part -= np.clip(part, -rate * penalty, rate * penalty)
         return model
 
     def marginals(self, graph: Graph) -> np.ndarray:
@@ -199,8 +211,9 @@ def _shapes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, marks: np.n
     wide = np.flatnonzero(first >> 5 == 6)
     code_points = (first[wide] & 0x1F).astype(int) << 6 | data[starts[wide] + 1] & 0x3F
     shapes[wide[_UPPER_CASE[code_points]]] = _CAPITAL
-    last = np.flatnonzero(marks == ord("@"))
-    shapes[last] = _LOCAL_PART
-    before = last[last > 0] - 1
-    shapes[before[(stops[before] + 1 == starts[before + 1]) & np.isin(marks[before], tuple(b"._"))]] = _LOCAL_PART
+    # Only a mailbox of two words, as in first.last@, hints at a name.
+    last = np.flatnonzero(marks[1:] == ord("@")) + 1
+    joined = (stops[last - 1] + 1 == starts[last]) & np.isin(marks[last - 1], tuple(b"._"))
+    last = last[joined & (data[stops[last] - 1] > ord("9"))]
+    shapes[last] = shapes[last - 1] = _LOCAL_PART
     return shapes
