@@ -51,6 +51,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, space: Workspace | None =
         known.join(stored(shared_ranges(known, length), "ranges").hint("shuffle_hash"), "doc_id")
         .select("doc_id", row_key, F.expr(_CUT).alias("cut"))
         .select("doc_id", "row_key", F.inline_outer("cut"))
+        # Rows that share an id also get each other's ranges, which may lie beyond their end.
+        .where(F.length("text") >= length)
         .withColumn("piece", F.unhex(F.sha2(F.concat_ws(":", "shard", "text"), 256)))
     )
     spans = _repeated_spans(stored(pieces, "pieces"), length, space or _shared_workspace(docs))
