@@ -19,7 +19,7 @@ _INLINE = _names(
 HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _PROSE = HEADINGS | _names(
     "address blockquote caption dd details dl dt figcaption figure hgroup li ol p pre summary table"
-    " tbody td tfoot th thead tr ul"
+    " tbody tfoot th thead tr ul"
 )
 _FURNITURE = _names(
     "aside audio button canvas dialog footer form header label menu nav noscript object select svg"
@@ -64,6 +64,7 @@ class Element:
     in_article: bool = False
     in_link: bool = False
     has_title: bool = False
+    has_blocks: bool = False
     size: int = 0
     block: "Element | None" = None
     box: "Element | None" = None
@@ -116,6 +117,7 @@ class _Reader:
                 self.close("p")
             while self.stack[-1].name in _ENDS.get(name, ()):
                 self._pop()
+            self.stack[-1].block.has_blocks = True
         elif name == "a":
             self.close("a")
         if name in _VOID or attributes.rstrip().endswith((" /", '"/', "'/")) or attributes == "/":
@@ -139,6 +141,9 @@ class _Reader:
             # What holds the title and most of the text wraps the article, whatever it is called.
             wraps = element.has_title and 2 * element.size > self.stack[0].size and element.name != "header"
             element.furniture = element.parent.furniture or element.furniture and not wraps
+            # Wrappers inside an article only style it, so they do not set its lines apart.
+            lays_out = element.has_blocks and element.name not in _PROSE and element.parent.box.name != "article"
+            element.box = element if lays_out or element.name in ("article", "main") else element.parent.box
         lines = []
         for block in self.blocks:
             parts = [(text, element) for text, element in block if not element.furniture]
@@ -180,8 +185,5 @@ def _element(name: str, attributes: str, parent: Element) -> Element:
         in_link=parent.in_link or (name == "a" and "href" in given),
         has_title=name in ("h1", "main"),
     )
-    # Wrappers inside an article only style it, so they do not set its lines apart.
-    styles = name in _INLINE or name in _PROSE or parent.box.name == "article"
-    element.box = parent.box if styles and name != "article" else element
     element.block = parent.block if name in _INLINE else element
     return element

@@ -7,19 +7,20 @@ a surge that holds until the sums dive to zero, and the lines between the two po
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, dropwhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import text_chunks
-from wardlens.llm.html_lines import HEADINGS, Line, page_lines
+from wardlens.llm.html_lines import HEADINGS, Element, Line, page_lines
 
-# Text inside an `article` or `main` element counts this many times, and a run of lines under the
-# page's headline this many times, when runs compete.
+# When runs of lines compete, text inside an `article` or `main` element counts many times over, and
+# so does a run that has the page's headline in it or within a few lines before it.
 _ARTICLE_FACTOR = 50
 _HEADLINE_FACTOR = 4
+_HEADLINE_REACH = 3
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:
@@ -78,7 +79,11 @@ def _length(line: Line | None) -> int:
 
 
 def _is_menu(line: Line) -> bool:
-    return 3 * line.unlinked < len(line.text)
+    return 3 * line.unlinked < len(line.text) and not (line.block.in_article and _is_paragraph(line))
+
+
+def _is_paragraph(line: Line) -> bool:
+    return line.block.name == "p" or line.block.name in HEADINGS
 
 
 def _surges(blocks: list[int], threshold: float) -> Iterator[tuple[int, int]]:
@@ -93,28 +98,31 @@ def _surges(blocks: list[int], threshold: float) -> Iterator[tuple[int, int]]:
 
 
 def _article(runs: list[list[Line]], lines: list[Line]) -> list[Line]:
-    """The lines from the first surge to the last dive of the strongest run's kind, and its headline."""
+    """The lines of the strongest run, from its headline to the last dive within its box."""
     place = {id(line): at for at, line in enumerate(lines)}
 
-    def headline(run: list[Line]) -> list[Line]:
-        start = place[id(run[0])]
-        return [line for line in lines[max(0, start - 3) : start] if line.block.name == "h1" and not _is_menu(line)][-1:]
+    def opening(start: int) -> list[Line]:
+        """A headline just before the line at `start`, with the paragraphs in between."""
+        before = lines[max(0, start - _HEADLINE_REACH) : start]
+        return list(filter(_is_paragraph, dropwhile(lambda line: not _is_headline(line), before)))
 
     def strength(run: list[Line]) -> int:
-        titled = headline(run) or any(line.block.name == "h1" for line in run)
+        titled = any(map(_is_headline, run)) or opening(place[id(run[0])])
         return sum(map(_length, run)) * (_HEADLINE_FACTOR if titled else 1)
 
+    # A dive at a figure or a list of links does not end the article if its box goes on after it.
     box = max(runs, key=strength)[-1].block.box
+    own = [at for at, line in enumerate(lines) if _alike(line.block.box, box) and _length(line)]
+    body = [line for line in lines[own[0] : own[-1] + 1] if _length(line) or _is_paragraph(line)]
+    return body if box.name == "article" or any(map(_is_headline, body)) else opening(own[0]) + body
+
+
+def _is_headline(line: Line) -> bool:
+    return line.block.name == "h1" and not _is_menu(line)
+
 
-    def belongs(line: Line) -> bool:
-        """Whether a line stands in the same box, or in a sibling that is styled the same way."""
-        own = line.block.box
-        alike = (own.name, own.classes) == (box.name, box.classes) and own.parent is box.parent
-        return own is box or (alike and box.name != "article" and bool(box.classes or own.in_article or own is line.block or box.name == "section"))
-
-    # A dive at an advert or a list of links does not end the article if its box goes on after it.
-    body = [line for line in lines if belongs(line)]
-    prose = [at for at, line in enumerate(body) if not _is_menu(line) or line.block.name == "h1"]
-    body = body[prose[0] : prose[-1] + 1]
-    body = [line for line in body if not _is_menu(line) or line.block.name in HEADINGS | {"p"}]
-    return body if any(line.block.name == "h1" for line in body) else headline(body) + body
+def _alike(one: Element, other: Element) -> bool:
+    """Whether two boxes are the same, or siblings that the page marks as being of one kind."""
+    same_style = (one.name, one.classes) == (other.name, other.classes)
+    marked = bool(one.classes) or one.in_article or one.name == "section"
+    return one is other or (one.parent is other.parent and same_style and marked and one.name != "article")
