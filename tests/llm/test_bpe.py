@@ -23,7 +23,7 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, vocabulary, tokenizer
     alphabet = "  \n\t\r'stlre.,019éß中\xa0 ​—’　あ"
     noise = ["".join(draw.choices(alphabet, k=draw.randrange(40))) for _ in range(500)]
     rows = [*enumerate([*HARD_TEXTS, *noise]), *odd_rows()]
-    encoded = bpe.encode(documents(spark, rows), vocabulary, block_bytes=10_000)
+    encoded = bpe.encode(documents(spark, rows), vocabulary, block_bytes=10_000, lexicon_words=500)
     found = tuples(encoded.withColumn("bytes", bpe.decode(F.col("token_ids"), vocabulary)))
     assert found == in_order((id_, tokenizer.encode_ordinary(text or ""), (text or "").encode()) for id_, text in rows)
 

@@ -1,8 +1,9 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
 Texts are split into words and packed into blocks that list each distinct word once. Spark folds the
-ranked merges over the bytes of those words and then spells out every text from them. Nothing is
-shuffled, so frequent words and copied texts make no hot keys.
+ranked merges over the bytes of those words and then spells out every text from them. Words that
+many blocks share are folded only once, into a lexicon of bounded size. No text is shuffled, so
+frequent words and copied texts make no hot keys.
 """
 
 import base64
@@ -18,13 +19,14 @@ from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import flat_bytes, lists, text_chunks
-from wardlens.llm.frames import let, texts_of
+from wardlens.llm.frames import let, shuffle_partitions, texts_of
 
 # The split pattern that the public 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -41,7 +43,10 @@ _OFFSETS = 1 << 11
 _NO_MERGE = (1 << 20) - 1
 _BUCKETS = 1 << 15
 
-_BLOCK_SCHEMA = "words array<binary>, docs array<struct<doc_id: bigint, words: array<int>>>"
+_BLOCK_SCHEMA = (
+    "words array<binary>, known_ids array<array<int>>,"
+    " docs array<struct<doc_id: bigint, words: array<int>>>"
+)
 
 
 @dataclass(frozen=True)
@@ -64,19 +69,29 @@ class Vocabulary:
         return cls({base64.b64decode(piece): int(rank) for piece, rank in entries})
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 << 20) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 8 << 20, lexicon_words: int = 1_000_000, lexicon_rows: int = 40_000) -> DataFrame:
     """`doc_id` and `token_ids` for every row of `docs`, without special tokens.
 
     A null or empty text has no tokens, and texts and words of any length are encoded whole. Null
     ids and repeated rows pass through, other columns are ignored and an empty table stays empty.
-    Larger blocks fold fewer words again, and take about five times `block_bytes` of a task's memory.
+    Larger blocks fold fewer words again, and take about ten times `block_bytes` of a task's memory.
+    The lexicon holds at most `lexicon_words` words of about `lexicon_rows` rows; it only saves time.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)
-    pack = partial(_word_blocks, ranks=shared, block_bytes=block_bytes)
-    blocks = texts_of(docs).mapInArrow(pack, _BLOCK_SCHEMA)
+    texts, share = texts_of(docs), docs.sparkSession.sparkContext.broadcast
+    ranks = share(vocabulary.ranks)
+    some_texts = texts.sample(lexicon_rows / max(1, lexicon_rows, texts.count()), seed=0)
+    common = (
+        some_texts.mapInArrow(partial(_block_words, ranks=ranks, block_bytes=block_bytes), "word binary")
+        .groupBy("word")
+        .count()
+        .orderBy(F.desc("count"), "word")
+        .limit(lexicon_words)
+    )
+    pack = partial(_word_blocks, ranks=ranks, lexicon=share(_lexicon(common, vocabulary)), block_bytes=block_bytes)
+    blocks = texts.mapInArrow(pack, _BLOCK_SCHEMA)
     word_ids = let(
         _rank_map(vocabulary),
-        lambda rank_map: F.transform("words", lambda word: _word_ids(word, rank_map)),
+        lambda rank_map: F.zip_with("words", "known_ids", lambda word, known: F.coalesce(known, _word_ids(word, rank_map))),
     )
 
     def spell_out(ids: Column) -> Column:
@@ -94,8 +109,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 << 20)
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of token ids stands for; null and unknown ids stand for none."""
     # Spark joins only strings in linear time. Casts to and from them leave the bytes as they are.
-    pieces = _pieces(vocabulary).cast("array<string>")
-    return F.array_join(F.transform(token_ids, lambda id_: F.get(pieces, id_)), "").cast("binary")
+    pieces = _pieces(vocabulary)
+    spelled = F.transform(token_ids, lambda id_: F.get(pieces, id_)).cast("array<string>")
+    return F.array_join(spelled, "").cast("binary")
+
+
+def _lexicon(words: DataFrame, vocabulary: Vocabulary) -> pa.Table:
+    """A bounded table of words with their `ids`. A row per task lets it build the rank map once."""
+    parts = shuffle_partitions(words)
+    dealt = words.withColumn("part", F.pmod(F.hash("word"), F.lit(parts))).repartitionById(parts, "part")
+    ids = let(_rank_map(vocabulary), lambda rank_map: F.transform("word", lambda word: _word_ids(word, rank_map)))
+    folded = dealt.groupBy("part").agg(F.collect_list("word").alias("word"))
+    return folded.select(F.inline(F.arrays_zip("word", ids.alias("ids")))).toArrow().combine_chunks()
 
 
 def _literal(value: list, schema: str) -> Column:
@@ -166,19 +191,32 @@ def _word_ids(word: Column, rank_map: Column) -> Column:
     return F.when(whole.isNotNull(), F.array(whole)).otherwise(folded)
 
 
+def _block_words(batches: Iterable[pa.RecordBatch], ranks: Broadcast, block_bytes: int) -> Iterator[pa.RecordBatch]:
+    for block in text_chunks(batches, block_bytes):
+        words, _ = _split(_phrases(block["text"])[0].dictionary, ranks)
+        yield pa.record_batch({"word": words})
+
+
 def _word_blocks(
-    batches: Iterable[pa.RecordBatch], ranks: Broadcast, block_bytes: int
+    batches: Iterable[pa.RecordBatch], ranks: Broadcast, lexicon: Broadcast, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """One row per block: its distinct words, and each text as positions among them."""
+    """One row per block: its distinct words, their ids if known, and each text as positions among them."""
     for block in text_chunks(batches, block_bytes):
         phrases, first_phrases = _phrases(block["text"])
         words, spellings = _split(phrases.dictionary, ranks)
         spelled = spellings.take(phrases.indices)
         positions = lists(spelled.offsets.to_numpy()[first_phrases], spelled.values)
         docs = pa.StructArray.from_arrays([block["doc_id"], positions], ["doc_id", "words"])
-        yield pa.record_batch(
-            {"words": lists([0, len(words)], words), "docs": lists([0, len(docs)], docs)}
-        )
+        columns = {"words": words, "known_ids": _known_ids(words, lexicon.value), "docs": docs}
+        yield pa.record_batch({name: lists([0, len(all_)], all_) for name, all_ in columns.items()})
+
+
+def _known_ids(words: pa.Array, lexicon: pa.Table) -> pa.ListArray:
+    """Each word's ids in the lexicon, or null. Only the words, being fewer, go into a hash table."""
+    places = pc.index_in(lexicon["word"], words).fill_null(len(words)).to_numpy()
+    entries = np.full(len(words) + 1, -1)
+    entries[places] = np.arange(len(places))
+    return lexicon["ids"].take(pa.array(entries[:-1], mask=entries[:-1] < 0)).combine_chunks()
 
 
 def _phrases(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
