@@ -29,10 +29,10 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, vocabulary, tokenizer
 
 
 def test_equal_ranks_merge_from_the_left_and_a_whole_word_needs_no_merges(spark):
-    ranks = {bytes([byte]): byte for byte in range(256)} | {b"aa": 256, b"xyz": 300}
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"aa": 256, b"  ": 257, b"xyz": 300}
     vocabulary = bpe.Vocabulary(ranks)
-    encoded = bpe.encode(documents(spark, enumerate(["aaa", "xyz", "xyzx"])), vocabulary)
-    assert tuples(encoded) == [(0, [256, 97]), (1, [300]), (2, [120, 121, 122, 120])]
+    encoded = bpe.encode(documents(spark, enumerate(["aaa  ", "xyz", "xyzx"])), vocabulary)
+    assert tuples(encoded) == [(0, [256, 97, 257]), (1, [300]), (2, [120, 121, 122, 120])]
     ids = frame(spark, "ids array<int>", [([195, 299, None, 300, 9999],)])
     assert tuples(ids.select(bpe.decode(F.col("ids"), vocabulary))) == [(b"\xc3xyz",)]
     assert bpe.encode(documents(spark, []), vocabulary).isEmpty()

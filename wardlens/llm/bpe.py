@@ -231,6 +231,8 @@ def _phrases(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     begins[:-2] &= data[1:] > ord(" ")
     for lead in _WHITE_SPACE_LEADS:
         begins[:-2] &= data[1:] != lead
+    # What follows a text's last byte belongs to the next text.
+    begins[bounds - 1] = False
     begins[bounds] = True
     cuts = np.flatnonzero(begins)
     phrases = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
