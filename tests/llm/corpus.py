@@ -39,7 +39,9 @@ def odd_rows(first_id: int = 9000) -> list[tuple]:
     """Null, empty, blank and very long texts, a null id, a repeated row and a repeated id."""
     texts = [None, "", " \n\t", "𝄞 ß 中文 \x00", prose(60_000, first_id), prose(30, first_id + 1)]
     rows = list(enumerate(texts, start=first_id))
-    return [*rows, rows[-1], (rows[-1][0], prose(30, first_id + 2)), (None, prose(30, first_id + 3))]
+    return [
+        *rows, rows[-1], (rows[-1][0], prose(30, first_id + 2)), (None, prose(30, first_id + 3))
+    ]
 
 
 def sha256(text: str | bytes | None) -> str:

@@ -25,7 +25,9 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, vocabulary, tokenizer
     rows = [*enumerate([*HARD_TEXTS, *noise]), *odd_rows()]
     encoded = bpe.encode(documents(spark, rows), vocabulary, block_bytes=10_000, lexicon_words=500)
     found = tuples(encoded.withColumn("bytes", bpe.decode(F.col("token_ids"), vocabulary)))
-    assert found == in_order((id_, tokenizer.encode_ordinary(text or ""), (text or "").encode()) for id_, text in rows)
+    assert found == in_order(
+        (id_, tokenizer.encode_ordinary(text or ""), (text or "").encode()) for id_, text in rows
+    )
 
 
 def test_equal_ranks_merge_from_the_left_and_a_whole_word_needs_no_merges(spark):
@@ -48,5 +50,7 @@ def test_query(spark, small_dir, tokenizer):
         ids = tokenizer.encode_ordinary(text)
         return len(ids), sha256(",".join(map(str, ids))), sha256(text)
 
-    expected = [(row["doc_id"], *digests(row["text"])) for row in input_rows(small_dir, "documents")]
+    expected = [
+        (row["doc_id"], *digests(row["text"])) for row in input_rows(small_dir, "documents")
+    ]
     assert tuples(queries.byte_bpe(spark, small_dir)) == in_order(expected)

@@ -12,7 +12,11 @@ KEY_ID = "AKIA" + "MADEUP0123456789"
 RANDOM = "Zx9" * 13 + "Q"
 
 BASE = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        12,
+    ),
     "access": ("AKIA[A-Z0-9]+", 0, 18),
     "hex": ("[0-9a-f]+", 0, 16),
 }
@@ -30,11 +34,32 @@ def strong_spans(text):
 
 def test_strong_spans_equal_plain_matching(spark):
     draw = random.Random(0)
-    bits = ["token", "API_KEY", "secret", "toKen", "=", ": ", " ", '"', "'", "abcdef01", "AKIA", "XY12Z34", "𝄞", "\n\n"]
+    bits = [
+        "token",
+        "API_KEY",
+        "secret",
+        "toKen",
+        "=",
+        ": ",
+        " ",
+        '"',
+        "'",
+        "abcdef01",
+        "AKIA",
+        "XY12Z34",
+        "𝄞",
+        "\n\n",
+    ]
     noise = ["".join(draw.choices(bits, [3] * 9 + [12, 3, 8, 1, 1], k=60)) for _ in range(400)]
-    rows = [*enumerate([*noise, "token=secret: abcdefghijklmnop", "é 0123456789abcdef" * 5000]), *odd_rows()]
+    rows = [
+        *enumerate([*noise, "token=secret: abcdefghijklmnop", "é 0123456789abcdef" * 5000]),
+        *odd_rows(),
+    ]
     rows += [rows[0], (None, noise[1])]
-    found = [(id_, [span[:3] for span in spans if not span.weak]) for id_, spans in find_secrets(documents(spark, rows)).collect()]
+    found = [
+        (id_, [span[:3] for span in spans if not span.weak])
+        for id_, spans in find_secrets(documents(spark, rows)).collect()
+    ]
     assert in_order(found) == in_order((id_, strong_spans(text)) for id_, text in rows)
 
 
@@ -54,10 +79,15 @@ def test_weak_parts_count_only_beside_a_complement_in_their_scope(spark):
             ("password", "pwd: abc123"),
             ("endpoint", "postgres://db.example.org/x"),
         ],
-        "client_id=shop token=zzzzzzzzzzzz": [("identifier", "client_id=shop"), ("assign", "token=zzzzzzzzzzzz")],
+        "client_id=shop token=zzzzzzzzzzzz": [
+            ("identifier", "client_id=shop"), ("assign", "token=zzzzzzzzzzzz")
+        ],
     }
     found = tuples(find_secrets(documents(spark, enumerate(cases))))
-    assert {text: [(span.kind, text[span.start : span.end]) for span in spans] for text, (_, spans) in zip(cases, found)} == cases
+    assert {
+        text: [(span.kind, text[span.start : span.end]) for span in spans]
+        for text, (_, spans) in zip(cases, found)
+    } == cases
 
 
 def test_an_empty_table_stays_empty(spark):

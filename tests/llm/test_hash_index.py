@@ -15,10 +15,16 @@ def brute_force(rows):
     for id_, text in rows:
         groups[text or ""].append(id_)
     keep = {text: max(set(ids) - {None}, default=None) for text, ids in groups.items()}
-    return in_order((id_, keep[text], len(ids), id_ == keep[text], sha256(text)) for text, ids in groups.items() for id_ in ids)
+    return in_order(
+        (id_, keep[text], len(ids), id_ == keep[text], sha256(text))
+        for text, ids in groups.items()
+        for id_ in ids
+    )
 
 
-@pytest.mark.parametrize("layout", [Layout(1, 5000), Layout(2, 5000, key_bits=4)], ids=["splits", "collisions"])
+@pytest.mark.parametrize(
+    "layout", [Layout(1, 5000), Layout(2, 5000, key_bits=4)], ids=["splits", "collisions"]
+)
 def test_only_equal_bytes_are_copies(spark, layout):
     texts = [*(prose(8, n % 150) for n in range(400)), *["hot"] * 200, "Hot", "hot ", "é", "é"]
     rows = [*enumerate(texts, start=-5), *odd_rows(), (None, "hot")]
@@ -30,8 +36,12 @@ def test_a_generation_shares_untouched_buckets_and_leaves_the_old_one_intact(spa
     first = first.add(documents(spark, [(n, prose(8, n)) for n in range(200)]))
     later = documents(spark, [(500, prose(8, 3)), (501, "new")])
     second = first.add(later)
-    assert tuples(first.look_up(later), "doc_id", "keep_id", "group_size") == [(500, 3, 1), (501, None, 0)]
-    assert tuples(second.look_up(later), "doc_id", "keep_id", "group_size") == [(500, 500, 2), (501, 501, 1)]
+    assert tuples(first.look_up(later), "doc_id", "keep_id", "group_size") == [
+        (500, 3, 1), (501, None, 0)
+    ]
+    assert tuples(second.look_up(later), "doc_id", "keep_id", "group_size") == [
+        (500, 500, 2), (501, 501, 1)
+    ]
     old, new = (rows_of(spark.read.parquet(index.directory)) for index in (first, second))
     assert sum(0.5 ** bucket["depth"] for bucket in new) == 2 and len(old) > 25
     assert len({bucket["depth"] for bucket in old}) > 1

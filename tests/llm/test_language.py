@@ -46,11 +46,15 @@ def test_code_lengths_are_exact_across_chunks(model, monkeypatch):
     texts = ["", "a", prose(30, 99, "abcdeo"), TRAINING[0][1], "", "中 é\x00"]
     for name, found in zip(model.trees, model.code_lengths(pa.array(texts)).T, strict=True):
         training = [text.encode() for _, text, label in TRAINING if label == name]
-        assert found == pytest.approx([plain_code_length(training, text.encode(), 4) for text in texts])
+        assert found == pytest.approx(
+            [plain_code_length(training, text.encode(), 4) for text in texts]
+        )
 
 
 def test_odd_rows_and_ties(spark, model):
-    rows = [(1, prose(20, 50, "abcde"), "oo"), (2, prose(20, 51, "opqré")), (3, "12 ?!"), *odd_rows()]
+    rows = [
+        (1, prose(20, 50, "abcde"), "oo"), (2, prose(20, 51, "opqré")), (3, "12 ?!"), *odd_rows()
+    ]
     found = tuples(language.identify(documents(spark, rows), model), "doc_id", "lang_pred", "score")
     assert found[:2] == [(1, "aa", 0.5), (2, "oo", 1.0)]
     assert found[2:6] == [(id_, "und", 0.0) for id_ in (3, 9000, 9001, 9002)]
@@ -69,14 +73,22 @@ def test_the_filter_drops_what_fits_no_language(spark, model):
 
 
 def test_query_is_accurate_on_held_out_documents(spark, medium_dir):
-    found, rows = by_key(queries.language_id(spark, medium_dir), "doc_id"), input_rows(medium_dir, "documents")
+    found, rows = by_key(queries.language_id(spark, medium_dir), "doc_id"), input_rows(
+        medium_dir, "documents"
+    )
     assert {id_: row["held_out"] for id_, row in found.items()} == {
         row["doc_id"]: zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0 for row in rows
     }
-    right = [found[row["doc_id"]]["lang_pred"] == row["lang"] for row in rows if found[row["doc_id"]]["held_out"]]
+    right = [
+        found[row["doc_id"]]["lang_pred"] == row["lang"]
+        for row in rows
+        if found[row["doc_id"]]["held_out"]
+    ]
     assert sum(right) / len(right) >= 0.98
 
 
 def test_held_out_labels_are_never_learnt(spark):
     rows = [(n, "text", "out" if zlib.crc32(str(n).encode()) % 5 == 0 else "in") for n in range(30)]
-    assert list(queries.language_model(documents(spark, [*rows, (None, "text", "out")])).trees) == ["in"]
+    assert list(
+        queries.language_model(documents(spark, [*rows, (None, "text", "out")])).trees
+    ) == ["in"]

@@ -34,7 +34,8 @@ LAYOUTS = {
     "boxed paragraphs": f"""<div>{OTHER}</div><div><h1>Title</h1><div>{ONE}</div><div>Short.</div>
         <div>{TWO}</div><div>End.</div></div><div>{OTHER}</div>""",
     "nested blocks": f"""<div>{OTHER}</div><div><h1>Title</h1><p>{ONE}</p>
-        <div><table><tr><td>Short.</table></div><blockquote>{TWO}</blockquote><ul><li>End.</ul></div>""",
+        <div><table><tr><td>Short.</table></div><blockquote>{TWO}</blockquote>
+        <ul><li>End.</ul></div>""",
     "inside a form": f"<form><div>{MENU}</div><div>{BODY}</div></form>",
     "never closed": f"<nav>{MENU}<div>{BODY}",
 }
@@ -54,7 +55,10 @@ def test_only_the_article_is_kept(layout):
         ("<p>&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
         (f"<div>{OTHER}</div><article><p>Tiny.</article>", "Tiny."),
         ("<div class=a><p>first</div><div class=b><p>other</div>", "first"),
-        ("<article><h1><a href=x>Head</a></h1><p>Body</p><p><a href=x>Link</a></article>", "Head Body Link"),
+        (
+            "<article><h1><a href=x>Head</a></h1><p>Body</p><p><a href=x>Link</a></article>",
+            "Head Body Link",
+        ),
         ("just text", "just text"),
         (MENU, ""),
         ("<p>kept<script>cut off", "kept"),
@@ -72,7 +76,9 @@ def test_hostile_pages_take_linear_time(junk):
 def test_odd_rows_and_an_empty_table(spark):
     rows = [(1, None, None), (2, "u", ""), (None, "u", "<p>a"), *[(3, "u", f"<p>{LONG}" * 900)] * 2]
     whole = (3, "u", " ".join([LONG] * 900))
-    assert tuples(extract_main_text(documents(spark, rows, PAGES))) == [(1, None, ""), (2, "u", ""), whole, whole, (None, "u", "a")]
+    assert tuples(extract_main_text(documents(spark, rows, PAGES))) == [
+        (1, None, ""), (2, "u", ""), whole, whole, (None, "u", "a")
+    ]
     assert extract_main_text(documents(spark, [], PAGES)).isEmpty()
 
 
@@ -82,5 +88,8 @@ def test_query(spark, medium_dir):
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
         return text, len(text)
 
-    expected = [(row["page_id"], row["url"], *article(row["html"])) for row in input_rows(medium_dir, "pages")]
+    expected = [
+        (row["page_id"], row["url"], *article(row["html"]))
+        for row in input_rows(medium_dir, "pages")
+    ]
     assert tuples(queries.html_main_text(spark, medium_dir)) == in_order(expected)

@@ -41,7 +41,11 @@ def assert_follows_recipe(plan, rows):
 def test_excess_cascades_and_odd_sources_sort_by_code_point(spark):
     counts = {"B": 2, "a": 30, "z": 3000, "é": 150, "￿": 60, "𝄞": 400}
     rows = [(n, prose(1 + n % 9, n), None, s) for s, count in counts.items() for n in range(count)]
-    rows += [(1, "a\xa0b\x0bc", None, ""), (2, None, None, "empty"), *((*row, None, None) for row in odd_rows())]
+    rows += [
+        (1, "a\xa0b\x0bc", None, ""),
+        (2, None, None, "empty"),
+        *((*row, None, None) for row in odd_rows()),
+    ]
     docs = documents(spark, rows)
     plan = plan_mix(docs, queries.RECIPE)
     assert_follows_recipe(rows_of(plan), [(text, source) for _, text, _, source in rows])
@@ -55,11 +59,16 @@ def test_excess_cascades_and_odd_sources_sort_by_code_point(spark):
 
 def test_named_weights_seeds_and_a_budget_that_cannot_be_spent(spark):
     docs = documents(spark, [(n, "one two", None, ("a", None, "c")[n % 3]) for n in range(300)])
-    halves = [tuples(mix_sources(docs, Recipe({"a": 3, None: 1}, 0.4, seed=seed)), "source", "doc_id") for seed in (1, 2)]
+    halves = [
+        tuples(mix_sources(docs, Recipe({"a": 3, None: 1}, 0.4, seed=seed)), "source", "doc_id")
+        for seed in (1, 2)
+    ]
     assert Counter(source for source, _ in halves[0]) == {"a": 90, None: 30}
     assert halves[0] != halves[1]
     capped = plan_mix(docs, Recipe({"a": 1, "c": 2}, budget=9, max_epochs=3))
-    assert set(tuples(capped, "source", "target", "copies")) == {("a", 600, 3), ("c", 600, 3), (None, 0, 0)}
+    assert set(tuples(capped, "source", "target", "copies")) == {
+        ("a", 600, 3), ("c", 600, 3), (None, 0, 0)
+    }
 
 
 def test_a_recipe_is_checked():
@@ -71,4 +80,6 @@ def test_a_recipe_is_checked():
 def test_query(spark, small_dir):
     plan = rows_of(queries.source_mix(spark, small_dir))
     assert all(row["taken"] == row["copies"] * row["size"] for row in plan)
-    assert_follows_recipe(plan, [(row["text"], row["source"]) for row in input_rows(small_dir, "documents")])
+    assert_follows_recipe(
+        plan, [(row["text"], row["source"]) for row in input_rows(small_dir, "documents")]
+    )

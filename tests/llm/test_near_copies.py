@@ -57,7 +57,10 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
     path = random.Random(0).sample(range(-20, 20), 40)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(100, 130)), (7000, 7000)]
     found = connected_components(frame(spark, "node bigint, other bigint", links))
-    assert dict(tuples(found)) == dict.fromkeys(range(-19, 20), -20) | dict.fromkeys([*range(101, 130), 999], 100)
+    assert (
+        dict(tuples(found)) == dict.fromkeys(range(-19, 20), -20)
+        | dict.fromkeys([*range(101, 130), 999], 100)
+    )
 
 
 def test_no_link_is_lost_in_crowded_buckets_of_borderline_texts(spark):

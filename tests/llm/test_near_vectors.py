@@ -30,7 +30,9 @@ def cloud():
     angles = np.arange(30)[:, None] * 0.15
     chain = np.eye(16)[0] * np.cos(angles) + np.eye(16)[9] * np.sin(angles)
     noisy = [base + random.normal(0, 0.18, base.shape), base[0] + random.normal(0, 0.13, (250, 16))]
-    vectors = np.vstack([base, *noisy, np.tile(base[1], (200, 1)), 1e200 * base[:5], random.permutation(chain)])
+    vectors = np.vstack(
+        [base, *noisy, np.tile(base[1], (200, 1)), 1e200 * base[:5], random.permutation(chain)]
+    )
     labels = np.zeros(len(vectors), int)
     labels[100:150] = 1
     return vectors, labels
@@ -56,7 +58,9 @@ def test_the_search_stops_at_its_target_recall(recall):
     sideways = unit_vectors(noise - (noise * vectors).sum(axis=1, keepdims=True) * vectors)
     homes = [cells[0] for cells in index.visits(0.98 * vectors + math.sqrt(1 - 0.98**2) * sideways)]
     visits = list(index.visits(vectors))
-    assert np.mean([home in cells for home, cells in zip(homes, visits)]) == pytest.approx(recall, abs=0.02)
+    assert np.mean(
+        [home in cells for home, cells in zip(homes, visits)]
+    ) == pytest.approx(recall, abs=0.02)
     assert np.mean([len(cells) for cells in visits]) < 0.15 * 16**2
 
 
@@ -72,7 +76,9 @@ def test_measured_recall(spark, cloud):
 def test_odd_vectors(spark):
     unlinkable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(id_, vector, 1) for id_, vector in enumerate(unlinkable)]
-    rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0, 0.0], 1), (23, [1.0], 1)]
+    rows += [
+        (20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0, 0.0], 1), (23, [1.0], 1)
+    ]
     alone = [(id_, 0, id_, True) for id_, _, _ in rows]
     rows += [(30, [1.0, 0.0], 1), (30, [1.0, 0.0], 1), (31, [2.0, 0.1], 1), (None, [1.0, 0.01], 1)]
     linked = [(30, 3, 30, True), (30, 3, 30, True), (31, 3, 30, False), (None, 3, 30, False)]

@@ -61,33 +61,61 @@ def test_message_passing_is_exact_on_a_chain_and_close_on_loops(skips, error):
     edges = [np.array([range(4), range(1, 5)]), np.array(skips, int)]
     exact = np.zeros((3, 5))
     for labels in map(np.array, product(range(3), repeat=5)):
-        paired = sum(table[labels[left], labels[right]].sum() for table, (left, right) in zip(couplings, edges))
+        paired = sum(
+            table[labels[left], labels[right]].sum()
+            for table, (left, right) in zip(couplings, edges)
+        )
         exact[labels, range(5)] += np.exp(scores[labels, range(5)].sum() + paired)
-    assert propagate(scores, edges, couplings)[0] == pytest.approx(exact / exact.sum(axis=0), abs=error)
+    assert propagate(scores, edges, couplings)[0] == pytest.approx(
+        exact / exact.sum(axis=0), abs=error
+    )
 
 
 def test_held_out_accuracy(tagger):
     texts, spans = annotated_examples(500, seed=1)
-    truth, found = ({(row, span) for row, some in enumerate(table) for span in some} for table in (spans, tagger.tag(pa.array(texts))))
+    truth, found = (
+        {(row, span) for row, some in enumerate(table) for span in some}
+        for table in (spans, tagger.tag(pa.array(texts)))
+    )
     assert len(truth & found) / len(found) > 0.85 and len(truth & found) / len(truth) > 0.75
 
 
 def test_skip_edges_carry_a_name_to_distant_mentions_of_its_own_document(tagger):
     text = f"Écrit: we thank Dr. Ana Okafor in Lisbon. {prose(2000, 0)}. Then Okafor left Lisbon."
-    assert tagged(tagger, text, "Then Okafor left.") == [[("name", "Ana Okafor"), ("name", "Okafor")], []]
+    assert tagged(tagger, text, "Then Okafor left.") == [
+        [("name", "Ana Okafor"), ("name", "Okafor")], []
+    ]
     chain_only = replace(tagger, couplings=tagger.couplings * np.float32([[[1]], [[0]]]))
     assert tagged(chain_only, text) == [[("name", "Ana Okafor")]]
 
 
 def test_a_tagger_learns_from_labelled_rows(spark):
     rows = [(f"Go. badge {n} and {n + 1}", [("badge", 10, 13)]) for n in range(100, 160)]
-    labelled = frame(spark, "text string, spans array<struct<kind: string, start: int, end: int>>", rows)
+    labelled = frame(
+        spark, "text string, spans array<struct<kind: string, start: int, end: int>>", rows
+    )
     assert tagged(fit_tagger(labelled, max_rows=50), "Go. badge 777 and 5") == [[("badge", "777")]]
 
 
 def test_pattern_spans_equal_plain_matching_and_the_tagger_only_adds(spark, tagger):
     draw = random.Random(0)
-    bits = ["a", "_b", "@", "x.y", ".", "1", "25", "0256", "1.2.", "+1", " ", "-", "(", "é", "4111 1111 1111 1111"]
+    bits = [
+        "a",
+        "_b",
+        "@",
+        "x.y",
+        ".",
+        "1",
+        "25",
+        "0256",
+        "1.2.",
+        "+1",
+        " ",
+        "-",
+        "(",
+        "é",
+        "4111 1111 1111 1111",
+    ]
     noise = ["".join(draw.choices(bits, k=40)) for _ in range(600)]
     letter = "Write to jo.tanaka@example.org soon. Jo Tanaka lives at 221 Elm Street now."
     rows = [*enumerate([letter, "1.2.3." + "0" * 5000 + "4", *noise]), *odd_rows()]

@@ -13,7 +13,9 @@ def test_every_stages_decisions_take_effect(spark, tmp_path, tokenizer):
     docs = documents(spark, [*clean, *copies, (102, "12 34 !?", "xx", None), *odd_rows()])
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     tokens = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
-    *stages, mixed = (spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1])
+    *stages, mixed = (
+        spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]
+    )
     assert all(table.dtypes == docs.dtypes for table in (*stages, mixed))
 
     ids = [Counter(id_ for (id_,) in tuples(table, "doc_id")) for table in (docs, *stages)]
@@ -22,7 +24,8 @@ def test_every_stages_decisions_take_effect(spark, tmp_path, tokenizer):
     taken = Counter(tuples(mixed))
     assert set(taken) <= set(tuples(stages[-1])) and max(taken.values()) == 2
     assert tuples(tokens, "doc_id", "token_ids", "decoded_sha256") == in_order(
-        (id_, tokenizer.encode_ordinary(text), sha256(text)) for id_, text in tuples(mixed, "doc_id", "text")
+        (id_, tokenizer.encode_ordinary(text), sha256(text))
+        for id_, text in tuples(mixed, "doc_id", "text")
     )
 
 

@@ -28,7 +28,9 @@ def brute_force(rows, length):
         for at in range(len(text) - length + 1):
             if id_ is not None and first[text[at : at + length]] < id_:
                 gone[at : at + length] = True
-        runs = [list(run) for removed, run in groupby(range(len(text)), gone.__getitem__) if removed]
+        runs = [
+            list(run) for removed, run in groupby(range(len(text)), gone.__getitem__) if removed
+        ]
         kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
         yield id_, len(text), [(run[0], run[-1] + 1) for run in runs], kept
 
@@ -61,7 +63,9 @@ def test_passages_go_from_all_but_their_first_document(spark):
     edges = ["A" + "q" * 20 + "r" * 29 + "B", "C" + "q" * 20 + "r" * 29 + "D", "é" * 25, "é" * 26]
     texts = [text + text, text, text[:70], text[70:], text[45:94], *edges, "z" * 70_000, "z" * 300]
     texts += [with_changes(text, 8, seed) for seed in range(5)]
-    texts += [f"{prose(3, seed)} {hot} {prose(3, -seed)}" for seed in range(10, 10 + 9 * anchors.FREQUENT)]
+    texts += [
+        f"{prose(3, seed)} {hot} {prose(3, -seed)}" for seed in range(10, 10 + 9 * anchors.FREQUENT)
+    ]
     rows = [*enumerate(texts, start=-3), *odd_rows(), (None, text), (9005, text)]
     assert tuples(remove_repeats(documents(spark, rows))) == in_order(brute_force(rows, 50))
 
@@ -80,5 +84,6 @@ def test_an_empty_table_stays_empty(spark):
 def test_query(spark, small_dir):
     rows = [(row["doc_id"], row["text"]) for row in input_rows(small_dir, "documents")]
     assert tuples(queries.suffix_array_dedup(spark, small_dir)) == in_order(
-        (id_, size, size - len(kept), len(spans), sha256(kept)) for id_, size, spans, kept in brute_force(rows, 50)
+        (id_, size, size - len(kept), len(spans), sha256(kept))
+        for id_, size, spans, kept in brute_force(rows, 50)
     )

@@ -1,8 +1,8 @@
 """Shards a corpus so that equal byte windows meet, leaving out those that occur in one document.
 
 A window's anchor is the smallest hash among the shorter grams inside it (Schleimer, Wilkerson and
-Aiken, 2003), so equal windows have the same anchor and no repeat is lost. Windows go to the shard of
-the first document that has their anchor, which keeps a copied passage in one piece. A frequent
+Aiken, 2003), so equal windows have the same anchor and no repeat is lost. Windows go to the shard
+of the first document that has their anchor, which keeps a copied passage in one piece. A frequent
 anchor is a shard of its own instead, which spreads a much-copied passage over many shards.
 
 Anchors are about a fifteenth as many as bytes, so they are shuffled as packed arrays, not as rows.
@@ -34,8 +34,8 @@ from wardlens.llm.frames import grouped_by, shuffle_partitions
 # An anchor is frequent from this many occurrences on.
 FREQUENT = 256
 
-# A segment is `windows` consecutive windows with the same anchor. Its `key` is first the low half of
-# the anchor, whose high half chose the bucket, and then its shard.
+# A segment is `windows` consecutive windows with the same anchor. Its `key` is first the low half
+# of the anchor, whose high half chose the bucket, and then its shard.
 _FIELDS = [("doc_id", "i8"), ("start", "i4"), ("windows", "u1"), ("frequent", "?")]
 _ANCHORED, _SHARDED = np.dtype([("key", "u4"), *_FIELDS]), np.dtype([("key", "i8"), *_FIELDS])
 _PACKED = "bucket bigint, segments binary"
@@ -54,14 +54,18 @@ def shared_ranges(texts: DataFrame, length: int) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(4 * shuffle_partitions(texts), size // _TEXT_PER_BUCKET)
     anchored = texts.mapInArrow(partial(_anchor, length=length, buckets=buckets), _PACKED)
-    sharded = grouped_by(anchored, "bucket").mapInArrow(partial(_assign_shards, buckets=buckets // 4), _PACKED)
+    sharded = grouped_by(anchored, "bucket").mapInArrow(
+        partial(_assign_shards, buckets=buckets // 4), _PACKED
+    )
     return grouped_by(sharded, "bucket").mapInArrow(
         partial(_join_segments, length=length),
         "doc_id bigint, ranges array<struct<shard: bigint, start: int, end: int>>",
     )
 
 
-def _anchor(batches: Iterable[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _anchor(
+    batches: Iterable[pa.RecordBatch], length: int, buckets: int
+) -> Iterator[pa.RecordBatch]:
     for rows in text_chunks(batches, _TEXT_PER_PACKET):
         data, bounds = flat_bytes(rows["text"])
         starts, anchors = _anchor_runs(data, bounds, length)
@@ -80,11 +84,17 @@ def _anchor(batches: Iterable[pa.RecordBatch], length: int, buckets: int) -> Ite
         hot = np.flatnonzero(pc.is_in(anchors, pa.array(values[counts >= FREQUENT])))
         segments["frequent"][hot] = True
         others = np.delete(hot, np.unique(anchors[hot], return_index=True)[1])
-        anchors[others] = mix(anchors[others] + segments["doc_id"][others].view("u8") * GOLDEN + segments["start"][others].astype("u8"))
+        anchors[others] = mix(
+            anchors[others] + segments["doc_id"][others].view(
+                "u8"
+            ) * GOLDEN + segments["start"][others].astype("u8")
+        )
         yield _packed(segments, (anchors >> np.uint64(32)) % np.uint64(buckets))
 
 
-def _anchor_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _anchor_runs(
+    data: np.ndarray, bounds: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The windows at which the anchor changes or a text begins, and their anchors."""
     starts, anchors, previous = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], None
     for at in range(0, len(data) - length + 1, _WINDOWS_AT_A_TIME):
@@ -115,15 +125,21 @@ def _window_anchors(data: np.ndarray, length: int) -> np.ndarray:
 def _assign_shards(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     for packets in key_groups(batches, "bucket"):
         segments = _unpacked(packets, _ANCHORED)
-        ranked = np.sort(segments["key"].astype("u8") << np.uint64(32) | np.arange(len(segments), dtype="u8"))
+        ranked = np.sort(
+            segments["key"].astype("u8") << np.uint64(32) | np.arange(len(segments), dtype="u8")
+        )
         order, starts = ranked.astype("u4"), run_starts(ranked >> np.uint64(32))
         ids, counts = segments["doc_id"][order], np.diff(starts, append=len(order))
         first = np.minimum.reduceat(ids, starts)
-        frequent = np.logical_or.reduceat(segments["frequent"][order], starts) | (counts >= FREQUENT)
+        frequent = (
+            np.logical_or.reduceat(segments["frequent"][order], starts) | (counts >= FREQUENT)
+        )
         shared = frequent | (first < np.maximum.reduceat(ids, starts))
         chosen = segments[order[np.repeat(shared, counts)]].astype(_SHARDED)
         chosen["frequent"] = np.repeat(frequent[shared], counts[shared])
-        chosen["key"] = np.where(chosen["frequent"], ~chosen["key"], np.repeat(first[shared], counts[shared]))
+        chosen["key"] = np.where(
+            chosen["frequent"], ~chosen["key"], np.repeat(first[shared], counts[shared])
+        )
         yield _packed(chosen, mix(chosen["doc_id"].astype("u8")) % np.uint64(buckets))
 
 
@@ -140,11 +156,19 @@ def _join_segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[p
         firsts = run_starts(segments["doc_id"], segments["key"], apart[order])
         starts = segments["start"].astype(np.int64)
         owners, starts, ends = merged_intervals(
-            np.repeat(firsts, np.diff(firsts, append=len(order))), starts, starts + segments["windows"] + length - 1
+            np.repeat(firsts, np.diff(firsts, append=len(order))),
+            starts,
+            starts + segments["windows"] + length - 1,
+        )
+        ids, columns = segments["doc_id"][owners], [
+            segments["key"][owners], starts.astype("i4"), ends.astype("i4")
+        ]
+        ranges, docs = pa.StructArray.from_arrays(
+            columns, ["shard", "start", "end"]
+        ), run_starts(ids)
+        yield pa.record_batch(
+            {"doc_id": ids[docs], "ranges": lists(np.append(docs, len(ids)), ranges)}
         )
-        ids, columns = segments["doc_id"][owners], [segments["key"][owners], starts.astype("i4"), ends.astype("i4")]
-        ranges, docs = pa.StructArray.from_arrays(columns, ["shard", "start", "end"]), run_starts(ids)
-        yield pa.record_batch({"doc_id": ids[docs], "ranges": lists(np.append(docs, len(ids)), ranges)})
 
 
 def _packed(segments: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
@@ -153,10 +177,14 @@ def _packed(segments: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     table = segments.view(np.uint8).reshape(len(segments), segments.itemsize).take(order, axis=0)
     starts = run_starts(buckets[order])
     packets = [table[start:stop].T.tobytes() for start, stop in pairwise([*starts, len(order)])]
-    return pa.record_batch({"bucket": buckets[order[starts]].astype("i8"), "segments": pa.array(packets, pa.binary())})
+    return pa.record_batch(
+        {"bucket": buckets[order[starts]].astype("i8"), "segments": pa.array(packets, pa.binary())}
+    )
 
 
 def _unpacked(packets: pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
     data, bounds = flat_bytes(packets["segments"])
-    table = np.hstack([data[start:stop].reshape(dtype.itemsize, -1) for start, stop in pairwise(bounds)])
+    table = np.hstack(
+        [data[start:stop].reshape(dtype.itemsize, -1) for start, stop in pairwise(bounds)]
+    )
     return np.ascontiguousarray(table.T).view(dtype).ravel()

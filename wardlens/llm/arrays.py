@@ -82,7 +82,7 @@ def lists(bounds: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
 def merged_intervals(
     owners: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each owner's intervals in order, joined where they overlap or touch. All values fit 31 bits."""
+    """Each owner's intervals in order, joined where they meet. All values must fit 31 bits."""
     low, high = np.sort(owners << 32 | starts), np.sort(owners << 32 | ends)
     gaps = low[1:] > high[:-1]
     low, high = np.append(low[:1], low[1:][gaps]), np.append(high[:-1][gaps], high[-1:])

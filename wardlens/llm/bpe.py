@@ -69,29 +69,44 @@ class Vocabulary:
         return cls({base64.b64decode(piece): int(rank) for piece, rank in entries})
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 8 << 20, lexicon_words: int = 1_000_000, lexicon_rows: int = 40_000) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    block_bytes: int = 8 << 20,
+    lexicon_words: int = 1_000_000,
+    lexicon_rows: int = 40_000,
+) -> DataFrame:
     """`doc_id` and `token_ids` for every row of `docs`, without special tokens.
 
     A null or empty text has no tokens, and texts and words of any length are encoded whole. Null
     ids and repeated rows pass through, other columns are ignored and an empty table stays empty.
     Larger blocks fold fewer words again, and take about ten times `block_bytes` of a task's memory.
-    The lexicon holds at most `lexicon_words` words of about `lexicon_rows` rows; it only saves time.
+    The lexicon holds at most `lexicon_words` words of about `lexicon_rows` rows; it only saves
+    time.
     """
     texts, share = texts_of(docs), docs.sparkSession.sparkContext.broadcast
     ranks = share(vocabulary.ranks)
     some_texts = texts.sample(lexicon_rows / max(1, lexicon_rows, texts.count()), seed=0)
+    list_words = partial(_block_words, ranks=ranks, block_bytes=block_bytes)
     common = (
-        some_texts.mapInArrow(partial(_block_words, ranks=ranks, block_bytes=block_bytes), "word binary")
+        some_texts.mapInArrow(list_words, "word binary")
         .groupBy("word")
         .count()
         .orderBy(F.desc("count"), "word")
         .limit(lexicon_words)
     )
-    pack = partial(_word_blocks, ranks=ranks, lexicon=share(_lexicon(common, vocabulary)), block_bytes=block_bytes)
+    pack = partial(
+        _word_blocks,
+        ranks=ranks,
+        lexicon=share(_lexicon(common, vocabulary)),
+        block_bytes=block_bytes,
+    )
     blocks = texts.mapInArrow(pack, _BLOCK_SCHEMA)
     word_ids = let(
         _rank_map(vocabulary),
-        lambda rank_map: F.zip_with("words", "known_ids", lambda word, known: F.coalesce(known, _word_ids(word, rank_map))),
+        lambda rank_map: F.zip_with(
+            "words", "known_ids", lambda word, known: F.coalesce(known, _word_ids(word, rank_map))
+        ),
     )
 
     def spell_out(ids: Column) -> Column:
@@ -99,7 +114,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 8 << 20,
             "docs",
             lambda doc: F.struct(
                 doc["doc_id"].alias("doc_id"),
-                F.flatten(F.transform(doc["words"], lambda word: F.get(ids, word))).alias("token_ids"),
+                F.flatten(
+                    F.transform(doc["words"], lambda word: F.get(ids, word))
+                ).alias("token_ids"),
             ),
         )
 
@@ -117,10 +134,17 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 def _lexicon(words: DataFrame, vocabulary: Vocabulary) -> pa.Table:
     """A bounded table of words with their `ids`. A row per task lets it build the rank map once."""
     parts = shuffle_partitions(words)
-    dealt = words.withColumn("part", F.pmod(F.hash("word"), F.lit(parts))).repartitionById(parts, "part")
-    ids = let(_rank_map(vocabulary), lambda rank_map: F.transform("word", lambda word: _word_ids(word, rank_map)))
+    dealt = words.withColumn(
+        "part", F.pmod(F.hash("word"), F.lit(parts))
+    ).repartitionById(parts, "part")
+    ids = let(
+        _rank_map(vocabulary),
+        lambda rank_map: F.transform("word", lambda word: _word_ids(word, rank_map)),
+    )
     folded = dealt.groupBy("part").agg(F.collect_list("word").alias("word"))
-    return folded.select(F.inline(F.arrays_zip("word", ids.alias("ids")))).toArrow().combine_chunks()
+    return (
+        folded.select(F.inline(F.arrays_zip("word", ids.alias("ids")))).toArrow().combine_chunks()
+    )
 
 
 def _literal(value: list, schema: str) -> Column:
@@ -191,7 +215,9 @@ def _word_ids(word: Column, rank_map: Column) -> Column:
     return F.when(whole.isNotNull(), F.array(whole)).otherwise(folded)
 
 
-def _block_words(batches: Iterable[pa.RecordBatch], ranks: Broadcast, block_bytes: int) -> Iterator[pa.RecordBatch]:
+def _block_words(
+    batches: Iterable[pa.RecordBatch], ranks: Broadcast, block_bytes: int
+) -> Iterator[pa.RecordBatch]:
     for block in text_chunks(batches, block_bytes):
         words, _ = _split(_phrases(block["text"])[0].dictionary, ranks)
         yield pa.record_batch({"word": words})
@@ -200,7 +226,7 @@ def _block_words(batches: Iterable[pa.RecordBatch], ranks: Broadcast, block_byte
 def _word_blocks(
     batches: Iterable[pa.RecordBatch], ranks: Broadcast, lexicon: Broadcast, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """One row per block: its distinct words, their ids if known, and each text as positions among them."""
+    """One row per block: its distinct words, their known ids, and texts as positions among them."""
     for block in text_chunks(batches, block_bytes):
         phrases, first_phrases = _phrases(block["text"])
         words, spellings = _split(phrases.dictionary, ranks)
@@ -212,7 +238,7 @@ def _word_blocks(
 
 
 def _known_ids(words: pa.Array, lexicon: pa.Table) -> pa.ListArray:
-    """Each word's ids in the lexicon, or null. Only the words, being fewer, go into a hash table."""
+    """Each word's ids in the lexicon, or null. The hash table holds the words, the fewer."""
     places = pc.index_in(lexicon["word"], words).fill_null(len(words)).to_numpy()
     entries = np.full(len(words) + 1, -1)
     entries[places] = np.arange(len(places))
@@ -235,7 +261,9 @@ def _phrases(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     begins[bounds - 1] = False
     begins[bounds] = True
     cuts = np.flatnonzero(begins)
-    phrases = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    phrases = pa.LargeStringArray.from_buffers(
+        len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
+    )
     return phrases.dictionary_encode(), np.searchsorted(cuts, bounds)
 
 

@@ -49,4 +49,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that points at a smaller one has no other link."""
     ends = edges.selectExpr("stack(2, node, true, other, false) AS (node, points)")
-    return ends.groupBy("node").agg(F.expr("any(points) AND count(*) > 1 AS open")).where("open").isEmpty()
+    return (
+        ends.groupBy("node")
+        .agg(F.expr("any(points) AND count(*) > 1 AS open"))
+        .where("open")
+        .isEmpty()
+    )

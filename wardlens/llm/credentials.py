@@ -92,7 +92,9 @@ def find_secrets(
     repeated rows get a row each, other columns are ignored and an empty table stays empty.
     """
     rules = [*rules, Rule(_BREAK, _BREAK, scope_break)]
-    matches = F.concat(*(_matches(F.col("text"), rule, number) for number, rule in enumerate(rules)))
+    matches = F.concat(
+        *(_matches(F.col("text"), rule, number) for number, rule in enumerate(rules))
+    )
     scanned = texts_of(docs).select(
         "doc_id", F.unhex(F.sha2("text", 256)).alias("text_key"), matches.alias("matches")
     )
@@ -105,7 +107,9 @@ def find_secrets(
         "doc_id",
         F.transform(
             F.coalesce("spans", F.array()),
-            lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "weak"))),
+            lambda span: F.struct(
+                *(span[name].alias(name) for name in ("kind", "start", "end", "weak"))
+            ),
         ).alias("spans"),
     )
 
@@ -133,7 +137,9 @@ def _parts(scanned: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The valid matches of each distinct text, with their offsets and the number of their scope."""
     matches = scanned.select("text_key", F.posexplode("matches")).select("text_key", "pos", "col.*")
     of_text = Window.partitionBy("text_key").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum(F.col("gap") + F.col("length")).over(of_text.partitionBy("text_key", "rule").orderBy("pos"))
+    end = F.sum(F.col("gap") + F.col("length")).over(
+        of_text.partitionBy("text_key", "rule").orderBy("pos")
+    )
     of_rule = {
         field: F.get(F.lit([getattr(rule, field) for rule in rules]), F.col("rule"))
         for field in ("kind", "role", "weak")
@@ -143,7 +149,9 @@ def _parts(scanned: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .repartition("text_key")
         .withColumns({"end": end, "start": end - F.col("length"), **of_rule})
         .where("valid")
-        .withColumn("scope", F.count_if(F.col("role") == _BREAK).over(of_text.orderBy("start", "rule")))
+        .withColumn(
+            "scope", F.count_if(F.col("role") == _BREAK).over(of_text.orderBy("start", "rule"))
+        )
         .where(F.col("role") != _BREAK)
         .select("text_key", "scope", "start", "end", "rule", "kind", "role", "weak")
     )
@@ -163,7 +171,9 @@ def _linked(parts: DataFrame, reach: int) -> DataFrame:
 
     candidates = by_stretch(parts.where("weak"), 0).alias("part")
     others = by_stretch(parts, reach).alias("other")
-    nearby = [F.col(f"part.{key}") == F.col(f"other.{key}") for key in ("text_key", "scope", "stretch")]
+    nearby = [
+        F.col(f"part.{key}") == F.col(f"other.{key}") for key in ("text_key", "scope", "stretch")
+    ]
     covers = F.expr("NOT other.weak AND other.start <= part.start AND part.end <= other.end")
     distance = F.expr("greatest(other.start - part.end, part.start - other.end)")
     complements = (F.col("part.role") == SECRET) != (F.col("other.role") == SECRET)

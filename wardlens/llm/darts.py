@@ -1,9 +1,9 @@
 """Weighted word shingles and their DartMinHash signatures (Christiani, 2020).
 
 Every shingle owns a plane of weight by rank, cut into regions into which its hash throws a Poisson
-number of darts. A document is hit by the darts that lie under its weight for that shingle. Each dart
-also hashes to a coordinate, where the signature keeps the earliest one. Two documents agree on a
-coordinate with a probability equal to their weighted Jaccard similarity.
+number of darts. A document is hit by the darts that lie under its weight for that shingle. Each
+dart also hashes to a coordinate, where the signature keeps the earliest one. Two documents agree on
+a coordinate with a probability equal to their weighted Jaccard similarity.
 """
 
 import math
@@ -37,7 +37,9 @@ def shingles(texts: pa.Array, words: int) -> WeightedSets:
 
     White space separates words. A shorter text is one shingle, and one without words has none.
     """
-    data, bounds = flat_bytes(pc.binary_join_element_wise(pc.utf8_lower(texts).cast(pa.string()), "", " "))
+    data, bounds = flat_bytes(
+        pc.binary_join_element_wise(pc.utf8_lower(texts).cast(pa.string()), "", " ")
+    )
     blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
     edges = np.flatnonzero(np.diff(blank, prepend=True))
     hashes = np.append(slice_hashes(data, edges[::2], edges[1::2]), np.zeros(words, np.uint64))
@@ -56,7 +58,9 @@ def shingles(texts: pa.Array, words: int) -> WeightedSets:
     for start, stop in pairwise(bounds_of(counts)):
         elements[start:stop].sort()
     distinct = run_starts(owners, elements)
-    return WeightedSets(len(texts), owners[distinct], elements[distinct], np.diff(distinct, append=len(elements)))
+    return WeightedSets(
+        len(texts), owners[distinct], elements[distinct], np.diff(distinct, append=len(elements))
+    )
 
 
 def signatures(sets: WeightedSets, coordinates: int, seed: int = 0) -> np.ndarray:
@@ -100,7 +104,9 @@ def similarities(sets: WeightedSets, columns_at_a_time: int = 4096) -> np.ndarra
     common = np.zeros((sets.size, sets.size))
     for first in range(0, len(holders), columns_at_a_time):
         last = min(first + columns_at_a_time, len(holders))
-        held, part = np.zeros((sets.size, last - first), np.float32), slice(bounds[first], bounds[last])
+        held, part = np.zeros((sets.size, last - first), np.float32), slice(
+            bounds[first], bounds[last]
+        )
         held[rows[part], columns[part] - first] = 1
         common += held @ held.T
     totals = np.bincount(owners, minlength=sets.size)

@@ -66,7 +66,7 @@ class Layout:
 
 @dataclass(frozen=True)
 class HashIndex:
-    """One generation of the index under `folder`; `directory` is the path of its directory table."""
+    """One generation of the index under `folder`, given by the path of its `directory` table."""
 
     folder: str
     layout: Layout
@@ -84,14 +84,15 @@ class HashIndex:
         work = work.repartitionById(1 << bits, "owner").sortWithinPartitions("owner", "key")
         generation = f"{qualified_path(spark, self.folder)}/{uuid.uuid4().hex}"
         directory = work.withColumn("text_sha256", F.sha2("text", 256)).mapInArrow(
-            partial(_run_owners, layout=self.layout, folder=f"{generation}/buckets"), DIRECTORY_SCHEMA
+            partial(_run_owners, layout=self.layout, folder=f"{generation}/buckets"),
+            DIRECTORY_SCHEMA,
         )
         with transient_shuffles(spark):
             write_parquet(directory, f"{generation}/directory")
         return replace(self, directory=f"{generation}/directory")
 
     def look_up(self, docs: DataFrame) -> DataFrame:
-        """`doc_id`, `text_sha256`, `keep_id` and `group_size` per row; size 0 for an unknown text."""
+        """`doc_id`, `text_sha256`, `keep_id` and `group_size` per row; 0 for an unknown text."""
         entries = self._directory_table(docs).repartition(shuffle_partitions(docs)).mapInArrow(
             _read_entries, "key bigint, text_sha256 string, keep_id bigint, group_size bigint"
         )
@@ -100,7 +101,9 @@ class HashIndex:
         )
         # The planner sizes the entries by the small directory, and would broadcast them.
         found = probes.join(entries.hint("merge"), ["key", "text_sha256"], "left")
-        return found.select("doc_id", "text_sha256", "keep_id", "group_size").fillna({"group_size": 0})
+        return found.select(
+            "doc_id", "text_sha256", "keep_id", "group_size"
+        ).fillna({"group_size": 0})
 
     def _directory_table(self, docs: DataFrame) -> DataFrame:
         paths = [self.directory] if self.directory else []
@@ -111,12 +114,16 @@ def exact_copies(docs: DataFrame, layout: Layout | None = None) -> DataFrame:
     """`doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256` for every row of `docs`.
 
     Texts are equal when all their bytes are, and of equal texts the largest id stays. A null text
-    equals the empty one. A null id loses to any other. Repeated rows count towards the group and get
-    the same answer. Other columns are ignored and an empty table stays empty.
+    equals the empty one. A null id loses to any other. Repeated rows count towards the group and
+    get the same answer. Other columns are ignored and an empty table stays empty.
     """
-    index = HashIndex(scratch_folder(docs.sparkSession, "hash-index"), layout or Layout.fitting(docs))
+    index = HashIndex(
+        scratch_folder(docs.sparkSession, "hash-index"), layout or Layout.fitting(docs)
+    )
     found = index.add(docs).look_up(docs)
-    return found.selectExpr("doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256")
+    return found.selectExpr(
+        "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256"
+    )
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
@@ -126,7 +133,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 
 @dataclass(eq=False)
 class _Bucket:
-    """The keys that start with `prefix`, of `depth` bits: in `chains`, or else in the file `path`."""
+    """The keys that start with the `depth` bits of `prefix`: in `chains`, or else at `path`."""
 
     depth: int
     prefix: int
@@ -184,7 +191,11 @@ class _Directory:
     def insert(self, entry: dict) -> None:
         bucket = self._open(entry["key"])
         bucket.insert(entry)
-        while bucket.size > self.layout.bucket_bytes and len(bucket.chains) > 1 and bucket.depth < _MAX_DEPTH:
+        while (
+            bucket.size > self.layout.bucket_bytes
+            and len(bucket.chains) > 1
+            and bucket.depth < _MAX_DEPTH
+        ):
             bucket = self._split(bucket, entry["key"])
 
     def close(self) -> list[_Bucket]:
@@ -219,12 +230,18 @@ def _combine_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in text_chunks(batches, 16 << 20):
         groups = pa.table(batch).group_by(["key", "text"], use_threads=False)
         totals = groups.aggregate([("doc_id", "max"), ([], "count_all")])
-        yield from totals.rename_columns({"doc_id_max": "keep_id", "count_all": "group_size"}).to_batches()
+        yield from totals.rename_columns(
+            {"doc_id_max": "keep_id", "count_all": "group_size"}
+        ).to_batches()
 
 
-def _run_owners(batches: Iterable[pa.RecordBatch], layout: Layout, folder: str) -> Iterator[pa.RecordBatch]:
+def _run_owners(
+    batches: Iterable[pa.RecordBatch], layout: Layout, folder: str
+) -> Iterator[pa.RecordBatch]:
     rows = (row for chunk in text_chunks(batches, 1 << 20) for row in chunk.to_pylist())
-    schema = pa.schema({"owner": pa.int32(), "depth": pa.int32(), "prefix": pa.int64(), "path": pa.string()})
+    schema = pa.schema(
+        {"owner": pa.int32(), "depth": pa.int32(), "prefix": pa.int64(), "path": pa.string()}
+    )
     for owner, owned in groupby(rows, itemgetter("owner")):
         directory = _Directory(layout, f"{folder}/{owner}")
         for row in owned:
@@ -250,4 +267,6 @@ def _read_bucket(uri: str, columns: list[str] | None = None) -> pa.Table:
 def _read_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path in batch["path"].drop_null().to_pylist():
-            yield from _read_bucket(path, ["key", "text_sha256", "keep_id", "group_size"]).to_batches()
+            yield from _read_bucket(
+                path, ["key", "text_sha256", "keep_id", "group_size"]
+            ).to_batches()

@@ -26,21 +26,29 @@ _FURNITURE = _names(
     " template video"
 )
 # An opening tag ends the innermost open element if that is one of these.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Words in a class, id or role that mark what surrounds an article.
 _FURNITURE_WORDS = _names(
     "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs"
     " comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer"
-    " discussion disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter notice"
-    " pager pagination popup promo promotion recommended related replies reply respond share"
+    " discussion disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter"
+    " notice pager pagination popup promo promotion recommended related replies reply respond share"
     " sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
 )
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)
     | <(?P<raw>script|style|title|textarea|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
-    | <(?P<slash>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?
+    | <(?P<slash>/?)(?P<name>[a-z][^\s/>]*+)
+      (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?
     | <[!?][^>]*+>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -139,11 +147,21 @@ class _Reader:
             self._pop()
         for element in self.elements:
             # What holds the title and most of the text wraps the article, whatever it is called.
-            wraps = element.has_title and 2 * element.size > self.stack[0].size and element.name != "header"
+            wraps = (
+                element.has_title
+                and 2 * element.size > self.stack[0].size
+                and element.name != "header"
+            )
             element.furniture = element.parent.furniture or element.furniture and not wraps
             # Wrappers inside an article only style it, so they do not set its lines apart.
-            lays_out = element.has_blocks and element.name not in _PROSE and element.parent.box.name != "article"
-            element.box = element if lays_out or element.name in ("article", "main") else element.parent.box
+            lays_out = (
+                element.has_blocks
+                and element.name not in _PROSE
+                and element.parent.box.name != "article"
+            )
+            element.box = (
+                element if lays_out or element.name in ("article", "main") else element.parent.box
+            )
         lines = []
         for block in self.blocks:
             parts = [(text, element) for text, element in block if not element.furniture]

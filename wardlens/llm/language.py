@@ -91,7 +91,9 @@ class LanguageModel:
         bits = np.zeros((len(texts), len(self.trees)))
         for start in range(0, len(data), _CHUNK_BYTES):
             grams = pc.dictionary_encode(_grams(data, bounds, start, self.order))
-            distinct, indices = grams.dictionary.to_numpy(), grams.indices.to_numpy().astype(np.intp)
+            distinct, indices = (
+                grams.dictionary.to_numpy(), grams.indices.to_numpy().astype(np.intp)
+            )
             ascending, costs = np.argsort(distinct), np.empty(len(distinct))
             within = np.clip(bounds - start, 0, len(grams))
             present = np.flatnonzero(np.diff(within))
@@ -136,7 +138,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     is any text under a model without languages. A tie goes to the first language. Null ids and
     repeated rows pass through, other columns are ignored and an empty table stays empty.
     """
-    return texts_of(docs).select("doc_id", _verdict(docs, model).alias("it")).select("doc_id", "it.*")
+    return (
+        texts_of(docs).select("doc_id", _verdict(docs, model).alias("it")).select("doc_id", "it.*")
+    )
 
 
 def keep_identified(
@@ -178,7 +182,9 @@ def _judge(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
         best[judged] = bits[judged].argmin(axis=1)
         score[judged] = 1 / np.exp2(fewest[judged, None] - bits[judged]).sum(axis=1)
         rate[judged] = fewest[judged] / np.diff(flat_bytes(texts)[1])[judged]
-    columns = [pa.array([*model.trees, UNDETERMINED]).take(best), score, pa.array(rate, mask=~judged)]
+    columns = [
+        pa.array([*model.trees, UNDETERMINED]).take(best), score, pa.array(rate, mask=~judged)
+    ]
     return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])
 
 

@@ -55,7 +55,9 @@ def main_text(page: str, window: int = 3, surge: int = 80) -> str:
     return " ".join(line.text for line in _article(runs, [line for line in lines if line]))
 
 
-def _extract(batches: Iterable[pa.RecordBatch], window: int, surge: int) -> Iterator[pa.RecordBatch]:
+def _extract(
+    batches: Iterable[pa.RecordBatch], window: int, surge: int
+) -> Iterator[pa.RecordBatch]:
     for batch in text_chunks(batches, 4 << 20):
         texts = [main_text(page, window, surge) for page in batch["text"].to_pylist()]
         yield batch.set_column(2, "text", pa.array(texts, pa.string()))
@@ -79,7 +81,9 @@ def _length(line: Line | None) -> int:
 
 
 def _is_menu(line: Line) -> bool:
-    return 3 * line.unlinked < len(line.text) and not (line.block.in_article and _is_paragraph(line))
+    return (
+        3 * line.unlinked < len(line.text) and not (line.block.in_article and _is_paragraph(line))
+    )
 
 
 def _is_paragraph(line: Line) -> bool:
@@ -125,4 +129,7 @@ def _alike(one: Element, other: Element) -> bool:
     """Whether two boxes are the same, or siblings that the page marks as being of one kind."""
     same_style = (one.name, one.classes) == (other.name, other.classes)
     marked = bool(one.classes) or one.in_article or one.name == "section"
-    return one is other or (one.parent is other.parent and same_style and marked and one.name != "article")
+    return (
+        one is other
+        or (one.parent is other.parent and same_style and marked and one.name != "article")
+    )

@@ -27,7 +27,8 @@ class Recipe:
     """What a mix should hold.
 
     `weights` maps sources to weights, with 0 for those it lacks, or is a sequence that is dealt to
-    the sources in code point order, repeating, null last. `budget` is a multiple of the corpus size.
+    the sources in code point order, repeating, null last. `budget` is a multiple of the corpus
+    size.
     """
 
     weights: Mapping[str | None, float] | Sequence[float] = (1,)
@@ -135,7 +136,9 @@ def _last_draws(sizes: DataFrame, missing: DataFrame) -> DataFrame:
     split = _counted_down(_with_source(bins, missing)).where("missing > 0 AND missing <= size")
     split = stored(split.selectExpr("source", "draw AS split_bin", "missing"), "bins")
     within = _with_source(sizes, split).where(bin_start == F.col("split_bin"))
-    draws = within.groupBy("source", "split_bin", "missing", "draw").agg(F.sum("size").alias("size"))
+    draws = within.groupBy("source", "split_bin", "missing", "draw").agg(
+        F.sum("size").alias("size")
+    )
     taken = F.expr("if(size <= 2 * missing, draw, try_subtract(split_bin, 1))")
     return _counted_down(draws).groupBy("source").agg(F.max(taken).alias("last_draw"))
 
@@ -143,4 +146,6 @@ def _last_draws(sizes: DataFrame, missing: DataFrame) -> DataFrame:
 def _counted_down(table: DataFrame) -> DataFrame:
     """Lower `missing` by the `size` of the source's earlier draws."""
     earlier = Window.partitionBy("source").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
-    return table.withColumn("missing", F.col("missing") - F.sum("size").over(earlier) + F.col("size"))
+    return table.withColumn(
+        "missing", F.col("missing") - F.sum("size").over(earlier) + F.col("size")
+    )

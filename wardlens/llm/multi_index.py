@@ -1,8 +1,9 @@
 """The inverted multi-index (Babenko and Lempitsky, 2012).
 
 Each half of a unit vector has its own codebook, and a pair of codewords is a cell. A search visits
-cells in order of distance with the multi-sequence algorithm, until they are `slack` farther than the
-nearest. The slack is the least that reaches a target recall for neighbours right at the threshold.
+cells in order of distance with the multi-sequence algorithm, until they are `slack` farther than
+the nearest. The slack is the least that reaches a target recall for neighbours right at the
+threshold.
 """
 
 import heapq
@@ -25,10 +26,14 @@ class MultiIndex:
     slack: float = 0.0
 
     @classmethod
-    def fit(cls, sample: np.ndarray, codewords: int, threshold: float, recall: float, seed: int) -> "MultiIndex":
+    def fit(
+        cls, sample: np.ndarray, codewords: int, threshold: float, recall: float, seed: int
+    ) -> "MultiIndex":
         """Fit the codebooks and the slack to a sample of unit vectors."""
         random = np.random.default_rng(seed)
-        index = cls(tuple(_codebook(half, codewords, random) for half in np.array_split(sample, 2, axis=1)))
+        index = cls(
+            tuple(_codebook(half, codewords, random) for half in np.array_split(sample, 2, axis=1))
+        )
         detours = [
             index._detours(*_threshold_pairs(sample, threshold, random))
             for _ in range(0, _CALIBRATION_PAIRS, _ROWS_AT_A_TIME)
@@ -64,7 +69,9 @@ class MultiIndex:
         return sum(own[np.arange(len(own)), other.argmin(axis=1)] for own, other in halves)
 
 
-def multi_sequence(first: list[float], second: list[float], limit: float) -> Iterator[tuple[int, int]]:
+def multi_sequence(
+    first: list[float], second: list[float], limit: float
+) -> Iterator[tuple[int, int]]:
     """Index pairs of two ascending lists in ascending order of their sums, up to `limit`."""
     frontier, taken = [(first[0] + second[0], 0, 0)], [0] * len(first)
     while frontier and frontier[0][0] <= limit:
@@ -100,7 +107,9 @@ def _codebook(points: np.ndarray, size: int, random: np.random.Generator) -> np.
     return codebook
 
 
-def _threshold_pairs(sample: np.ndarray, threshold: float, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+def _threshold_pairs(
+    sample: np.ndarray, threshold: float, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
     """Sampled vectors, and each turned towards another until their cosine is the threshold."""
     queries, towards = sample[random.integers(len(sample), size=(2, _ROWS_AT_A_TIME))]
     towards = towards + random.normal(scale=1e-6, size=towards.shape)

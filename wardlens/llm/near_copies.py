@@ -16,7 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm import darts
-from wardlens.llm.arrays import GOLDEN, bounds_of, key_groups, lists, mix, regrouped, spanning_links, text_chunks
+from wardlens.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    key_groups,
+    lists,
+    mix,
+    regrouped,
+    spanning_links,
+    text_chunks,
+)
 from wardlens.llm.components import connected_components
 from wardlens.llm.frames import grouped_by, kept_rows, stored, texts_of
 
@@ -51,20 +60,19 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     """
     texts = texts_of(docs).withColumn("text_sha256", F.sha2("text", 256))
     signed = texts.mapInArrow(
-        partial(_sign, similarity=similarity), "doc_id bigint, text_sha256 string, buckets array<bigint>"
+        partial(_sign, similarity=similarity),
+        "doc_id bigint, text_sha256 string, buckets array<bigint>",
     )
     signed = stored(signed, "signatures")
     nodes = signed.groupBy("text_sha256", "buckets").agg(F.min("doc_id").alias("node"))
     members = stored(_shared_buckets(nodes), "buckets")
-    wanted = members.select(F.col("node").alias("doc_id")).distinct().hint("shuffle_hash")
-    candidates = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(
-        F.col("doc_id").alias("node"), "text", F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES)).alias("bytes")
-    )
-    candidates = stored(candidates, "candidates")
+    candidates = stored(_candidate_texts(texts, members), "candidates")
 
     def links(tiles: DataFrame) -> DataFrame:
         filled = grouped_by(tiles.distinct().join(candidates.drop("bytes"), "node"), "tile")
-        return filled.mapInArrow(partial(_verify, similarity=similarity), "node bigint, other bigint")
+        return filled.mapInArrow(
+            partial(_verify, similarity=similarity), "node bigint, other bigint"
+        )
 
     sized = members.join(candidates.groupBy("node").agg(F.sum("bytes").alias("bytes")), "node")
     classes = connected_components(links(_leader_tiles(sized, similarity)))
@@ -88,10 +96,19 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """`bucket`, `node` and `leader` for the buckets that hold several texts."""
     members = nodes.where("node IS NOT NULL").select("node", F.explode("buckets").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+    leaders = members.groupBy("bucket").agg(
+        F.min("node").alias("leader"), F.max("node").alias("last")
+    )
     return members.join(leaders.where("leader < last").drop("last"), "bucket")
 
 
+def _candidate_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """`node`, `text` and its weight in `bytes` for the texts that share a bucket."""
+    wanted = members.select("node").distinct().hint("shuffle_hash")
+    found = texts.selectExpr("doc_id AS node", "text").join(wanted, "node", "left_semi").distinct()
+    return found.withColumn("bytes", F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES)))
+
+
 def _part_count(size: Column, similarity: Similarity) -> Column:
     return F.ceil(F.sum(size) / similarity.tile_bytes)
 
@@ -143,7 +160,8 @@ def _sign(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator
 def _verify(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     def forests() -> Iterator[pa.RecordBatch]:
         for tile in key_groups(batches, "tile"):
-            close = darts.similarities(darts.shingles(tile["text"], similarity.words)) >= similarity.threshold
+            shingles = darts.shingles(tile["text"], similarity.words)
+            close = darts.similarities(shingles) >= similarity.threshold
             yield spanning_links(*np.nonzero(close), tile["node"].to_numpy())
 
     return regrouped(forests())

@@ -42,7 +42,7 @@ class Search:
 
 
 def near_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
-    """`vec_id`, `n_links`, `component_id` and `kept` for every row (`vec_id`, `embedding`, `label`).
+    """`vec_id`, `n_links`, `component_id` and `kept` for each `embedding` with its `label`.
 
     Only vectors of the same length and the same non-null label are compared. One that is null,
     empty or zero, or has a null or non-finite component, links with nothing. A component is named
@@ -80,9 +80,15 @@ def measure_recall(embeddings: DataFrame, search: Search = Search(), every: int
     asking = queries.select("content").join(nodes, "content")
     residents = nodes.selectExpr("node", "space AS cell", "true AS resides", "false AS visits")
     visitors = asking.selectExpr("node", "space AS cell", "false AS resides", "true AS visits")
-    found = _compare(_tiles(residents.union(visitors.distinct()), search), nodes, search, one_way=False)
+    found = _compare(
+        _tiles(residents.union(visitors.distinct()), search), nodes, search, one_way=False
+    )
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-    truth = asking.join(counts, "node", "left").agg(F.expr("sum(copies - 1 + coalesce(links, 0))")).first()[0]
+    truth = (
+        asking.join(counts, "node", "left")
+        .agg(F.expr("sum(copies - 1 + coalesce(links, 0))"))
+        .first()[0]
+    )
     linked = near_vectors(embeddings, search).where(F.col("vec_id") % every == 0)
     return linked.agg(F.sum("n_links")).first()[0] / truth if truth else 1.0
 
@@ -90,15 +96,22 @@ def measure_recall(embeddings: DataFrame, search: Search = Search(), every: int
 def _keyed(embeddings: DataFrame) -> DataFrame:
     """The rows with a digest of their label and vector, which is null where they cannot link."""
     content = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))
-    return embeddings.select("vec_id", "label", "embedding", F.when(F.expr(_LINKABLE), content).alias("content"))
+    return embeddings.select(
+        "vec_id", "label", "embedding", F.when(F.expr(_LINKABLE), content).alias("content")
+    )
 
 
 def _nodes(rows: DataFrame) -> DataFrame:
     """A numbered row per distinct vector. Vectors are compared within a `space`."""
-    distinct = rows.where(_LINKABLE).groupBy("content", F.xxhash64("label", F.size("embedding")).alias("space"), "embedding")
+    distinct = rows.where(_LINKABLE).groupBy(
+        "content", F.xxhash64("label", F.size("embedding")).alias("space"), "embedding"
+    )
     merged = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     # Sorting first makes the numbers the same in every attempt of a task.
-    return stored(merged.sortWithinPartitions("content").withColumn("node", F.monotonically_increasing_id()), "vectors")
+    return stored(
+        merged.sortWithinPartitions("content").withColumn("node", F.monotonically_increasing_id()),
+        "vectors",
+    )
 
 
 def _visits(nodes: DataFrame, search: Search) -> DataFrame:
@@ -109,9 +122,13 @@ def _visits(nodes: DataFrame, search: Search) -> DataFrame:
     codewords = math.ceil(math.sqrt((1 + nodes.count()) / search.cell_rows))
     index = MultiIndex.fit(commonest, codewords, search.threshold, search.recall, search.seed)
     traverse = partial(_traverse, index=nodes.sparkSession.sparkContext.broadcast(index))
-    routes = nodes.select("node", "space", "embedding").mapInArrow(traverse, "node bigint, space bigint, cells array<bigint>")
+    routes = nodes.select("node", "space", "embedding").mapInArrow(
+        traverse, "node bigint, space bigint, cells array<bigint>"
+    )
     steps = stored(routes, "cells").select("node", "space", F.posexplode("cells"))
-    return steps.selectExpr("node", "xxhash64(space, col) AS cell", "pos = 0 AS resides", "true AS visits")
+    return steps.selectExpr(
+        "node", "xxhash64(space, col) AS cell", "pos = 0 AS resides", "true AS visits"
+    )
 
 
 def _tiles(visits: DataFrame, search: Search) -> DataFrame:
@@ -126,17 +143,34 @@ def _tiles(visits: DataFrame, search: Search) -> DataFrame:
     def every_part(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    grids = visits.groupBy("cell").agg(parts("visits").alias("height"), parts("resides").alias("width"))
+    grids = visits.groupBy("cell").agg(
+        parts("visits").alias("height"), parts("resides").alias("width")
+    )
     placed = visits.join(grids.where("height > 0 AND width > 0"), "cell")
-    visitors = placed.where("visits").select("node", "cell", own_part("height").alias("row"), every_part("width").alias("column"), F.lit(False).alias("resides"))
-    residents = placed.where("resides").select("node", "cell", every_part("height").alias("row"), own_part("width").alias("column"), "resides")
-    return visitors.union(residents).select("node", "resides", F.xxhash64("cell", "row", "column").alias("tile"))
+    visitors = placed.where("visits").select(
+        "node",
+        "cell",
+        own_part("height").alias("row"),
+        every_part("width").alias("column"),
+        F.lit(False).alias("resides"),
+    )
+    residents = placed.where("resides").select(
+        "node",
+        "cell",
+        every_part("height").alias("row"),
+        own_part("width").alias("column"),
+        "resides",
+    )
+    return visitors.union(residents).select(
+        "node", "resides", F.xxhash64("cell", "row", "column").alias("tile")
+    )
 
 
 def _compare(tiles: DataFrame, nodes: DataFrame, search: Search, one_way: bool = True) -> DataFrame:
     filled = tiles.join(nodes.select("node", "copies", "embedding"), "node")
     return grouped_by(filled, "tile").mapInArrow(
-        partial(_verify, threshold=search.threshold, one_way=one_way), "node bigint, other bigint, links bigint"
+        partial(_verify, threshold=search.threshold, one_way=one_way),
+        "node bigint, other bigint, links bigint",
     )
 
 
@@ -155,15 +189,24 @@ def _traverse(batches: Iterable[pa.RecordBatch], index: Broadcast) -> Iterator[p
             yield batch.select(["node", "space"]).take(rows).append_column("cells", cells)
 
 
-def _verify(batches: Iterable[pa.RecordBatch], threshold: float, one_way: bool) -> Iterator[pa.RecordBatch]:
+def _verify(
+    batches: Iterable[pa.RecordBatch], threshold: float, one_way: bool
+) -> Iterator[pa.RecordBatch]:
     """Rows that credit a node with `links`, and rows of a spanning forest that name an `other`.
 
     Going `one_way`, a pair counts when its smaller node is the visitor, and credits both ends.
     """
+    counts = np.less if one_way else np.not_equal
 
     def credit(nodes: np.ndarray, links: np.ndarray) -> pa.RecordBatch:
         linked = np.flatnonzero(links)
-        return pa.record_batch({"node": nodes[linked], "other": pa.nulls(len(linked), pa.int64()), "links": links[linked]})
+        return pa.record_batch(
+            {
+                "node": nodes[linked],
+                "other": pa.nulls(len(linked), pa.int64()),
+                "links": links[linked],
+            }
+        )
 
     def findings() -> Iterator[pa.RecordBatch]:
         for tile in key_groups(batches, "tile"):
@@ -172,7 +215,7 @@ def _verify(batches: Iterable[pa.RecordBatch], threshold: float, one_way: bool)
             resides = tile["resides"].to_numpy(zero_copy_only=False)
             visitors, residents = np.flatnonzero(~resides), np.flatnonzero(resides)
             linked = vectors[visitors] @ vectors[residents].T >= threshold
-            linked &= (np.less if one_way else np.not_equal).outer(nodes[visitors], nodes[residents])
+            linked &= counts.outer(nodes[visitors], nodes[residents])
             if not linked.any():
                 continue
             yield credit(nodes[visitors], linked @ copies[residents])

@@ -87,13 +87,21 @@ def _entity(draw: random.Random) -> list[list[tuple[str, str | None]]]:
     }
     before, slot, after = _SLOT.split(draw.choice(TEMPLATES))
     mentions = [[(draw.choice((family, name)), "name")] for _ in range(draw.choice((0, 1, 2)))]
-    return [[(before, None), fillings[slot], (after, None)], *(mentions if slot != "address" else [])]
+    return [
+        [(before, None), fillings[slot], (after, None)], *(mentions if slot != "address" else [])
+    ]
 
 
 def _filler(draw: random.Random) -> str:
-    words = [draw.choice(COMMON_WORDS) if draw.random() < 0.5 else _word(draw) for _ in range(draw.randrange(6))]
+    words = [
+        draw.choice(COMMON_WORDS) if draw.random() < 0.5 else _word(draw)
+        for _ in range(draw.randrange(6))
+    ]
     return " ".join(word.title() if draw.random() < 0.15 else word for word in words)
 
 
 def _word(draw: random.Random) -> str:
-    return "".join(draw.choice(string.ascii_lowercase) + draw.choice("aeiou") for _ in range(draw.randint(3, 4)))
+    return "".join(
+        draw.choice(string.ascii_lowercase) + draw.choice("aeiou")
+        for _ in range(draw.randint(3, 4))
+    )

@@ -29,13 +29,15 @@ def held_out() -> Column:
 
 
 def language_model(docs: DataFrame) -> language.LanguageModel:
-    """The model of the labelled documents that are not held out; those without an id are left out."""
+    """The model of the labelled documents that have an id and are not held out."""
     return language.fit(docs.where(~held_out()))
 
 
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's `token_ids`, with digests of them and of the bytes that they decode to."""
-    vocabulary = bpe.Vocabulary.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    vocabulary = bpe.Vocabulary.read(
+        os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    )
     ids = F.col("token_ids")
     return bpe.encode(docs, vocabulary).select(
         "doc_id",
@@ -95,7 +97,11 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict the language of every document, having learnt from four fifths of the labels."""
     docs = read_table(spark, sf_dir, "documents")
     return language.identify(docs, language_model(docs)).select(
-        "doc_id", held_out().eqNullSafe(True).alias("held_out"), "lang_pred", "score", "bits_per_byte"
+        "doc_id",
+        held_out().eqNullSafe(True).alias("held_out"),
+        "lang_pred",
+        "score",
+        "bits_per_byte",
     )
 
 
@@ -118,7 +124,9 @@ def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        items = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        items = F.transform(
+            spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
+        )
         return F.array_join(items, ",")
 
     return found.select(

@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.anchors import shared_ranges
-from wardlens.llm.arrays import bounds_of, flat_bytes, lists, merged_intervals, run_starts, text_chunks
+from wardlens.llm.arrays import (
+    bounds_of,
+    flat_bytes,
+    lists,
+    merged_intervals,
+    run_starts,
+    text_chunks,
+)
 from wardlens.llm.frames import grouped_by, stored, texts_of
 from wardlens.llm.spill import Tape, Workspace
 from wardlens.llm.suffix_sort import SHARED_BITS, SHARED_MASK, sorted_suffixes
@@ -25,7 +32,8 @@ _SPANS = "array<struct<start: bigint, end: bigint>>"
 _PIECE = np.dtype([("piece", "V32"), ("first_id", "i8"), ("start", "i8")])
 
 _CUT = """transform(ranges, it -> named_struct(
-    'shard', it.shard, 'start', it.start, 'text', substring(text, it.start + 1, it.end - it.start)))"""
+    'shard', it.shard, 'start', it.start,
+    'text', substring(text, it.start + 1, it.end - it.start)))"""
 
 # Small shards are sorted together, up to about this size.
 _BATCH_BYTES = 1 << 20
@@ -35,9 +43,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, space: Workspace | None =
     """`doc_id`, `n_bytes`, the maximal `removed` byte spans and the `kept` bytes for every row.
 
     A byte goes if it lies in `length` bytes of UTF-8 that a document with a smaller id also holds,
-    so `kept` may end inside a character. A null text is empty, and any text is read whole. Rows with
-    the same id remove nothing from each other, and one with a null id neither loses nor removes
-    anything. Other columns are ignored and an empty table stays empty.
+    so `kept` may end inside a character. A null text is empty, and any text is read whole. Rows
+    with the same id remove nothing from each other, and one with a null id neither loses nor
+    removes anything. Other columns are ignored and an empty table stays empty.
 
     A shard too large for memory spills to the shared folder, provided that it is a mounted one.
     Otherwise `space` has to name a folder for it.
@@ -71,19 +79,22 @@ def _shared_workspace(docs: DataFrame) -> Workspace:
 
 
 def _repeated_spans(pieces: DataFrame, length: int, space: Workspace) -> DataFrame:
-    """What each piece loses: all if an earlier document has the same piece, else what sorting finds."""
+    """What each piece loses: all if an earlier document has it too, else what sorting finds."""
     distinct = pieces.groupBy("shard", "piece", "text").agg(F.min("doc_id").alias("first_id"))
     verdicts = grouped_by(distinct, "shard").mapInArrow(
         partial(_sort_shards, length=length, space=space),
         f"piece binary, first_id bigint, found {_SPANS}",
     )
     spans = F.expr(
-        """if(doc_id > first_id,
-              array(named_struct('start', bigint(start), 'end', bigint(start + size))),
-              transform(found, it -> named_struct('start', start + it.start, 'end', start + it.end)))"""
+        """transform(if(doc_id > first_id, array(struct(0L AS start, bigint(size) AS end)), found),
+                     it -> struct(start + it.start AS start, start + it.end AS end))"""
     )
     placed = pieces.select("doc_id", "row_key", "piece", "start", F.length("text").alias("size"))
-    return placed.join(verdicts, "piece").where("doc_id > first_id OR size(found) > 0").select("row_key", spans.alias("spans"))
+    return (
+        placed.join(verdicts, "piece")
+        .where("doc_id > first_id OR size(found) > 0")
+        .select("row_key", spans.alias("spans"))
+    )
 
 
 class _Shards:
@@ -100,8 +111,12 @@ class _Shards:
         pieces = np.empty(len(rows), _PIECE)
         pieces["piece"] = flat_bytes(rows["piece"])[0].view("V32")
         pieces["first_id"], pieces["start"] = rows["first_id"], bounds[:-1] + len(self.text.values)
-        owners = np.stack([np.arange(len(rows)) + len(self.pieces.values), np.full(len(rows), -1)], 1)
-        counts = np.stack([np.diff(bounds) - self.length + 1, np.full(len(rows), self.length - 1)], 1)
+        owners = np.stack(
+            [np.arange(len(rows)) + len(self.pieces.values), np.full(len(rows), -1)], 1
+        )
+        counts = np.stack(
+            [np.diff(bounds) - self.length + 1, np.full(len(rows), self.length - 1)], 1
+        )
         self.owner.append(np.repeat(owners.astype(np.int32), counts.ravel()))
         self.text.append(data)
         self.pieces.append(pieces)
@@ -120,21 +135,25 @@ class _Shards:
             some = pieces[first : first + count]
             names = pa.array(some["piece"].tolist(), pa.binary())
             found = _span_lists(owners, begins - starts[owners], ends - starts[owners], count)
-            yield pa.record_batch({"piece": names, "first_id": some["first_id"].copy(), "found": found})
+            yield pa.record_batch(
+                {"piece": names, "first_id": some["first_id"].copy(), "found": found}
+            )
             first += count
 
     def _repeated_windows(self) -> np.ndarray:
         suffixes = sorted_suffixes(self.text.values, self.space, self.length)
 
         def windows() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-            """In suffix order: each window's position, its id and the number of its set of equals."""
+            """In suffix order: each window's position, its id and its set of equals."""
             sets = np.zeros(1, np.int64)
             for part in self.space.blocks(len(suffixes)):
                 sets = sets[-1] + np.cumsum(suffixes[part] & SHARED_MASK < self.length)
                 positions = suffixes[part] >> SHARED_BITS
                 owners = self.owner.values[positions]
                 if len(whole := np.flatnonzero(owners >= 0)):
-                    yield positions[whole], self.pieces.values["first_id"][owners[whole]], sets[whole]
+                    yield (
+                        positions[whole], self.pieces.values["first_id"][owners[whole]], sets[whole]
+                    )
 
         smallest = self.space.zeros(len(suffixes) + 1, np.int64)
         smallest[:] = np.iinfo(np.int64).max
@@ -146,7 +165,9 @@ class _Shards:
         return repeated
 
 
-def _sort_shards(batches: Iterable[pa.RecordBatch], length: int, space: Workspace) -> Iterator[pa.RecordBatch]:
+def _sort_shards(
+    batches: Iterable[pa.RecordBatch], length: int, space: Workspace
+) -> Iterator[pa.RecordBatch]:
     shards, last = _Shards(length, space), None
     for rows in text_chunks(batches, _BATCH_BYTES):
         keys = rows["shard"].to_numpy()
@@ -176,10 +197,14 @@ def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spans.field("end").to_numpy(),
         )
         edges = np.stack([starts + bounds[owners], ends + bounds[owners]], 1).ravel()
-        stays = np.repeat(np.arange(len(edges) + 1) % 2 == 0, np.diff(edges, prepend=0, append=len(data)))
+        stays = np.repeat(
+            np.arange(len(edges) + 1) % 2 == 0, np.diff(edges, prepend=0, append=len(data))
+        )
         lost = bounds_of(ends - starts)[np.searchsorted(owners, np.arange(len(rows) + 1))]
         kept = pa.Array.from_buffers(
-            pa.large_binary(), len(rows), [None, pa.py_buffer(bounds - lost), pa.py_buffer(data[stays])]
+            pa.large_binary(),
+            len(rows),
+            [None, pa.py_buffer(bounds - lost), pa.py_buffer(data[stays])],
         )
         yield pa.record_batch(
             {
@@ -191,6 +216,8 @@ def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _span_lists(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: int) -> pa.ListArray:
+def _span_lists(
+    owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: int
+) -> pa.ListArray:
     spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
     return lists(np.searchsorted(owners, np.arange(rows + 1)), spans)

@@ -62,9 +62,16 @@ class Graph:
         text = {offset: nearby(words, offset) for offset in _WORD_OFFSETS}
         look = {offset: nearby(looks, offset) for offset in _SHAPE_OFFSETS}
         shape = shapes[at].astype(np.uint64)
-        pairs = [text[-2] * GOLDEN + text[-1], text[-1] * GOLDEN + look[-1], text[1] * GOLDEN + look[0]]
+        pairs = [
+            text[-2] * GOLDEN + text[-1], text[-1] * GOLDEN + look[-1], text[1] * GOLDEN + look[0]
+        ]
         columns = [shape, *text.values(), *look.values(), *pairs]
-        features = np.stack([column * GOLDEN + shape + np.uint64(4 * number) for number, column in enumerate(columns)])
+        features = np.stack(
+            [
+                column * GOLDEN + shape + np.uint64(4 * number)
+                for number, column in enumerate(columns)
+            ]
+        )
 
         spaced = (stops[at[:-1]] + 1 == starts[at[1:]]) & (marks[at[:-1]] == ord(" "))
         chain = np.flatnonzero(spaced & (np.diff(owners[at]) == 0))
@@ -78,7 +85,9 @@ class Graph:
     def common_features(self, texts: int) -> np.ndarray:
         """The features that occur in at least so many `texts`."""
         own = np.split(self.features, run_starts(self.owners), axis=1)
-        features, counts = np.unique(np.concatenate([np.unique(part) for part in own]), return_counts=True)
+        features, counts = np.unique(
+            np.concatenate([np.unique(part) for part in own]), return_counts=True
+        )
         return features[counts >= texts]
 
     def code_points(self, owners: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -92,8 +101,8 @@ class Graph:
 class SkipChainCrf:
     """Log-potentials by label, where label 0 is no entity and the others are the `kinds`.
 
-    `weights` has a column per feature and a last one of zeros; `couplings` has the chain's matrix and
-    the skip edges'.
+    `weights` has a column per feature and a last one of zeros; `couplings` has the chain's matrix
+    and the skip edges'.
     """
 
     kinds: tuple[str, ...]
@@ -102,17 +111,32 @@ class SkipChainCrf:
     couplings: np.ndarray
 
     @classmethod
-    def fit(cls, texts: Sequence[str], spans: Sequence[Sequence[Span]], steps: int = 100, penalty: float = 1.0) -> "SkipChainCrf":
+    def fit(
+        cls,
+        texts: Sequence[str],
+        spans: Sequence[Sequence[Span]],
+        steps: int = 100,
+        penalty: float = 1.0,
+    ) -> "SkipChainCrf":
         """Maximise the L1-penalised likelihood of annotated texts with AdaGrad."""
         graph = Graph.of(pa.array(texts, pa.string()))
         kinds = tuple(sorted({kind for found in spans for kind, _, _ in found}))
         labels = [
-            next((1 + kinds.index(kind) for kind, start, end in spans[owner] if start <= at < end), 0)
-            for owner, at in zip(graph.owners.tolist(), graph.code_points(graph.owners, graph.starts).tolist())
+            next(
+                (1 + kinds.index(kind) for kind, start, end in spans[owner] if start <= at < end), 0
+            )
+            for owner, at in zip(
+                graph.owners.tolist(), graph.code_points(graph.owners, graph.starts).tolist()
+            )
         ]
         truth = np.eye(1 + len(kinds), dtype=np.float32)[:, labels]
         features, size = graph.common_features(_LEAST_TEXTS), len(truth)
-        model = cls(kinds, features, np.zeros((size, len(features) + 1), np.float32), np.zeros((2, size, size), np.float32))
+        model = cls(
+            kinds,
+            features,
+            np.zeros((size, len(features) + 1), np.float32),
+            np.zeros((2, size, size), np.float32),
+        )
         columns = model._columns(graph)
         observed = np.stack([truth[:, left] @ truth[:, right].T for left, right in graph.edges])
         # Only differing labels are scored, so that repetition alone never makes an entity.
@@ -121,8 +145,13 @@ class SkipChainCrf:
         history = [np.full(part.shape, 1e-2) for part in parameters]
         for _ in range(steps):
             beliefs, expected = model._propagate(columns, graph.edges)
-            errors = [np.bincount(columns.ravel(), np.tile(row, len(columns)), len(features) + 1) for row in truth - beliefs]
-            for part, past, gradient in zip(parameters, history, (np.stack(errors)[:, :-1], (observed - expected) * differing)):
+            errors = [
+                np.bincount(columns.ravel(), np.tile(row, len(columns)), len(features) + 1)
+                for row in truth - beliefs
+            ]
+            for part, past, gradient in zip(
+                parameters, history, (np.stack(errors)[:, :-1], (observed - expected) * differing)
+            ):
                 past += gradient**2
                 rate = _LEARNING_RATE / np.sqrt(past)
                 part += rate * gradient
@@ -143,23 +172,38 @@ class SkipChainCrf:
             left, right = graph.edges[0]
             continues = np.zeros(len(labels) + 1, bool)
             continues[right] = labels[left] == labels[right]
-            firsts, lasts = np.flatnonzero((labels > 0) & ~continues[:-1]), np.flatnonzero((labels > 0) & ~continues[1:])
+            firsts, lasts = np.flatnonzero((labels > 0) & ~continues[:-1]), np.flatnonzero(
+                (labels > 0) & ~continues[1:]
+            )
             owners = graph.owners[firsts]
-            starts, ends = graph.code_points(owners, graph.starts[firsts]), graph.code_points(owners, graph.stops[lasts])
-            for owner, label, start, end in np.stack([owners, labels[firsts], starts, ends], 1).tolist():
+            starts, ends = graph.code_points(owners, graph.starts[firsts]), graph.code_points(
+                owners, graph.stops[lasts]
+            )
+            for owner, label, start, end in np.stack(
+                [owners, labels[firsts], starts, ends], 1
+            ).tolist():
                 spans[owner].append((self.kinds[label - 1], start, end))
         return spans
 
     def _columns(self, graph: Graph) -> np.ndarray:
         found = pc.index_in(graph.features.ravel(), pa.array(self.features))
-        return found.fill_null(len(self.features)).to_numpy().astype(np.intp).reshape(graph.features.shape)
-
-    def _propagate(self, columns: np.ndarray, edges: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        return (
+            found.fill_null(len(self.features))
+            .to_numpy()
+            .astype(np.intp)
+            .reshape(graph.features.shape)
+        )
+
+    def _propagate(
+        self, columns: np.ndarray, edges: Sequence[np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
         scores = np.stack([weights[columns].sum(axis=0) for weights in self.weights])
         return propagate(scores, edges, self.couplings)
 
 
-def propagate(scores: np.ndarray, edges: Sequence[np.ndarray], couplings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def propagate(
+    scores: np.ndarray, edges: Sequence[np.ndarray], couplings: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Sum-product message passing on log-potentials, with one coupling matrix per set of edges.
 
     Returns the marginals of the nodes, and for each set the sum of its edges' pair marginals.
@@ -194,17 +238,25 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 def _tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The byte ranges of the runs of letters and digits, none crossing the end of a text."""
-    inside = (data >= 0x80) | (data - np.uint8(ord("0")) < 10) | ((data | np.uint8(0x20)) - np.uint8(ord("a")) < 26)
+    inside = (
+        (data >= 0x80)
+        | (data - np.uint8(ord("0")) < 10)
+        | ((data | np.uint8(0x20)) - np.uint8(ord("a")) < 26)
+    )
     # In UTF-8 these two bytes lead the Latin-1 signs and general punctuation.
     for lead, width in ((0xC2, 2), (0xE2, 3)):
-        inside[(np.flatnonzero(data == lead)[:, None] + np.arange(width)).clip(max=len(data) - 1)] = False
+        inside[
+            (np.flatnonzero(data == lead)[:, None] + np.arange(width)).clip(max=len(data) - 1)
+        ] = False
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[bounds] = False
     return np.flatnonzero(inside > joined[:-1]), np.flatnonzero(inside > joined[1:]) + 1
 
 
-def _shapes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, marks: np.ndarray) -> np.ndarray:
+def _shapes(
+    data: np.ndarray, starts: np.ndarray, stops: np.ndarray, marks: np.ndarray
+) -> np.ndarray:
     first = data[starts]
     shapes = (first - np.uint8(ord("A")) < 26) * np.uint8(_CAPITAL)
     shapes[first <= ord("9")] = _NUMBER

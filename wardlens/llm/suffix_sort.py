@@ -1,10 +1,11 @@
 """The suffix array of one shard by external induced sorting (Bingmann, Fischer and Osipov, 2013).
 
 A suffix is *small* if it sorts before the suffix after it, else *large*, and a *valley* if it is
-small after a large one. From sorted valleys, a forward sweep induces the order of the large suffixes
-and a backward sweep that of the small ones: each suffix that leaves a priority queue pushes the one
-before it. The valleys are sorted by the same sweeps and by recursion on the names of the stretches
-between them. Sweeps move whole blocks of tuples, and all that is larger than a block can lie on disk.
+small after a large one. From sorted valleys, a forward sweep induces the order of the large
+suffixes and a backward sweep that of the small ones: each suffix that leaves a priority queue
+pushes the one before it. The valleys are sorted by the same sweeps and by recursion on the names of
+the stretches between them. Sweeps move whole blocks of tuples, and all that is larger than a block
+can lie on disk.
 """
 
 from collections.abc import Iterator
@@ -103,7 +104,7 @@ class _Level:
         return names, by_name.values, np.array(sorted(cuts | {name + 1}))
 
     def _stretches_differ(self, numbers: np.ndarray) -> np.ndarray:
-        """Whether each numbered stretch differs from the one before. The text's last always does."""
+        """Whether each numbered stretch differs from the one before. The last of all does."""
         starts = self.valleys[numbers]
         lengths = self.valleys.take(numbers + 1, mode="clip") - starts
         differ = (lengths[1:] != lengths[:-1]) | (lengths[1:] == 0)
@@ -112,11 +113,15 @@ class _Level:
         differ[alike] = self.shared_prefix(starts[alike], starts[alike + 1], whole) < whole
         return differ
 
-    def shared_prefix(self, left: np.ndarray, right: np.ndarray, most: np.ndarray | int) -> np.ndarray:
+    def shared_prefix(
+        self, left: np.ndarray, right: np.ndarray, most: np.ndarray | int
+    ) -> np.ndarray:
         """How many symbols, up to `most`, the suffixes at `left` and `right` start with alike."""
         shared = np.minimum(most, len(self.text) - np.maximum(left, right))
         step = 8 // self.text.itemsize
-        words = np.ndarray(max(0, len(self.text) - step + 1), np.uint64, self.text, strides=self.text.strides)
+        words = np.ndarray(
+            max(0, len(self.text) - step + 1), np.uint64, self.text, strides=self.text.strides
+        )
         done = np.zeros(len(left), np.int64)
         for view, width in ((words, step), (self.text, 1)):
             active = np.flatnonzero(done + width <= shared)
@@ -168,7 +173,7 @@ class _Sweep:
         self.since = np.full(len(level.firsts), -1)
 
     def run(self, seeds: PriorityQueue) -> list[tuple[int, np.ndarray]]:
-        """Each group with its tuples in sweep order. Only the backward sweep lists its seeds too."""
+        """Each group with its tuples in sweep order. The backward sweep lists its seeds too."""
         level, size, result = self.level, 0, []
         output = level.space.zeros(len(level.text), np.int64)
         with self.queue as queue:
@@ -195,7 +200,9 @@ class _Sweep:
                 tuples = source.pop(group)
                 if self.limit and source is seeds:
                     first = tuples[:1] >> SHARED_BITS
-                    shared = 0 if last is None else self.level.shared_prefix(last, first, self.limit)
+                    shared = (
+                        0 if last is None else self.level.shared_prefix(last, first, self.limit)
+                    )
                     tuples[:1] = first << SHARED_BITS | shared
                 last = tuples[-1:] >> SHARED_BITS
                 yield tuples
@@ -234,8 +241,11 @@ class _Sweep:
         for group, chosen in self.level.by_group(before):
             run = before[chosen] << SHARED_BITS
             if self.limit:
-                # Two suffixes share one symbol more than the least that passed between their successors.
-                least = np.minimum.reduceat(shared, np.append(0, inducing[chosen] + 1)).astype(np.int64)
+                # Two suffixes share one symbol more than the least that passed between their
+                # successors.
+                least = np.minimum.reduceat(
+                    shared, np.append(0, inducing[chosen] + 1)
+                ).astype(np.int64)
                 least[0], self.since[group] = min(least[0], since[group]), least[-1]
                 run |= np.minimum(least[:-1] + 1, self.limit)
             if group != current or self.level.single[group]:
@@ -260,7 +270,7 @@ def _order_by_ancestors(keys: np.ndarray, parent: np.ndarray) -> np.ndarray:
 
 
 def _turned(tuples: np.ndarray, part: slice) -> np.ndarray:
-    """A part of the tuples in reverse order, each with the prefix it shares with its new neighbour."""
+    """A part of the tuples in reverse order, with the prefixes shared in that order."""
     backward = tuples[::-1]
     turned = backward[part] & ~SHARED_MASK
     shared = backward[max(0, part.start - 1) : part.stop - 1] & SHARED_MASK
