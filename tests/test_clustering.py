@@ -11,15 +11,16 @@ from wardlens.models import kmeans, profiles
 from wardlens.models.features import Z_SCORES, standardize
 from wardlens.models.kmeans import Fit
 from wardlens.models.point_cloud import PointCloud
+from wardlens.models.silhouette import silhouettes
 from wardlens.plans import checks, modelling, modelling_sql, star_schema_sql
 
 OCCUPANCY, SUPPLY = profiles.OCCUPANCY, profiles.SUPPLY
 
 
-def cloud_of(spark, points, partitions=3, **options):
+def cloud_of(spark, points, partitions=3):
     rows = [(f"{i:05d}", *map(float, point)) for i, point in enumerate(points)]
     table = frame(spark, f"codigo string, {OCCUPANCY} double, y double", rows)
-    return PointCloud(table.repartition(partitions), [OCCUPANCY, "y"], "codigo", **options)
+    return PointCloud(table.repartition(partitions), [OCCUPANCY, "y"], "codigo")
 
 
 def in_code_order(rows, *columns):
@@ -123,7 +124,7 @@ def test_planted_groups_are_found_whatever_the_partitioning(spark):
     # The first group is one point repeated, and holds a third of all rows.
     points = np.array(centres)[planted] + rng.normal(0, 0.3, (3000, 2)) * (planted > 0)[:, None]
     runs = [
-        rows_of(profiles.silhouette_table(cloud_of(spark, points, partitions, max_landmarks=64)))
+        rows_of(profiles.silhouette_table(cloud_of(spark, points, partitions)))
         for partitions in (1, 7)
     ]
     labels = in_code_order(runs[0], "cluster")
@@ -135,7 +136,7 @@ def test_planted_groups_are_found_whatever_the_partitioning(spark):
 
 def test_the_sweep_reports_each_groupings_own_inertia_and_silhouette(spark):
     points = np.random.default_rng(4).lognormal(0, 1, (1500, 2))
-    cloud = cloud_of(spark, points, max_landmarks=128)
+    cloud = cloud_of(spark, points)
     groupings = kmeans.fit_kmeans(cloud, profiles.SWEEP_FITS)
     for row, grouping in zip(rows_of(profiles.sweep_table(cloud)), groupings, strict=True):
         labels = brute_force.distances(points, grouping.centres).argmin(axis=1)
@@ -145,6 +146,37 @@ def test_the_sweep_reports_each_groupings_own_inertia_and_silhouette(spark):
         assert row["silhueta"] == pytest.approx(exact, abs=0.005)
 
 
+def test_a_large_cloud_of_mostly_repeats_is_grouped_and_scored_within_the_proven_error(spark):
+    rng = np.random.default_rng(5)
+    distinct = rng.lognormal(0, 0.8, (2500, 2))
+    copy_of = np.concatenate([np.arange(2500), np.zeros(8000, int), rng.integers(0, 50, 13_500)])
+    points, weights = distinct[copy_of], np.bincount(copy_of)
+    cloud = cloud_of(spark, points)
+    (grouping,) = kmeans.fit_kmeans(cloud, [profiles.PROFILE_FIT])
+    assert cloud.count_distinct() == 2500 and grouping.groups.sizes.sum() == 24_000
+    assert grouping.groups.inertia <= 1.02 * brute_force.best_inertia(points, 4, 10)
+
+    own = brute_force.distances(distinct, grouping.centres).argmin(axis=1)[:, None] == np.arange(4)
+    summed, sizes = brute_force.distances(distinct, distinct) @ (
+        own * weights[:, None]
+    ), weights @ own
+    inside, outside = summed[own] / (own @ sizes - 1), np.where(
+        own, np.inf, summed / sizes
+    ).min(axis=1)
+    exact = ((outside - inside) / np.maximum(inside, outside))[copy_of]
+    for max_error in (0.02, 0.0001):
+        (scores,) = silhouettes(cloud, [grouping], max_error)
+        found = in_code_order(rows_of(cloud.table.withColumn("score", scores.column)), "score")
+        assert np.abs(found - exact).mean() - 1e-6 <= scores.error_bound <= max_error
+
+
+def test_a_grouping_that_does_not_settle_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
+    monkeypatch.setattr(kmeans, "_seed_centres", lambda *_: [np.array([(0.0, 0.0), (1.0, 0.0)])])
+    with pytest.raises(RuntimeError, match="has not settled"):
+        kmeans.fit_kmeans(cloud_of(spark, [(x, 0) for x in range(100)]), [Fit(2, 1)])
+
+
 def test_few_distinct_points_get_a_group_each(spark):
     cloud = cloud_of(spark, [(0, 0), (0, 0), (1, 1), (5, 5)])
     scores = profiles.silhouette_table(cloud)
@@ -165,7 +197,7 @@ def test_fixed_start_keeps_slice_numbers_and_sends_ties_to_the_lowest(spark):
 
 
 def test_an_empty_group_is_restarted(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "_seed_centres", lambda *_: np.array([(0.0, 0.0), (99.0, 99.0)]))
+    monkeypatch.setattr(kmeans, "_seed_centres", lambda *_: [np.array([(0.0, 0.0), (99.0, 99.0)])])
     cloud = cloud_of(spark, [(0, 0), (0, 1), (8, 8), (8, 9)])
     (grouping,) = kmeans.fit_kmeans(cloud, [Fit(2, 1)])
     assert list(grouping.groups.sizes) == [2, 2] and grouping.groups.inertia == pytest.approx(1)

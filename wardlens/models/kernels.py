@@ -3,6 +3,7 @@
 import math
 import sys
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,21 @@ TIE_MARGIN = 1e-13
 # Points handled at a time, which keeps a block of distances to a few megabytes.
 _BLOCK_ROWS = 2048
 
+# Points within this squared distance of a centre cannot be told from it, and are never drawn.
+_SAME_POINT = 100 * TIE_MARGIN
 
-def squared_distances(
-    points: np.ndarray, centres: np.ndarray, plus: np.ndarray | float = 0.0
-) -> np.ndarray:
-    """A matrix with a row per point and a column per centre, each column raised by `plus`."""
+
+class Draw(NamedTuple):
+    """A request for points far from `centres`. Each `stream` has its own random numbers."""
+
+    centres: np.ndarray
+    stream: tuple[int, ...]
+
+
+def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """A matrix with a row per point and a column per centre."""
     left = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))])
-    right = np.vstack([-2 * centres.T, np.ones(len(centres)), (centres**2).sum(axis=1) + plus])
+    right = np.vstack([-2 * centres.T, np.ones(len(centres)), (centres**2).sum(axis=1)])
     distances = left @ right
     return np.maximum(distances, 0, out=distances)
 
@@ -36,6 +45,37 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return scores.argmin(axis=1)
 
 
+def race(
+    draws: Sequence[Draw], trials: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Reduce a partition to each draw's inertia and to the first point of each of its trials.
+
+    A point arrives after an exponential time whose rate is its squared distance to the nearest
+    centre, so the first of all is drawn with just that weight. Times come from the hash of the
+    point's key in the last column, which makes them independent of the partitioning.
+    """
+    streams = (np.random.SeedSequence(draw.stream) for draw in draws)
+    salts = [stream.generate_state(trials, np.uint64)[:, None] | np.uint64(1) for stream in streams]
+    inertias = np.zeros(len(draws))
+    times = np.full((len(draws), trials), np.inf)
+    winners = np.zeros((*times.shape, draws[0].centres.shape[1]))
+    for batch in batches:
+        *coordinates, hashes = (column.to_numpy() for column in batch.columns)
+        points = np.stack(coordinates)
+        for number, (draw, salt) in enumerate(zip(draws, salts)):
+            gaps = [((points - centre[:, None]) ** 2).sum(axis=0) for centre in draw.centres]
+            rates = np.min(gaps, axis=0) if gaps else np.ones(len(hashes))
+            inertias[number] += rates.sum()
+            waits = -np.log((hashes.view(np.uint64) * salt + 1.0) / 2.0**64)
+            arrivals = np.where(rates > _SAME_POINT, waits / np.maximum(rates, _SAME_POINT), np.inf)
+            sooner = arrivals.min(axis=1) < times[number]
+            times[number, sooner] = arrivals.min(axis=1)[sooner]
+            winners[number, sooner] = points.T[arrivals.argmin(axis=1)[sooner]]
+    columns = [np.arange(times.size), inertias.repeat(trials), times.ravel()]
+    drawn = pa.array(list(winners.reshape(times.size, -1)))
+    yield pa.record_batch([*columns, drawn], ["trial", "inertia", "time", "point"])
+
+
 def sum_cells(
     grids: Sequence[Sequence[np.ndarray]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -48,7 +88,7 @@ def sum_cells(
     totals = [np.zeros((width, math.prod(shape))) for shape in shapes]
     centre_sets = {id(centres): centres for grid in grids for centres in grid}
     for batch in batches:
-        for points in _blocks(batch.columns):
+        for points in _blocks(batch.columns[:-1]):
             moments = np.vstack([np.ones(len(points)), (points**2).sum(axis=1), points.T])
             labels = {name: nearest(points, centres) for name, centres in centre_sets.items()}
             for grid, shape, total in zip(grids, shapes, totals):
@@ -69,24 +109,30 @@ def silhouettes(
     groups: pa.Array,
     *coordinates: pa.Array,
 ) -> pa.Array:
-    """Each point's silhouette, with its distances to the others taken cell by cell.
+    """Each point's silhouette `estimate`, and the greatest `error` that it can have.
 
-    `members[cell, group]` counts a cell's points. To second order, only a cell's spread across the
-    line of sight lengthens the mean distance to it, which is all of its variance but one dimension.
+    `members[cell, group]` counts a cell's points. The mean distance to a cell is at least that to
+    its centroid, and at most the root of that square plus the variance. To second order only the
+    spread across the line of sight counts, which is all of the variance but one dimension.
     """
-    spread = variances * (1 - 1 / centroids.shape[1])
+    shares = (0, 1 - 1 / centroids.shape[1], 1)
+    squares = (squared_distances(points, centroids) for points in _blocks(coordinates, 256))
+    summed = np.hstack(
+        [[np.sqrt(block + share * variances) @ members for share in shares] for block in squares]
+    )
     sizes = members.sum(axis=0)
-    squares = (squared_distances(points, centroids, spread) for points in _blocks(coordinates))
-    summed = np.vstack([np.sqrt(block, out=block) @ members for block in squares])
     own = groups.to_numpy()[:, None] == np.arange(len(sizes))
     peers = own @ sizes - 1
-    inside = summed[own] / np.maximum(peers, 1)
-    outside = np.where(own | (sizes == 0), np.inf, summed / np.maximum(sizes, 1)).min(axis=1)
+    inside = summed[:, own] / np.maximum(peers, 1)
+    # The shortest distances inside meet the longest outside, which gives the highest silhouette.
+    outside = np.where(own | (sizes == 0), np.inf, summed[::-1] / np.maximum(sizes, 1)).min(axis=2)
     larger = np.maximum(inside, outside)
     defined = (peers > 0) & (larger > 0)
-    return pa.array(np.divide(outside - inside, larger, out=np.zeros(len(own)), where=defined))
+    high, estimate, low = np.divide(outside - inside, larger, out=0 * larger, where=defined)
+    error = np.maximum(high - estimate, estimate - low)
+    return pa.StructArray.from_arrays([estimate, error], ["estimate", "error"])
 
 
-def _blocks(columns: Sequence[pa.Array]) -> list[np.ndarray]:
+def _blocks(columns: Sequence[pa.Array], rows: int = _BLOCK_ROWS) -> list[np.ndarray]:
     points = np.column_stack([column.to_numpy() for column in columns])
-    return np.split(points, range(_BLOCK_ROWS, len(points), _BLOCK_ROWS))
+    return np.split(points, range(rows, len(points), rows))

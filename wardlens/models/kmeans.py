@@ -1,13 +1,9 @@
 """K-means over a distributed point cloud, with many starts for the price of one.
 
 A model run needs 85 starts. MLlib would fit them one after another, with a Spark job for every
-iteration of every start. Here they share their passes over the data, in the manner of k-means||
-(Bahmani et al., "Scalable K-Means++", 2012):
-
-1. One pass condenses all points into a few hundred weighted cells.
-2. Each start is seeded from those cells.
-3. One pass scores every start on all points.
-4. The best start for each k takes Lloyd steps on all points until its groups have settled.
+iteration of every start. Here all starts advance together, and every step is one pass over all
+points: a pass per centre for greedy k-means++ seeding, then a pass per Lloyd step until each start
+has settled.
 """
 
 from collections.abc import Sequence
@@ -16,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from wardlens.models.kernels import nearest, squared_distances
+from wardlens.models.kernels import Draw
 from wardlens.models.point_cloud import Cells, PointCloud
 from wardlens.runtime import cached
 
@@ -26,7 +22,7 @@ MAX_ITERATIONS = 300
 UNSETTLED_SHARE = 0.01
 
 # Candidates that greedy k-means++ tries for each new centre.
-_SEEDING_TRIALS = 4
+_SEEDING_TRIALS = 3
 
 
 class Fit(NamedTuple):
@@ -59,19 +55,13 @@ def fit_kmeans(cloud: PointCloud, fits: Sequence[Fit]) -> list[Grouping]:
 
     No group is empty; with fewer distinct points than `k`, each gets a group of its own.
     """
-    if not len(cloud.landmarks):
-        nothing = Cells(np.empty((0, 1), int), np.empty(0), cloud.landmarks, np.empty(0))
-        return [Grouping(cloud.landmarks, nothing) for _ in fits]
     with cached(cloud.points):
-        (summary,) = cloud.cells([[cloud.landmarks]])
-        starts = [
-            _seed_centres(summary, fit.k, np.random.default_rng([cloud.seed, fit.k, start]))
-            for fit in fits
-            for start in range(fit.starts)
-        ]
-        scored = map(Grouping, starts, cloud.cells([[centres] for centres in starts]))
-        best = [min(islice(scored, fit.starts), key=_badness) for fit in fits]
-        return _settle(cloud, best)
+        starts = _seed_centres(cloud, fits)
+        if not len(starts[0]):
+            nothing = Cells(np.empty((0, 1), int), np.empty(0), starts[0], np.empty(0))
+            return [Grouping(starts[0], nothing) for _ in fits]
+        settled = iter(_settle(cloud, starts))
+    return [_in_fixed_order(min(islice(settled, fit.starts), key=_inertia)) for fit in fits]
 
 
 def lloyd(
@@ -93,68 +83,65 @@ def lloyd(
     return centres, iterations
 
 
-def _badness(grouping: Grouping) -> tuple[int, float]:
+def _inertia(grouping: Grouping) -> float:
     # Single precision hides summation noise, so that equally good starts tie and the first wins.
-    return grouping.empty_groups, np.float32(grouping.groups.inertia)
+    return np.float32(grouping.groups.inertia)
 
 
-def _settle(cloud: PointCloud, groupings: Sequence[Grouping]) -> list[Grouping]:
+def _seed_centres(cloud: PointCloud, fits: Sequence[Fit]) -> list[np.ndarray]:
+    """Greedy k-means++ for every start.
+
+    A pass tells which of a start's candidate centres lowers its inertia most, and already draws
+    the candidates that would follow each of them.
+    """
+    starts = [(fit.k, number) for fit in fits for number in range(fit.starts)]
+    seeded = [np.empty((0, len(cloud.columns)))] * len(starts)
+    options = {start: [centres] for start, centres in enumerate(seeded)}
+    while options:
+        draws = [
+            Draw(centres, (*starts[start], len(centres)))
+            for start, tried in options.items()
+            for centres in tried
+        ]
+        results, following = iter(cloud.draw(draws, _SEEDING_TRIALS)), {}
+        for start, tried in options.items():
+            inertias, candidates = zip(*islice(results, len(tried)))
+            best = np.argmin(np.float32(inertias))
+            seeded[start] = tried[best]
+            if len(tried[best]) < starts[start][0] and len(candidates[best]):
+                following[start] = [np.vstack([tried[best], point]) for point in candidates[best]]
+        options = following
+    return seeded
+
+
+def _settle(cloud: PointCloud, starts: Sequence[np.ndarray]) -> list[Grouping]:
     """Take Lloyd steps, sharing each pass, until a further step would move almost no point."""
-    groupings = list(groupings)
-    unsettled = list(range(len(groupings)))
+    groupings = list(map(Grouping, starts, cloud.cells([[centres] for centres in starts])))
+    unsettled = dict(enumerate(groupings))
     for _ in range(MAX_ITERATIONS):
-        steps = dict(zip(unsettled, _lloyd_steps(cloud, [groupings[i] for i in unsettled])))
-        for i, (following, moved_share) in steps.items():
+        steps = {i: [old.centres, _next_centres(cloud, old)] for i, old in unsettled.items()}
+        for (i, (_, centres)), flows in zip(steps.items(), cloud.cells(list(steps.values()))):
+            moved_share = np.average(np.not_equal(*flows.labels.T), weights=flows.sizes)
             if moved_share < UNSETTLED_SHARE and not groupings[i].empty_groups:
-                unsettled.remove(i)
+                del unsettled[i]
             else:
-                groupings[i] = following
+                groupings[i] = unsettled[i] = Grouping(centres, flows.by_last_label())
         if not unsettled:
-            break
-    return groupings
-
+            return groupings
+    raise RuntimeError(f"k-means has not settled after {MAX_ITERATIONS} steps")
 
-def _lloyd_steps(cloud: PointCloud, groupings: Sequence[Grouping]) -> list[tuple[Grouping, float]]:
-    """One step for each grouping, with the share of the points that change group in it."""
-    proposals = [_next_centres(grouping, cloud.landmarks) for grouping in groupings]
-    old_by_new = [[old.centres, new] for old, new in zip(groupings, proposals)]
-    results = cloud.cells([[centres] for centres in proposals] + old_by_new)
-    groups, transitions = results[: len(proposals)], results[len(proposals) :]
-    moved = (np.average(np.not_equal(*flow.labels.T), weights=flow.sizes) for flow in transitions)
-    return list(zip(map(Grouping, proposals, groups), moved))
 
-
-def _next_centres(grouping: Grouping, landmarks: np.ndarray) -> np.ndarray:
-    """The group means. An empty group restarts on the remotest landmark, which is a real point."""
-    centres = grouping.means()
-    for number in np.setdiff1d(np.arange(len(centres)), grouping.groups.labels):
-        centres[number] = landmarks[squared_distances(landmarks, centres).min(axis=1).argmax()]
+def _next_centres(cloud: PointCloud, grouping: Grouping) -> np.ndarray:
+    """The group means. An empty group restarts on a point that is drawn like a seed."""
+    centres = grouping.groups.centroids
+    for number in np.setdiff1d(np.arange(len(grouping.centres)), grouping.groups.labels):
+        ((_, drawn),) = cloud.draw([Draw(centres, (number,))], 1)
+        centres = np.vstack([centres[:number], drawn, centres[number:]])
     return centres
 
 
-def _seed_centres(summary: Cells, k: int, random: np.random.Generator) -> np.ndarray:
-    """One start: greedy k-means++ on the weighted cells, iterated until it converges on them."""
-    points, weights = summary.centroids, summary.sizes
-    if len(points) <= k:
-        return _in_fixed_order(points)
-    centres = points[random.choice(len(points), 1, p=weights / weights.sum())]
-    while len(centres) < k:
-        gaps = squared_distances(points, centres).min(axis=1)
-        pull = weights * gaps + np.finfo(float).tiny
-        trials = points[random.choice(len(points), _SEEDING_TRIALS, p=pull / pull.sum())]
-        remaining = weights @ np.minimum(squared_distances(points, trials), gaps[:, None])
-        centres = np.vstack([centres, trials[remaining.argmin()]])
-    labels = None
-    for _ in range(MAX_ITERATIONS):
-        previous, labels = labels, nearest(points, centres)
-        if np.array_equal(previous, labels):
-            break
-        members = (labels == np.arange(k)[:, None]) * weights
-        sizes = members.sum(axis=1, keepdims=True)
-        np.divide(members @ points, sizes, out=centres, where=sizes > 0)
-    return _in_fixed_order(centres)
-
-
-def _in_fixed_order(centres: np.ndarray) -> np.ndarray:
-    """Sort centres by coordinates, so that starts which find the same groups number them alike."""
-    return centres[np.lexsort(centres.round(9).T[::-1])]
+def _in_fixed_order(grouping: Grouping) -> Grouping:
+    """Number groups by their means, so that starts which find the same groups number them alike."""
+    labels, *summaries = grouping.groups
+    order = np.lexsort(grouping.groups.centroids.round(9).T[::-1])
+    return Grouping(grouping.centres[order], Cells(labels, *(part[order] for part in summaries)))

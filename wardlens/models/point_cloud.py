@@ -1,4 +1,4 @@
-"""A distributed set of points, and fixed-size summaries of it."""
+"""A distributed set of points, and the passes that summarise it."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -27,6 +27,15 @@ class Cells(NamedTuple):
         """The summed squared distance of all points to their cell's centroid."""
         return float(self.sizes @ self.variances)
 
+    def by_last_label(self) -> "Cells":
+        """The coarser cells of the grid's last centre set alone."""
+        labels, merged = np.unique(self.labels[:, -1], return_inverse=True)
+        members = (merged == np.arange(len(labels))[:, None]) * self.sizes
+        sizes = members.sum(axis=1)
+        centroids = members @ self.centroids / sizes[:, None]
+        spreads = self.variances + ((self.centroids - centroids[merged]) ** 2).sum(axis=1)
+        return Cells(labels[:, None], sizes, centroids, members @ spreads / sizes)
+
 
 @dataclass(frozen=True, eq=False)
 class PointCloud:
@@ -36,16 +45,20 @@ class PointCloud:
     columns: Sequence[str]
     key: str
     seed: int = 42
-    max_landmarks: int = 512
 
     @cached_property
     def points(self) -> DataFrame:
-        """Only the coordinates, which is all that a pass reads."""
-        return self.table.select(*self.columns)
+        """The coordinates and a seeded hash of the key, which is all that a pass reads."""
+        return self.table.select(
+            *self.columns, F.xxhash64(self.key, F.lit(self.seed)).alias("_hash")
+        )
 
-    @cached_property
-    def landmarks(self) -> np.ndarray:
-        """Up to `max_landmarks` distinct points, whose neighbourhoods cut the cloud into cells.
+    def count_distinct(self) -> int:
+        """How many different points there are."""
+        return self.table.select(*self.columns).distinct().count()
+
+    def landmarks(self, count: int) -> np.ndarray:
+        """Up to `count` distinct points, whose neighbourhoods cut the cloud into cells.
 
         They are drawn by a hash of the key, so partitioning does not matter. Half of the weight is
         uniform and half grows with the squared distance from the mean, so outliers get cells of
@@ -58,11 +71,25 @@ class PointCloud:
             self.table.groupBy(*self.columns)
             .agg(F.expr(f"min(-ln({uniform})) / ({weight}) AS _draw"))
             .orderBy("_draw", *self.columns)
-            .limit(self.max_landmarks)
+            .limit(count)
             .drop("_draw")
         )
         return np.array(drawn.collect(), dtype=float).reshape(-1, len(self.columns))
 
+    def draw(self, draws: Sequence[kernels.Draw], trials: int) -> list[tuple[float, np.ndarray]]:
+        """In one shared pass, the inertia of each draw's centres and `trials` points far from them.
+
+        No point is drawn once all lie on a centre. Tasks shuffle one row per trial.
+        """
+        schema = "trial bigint, inertia double, time double, point array<double>"
+        partials = self.points.mapInArrow(partial(kernels.race, draws, trials), schema)
+        totals = partials.groupBy("trial").agg(F.sum("inertia"), F.min(F.struct("time", "point")))
+        inertias, drawn = [0.0] * len(draws), [[] for _ in draws]
+        for trial, inertia, (time, point) in sorted(totals.collect()):
+            inertias[trial // trials] = inertia
+            drawn[trial // trials] += [point] if time < np.inf else []
+        return list(zip(inertias, (np.reshape(some, (-1, len(self.columns))) for some in drawn)))
+
     def cells(self, grids: Sequence[Sequence[np.ndarray]]) -> list[Cells]:
         """Summarise all points under each grid (see `kernels.sum_cells`) in one shared pass.
 

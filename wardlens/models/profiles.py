@@ -12,10 +12,10 @@ from wardlens.functions.numbers import Rounding, as_decimal, clip, exact_ratio
 from wardlens.models.features import CONTEXT, FEATURES
 from wardlens.models.kmeans import Fit, Grouping, fit_kmeans, lloyd
 from wardlens.models.point_cloud import PointCloud
-from wardlens.models.silhouette import mean_silhouette, mean_silhouettes, silhouette_columns
+from wardlens.models.silhouette import silhouettes
 from wardlens.operators.quantiles import exact_quantiles
 from wardlens.operators.ranking import number_rows
-from wardlens.runtime import literal_rows, materialize
+from wardlens.runtime import literal_rows
 
 OCCUPANCY, SUPPLY = "ocupacao_estimada_pct", "leitos_sus_10k_hab"
 
@@ -166,12 +166,13 @@ def scatter_data(members: DataFrame) -> DataFrame:
 def silhouette_table(cloud: PointCloud, fit: Fit = PROFILE_FIT) -> DataFrame:
     """How well each municipality fits its learned group, beside the mean over all of them."""
     (grouping,) = fit_kmeans(cloud, [fit])
-    (silhouette,) = silhouette_columns(cloud, [grouping])
-    scores = materialize(
-        assign_groups(cloud, grouping).select("codigo", "cluster", silhouette.alias("silhueta"))
+    (scores,) = silhouettes(cloud, [grouping])
+    return assign_groups(cloud, grouping).select(
+        "codigo",
+        "cluster",
+        scores.column.alias("silhueta"),
+        F.lit(scores.mean).cast("double").alias("silhueta_media"),
     )
-    mean = scores.agg(mean_silhouette(F.col("silhueta"))).scalar()
-    return scores.withColumn("silhueta_media", mean)
 
 
 def sweep_table(cloud: PointCloud, fits: Sequence[Fit] = SWEEP_FITS) -> DataFrame:
@@ -181,8 +182,8 @@ def sweep_table(cloud: PointCloud, fits: Sequence[Fit] = SWEEP_FITS) -> DataFram
     if fits:
         groupings = fit_kmeans(cloud, fits)
         rows = [
-            (fit.k, int(grouping.groups.sizes.sum()), grouping.groups.inertia, score)
-            for fit, grouping, score in zip(fits, groupings, mean_silhouettes(cloud, groupings))
+            (fit.k, int(grouping.groups.sizes.sum()), grouping.groups.inertia, scores.mean)
+            for fit, grouping, scores in zip(fits, groupings, silhouettes(cloud, groupings))
         ]
     schema = "k int, municipios bigint, inercia double, silhueta double"
     return literal_rows(cloud.table.sparkSession, rows, schema)
@@ -190,4 +191,5 @@ def sweep_table(cloud: PointCloud, fits: Sequence[Fit] = SWEEP_FITS) -> DataFram
 
 def informative_fits(cloud: PointCloud, fits: Sequence[Fit]) -> list[Fit]:
     """The fits with fewer groups than there are distinct points; the others have no choice."""
-    return [fit for fit in fits if fit.k < len(cloud.landmarks)]
+    distinct = cloud.count_distinct()
+    return [fit for fit in fits if fit.k < distinct]

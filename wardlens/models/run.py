@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.models import criticality, profiles
 from wardlens.models.features import FEATURES, cohort_cloud
 from wardlens.models.kmeans import fit_kmeans
-from wardlens.models.silhouette import mean_silhouettes
+from wardlens.models.silhouette import silhouettes
 from wardlens.operators.quantiles import exact_quantiles
 from wardlens.runtime import concurrently
 from wardlens.warehouse import Store
@@ -76,7 +76,7 @@ def _fit_profiles(indicators: DataFrame, store: Store) -> tuple[DataFrame, Colum
     table, (silhouette, *swept) = concurrently(
         indicators.sparkSession,
         lambda: store(profiles.cluster_table(profiles.assign_groups(cloud, chosen)), CLUSTER_TABLE),
-        lambda: mean_silhouettes(cloud, groupings),
+        lambda: [scores.mean for scores in silhouettes(cloud, groupings)],
     )
     sizes = dict(sorted(table.groupBy("perfil_cluster").count().collect()))
     return table, _section(

@@ -1,55 +1,67 @@
-"""Silhouettes on plain Euclidean distance, in linear time.
+"""Silhouettes on plain Euclidean distance, in linear time and with a proven error.
 
 The exact silhouette compares all pairs of points, and MLlib's shortcut only exists for squared
-distance. Here one pass cuts every group into small cells, and a second measures every point
-against those cells. No point is left out of either pass. The mean error is typically below 0.001.
-It nears 0.01 when one point makes up much of the data, and vanishes when there are no more
-distinct points than landmarks.
+distance. Here one pass cuts every group into cells, and a second measures every point against those
+cells, which also bounds its error. The cells are made finer until the mean of that bound is small
+enough. How many that takes depends on the shape of the cloud, not on its number of points.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from wardlens.models.kernels import silhouettes
+from wardlens.models import kernels
 from wardlens.models.kmeans import Grouping
 from wardlens.models.point_cloud import Cells, PointCloud
 
 MEAN_DIGITS = 4
 
+_FIRST_CELLS = 256
+_REFINEMENT = 4
 
-def silhouette_columns(cloud: PointCloud, groupings: Sequence[Grouping]) -> list[Column]:
-    """For each grouping, a row's silhouette as a column; null with under two groups."""
-    defined = {i: g.centres for i, g in enumerate(groupings) if len(g.groups.sizes) > 1}
-    columns = [F.lit(None).cast("double")] * len(groupings)
-    if defined:
-        summaries = cloud.cells([[centres, cloud.landmarks] for centres in defined.values()])
-        for (i, centres), cells in zip(defined.items(), summaries):
-            columns[i] = _silhouette(cloud, centres, cells)
-    return columns
 
+class Silhouettes(NamedTuple):
+    """A grouping's silhouettes: per row, their mean, and a bound on their mean absolute error."""
 
-def mean_silhouettes(cloud: PointCloud, groupings: Sequence[Grouping]) -> list[float | None]:
-    """Each grouping's mean silhouette over all points; the groupings share both passes."""
-    means = (mean_silhouette(column) for column in silhouette_columns(cloud, groupings))
-    return list(cloud.points.agg(*means).first())
+    column: Column
+    mean: float | None
+    error_bound: float
 
 
-def mean_silhouette(silhouette: Column) -> Column:
-    """Aggregate: the mean as it is reported."""
-    return F.round(F.avg(silhouette), MEAN_DIGITS)
+def silhouettes(
+    cloud: PointCloud, groupings: Sequence[Grouping], max_error: float = 0.02
+) -> list[Silhouettes]:
+    """The silhouettes of each grouping, null with under two groups. They share their passes."""
+    results = [Silhouettes(F.lit(None).cast("double"), None, 0.0)] * len(groupings)
+    coarse = {i: g.centres for i, g in enumerate(groupings) if len(g.groups.sizes) > 1}
+    wanted = _FIRST_CELLS
+    while coarse:
+        landmarks = cloud.landmarks(wanted)
+        summaries = cloud.cells([[centres, landmarks] for centres in coarse.values()])
+        measured = [_measure(cloud, *pair) for pair in zip(coarse.values(), summaries)]
+        means = (
+            F.array(F.round(F.avg(it["estimate"]), MEAN_DIGITS), F.avg(it["error"]))
+            for it in measured
+        )
+        for i, it, (mean, bound) in zip(list(coarse), measured, cloud.points.agg(*means).first()):
+            results[i] = Silhouettes(it["estimate"], mean, bound)
+            # Once the landmarks run out, every cell is a single point and the result is exact.
+            if bound <= max_error or len(landmarks) < wanted:
+                del coarse[i]
+        wanted *= _REFINEMENT
+    return results
 
 
-def _silhouette(cloud: PointCloud, centres: np.ndarray, cells: Cells) -> Column:
-    centroids, variances = cells.centroids, cells.variances
+def _measure(cloud: PointCloud, centres: np.ndarray, cells: Cells) -> Column:
+    centroids, variances, kernel = cells.centroids, cells.variances, kernels.silhouettes
     members = np.eye(len(centres))[cells.labels[:, 0]] * cells.sizes[:, None]
 
-    @F.arrow_udf(DoubleType())
+    @F.arrow_udf("estimate double, error double")
     def silhouette(*group_and_coordinates: pa.Array) -> pa.Array:
-        return silhouettes(centroids, variances, members, *group_and_coordinates)
+        return kernel(centroids, variances, members, *group_and_coordinates)
 
     return silhouette(cloud.nearest(centres), *cloud.columns)
