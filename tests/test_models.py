@@ -5,8 +5,10 @@ import statistics
 from decimal import Decimal
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
+from tests import brute_force
 from tests.support import (
     assert_within_rank,
     by_key,
@@ -18,6 +20,7 @@ from tests.support import (
     write_inputs,
 )
 from wardlens.models import criticality, trends
+from wardlens.models.features import Z_SCORES
 from wardlens.operators.conform import MONTHLY_FACT_SCHEMA, municipality_dimension
 from wardlens.plans import modelling, modelling_sql
 
@@ -55,6 +58,16 @@ def test_index_is_rounded_from_its_exact_value(spark, choices):
     assert [index for _, index in tuples(criticality.score(cohort(spark, inputs)))] == expected
 
 
+def test_a_tie_on_huge_ranges_is_still_a_tie(spark):
+    spans = [400 * (10**11 + odd) for odd in (3, 19, 57, 63)]
+    between = [[span * step // 400 for span in spans] for step in range(1, 40, 2)]
+    inputs = [[0] * 4] * 3 + [spans] * 3 + between
+    indexes = exact_indexes(inputs)
+    assert all(index * 20 % 2 == 1 for index in indexes[6:])
+    found = [index for _, index in tuples(criticality.score(cohort(spark, inputs)))]
+    assert found == [float(round(index, 1)) for index in indexes]
+
+
 def test_approximate_index_follows_its_own_bounds(spark, medium_dir):
     rows = by_key(modelling.approx_criticality_index(spark, medium_dir))
     inputs = ", ".join(f"{sql} AS {name}" for name, sql in criticality.INPUTS.items())
@@ -124,11 +137,17 @@ def test_model_run_writes_tables_and_metrics_that_agree(spark, small_dir, tmp_pa
     size = len(duckdb_rows(small_dir, modelling_sql.COHORT))
     fits = [Decimal(str(row["r2"])) for row in duckdb_rows(small_dir, modelling_sql.DEMAND_TRENDS)]
     consistent = [r2 for r2 in fits if r2 >= 0.5]
-    groups = spark.read.parquet(f"{tmp_path}/mv_clusters_municipio").groupBy("perfil_cluster")
+    written = spark.read.parquet(f"{tmp_path}/mv_clusters_municipio")
+    groups, cluster_of = written.groupBy("perfil_cluster"), dict(
+        tuples(written, "codigo", "cluster")
+    )
+    features = duckdb_rows(small_dir, modelling_sql.STANDARDIZE_FEATURES)
+    points = np.array([[row[name] for name in Z_SCORES] for row in features])
+    inertia = brute_force.inertia(points, np.array([cluster_of[row["codigo"]] for row in features]))
     assert figures == {
         "k_escolhido": 4,
         "n_agrupados": size,
-        "inercia": document["clusterizacao"]["inercia"],
+        "inercia": round(inertia, 2),
         "silhueta": modelling.silhouette_score(spark, small_dir).first().silhueta_media,
         "n_indice": size,
         "n_tendencia": len(fits),

@@ -4,6 +4,7 @@ Four inputs are each scaled to 0..1 between their 5th and 95th percentile, so th
 dominate, and are then added with fixed weights.
 """
 
+import itertools
 import math
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
@@ -40,8 +41,8 @@ RANKING_CONTEXT = (
     "alerta_capacidade",
 )
 
-# The largest common denominator that leaves room for rounding within a 38-digit decimal.
-_MAX_DENOMINATOR = 10**33
+# The base in which fractions are expanded. A remainder times this fits a 38-digit decimal.
+_BASE = 10**12
 
 Bound = Decimal | float | None
 Bounds = Mapping[str, Sequence[Bound]]
@@ -67,11 +68,8 @@ def score(
     """The cohort's `codigo`, the indicator columns to `keep` and `indice_criticidade`."""
     inputs = _inputs(indicators, *keep)
     bounds = exact_quantiles(inputs, list(INPUTS), percentiles)
-    numerator, denominator = _index_as_fraction(bounds, weights)
-    index = exact_ratio("_numerator", denominator, 1)
-    return inputs.withColumn("_numerator", F.expr(numerator)).select(
-        "codigo", *keep, index.alias("indice_criticidade")
-    )
+    index = exact_ratio("_fortieths", "40", 1).alias("indice_criticidade")
+    return _with_fortieths(inputs, _terms(bounds, weights)).select("codigo", *keep, index)
 
 
 def ranking(indicators: DataFrame, weights: Mapping[str, float] = WEIGHTS) -> DataFrame:
@@ -115,12 +113,11 @@ def _inputs(indicators: DataFrame, *keep: str) -> DataFrame:
     return materialize(model_cohort(indicators).selectExpr("codigo", *keep, *inputs))
 
 
-def _index_as_fraction(bounds: Bounds, weights: Mapping[str, float]) -> tuple[str, str]:
-    """SQL for the index as a whole numerator over a whole denominator.
+def _terms(bounds: Bounds, weights: Mapping[str, float]) -> list[tuple[str, int]]:
+    """Fractions that add up to the index in twentieths, as SQL numerators and whole denominators.
 
     Summed as doubles, an index that lies exactly on a rounding tie would fall either way and move
-    in the ranking. So each input is counted in whole steps above its lower bound, and the points
-    per step are brought to a common denominator.
+    in the ranking. So each input is counted in whole steps above its lower bound.
     """
     terms = []
     for name, weight in weights.items():
@@ -130,7 +127,30 @@ def _index_as_fraction(bounds: Bounds, weights: Mapping[str, float]) -> tuple[st
             span = (high - low) * unit
             above = f"cast({name} AS decimal(20,2)) * {unit} - ({low * unit})"
             steps = f"least(greatest(cast({above} AS decimal(38,0)), 0), {span})"
-            terms.append((100 * Fraction(as_decimal(weight)) / span, steps))
-    denominator = min(math.lcm(*(points.denominator for points, _ in terms)), _MAX_DENOMINATOR)
-    products = (f"{round(points * denominator)}BD * {steps}" for points, steps in terms)
-    return " + ".join(products) or "0", f"{denominator}BD"
+            per_step = 2000 * Fraction(as_decimal(weight)) / span
+            terms.append((f"{per_step.numerator}BD * {steps}", per_step.denominator))
+    return terms
+
+
+def _with_fortieths(table: DataFrame, terms: Sequence[tuple[str, int]]) -> DataFrame:
+    """Add `_fortieths`, the sum of the terms rounded down plus their sum rounded up.
+
+    That rounds to tenths just as the exact index does. The common denominator can outgrow any
+    decimal, so each term is expanded by long division, to so many places that what is cut off
+    cannot hide the distance to a whole number.
+    """
+    resolution = (len(terms) + 1) * math.lcm(*(denominator for _, denominator in terms))
+    places = next(count for count in itertools.count(1) if _BASE**count > resolution)
+    rests = {f"_rest{i}": F.expr(numerator) for i, (numerator, _) in enumerate(terms)}
+    divisors = {name: f"{denominator}BD" for name, (_, denominator) in zip(rests, terms)}
+    for place in range(places + 1):
+        digits = " + ".join(f"{name} div {divisor}" for name, divisor in divisors.items())
+        table = table.withColumns(rests).withColumn(f"_place{place}", F.expr(digits or "0L"))
+        rests = {
+            name: F.expr(f"{name} % {divisor} * {_BASE}") for name, divisor in divisors.items()
+        }
+    down, up = str(len(terms)), "0"
+    for place in range(places, 0, -1):
+        down = f"(_place{place} + {down}) div {_BASE}"
+        up = f"(_place{place} + {up} + {_BASE - 1}) div {_BASE}"
+    return table.withColumn("_fortieths", F.expr(f"2 * _place0 + {down} + {up}"))
