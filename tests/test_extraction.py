@@ -212,3 +212,34 @@ def test_a_rerun_loads_no_csv_line_twice(spark, small_dir, tmp_path):
     assert tuples(extraction.csv_bulk_load(spark, small_dir, str(tmp_path))) == first
     log = spark.read.parquet(f"{tmp_path}/carga_fato_mensal/situacao=rejeitada")
     assert log.count() == log.where("texto != '' AND motivo != ''").count() > 0
+
+
+def test_a_body_with_junk_after_it_is_listed_as_unreadable(spark, tmp_path):
+    bodies = [b'[{"id": 351}]' + junk for junk in (b"", b',"x":1', b"}] junk")]
+    files = [landed(number, "json", "municipios", body) for number, body in enumerate(bodies)]
+    data_dir = write_inputs(tmp_path, arquivos_brutos=files)
+    unreadable = extraction.unreadable_files(spark, data_dir)
+    assert tuples(unreadable, "arquivo_id", "motivo") == [
+        (1, "json_invalido"), (2, "json_invalido")
+    ]
+
+
+def test_a_rare_entity_loses_no_figure(spark):
+    page = "<tr><th>M<th>2025/Jan<tr><td>350010&nbsp;S&Atilde;O X&#99999999;<td>1&period;234"
+    assert tuples(
+        crosstab.admission_cells(pages(spark, page)), "codigo", "valor"
+    ) == [("350010", 1234)]
+
+
+def test_figures_too_large_for_their_column_are_reported(spark, tmp_path, caplog):
+    page = b"<tr><th>M<th>2025/Jan<tr><td>11 A<td>999.999,99<tr><td>12 B<td>1.000.000"
+    people = json.dumps([{}, {"D1C": "351", "V": "1" + "0" * 20, "D3N": "2024"}]).encode()
+    files = [landed(1, "html", "permanencia_mes", page), landed(2, "json", "populacao", people)]
+    data_dir = write_inputs(tmp_path, arquivos_brutos=files)
+    assert tuples(extraction.oversized_figures(spark, data_dir)) == [
+        (1, "permanencia_mes", "12", "2025/Jan", 1e6),
+        (2, "populacao", "35", "2024", 1e20),
+    ]
+    extraction.admissions_extract(spark, data_dir)
+    extraction.population_extract(spark, data_dir)
+    assert caplog.text.count("1 figures are too large") == 2

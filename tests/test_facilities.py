@@ -1,6 +1,7 @@
 """Facility documents from registry pages. The pages here are made up for the tests."""
 
 import json
+from decimal import Decimal
 
 from tests.support import RECEIVED, assert_same_rows, by_key, duckdb_rows, frame, rows_of, tuples
 from wardlens.plans import facilities, facilities_sql
@@ -12,6 +13,23 @@ def page(spark, *documents):
     return frame(spark, "cnes_paginas", [(1, "35", 5, 0, RECEIVED, body)])
 
 
+def exactly(document):
+    return json.loads(document, parse_float=Decimal)
+
+
+def test_numbers_are_stored_as_they_came(spark):
+    document = (
+        '{"codigo_cnes":7,"a":-23.12345678901234567891,"b":[12345678901234567.89,1e400,-0.10],'
+        '"c":"2.50 \\" 1.5","d":123456789012345678901234567890}'
+    )
+    body = f'{{"estabelecimentos": [\n{document}\n]}}'
+    rows = [
+        (n, "35", 5, 0, RECEIVED, body + junk) for n, junk in enumerate(["", ',"x":1', "}] junk"])
+    ]
+    documents = registry.page_documents(frame(spark, "cnes_paginas", rows))
+    assert tuples(registry.document_table(documents), "documento", "campos") == [(document, 5)]
+
+
 def test_only_integers_and_digit_texts_identify_a_facility(spark):
     codes = [7, "007", -3, "-3", 7.0, " 7", "7a", "", True, None, [7], 10**30]
     elements = [None, 5, {}, *({"codigo_cnes": code} for code in codes)]
@@ -50,8 +68,8 @@ def test_collection_stores_documents_whole_and_once(spark, medium_dir, tmp_path)
     expected = duckdb_rows(medium_dir, facilities_sql.FIRST_DOCUMENTS)
     assert len({row["id"] for row in stored.values()}) == len(stored) == len(expected)
     for source in expected:
-        row, document = stored[source["codigo_cnes"]], json.loads(source["document"])
-        assert json.loads(row["documento"]) == document
+        row, document = stored[source["codigo_cnes"]], exactly(source["document"])
+        assert exactly(row["documento"]) == document
         assert (row["pagina_id"], row["posicao"]) == (source["pagina_id"], source["posicao"])
         assert row["campos"] == len(document)
     flat = rows_of(registry.flatten_documents(table))

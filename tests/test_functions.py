@@ -1,10 +1,12 @@
 """Column expressions for text, numbers and months."""
 
 import gzip
+import html
 import math
 from decimal import Decimal
 from fractions import Fraction
 from functools import partial
+from html.entities import html5
 
 import pytest
 from hypothesis import example, given, settings
@@ -140,6 +142,10 @@ def test_search_key(spark):
     assert_maps(spark, text.search_key, cases)
 
 
+def decoded(markup):
+    return text.html_to_text(text.with_common_entities(markup))
+
+
 def test_html_to_text(spark):
     cases = {
         "<B>1.234</B>&nbsp;\n": "1.234",
@@ -149,9 +155,24 @@ def test_html_to_text(spark):
         "&lt;B&gt; &amp;lt;": "<B> &lt;",
         "d&apos;Oeste&nbsp e&#32f &notin; R&D": "d'Oeste e f ∉ R&D",
         "1 < 2": "1 < 2",
-        "&#99999999;": "&#99999999;",
+        "350010&nbsp;S&Atilde;O X&#99999999;": "350010 SÃO X\N{REPLACEMENT CHARACTER}",
+        "1&period;234 &AMP; &#150;": "1.234 & \N{EN DASH}",
+        '<a href="?a=1&amp">x</a> &&#1;amp;': "x &amp;",
+        "&#" + "9" * 5000: "\N{REPLACEMENT CHARACTER}",
     }
-    assert_maps(spark, text.html_to_text, cases)
+    assert_maps(spark, decoded, cases)
+
+
+def test_every_entity_is_decoded_as_in_html_5(spark):
+    numbers = [*range(1100), 0x2003, 9999, 0xD800, 0xFFFE, 0x1F600, 0x110000]
+    references = [*html5, *(f"#{n};" for n in numbers), *(f"#x{n:X}" for n in range(120, 170))]
+    cells = [f"&eacute;&{reference}z" for reference in references]
+    assert_maps(spark, decoded, {cell: " ".join(html.unescape(cell).split()) for cell in cells})
+
+
+def test_markup_with_common_entities_is_left_to_the_jvm(spark):
+    common = "S&Atilde;O &amp; &#237; & "
+    assert_maps(spark, text.with_common_entities, {common: common, "&AMP;": "&#38;"})
 
 
 def test_short_chapter_label(spark):
@@ -173,15 +194,20 @@ def test_many_compressed_bodies_stay_with_their_rows(spark):
 
 
 @pytest.mark.parametrize(
-    "whole, data_type, value",
+    "whole, key, value",
     [
-        ('[{"a":[1]}, "b", 23]', "array<string>", ['{"a":[1]}', "b", "23"]),
-        ('{"e": [{"a":{}}, 2], "f": [3]}', "struct<e: array<string>>", (['{"a":{}}', "2"],)),
+        ('[{"a":[1]}, "b", 23]', None, ['{"a":[1]}', "b", "23"]),
+        ('{"e": [{"a":{}}, 2.5], "f": [3]}', "e", ['{"a":{}}', "2.5"]),
     ],
 )
-def test_json_that_is_cut_off_anywhere_or_followed_by_junk_is_null(spark, whole, data_type, value):
+@pytest.mark.parametrize("parse", [payloads.json_elements, payloads.exact_json_elements])
+def test_json_that_is_cut_off_anywhere_or_followed_by_junk_is_null(spark, parse, whole, key, value):
     cut_off = [whole[:length] for length in range(len(whole))]
-    with_junk = [whole + junk for junk in (" junk", "]", "}", ",{}", whole)]
-    broken = dict.fromkeys([*cut_off, *with_junk, whole.replace('"', "'"), "7", None])
-    parse = partial(payloads.parse_complete_json, data_type=data_type)
-    assert_maps(spark, parse, {whole: value, f" {whole}\n": value} | broken)
+    endings = (" junk", "]", "}", ",{}", whole, ',"x":1', "}] junk", f",{whole}] junk", f",{whole}")
+    misspelled = [whole.replace('"', "'"), whole.replace("2", "02.0"), whole.replace('"a"', "1.5")]
+    broken = dict.fromkeys([*cut_off, *(whole + junk for junk in endings), *misspelled, "7", None])
+    assert_maps(spark, partial(parse, key=key), {whole: value, f" {whole}\n": value} | broken)
+
+
+def test_only_finite_numbers_are_doubles(spark):
+    assert_maps(spark, numbers.parse_double, {"-1e2": -100, "1e999": None, "Infinity": None})

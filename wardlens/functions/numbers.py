@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PLAIN_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
-_SCIENTIFIC_NUMBER = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+SCIENTIFIC_NUMBER = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 # Below this, a double quotient of a two-decimal amount and a whole number cannot cross a tie.
 _SAFE_IN_DOUBLES = 10**13
@@ -28,7 +28,12 @@ def exact_ratio(
     per: int = 1,
     rounding: Rounding = Rounding.HALF_EVEN,
 ) -> Column:
-    """`per * numerator / denominator` as a double, rounded from its exact value.
+    """`ratio_sql` as a column."""
+    return F.expr(ratio_sql(numerator, denominator, digits, per, rounding))
+
+
+def ratio_sql(numerator: str, denominator: str, digits: int, per: int, rounding: Rounding) -> str:
+    """SQL for `per * numerator / denominator` as a double, rounded from its exact value.
 
     Operands are SQL expressions: a numerator of at most two decimals and a whole denominator.
     A zero denominator gives null. Means and rates often land on a tie (4.025), where rounding
@@ -46,7 +51,7 @@ def exact_ratio(
                   + signum((2 * {top}) % {bottom}) * signum({bottom}) / 4
         END"""
     # Adding zero turns -0.0 into 0.0.
-    return F.expr(f"{rounding.value}({quotient}) / {unit} + 0D")
+    return f"{rounding.value}({quotient}) / {unit} + 0D"
 
 
 def positive_ratio(
@@ -89,8 +94,9 @@ def format_br_integer(value: Column) -> Column:
 
 
 def parse_double(text: Column) -> Column:
-    """Read a decimal or scientific number. A plain cast would also accept 'NaN' and '1d'."""
-    return F.when(text.rlike(_SCIENTIFIC_NUMBER), text.cast("double"))
+    """Read a finite decimal or scientific number. A plain cast would also accept 'NaN' and '1d'."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(SCIENTIFIC_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
 def parse_whole(text: Column) -> Column:

@@ -11,6 +11,14 @@ GZIP_MAGIC = b"\x1f\x8b"
 # Standard quoting only, and no limit that would make one long value spoil its whole file.
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1)}
 
+# Spark rewrites fractions through doubles, so they cross the parser as text in a marked object.
+_MARK = "exact-number-5c0f6a1e9d3b"
+_UP_TO_A_FRACTION = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)"
+)
+_MARKED_FRACTION = rf'\{{"{_MARK}":"([^"]++)"\}}'
+
 
 def body_text(body: Column) -> Column:
     """The UTF-8 text of plain or gzip bytes; null if damaged. Only gzip bytes leave the JVM."""
@@ -19,11 +27,28 @@ def body_text(body: Column) -> Column:
     return without_byte_order_mark(F.try_validate_utf8(plain.cast("string")))
 
 
-def parse_complete_json(text: Column, data_type: str) -> Column:
-    """Parse `text` as `data_type`; null if it is cut off, mistyped or followed by junk.
+def json_elements(text: Column, key: str | None = None) -> Column:
+    """The elements of a JSON array, or of the array under `key` in an object, each as text.
 
-    `from_json` stops after the first value. Enclosing the text in more JSON makes it read on.
+    The result is null if `text` is cut off, mistyped or followed by anything. `from_json` stops
+    after the first value, so the text goes into a list, ahead of a value that it cannot forge.
     """
-    enclosed = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    parsed = F.from_json(enclosed, f"array<struct<value: {data_type}>>", _JSON_OPTIONS)
-    return F.get(parsed, 0)["value"]
+    opening, closing = (f'{{"{key}":[', "]}") if key else ("[", "]")
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(f",{opening}"), seal, F.lit(f"{closing}]"))
+    value_type = f"struct<`{key}`: array<string>>" if key else "array<string>"
+    values = F.from_json(sealed, f"array<{value_type}>", _JSON_OPTIONS)
+    sound = F.filter(
+        F.array(values[key] if key else values),
+        lambda arrays: (F.size(arrays) == 2) & (F.get(arrays, 1) == F.array(seal)),
+    )
+    return F.get(F.get(sound, 0), 0)
+
+
+def exact_json_elements(text: Column, key: str | None = None) -> Column:
+    """Like `json_elements`, with every number spelled as it came, however long or large."""
+    marked = F.regexp_replace(text, _UP_TO_A_FRACTION, f'$1{{"{_MARK}":"$2"}}')
+    return F.transform(
+        json_elements(marked, key),
+        lambda element: F.regexp_replace(element, _MARKED_FRACTION, "$1"),
+    )

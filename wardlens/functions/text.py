@@ -1,12 +1,13 @@
 """Cleaning names, labels and codes."""
 
+import re
 import unicodedata
-from html.entities import html5
+from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardlens.functions.vectorized import decompose
+from wardlens.functions.vectorized import decompose, number_entities
 
 # The accented letters of Portuguese and what a search key folds them to.
 ACCENTED_LETTERS = "áàâãéêíóôõúüç"
@@ -16,8 +17,13 @@ FOLDED_LETTERS = "aaaaeeiooouuc"
 CONNECTIVES = ("de", "da", "do", "das", "dos", "e", "d'")
 
 _PLAIN_WORDS = r"\A(?:[\w.,/-]++(?: (?!\z))?+)*+\z"
-_BARE_ENTITY_NAMES = "|".join(name for name in html5 if not name.endswith(";"))
-_UNTERMINATED_ENTITY = rf"&(?![#0-9A-Za-z]++;)(#[0-9]++|#[xX][0-9A-Fa-f]++|{_BARE_ENTITY_NAMES})"
+
+# References that mean the same in HTML 4 and 5: most names, and the numbers of printing characters.
+_COMMON_NAMES = "|".join(
+    name for name, code in name2codepoint.items() if html5[f"{name};"] == chr(code)
+)
+_COMMON_NUMBERS = "3[2-9]|[4-9][0-9]|1[016-9][0-9]|12[0-6]|[2-9][0-9]{2}|[1-9][0-9]{3}"
+_RARE_ENTITY = rf"&(?=[#0-9A-Za-z])(?!(?:{_COMMON_NAMES}|#(?:{_COMMON_NUMBERS}));)"
 
 
 def strip(text: Column) -> Column:
@@ -41,6 +47,12 @@ def search_key(text: Column) -> Column:
     return F.regexp_replace(folded, "[^a-z0-9]+", "")
 
 
+def search_key_of(name: str) -> str:
+    """The `search_key` of a single name, such as a parameter."""
+    folded = name.lower().translate(str.maketrans(ACCENTED_LETTERS, FOLDED_LETTERS))
+    return re.sub("[^a-z0-9]+", "", folded)
+
+
 def strip_accents(text: Column) -> Column:
     """Decompose `text` and drop its combining marks. Case stays."""
     return _without_marks(decompose(text))
@@ -63,10 +75,19 @@ def title_case(text: Column) -> Column:
     return F.array_join(F.transform(words, capitalise), " ")
 
 
+def with_common_entities(markup: Column) -> Column:
+    """Markup that means the same, fit for `html_to_text`. Only rare entities leave the JVM."""
+    rare = markup.rlike(_RARE_ENTITY)
+    return F.coalesce(number_entities(F.when(rare, markup)), markup)
+
+
 def html_to_text(markup: Column) -> Column:
-    """Turn tags into spaces, decode entities, then collapse and trim white space."""
+    """Turn tags into spaces, decode entities, then collapse and trim white space.
+
+    The markup must be `with_common_entities`, or a part of such; this step also works in a lambda.
+    """
     untagged = F.regexp_replace(markup, "<[^>]++>", " ")
-    decoded = F.coalesce(F.when(markup.contains("&"), _decode_entities(untagged)), untagged)
+    decoded = F.when(markup.contains("&"), _decode_entities(untagged)).otherwise(untagged)
     text = F.trim(F.regexp_replace(decoded, r"(?U)\s+", " "))
     # Most cells of a table need none of this.
     return F.when(markup.rlike(_PLAIN_WORDS), markup).otherwise(text)
@@ -93,13 +114,6 @@ def _without_marks(text: Column) -> Column:
 
 
 def _decode_entities(text: Column) -> Column:
-    """Decode HTML entities inside the JVM, with the Commons Text library that Spark ships.
-
-    That decoder needs the closing semicolon and lacks `&apos;`, so both are mended first. A
-    character number outside Unicode gives null.
-    """
-    mended = F.replace(
-        F.regexp_replace(text, _UNTERMINATED_ENTITY, "&$1;"), F.lit("&apos;"), F.lit("&#39;")
-    )
+    """Decode HTML 4 entities inside the JVM, with the Commons Text library that Spark ships."""
     decoder = F.lit("org.apache.commons.text.StringEscapeUtils")
-    return F.try_reflect(decoder, F.lit("unescapeHtml4"), mended)
+    return F.reflect(decoder, F.lit("unescapeHtml4"), text)

@@ -1,6 +1,8 @@
-"""The two value conversions that Spark has no built-in for, as Arrow batch functions."""
+"""The few value conversions that Spark has no built-in for, as Arrow batch functions."""
 
 import gzip
+import html
+import re
 import sys
 import zlib
 from collections.abc import Iterator
@@ -17,6 +19,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FILES_AT_A_TIME = 32
 
+# Eight significant digits already lie outside Unicode, so further ones need not be read.
+_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*;?|&(?:#[xX][0-9A-Fa-f]+;?|[0-9A-Za-z]{1,32};?)?")
+
 
 def decompose(text: Column) -> Column:
     """Unicode compatibility decomposition (NFKD)."""
@@ -28,6 +33,21 @@ def gunzip(body: Column) -> Column:
     return F.arrow_udf(_inflate_batches, BinaryType())(body)
 
 
+def number_entities(markup: Column) -> Column:
+    """Rewrite every HTML 5 character reference as the decimal references of what it stands for."""
+    return F.arrow_udf(_number_entities_batch, StringType())(markup)
+
+
+def _number_entities_batch(pages: pa.Array) -> pa.Array:
+    def numbered(reference: re.Match) -> str:
+        text = html.unescape(f"&#{reference[1]};" if reference[1] else reference[0])
+        return "".join(f"&#{ord(character)};" for character in text)
+
+    return pa.array(
+        [page and _REFERENCE.sub(numbered, page) for page in pages.to_pylist()], pages.type
+    )
+
+
 def _decompose_batch(texts: pa.Array) -> pa.Array:
     return pc.utf8_normalize(texts, "NFKD")
 

@@ -34,15 +34,19 @@ def admissions_extract(
 ) -> DataFrame:
     """Write the figures on the admission pages as long CSV tables, one per kind of page.
 
-    Totals and placeholders are left out, every fetch of a page is kept, and the rows written per
-    table are logged.
+    Totals and placeholders are left out and every fetch of a page is kept. The rows written per
+    table are logged, with a warning if there are `oversized_figures`.
     """
     folder = output_folder(spark, output_dir, "admissions_extract")
     written = Observation()
     counts = (F.count_if(F.col("tipo") == kind).alias(kind) for kind in crosstab.ADMISSION_KINDS)
-    cells = crosstab.admission_cells(landed_files(spark, data_dir)).observe(written, *counts)
+    cells = crosstab.admission_cells(landed_files(spark, data_dir)).observe(
+        written, F.count_if(crosstab.is_oversized()).alias("oversized"), *counts
+    )
     stored = write_csv(cells, f"{folder}/{ADMISSION_TABLES}", "tipo")
-    log.info("rows written per admission table: %s", written.get)
+    rows = dict(written.get)
+    _warn_of_oversized(rows.pop("oversized"))
+    log.info("rows written per admission table: %s", rows)
     return stored
 
 
@@ -73,7 +77,12 @@ def population_extract(
     """
     path = output_folder(spark, output_dir, "population_extract") + "/ibge_populacao"
     arrays = territory.json_arrays(landed_files(spark, data_dir), territory.POPULATION_KIND)
-    return _extract_json(arrays, partial(territory.population_table, state=state), path)
+
+    def flatten(parsed: DataFrame) -> DataFrame:
+        _warn_of_oversized(territory.oversized_populations(parsed, state).count())
+        return territory.population_table(parsed, state)
+
+    return _extract_json(arrays, flatten, path)
 
 
 def csv_bulk_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,6 +109,14 @@ def unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def oversized_figures(spark: SparkSession, data_dir: str, state: str = STATE_CODE) -> DataFrame:
+    """List the landed figures that are too large for their column, and so count as missing."""
+    files = landed_files(spark, data_dir)
+    populations = territory.json_arrays(files, territory.POPULATION_KIND)
+    cells = crosstab.oversized_cells(crosstab.admission_cells(files))
+    return cells.union(territory.oversized_populations(populations, state))
+
+
 def extract_all(spark: SparkSession, data_dir: str, folder: str, state: str = STATE_CODE) -> None:
     """Run the four extractions side by side into one folder."""
     state_population = partial(population_extract, state=state)
@@ -119,6 +136,13 @@ def extracted_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     }
 
 
+def _warn_of_oversized(count: int) -> None:
+    if count:
+        log.warning(
+            "%d figures are too large for their column; oversized_figures lists them", count
+        )
+
+
 def _extract_json(
     arrays: DataFrame, flatten: Callable[[DataFrame], DataFrame], path: str
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlens.functions.numbers import parse_br_number, truncated_count
-from wardlens.functions.text import html_to_text, split_code_name
+from wardlens.functions.text import html_to_text, split_code_name, with_common_entities
 from wardlens.rules import TOTAL, UNKNOWN
 from wardlens.sources.tables import SCHEMAS
 
@@ -41,10 +41,10 @@ def parse_pages(files: DataFrame) -> DataFrame:
     cells are only layout and are dropped; after it they hold a column's place.
     """
     table = F.regexp_extract(F.decode("corpo", "ISO-8859-1"), _TABLE, 1)
-    fragments = F.filter(F.split(table, _ROW_TAG), lambda row, i: (i > 0) & ~row.rlike(_FOOTER))
-    pages = files.where("formato = 'html'").select(
-        "arquivo_id", "tipo", F.transform(fragments, _parse_row).alias("rows")
-    )
+    tables = files.where("formato = 'html'").select("arquivo_id", "tipo", table.alias("markup"))
+    rows = F.split(with_common_entities(F.col("markup")), _ROW_TAG)
+    fragments = F.filter(rows, lambda row, i: (i > 0) & ~row.rlike(_FOOTER))
+    pages = tables.select("arquivo_id", "tipo", F.transform(fragments, _parse_row).alias("rows"))
     is_header = "row -> row.heading AND exists(row.cells, cell -> cell != '')"
     data_cells = """(row, i) -> CASE WHEN row.heading THEN array()
                                     WHEN header_at BETWEEN 1 AND i THEN row.cells
@@ -111,6 +111,25 @@ def newest_cells(cells: DataFrame) -> DataFrame:
     return cells.withColumn("_age", F.rank().over(fetches)).where("_age = 1").drop("_age")
 
 
+def is_oversized() -> Column:
+    """Whether a cell's figure is too large for the warehouse, where it would count as missing."""
+    value, oversized = F.col("valor"), F.lit(False)
+    for kind in ADMISSION_KINDS:
+        measure = StructType.fromDDL(SCHEMAS[f"sih_{kind}"])[-1]
+        kept = (
+            truncated_count(value)
+            if measure.name == "internacoes"
+            else value.try_cast(measure.dataType)
+        )
+        oversized |= (F.col("tipo") == kind) & kept.isNull()
+    return oversized
+
+
+def oversized_cells(cells: DataFrame) -> DataFrame:
+    """The file, place, column and figure of each cell that `is_oversized`."""
+    return cells.where(is_oversized()).select("arquivo_id", "tipo", "codigo", "coluna", "valor")
+
+
 def raw_table(cells: DataFrame, kind: str) -> DataFrame:
     """The cells of one admission kind in the shape of its raw table."""
     _, name, category, measure = StructType.fromDDL(SCHEMAS[f"sih_{kind}"])

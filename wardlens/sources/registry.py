@@ -1,10 +1,12 @@
 """Pages of the facility registry: JSON objects that each list some facility documents."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import parse_double, parse_whole
-from wardlens.functions.payloads import parse_complete_json
+from wardlens.functions.payloads import exact_json_elements, json_elements
 from wardlens.operators.ranking import first_per_key
 
 # The registry's unit types that admit patients.
@@ -30,7 +32,6 @@ FACILITY_FIELDS = {
     "latitude": ("latitude_estabelecimento_decimo_grau", "double"),
     "longitude": ("longitude_estabelecimento_decimo_grau", "double"),
 }
-_FIELD_KEYS = [key for key, _ in FACILITY_FIELDS.values()]
 
 _CONVERSIONS = {
     "text": lambda text: text,
@@ -40,18 +41,19 @@ _CONVERSIONS = {
 }
 
 
-def page_documents(pages: DataFrame, *keys: str) -> DataFrame:
+def page_documents(pages: DataFrame, *keys: str, exact: bool = True) -> DataFrame:
     """One row per identifiable document on a hospital page, with any further `keys` as text.
 
-    Malformed pages have no documents.
+    Malformed pages have no documents. Unless they are `exact`, which takes two more steps and only
+    matters for storing them, their fractions have the precision of a double.
     """
-    listing = parse_complete_json(F.col("corpo"), "struct<estabelecimentos: array<string>>")
+    listing = (exact_json_elements if exact else json_elements)(F.col("corpo"), "estabelecimentos")
     documents = pages.where(F.col("tipo_unidade").isin(*HOSPITAL_TYPES)).select(
         "codigo",
         "tipo_unidade",
         "deslocamento",
         "pagina_id",
-        F.posexplode(listing["estabelecimentos"]).alias("posicao", "documento"),
+        F.posexplode(listing).alias("posicao", "documento"),
     )
     numbered = documents.withColumn("posicao", F.col("posicao") + 1)
     return _with_code(numbered, *keys).where(f"{CODE_KEY} IS NOT NULL")
@@ -75,7 +77,7 @@ def priority_documents(pages: DataFrame, priority: DataFrame, max_offset: int =
 
 def document_table(lines: DataFrame) -> DataFrame:
     """Keep each `documento` whole under a content hash, which a reload reproduces."""
-    return _with_code(lines).selectExpr(
+    return _with_code(lines.select("documento")).selectExpr(
         CODE_KEY,
         "sha2(documento, 256) AS id",
         "size(array_distinct(json_object_keys(documento))) AS campos",
@@ -85,16 +87,17 @@ def document_table(lines: DataFrame) -> DataFrame:
 
 def flatten_documents(documents: DataFrame) -> DataFrame:
     """The code and typed `FACILITY_FIELDS` of stored documents. What doesn't convert is null."""
-    return _with_code(documents.select("documento"), *_FIELD_KEYS).select(*_typed_fields())
+    texts = _with_code(documents.select("documento"), *_keys_of(FACILITY_FIELDS))
+    return texts.select(*_typed(FACILITY_FIELDS))
 
 
-def facility_table(pages: DataFrame) -> DataFrame:
-    """One typed row per hospital facility.
+def facility_table(pages: DataFrame, fields: Sequence[str] = tuple(FACILITY_FIELDS)) -> DataFrame:
+    """One typed row per hospital facility, with its code and the wanted `fields`.
 
-    It equals flattening `first_documents`, but only the typed columns go through the shuffle.
+    It equals flattening `first_documents`, but only these columns are parsed and shuffled.
     """
     order = F.struct("codigo", *FETCH_ORDER).alias("_order")
-    listings = page_documents(pages, *_FIELD_KEYS).select(*_typed_fields(), order)
+    listings = page_documents(pages, *_keys_of(fields), exact=False).select(*_typed(fields), order)
     return first_per_key(listings, [CODE_KEY], "_order").drop("_order")
 
 
@@ -108,7 +111,12 @@ def _with_code(documents: DataFrame, *keys: str) -> DataFrame:
     return texts.withColumn(CODE_KEY, code)
 
 
-def _typed_fields() -> list[Column]:
-    fields = FACILITY_FIELDS.items()
-    typed = (_CONVERSIONS[kind](F.col(key)).alias(name) for name, (key, kind) in fields)
-    return [F.col(CODE_KEY), *typed]
+def _keys_of(fields: Iterable[str]) -> list[str]:
+    return [FACILITY_FIELDS[name][0] for name in fields]
+
+
+def _typed(fields: Iterable[str]) -> list[Column]:
+    wanted = ((name, *FACILITY_FIELDS[name]) for name in fields)
+    return [
+        F.col(CODE_KEY), *(_CONVERSIONS[kind](F.col(key)).alias(name) for name, key, kind in wanted)
+    ]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.payloads import body_text, parse_complete_json
+from wardlens.functions.payloads import body_text, json_elements
 from wardlens.functions.text import without_check_digit
 from wardlens.operators.ranking import last_per_key
 from wardlens.rules import STATE_CODE
@@ -28,7 +28,7 @@ def json_arrays(files: DataFrame, *kinds: str) -> DataFrame:
     texts = files.where((F.col("formato") == "json") & F.col("tipo").isin(*kinds)).withColumn(
         "texto", body_text(F.col("corpo"))
     )
-    parsed = texts.withColumn("elementos", parse_complete_json(F.col("texto"), "array<string>"))
+    parsed = texts.withColumn("elementos", json_elements(F.col("texto")))
     return parsed.selectExpr(
         "arquivo_id",
         "tipo",
@@ -58,12 +58,9 @@ def territory_table(arrays: DataFrame) -> DataFrame:
 
 
 def population_table(arrays: DataFrame, state: str = STATE_CODE) -> DataFrame:
-    """One row per municipality of `state`. Each file's first element is its header."""
-    rows = _elements(arrays, POPULATION_ELEMENT).where(
-        (F.col("place") > 0) & F.col("D1C").startswith(state) & F.col("V").rlike(r"\A[0-9]+\z")
-    )
+    """One row per municipality of `state`. See `oversized_populations` for null figures."""
     return _newest_per_code(
-        rows,
+        _population_rows(arrays, state),
         "D1C",
         "coalesce(substring_index(D1N, ' (', 1), '') AS municipio",
         "try_cast(V AS bigint) AS populacao",
@@ -71,6 +68,29 @@ def population_table(arrays: DataFrame, state: str = STATE_CODE) -> DataFrame:
     )
 
 
+def oversized_populations(arrays: DataFrame, state: str = STATE_CODE) -> DataFrame:
+    """The figures that are too large for `populacao`, in the shape of `oversized_cells`."""
+    return (
+        _population_rows(arrays, state)
+        .where("try_cast(V AS bigint) IS NULL")
+        .withColumn("codigo", without_check_digit(F.col("D1C")))
+        .selectExpr(
+            "arquivo_id",
+            f"'{POPULATION_KIND}' AS tipo",
+            "codigo",
+            "D3N AS coluna",
+            "double(V) AS valor",
+        )
+    )
+
+
+def _population_rows(arrays: DataFrame, state: str) -> DataFrame:
+    """The state's elements that hold a figure. Each file's first element is its header."""
+    return _elements(arrays, POPULATION_ELEMENT).where(
+        (F.col("place") > 0) & F.col("D1C").startswith(state) & F.col("V").rlike(r"\A[0-9]+\z")
+    )
+
+
 def _elements(arrays: DataFrame, schema: str) -> DataFrame:
     texts = arrays.selectExpr("arquivo_id", "posexplode_outer(elementos) AS (place, element)")
     # Through a generator, each element is parsed once however many filters follow.

@@ -19,7 +19,7 @@ def facility_records(pages: DataFrame) -> DataFrame:
     """
     listing = F.struct("codigo", *FETCH_ORDER, "nome_fantasia")
     return (
-        page_documents(pages, "nome_fantasia")
+        page_documents(pages, "nome_fantasia", exact=False)
         .groupBy("codigo_cnes")
         .agg(F.min(listing).alias("first"), F.count("*").alias("ocorrencias"))
         .select(
