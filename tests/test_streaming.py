@@ -19,7 +19,9 @@ from tests.support import (
 )
 from wardlens.plans.star_schema_sql import MONTHLY_FACT
 from wardlens.sources import keyed_table
+from wardlens.sources.tables import stream_table
 from wardlens.streaming import jobs, jobs_sql
+from wardlens.streaming.admissions import MonthlyTotals, countable
 
 
 def stop_after_write(monkeypatch, nth: int) -> None:
@@ -91,6 +93,22 @@ def test_a_newer_page_lowers_a_figure_and_an_older_one_changes_nothing(spark, tm
     assert tuples(fact) == [("11", "2025-01", 20, 0, 0, 0.0)]
 
 
+def test_each_batch_is_read_once(spark, tmp_path):
+    for batch in range(3):
+        add_file(tmp_path, "sih_aih", [(number, batch, "a2501.dbf", "35") for number in range(10)])
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    records = countable(stream_table(spark, str(tmp_path), "sih_aih", files_per_batch=1))
+    totals = MonthlyTotals(spark, str(tmp_path / "out"))
+    jobs.catch_up(records.mapInArrow(counted, records.schema), totals.apply, str(tmp_path / "out"))
+    assert rows_read.value == 30 and tuples(totals.read(), "internacoes") == [(10,)]
+
+
 def test_a_file_that_arrives_with_an_old_timestamp_still_counts(spark, tmp_path):
     for number in (0, 1):
         add_file(tmp_path, "sih_aih", [(number, 1, "a2501.dbf", "35")])

@@ -37,32 +37,37 @@ def unrevised(fact: DataFrame) -> DataFrame:
     return fact.withColumn("origem", F.lit(KEPT))
 
 
-def revise_monthly_fact(
-    stored: DataFrame, lines: DataFrame, months: int = WINDOW_MONTHS
-) -> DataFrame:
-    """Apply accepted CSV lines to the monthly fact and slide its window to the latest `months`.
+def revised_rows(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows of the monthly fact that accepted CSV lines replace or add.
 
     A key's last line replaces all its measures. `origem` refers to the first stored state, so
-    applying the same lines again gives the same table.
+    applying the same lines again gives the same rows.
     """
     key = list(MONTHLY_KEY)
     newest = last_per_key(
         lines.select(*key, *MONTHLY_MEASURES, "arquivo_id", "linha"), key, "arquivo_id", "linha"
     )
-    changes = materialize(
-        newest.fillna(0, MONTHLY_MEASURES).select(*key, F.struct(*MONTHLY_MEASURES).alias("change"))
-    )
-    merged = stored.join(changes, key, "full").selectExpr(
-        *key,
-        *(f"coalesce(change.{name}, {name}) AS {name}" for name in MONTHLY_MEASURES),
-        "custo_medio_internacao",
-        f"""CASE WHEN origem IS NULL THEN '{INSERTED}'
-                 WHEN change IS NOT NULL AND origem = '{KEPT}' THEN '{UPDATED}'
-                 ELSE origem END AS origem""",
+    origin = F.when(F.col("origem") != INSERTED, UPDATED).otherwise(INSERTED)
+    changes = newest.fillna(0, MONTHLY_MEASURES).join(stored.select(*key, "origem"), key, "left")
+    return materialize(
+        with_average_cost(changes).withColumn("origem", origin).select(*stored.columns)
     )
+
+
+def months_leaving(stored: DataFrame, changes: DataFrame, months: int = WINDOW_MONTHS) -> DataFrame:
+    """The months of either table that are not among the latest `months` of both."""
+    held = stored.select("periodo").union(changes.select("periodo")).distinct()
+    return held.join(F.broadcast(last_months(held, months)), "periodo", "left_anti")
+
+
+def revise_monthly_fact(
+    stored: DataFrame, changes: DataFrame, months: int = WINDOW_MONTHS
+) -> DataFrame:
+    """The monthly fact with its `revised_rows` in place, cut to its latest `months`."""
+    unchanged = stored.join(changes, list(MONTHLY_KEY), "left_anti")
     window = last_months(stored.select("periodo").union(changes.select("periodo")), months)
-    recent = merged.join(F.broadcast(window), "periodo", "left_semi")
-    return with_average_cost(recent).select(*stored.columns)
+    merged = unchanged.unionByName(changes).join(F.broadcast(window), "periodo", "left_semi")
+    return merged.select(*stored.columns)
 
 
 def alert_changes(before: DataFrame, after: DataFrame) -> DataFrame:

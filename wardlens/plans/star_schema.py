@@ -83,27 +83,34 @@ def warehouse_refresh(
 
 
 def monthly_fact_revision_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reuse_stored: bool = False
 ) -> DataFrame:
     """Apply the CSV deliveries to the stored monthly fact, keeping its latest twelve months.
 
-    The first run stores the fact from the raw tables. Merging and trimming are one write, so that
-    readers never see thirteen months. `origem` tells kept, updated and inserted rows apart.
+    The fact is first stored from the raw tables, unless `reuse_stored` asks for an earlier run's.
+    Only changed rows are written, except when a month leaves: then merging and trimming are one
+    write, so that readers never see thirteen months. `origem` tells kept, updated and inserted
+    rows apart.
     """
     path = output_folder(spark, output_dir, "monthly_fact_revision_merge") + "/fato_revisado"
     table = KeyedTable(spark, path, f"{MONTHLY_FACT_SCHEMA}, origem string", MONTHLY_KEY)
-    if not table.exists():
+    if not (reuse_stored and table.exists()):
         table.replace(merging.unrevised(monthly_fact(spark, data_dir)))
-    lines = accepted_lines(landed_files(spark, data_dir))
-    table.replace(merging.revise_monthly_fact(table.read(), lines))
+    stored = table.read()
+    changes = merging.revised_rows(stored, accepted_lines(landed_files(spark, data_dir)))
+    if merging.months_leaving(stored, changes).isEmpty():
+        table.upsert(changes)
+    else:
+        table.replace(merging.revise_monthly_fact(stored, changes))
     return table.read()
 
 
 def alert_changes_after_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whose alert the CSV deliveries would change, and whom to notify about it."""
     before = Warehouse.open(spark, data_dir, in_scratch)
-    lines = accepted_lines(landed_files(spark, data_dir))
-    revised = merging.revise_monthly_fact(merging.unrevised(before.monthly_fact), lines)
+    stored = merging.unrevised(before.monthly_fact)
+    changes = merging.revised_rows(stored, accepted_lines(landed_files(spark, data_dir)))
+    revised = merging.revise_monthly_fact(stored, changes)
     after = indicators.derive_indicators(before.dimension, revised)
     return merging.alert_changes(before.capacity, after)
 

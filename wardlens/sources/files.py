@@ -112,6 +112,33 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under `path`."""
+    file_system, located = _locate(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
+class OwnFolders:
+    """The folders that one writer has made, which are the only ones that it may remove."""
+
+    def __init__(self) -> None:
+        self._made: set[str] = set()
+
+    def claim(self, spark: SparkSession, path: str) -> None:
+        """Make the folder. One that is there already stays somebody else's."""
+        file_system, folder = _locate(spark, path)
+        if not file_system.exists(folder) and file_system.mkdirs(folder):
+            self._made.add(path)
+
+    def remove(self, spark: SparkSession, path: str) -> bool:
+        """Remove the folder if `claim` made it, and tell whether it is gone."""
+        if path not in self._made:
+            return False
+        self._made.remove(path)
+        file_system, folder = _locate(spark, path)
+        return file_system.delete(folder, True)
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """`path` with its file system and from the root, as readers and writers understand it."""
     file_system, located = _locate(spark, path)

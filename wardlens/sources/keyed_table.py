@@ -1,35 +1,49 @@
 """Upserts on plain Parquet, for sessions without a transactional table format."""
 
+import operator
+import os
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, field
+from functools import cached_property, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlens.operators.ranking import last_per_key
 from wardlens.runtime import literal_rows
-from wardlens.sources.files import finished_tables, write_parquet
+from wardlens.sources.files import OwnFolders, finished_tables, stored_bytes, write_parquet
+
+# A lookup pushes about this many ranges of keys into its scans.
+_KEY_RANGES = 64
+
+
+class _Run(NamedTuple):
+    """A folder with the rows that the writes `first` to `last` left, partitioned by key range."""
+
+    first: int
+    last: int
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with a primary key, kept as a snapshot and the change sets written since.
+    """A table with a primary key and one writer at a time, kept as a few sorted runs of rows.
 
     Each write goes to a numbered folder of its own and counts once it is complete, so a stop
-    leaves the earlier state intact and an upsert writes only the changed rows. Writing the latest
-    number again redoes that write, which is what a replayed streaming batch needs. Superseded
-    folders are left in place.
+    leaves the earlier state intact. Writing the latest number again redoes that write, which is
+    what a replayed streaming batch needs. A run is rewritten only once those after it have grown
+    to half its size, so small upserts leave a large table alone. A reader lasts until the next
+    write.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
-    max_folders: int = 16
-    """Once reading takes more folders than this, they are folded into a new snapshot."""
+    runs_per_merge: int = 4
     max_broadcast_keys: int = 1_000_000
+    _own: OwnFolders = field(default_factory=OwnFolders, init=False, repr=False)
 
     @property
     def columns(self) -> list[str]:
@@ -38,28 +52,24 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._folders())
+        return bool(self._runs)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before write number `before`."""
-        return self._combine(self._parts(before))
+        """The current rows, or the rows as they were before the latest write, number `before`."""
+        return self._combine([self._scan(run) for run in self._live(before)])
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of `read` that match a row of `keys`, which has some or all key columns.
+        """The rows of `read` that match a row of `keys`, which has the first or all key columns.
 
-        The range of the first key column is pushed into the scan, which skips old data when keys
-        are issued in sequence. Keys that are few enough are broadcast, so that a small delivery
-        does not shuffle the stored table; more keys take an ordinary join.
+        Only the parts of the table near the keys are read. Keys that are few enough are broadcast,
+        so that a small delivery does not shuffle the stored table; more take an ordinary join.
         """
-        parts = self._parts(before)
+        parts = [self._scan(run) for run in self._live(before)]
         if parts:
-            leading = F.col(keys.columns[0])
-            count, low, high = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+            count, nearby = _key_ranges(keys)
             wanted = F.broadcast(keys) if count <= self.max_broadcast_keys else keys.distinct()
             parts = [
-                part.where(leading.between(low, high))
-                .join(wanted, keys.columns, "left_semi")
-                .select(*part.columns)
+                part.where(nearby).join(wanted, keys.columns, "left_semi").select(*part.columns)
                 for part in parts
             ]
         return self._combine(parts)
@@ -70,18 +80,64 @@ class KeyedTable:
         Returns a reader of just these rows, for steps that follow up on the change.
         """
         number = self._write_number(number)
-        written = write_parquet(rows, f"{self.path}/{number:010d}-changes")
-        if len(self._folders()) > self.max_folders:
-            self.replace(self.read(), number)
+        written = self._write(rows, _Run(number, number))
+        self._merge_runs(before=number)
+        self._retire()
         return written
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make `rows` the whole table. They may be derived from `read`."""
-        write_parquet(rows, f"{self.path}/{self._write_number(number):010d}-snapshot")
+        self._write(rows, _Run(0, self._write_number(number)))
+        self._retire()
+
+    def superseded(self) -> list[str]:
+        """The folders that neither the table nor a replay of its latest write needs.
+
+        This object removes those that it wrote itself; the rest are for the table's owner to
+        remove.
+        """
+        needed = {*self._live(), *self._live(before=self._write_number(None) - 1)}
+        return [self._folder(run) for run in sorted(self._runs - needed)]
+
+    @cached_property
+    def _runs(self) -> set[_Run]:
+        names = finished_tables(self.spark, self.path)
+        return {_Run(*map(int, name.split("-"))) for name in names}
+
+    def _live(self, before: int | None = None) -> list[_Run]:
+        """The runs that no other covers, oldest first."""
+        live: list[_Run] = []
+        for run in sorted(self._runs, key=lambda run: (run.first, -run.last)):
+            if (before is None or run.last < before) and (not live or run.first > live[-1].last):
+                live.append(run)
+        return live
 
-    def _parts(self, before: int | None) -> list[DataFrame]:
-        reader = self.spark.read.schema(self.schema)
-        return [reader.parquet(f"{self.path}/{name}") for name in self._folders(before)]
+    def _folder(self, run: _Run) -> str:
+        return f"{self.path}/{run.first:010d}-{run.last:010d}"
+
+    def _scan(self, run: _Run) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._folder(run))
+
+    def _write(self, rows: DataFrame, run: _Run) -> DataFrame:
+        self._runs.discard(run)
+        self._own.claim(self.spark, self._folder(run))
+        written = write_parquet(rows.orderBy(*self.key), self._folder(run))
+        self._runs.add(run)
+        return written
+
+    def _merge_runs(self, before: int) -> None:
+        """Merge the newest runs, from the oldest that is at most twice the size of all after it."""
+        runs = self._live(before)
+        sizes = [stored_bytes(self.spark, self._folder(run)) for run in runs]
+        for start in range(len(runs) - self.runs_per_merge + 1):
+            if sizes[start] <= 2 * sum(sizes[start + 1 :]):
+                merged = self._combine([self._scan(run) for run in runs[start:]])
+                self._write(merged, _Run(runs[start].first, runs[-1].last))
+                return
+
+    def _retire(self) -> None:
+        removed = {folder for folder in self.superseded() if self._own.remove(self.spark, folder)}
+        self._runs.difference_update([run for run in self._runs if self._folder(run) in removed])
 
     def _combine(self, parts: list[DataFrame]) -> DataFrame:
         if len(parts) < 2:
@@ -94,16 +150,8 @@ class KeyedTable:
         unchanged = base.join(changes, list(self.key), "left_anti")
         return unchanged.select(*base.columns).union(changes.select(*base.columns))
 
-    def _folders(self, before: int | None = None) -> list[str]:
-        """The latest complete snapshot, if any, then the complete change sets after it."""
-        live: list[str] = []
-        for name in finished_tables(self.spark, self.path):
-            if before is None or _number(name) < before:
-                live = [name] if name.endswith("-snapshot") else [*live, name]
-        return live
-
     def _write_number(self, number: int | None) -> int:
-        latest = max(map(_number, self._folders()), default=-1)
+        latest = max((run.last for run in self._runs), default=-1)
         if number is not None and number < latest:
             raise ValueError(
                 f"{self.path} is at write {latest}, so write {number} would be hidden;"
@@ -112,5 +160,21 @@ class KeyedTable:
         return latest + 1 if number is None else number
 
 
-def _number(folder: str) -> int:
-    return int(folder.partition("-")[0])
+def _key_ranges(keys: DataFrame) -> tuple[int, Column]:
+    """The number of keys, and ranges of their first column that skip the wide gaps between them."""
+    leading = F.col(keys.columns[0])
+    count, low, high = keys.agg(F.count(leading), F.min(leading), F.max(leading)).first()
+    if count == 0:
+        return 0, F.lit(False)
+    if isinstance(low, int):
+        stretch = F.floor(leading / ((high - low) // _KEY_RANGES + 1))
+    else:
+        stretch = F.left(leading, F.lit(len(os.path.commonprefix([str(low), str(high)])) + 2))
+    ranges = keys.groupBy(stretch).agg(F.min(leading), F.max(leading)).take(2 * _KEY_RANGES)
+    if len(ranges) == 2 * _KEY_RANGES:
+        return count, leading.between(low, high)
+    tests = [(leading >= first) & (leading <= last) for _, first, last in ranges]
+    # A balanced tree keeps the depth of the filter within what Parquet's reader can follow.
+    while len(tests) > 1:
+        tests = [reduce(operator.or_, tests[at : at + 2]) for at in range(0, len(tests), 2)]
+    return count, tests[0]

@@ -11,6 +11,7 @@ from wardlens.operators.indicators import derive_indicators, is_alerted
 from wardlens.operators.merging import superseding_rows
 from wardlens.operators.months import last_months
 from wardlens.rules import UNKNOWN, WINDOW_MONTHS
+from wardlens.runtime import materialize
 from wardlens.sources.keyed_table import KeyedTable
 
 COUNTED_SCHEMA = (
@@ -56,7 +57,7 @@ class MonthlyTotals:
         counted = self._counted.lookup(delivery.select("n_aih"), before=batch)
         changes = superseding_rows(counted, delivery, ["n_aih"], "versao")
         # The change set is stored with the displaced versions, so it is worked out only once.
-        effect = _net_effect(self._counted.upsert(changes, batch))
+        effect = materialize(_net_effect(self._counted.upsert(changes, batch)))
         touched = self._totals.lookup(effect.select(*MONTHLY_KEY), before=batch)
         self._totals.upsert(_add_up(touched.unionByName(effect)), batch)
         return effect

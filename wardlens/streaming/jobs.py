@@ -8,13 +8,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.runtime import output_folder
+from wardlens.runtime import cached, output_folder
 from wardlens.sources.keyed_table import KeyedTable
 from wardlens.sources.tables import stream_table
 from wardlens.streaming.admissions import CapacityAlerts, MonthlyTotals, countable
 from wardlens.streaming.facilities import FACILITY_SCHEMA, facility_records
 from wardlens.streaming.pages import LandedFact, monthly_pages
-from wardlens.warehouse import Warehouse
+from wardlens.warehouse import Warehouse, in_scratch
 
 
 def stream_monthly_admissions(
@@ -39,7 +39,7 @@ def stream_capacity_alerts(
 ) -> DataFrame:
     """Bring the stored list of critical and attention alerts up to date with new record files."""
     folder = output_folder(spark, output_dir, "stream_capacity_alerts") + "/fluxo_alertas"
-    alerts = CapacityAlerts(spark, folder, Warehouse.open(spark, data_dir).dimension)
+    alerts = CapacityAlerts(spark, folder, Warehouse.open(spark, data_dir, in_scratch).dimension)
     records = stream_table(spark, data_dir, "sih_aih", files_per_batch)
     catch_up(countable(records), alerts.apply, folder)
     return alerts.read()
@@ -75,9 +75,14 @@ def stream_facility_registry(
 
 def catch_up(stream: DataFrame, apply: Callable[[DataFrame, int], object], folder: str) -> None:
     """Hand every batch that is not yet recorded in `folder` to `apply`, and wait for the last."""
+
+    def read_once(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            apply(batch, number)
+
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(apply)
+        .foreachBatch(read_once)
         .option("checkpointLocation", f"{folder}/progresso")
         .trigger(availableNow=True)
         .start()
