@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support import (
+    add_file,
     assert_same_rows,
     assert_within_rank,
     by_key,
@@ -14,8 +15,12 @@ from tests.support import (
     landed,
     rows_of,
     tuples,
+    write_inputs,
 )
+from wardlens import cli
 from wardlens.operators.admissions import CURRENT_RECORD_SCHEMA, tabulate
+from wardlens.operators.labels import UnknownName, resolve_name
+from wardlens.operators.requests import Request, answer
 from wardlens.plans import admissions, admissions_sql, star_schema, star_schema_sql
 from wardlens.rules import TOTAL, UNKNOWN
 from wardlens.sources.crosstab import admission_cells, raw_table
@@ -49,6 +54,53 @@ def test_merging_again_gives_the_same_table(spark, awkward_dir, tmp_path, job, s
     assert_same_rows(rows_of(job(spark, awkward_dir, str(tmp_path))), duckdb_rows(awkward_dir, sql))
 
 
+def test_the_revision_follows_the_raw_tables_unless_the_stored_fact_is_reused(spark, tmp_path):
+    def merged(**options):
+        table = star_schema.monthly_fact_revision_merge(spark, data_dir, str(output), **options)
+        return tuples(table, "codigo", "internacoes", "origem")
+
+    delivery = b"codigo,periodo,internacoes,valor_total,media_permanencia\n22,2025-01,7,1,1"
+    output = tmp_path / "out"
+    data_dir = write_inputs(
+        tmp_path,
+        sih_internacoes_mes=[("11", "A", "2025/Jan", 5.0)],
+        arquivos_brutos=[landed(1, "csv", "fato_mensal", delivery)],
+    )
+    assert merged() == [("11", 5, "mantido"), ("22", 7, "inserido")]
+    add_file(tmp_path, "sih_internacoes_mes", [("11", "A", "2025/Jan", 9.0)])
+    assert merged(reuse_stored=True) == [("11", 5, "mantido"), ("22", 7, "inserido")]
+    assert spark.read.parquet(str(max(output.glob("*/*")))).count() == 1
+    assert merged() == [("11", 9, "mantido"), ("22", 7, "inserido")]
+
+
+def test_a_code_that_reads_like_a_total_counts_as_unknown(spark):
+    rows = [(number, 1, "a2501.dbf", code) for number, code in enumerate(["TOTAL", "", "total"])]
+    table = tabulate(frame(spark, "sih_aih", rows), ["codigo"], ["2025-01"])
+    assert tuples(table, "codigo", "internacoes") == [(UNKNOWN, 2), (TOTAL, 3), ("total", 1)]
+
+
+def test_an_equal_name_beats_an_earlier_containing_one():
+    assert resolve_name("VALOR", ["Valor_total", "Valor"]) == "Valor"
+    assert resolve_name("válo", ["Valor_total", "Valor"]) == "Valor_total"
+    with pytest.raises(UnknownName, match="'--' matches none of: Valor_total, Valor"):
+        resolve_name("--", ["Valor_total", "Valor"])
+
+
+def test_a_request_may_cross_a_dimension_with_itself(spark):
+    records = frame(spark, "sih_aih", [(1, 1, "a2501.dbf", "11"), (2, 1, "a2501.dbf", "22")])
+    table = answer(records, Request("munic", "Município", "intern", filters={"MUNICIPIO": "11"}))
+    cells = [(row, column, "Internações", 1) for row in ("11", TOTAL) for column in ("11", TOTAL)]
+    assert tuples(table) == cells
+
+
+def test_the_command_line_tabulates_by_loose_names(spark, small_dir, capsys):
+    command = ["tabulate", "--data", small_dir, "--months", "2025-01", "--only", "sexo", "F", "M"]
+    assert cli.main([*command, "--rows", "faixa", "--measure", "permanencia"]) == 0
+    assert "Média_permanência" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="'hospital' matches none of: Município"):
+        cli.main([*command, "--rows", "hospital"])
+
+
 def test_filters_do_not_move_the_window_of_months(spark):
     rows = [
         {"n_aih": 1, "versao": 1, "arquivo": "a2501.dbf", "sexo": "F"},

@@ -39,7 +39,6 @@ def plan_of(large, small_dir, capsys):
 @pytest.mark.parametrize(
     "name",
     [
-        "crosstab_cells",
         "label_resolution",
         "network_capacity",
         "demand_trends",
@@ -68,7 +67,9 @@ def test_hot_keys_shrink_before_their_shuffle(plan_of):
     def before_shuffle(query, key: str) -> str:
         return plan_of(query).split(f"Exchange hashpartitioning({key}")[1]
 
-    assert "partial_max" in before_shuffle(admissions.tabulate_filtered, "n_aih")
+    records = plan_of(admissions.tabulate_filtered)
+    assert re.search(r"hashpartitioning\(n_aih#\w+, versao.*\n.*HashAggregate", records)
+    assert re.search(r"hashpartitioning\(n_aih#\w+, 8.*\n.*partial_max\(versao", records)
     assert "partial_min" in before_shuffle(facilities.facility_flatten, "codigo_cnes")
     assert "WindowGroupLimit" in before_shuffle(serving.top_diagnoses_per_municipality, "codigo")
 
@@ -78,6 +79,25 @@ def test_file_filters_reach_the_scan(plan_of):
     assert "In(tipo_unidade" in plan_of(facilities.facility_flatten)
 
 
+def test_pages_are_parsed_without_a_join_and_reach_python_only_for_rare_entities(plan_of):
+    plan = plan_of(extraction.crosstab_cells)
+    assert not re.search("Join|Cartesian|Broadcast", plan)
+    assert re.findall(r"\w*Python \[\w+\(CASE WHEN RLIKE|Python", plan) == [
+        "ArrowEvalPython [_number_entities_batch(CASE WHEN RLIKE"
+    ]
+
+
+def test_a_tabulation_pushes_its_filters_down_and_sorts_no_whole_record(plan_of):
+    plan = plan_of(admissions.tabulate_filtered)
+    assert "EqualTo(capitulo_cid10,Cap 10)" in plan and "EqualTo(sexo,F)" in plan
+    assert "SortAggregate" not in plan
+
+
+def test_the_network_question_neither_parses_nor_shuffles_names(plan_of):
+    plan = plan_of(reports.q8_alerted_infrastructure)
+    assert "centro_cirurgico" in plan and not re.search("nome_|descricao_|latitude", plan)
+
+
 def test_only_a_small_table_is_marked_for_broadcast(large, capsys):
     for rows, marked in ((10, True), (11, False)):
         lookup = runtime.broadcast_if_small(large.range(rows), max_rows=10)

@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import exact_ratio
 from wardlens.functions.periods import period_of_file
-from wardlens.functions.text import or_label
-from wardlens.operators.months import keep_last_months
-from wardlens.operators.ranking import last_per_key
+from wardlens.operators.months import keep_last_months, last_months
 from wardlens.rules import TOTAL, UNKNOWN, WINDOW_MONTHS
 from wardlens.runtime import materialize
 
@@ -48,6 +46,16 @@ def dated_records(records: DataFrame) -> DataFrame:
     )
 
 
+def unsuperseded(candidates: DataFrame, records: DataFrame) -> DataFrame:
+    """The `candidates` of whose admission the `records` hold no higher version.
+
+    Only corrections can supersede anything, so only their two key columns are shuffled.
+    """
+    corrections = records.where(F.col("versao") > records.agg(F.min("versao")).scalar())
+    latest = corrections.groupBy(F.col("n_aih").alias("_aih")).agg(F.max("versao").alias("_latest"))
+    return candidates.join(latest, F.expr("n_aih = _aih AND versao < _latest"), "left_anti")
+
+
 def tabulation_cells(
     records: DataFrame,
     dimensions: Sequence[str],
@@ -58,46 +66,48 @@ def tabulation_cells(
 
     `months` is a list of months or a number of latest ones. `filters` gives the wanted values of
     further columns. Both apply after corrections, so a record corrected out of the selection does
-    not count. A missing dimension value is labelled as unknown.
+    not count. A dimension value that is missing, or reads like a total, is labelled as unknown.
 
-    Which months are the latest is only known after a pass over all records. That single pass
-    keeps cells per month, and the window is then cut from the cells.
+    The selection reaches the scan. Which months are the latest is only known after a pass over all
+    records, so without filters the window is cut from the cells, which are kept per month.
     """
-    wanted = F.lit(True)
+    selected = records
     for name, values in (filters or {}).items():
-        wanted &= _dimension(name).isin([values] if isinstance(values, str) else list(values))
-    others = [name for name in dimensions if name != "periodo"]
-    narrow = records.select(
-        "n_aih",
-        "versao",
-        *(_dimension(name).alias(name) for name in ("periodo", *others)),
-        wanted.alias("_wanted"),
-        "valor_total",
-        "dias_permanencia",
-    )
-    current = last_per_key(narrow, ["n_aih"], "versao").withColumns(
-        {"internacoes": F.lit(1), **{name: or_label(F.col(name), UNKNOWN) for name in others}}
+        selected = selected.where(
+            _dimension(name).isin([values] if isinstance(values, str) else list(values))
+        )
+    if not isinstance(months, int):
+        selected = selected.where(_dimension("periodo").isin(list(months)))
+    keys = list(dict.fromkeys(["periodo", *dimensions]))
+    narrow = selected.select(
+        "n_aih", "versao", *map(_category, keys), "valor_total", "dias_permanencia"
     )
-    cells = current.groupBy("periodo", *others, "_wanted").agg(*summed_measures())
-    if isinstance(months, int):
-        cells = keep_last_months(materialize(cells), months)
-    else:
-        cells = cells.where(F.col("periodo").isin(list(months)))
-    return cells.where("_wanted").drop("_wanted")
+    current = unsuperseded(narrow.distinct(), records).withColumn("internacoes", F.lit(1))
+    cells = current.groupBy(*keys).agg(*summed_measures())
+    if not isinstance(months, int):
+        return cells
+    if not filters:
+        return keep_last_months(materialize(cells), months)
+    dated = records.select("n_aih", "versao", _category("periodo"))
+    window = last_months(unsuperseded(dated, records), months)
+    return cells.join(F.broadcast(window), "periodo", "left_semi")
 
 
 def tabulate(
     records: DataFrame,
-    dimensions: Sequence[str],
+    dimensions: Sequence[str] | Mapping[str, str],
     months: int | Sequence[str] = WINDOW_MONTHS,
     filters: Mapping[str, str | Sequence[str]] | None = None,
 ) -> DataFrame:
     """Admissions, amount and mean stay by `dimensions`, with totals over each of them.
 
-    See `tabulation_cells` for the selection. Totals are taken over records, not over means.
+    A mapping names each dimension's column in the result. See `tabulation_cells` for the selection.
+    Totals are taken over records, not over means.
     """
-    cube = tabulation_cells(records, dimensions, months, filters).cube(*dimensions)
-    return with_mean_stay(cube.agg(*summed_measures()).fillna(TOTAL, list(dimensions)))
+    axes = dimensions if isinstance(dimensions, Mapping) else dict(zip(dimensions, dimensions))
+    cells = tabulation_cells(records, list(axes.values()), months, filters)
+    cube = cells.withColumns({name: F.col(source) for name, source in axes.items()}).cube(*axes)
+    return with_mean_stay(cube.agg(*summed_measures()).fillna(TOTAL, list(axes)))
 
 
 def chapter_matrix(records: DataFrame, months: int | Sequence[str] = WINDOW_MONTHS) -> DataFrame:
@@ -169,5 +179,11 @@ def _dimension(name: str) -> Column:
     return DERIVED_DIMENSIONS[name]() if name in DERIVED_DIMENSIONS else F.col(name)
 
 
+def _category(name: str) -> Column:
+    value = _dimension(name)
+    labelled = F.when(~value.isin("", TOTAL), value).otherwise(UNKNOWN)
+    return (value if name == "periodo" else labelled).alias(name)
+
+
 def _month_or_file_name() -> Column:
     return F.coalesce(_dimension("periodo"), F.col("arquivo"))

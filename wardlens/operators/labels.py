@@ -1,12 +1,31 @@
 """Matching hand-typed labels to a vocabulary, and tidy names for display."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.text import search_key, strip, strip_accents, title_case
+from wardlens.functions.text import search_key, search_key_of, strip, strip_accents, title_case
 from wardlens.operators.ranking import first_per_key
 
 
+class UnknownName(LookupError):
+    """A typed name that matches none of its options."""
+
+    def __init__(self, name: str, options: Sequence[str]) -> None:
+        super().__init__(f"{name!r} matches none of: {', '.join(options)}")
+        self.name = name
+
+
+def resolve_name(name: str, options: Sequence[str]) -> str:
+    """The option that one typed name stands for, by the rule of `resolve_labels`."""
+    key = search_key_of(name)
+    containing = [option for option in options if key and key in search_key_of(option)]
+    if not containing:
+        raise UnknownName(name, options)
+    return min(containing, key=lambda option: search_key_of(option) != key)
+
+
 def resolve_labels(table: DataFrame, column: str, options: DataFrame) -> DataFrame:
     """Resolve each distinct value of `column` to one of `options` (`chave`, `rotulo`).
 

@@ -14,6 +14,9 @@ sql_ratio = partial(exact_ratio, rounding=Rounding.HALF_AWAY)
 
 CENTRES = ("centro_cirurgico", "centro_obstetrico", "centro_neonatal")
 
+# All that `network_capacity` needs to know of a facility.
+NETWORK_FIELDS = ("codigo", *(f"tem_{centre}" for centre in CENTRES))
+
 
 def side_by_side(*summaries: DataFrame) -> DataFrame:
     """Combine one-row tables with different columns into one row, without a cross join."""

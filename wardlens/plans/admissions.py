@@ -1,6 +1,8 @@
 """Work on admission records, the grain below the ready-made tabulations."""
 
+import logging
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +11,24 @@ from pyspark.sql import functions as F
 from wardlens.operators import admissions
 from wardlens.operators.conform import MONTHLY_KEY
 from wardlens.operators.indicators import derive_indicators
-from wardlens.operators.labels import resolve_labels
+from wardlens.operators.labels import UnknownName, resolve_labels
 from wardlens.operators.merging import superseding_rows
-from wardlens.runtime import output_folder
+from wardlens.operators.requests import Request, answer
+from wardlens.runtime import concurrently, literal_rows, output_folder
 from wardlens.sources.keyed_table import KeyedTable
 from wardlens.sources.tables import read_table
 from wardlens.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+# Requests as users type them. The last one asks for a dimension that does not exist.
+SAMPLE_REQUESTS = (
+    Request("MUNICIPIO", "faixa", "valor total"),
+    Request("cid 10", "mês", "permanencia", ("2024-11", "2024-12"), {"sexo": "F"}),
+    Request("sexo", None, "INTERNAÇÕES"),
+    Request("hospital", None, "valor"),
+)
+
 
 def admissions_upsert(
     spark: SparkSession,
@@ -72,6 +85,29 @@ def tabulate_filtered(
     return admissions.tabulate(_records(spark, data_dir), [rows], months, filters)
 
 
+def tabulate_requests(
+    spark: SparkSession, data_dir: str, requests: Sequence[Request] = SAMPLE_REQUESTS
+) -> DataFrame:
+    """Answer a list of loosely worded tabulation requests, numbered in `pedido`.
+
+    A request with a name that matches nothing gives one row with that name in `erro`, and the
+    options are logged.
+    """
+    records = _records(spark, data_dir)
+
+    def numbered(number: int, request: Request) -> DataFrame:
+        try:
+            table = answer(records, request).withColumn("erro", F.lit(None).cast("string"))
+        except UnknownName as unknown:
+            log.warning("request %d: %s", number, unknown)
+            schema = "linha string, coluna string, medida string, valor double, erro string"
+            table = literal_rows(spark, [("", "", None, None, unknown.name)], schema)
+        return table.select(F.lit(number).alias("pedido"), "*")
+
+    jobs = (partial(numbered, *item) for item in enumerate(requests, start=1))
+    return reduce(DataFrame.union, concurrently(spark, *jobs))
+
+
 def indicators_from_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capacity indicators with our own tabulation of the records as their monthly fact.
 

@@ -4,7 +4,7 @@ from wardlens.plans.arithmetic_sql import half_even
 from wardlens.plans.star_schema_sql import indicators_over
 
 CURRENT_RECORDS = r"""
-SELECT *, coalesce(nullif(codigo, ''), 'IGNORADO') AS place,
+SELECT *, if(codigo NOT IN ('', 'TOTAL'), codigo, 'IGNORADO') AS place,
        CASE WHEN regexp_matches(arquivo, '\d{4}\.dbf$', 'i')
             THEN regexp_replace(arquivo, '.*(\d\d)(\d\d)\.dbf$', '20\1-\2', 'is') END AS month
 FROM sih_aih QUALIFY row_number() OVER (PARTITION BY n_aih ORDER BY versao DESC) = 1"""
@@ -43,6 +43,35 @@ SELECT coalesce(state, 'TOTAL') AS codigo_uf, coalesce(month, 'TOTAL') AS period
 FROM (SELECT if(codigo <> '', left(codigo, 2), 'IGNORADO') AS state, month FROM ({_WINDOW}))
 GROUP BY CUBE (state, month) HAVING count(*) > 0"""
 
+_SIX_MONTHS = f"""
+SELECT * FROM ({CURRENT_RECORDS}) WHERE month IS NOT NULL
+QUALIFY dense_rank() OVER (ORDER BY month DESC) <= 6"""
+
+
+def _request(number: int, rows: str, columns: str | None, measure: tuple, records: str) -> str:
+    def label(column: str | None) -> str:
+        return f"if({column} NOT IN ('', 'TOTAL'), {column}, 'IGNORADO')" if column else "'TOTAL'"
+
+    return f"""
+SELECT DISTINCT {number} AS pedido, coalesce(linha, 'TOTAL') AS linha,
+       coalesce(coluna, 'TOTAL') AS coluna, '{measure[0]}' AS medida,
+       {measure[1]}::DOUBLE AS valor, NULL::VARCHAR AS erro
+FROM (SELECT linha, coluna, {_MEASURES}
+      FROM (SELECT *, {label(rows)} AS linha, {label(columns)} AS coluna FROM ({records}))
+      GROUP BY CUBE (linha, coluna) HAVING count(*) > 0)"""
+
+
+_WOMEN = f"SELECT * FROM ({CURRENT_RECORDS}) WHERE sexo = 'F' AND month IN ('2024-11', '2024-12')"
+
+TABULATE_REQUESTS = " UNION ALL ".join(
+    [
+        _request(1, "codigo", "faixa_etaria", ("Valor_total", "valor_total"), _SIX_MONTHS),
+        _request(2, "capitulo_cid10", "month", ("Média_permanência", "media_permanencia"), _WOMEN),
+        _request(3, "sexo", None, ("Internações", "internacoes"), _SIX_MONTHS),
+        "SELECT 4, '', '', NULL, NULL, 'hospital'",
+    ]
+)
+
 TABULATE_FILTERED = f"""
 SELECT coalesce(band, 'TOTAL') AS faixa_etaria, {_MEASURES}
 FROM (SELECT *, coalesce(nullif(faixa_etaria, ''), 'IGNORADO') AS band FROM ({CURRENT_RECORDS}))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.models import criticality
 from wardlens.operators import questions, views
-from wardlens.plans.facilities import facility_flatten
 from wardlens.plans.modelling import demand_trends
+from wardlens.sources.registry import facility_table
+from wardlens.sources.tables import registry_pages
 from wardlens.warehouse import Warehouse, in_scratch
 
 
@@ -27,7 +28,8 @@ def state_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pressure next to means: each municipality's occupancy and what its hospitals can do."""
     indicators = Warehouse.open(spark, data_dir).capacity_view
-    return views.network_capacity(indicators, facility_flatten(spark, data_dir))
+    facilities = facility_table(registry_pages(spark, data_dir), views.NETWORK_FIELDS)
+    return views.network_capacity(indicators, facilities)
 
 
 def regional_panel(spark: SparkSession, data_dir: str) -> DataFrame:
