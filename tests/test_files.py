@@ -1,4 +1,4 @@
-"""Sinks, readers, the loader and the keyed table."""
+"""Sinks, readers and the loader."""
 
 import json
 
@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from tests.support import frame, tuples
 from wardlens.sources import files
-from wardlens.sources.keyed_table import KeyedTable
 from wardlens.sources.loader import Constraints, check_csv, store_checked
 from wardlens.sources.tables import read_landing_folder, read_table
 
@@ -89,56 +88,5 @@ def test_loader_binds_by_header_and_logs_reasons(spark, tmp_path):
     loaded = store_checked(checked, str(tmp_path / "out"))
     assert tuples(loaded.accepted) == [("01", "a,b", 1), ("01", None, None)]
     log = dict(tuples(loaded.rejected, "motivo", "texto"))
-    assert set(log) == {"tipo: n", "tamanho: nome", "vazio: codigo", "sem_municipio"}
+    assert set(log) == {"tipo: n", "tamanho: nome", "obrigatorio: codigo", "orfao: codigo"}
     assert json.loads(log["tipo: n"])["n"] == "x"
-
-
-@pytest.fixture
-def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), "value string, id int", ["id"], max_folders=3)
-
-
-def rows(table, *pairs):
-    return frame(table.spark, table.schema, pairs)
-
-
-def test_upserts_act_like_a_dictionary_across_snapshots(table, tmp_path):
-    assert not table.exists() and table.read().isEmpty()
-    model = {}
-    for step in range(5):
-        changes = {key: f"step {step}" for key in (0, step, step + 1)}
-        table.upsert(rows(table, *((value, key) for key, value in changes.items())))
-        model |= changes
-        assert tuples(table.read(), "id", "value") == sorted(model.items())
-    assert [path.name for path in tmp_path.glob("*-snapshot")] == ["0000000003-snapshot"]
-
-
-def test_redoing_the_write_that_made_a_snapshot_changes_nothing(table):
-    for number in (0, 1, 2, 3, 3):
-        assert table.read(before=number).count() == number
-        assert tuples(table.upsert(rows(table, ("x", number)), number)) == [("x", number)]
-    assert tuples(table.read(), "id") == [(0,), (1,), (2,), (3,)]
-
-
-@pytest.mark.parametrize("max_broadcast_keys", [0, 100])
-def test_lookup_is_the_same_with_and_without_a_broadcast(spark, tmp_path, max_broadcast_keys):
-    table = KeyedTable(spark, str(tmp_path), "value string, id int", ["id"], 2, max_broadcast_keys)
-    table.upsert(rows(table, ("a", 1), ("b", 2), ("c", 3)))
-    table.upsert(rows(table, ("new", 3)))
-    keys = frame(spark, "id int", [(1,), (3,), (3,), (9,)])
-    assert tuples(table.lookup(keys)) == [("a", 1), ("new", 3)]
-    assert tuples(table.lookup(keys, before=1)) == [("a", 1), ("c", 3)]
-    assert table.lookup(keys.limit(0)).isEmpty()
-
-
-def test_a_failed_write_stays_invisible_and_can_be_redone(table):
-    table.upsert(rows(table, ("a", 1)))
-    failing = table.spark.range(4).selectExpr("string(raise_error('stop')) value", "int(id) id")
-    with pytest.raises(Exception, match="stop"):
-        table.upsert(failing, 1)
-    assert tuples(table.read()) == [("a", 1)]
-    for _ in range(2):
-        table.upsert(rows(table, ("b", 2)), 1)
-    assert tuples(table.read()) == [("a", 1), ("b", 2)]
-    with pytest.raises(ValueError, match="would be hidden"):
-        table.upsert(rows(table, ("late", 1)), 0)

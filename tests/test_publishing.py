@@ -1,13 +1,23 @@
 """The catalog, the external tables and the loaded warehouse."""
 
+import json
 import os
 
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, duckdb_rows, input_rows, rows_of, tuples
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    duckdb_rows,
+    input_rows,
+    rows_of,
+    tuples,
+    write_inputs,
+)
 from wardlens import glossary
 from wardlens.plans import facilities_sql, modelling_sql, publishing, reports_sql, star_schema_sql
+from wardlens.runtime import shared_folder
 from wardlens.sources.catalog import register_table
 from wardlens.sources.files import write_parquet
 
@@ -43,6 +53,63 @@ def test_published_objects_answer_sql_and_publishing_twice_changes_nothing(
     }
 
 
+def test_the_views_agree_with_sql_on_awkward_data_and_lie_in_a_lasting_place(
+    own_database, awkward_dir
+):
+    publishing.catalog_publish(own_database, awkward_dir)
+    for name in publishing.VIEW_FIGURES:
+        assert_same_rows(
+            rows_of(own_database.table(name)), duckdb_rows(awkward_dir, PUBLISHED[name])
+        )
+    files = own_database.table("vw_serie_estado").inputFiles()
+    assert (
+        files
+        and not any(shared_folder(own_database).removeprefix("file:") in path for path in files)
+    )
+
+
+def test_the_views_follow_a_reload_of_their_tables(own_database, small_dir, tmp_path):
+    pages = input_rows(small_dir, "cnes_paginas")
+    landed_dir = write_inputs(tmp_path / "landed", **brute_force.raw_tables(small_dir))
+    kept = [
+        (row["pagina_id"], row["posicao"])
+        for row in duckdb_rows(landed_dir, facilities_sql.FACILITY_EXTRACT)
+    ]
+    by_id = {page["pagina_id"]: page for page in pages}
+    documents = [json.loads(by_id[page]["corpo"])["estabelecimentos"][at - 1] for page, at in kept]
+    one_page = pages[0] | {"tipo_unidade": 5, "corpo": json.dumps({"estabelecimentos": documents})}
+    reloaded = write_inputs(
+        tmp_path / "reloaded", **brute_force.raw_tables(small_dir) | {"cnes_paginas": [one_page]}
+    )
+    expected = [
+        {"etapa": stage, "objeto": view, "chave": str(row[key]), "valor": row[figure]}
+        for stage, data_dir in (("antes", small_dir), ("depois", reloaded))
+        for view, (key, figure) in publishing.VIEW_FIGURES.items()
+        for row in duckdb_rows(data_dir, PUBLISHED[view])
+    ]
+    assert_same_rows(rows_of(publishing.views_after_reload(own_database, small_dir)), expected)
+
+
+def test_each_rejected_row_is_listed_with_its_first_reason(own_database, tmp_path):
+    long = "x" * 121
+    data_dir = write_inputs(
+        tmp_path,
+        ibge_municipios=[("1", "10", "x" * 120), ("2", "20", "", long), ("3", "30", " ")],
+        sih_internacoes_mes=[("1", "", "2025/Jan", 1.0), ("2", "", "2025/Jan", 1.0)],
+        sih_cid_capitulo=[("9", "", long, 1.0), ("9", "", "Cap 01", 1.0)],
+        sih_uf_mes=[("9", "x" * 60, "2025/Jan", 1.0), ("9", "x" * 61, "", 1.0)],
+    )
+    rejects = publishing.load_rejects(own_database, data_dir)
+    assert tuples(rejects.where("registro LIKE '{_%}'").drop("registro")) == [
+        ("dim_municipio", "2", "", "tamanho"),
+        ("dim_municipio", "3", "", "obrigatorio"),
+        ("fato_cid_capitulo", "9", "Cap 01", "orfao"),
+        ("fato_cid_capitulo", "9", long, "tamanho"),
+        ("fato_internacao_mes", "2", "2025-01", "orfao"),
+        ("fato_uf_mes", "x" * 61, "", "tamanho"),
+    ]
+
+
 def test_a_managed_table_is_never_replaced(own_database, tmp_path):
     own_database.range(3).write.saveAsTable("dim_municipio")
     with pytest.raises(ValueError, match="not an external table"):

@@ -1,5 +1,8 @@
 """The whole run, the dashboard's tables and the command line."""
 
+import json
+import shutil
+
 import pytest
 
 from tests import brute_force
@@ -8,6 +11,7 @@ from tests.support import (
     by_key,
     duckdb_rows,
     frame,
+    input_rows,
     json_document,
     rows_of,
     tuples,
@@ -17,6 +21,7 @@ from wardlens import cli
 from wardlens.operators import dashboard
 from wardlens.operators.quality import PUBLISHED_FIGURES
 from wardlens.plans import checks, facilities_sql, modelling, refresh, serving, serving_sql
+from wardlens.plans.star_schema_sql import MUNICIPALITY_INDICATORS
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +48,10 @@ def test_full_refresh_matches_brute_force_extraction_and_sql(first_run, medium_d
 def test_summary_document(first_run):
     output, rows = first_run
     summary = json_document(output / "painel/resumo")
-    assert summary["meta"] == {"periodo_inicio": "2024-07", "periodo_fim": "2025-06"}
+    assert [source.split(":")[0] for source in summary["meta"].pop("fontes")] == [
+        "SIH/SUS", "CNES", "IBGE"
+    ]
+    assert summary["meta"] == {"uf": "35", "periodo_inicio": "2024-07", "periodo_fim": "2025-06"}
     assert summary["periodos"] == sorted(month["periodo"] for month in summary["serie_estado"])
     assert all(month["valor_total"] > 0 for month in summary["serie_estado"])
     assert summary["kpis"]["municipios"] == len(rows)
@@ -57,10 +65,60 @@ def test_a_delivery_is_checked_as_stored(spark, first_run):
     assert len(report) == 19 and report["payload"]["passed"]
     assert report["payload"]["expected"] == sum(row["internacoes_12m"] for row in rows)
     printed = {name: report[name]["observed"] for name in PUBLISHED_FIGURES} | {"municipios": 1}
-    stale = checks.check_delivery(spark, str(output), printed).where("family = 'published'")
+    claims = frame(spark, "numeros_publicados", printed.items())
+    stale = checks.check_delivery(spark, str(output), claims).where("family = 'published'")
     assert tuples(stale.where("NOT passed"), "check_name") == [("municipios",)]
 
 
+def test_the_published_figures_come_from_their_table(spark, medium_dir, first_run):
+    report = by_key(checks.delivery_check(spark, medium_dir, str(first_run[0])), "check_name")
+    claims = {row["nome"]: row["valor"] for row in input_rows(medium_dir, "numeros_publicados")}
+    assert all(report[name]["expected"] == claims.get(name) for name in PUBLISHED_FIGURES)
+    assert report["cluster_n"]["observed"] == sum(
+        row["posicao"] is not None for row in first_run[1]
+    )
+    status = cli.main(["check", "--delivery", str(first_run[0]), "--data", medium_dir])
+    assert status == any(
+        row["severity"] == "error" and not row["passed"] for row in report.values()
+    )
+
+
+@pytest.mark.parametrize(
+    "folder, section, figure, check",
+    [
+        ("armazem/modelo_metricas", "clusterizacao", "n_municipios", "cluster_n"),
+        ("painel/resumo", "kpis", "internacoes_12m", "payload"),
+    ],
+)
+def test_a_stale_document_fails_the_delivery(
+    spark, first_run, tmp_path, folder, section, figure, check
+):
+    current = checks.check_delivery(spark, str(first_run[0]))
+    copy = tmp_path / "copy"
+    shutil.copytree(
+        first_run[0], copy, ignore=lambda at, names: names if at.endswith(folder) else []
+    )
+    document = json_document(first_run[0] / folder)
+    document[section][figure] -= 1
+    (copy / folder / "part-0.json").write_text(json.dumps(document))
+    claims = current.selectExpr("check_name AS nome", "observed AS valor")
+    failed = checks.check_delivery(spark, str(copy), claims).where(
+        "family = 'published' AND NOT passed"
+    )
+    assert tuples(failed, "check_name", "run_passed") == [(check, False)]
+
+
+def test_the_exported_indicators_survive_and_name_their_origin(spark, awkward_dir, tmp_path):
+    table = serving.delivery_export(spark, awkward_dir, str(tmp_path), state="33")
+    expected = duckdb_rows(awkward_dir, MUNICIPALITY_INDICATORS)
+    no_blanks = [{name: None if v == "" else v for name, v in row.items()} for row in expected]
+    assert_same_rows(rows_of(table.select(*table.columns[:25])), no_blanks)
+    meta = json_document(tmp_path / "painel/resumo")["meta"]
+    assert set(tuples(table, *meta)) == {
+        ("33", meta["periodo_inicio"], meta["periodo_fim"], "|".join(meta["fontes"]))
+    }
+
+
 def test_a_rerun_on_the_extracted_tables_repairs_partial_output(spark, medium_dir, first_run):
     output, rows = first_run
     # Deliberately corrupted: what a stopped write might leave behind.

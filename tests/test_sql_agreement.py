@@ -56,5 +56,7 @@ def test_query_without_sql_handles_empty_tables(pending, data, name):
         assert [list(row.values()) for row in rows] == [[4, 0, None, None, 0, 0, None, 0, None]]
     elif name == "catalog_publish":
         assert {row["registros"] for row in rows} == {0}
+    elif name == "delivery_check":
+        assert len(rows) == 19 and {row["observed"] for row in rows} == {0}
     else:
         assert rows == []

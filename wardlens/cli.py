@@ -9,6 +9,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from wardlens.operators.labels import UnknownName
+from wardlens.operators.requests import Request, answer
 from wardlens.plans import (
     admissions,
     checks,
@@ -23,7 +25,9 @@ from wardlens.plans import (
     star_schema,
 )
 from wardlens.rules import STATE_CODE
+from wardlens.runtime import literal_rows
 from wardlens.session import build_session
+from wardlens.sources.tables import SCHEMAS, read_table
 from wardlens.streaming import jobs as streams
 
 MODULES = (
@@ -79,6 +83,22 @@ def _run(options: argparse.Namespace) -> int:
         result.write.parquet(options.save)
     else:
         result.show(options.rows, truncate=False)
+    return _status(result)
+
+
+def _tabulate(options: argparse.Namespace) -> int:
+    filters = {name: values for name, *values in options.only}
+    request = Request(
+        options.rows, options.columns, options.measure, options.months or options.last, filters
+    )
+    try:
+        table = answer(read_table(build_session(options.master), options.data, "sih_aih"), request)
+    except UnknownName as unknown:
+        raise SystemExit(str(unknown)) from None
+    if options.save:
+        table.write.parquet(options.save)
+    else:
+        table.orderBy("linha", "coluna").show(options.lines, truncate=False)
     return 0
 
 
@@ -92,16 +112,26 @@ def _refresh(options: argparse.Namespace) -> int:
 
 
 def _check(options: argparse.Namespace) -> int:
-    if options.published and not options.delivery:
-        raise SystemExit("--published needs --delivery")
+    if not options.delivery and (options.published or not options.data):
+        raise SystemExit("give --data, or --delivery with an optional --data or --published")
     spark = build_session(options.master)
-    if options.delivery:
-        published = options.published and json.loads(options.published.read_text("utf-8"))
-        report = checks.check_delivery(spark, options.delivery, published, options.state)
-    else:
+    if not options.delivery:
         report = checks.quality_report(spark, options.data, options.state)
+    elif options.data:
+        report = checks.delivery_check(spark, options.data, options.delivery, options.state)
+    elif options.published:
+        printed = json.loads(options.published.read_text("utf-8"))
+        claims = literal_rows(spark, printed.items(), SCHEMAS["numeros_publicados"])
+        report = checks.check_delivery(spark, options.delivery, claims, options.state)
+    else:
+        report = checks.check_delivery(spark, options.delivery, state=options.state)
     report.show(report.count(), truncate=False)
-    return 0 if report.first().run_passed else 1
+    return _status(report)
+
+
+def _status(result: DataFrame) -> int:
+    """1 for a report in which an error check failed, else 0."""
+    return int("run_passed" in result.columns and not result.first().run_passed)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -123,16 +153,29 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--save", help="write the result to this new Parquet folder")
     run.add_argument("--rows", type=int, default=20, help="rows to show when not saving")
 
+    table = add("tabulate", _tabulate, "tabulate the admission records; names may be abbreviated")
+    table.add_argument("--data", required=True, help="folder of the input tables")
+    table.add_argument("--rows", required=True, help="a dimension, such as municipio or faixa")
+    table.add_argument("--columns", help="a second dimension")
+    table.add_argument("--measure", default="internacoes", help="internacoes, valor or permanencia")
+    table.add_argument("--months", nargs="+", metavar="YYYY-MM", help="the months to count")
+    table.add_argument("--last", type=int, default=6, help="or else so many latest months")
+    table.add_argument(
+        "--only", nargs="+", action="append", default=[], help="a dimension and the values to count"
+    )
+    table.add_argument("--save", help="write the result to this new Parquet folder")
+    table.add_argument("--lines", type=int, default=100, help="rows to show when not saving")
+
     full = add("refresh", _refresh, "run everything from landed files to the dashboard")
     full.add_argument("--data", required=True, help="folder of the input tables")
     full.add_argument("--output", required=True, help="folder for all tables of the run")
     full.add_argument("--reuse-extracted", action="store_true", help="skip the extraction")
 
     check = add("check", _check, "run the consistency checks; exit with 1 if an error check fails")
-    subject = check.add_mutually_exclusive_group(required=True)
-    subject.add_argument("--data", help="check the input tables in this folder")
-    subject.add_argument("--delivery", help="check what a refresh wrote to this folder")
-    check.add_argument("--published", type=Path, help="JSON object of the figures in print")
+    check.add_argument("--delivery", help="check what a refresh wrote to this folder")
+    figures = check.add_mutually_exclusive_group()
+    figures.add_argument("--data", help="folder of the input tables, or of a delivery's figures")
+    figures.add_argument("--published", type=Path, help="JSON object of the figures in print")
 
     for command in (full, check):
         command.add_argument("--state", default=STATE_CODE, help="code of the state under study")

@@ -17,6 +17,13 @@ from wardlens.operators import views
 from wardlens.operators.indicators import count_alert
 from wardlens.operators.ranking import number_rows, top_per_key
 
+# The public sources that the payload credits.
+SOURCES = (
+    "SIH/SUS: internações hospitalares",
+    "CNES: leitos e estabelecimentos",
+    "IBGE: território e população",
+)
+
 MUNICIPALITY_COLUMNS = (
     "codigo", "municipio", "regiao_intermediaria", "populacao", "leitos_sus", "leitos_existentes",
     "internacoes_12m", "valor_total_12m", "media_permanencia", "ocupacao_estimada_pct",
@@ -120,6 +127,7 @@ def build_payload(
     diagnoses: DataFrame,
     state_fact: DataFrame,
     metrics: DataFrame,
+    state: str = rules.STATE_CODE,
 ) -> Payload:
     """Assemble the payload. The summary's lists hold an entry per month, chapter or state."""
     largest_first = -F.col("internacoes")
@@ -130,12 +138,14 @@ def build_payload(
         _as_list(views.state_ranking(state_fact), "posicao").alias("ranking_uf"),
         metrics.select(F.struct("*")).scalar().alias("modelos"),
     )
-    summary = sections.selectExpr(
-        """struct(array_min(serie_estado.periodo) AS periodo_inicio,
-                  array_max(serie_estado.periodo) AS periodo_fim) AS meta""",
-        "serie_estado.periodo AS periodos",
-        "*",
+    months = F.col("serie_estado.periodo")
+    meta = F.struct(
+        F.lit(state).alias("uf"),
+        F.array_min(months).alias("periodo_inicio"),
+        F.array_max(months).alias("periodo_fim"),
+        F.lit(list(SOURCES)).alias("fontes"),
     )
+    summary = sections.select(meta.alias("meta"), months.alias("periodos"), "*")
     chapters = "sort_array(collect_list(struct(posicao, capitulo_cid10, internacoes))) AS capitulos"
     drill_down = top_diagnoses(diagnoses).groupBy("codigo").agg(F.expr(chapters))
     return Payload(summary, municipalities, municipality_series(fact), drill_down)

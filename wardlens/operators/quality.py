@@ -142,13 +142,20 @@ def headline_figures(indicators: DataFrame) -> DataFrame:
     return indicators.selectExpr(*(f"{sql} AS {name}" for name, sql in PUBLISHED_FIGURES.items()))
 
 
-def check_published(indicators: DataFrame, published: DataFrame, kpis: DataFrame) -> DataFrame:
-    """Do the `published` figures and the dashboard's `kpis` still match the indicators?
+def printed_figures(claims: DataFrame) -> DataFrame:
+    """Rows of `nome` and `valor` in the shape of `headline_figures`; the unclaimed are null."""
+    return claims.selectExpr(
+        *(f"max(if(nome = '{name}', valor, NULL)) AS {name}" for name in PUBLISHED_FIGURES)
+    )
+
+
+def check_published(observed: DataFrame, published: DataFrame, kpis: DataFrame) -> DataFrame:
+    """Do the `published` figures and the dashboard's `kpis` still match the `observed` ones?
 
-    `published` is one row with the columns of `headline_figures`.
+    Both sets of figures are one row with the columns of `headline_figures`.
     """
     figures = side_by_side(
-        headline_figures(indicators),
+        observed,
         published.selectExpr(*(f"{name} AS published_{name}" for name in PUBLISHED_FIGURES)),
         kpis.selectExpr("coalesce(internacoes_12m, 0) AS payload"),
     )

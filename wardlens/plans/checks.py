@@ -1,7 +1,6 @@
 """Consistency checks to run before a delivery."""
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +15,14 @@ from wardlens.operators import quality
 from wardlens.operators.conform import diagnosis_counts
 from wardlens.operators.dashboard import headline_kpis
 from wardlens.operators.indicators import VIEW, derive_indicators
-from wardlens.plans.refresh import WAREHOUSE_FOLDER
+from wardlens.operators.views import side_by_side
+from wardlens.plans.modelling import METRICS_DOCUMENT
+from wardlens.plans.refresh import RAW_FOLDER, WAREHOUSE_FOLDER, full_refresh
 from wardlens.plans.serving import PAYLOAD_FOLDER
 from wardlens.rules import STATE_CODE
-from wardlens.runtime import literal_rows, materialize
+from wardlens.runtime import materialize, output_folder
+from wardlens.sources.files import read_csv
+from wardlens.sources.tables import SCHEMAS, read_table
 from wardlens.warehouse import TABLE_NAMES, Warehouse, in_scratch
 
 log = logging.getLogger(__name__)
@@ -33,12 +36,14 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_totals(spark: SparkSession, data_dir: str, state: str = STATE_CODE) -> DataFrame:
     """Four checks that the sources and the indicators agree on the number of admissions."""
-    return _source_checks(Warehouse.open(spark, data_dir, in_scratch), state)
+    warehouse = Warehouse.open(spark, data_dir, in_scratch)
+    return _source_checks(warehouse, warehouse.capacity, state)
 
 
 def indicator_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven sanity checks of the indicator table, each with its number of offending rows."""
-    return _indicator_checks(Warehouse.open(spark, data_dir))
+    warehouse = Warehouse.open(spark, data_dir)
+    return quality.indicator_invariants(warehouse.capacity, warehouse.raw("ibge_municipios"))
 
 
 def published_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +51,8 @@ def published_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `formatted` is the right figure as it should be printed.
     """
-    checks = _published_checks(Warehouse.open(spark, data_dir, in_scratch))
+    warehouse = Warehouse.open(spark, data_dir, in_scratch)
+    checks = _published_checks(materialize(warehouse.capacity), warehouse.capacity_view)
     return checks.withColumn("formatted", format_br_integer(F.col("observed")))
 
 
@@ -63,39 +69,60 @@ def quality_report(spark: SparkSession, data_dir: str, state: str = STATE_CODE)
     """
     warehouse = Warehouse.open(spark, data_dir, in_scratch)
     warehouse.tables("dimension", "monthly_fact", "state_fact")
+    indicators = materialize(warehouse.capacity)
     return _report(
-        sources=_source_checks(warehouse, state),
-        indicators=_indicator_checks(warehouse),
-        published=_published_checks(warehouse),
+        sources=_source_checks(warehouse, indicators, state),
+        indicators=quality.indicator_invariants(indicators, warehouse.raw("ibge_municipios")),
+        published=_published_checks(indicators, warehouse.capacity_view),
+    )
+
+
+def delivery_check(
+    spark: SparkSession, data_dir: str, stored_run: str | None = None, state: str = STATE_CODE
+) -> DataFrame:
+    """May a full refresh go out? Check its stored output against `numeros_publicados`.
+
+    Without the folder of a `stored_run`, a refresh is run first. See `check_delivery`.
+    """
+    if stored_run is None:
+        stored_run = output_folder(spark, None, "delivery_check")
+        full_refresh(spark, data_dir, stored_run, state=state)
+    return check_delivery(
+        spark, stored_run, read_table(spark, data_dir, "numeros_publicados"), state
     )
 
 
 def check_delivery(
-    spark: SparkSession,
-    output_dir: str,
-    published: Mapping[str, int] | None = None,
-    state: str = STATE_CODE,
+    spark: SparkSession, output_dir: str, claims: DataFrame | None = None, state: str = STATE_CODE
 ) -> DataFrame:
-    """Run the checks of `quality_report` on what a full refresh left in `output_dir`.
+    """Run the checks of `quality_report` on what a full refresh left in `output_dir`, as it stands.
 
-    This catches a stale payload or table. `published` holds the figures that went into print, by
-    the names of `quality.PUBLISHED_FIGURES`; without it, the view's figures stand in.
+    This catches a stale table, metrics document or payload. `claims` holds the figures that went
+    into print, as `nome` and `valor`; without it, the view's figures stand in.
     """
     dimension, fact, diagnoses, state_fact, indicators = (
         spark.read.parquet(f"{output_dir}/{WAREHOUSE_FOLDER}/{TABLE_NAMES[name]}")
         for name in ("dimension", "monthly_fact", "diagnosis_fact", "state_fact", "indicators")
     )
+    territory = read_csv(
+        spark, f"{output_dir}/{RAW_FOLDER}/ibge_municipios", SCHEMAS["ibge_municipios"]
+    )
     summary = spark.read.schema("kpis struct<internacoes_12m: bigint>")
     kpis = summary.json(f"{output_dir}/{PAYLOAD_FOLDER}/resumo").select("kpis.*")
-    if published is None:
+    metrics = spark.read.schema("clusterizacao struct<n_municipios: bigint>")
+    grouped = metrics.json(f"{output_dir}/{WAREHOUSE_FOLDER}/{METRICS_DOCUMENT}")
+    observed = side_by_side(
+        quality.headline_figures(indicators).drop("cluster_n"),
+        grouped.selectExpr("clusterizacao.n_municipios AS cluster_n"),
+    )
+    if claims is None:
         figures = quality.headline_figures(derive_indicators(dimension, fact, definition=VIEW))
     else:
-        schema = ", ".join(f"{name} bigint" for name in published)
-        figures = literal_rows(spark, [list(published.values())], schema)
+        figures = quality.printed_figures(claims)
     return _report(
         sources=quality.reconcile_totals(fact, diagnoses, state_fact, indicators, dimension, state),
-        indicators=quality.indicator_invariants(indicators, dimension),
-        published=quality.check_published(indicators, figures, kpis),
+        indicators=quality.indicator_invariants(indicators, territory),
+        published=quality.check_published(observed, figures, kpis),
     )
 
 
@@ -133,21 +160,17 @@ def _report(**families: DataFrame) -> DataFrame:
     return report
 
 
-def _source_checks(warehouse: Warehouse, state: str) -> DataFrame:
+def _source_checks(warehouse: Warehouse, indicators: DataFrame, state: str) -> DataFrame:
     return quality.reconcile_totals(
         warehouse.monthly_fact,
         diagnosis_counts(warehouse.raw("sih_cid_capitulo")),
         warehouse.state_fact,
-        warehouse.capacity,
+        indicators,
         warehouse.raw("ibge_municipios"),
         state,
     )
 
 
-def _indicator_checks(warehouse: Warehouse) -> DataFrame:
-    return quality.indicator_invariants(warehouse.capacity, warehouse.raw("ibge_municipios"))
-
-
-def _published_checks(warehouse: Warehouse) -> DataFrame:
-    published = quality.headline_figures(warehouse.capacity_view)
-    return quality.check_published(warehouse.capacity, published, headline_kpis(warehouse.capacity))
+def _published_checks(table: DataFrame, view: DataFrame) -> DataFrame:
+    observed, published = map(quality.headline_figures, (table, view))
+    return quality.check_published(observed, published, headline_kpis(table))

@@ -51,12 +51,17 @@ def facility_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.facility_table(registry_pages(spark, data_dir))
 
 
-def collect_priority_facilities(pages: DataFrame, indicators: DataFrame, folder: str) -> DataFrame:
-    """Write the priority facilities as JSON Lines and as JSON arrays, and return their index."""
+def priority_documents(pages: DataFrame, indicators: DataFrame) -> DataFrame:
+    """The documents of the facilities in the municipalities that `indicators` give priority."""
     # The priority list ends in a limit, so it is small enough to broadcast.
     priority = F.broadcast(materialize(priority_municipalities(indicators)))
+    return registry.priority_documents(pages, priority)
+
+
+def collect_priority_facilities(pages: DataFrame, indicators: DataFrame, folder: str) -> DataFrame:
+    """Write the priority facilities as JSON Lines and as JSON arrays, and return their index."""
     path = f"{folder}/estabelecimentos_prioritarios"
-    documents = write_parquet(registry.priority_documents(pages, priority), path)
+    documents = write_parquet(priority_documents(pages, indicators), path)
     concurrently(
         pages.sparkSession,
         lambda: write_lines(documents, "documento", f"{path}_jsonl"),

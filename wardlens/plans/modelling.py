@@ -12,6 +12,8 @@ from wardlens.runtime import output_folder
 from wardlens.sources.files import write_json
 from wardlens.warehouse import Warehouse, in_scratch, parquet_store
 
+METRICS_DOCUMENT = "modelo_metricas"
+
 
 def model_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which municipalities the models use, and why each of the others is left out."""
@@ -111,7 +113,7 @@ def model_run(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 def store_models(warehouse: Warehouse, folder: str) -> Models:
     """Write the three model tables and the JSON metrics document into `folder`."""
     models = fit_models(warehouse.indicators, warehouse.trends, parquet_store(folder))
-    return models._replace(metrics=write_json(models.metrics, f"{folder}/modelo_metricas"))
+    return models._replace(metrics=write_json(models.metrics, f"{folder}/{METRICS_DOCUMENT}"))
 
 
 def _cohort(spark: SparkSession, data_dir: str) -> PointCloud:

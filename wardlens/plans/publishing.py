@@ -6,14 +6,15 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.models.run import TREND_TABLE, model_tables
-from wardlens.operators import views
-from wardlens.plans.facilities import DOCUMENT_TABLE, facility_flatten, load_documents
-from wardlens.runtime import concurrently, materialize, output_folder
+from wardlens.plans.facilities import DOCUMENT_TABLE, load_documents, priority_documents
+from wardlens.plans.refresh import landed_tables
+from wardlens.plans.view_definitions import view_definitions
+from wardlens.runtime import concurrently, materialize
 from wardlens.sources import catalog, registry, territory
-from wardlens.sources.files import write_csv, write_parquet
+from wardlens.sources.files import scratch_folder, write_csv, write_parquet
 from wardlens.sources.loader import Constraints, Loaded, check_csv, store_checked
 from wardlens.sources.tables import landed_files, read_table, registry_pages
-from wardlens.warehouse import TABLE_NAMES, Warehouse, in_scratch
+from wardlens.warehouse import TABLE_NAMES, Store, Warehouse, in_scratch
 
 EXTERNAL_TERRITORY, EXTERNAL_POPULATION = "ext_ibge_municipios", "ext_ibge_populacao"
 
@@ -24,44 +25,71 @@ CONSTRAINTS = {
 }
 REFER_TO_DIMENSION = (TABLE_NAMES["monthly_fact"], TABLE_NAMES["diagnosis_fact"])
 
+# The columns that identify a row of each loaded table, where `codigo` alone does not.
+ROW_KEYS = {
+    TABLE_NAMES["monthly_fact"]: ("codigo", "periodo"),
+    TABLE_NAMES["diagnosis_fact"]: ("codigo", "codigo_capitulo"),
+    TABLE_NAMES["state_fact"]: ("uf", "periodo"),
+}
+
+# The key and the leading figure of each view.
+VIEW_FIGURES = {
+    "mv_indicadores_municipio": ("codigo", "ocupacao_estimada_pct"),
+    "vw_serie_estado": ("periodo", "internacoes"),
+    "vw_perfil_assistencial": ("capitulo_cid10", "participacao_pct"),
+    "vw_capacidade_rede": ("codigo", "estabelecimentos_hospitalares"),
+    "vw_painel_regional": ("regiao", "internacoes_12m"),
+    "vw_cnes_estabelecimentos": ("codigo_cnes", "tem_centro_cirurgico"),
+}
+
 
 def catalog_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Put the analytic views in the catalog with descriptions, and list their columns.
 
-    The star schema is published too. Every view stands on a table that is computed here, once, so
-    that a user's query reads a few rows instead of aggregating the facts again.
+    The star schema, the facility documents and the trends are published as tables. The views hold
+    no rows of their own, so they follow any later load of those tables.
+    """
+    store = _catalog_store(catalog.table_folder(spark, output_dir, "catalog_publish") + "/catalogo")
+    warehouse = _publish_views(spark, data_dir, store)
+    store(warehouse.trends, TREND_TABLE)
+    return catalog.data_dictionary(spark, [*VIEW_FIGURES, TREND_TABLE])
+
+
+def views_after_reload(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the views, then reload their four tables from the landed files.
+
+    Returns the key and leading figure of every row of every view, before (`antes`) and after
+    (`depois`) the reload. The views are defined only once.
     """
-    folder = output_folder(spark, output_dir, "catalog_publish") + "/catalogo"
+    folder = catalog.table_folder(spark, output_dir, "views_after_reload") + "/catalogo"
 
-    def publish_table(table: DataFrame, name: str) -> DataFrame:
+    def figures(stage: str) -> DataFrame:
+        queries = (
+            f"SELECT :stage AS etapa, '{view}' AS objeto, string({key}) AS chave,"
+            f" double({figure}) AS valor FROM {view}"
+            for view, (key, figure) in VIEW_FIGURES.items()
+        )
+        return spark.sql(" UNION ALL ".join(queries), args={"stage": stage})
+
+    def replace_rows(table: DataFrame, name: str) -> DataFrame:
         stored = write_parquet(table, f"{folder}/{name}")
-        catalog.register_table(spark, name, f"{folder}/{name}", stored.schema)
+        spark.catalog.refreshTable(name)
         return stored
 
-    def publish_view(table: DataFrame, name: str) -> DataFrame:
-        stored = publish_table(table, f"{name}_dados")
-        catalog.register_view(spark, name, f"{name}_dados")
-        return stored
+    def publish() -> DataFrame:
+        _publish_views(spark, data_dir, _catalog_store(folder))
+        return materialize(figures("antes"))
 
-    warehouse = Warehouse.open(spark, data_dir, publish_table)
-    indicator_view, facility_view = TABLE_NAMES["indicators"], "vw_cnes_estabelecimentos"
-    indicators, facilities = concurrently(
-        spark,
-        lambda: publish_view(warehouse.indicators_view, indicator_view),
-        lambda: publish_view(facility_flatten(spark, data_dir), facility_view),
-    )
-    summaries = {
-        "vw_serie_estado": views.monthly_series(warehouse.monthly_fact),
-        "vw_perfil_assistencial": views.diagnosis_share(warehouse.diagnosis_fact),
-        "vw_capacidade_rede": views.network_capacity(indicators, facilities),
-        "vw_painel_regional": views.regional_panel(indicators),
-    }
-    concurrently(
-        spark,
-        partial(publish_table, warehouse.trends, TREND_TABLE),
-        *(partial(publish_view, table, name) for name, table in summaries.items()),
+    before, raw = concurrently(
+        spark, publish, lambda: landed_tables(spark, data_dir, scratch_folder(spark, "bruto"))
     )
-    return catalog.data_dictionary(spark, [indicator_view, *summaries, facility_view, TREND_TABLE])
+    reloaded = Warehouse(spark, raw.__getitem__, replace_rows)
+    reloaded.tables("dimension", "monthly_fact", "diagnosis_fact")
+    documents = priority_documents(registry_pages(spark, data_dir), reloaded.capacity)
+    replace_rows(registry.document_table(documents), DOCUMENT_TABLE)
+    return before.union(figures("depois"))
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,7 +98,7 @@ def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     Rows with overlong texts, empty keys or an unknown municipality go to a reject log. Returns the
     loaded and rejected rows per table.
     """
-    folder = output_folder(spark, output_dir, "warehouse_load")
+    folder = catalog.table_folder(spark, output_dir, "warehouse_load")
     loads, documents, (_, population) = concurrently(
         spark,
         lambda: _load_warehouse(Warehouse.open(spark, data_dir, in_scratch), folder),
@@ -82,6 +110,28 @@ def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _count_rows(checked, rejected="motivo IS NOT NULL").union(_count_rows(unchecked))
 
 
+def load_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the warehouse's CSV exports, and list from the log each row that has to be mended.
+
+    `motivo` is `tamanho` for an overlong text, `obrigatorio` for an empty required field and
+    `orfao` for a municipality that the loaded dimension lacks. `registro` is the whole row as JSON.
+    """
+    folder = catalog.table_folder(spark, output_dir, "load_rejects")
+    loads = _load_warehouse(Warehouse.open(spark, data_dir, in_scratch), folder)
+
+    def entries(name: str, load: Loaded) -> DataFrame:
+        key, subkey = ROW_KEYS.get(name, ("codigo", "NULL"))
+        return load.rejected.selectExpr(
+            f"'{name}' AS tabela",
+            f"coalesce({key}, '') AS chave",
+            f"coalesce({subkey}, '') AS subchave",
+            "substring_index(motivo, ':', 1) AS motivo",
+            "texto AS registro",
+        )
+
+    return reduce(DataFrame.union, (entries(*item) for item in loads.items()))
+
+
 def external_reference_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -89,7 +139,7 @@ def external_reference_tables(
 
     Returns the same join before (`antes`) and after (`depois`) the swap, which needs no load.
     """
-    folder = output_folder(spark, output_dir, "external_reference_tables")
+    folder = catalog.table_folder(spark, output_dir, "external_reference_tables")
 
     def answer(stage: str) -> DataFrame:
         query = f"""
@@ -112,6 +162,28 @@ def external_reference_tables(
     return before.union(answer("depois"))
 
 
+def _catalog_store(folder: str) -> Store:
+    def store(table: DataFrame, name: str) -> DataFrame:
+        stored = write_parquet(table, f"{folder}/{name}")
+        catalog.register_table(table.sparkSession, name, f"{folder}/{name}", stored.schema)
+        return stored
+
+    return store
+
+
+def _publish_views(spark: SparkSession, data_dir: str, store: Store) -> Warehouse:
+    warehouse = Warehouse.open(spark, data_dir, store)
+    documents = registry.first_documents(registry.page_documents(registry_pages(spark, data_dir)))
+    concurrently(
+        spark,
+        lambda: warehouse.tables("dimension", "monthly_fact", "diagnosis_fact"),
+        lambda: store(registry.document_table(documents), DOCUMENT_TABLE),
+    )
+    for name, query in view_definitions(warehouse.thresholds).items():
+        catalog.register_view(spark, name, query)
+    return warehouse
+
+
 def _load_warehouse(warehouse: Warehouse, folder: str) -> dict[str, Loaded]:
     def load_star_schema() -> dict[str, Loaded]:
         dimension = _export_and_load({DIMENSION: warehouse.dimension}, folder)

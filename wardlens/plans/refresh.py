@@ -39,12 +39,8 @@ def full_refresh(
     earlier run in `output_dir`. Returns an overview row per municipality.
     """
     folder = output_folder(spark, output_dir, "full_refresh")
-    raw_folder, warehouse_folder = f"{folder}/{RAW_FOLDER}", f"{folder}/{WAREHOUSE_FOLDER}"
-    if not reuse_extracted:
-        log.info("extracting landed files into %s", raw_folder)
-        extract_all(spark, data_dir, raw_folder, state)
-    raw = extracted_tables(spark, raw_folder)
-    raw["vocabulario"] = read_table(spark, data_dir, "vocabulario")
+    warehouse_folder = f"{folder}/{WAREHOUSE_FOLDER}"
+    raw = landed_tables(spark, data_dir, f"{folder}/{RAW_FOLDER}", reuse_extracted, state)
 
     log.info("building the star schema in %s", warehouse_folder)
     warehouse = Warehouse(spark, raw.__getitem__, parquet_store(warehouse_folder))
@@ -59,7 +55,20 @@ def full_refresh(
     )
 
     log.info("writing the payload")
-    municipalities = write_payload(warehouse, models, folder).municipios
+    municipalities = write_payload(warehouse, models, folder, state).municipios
     counts = facilities.groupBy("codigo").agg(F.count("*").alias("estabelecimentos"))
     overview = municipalities.select(*OVERVIEW_COLUMNS).join(counts, "codigo", "left")
     return overview.fillna(0, ["estabelecimentos"])
+
+
+def landed_tables(
+    spark: SparkSession, data_dir: str, folder: str, reuse: bool = False, state: str = STATE_CODE
+) -> dict[str, DataFrame]:
+    """The raw tables of the landed files by name, extracted into `folder` unless `reuse` is set."""
+    if not reuse:
+        log.info("extracting landed files into %s", folder)
+        extract_all(spark, data_dir, folder, state)
+    return (
+        extracted_tables(spark, folder)
+        | {"vocabulario": read_table(spark, data_dir, "vocabulario")}
+    )

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from wardlens.models.run import Models, fit_models, model_tables
 from wardlens.operators import dashboard
-from wardlens.rules import EVALUATED_ALERTS
+from wardlens.rules import EVALUATED_ALERTS, STATE_CODE
 from wardlens.runtime import concurrently, output_folder
-from wardlens.sources.files import write_json
-from wardlens.warehouse import Warehouse, in_scratch
+from wardlens.sources.files import write_csv, write_json
+from wardlens.warehouse import TABLE_NAMES, Warehouse, in_scratch
 
 PAYLOAD_FOLDER = "painel"
 
@@ -55,20 +55,37 @@ def municipality_search(
 
 
 def dashboard_payload(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, state: str = STATE_CODE
 ) -> DataFrame:
     """Write all that the dashboard shows as JSON: a summary and documents per municipality.
 
     Returns the main value of every entry as read back from the files.
     """
     warehouse = Warehouse.open(spark, data_dir, in_scratch)
-    warehouse.build()
-    models = fit_models(warehouse.indicators, warehouse.trends, in_scratch)
     folder = output_folder(spark, output_dir, "dashboard_payload")
-    return dashboard.payload_entries(write_payload(warehouse, models, folder))
+    return dashboard.payload_entries(_fit_and_write_payload(warehouse, folder, state))
 
 
-def write_payload(warehouse: Warehouse, models: Models, folder: str) -> dashboard.Payload:
+def delivery_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, state: str = STATE_CODE
+) -> DataFrame:
+    """Hand over the indicator table as CSV, beside the dashboard's payload.
+
+    Returns the rows as read back, each with the state, months and sources that the payload names.
+    """
+    warehouse = Warehouse.open(spark, data_dir, in_scratch)
+    folder = output_folder(spark, output_dir, "delivery_export")
+    meta = _fit_and_write_payload(warehouse, folder, state).resumo.select("meta").scalar()
+    exported = write_csv(
+        warehouse.indicators.replace("", None), f"{folder}/{TABLE_NAMES['indicators']}"
+    )
+    described = exported.withColumn("meta", meta).select(*exported.columns, "meta.*")
+    return described.withColumn("fontes", F.array_join("fontes", "|"))
+
+
+def write_payload(
+    warehouse: Warehouse, models: Models, folder: str, state: str = STATE_CODE
+) -> dashboard.Payload:
     """Write each part of the payload as JSON under `folder`, and return readers of them."""
     municipalities = dashboard.enriched_municipalities(
         warehouse.indicators, models.clusters, models.ranking, models.trends
@@ -80,9 +97,16 @@ def write_payload(warehouse: Warehouse, models: Models, folder: str) -> dashboar
         warehouse.diagnosis_fact,
         warehouse.state_fact,
         models.metrics,
+        state,
     )
     writes = (
         partial(write_json, part, f"{folder}/{PAYLOAD_FOLDER}/{name}")
         for name, part in payload._asdict().items()
     )
     return dashboard.Payload(*concurrently(warehouse.spark, *writes))
+
+
+def _fit_and_write_payload(warehouse: Warehouse, folder: str, state: str) -> dashboard.Payload:
+    warehouse.build()
+    models = fit_models(warehouse.indicators, warehouse.trends, in_scratch)
+    return write_payload(warehouse, models, folder, state)

@@ -28,20 +28,26 @@ def register_table(
         [StructField(c.name, c.dataType, metadata={"comment": _describe(c.name)}) for c in schema]
     )
     options = CSV_OPTIONS if source == "csv" else {}
-    description = glossary.TABLES.get(name, "Storage behind a published view.")
+    description = glossary.TABLES.get(name, "")
     # The catalog would take a relative path from the database's folder.
     location = qualified_path(spark, path)
     return spark.catalog.createTable(name, location, source, described, description, **options)
 
 
-def register_view(spark: SparkSession, name: str, table: str) -> None:
-    """Create or replace a permanent, described view that gives `table` its business name."""
-    columns = spark.table(table).columns
+def register_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create or replace a permanent, described view."""
+    columns = spark.sql(query).columns
     comments = ", ".join(f"{column} COMMENT {_quoted(_describe(column))}" for column in columns)
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {name} ({comments}) COMMENT {_quoted(glossary.TABLES[name])}"
-        f" AS SELECT {', '.join(columns)} FROM {table}"
-    )
+    description = _quoted(glossary.TABLES[name])
+    spark.sql(f"CREATE OR REPLACE VIEW {name} ({comments}) COMMENT {description} AS {query}")
+
+
+def table_folder(spark: SparkSession, requested: str | None, job: str) -> str:
+    """Where a job's tables lie: as requested, else in the current database's folder."""
+    if requested:
+        return requested
+    database = spark.catalog.getDatabase(spark.catalog.currentDatabase())
+    return f"{database.locationUri}/wardlens-{job}"
 
 
 def data_dictionary(spark: SparkSession, names: Sequence[str]) -> DataFrame:

@@ -54,20 +54,22 @@ def check_csv(
 ) -> DataFrame:
     """Read CSV by header names into `schema`, adding each row's `texto` and any `motivo`.
 
-    Empty fields are null. With a `parent` table, a row's `codigo` must occur there.
+    Empty fields are null. With a `parent` table, a row's `codigo` must occur there. A `motivo`
+    names the first rule that the row breaks, and the column.
     """
     texts = spark.read.csv(path, enforceSchema=False, **CSV_OPTIONS).select(*schema.names)
     typed = {c.name: f"try_cast({c.name} AS {c.dataType.simpleString()})" for c in schema}
-    faults = {f"vazio: {name}": f"{name} IS NULL" for name in constraints.required}
+    faults = {}
     for name, value in typed.items():
         if isinstance(schema[name].dataType, StringType):
             limit = constraints.lengths.get(name, constraints.max_length)
             faults[f"tamanho: {name}"] = f"length({name}) > {limit}"
         else:
             faults[f"tipo: {name}"] = f"{name} IS NOT NULL AND {value} IS NULL"
+    faults |= {f"obrigatorio: {name}": f"{name} IS NULL" for name in constraints.required}
     if parent is not None:
         texts = texts.join(parent.selectExpr("codigo", "true AS _known"), "codigo", "left")
-        faults["sem_municipio"] = "_known IS NULL"
+        faults["orfao: codigo"] = "_known IS NULL"
     reasons = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in faults.items())
     return texts.selectExpr("*", f"CASE {reasons} END AS motivo").selectExpr(
         *(f"{value} AS {name}" for name, value in typed.items()),

@@ -37,6 +37,7 @@ SCHEMAS = {
         " recebido_em timestamp_ntz, corpo string"
     ),
     "vocabulario": "chave string, lista string, rotulo string",
+    "numeros_publicados": "nome string, valor bigint",
 }
 
 
