@@ -7,7 +7,7 @@ map side and its join partition is split by adaptive execution.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.frames import stored
+from wardlens.llm.frames import stored, with_totals
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -36,13 +36,13 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point the larger neighbours of each node at the smallest node around it."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "other")
-    moved = edges.join(lowest, "other", "left")
+    moved = with_totals(edges, lowest, "other", "left")
     return moved.select("node", F.coalesce("lowest", "other").alias("other"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
-    moved = edges.join(_lowest_neighbours(edges), "node")
+    moved = with_totals(edges, _lowest_neighbours(edges), "node")
     return _downward(moved.selectExpr("if(other = lowest, node, other) AS node", "lowest AS other"))
 
 

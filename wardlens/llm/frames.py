@@ -39,6 +39,15 @@ def grouped_by(table: DataFrame, *keys: str) -> DataFrame:
     return table.repartition(shuffle_partitions(table), *keys).sortWithinPartitions(*keys)
 
 
+def with_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate by `key`, such that adaptive execution can split a hot key.
+
+    It splits only joins whose sides both come straight from a shuffle, which an aggregate on the
+    same key would spare.
+    """
+    return rows.join(totals.hint("rebalance"), key, how)
+
+
 @contextmanager
 def transient_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each action in the block as soon as it has ended."""

@@ -27,7 +27,7 @@ from wardlens.llm.arrays import (
     text_chunks,
 )
 from wardlens.llm.components import connected_components
-from wardlens.llm.frames import grouped_by, kept_rows, stored, texts_of
+from wardlens.llm.frames import grouped_by, kept_rows, stored, texts_of, with_totals
 
 # A tile's cost grows with the square of its rows, so even a short text counts this many bytes.
 _LEAST_BYTES = 4096
@@ -81,7 +81,7 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
 
     first_ids = signed.groupBy("text_sha256").agg(F.min("doc_id").alias("node"))
     return (
-        signed.join(first_ids, "text_sha256")
+        with_totals(signed, first_ids, "text_sha256")
         .join(classes, "node", "left")
         .withColumn("class_id", F.coalesce("root", "node"))
         .selectExpr("doc_id", "class_id", "doc_id <=> class_id AS kept", "text_sha256")
@@ -99,7 +99,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     leaders = members.groupBy("bucket").agg(
         F.min("node").alias("leader"), F.max("node").alias("last")
     )
-    return members.join(leaders.where("leader < last").drop("last"), "bucket")
+    return with_totals(members, leaders.where("leader < last").drop("last"), "bucket")
 
 
 def _candidate_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
@@ -121,7 +121,9 @@ def _leader_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The followers of each leader in parts, each part with the leader."""
     followers = members.where("node <> leader").select("leader", "node", "bytes").distinct()
     parts = followers.groupBy("leader").agg(_part_count(F.col("bytes"), similarity).alias("parts"))
-    tiled = followers.join(parts, "leader").withColumn("tile", F.xxhash64("leader", _part("parts")))
+    tiled = with_totals(followers, parts, "leader").withColumn(
+        "tile", F.xxhash64("leader", _part("parts"))
+    )
     return tiled.select("tile", F.explode(F.array("leader", "node")).alias("node"))
 
 
@@ -134,7 +136,7 @@ def _stranger_tiles(members: DataFrame, classes: DataFrame, similarity: Similari
         F.ceil((F.sum("size") - F.max("size")) / similarity.tile_bytes).alias("height"),
         _part_count(F.col("size"), similarity).alias("width"),
     )
-    unsettled = placed.join(grids.where("height > 0"), "bucket")
+    unsettled = with_totals(placed, grids.where("height > 0"), "bucket")
 
     def across(count: str) -> Column:
         return F.sequence(F.lit(0), F.col(count) - 1)

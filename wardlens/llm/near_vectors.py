@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import key_groups, regrouped, spanning_links
 from wardlens.llm.components import connected_components
-from wardlens.llm.frames import grouped_by, stored
+from wardlens.llm.frames import grouped_by, stored, with_totals
 from wardlens.llm.multi_index import MultiIndex, unit_vectors
 
 _LINKABLE = """coalesce(label IS NOT NULL AND exists(embedding, it -> it <> 0)
@@ -59,7 +59,7 @@ def near_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
     names = placed.groupBy("root").agg(F.min("first_id").alias("name"))
     return (
         rows.select("vec_id", "content")
-        .join(placed.join(names, "root"), "content", "left")
+        .join(with_totals(placed, names, "root"), "content", "left")
         .selectExpr(
             "vec_id",
             "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
@@ -146,7 +146,7 @@ def _tiles(visits: DataFrame, search: Search) -> DataFrame:
     grids = visits.groupBy("cell").agg(
         parts("visits").alias("height"), parts("resides").alias("width")
     )
-    placed = visits.join(grids.where("height > 0 AND width > 0"), "cell")
+    placed = with_totals(visits, grids.where("height > 0 AND width > 0"), "cell")
     visitors = placed.where("visits").select(
         "node",
         "cell",
