@@ -59,6 +59,8 @@ def test_only_the_article_is_kept(layout):
             "<article><h1><a href=x>Head</a></h1><p>Body</p><p><a href=x>Link</a></article>",
             "Head Body Link",
         ),
+        ("<article><p>a<aside><p>no</aside><p>b<select><option>no</select>c", "a b c"),
+        (f'<article class=tag-ads><h1>a</h1><h2 id=related>b</article><aside>{LONG}', "a b"),
         ("just text", "just text"),
         (MENU, ""),
         ("<p>kept<script>cut off", "kept"),

@@ -121,7 +121,7 @@ class _Reader:
     def open(self, name: str, attributes: str) -> None:
         if name not in _INLINE:
             self._break()
-            if name not in _VOID and name not in _FURNITURE:
+            if name not in _VOID and self.stack[-1].block.name == "p":
                 self.close("p")
             while self.stack[-1].name in _ENDS.get(name, ()):
                 self._pop()
@@ -146,22 +146,7 @@ class _Reader:
         while len(self.stack) > 1:
             self._pop()
         for element in self.elements:
-            # What holds the title and most of the text wraps the article, whatever it is called.
-            wraps = (
-                element.has_title
-                and 2 * element.size > self.stack[0].size
-                and element.name != "header"
-            )
-            element.furniture = element.parent.furniture or element.furniture and not wraps
-            # Wrappers inside an article only style it, so they do not set its lines apart.
-            lays_out = (
-                element.has_blocks
-                and element.name not in _PROSE
-                and element.parent.box.name != "article"
-            )
-            element.box = (
-                element if lays_out or element.name in ("article", "main") else element.parent.box
-            )
+            _settle(element, page_size=self.stack[0].size)
         lines = []
         for block in self.blocks:
             parts = [(text, element) for text, element in block if not element.furniture]
@@ -182,9 +167,27 @@ class _Reader:
         return element
 
 
+def _settle(element: Element, page_size: int) -> None:
+    """Decide what depends on an element's content, once its parent is settled."""
+    parent, landmark = element.parent, element.name in ("article", "main")
+    # What holds the title and most of the text wraps the article, whatever it is called.
+    if (
+        element.has_title
+        and element.name != "header"
+        and (landmark or 2 * element.size > page_size)
+    ):
+        element.furniture = False
+    element.furniture |= parent.furniture
+    # Wrappers inside an article only style it, so they do not set its lines apart.
+    lays_out = element.has_blocks and element.name not in _PROSE and parent.box.name != "article"
+    element.box = element if lays_out or landmark else parent.box
+
+
 def _element(name: str, attributes: str, parent: Element) -> Element:
     given = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    labels = " ".join(given.get(key, "") for key in ("class", "id", "role")) if given else ""
+    # The id of a heading only repeats its wording.
+    keys = ("class", "role") if name in HEADINGS else ("class", "id", "role")
+    labels = " ".join(given[key] for key in keys if key in given)
     landmark = name in ("article", "main") or given.get("role") == "main"
     landmark |= given.get("itemprop") == "articleBody"
     furniture = (
