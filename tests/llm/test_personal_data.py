@@ -89,6 +89,13 @@ def test_skip_edges_carry_a_name_to_distant_mentions_of_its_own_document(tagger)
     assert tagged(chain_only, text) == [[("name", "Ana Okafor")]]
 
 
+def test_one_telling_mention_labels_any_number_of_bare_ones(tagger):
+    bare = "and then Okafor left the Tower, " * 50
+    assert tagged(tagger, f"{bare} as Mr. OKAFOR does.", bare) == [
+        [("name", "Okafor")] * 50 + [("name", "OKAFOR")], []
+    ]
+
+
 def test_a_tagger_learns_from_labelled_rows(spark):
     rows = [(f"Go. badge {n} and {n + 1}", [("badge", 10, 13)]) for n in range(100, 160)]
     labelled = frame(

@@ -51,7 +51,7 @@ PATTERNS = {
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
-def fit_tagger(labelled: DataFrame | None = None, max_rows: int = 1500) -> SkipChainCrf:
+def fit_tagger(labelled: DataFrame | None = None, max_rows: int = 3000) -> SkipChainCrf:
     """Train on at most `max_rows` rows of `text` and `spans`, or else on as many from templates."""
     if labelled is None:
         return SkipChainCrf.fit(*annotated_examples(max_rows))

@@ -34,7 +34,7 @@ COMMON_WORDS = """
 _SLOT = re.compile(r"\{(\w+)\}")
 
 
-def annotated_examples(count: int = 1500, seed: int = 0) -> tuple[list[str], list[list[Span]]]:
+def annotated_examples(count: int, seed: int = 0) -> tuple[list[str], list[list[Span]]]:
     """`count` short texts and the spans in each; about a third of them hold none."""
     draw = random.Random(seed)
     examples = [_example(draw) for _ in range(count)]
@@ -55,7 +55,8 @@ def _example(draw: random.Random) -> tuple[str, list[Span]]:
             if kind:
                 spans.append((kind, len(text), len(text) + len(part)))
             text += part
-        text += f" {_filler(draw)}".rstrip() + draw.choice((". ", ". ", ".\n", ", ", "! ", " | "))
+        text += f" {_filler(draw).lower()}".rstrip()
+        text += draw.choice((". ", ". ", ".\n", ", ", "! ", " | "))
     return text.rstrip(), spans
 
 
@@ -72,6 +73,7 @@ def _decoy(draw: random.Random, topics: list[str]) -> str:
             f"{topic} {draw.choice(STREETS).lower()}",
             f"{mark} ".join(_filler(draw).upper().split()),
             " ".join([draw.choice(COMMON_WORDS).title()] * 3),
+            " ".join([draw.choice(STREETS)] * draw.randrange(2, 20)),
         )
     )
 

@@ -1,9 +1,10 @@
 """A skip-chain conditional random field for tagging entities (Sutton and McCallum, 2004).
 
 Only tokens that start with a capital or a digit, or stand in an e-mail's local part, can be
-entities. Chain edges join such tokens where they are neighbours, and skip edges join each to its
-next mention in the document, whatever its case or distance. Skip edges share one potential. As the
-graph has loops, marginals come from loopy belief propagation, in training too.
+entities. Chain edges join such mentions where they are neighbours. Skip edges, which share one
+potential, join the mentions of a word in a document to the most telling of them, whatever their
+case or distance. As the graph has loops, marginals come from loopy belief propagation, in training
+too.
 """
 
 from collections.abc import Sequence
@@ -13,12 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wardlens.llm.arrays import GOLDEN, flat_bytes, mix, run_starts, slice_hashes
+from wardlens.llm.arrays import GOLDEN, flat_bytes, run_starts, slice_hashes
 
 Span = tuple[str, int, int]
 
 _ROUNDS = 8
-_LEARNING_RATE = 1.0
+_LEARNING_RATE = 1.5
 
 # Rarer features would only memorise the names in the training texts.
 _LEAST_TEXTS = 3
@@ -32,7 +33,10 @@ _UPPER_CASE = np.array([chr(code_point).isupper() for code_point in range(0x800)
 
 @dataclass(frozen=True)
 class Graph:
-    """The mentions in some texts: byte ranges, hashed `features`, and chain and skip edges."""
+    """The mentions in some texts: their byte ranges, hashed `features` and `chain` edges.
+
+    Mentions of the same word in the same text have the same number in `words`.
+    """
 
     data: np.ndarray
     bounds: np.ndarray
@@ -40,7 +44,8 @@ class Graph:
     starts: np.ndarray
     stops: np.ndarray
     features: np.ndarray
-    edges: tuple[np.ndarray, np.ndarray]
+    chain: np.ndarray
+    words: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Graph":
@@ -50,44 +55,35 @@ class Graph:
         marks = data.take(stops, mode="clip") * (stops < bounds[1:][owners])
         shapes = _shapes(data, starts, stops, marks)
         # Setting this bit folds the case of ASCII and Latin-1 letters.
-        words = slice_hashes(data | np.uint8(0x20), starts, stops)
+        hashes = slice_hashes(data | np.uint8(0x20), starts, stops)
         at = np.flatnonzero(shapes)
-
-        def nearby(values: np.ndarray, offset: int) -> np.ndarray:
-            other = (at + offset).clip(0, len(values) - 1)
-            return values[other] * ((other == at + offset) & (owners[other] == owners[at]))
-
-        # The mark after a token, such as the full stop of a title, is part of its shape.
-        looks = shapes.astype(np.uint64) << np.uint64(8) | marks
-        text = {offset: nearby(words, offset) for offset in _WORD_OFFSETS}
-        look = {offset: nearby(looks, offset) for offset in _SHAPE_OFFSETS}
-        shape = shapes[at].astype(np.uint64)
-        pairs = [
-            text[-2] * GOLDEN + text[-1], text[-1] * GOLDEN + look[-1], text[1] * GOLDEN + look[0]
-        ]
-        columns = [shape, *text.values(), *look.values(), *pairs]
-        features = np.stack(
-            [
-                column * GOLDEN + shape + np.uint64(4 * number)
-                for number, column in enumerate(columns)
-            ]
-        )
-
+        features = _features(at, owners, hashes, shapes, marks)
         spaced = (stops[at[:-1]] + 1 == starts[at[1:]]) & (marks[at[:-1]] == ord(" "))
-        chain = np.flatnonzero(spaced & (np.diff(owners[at]) == 0))
-        named = np.flatnonzero(shapes[at] != _NUMBER)
-        mentions = mix(text[0][named] + owners[at[named]].view(np.uint64))
-        order = np.argsort(mentions, kind="stable")
-        again = np.flatnonzero(mentions[order][1:] == mentions[order][:-1])
-        edges = np.stack([chain, chain + 1]), named[np.stack([order[again], order[again + 1]])]
-        return cls(data, bounds, owners[at], starts[at], stops[at], features, edges)
+        left = np.flatnonzero(spaced & (np.diff(owners[at]) == 0))
+        # Equal numbers need not mean the same, so each stands alone.
+        words = np.where(shapes[at] == _NUMBER, at, hashes[at].view(np.int64) + owners[at])
+        chain = np.stack([left, left + 1])
+        return cls(data, bounds, owners[at], starts[at], stops[at], features, chain, words)
+
+    def edges(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chain edges, and skip edges from each word's likeliest entity to its repeats."""
+        order = np.lexsort((_softmax(scores)[0], self.words))
+        firsts = run_starts(self.words[order])
+        hubs = np.repeat(order[firsts], np.diff(firsts, append=len(order)))
+        return self.chain, np.stack([hubs, order])[:, hubs != order]
+
+    def annotated_kinds(self, spans: Sequence[Sequence[Span]]) -> list[str | None]:
+        """For each mention the kind of the span of its text that it starts in."""
+        places = zip(self.owners, self.code_points(self.owners, self.starts))
+        return [
+            next((kind for kind, start, end in spans[owner] if start <= at < end), None)
+            for owner, at in places
+        ]
 
     def common_features(self, texts: int) -> np.ndarray:
         """The features that occur in at least so many `texts`."""
         own = np.split(self.features, run_starts(self.owners), axis=1)
-        features, counts = np.unique(
-            np.concatenate([np.unique(part) for part in own]), return_counts=True
-        )
+        features, counts = np.unique(np.concatenate([*map(np.unique, own)]), return_counts=True)
         return features[counts >= texts]
 
     def code_points(self, owners: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -121,37 +117,16 @@ class SkipChainCrf:
         """Maximise the L1-penalised likelihood of annotated texts with AdaGrad."""
         graph = Graph.of(pa.array(texts, pa.string()))
         kinds = tuple(sorted({kind for found in spans for kind, _, _ in found}))
-        labels = [
-            next(
-                (1 + kinds.index(kind) for kind, start, end in spans[owner] if start <= at < end), 0
-            )
-            for owner, at in zip(
-                graph.owners.tolist(), graph.code_points(graph.owners, graph.starts).tolist()
-            )
-        ]
-        truth = np.eye(1 + len(kinds), dtype=np.float32)[:, labels]
-        features, size = graph.common_features(_LEAST_TEXTS), len(truth)
-        model = cls(
-            kinds,
-            features,
-            np.zeros((size, len(features) + 1), np.float32),
-            np.zeros((2, size, size), np.float32),
-        )
-        columns = model._columns(graph)
-        observed = np.stack([truth[:, left] @ truth[:, right].T for left, right in graph.edges])
-        # Only differing labels are scored, so that repetition alone never makes an entity.
-        differing = 1 - np.eye(size)
+        labels = [(None, *kinds).index(kind) for kind in graph.annotated_kinds(spans)]
+        features, size = graph.common_features(_LEAST_TEXTS), 1 + len(kinds)
+        weights = np.zeros((size, len(features) + 1), np.float32)
+        model = cls(kinds, features, weights, np.zeros((2, size, size), np.float32))
+        columns, truth = model._columns(graph), np.eye(size, dtype=np.float32)[:, labels]
         parameters = (model.weights[:, :-1], model.couplings)
         history = [np.full(part.shape, 1e-2) for part in parameters]
         for _ in range(steps):
-            beliefs, expected = model._propagate(columns, graph.edges)
-            errors = [
-                np.bincount(columns.ravel(), np.tile(row, len(columns)), len(features) + 1)
-                for row in truth - beliefs
-            ]
-            for part, past, gradient in zip(
-                parameters, history, (np.stack(errors)[:, :-1], (observed - expected) * differing)
-            ):
+            gradients = model._gradients(graph, columns, truth)
+            for part, past, gradient in zip(parameters, history, gradients):
                 past += gradient**2
                 rate = _LEARNING_RATE / np.sqrt(past)
                 part += rate * gradient
@@ -160,7 +135,8 @@ class SkipChainCrf:
 
     def marginals(self, graph: Graph) -> np.ndarray:
         """The probability of each label (row) for each mention (column)."""
-        return self._propagate(self._columns(graph), graph.edges)[0]
+        scores = self._scores(self._columns(graph))
+        return propagate(scores, graph.edges(scores), self.couplings)[0]
 
     def tag(self, texts: pa.Array, confidence: float = 0.7) -> list[list[Span]]:
         """For each text the runs of neighbours that have the same kind with enough `confidence`."""
@@ -169,36 +145,36 @@ class SkipChainCrf:
         labels = np.where(beliefs.max(axis=0) >= confidence, beliefs.argmax(axis=0), 0)
         spans: list[list[Span]] = [[] for _ in range(len(texts))]
         if labels.any():
-            left, right = graph.edges[0]
+            left, right = graph.chain
             continues = np.zeros(len(labels) + 1, bool)
             continues[right] = labels[left] == labels[right]
-            firsts, lasts = np.flatnonzero((labels > 0) & ~continues[:-1]), np.flatnonzero(
-                (labels > 0) & ~continues[1:]
-            )
+            firsts = np.flatnonzero((labels > 0) & ~continues[:-1])
+            lasts = np.flatnonzero((labels > 0) & ~continues[1:])
             owners = graph.owners[firsts]
-            starts, ends = graph.code_points(owners, graph.starts[firsts]), graph.code_points(
-                owners, graph.stops[lasts]
-            )
-            for owner, label, start, end in np.stack(
-                [owners, labels[firsts], starts, ends], 1
-            ).tolist():
+            starts = graph.code_points(owners, graph.starts[firsts]).tolist()
+            ends = graph.code_points(owners, graph.stops[lasts]).tolist()
+            for owner, label, start, end in zip(owners, labels[firsts], starts, ends):
                 spans[owner].append((self.kinds[label - 1], start, end))
         return spans
 
     def _columns(self, graph: Graph) -> np.ndarray:
         found = pc.index_in(graph.features.ravel(), pa.array(self.features))
-        return (
-            found.fill_null(len(self.features))
-            .to_numpy()
-            .astype(np.intp)
-            .reshape(graph.features.shape)
-        )
-
-    def _propagate(
-        self, columns: np.ndarray, edges: Sequence[np.ndarray]
-    ) -> tuple[np.ndarray, np.ndarray]:
-        scores = np.stack([weights[columns].sum(axis=0) for weights in self.weights])
-        return propagate(scores, edges, self.couplings)
+        columns = found.fill_null(len(self.features)).to_numpy().astype(np.intp)
+        return columns.reshape(graph.features.shape)
+
+    def _scores(self, columns: np.ndarray) -> np.ndarray:
+        return np.stack([weights[columns].sum(axis=0) for weights in self.weights])
+
+    def _gradients(self, graph: Graph, columns: np.ndarray, truth: np.ndarray) -> list[np.ndarray]:
+        """Observed less expected counts, of the features and of the label pairs on edges."""
+        scores = self._scores(columns)
+        edges = graph.edges(scores)
+        beliefs, expected = propagate(scores, edges, self.couplings)
+        observed = np.stack([truth[:, left] @ truth[:, right].T for left, right in edges])
+        errors = np.tile(truth - beliefs, len(columns))
+        by_feature = [np.bincount(columns.ravel(), row, self.weights.shape[1]) for row in errors]
+        # Only differing labels are scored, so that repetition alone never makes an entity.
+        return [np.stack(by_feature)[:, :-1], (observed - expected) * (1 - np.eye(len(truth)))]
 
 
 def propagate(
@@ -206,24 +182,25 @@ def propagate(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sum-product message passing on log-potentials, with one coupling matrix per set of edges.
 
-    Returns the marginals of the nodes, and for each set the sum of its edges' pair marginals.
+    Messages that reach a node at the same end of one set are averaged, so that many bare mentions
+    cannot outvote a telling one. Returns the marginals of the nodes, and for each set the sum of
+    its edges' pair marginals.
     """
-    potentials = np.exp(couplings)
+    potentials, nodes = np.exp(couplings), scores.shape[1]
     inward = [np.zeros((2, len(scores), ends.shape[1]), scores.dtype) for ends in edges]
+    degrees = [np.array([[np.bincount(end)[end]] for end in ends], scores.dtype) for ends in edges]
     beliefs = scores
 
     def without_own_message(kind: int) -> list[np.ndarray]:
-        return [_softmax(beliefs[:, end] - got) for end, got in zip(edges[kind], inward[kind])]
+        return [_softmax(beliefs.take(end, 1) - got) for end, got in zip(edges[kind], inward[kind])]
 
     for _ in range(_ROUNDS):
         for kind, potential in enumerate(potentials):
             left, right = without_own_message(kind)
-            inward[kind] = np.log([potential @ right, potential.T @ left])
+            inward[kind] = np.log([potential @ right, potential.T @ left]) / degrees[kind]
         beliefs = scores.copy()
-        # Within a set no node is twice the left or twice the right end.
         for ends, messages in zip(edges, inward):
-            for end, message in zip(ends, messages):
-                beliefs[:, end] += message
+            beliefs += [np.bincount(ends.ravel(), row, nodes) for row in np.hstack(messages)]
     pairs = []
     for kind, potential in enumerate(potentials):
         left, right = without_own_message(kind)
@@ -236,6 +213,25 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=0)
 
 
+def _features(
+    at: np.ndarray, owners: np.ndarray, hashes: np.ndarray, shapes: np.ndarray, marks: np.ndarray
+) -> np.ndarray:
+    """A row of hashes per feature template, with a column for each of the tokens `at`."""
+
+    def nearby(values: np.ndarray, offset: int) -> np.ndarray:
+        other = (at + offset).clip(0, len(values) - 1)
+        return values[other] * ((other == at + offset) & (owners[other] == owners[at]))
+
+    # The mark after a token, such as the full stop of a title, is part of its look.
+    looks = shapes.astype(np.uint64) << np.uint64(8) | marks
+    text = {offset: nearby(hashes, offset) for offset in _WORD_OFFSETS}
+    look = {offset: nearby(looks, offset) for offset in _SHAPE_OFFSETS}
+    pairs = ((text[-2], text[-1]), (text[-1], look[-1]), (text[1], look[0]))
+    shape = shapes[at].astype(np.uint64)
+    rows = np.stack([shape, *text.values(), *look.values(), *(a * GOLDEN + b for a, b in pairs)])
+    return rows * GOLDEN + shape + 4 * np.arange(len(rows), dtype=np.uint64)[:, None]
+
+
 def _tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The byte ranges of the runs of letters and digits, none crossing the end of a text."""
     inside = (
@@ -245,9 +241,8 @@ def _tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     )
     # In UTF-8 these two bytes lead the Latin-1 signs and general punctuation.
     for lead, width in ((0xC2, 2), (0xE2, 3)):
-        inside[
-            (np.flatnonzero(data == lead)[:, None] + np.arange(width)).clip(max=len(data) - 1)
-        ] = False
+        signs = np.flatnonzero(data == lead)
+        inside[signs[:, None] + np.arange(width)] = False
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[bounds] = False
