@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.numbers import exact_ratio
 from wardlens.functions.periods import period_of_file
 from wardlens.operators.months import keep_last_months, last_months
+from wardlens.operators.ranking import last_per_key
 from wardlens.rules import TOTAL, UNKNOWN, WINDOW_MONTHS
 from wardlens.runtime import materialize
 
@@ -82,8 +83,12 @@ def tabulation_cells(
     narrow = selected.select(
         "n_aih", "versao", *map(_category, keys), "valor_total", "dias_permanencia"
     )
-    current = unsuperseded(narrow.distinct(), records).withColumn("internacoes", F.lit(1))
-    cells = current.groupBy(*keys).agg(*summed_measures())
+    # With all versions at hand, picking the latest takes one shuffle instead of two.
+    if selected is records:
+        current = last_per_key(narrow, ["n_aih"], "versao")
+    else:
+        current = unsuperseded(narrow.distinct(), records)
+    cells = current.withColumn("internacoes", F.lit(1)).groupBy(*keys).agg(*summed_measures())
     if not isinstance(months, int):
         return cells
     if not filters:
