@@ -58,7 +58,8 @@ def test_a_shard_larger_than_its_memory_is_sorted_on_disk(tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_passages_go_from_all_but_their_first_document(spark):
+@pytest.mark.parametrize("space", [None, Workspace(resident=2000)], ids=["roomy", "crowded"])
+def test_passages_go_from_all_but_their_first_document(spark, space):
     text, hot = prose(300, 1), prose(60, 2)
     edges = ["A" + "q" * 20 + "r" * 29 + "B", "C" + "q" * 20 + "r" * 29 + "D", "é" * 25, "é" * 26]
     texts = [text + text, text, text[:70], text[70:], text[45:94], *edges, "z" * 70_000, "z" * 300]
@@ -67,11 +68,13 @@ def test_passages_go_from_all_but_their_first_document(spark):
         f"{prose(3, seed)} {hot} {prose(3, -seed)}" for seed in range(10, 10 + 9 * anchors.FREQUENT)
     ]
     rows = [*enumerate(texts, start=-3), *odd_rows(), (None, text), (9005, text)]
-    assert tuples(remove_repeats(documents(spark, rows))) == in_order(brute_force(rows, 50))
+    found = remove_repeats(documents(spark, rows), space=space)
+    assert tuples(found) == in_order(brute_force(rows, 50))
 
 
 @pytest.mark.parametrize("length", [2, 13])
-def test_short_windows_over_few_letters_with_spilling(spark, tmp_path, length):
+def test_short_windows_over_few_letters_as_in_a_huge_corpus(spark, tmp_path, monkeypatch, length):
+    monkeypatch.setattr(anchors, "_SEGMENTS_PER_ANCHOR", 1)
     rows = [(seed // 2, prose(15, seed, "ab")) for seed in range(120)]
     found = remove_repeats(documents(spark, rows), length, Workspace(str(tmp_path), 256, 512))
     assert tuples(found) == in_order(brute_force(rows, length))

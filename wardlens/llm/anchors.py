@@ -31,8 +31,10 @@ from wardlens.llm.arrays import (
 )
 from wardlens.llm.frames import grouped_by, shuffle_partitions
 
-# An anchor is frequent from this many occurrences on.
+# An anchor is frequent from this many occurrences on. In a corpus of many packets, fewer within one
+# packet suffice, so that the packets together send no more than a bucket's worth of any anchor.
 FREQUENT = 256
+_SEGMENTS_PER_ANCHOR = 1 << 19
 
 # A segment is `windows` consecutive windows with the same anchor. Its `key` is first the low half
 # of the anchor, whose high half chose the bucket, and then its shard.
@@ -49,11 +51,15 @@ _WINDOWS_AT_A_TIME = 1 << 15
 def shared_ranges(texts: DataFrame, length: int) -> DataFrame:
     """`doc_id` and the byte `ranges` (`shard`, `start`, `end`) that other documents may share.
 
-    If two documents hold the same `length` bytes, those lie in ranges of the same shard.
+    If two documents hold the same `length` bytes, those lie in ranges of the same shard. The
+    shards of frequent anchors have negative numbers.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(4 * shuffle_partitions(texts), size // _TEXT_PER_BUCKET)
-    anchored = texts.mapInArrow(partial(_anchor, length=length, buckets=buckets), _PACKED)
+    per_packet = min(FREQUENT, max(2, _SEGMENTS_PER_ANCHOR // (1 + size // _TEXT_PER_PACKET)))
+    anchored = texts.mapInArrow(
+        partial(_anchor, length=length, buckets=buckets, frequent_from=per_packet), _PACKED
+    )
     sharded = grouped_by(anchored, "bucket").mapInArrow(
         partial(_assign_shards, buckets=buckets // 4), _PACKED
     )
@@ -64,7 +70,7 @@ def shared_ranges(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _anchor(
-    batches: Iterable[pa.RecordBatch], length: int, buckets: int
+    batches: Iterable[pa.RecordBatch], length: int, buckets: int, frequent_from: int
 ) -> Iterator[pa.RecordBatch]:
     for rows in text_chunks(batches, _TEXT_PER_PACKET):
         data, bounds = flat_bytes(rows["text"])
@@ -81,14 +87,11 @@ def _anchor(
         # An anchor that is frequent here needs no meeting. One segment tells its bucket so, and
         # the others are scattered.
         values, counts = np.unique(anchors, return_counts=True)
-        hot = np.flatnonzero(pc.is_in(anchors, pa.array(values[counts >= FREQUENT])))
+        hot = np.flatnonzero(pc.is_in(anchors, pa.array(values[counts >= frequent_from])))
         segments["frequent"][hot] = True
         others = np.delete(hot, np.unique(anchors[hot], return_index=True)[1])
-        anchors[others] = mix(
-            anchors[others] + segments["doc_id"][others].view(
-                "u8"
-            ) * GOLDEN + segments["start"][others].astype("u8")
-        )
+        places = segments["doc_id"].astype("u8") * GOLDEN + segments["start"].astype("u8")
+        anchors[others] = mix(places[others])
         yield _packed(segments, (anchors >> np.uint64(32)) % np.uint64(buckets))
 
 
@@ -131,9 +134,8 @@ def _assign_shards(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[
         order, starts = ranked.astype("u4"), run_starts(ranked >> np.uint64(32))
         ids, counts = segments["doc_id"][order], np.diff(starts, append=len(order))
         first = np.minimum.reduceat(ids, starts)
-        frequent = (
-            np.logical_or.reduceat(segments["frequent"][order], starts) | (counts >= FREQUENT)
-        )
+        frequent = np.logical_or.reduceat(segments["frequent"][order], starts)
+        frequent |= counts >= FREQUENT
         shared = frequent | (first < np.maximum.reduceat(ids, starts))
         chosen = segments[order[np.repeat(shared, counts)]].astype(_SHARDED)
         chosen["frequent"] = np.repeat(frequent[shared], counts[shared])
@@ -160,12 +162,10 @@ def _join_segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[p
             starts,
             starts + segments["windows"] + length - 1,
         )
-        ids, columns = segments["doc_id"][owners], [
-            segments["key"][owners], starts.astype("i4"), ends.astype("i4")
-        ]
-        ranges, docs = pa.StructArray.from_arrays(
-            columns, ["shard", "start", "end"]
-        ), run_starts(ids)
+        columns = [segments["key"][owners], starts.astype("i4"), ends.astype("i4")]
+        ranges = pa.StructArray.from_arrays(columns, ["shard", "start", "end"])
+        ids = segments["doc_id"][owners]
+        docs = run_starts(ids)
         yield pa.record_batch(
             {"doc_id": ids[docs], "ranges": lists(np.append(docs, len(ids)), ranges)}
         )

@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.anchors import shared_ranges
@@ -26,6 +26,7 @@ from wardlens.llm.arrays import (
 from wardlens.llm.frames import grouped_by, stored, texts_of
 from wardlens.llm.spill import Tape, Workspace
 from wardlens.llm.suffix_sort import SHARED_BITS, SHARED_MASK, sorted_suffixes
+from wardlens.runtime import broadcast_if_small
 from wardlens.sources.files import qualified_path, scratch_folder
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
@@ -61,9 +62,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, space: Workspace | None =
         .select("doc_id", "row_key", F.inline_outer("cut"))
         # Rows that share an id also get each other's ranges, which may lie beyond their end.
         .where(F.length("text") >= length)
-        .withColumn("piece", F.unhex(F.sha2(F.concat_ws(":", "shard", "text"), 256)))
+        .withColumn("piece", _piece_key())
     )
-    spans = _repeated_spans(stored(pieces, "pieces"), length, space or _shared_workspace(docs))
+    space = space or _shared_workspace(docs)
+    pieces = _uncrowded(stored(pieces, "pieces"), length, max_bytes=space.resident)
+    spans = _repeated_spans(pieces, length, space)
     by_row = spans.groupBy("row_key").agg(F.flatten(F.collect_set("spans")).alias("spans"))
     marked = texts.withColumn("row_key", row_key).join(
         stored(by_row, "spans").hint("shuffle_hash"), "row_key", "left"
@@ -78,6 +81,26 @@ def _shared_workspace(docs: DataFrame) -> Workspace:
     return Workspace(folder.removeprefix("file:") if folder.startswith("file:") else None)
 
 
+def _piece_key() -> Column:
+    return F.unhex(F.sha2(F.concat_ws(":", "shard", "text"), 256))
+
+
+def _uncrowded(pieces: DataFrame, length: int, max_bytes: int) -> DataFrame:
+    """Deal out by content the windows around a frequent phrase that has too many surroundings."""
+    frequent = pieces.where("shard < 0").select("shard", "piece", F.length("text").alias("size"))
+    sizes = frequent.distinct().groupBy("shard").agg(F.sum("size").alias("size"))
+    crowded = stored(sizes.where(F.col("size") > max_bytes).select("shard"), "crowded")
+    crowded = broadcast_if_small(crowded, max_rows=1_000_000)
+    windows = (
+        pieces.join(crowded, "shard", "left_semi")
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.length("text") - length)))
+        .withColumn("text", F.substring("text", F.col("step") + 1, length))
+        .withColumns({"start": F.col("start") + F.col("step"), "shard": F.xxhash64("text")})
+        .withColumn("piece", _piece_key())
+    )
+    return pieces.join(crowded, "shard", "left_anti").unionByName(windows.drop("step"))
+
+
 def _repeated_spans(pieces: DataFrame, length: int, space: Workspace) -> DataFrame:
     """What each piece loses: all if an earlier document has it too, else what sorting finds."""
     distinct = pieces.groupBy("shard", "piece", "text").agg(F.min("doc_id").alias("first_id"))
