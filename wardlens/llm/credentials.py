@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.llm.frames import let, stored, texts_of
+from wardlens.llm.frames import let, stored, texts_of, with_totals
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
@@ -103,7 +103,7 @@ def find_secrets(
     reported = parts.where("NOT weak").unionByName(_linked(parts, reach))
     ordered = F.sort_array(F.collect_list(F.struct("start", "rule", "end", "kind", "weak")))
     spans = reported.groupBy("text_key").agg(ordered.alias("spans"))
-    return scanned.join(spans, "text_key", "left").select(
+    return with_totals(scanned, spans, "text_key", "left").select(
         "doc_id",
         F.transform(
             F.coalesce("spans", F.array()),
