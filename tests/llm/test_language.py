@@ -89,6 +89,5 @@ def test_query_is_accurate_on_held_out_documents(spark, medium_dir):
 
 def test_held_out_labels_are_never_learnt(spark):
     rows = [(n, "text", "out" if zlib.crc32(str(n).encode()) % 5 == 0 else "in") for n in range(30)]
-    assert list(
-        queries.language_model(documents(spark, [*rows, (None, "text", "out")])).trees
-    ) == ["in"]
+    model = queries.language_model(documents(spark, [*rows, (None, "text", "out")]))
+    assert list(model.trees) == ["in"]

@@ -58,9 +58,8 @@ def test_the_search_stops_at_its_target_recall(recall):
     sideways = unit_vectors(noise - (noise * vectors).sum(axis=1, keepdims=True) * vectors)
     homes = [cells[0] for cells in index.visits(0.98 * vectors + math.sqrt(1 - 0.98**2) * sideways)]
     visits = list(index.visits(vectors))
-    assert np.mean(
-        [home in cells for home, cells in zip(homes, visits)]
-    ) == pytest.approx(recall, abs=0.02)
+    reached = [home in cells for home, cells in zip(homes, visits)]
+    assert np.mean(reached) == pytest.approx(recall, abs=0.02)
     assert np.mean([len(cells) for cells in visits]) < 0.15 * 16**2
 
 

@@ -37,9 +37,8 @@ def shingles(texts: pa.Array, words: int) -> WeightedSets:
 
     White space separates words. A shorter text is one shingle, and one without words has none.
     """
-    data, bounds = flat_bytes(
-        pc.binary_join_element_wise(pc.utf8_lower(texts).cast(pa.string()), "", " ")
-    )
+    space_ended = pc.binary_join_element_wise(pc.utf8_lower(texts).cast(pa.string()), "", " ")
+    data, bounds = flat_bytes(space_ended)
     blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
     edges = np.flatnonzero(np.diff(blank, prepend=True))
     hashes = np.append(slice_hashes(data, edges[::2], edges[1::2]), np.zeros(words, np.uint64))
@@ -104,9 +103,8 @@ def similarities(sets: WeightedSets, columns_at_a_time: int = 4096) -> np.ndarra
     common = np.zeros((sets.size, sets.size))
     for first in range(0, len(holders), columns_at_a_time):
         last = min(first + columns_at_a_time, len(holders))
-        held, part = np.zeros((sets.size, last - first), np.float32), slice(
-            bounds[first], bounds[last]
-        )
+        held = np.zeros((sets.size, last - first), np.float32)
+        part = slice(bounds[first], bounds[last])
         held[rows[part], columns[part] - first] = 1
         common += held @ held.T
     totals = np.bincount(owners, minlength=sets.size)

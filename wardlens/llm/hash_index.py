@@ -101,9 +101,7 @@ class HashIndex:
         )
         # The planner sizes the entries by the small directory, and would broadcast them.
         found = probes.join(entries.hint("merge"), ["key", "text_sha256"], "left")
-        return found.select(
-            "doc_id", "text_sha256", "keep_id", "group_size"
-        ).fillna({"group_size": 0})
+        return found.drop("key").fillna({"group_size": 0})
 
     def _directory_table(self, docs: DataFrame) -> DataFrame:
         paths = [self.directory] if self.directory else []
@@ -117,10 +115,8 @@ def exact_copies(docs: DataFrame, layout: Layout | None = None) -> DataFrame:
     equals the empty one. A null id loses to any other. Repeated rows count towards the group and
     get the same answer. Other columns are ignored and an empty table stays empty.
     """
-    index = HashIndex(
-        scratch_folder(docs.sparkSession, "hash-index"), layout or Layout.fitting(docs)
-    )
-    found = index.add(docs).look_up(docs)
+    folder = scratch_folder(docs.sparkSession, "hash-index")
+    found = HashIndex(folder, layout or Layout.fitting(docs)).add(docs).look_up(docs)
     return found.selectExpr(
         "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256"
     )
@@ -230,9 +226,8 @@ def _combine_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in text_chunks(batches, 16 << 20):
         groups = pa.table(batch).group_by(["key", "text"], use_threads=False)
         totals = groups.aggregate([("doc_id", "max"), ([], "count_all")])
-        yield from totals.rename_columns(
-            {"doc_id_max": "keep_id", "count_all": "group_size"}
-        ).to_batches()
+        named = totals.rename_columns({"doc_id_max": "keep_id", "count_all": "group_size"})
+        yield from named.to_batches()
 
 
 def _run_owners(
@@ -265,8 +260,7 @@ def _read_bucket(uri: str, columns: list[str] | None = None) -> pa.Table:
 
 
 def _read_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    columns = [name for name in _ENTRY.names if name != "text"]
     for batch in batches:
         for path in batch["path"].drop_null().to_pylist():
-            yield from _read_bucket(
-                path, ["key", "text_sha256", "keep_id", "group_size"]
-            ).to_batches()
+            yield from _read_bucket(path, columns).to_batches()

@@ -138,9 +138,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     is any text under a model without languages. A tie goes to the first language. Null ids and
     repeated rows pass through, other columns are ignored and an empty table stays empty.
     """
-    return (
-        texts_of(docs).select("doc_id", _verdict(docs, model).alias("it")).select("doc_id", "it.*")
-    )
+    judged = texts_of(docs).select("doc_id", _verdict(docs, model).alias("verdict"))
+    return judged.select("doc_id", "verdict.*")
 
 
 def keep_identified(
@@ -182,9 +181,8 @@ def _judge(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
         best[judged] = bits[judged].argmin(axis=1)
         score[judged] = 1 / np.exp2(fewest[judged, None] - bits[judged]).sum(axis=1)
         rate[judged] = fewest[judged] / np.diff(flat_bytes(texts)[1])[judged]
-    columns = [
-        pa.array([*model.trees, UNDETERMINED]).take(best), score, pa.array(rate, mask=~judged)
-    ]
+    names = pa.array([*model.trees, UNDETERMINED]).take(best)
+    columns = [names, score, pa.array(rate, mask=~judged)]
     return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])
 
 

@@ -81,9 +81,8 @@ def _length(line: Line | None) -> int:
 
 
 def _is_menu(line: Line) -> bool:
-    return (
-        3 * line.unlinked < len(line.text) and not (line.block.in_article and _is_paragraph(line))
-    )
+    article_prose = line.block.in_article and _is_paragraph(line)
+    return 3 * line.unlinked < len(line.text) and not article_prose
 
 
 def _is_paragraph(line: Line) -> bool:
@@ -127,9 +126,9 @@ def _is_headline(line: Line) -> bool:
 
 def _alike(one: Element, other: Element) -> bool:
     """Whether two boxes are the same, or siblings that the page marks as being of one kind."""
-    same_style = (one.name, one.classes) == (other.name, other.classes)
+    if one is other or one.name == "article":
+        return one is other
     marked = bool(one.classes) or one.in_article or one.name == "section"
     return (
-        one is other
-        or (one.parent is other.parent and same_style and marked and one.name != "article")
+        marked and (one.parent, one.name, one.classes) == (other.parent, other.name, other.classes)
     )

@@ -27,8 +27,7 @@ class Recipe:
     """What a mix should hold.
 
     `weights` maps sources to weights, with 0 for those it lacks, or is a sequence that is dealt to
-    the sources in code point order, repeating, null last. `budget` is a multiple of the corpus
-    size.
+    the sources in code point order, repeating, null last. `budget` is in sizes of the corpus.
     """
 
     weights: Mapping[str | None, float] | Sequence[float] = (1,)
@@ -146,6 +145,5 @@ def _last_draws(sizes: DataFrame, missing: DataFrame) -> DataFrame:
 def _counted_down(table: DataFrame) -> DataFrame:
     """Lower `missing` by the `size` of the source's earlier draws."""
     earlier = Window.partitionBy("source").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
-    return table.withColumn(
-        "missing", F.col("missing") - F.sum("size").over(earlier) + F.col("size")
-    )
+    taken_before = F.sum("size").over(earlier) - F.col("size")
+    return table.withColumn("missing", F.col("missing") - taken_before)

@@ -79,9 +79,8 @@ def _find(
     batches: Iterable[pa.RecordBatch], tagger: Broadcast, confidence: float
 ) -> Iterator[pa.RecordBatch]:
     for rows in text_chunks(batches, 1 << 19):
-        found = map(
-            _combined, _pattern_spans(rows["text"]), tagger.value.tag(rows["text"], confidence)
-        )
+        tagged = tagger.value.tag(rows["text"], confidence)
+        found = map(_combined, _pattern_spans(rows["text"]), tagged)
         yield pa.record_batch({"doc_id": rows["doc_id"], "spans": pa.array(found, _SPANS)})
 
 

@@ -35,9 +35,8 @@ def language_model(docs: DataFrame) -> language.LanguageModel:
 
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's `token_ids`, with digests of them and of the bytes that they decode to."""
-    vocabulary = bpe.Vocabulary.read(
-        os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    )
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    vocabulary = bpe.Vocabulary.read(os.path.join(folder, VOCABULARY_FILE))
     ids = F.col("token_ids")
     return bpe.encode(docs, vocabulary).select(
         "doc_id",

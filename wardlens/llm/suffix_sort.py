@@ -243,9 +243,8 @@ class _Sweep:
             if self.limit:
                 # Two suffixes share one symbol more than the least that passed between their
                 # successors.
-                least = np.minimum.reduceat(
-                    shared, np.append(0, inducing[chosen] + 1)
-                ).astype(np.int64)
+                after_each = np.append(0, inducing[chosen] + 1)
+                least = np.minimum.reduceat(shared, after_each).astype(np.int64)
                 least[0], self.since[group] = min(least[0], since[group]), least[-1]
                 run |= np.minimum(least[:-1] + 1, self.limit)
             if group != current or self.level.single[group]:
