@@ -72,7 +72,6 @@ def test_stale_published_figures_are_caught(spark):
     current = frame(spark, INDICATOR_SCHEMA, [SOUND | {"alerta_capacidade": "Crítico"}])
     published = quality.headline_figures(frame(spark, INDICATOR_SCHEMA, [SOUND]))
     kpis = frame(spark, "internacoes_12m bigint", [(99,)])
-    failed = quality.check_published(
-        quality.headline_figures(current), published, kpis
-    ).where("NOT passed")
+    observed = quality.headline_figures(current)
+    failed = quality.check_published(observed, published, kpis).where("NOT passed")
     assert set(by_key(failed, "check_name")) == {"criticos", "payload"}

@@ -157,12 +157,10 @@ def test_a_large_cloud_of_mostly_repeats_is_grouped_and_scored_within_the_proven
     assert grouping.groups.inertia <= 1.02 * brute_force.best_inertia(points, 4, 10)
 
     own = brute_force.distances(distinct, grouping.centres).argmin(axis=1)[:, None] == np.arange(4)
-    summed, sizes = brute_force.distances(distinct, distinct) @ (
-        own * weights[:, None]
-    ), weights @ own
-    inside, outside = summed[own] / (own @ sizes - 1), np.where(
-        own, np.inf, summed / sizes
-    ).min(axis=1)
+    members = own * weights[:, None]
+    summed, sizes = brute_force.distances(distinct, distinct) @ members, members.sum(axis=0)
+    inside = summed[own] / (own @ sizes - 1)
+    outside = np.where(own, np.inf, summed / sizes).min(axis=1)
     exact = ((outside - inside) / np.maximum(inside, outside))[copy_of]
     for max_error in (0.02, 0.0001):
         (scores,) = silhouettes(cloud, [grouping], max_error)

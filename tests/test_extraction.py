@@ -226,9 +226,8 @@ def test_a_body_with_junk_after_it_is_listed_as_unreadable(spark, tmp_path):
 
 def test_a_rare_entity_loses_no_figure(spark):
     page = "<tr><th>M<th>2025/Jan<tr><td>350010&nbsp;S&Atilde;O X&#99999999;<td>1&period;234"
-    assert tuples(
-        crosstab.admission_cells(pages(spark, page)), "codigo", "valor"
-    ) == [("350010", 1234)]
+    cells = crosstab.admission_cells(pages(spark, page))
+    assert tuples(cells, "codigo", "valor") == [("350010", 1234)]
 
 
 def test_figures_too_large_for_their_column_are_reported(spark, tmp_path, caplog):
