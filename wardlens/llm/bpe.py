@@ -10,12 +10,9 @@ import base64
 import heapq
 import json
 import zlib
-from array import array
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -81,8 +78,7 @@ def encode(
     A null or empty text has no tokens, and texts and words of any length are encoded whole. Null
     ids and repeated rows pass through, other columns are ignored and an empty table stays empty.
     Larger blocks fold fewer words again, and take about ten times `block_bytes` of a task's memory.
-    The lexicon holds at most `lexicon_words` words of about `lexicon_rows` rows; it only saves
-    time.
+    The lexicon, which only saves time, holds up to `lexicon_words` of about `lexicon_rows` rows.
     """
     texts, share = texts_of(docs), docs.sparkSession.sparkContext.broadcast
     ranks = share(vocabulary.ranks)
@@ -248,8 +244,8 @@ def _known_ids(words: pa.Array, lexicon: pa.Table) -> pa.ListArray:
 def _phrases(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The texts cut where a word is sure to begin, and the number of each text's first phrase.
 
-    That is before a space which no white space follows. The pattern then runs once per distinct
-    phrase instead of over all the text.
+    That is before a space which no white space follows, and where ASCII letters give way to other
+    ASCII signs. The pattern then runs once per distinct phrase instead of over all the text.
     """
     data, bounds = flat_bytes(texts)
     begins = np.zeros(len(data) + 1, bool)
@@ -259,6 +255,8 @@ def _phrases(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         begins[:-2] &= data[1:] != lead
     # What follows a text's last byte belongs to the next text.
     begins[bounds - 1] = False
+    letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
+    begins[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     begins[bounds] = True
     cuts = np.flatnonzero(begins)
     phrases = pa.LargeStringArray.from_buffers(
@@ -270,16 +268,21 @@ def _phrases(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 def _split(phrases: pa.Array, ranks: Broadcast) -> tuple[pa.Array, pa.ListArray]:
     """The distinct words of the phrases, and each phrase as positions among them."""
     find_words = regex.compile(SPLIT_PATTERN).findall
-    position = defaultdict(count().__next__)
-    positions, bounds = array("i"), array("i", [0])
-    for start in range(0, len(phrases), 1 << 14):
-        for phrase in phrases.slice(start, 1 << 14).to_numpy(zero_copy_only=False):
-            words = find_words(phrase)
-            if len(phrase) > LONGEST_FOLDED_WORD:
-                words = chain.from_iterable(_foldable(word, ranks.value) for word in words)
-            positions.extend(map(position.__getitem__, words))
-            bounds.append(len(positions))
-    return pa.array(list(position), pa.binary()), lists(np.asarray(bounds), np.asarray(positions))
+
+    def words_of(phrase: str) -> list[str | bytes]:
+        if len(phrase) <= LONGEST_FOLDED_WORD:
+            return find_words(phrase)
+        return [piece for word in find_words(phrase) for piece in _foldable(word, ranks.value)]
+
+    # Most phrases are one short run of letters, which the pattern would leave as it is.
+    plain = pc.match_substring_regex(phrases, r"\A ?\pL+\z").to_numpy(zero_copy_only=False)
+    plain &= pc.binary_length(phrases).to_numpy() <= LONGEST_FOLDED_WORD
+    whole, others = phrases.filter(plain).cast(pa.binary()), phrases.filter(~plain).to_pylist()
+    split = pa.array([words_of(phrase) for phrase in others], pa.list_(pa.binary()))
+    words = pa.concat_arrays([whole, split.values]).dictionary_encode()
+    bounds = np.append(np.arange(len(whole)), len(whole) + split.offsets.to_numpy())
+    places = np.where(plain, np.cumsum(plain), len(whole) + np.cumsum(~plain)) - 1
+    return words.dictionary, lists(bounds, words.indices).take(places)
 
 
 def _foldable(word: str, ranks: dict[bytes, int]) -> list[str | bytes]:
