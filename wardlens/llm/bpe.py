@@ -105,18 +105,12 @@ def encode(
         ),
     )
 
-    def spell_out(ids: Column) -> Column:
-        return F.transform(
-            "docs",
-            lambda doc: F.struct(
-                doc["doc_id"].alias("doc_id"),
-                F.flatten(
-                    F.transform(doc["words"], lambda word: F.get(ids, word))
-                ).alias("token_ids"),
-            ),
-        )
+    def spell_out(ids: Column, doc: Column) -> Column:
+        token_ids = F.flatten(F.transform(doc["words"], lambda word: F.get(ids, word)))
+        return F.struct(doc["doc_id"].alias("doc_id"), token_ids.alias("token_ids"))
 
-    return blocks.select(F.inline(let(word_ids, spell_out)))
+    encoded = let(word_ids, lambda ids: F.transform("docs", partial(spell_out, ids)))
+    return blocks.select(F.inline(encoded))
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -130,9 +124,8 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 def _lexicon(words: DataFrame, vocabulary: Vocabulary) -> pa.Table:
     """A bounded table of words with their `ids`. A row per task lets it build the rank map once."""
     parts = shuffle_partitions(words)
-    dealt = words.withColumn(
-        "part", F.pmod(F.hash("word"), F.lit(parts))
-    ).repartitionById(parts, "part")
+    part = F.pmod(F.hash("word"), F.lit(parts))
+    dealt = words.withColumn("part", part).repartitionById(parts, "part")
     ids = let(
         _rank_map(vocabulary),
         lambda rank_map: F.transform("word", lambda word: _word_ids(word, rank_map)),
