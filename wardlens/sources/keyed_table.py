@@ -33,8 +33,7 @@ class KeyedTable:
     Each write goes to a numbered folder of its own and counts once it is complete, so a stop
     leaves the earlier state intact. Writing the latest number again redoes that write, which is
     what a replayed streaming batch needs. A run is rewritten only once those after it have grown
-    to half its size, so small upserts leave a large table alone. A reader lasts until the next
-    write.
+    to half its size, so small upserts leave a large table alone. Readers last until the next write.
     """
 
     spark: SparkSession
@@ -93,8 +92,7 @@ class KeyedTable:
     def superseded(self) -> list[str]:
         """The folders that neither the table nor a replay of its latest write needs.
 
-        This object removes those that it wrote itself; the rest are for the table's owner to
-        remove.
+        This object removes those that it wrote itself, and leaves the rest to the table's owner.
         """
         needed = {*self._live(), *self._live(before=self._write_number(None) - 1)}
         return [self._folder(run) for run in sorted(self._runs - needed)]
