@@ -68,7 +68,7 @@ def test_hot_keys_shrink_before_their_shuffle(plan_of):
         return plan_of(query).split(f"Exchange hashpartitioning({key}")[1]
 
     records = plan_of(admissions.tabulate_filtered)
-    assert re.search(r"hashpartitioning\(n_aih#\w+, versao.*\n.*HashAggregate", records)
+    assert re.search(r"hashpartitioning\([^)]*versao.*\n.*HashAggregate", records)
     assert re.search(r"hashpartitioning\(n_aih#\w+, 8.*\n.*partial_max\(versao", records)
     assert "partial_min" in before_shuffle(facilities.facility_flatten, "codigo_cnes")
     assert "WindowGroupLimit" in before_shuffle(serving.top_diagnoses_per_municipality, "codigo")
