@@ -69,7 +69,7 @@ class Vocabulary:
 def encode(
     docs: DataFrame,
     vocabulary: Vocabulary,
-    block_bytes: int = 8 << 20,
+    block_bytes: int = 4 << 20,
     lexicon_words: int = 1_000_000,
     lexicon_rows: int = 40_000,
 ) -> DataFrame:
@@ -77,7 +77,7 @@ def encode(
 
     A null or empty text has no tokens, and texts and words of any length are encoded whole. Null
     ids and repeated rows pass through, other columns are ignored and an empty table stays empty.
-    Larger blocks fold fewer words again, and take about ten times `block_bytes` of a task's memory.
+    Larger blocks fold fewer words again, and take about 15 times `block_bytes` of a task's memory.
     The lexicon, which only saves time, holds up to `lexicon_words` of about `lexicon_rows` rows.
     """
     texts, share = texts_of(docs), docs.sparkSession.sparkContext.broadcast
@@ -204,10 +204,17 @@ def _word_ids(word: Column, rank_map: Column) -> Column:
     return F.when(whole.isNotNull(), F.array(whole)).otherwise(folded)
 
 
+def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    for block in text_chunks(batches, block_bytes):
+        # Arrow's allocator would hold on to what earlier blocks and tasks have freed.
+        pa.default_memory_pool().release_unused()
+        yield block
+
+
 def _block_words(
     batches: Iterable[pa.RecordBatch], ranks: Broadcast, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    for block in text_chunks(batches, block_bytes):
+    for block in _blocks(batches, block_bytes):
         words, _ = _split(_phrases(block["text"])[0].dictionary, ranks)
         yield pa.record_batch({"word": words})
 
@@ -216,7 +223,7 @@ def _word_blocks(
     batches: Iterable[pa.RecordBatch], ranks: Broadcast, lexicon: Broadcast, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """One row per block: its distinct words, their known ids, and texts as positions among them."""
-    for block in text_chunks(batches, block_bytes):
+    for block in _blocks(batches, block_bytes):
         phrases, first_phrases = _phrases(block["text"])
         words, spellings = _split(phrases.dictionary, ranks)
         spelled = spellings.take(phrases.indices)
