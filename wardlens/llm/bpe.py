@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import flat_bytes, lists, text_chunks
-from wardlens.llm.frames import let, shuffle_partitions, texts_of
+from wardlens.llm.frames import let, limit_arrow_batches, shuffle_partitions, texts_of
 
 # The split pattern that the public 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -78,8 +78,10 @@ def encode(
     A null or empty text has no tokens, and texts and words of any length are encoded whole. Null
     ids and repeated rows pass through, other columns are ignored and an empty table stays empty.
     Larger blocks fold fewer words again, and take about 15 times `block_bytes` of a task's memory.
+    No block is larger than the session's Arrow batches.
     The lexicon, which only saves time, holds up to `lexicon_words` of about `lexicon_rows` rows.
     """
+    limit_arrow_batches(docs.sparkSession)
     texts, share = texts_of(docs), docs.sparkSession.sparkContext.broadcast
     ranks = share(vocabulary.ranks)
     some_texts = texts.sample(lexicon_rows / max(1, lexicon_rows, texts.count()), seed=0)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardlens.sources.files import write_scratch
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty() -> Column:
@@ -21,6 +22,17 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
 
 
+def limit_arrow_batches(spark: SparkSession, max_bytes: int = 4_000_000) -> None:
+    """Have the session send texts to Python in small batches, unless it was given a size itself.
+
+    A task holds several copies of a batch outside the JVM's heap, and Spark's default allows 64 MB
+    for each. A longer text still arrives whole. The setting stays, as Spark reads it only when a
+    result is computed; no result depends on it.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, max_bytes)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` evaluated once, even where `body` uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

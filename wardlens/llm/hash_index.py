@@ -24,7 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import text_chunks
-from wardlens.llm.frames import kept_rows, shuffle_partitions, texts_of, transient_shuffles
+from wardlens.llm.frames import (
+    kept_rows,
+    limit_arrow_batches,
+    shuffle_partitions,
+    texts_of,
+    transient_shuffles,
+)
 from wardlens.sources.files import qualified_path, scratch_folder, write_parquet
 
 DIRECTORY_SCHEMA = "owner int, depth int, prefix bigint, path string"
@@ -75,6 +81,7 @@ class HashIndex:
     def add(self, docs: DataFrame) -> "HashIndex":
         """The next generation, which also counts `docs`. It shares the buckets that they miss."""
         spark, bits = docs.sparkSession, self.layout.owner_bits
+        limit_arrow_batches(spark)
         keyed = texts_of(docs).select(self.layout.key(), F.col("text").cast("binary"), "doc_id")
         arrivals = keyed.mapInArrow(
             _combine_copies, "key bigint, text binary, keep_id bigint, group_size bigint"
