@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import input_rows, rows_of, tuples
-from wardlens.llm import queries
+from wardlens.llm import mixing, queries
 from wardlens.llm.mixing import Recipe, mix_sources, plan_mix
 
 
@@ -71,6 +71,13 @@ def test_named_weights_seeds_and_a_budget_that_cannot_be_spent(spark):
     }
 
 
+def test_a_source_that_needs_several_passes_gets_the_same_plan(spark, monkeypatch):
+    docs = documents(spark, [(n, "word " * (n % 3), None, "web") for n in range(6000)])
+    in_one_pass = tuples(plan_mix(docs, queries.RECIPE))
+    monkeypatch.setattr(mixing, "_SORTED_ROWS", 2)
+    assert tuples(plan_mix(docs, queries.RECIPE)) == in_one_pass
+
+
 def test_a_recipe_is_checked():
     for weights in ((), (1, -1)):
         with pytest.raises(ValueError, match="recipe"):

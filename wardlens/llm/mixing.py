@@ -17,8 +17,9 @@ from wardlens.runtime import broadcast_if_small, literal_rows
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# The random order is cut into 2 ** 16 bins, of which only one per source has to be sorted.
-_BIN_SHIFT = 48
+# The random order is narrowed down so many bits at a time, until so few rows are left to sort.
+_BIN_BITS = 8
+_SORTED_ROWS = 4096
 _BROADCAST_SOURCES = 100_000
 
 
@@ -130,18 +131,34 @@ def _quotas(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _last_draws(sizes: DataFrame, missing: DataFrame) -> DataFrame:
     """The draw up to which a source's sizes add up closest to its `missing` words."""
-    bin_start = F.col("draw").bitwiseAND(-1 << _BIN_SHIFT)
-    bins = sizes.groupBy("source", bin_start.alias("draw")).agg(F.sum("size").alias("size"))
-    split = _counted_down(_with_source(bins, missing)).where("missing > 0 AND missing <= size")
-    split = stored(split.selectExpr("source", "draw AS split_bin", "missing"), "bins")
-    within = _with_source(sizes, split).where(bin_start == F.col("split_bin"))
+    within = _split_bins(sizes, missing)
     draws = within.groupBy("source", "split_bin", "missing", "draw").agg(
         F.sum("size").alias("size")
     )
-    taken = F.expr("if(size <= 2 * missing, draw, try_subtract(split_bin, 1))")
+    taken = F.expr("if(missing > 0 AND size <= 2 * missing, draw, try_subtract(split_bin, 1))")
     return _counted_down(draws).groupBy("source").agg(F.max(taken).alias("last_draw"))
 
 
+def _split_bins(sizes: DataFrame, missing: DataFrame) -> DataFrame:
+    """Per source the few rows, from the draw `split_bin` on, among which `missing` runs out.
+
+    Each pass sums the sizes in 256 bins and goes on in one of them. A task thus sends at most 256
+    sums per source, however large that source is.
+    """
+    within = _with_source(sizes, missing)
+    for shift in reversed(range(0, 64, _BIN_BITS)):
+        bin_start = F.col("draw").bitwiseAND(-1 << shift)
+        bins = within.groupBy("source", "missing", bin_start.alias("draw")).agg(
+            F.sum("size").alias("size"), F.count("*").alias("members")
+        )
+        split = _counted_down(bins).where("missing > 0 AND missing <= size")
+        split = stored(split.drop("size").withColumnRenamed("draw", "split_bin"), "bins")
+        within = _with_source(sizes, split).where(bin_start == F.col("split_bin"))
+        if split.where(F.col("members") > _SORTED_ROWS).isEmpty():
+            break
+    return within
+
+
 def _counted_down(table: DataFrame) -> DataFrame:
     """Lower `missing` by the `size` of the source's earlier draws."""
     earlier = Window.partitionBy("source").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
