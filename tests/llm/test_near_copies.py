@@ -10,7 +10,7 @@ import pytest
 from tests.llm.corpus import documents, odd_rows, prose, smallest_reachable, with_changes
 from tests.support import frame, input_rows, tuples
 from wardlens.llm import darts, queries
-from wardlens.llm.components import connected_components
+from wardlens.llm.components import connected_components, merged_components
 from wardlens.llm.near_copies import Similarity, near_copies
 
 
@@ -63,6 +63,14 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
     )
 
 
+def test_further_links_move_whole_components(spark):
+    components = frame(spark, "node bigint, root bigint", [(3, 2), (4, 2), (6, 5), (9, 8)])
+    links = frame(spark, "node bigint, other bigint", [(4, 6), (3, 4), (3, 7), (9, 8), (10, 11)])
+    assert tuples(merged_components(components, links)) == [
+        (3, 2), (4, 2), (5, 2), (6, 2), (7, 2), (9, 8), (11, 10)
+    ]
+
+
 def test_no_link_is_lost_in_crowded_buckets_of_borderline_texts(spark):
     base, passage, chain = prose(150, 0), prose(60, 1), [prose(200, 2)]
     for seed in range(12):

@@ -21,6 +21,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.withColumnRenamed("other", "root")
 
 
+def merged_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The result of `connected_components` after further `links`.
+
+    Each link is first moved to the roots at its ends. The steps then see only the links that join
+    two components, and none of the members.
+    """
+    for end in ("node", "other"):
+        placed = links.join(components.withColumnRenamed("node", end), end, "left")
+        links = placed.withColumn(end, F.coalesce("root", end)).drop("root")
+    merges = connected_components(links)
+    moved = components.join(merges.selectExpr("node AS root", "root AS lowest"), "root", "left")
+    return moved.select("node", F.coalesce("lowest", "root").alias("root")).unionByName(merges)
+
+
 def _downward(links: DataFrame) -> DataFrame:
     """Each link once, from its larger node to its smaller."""
     ordered = links.where("node <> other").select(

@@ -26,7 +26,7 @@ from wardlens.llm.arrays import (
     spanning_links,
     text_chunks,
 )
-from wardlens.llm.components import connected_components
+from wardlens.llm.components import connected_components, merged_components
 from wardlens.llm.frames import grouped_by, kept_rows, stored, texts_of, with_totals
 
 # A tile's cost grows with the square of its rows, so even a short text counts this many bytes.
@@ -76,8 +76,7 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
 
     sized = members.join(candidates.groupBy("node").agg(F.sum("bytes").alias("bytes")), "node")
     classes = connected_components(links(_leader_tiles(sized, similarity)))
-    further = links(_stranger_tiles(sized, classes, similarity))
-    classes = connected_components(further.union(classes))
+    classes = merged_components(classes, links(_stranger_tiles(sized, classes, similarity)))
 
     first_ids = signed.groupBy("text_sha256").agg(F.min("doc_id").alias("node"))
     return (
