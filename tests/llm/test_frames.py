@@ -1,9 +1,13 @@
-"""The size of the batches in which texts reach Python."""
+"""How texts and models reach the Python workers."""
+
+import subprocess
+import sys
 
 import pyarrow as pa
 
 from tests.support import tuples
-from wardlens.llm.frames import limit_arrow_batches
+from wardlens.llm.frames import broadcast_model, limit_arrow_batches
+from wardlens.llm.language import LanguageModel
 
 
 def batch_sizes(session):
@@ -26,3 +30,9 @@ def test_a_session_keeps_its_own_batch_size(spark):
     session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64MB")
     limit_arrow_batches(session)
     assert batch_sizes(session) == [12_000_000]
+
+
+def test_a_broadcast_model_loads_where_this_package_is_missing(spark):
+    shared = broadcast_model(spark, LanguageModel({}, order=3))
+    load = "import pickle, sys; print(pickle.load(open(sys.argv[1], 'rb')).order)"
+    assert subprocess.check_output([sys.executable, "-I", "-c", load, shared._path]) == b"3\n"

@@ -1,8 +1,10 @@
 """DataFrame steps that the corpus operators share."""
 
+import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,21 @@ def limit_arrow_batches(spark: SparkSession, max_bytes: int = 4_000_000) -> None
         spark.conf.set(_ARROW_BATCH_BYTES, max_bytes)
 
 
+class _WithCode:
+    """Unpickles as `value`. A plain pickle, which broadcasts use, would only name its classes."""
+
+    def __init__(self, value: object) -> None:
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Share a model of bounded size with executors, which need not have this package."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` evaluated once, even where `body` uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import flat_bytes, run_starts
-from wardlens.llm.frames import let, limit_arrow_batches, text_or_empty, texts_of
+from wardlens.llm.frames import broadcast_model, let, limit_arrow_batches, text_or_empty, texts_of
 from wardlens.runtime import broadcast_if_small
 
 UNDETERMINED = "und"
@@ -165,7 +165,7 @@ def keep_identified(
 
 def _verdict(docs: DataFrame, model: LanguageModel) -> Column:
     limit_arrow_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(docs.sparkSession, model)
 
     def judge(texts: pa.Array) -> pa.Array:
         return _judge(texts, shared.value)

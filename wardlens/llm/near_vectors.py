@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import key_groups, regrouped, spanning_links
 from wardlens.llm.components import connected_components
-from wardlens.llm.frames import grouped_by, stored, with_totals
+from wardlens.llm.frames import broadcast_model, grouped_by, stored, with_totals
 from wardlens.llm.multi_index import MultiIndex, unit_vectors
 
 _LINKABLE = """coalesce(label IS NOT NULL AND exists(embedding, it -> it <> 0)
@@ -121,7 +121,7 @@ def _visits(nodes: DataFrame, search: Search) -> DataFrame:
     commonest = max(matrices, key=len, default=np.ones((1, 1)))
     codewords = math.ceil(math.sqrt((1 + nodes.count()) / search.cell_rows))
     index = MultiIndex.fit(commonest, codewords, search.threshold, search.recall, search.seed)
-    traverse = partial(_traverse, index=nodes.sparkSession.sparkContext.broadcast(index))
+    traverse = partial(_traverse, index=broadcast_model(nodes.sparkSession, index))
     routes = nodes.select("node", "space", "embedding").mapInArrow(
         traverse, "node bigint, space bigint, cells array<bigint>"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import flat_bytes, text_chunks
-from wardlens.llm.frames import texts_of
+from wardlens.llm.frames import broadcast_model, texts_of
 from wardlens.llm.pii_examples import annotated_examples
 from wardlens.llm.skip_chain import SkipChainCrf, Span
 
@@ -68,7 +68,7 @@ def find_personal_data(docs: DataFrame, tagger: SkipChainCrf, confidence: float
     length is one graph. Null ids and repeated rows pass through, other columns are ignored and an
     empty table stays empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+    shared = broadcast_model(docs.sparkSession, tagger)
     return texts_of(docs).mapInArrow(
         partial(_find, tagger=shared, confidence=confidence),
         "doc_id bigint, spans array<struct<kind: string, start: bigint, end: bigint>>",
