@@ -40,6 +40,12 @@ def test_equal_ranks_merge_from_the_left_and_a_whole_word_needs_no_merges(spark)
     assert bpe.encode(documents(spark, []), vocabulary).isEmpty()
 
 
+def test_an_empty_lexicon_changes_no_ids(spark):
+    vocabulary = bpe.Vocabulary({bytes([byte]): byte for byte in range(256)} | {b"aa": 256})
+    encoded = bpe.encode(documents(spark, enumerate(["aaa", None])), vocabulary, lexicon_words=0)
+    assert tuples(encoded) == [(0, [256, 97]), (1, [])]
+
+
 def test_a_vocabulary_needs_every_byte():
     with pytest.raises(ValueError, match="256 single bytes"):
         bpe.Vocabulary({b"a": 0})

@@ -3,14 +3,21 @@
 from collections.abc import Iterable, Iterator
 from itertools import groupby, islice, pairwise
 from operator import itemgetter
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 
 
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a path as Hadoop spells it: unescaped, and with `s3a` for S3."""
+    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts end to end, and the offsets that bound each text in them."""
     if len(texts) == 0:

@@ -2,8 +2,8 @@
 
 Texts are split into words and packed into blocks that list each distinct word once. Spark folds the
 ranked merges over the bytes of those words and then spells out every text from them. Words that
-many blocks share are folded only once, into a lexicon of bounded size. No text is shuffled, so
-frequent words and copied texts make no hot keys.
+many blocks share are folded only once, into a lexicon of bounded size that tasks read from shared
+storage. No text is shuffled, so frequent words and copied texts make no hot keys.
 """
 
 import base64
@@ -17,13 +17,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.arrays import flat_bytes, lists, text_chunks
+from wardlens.llm.arrays import flat_bytes, lists, locate, text_chunks
 from wardlens.llm.frames import let, limit_arrow_batches, shuffle_partitions, texts_of
+from wardlens.sources.files import qualified_path, scratch_folder, write_parquet
 
 # The split pattern that the public 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,6 +42,9 @@ _OFFSETS = 1 << 11
 _NO_MERGE = (1 << 20) - 1
 _BUCKETS = 1 << 15
 
+# Every task reads the whole lexicon, so it is kept to a few files.
+_LEXICON_FILES = 32
+
 _BLOCK_SCHEMA = (
     "words array<binary>, known_ids array<array<int>>,"
     " docs array<struct<doc_id: bigint, words: array<int>>>"
@@ -96,7 +101,7 @@ def encode(
     pack = partial(
         _word_blocks,
         ranks=ranks,
-        lexicon=share(_lexicon(common, vocabulary)),
+        lexicon_uri=_write_lexicon(common, vocabulary),
         block_bytes=block_bytes,
     )
     blocks = texts.mapInArrow(pack, _BLOCK_SCHEMA)
@@ -123,9 +128,9 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     return F.array_join(spelled, "").cast("binary")
 
 
-def _lexicon(words: DataFrame, vocabulary: Vocabulary) -> pa.Table:
-    """A bounded table of words with their `ids`. A row per task lets it build the rank map once."""
-    parts = shuffle_partitions(words)
+def _write_lexicon(words: DataFrame, vocabulary: Vocabulary) -> str:
+    """Store the words with their `ids`, and tell where. A row per task builds the rank map once."""
+    spark, parts = words.sparkSession, min(shuffle_partitions(words), _LEXICON_FILES)
     part = F.pmod(F.hash("word"), F.lit(parts))
     dealt = words.withColumn("part", part).repartitionById(parts, "part")
     ids = let(
@@ -133,9 +138,14 @@ def _lexicon(words: DataFrame, vocabulary: Vocabulary) -> pa.Table:
         lambda rank_map: F.transform("word", lambda word: _word_ids(word, rank_map)),
     )
     folded = dealt.groupBy("part").agg(F.collect_list("word").alias("word"))
-    return (
-        folded.select(F.inline(F.arrays_zip("word", ids.alias("ids")))).toArrow().combine_chunks()
-    )
+    path = f"{scratch_folder(spark, 'lexicon')}/words"
+    write_parquet(folded.select(F.inline(F.arrays_zip("word", ids.alias("ids")))), path)
+    return qualified_path(spark, path)
+
+
+def _read_lexicon(uri: str) -> pa.Table:
+    files, path = locate(uri)
+    return pq.read_table(path, filesystem=files, use_threads=False).combine_chunks()
 
 
 def _literal(value: list, schema: str) -> Column:
@@ -222,16 +232,17 @@ def _block_words(
 
 
 def _word_blocks(
-    batches: Iterable[pa.RecordBatch], ranks: Broadcast, lexicon: Broadcast, block_bytes: int
+    batches: Iterable[pa.RecordBatch], ranks: Broadcast, lexicon_uri: str, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """One row per block: its distinct words, their known ids, and texts as positions among them."""
+    lexicon = _read_lexicon(lexicon_uri)
     for block in _blocks(batches, block_bytes):
         phrases, first_phrases = _phrases(block["text"])
         words, spellings = _split(phrases.dictionary, ranks)
         spelled = spellings.take(phrases.indices)
         positions = lists(spelled.offsets.to_numpy()[first_phrases], spelled.values)
         docs = pa.StructArray.from_arrays([block["doc_id"], positions], ["doc_id", "words"])
-        columns = {"words": words, "known_ids": _known_ids(words, lexicon.value), "docs": docs}
+        columns = {"words": words, "known_ids": _known_ids(words, lexicon), "docs": docs}
         yield pa.record_batch({name: lists([0, len(all_)], all_) for name, all_ in columns.items()})
 
 

@@ -15,15 +15,13 @@ from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.arrays import text_chunks
+from wardlens.llm.arrays import locate, text_chunks
 from wardlens.llm.frames import (
     kept_rows,
     limit_arrow_batches,
@@ -169,7 +167,7 @@ class _Bucket:
     def save(self, folder: str) -> None:
         if self.chains:
             self.path = f"{folder}/{uuid.uuid4().hex}.parquet"
-            files, path = _locate(self.path)
+            files, path = locate(self.path)
             files.create_dir(path.rpartition("/")[0])
             table = pa.Table.from_pylist(self.drain(), _ENTRY)
             pq.write_table(table, path, filesystem=files, compression="zstd", use_dictionary=False)
@@ -255,13 +253,8 @@ def _run_owners(
         yield pa.RecordBatch.from_pylist(buckets, schema)
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a path as Hadoop spells it: unescaped, and with `s3a` for S3."""
-    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
 def _read_bucket(uri: str, columns: list[str] | None = None) -> pa.Table:
-    files, path = _locate(uri)
+    files, path = locate(uri)
     with pq.ParquetFile(path, filesystem=files) as bucket:
         return bucket.read(columns, use_threads=False)
 
