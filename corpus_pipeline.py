@@ -8,7 +8,7 @@ its input unchanged, extra columns included, and an empty table passes through a
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.llm import queries
-from wardlens.llm.frames import transient_shuffles
+from wardlens.llm.frames import in_small_batches, lean_actions
 from wardlens.llm.hash_index import drop_exact_copies
 from wardlens.llm.language import keep_identified
 from wardlens.llm.mixing import mix_sources
@@ -17,28 +17,43 @@ from wardlens.sources.files import scratch_folder, write_parquet
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or fit no language that the labels teach."""
-    return keep_identified(docs, queries.language_model(docs))
+    """Drop texts that are null, have no letter, or fit no language that the labels teach.
+
+    A text of any length is judged whole, and repeated rows stay or go together.
+    """
+    return in_small_batches(keep_identified(docs, queries.language_model(docs)), "identified")
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, that with the largest id. Null equals the empty text."""
+    """Keep one row of each text, that with the largest id, and of a repeated row one.
+
+    Null equals the empty text, and a text of any length is compared whole.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, and of a repeated row one."""
+    """Keep the smallest id of each group of near copies, and of a repeated row one.
+
+    Null equals the empty text, and a text of any length is compared whole.
+    """
     return drop_near_copies(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row up to twice, under its own id, so that the sources near their targets."""
+    """Take each row up to twice, under its own id, so that the sources near their targets.
+
+    A null text has no words, a text of any length is taken whole, and repeated rows go together.
+    """
     return mix_sources(docs, queries.RECIPE)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row its token ids, none for a null text, and a digest of what they decode to."""
-    return queries.tokenized(docs)
+    """Give each row its token ids, none for a null text, and a digest of what they decode to.
+
+    A text of any length is encoded whole, and a repeated row comes out as often as it went in.
+    """
+    return in_small_batches(queries.tokenized(docs), "tokens")
 
 
 STAGES = [
@@ -58,6 +73,6 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     folder = output_dir or scratch_folder(spark, "corpus")
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with transient_shuffles(spark):
+        with lean_actions(spark):
             docs = write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs

@@ -6,7 +6,7 @@ import sys
 import pyarrow as pa
 
 from tests.support import tuples
-from wardlens.llm.frames import broadcast_model, limit_arrow_batches
+from wardlens.llm.frames import broadcast_model, in_small_batches
 from wardlens.llm.language import LanguageModel
 
 
@@ -16,19 +16,20 @@ def batch_sizes(session):
             yield pa.record_batch({"bytes": [sum(map(len, batch["text"].to_pylist()))]})
 
     texts = session.range(0, 120, 1, 1).selectExpr("repeat(string(id % 10), 100000) AS text")
-    return [size for (size,) in tuples(texts.mapInArrow(measure, "bytes bigint"))]
+    sizes = in_small_batches(texts.mapInArrow(measure, "bytes bigint"), "sizes")
+    return [size for (size,) in tuples(sizes)]
 
 
-def test_all_text_arrives_in_small_batches(spark):
+def test_all_text_arrives_in_small_batches_and_no_setting_stays_changed(spark):
     session = spark.newSession()
-    limit_arrow_batches(session)
+    settings = session.conf.getAll
     assert batch_sizes(session) == [4_000_000] * 3
+    assert session.conf.getAll == settings
 
 
 def test_a_session_keeps_its_own_batch_size(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64MB")
-    limit_arrow_batches(session)
     assert batch_sizes(session) == [12_000_000]
 
 

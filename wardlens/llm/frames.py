@@ -24,17 +24,6 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
 
 
-def limit_arrow_batches(spark: SparkSession, max_bytes: int = 4_000_000) -> None:
-    """Have the session send texts to Python in small batches, unless it was given a size itself.
-
-    A task holds several copies of a batch outside the JVM's heap, and Spark's default allows 64 MB
-    for each. A longer text still arrives whole. The setting stays, as Spark reads it only when a
-    result is computed; no result depends on it.
-    """
-    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, max_bytes)
-
-
 class _WithCode:
     """Unpickles as `value`. A plain pickle, which broadcasts use, would only name its classes."""
 
@@ -78,22 +67,38 @@ def with_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner"
 
 
 @contextmanager
-def transient_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each action in the block as soon as it has ended."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+def lean_actions(spark: SparkSession) -> Iterator[None]:
+    """Keep down the disk and memory that the actions in the block take, and then restore both.
+
+    Spark frees the shuffle files of each action as soon as it has ended. Texts go to Python in
+    batches of 4 MB rather than 64, unless the session names a size itself, because a task holds
+    several copies of a batch outside the heap. A longer text still arrives whole.
+    """
+    before = {key: spark.conf.get(key, None) for key in (_SHUFFLE_CLEANUP, _ARROW_BATCH_BYTES)}
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    spark.conf.set(_ARROW_BATCH_BYTES, before[_ARROW_BATCH_BYTES] or 4_000_000)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def stored(table: DataFrame, name: str) -> DataFrame:
     """Write a step's result to shared storage, and free the shuffle files that led up to it."""
-    with transient_shuffles(table.sparkSession):
+    with lean_actions(table.sparkSession):
         return write_scratch(table, name)
 
 
+def in_small_batches(table: DataFrame, name: str) -> DataFrame:
+    """The table itself if the session bounds its Arrow batches, and else `stored` right away."""
+    bounded = table.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is not None
+    return table if bounded else stored(table, name)
+
+
 def kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of `docs` that `decisions` (`doc_id`, `text_sha256`, `kept`) keeps, all columns.
 

@@ -22,13 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import locate, text_chunks
-from wardlens.llm.frames import (
-    kept_rows,
-    limit_arrow_batches,
-    shuffle_partitions,
-    texts_of,
-    transient_shuffles,
-)
+from wardlens.llm.frames import kept_rows, lean_actions, shuffle_partitions, texts_of
 from wardlens.sources.files import qualified_path, scratch_folder, write_parquet
 
 DIRECTORY_SCHEMA = "owner int, depth int, prefix bigint, path string"
@@ -79,7 +73,6 @@ class HashIndex:
     def add(self, docs: DataFrame) -> "HashIndex":
         """The next generation, which also counts `docs`. It shares the buckets that they miss."""
         spark, bits = docs.sparkSession, self.layout.owner_bits
-        limit_arrow_batches(spark)
         keyed = texts_of(docs).select(self.layout.key(), F.col("text").cast("binary"), "doc_id")
         arrivals = keyed.mapInArrow(
             _combine_copies, "key bigint, text binary, keep_id bigint, group_size bigint"
@@ -92,7 +85,7 @@ class HashIndex:
             partial(_run_owners, layout=self.layout, folder=f"{generation}/buckets"),
             DIRECTORY_SCHEMA,
         )
-        with transient_shuffles(spark):
+        with lean_actions(spark):
             write_parquet(directory, f"{generation}/directory")
         return replace(self, directory=f"{generation}/directory")
 
@@ -117,8 +110,9 @@ def exact_copies(docs: DataFrame, layout: Layout | None = None) -> DataFrame:
     """`doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256` for every row of `docs`.
 
     Texts are equal when all their bytes are, and of equal texts the largest id stays. A null text
-    equals the empty one. A null id loses to any other. Repeated rows count towards the group and
-    get the same answer. Other columns are ignored and an empty table stays empty.
+    equals the empty one, and a text of any length is compared whole. A null id loses to any other.
+    Repeated rows count towards the group and get the same answer. Other columns are ignored and an
+    empty table stays empty.
     """
     folder = scratch_folder(docs.sparkSession, "hash-index")
     found = HashIndex(folder, layout or Layout.fitting(docs)).add(docs).look_up(docs)

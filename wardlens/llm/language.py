@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import flat_bytes, run_starts
-from wardlens.llm.frames import broadcast_model, let, limit_arrow_batches, text_or_empty, texts_of
+from wardlens.llm.frames import broadcast_model, let, text_or_empty, texts_of
 from wardlens.runtime import broadcast_if_small
 
 UNDETERMINED = "und"
@@ -113,7 +113,6 @@ def fit(
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {_MAX_ORDER}")
-    limit_arrow_batches(labelled.sparkSession)
     rows = labelled.select("doc_id", F.col("lang").cast("string"), text_or_empty().alias("text"))
     rows = rows.where("lang IS NOT NULL")
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.col("count"))
@@ -164,7 +163,6 @@ def keep_identified(
 
 
 def _verdict(docs: DataFrame, model: LanguageModel) -> Column:
-    limit_arrow_batches(docs.sparkSession)
     shared = broadcast_model(docs.sparkSession, model)
 
     def judge(texts: pa.Array) -> pa.Array:

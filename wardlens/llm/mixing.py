@@ -46,9 +46,10 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """`doc_id`, `source`, `size` in words, `source_size`, `target` and `copies` for every row.
 
     A source misses its target by at most half a document. If all sources are capped, the rest of
-    the budget stays unspent. A null or empty text has size 0, and a source of size 0 is not taken.
-    The null source is a source like any other. Rows with the same id, null included, and the same
-    text are drawn together. Other columns are ignored and an empty table stays empty.
+    the budget stays unspent. A null or empty text has size 0, a text of any length is counted and
+    taken whole, and a source of size 0 is not taken. The null source is a source like any other.
+    Rows with the same id, null included, and the same text are drawn together. Other columns are
+    ignored and an empty table stays empty.
     """
     sizes = _sizes(docs, recipe.seed)
     planned = _with_source(sizes, _quotas(sizes, recipe))
