@@ -48,8 +48,10 @@ def regrouped(batches: Iterator[pa.RecordBatch], count: int = 256) -> Iterator[p
         yield pa.concat_batches(some)
 
 
-def key_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
-    """One batch per value of the integer `keys`, from rows that are sorted by them."""
+def key_streams(
+    batches: Iterable[pa.RecordBatch], *keys: str
+) -> Iterator[Iterator[pa.RecordBatch]]:
+    """The batches of each value of the integer `keys` in turn, from rows sorted by them."""
 
     def parts():
         for batch in batches:
@@ -58,7 +60,34 @@ def key_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.Rec
                 yield tuple(column[start] for column in columns), batch.slice(start, stop - start)
 
     for _, group in groupby(parts(), itemgetter(0)):
-        yield pa.concat_batches([part for _, part in group])
+        yield map(itemgetter(1), group)
+
+
+def key_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
+    """One batch per value of the integer `keys`, from rows that are sorted by them."""
+    return (pa.concat_batches(list(parts)) for parts in key_streams(batches, *keys))
+
+
+def marked_runs(marked: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and stops of the runs of marked bytes, none crossing the end of a text."""
+    joined = np.zeros(len(marked) + 1, bool)
+    joined[1:-1] = marked[1:] & marked[:-1]
+    joined[bounds] = False
+    return np.flatnonzero(marked > joined[:-1]), np.flatnonzero(marked > joined[1:]) + 1
+
+
+def owners_of(starts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The number of the text that each of the ascending offsets lies in."""
+    return np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(starts, bounds)))
+
+
+def slices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.LargeBinaryArray:
+    """Each `data[start:stop]`, for ranges that ascend and do not overlap."""
+    cuts = np.zeros(2 * len(starts) + 1, np.int64)
+    cuts[1::2], cuts[2::2] = starts, stops
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    with_gaps = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return with_gaps.take(np.arange(1, len(cuts), 2))
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
