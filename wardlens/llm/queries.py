@@ -6,13 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm import bpe, credentials, language, personal_data
+from wardlens.llm import bpe, credentials, language, personal_data, quality_rules
+from wardlens.llm.frames import in_small_batches, stored
+from wardlens.llm.hard_negatives import hard_negatives, summarise
 from wardlens.llm.hash_index import exact_copies
 from wardlens.llm.line_blocks import extract_main_text
 from wardlens.llm.mixing import Recipe, plan_mix
 from wardlens.llm.near_copies import near_copies
 from wardlens.llm.near_vectors import near_vectors
 from wardlens.llm.repeats import remove_repeats
+from wardlens.llm.resampling import fit_importance, resample
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 RECIPE = Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
@@ -47,9 +50,15 @@ def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     )
 
 
+def training_triples(embeddings: DataFrame, every: int = 50) -> DataFrame:
+    """Positives and hard negatives, among all rows, for the ids that are divisible by `every`."""
+    return hard_negatives(summarise(embeddings), F.col("vec_id") % every == 0)
+
+
 def byte_bpe(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again."""
-    return tokenized(read_table(spark, sf_dir, "documents")).drop("token_ids")
+    digests = tokenized(read_table(spark, sf_dir, "documents")).drop("token_ids")
+    return in_small_batches(digests, "token-digests")
 
 
 def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,7 +104,7 @@ def personal_data_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict the language of every document, having learnt from four fifths of the labels."""
     docs = read_table(spark, sf_dir, "documents")
-    return language.identify(docs, language_model(docs)).select(
+    return in_small_batches(language.identify(docs, language_model(docs)), "languages").select(
         "doc_id",
         held_out().eqNullSafe(True).alias("held_out"),
         "lang_pred",
@@ -116,6 +125,30 @@ def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exact_copies(read_table(spark, sf_dir, "documents"))
 
 
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Judge every document by base rules, and by cutoffs that its language's labels certify."""
+    measured = stored(quality_rules.measure(read_table(spark, sf_dir, "documents")), "measures")
+    cutoffs = quality_rules.calibrate(measured, read_table(spark, sf_dir, "labels"))
+    return quality_rules.judge(measured, cutoffs).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+    )
+
+
+def importance_resampling(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, favouring those whose words resemble the benchmark's."""
+    docs = read_table(spark, sf_dir, "documents")
+    importance = fit_importance(docs, read_table(spark, sf_dir, "benchmark"))
+    return resample(docs, importance).drop("n_words")
+
+
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     """Counts and a digest of the spans of the base kinds, and all spans as `kind:start:end`."""
 
