@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A task holds several copies of a batch for Python outside the heap; the default is 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
     # Keeps streaming state off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
