@@ -6,8 +6,9 @@ import sys
 import pyarrow as pa
 
 from tests.support import tuples
-from wardlens.llm.frames import broadcast_model, in_small_batches
+from wardlens.llm.frames import broadcast_model, in_small_batches, stored, tidy
 from wardlens.llm.language import LanguageModel
+from wardlens.sources.files import exists
 
 
 def batch_sizes(session):
@@ -22,6 +23,7 @@ def batch_sizes(session):
 
 def test_all_text_arrives_in_small_batches_and_no_setting_stays_changed(spark):
     session = spark.newSession()
+    session.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
     settings = session.conf.getAll
     assert batch_sizes(session) == [4_000_000] * 3
     assert session.conf.getAll == settings
@@ -33,6 +35,20 @@ def test_a_session_keeps_its_own_batch_size(spark):
     assert batch_sizes(session) == [12_000_000]
 
 
+def test_a_tidy_operator_leaves_only_its_input_and_its_result(spark):
+    steps = []
+
+    @tidy
+    def doubled(table):
+        step = stored(table.selectExpr("2 * id AS id"), "step")
+        steps.extend(step.inputFiles())
+        return step
+
+    given = stored(spark.range(3), "given")
+    assert tuples(doubled(given)) == [(0,), (2,), (4,)] and given.count() == 3
+    assert steps and not any(exists(spark, path) for path in steps)
+
+
 def test_a_broadcast_model_loads_where_this_package_is_missing(spark):
     shared = broadcast_model(spark, LanguageModel({}, order=3))
     load = "import pickle, sys; print(pickle.load(open(sys.argv[1], 'rb')).order)"

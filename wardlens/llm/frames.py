@@ -1,18 +1,23 @@
 """DataFrame steps that the corpus operators share."""
 
 import pickle
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlens.sources.files import write_scratch
+from wardlens.sources.files import OwnFolders, scratch_folder, write_parquet
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_WORKBENCH: ContextVar[str | None] = ContextVar("workbench", default=None)
+
 
 def text_or_empty() -> Column:
     """The `text` column, with null read as the empty text."""
@@ -87,10 +92,35 @@ def lean_actions(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def working_folder(spark: SparkSession, name: str) -> str:
+    """A new shared path, which lasts as long as the `tidy` call around it, or Spark."""
+    bench = _WORKBENCH.get()
+    return f"{bench}/{name}-{uuid.uuid4().hex}" if bench else scratch_folder(spark, name)
+
+
 def stored(table: DataFrame, name: str) -> DataFrame:
-    """Write a step's result to shared storage, and free the shuffle files that led up to it."""
+    """Write a step's result to a `working_folder`, and free the shuffle files that led up to it."""
     with lean_actions(table.sparkSession):
-        return write_scratch(table, name)
+        return write_parquet(table, f"{working_folder(table.sparkSession, name)}/rows")
+
+
+def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have an operator store its result, and then remove all that it stored on the way there."""
+
+    @wraps(operator)
+    def run(table: DataFrame, *args, **kwargs) -> DataFrame:
+        spark, own = table.sparkSession, OwnFolders()
+        folder = working_folder(spark, operator.__name__.strip("_"))
+        own.claim(spark, f"{folder}/steps")
+        outer = _WORKBENCH.set(f"{folder}/steps")
+        try:
+            with lean_actions(spark):
+                return write_parquet(operator(table, *args, **kwargs), f"{folder}/rows")
+        finally:
+            _WORKBENCH.reset(outer)
+            own.remove(spark, f"{folder}/steps")
+
+    return run
 
 
 def in_small_batches(table: DataFrame, name: str) -> DataFrame:

@@ -22,8 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import locate, text_chunks
-from wardlens.llm.frames import kept_rows, lean_actions, shuffle_partitions, texts_of
-from wardlens.sources.files import qualified_path, scratch_folder, write_parquet
+from wardlens.llm.frames import (
+    kept_rows,
+    lean_actions,
+    shuffle_partitions,
+    texts_of,
+    tidy,
+    working_folder,
+)
+from wardlens.sources.files import qualified_path, write_parquet
 
 DIRECTORY_SCHEMA = "owner int, depth int, prefix bigint, path string"
 _ENTRY = pa.schema(
@@ -106,6 +113,7 @@ class HashIndex:
         return docs.sparkSession.read.schema(DIRECTORY_SCHEMA).parquet(*paths)
 
 
+@tidy
 def exact_copies(docs: DataFrame, layout: Layout | None = None) -> DataFrame:
     """`doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256` for every row of `docs`.
 
@@ -114,7 +122,7 @@ def exact_copies(docs: DataFrame, layout: Layout | None = None) -> DataFrame:
     Repeated rows count towards the group and get the same answer. Other columns are ignored and an
     empty table stays empty.
     """
-    folder = scratch_folder(docs.sparkSession, "hash-index")
+    folder = working_folder(docs.sparkSession, "hash-index")
     found = HashIndex(folder, layout or Layout.fitting(docs)).add(docs).look_up(docs)
     return found.selectExpr(
         "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256"
