@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import pyarrow as pa
 import pytest
@@ -15,13 +16,18 @@ LETTERS = {"aa": "abcde", "oo": "opqré", "zz": "abcde"}
 TRAINING = [(n, prose(60, n, letters), name) for name, letters in LETTERS.items() for n in range(8)]
 
 
-def plain_code_length(training, text, order):
+@cache
+def plain_counts(training, order):
     seen = defaultdict(Counter)
     for sample in training:
         for at, byte in enumerate(sample):
             for depth in range(min(order, at) + 1):
                 seen[sample[at - depth : at]][byte] += 1
-    bits = 0.0
+    return seen
+
+
+def plain_code_length(training, text, order):
+    seen, bits = plain_counts(tuple(training), order), 0.0
     for at, byte in enumerate(text):
         excluded = set()
         for depth in range(min(order, at), -1, -1):
@@ -72,6 +78,41 @@ def test_the_filter_drops_what_fits_no_language(spark, model):
     assert tuples(language.keep_identified(docs, untaught), "doc_id") == [(0,), (1,)]
 
 
+def test_a_rare_language_keeps_every_gram_among_thirty_large_ones(spark):
+    large = [(n, prose(300, n), f"large {n % 30}") for n in range(600)]
+    rare = prose(12, 0, "αβγδε")
+    model = language.fit(documents(spark, [*large, (600, rare, "rare")]))
+    text = prose(9, 1, "αβγδε")
+    assert len(model.trees) == 31
+    assert model.code_lengths(pa.array([text]))[0, -1] == pytest.approx(
+        plain_code_length([rare.encode()], text.encode(), 4)
+    )
+    found = language.identify(documents(spark, [(1, text)]), model)
+    assert tuples(found, "lang_pred") == [("rare",)]
+
+
+def test_a_model_works_from_a_store_that_only_spark_reaches(spark, tmp_path):
+    mounts = spark._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.models.link./shared", tmp_path.as_uri())
+    language.fit(documents(spark, TRAINING), order=2, path="viewfs://models/shared/trees")
+    model = language.load(spark, "viewfs://models/shared/trees")
+    found = language.identify(documents(spark, [(1, prose(9, 0, "opqré"))]), model)
+    assert model.order == 2 and tuples(found, "lang_pred") == [("oo",)]
+
+
+def test_query_predicts_what_a_plain_coder_does(spark, small_dir):
+    rows, training = input_rows(small_dir, "documents"), defaultdict(list)
+    for row in rows:
+        if zlib.crc32(str(row["doc_id"]).encode()) % 5:
+            training[row["lang"]].append(row["text"].encode())
+    found = by_key(queries.language_id(spark, small_dir), "doc_id")
+    for row in rows:
+        text, verdict = row["text"].encode(), found[row["doc_id"]]
+        bits, name = min((plain_code_length(own, text, 4), name) for name, own in training.items())
+        assert verdict["lang_pred"] == name
+        assert verdict["bits_per_byte"] == pytest.approx(bits / len(text))
+
+
 def test_query_is_accurate_on_held_out_documents(spark, medium_dir):
     found, rows = by_key(queries.language_id(spark, medium_dir), "doc_id"), input_rows(
         medium_dir, "documents"

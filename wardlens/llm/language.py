@@ -3,31 +3,38 @@
 Each language has a tree of byte contexts up to a maximum order. A byte is coded in the longest
 context that has seen it, after an escape from each longer one. The statistics stay frozen while a
 text is coded, and the language that codes it in the fewest bits wins.
+
+Each tree is built by a task and stored as a file. Tasks that score texts hold one tree at a time,
+so neither they nor the driver need more memory for more languages.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import cycle
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import flat_bytes, run_starts
-from wardlens.llm.frames import broadcast_model, let, text_or_empty, texts_of
+from wardlens.llm.frames import lean_actions, let, text_or_empty, texts_of
+from wardlens.llm.side_files import read_shared, share_files
 from wardlens.runtime import broadcast_if_small
+from wardlens.sources.files import scratch_folder
 
 UNDETERMINED = "und"
 
 _VERDICT = "lang_pred string, score double, bits_per_byte double"
+_TREES = "lang string, order int, levels array<binary>"
 _CHUNK_BYTES = 2 << 20
 _MAX_ORDER = 6
 
 
-@dataclass(frozen=True)
-class _Level:
+class _Level(NamedTuple):
     """The nodes at one depth of a context tree, as sorted keys with their cost in bits.
 
     A key is a 1 bit followed by the bytes of a context, and for `grams` by the byte it predicts.
@@ -39,18 +46,34 @@ class _Level:
     escape_bits: np.ndarray
 
 
+@dataclass(frozen=True)
 class ContextTree:
     """The frozen statistics of one language."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int) -> None:
+    levels: list[_Level]
+
+    @classmethod
+    def grow(cls, grams: np.ndarray, counts: np.ndarray, order: int) -> "ContextTree":
         """Build the tree from how often each byte followed its longest context."""
-        self.levels: list[_Level] = []
+        tree = cls([])
         for depth in range(order + 1):
             deep_enough = grams >= 1 << 8 * (depth + 1)
             keys, inverse = np.unique(_suffix(grams[deep_enough], depth), return_inverse=True)
             if len(keys) == 0:
                 break
-            self.levels.append(self._level(keys, np.bincount(inverse, counts[deep_enough])))
+            tree.levels.append(tree._level(keys, np.bincount(inverse, counts[deep_enough])))
+        return tree
+
+    @classmethod
+    def unpack(cls, packed: pa.BinaryArray) -> "ContextTree":
+        """The tree that `pack` gave these byte strings for."""
+        kinds = cycle((np.int64, np.float64))
+        arrays = [np.frombuffer(it.as_buffer(), kind) for it, kind in zip(packed, kinds)]
+        width = len(_Level._fields)
+        return cls([_Level(*arrays[at : at + width]) for at in range(0, len(arrays), width)])
+
+    def pack(self) -> list[bytes]:
+        return [array.tobytes() for level in self.levels for array in level]
 
     def _level(self, grams: np.ndarray, counts: np.ndarray) -> _Level:
         starts = run_starts(grams >> 8)
@@ -80,9 +103,9 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree per language, in alphabetical order."""
+    """The shared file of each language's context tree, in alphabetical order."""
 
-    trees: dict[str, ContextTree]
+    trees: dict[str, str]
     order: int
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
@@ -97,19 +120,21 @@ class LanguageModel:
             ascending, costs = np.argsort(distinct), np.empty(len(distinct))
             within = np.clip(bounds - start, 0, len(grams))
             present = np.flatnonzero(np.diff(within))
-            for column, tree in enumerate(self.trees.values()):
+            for column, file in enumerate(self.trees.values()):
+                tree = ContextTree.unpack(read_shared(file)["levels"][0].values)
                 costs[ascending] = tree.code_lengths(distinct[ascending])
                 bits[present, column] += np.add.reduceat(costs[indices], within[present])
         return bits
 
 
 def fit(
-    labelled: DataFrame, order: int = 4, rows_per_language: int = 2000, max_grams: int = 2_000_000
+    labelled: DataFrame, order: int = 4, rows_per_language: int = 2000, path: str | None = None
 ) -> LanguageModel:
     """Learn from the whole `text` of a sample of the rows whose `lang` is not null.
 
-    The sample holds about `rows_per_language` rows of each language and does not depend on the
-    partitioning. The model keeps the `max_grams` most frequent grams, which bounds its size.
+    The sample holds about `rows_per_language` rows of each language, or all that it has, and does
+    not depend on the partitioning. Every gram of the sample is kept. The trees go to the new folder
+    `path`, for `load`, or else last until Spark stops.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {_MAX_ORDER}")
@@ -123,12 +148,22 @@ def fit(
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
     )
-    table = counts.orderBy(F.desc("count"), "lang", "gram").limit(max_grams).toArrow()
-    trees = {}
-    for language in sorted(table["lang"].unique().to_pylist()):
-        own = table.filter(pc.equal(table["lang"], language))
-        trees[language] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
-    return LanguageModel(trees, order)
+    seen = F.collect_list(F.struct("gram", "count")).alias("seen")
+    trees = counts.groupBy("lang").agg(seen).mapInArrow(partial(_grow_trees, order=order), _TREES)
+    spark = labelled.sparkSession
+    path = path or f"{scratch_folder(spark, 'languages')}/trees"
+    with lean_actions(spark):
+        trees.write.options(maxRecordsPerFile=1, compression="none").parquet(path)
+    return load(spark, path)
+
+
+def load(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that `fit` stored at `path`. Only the names of its languages and files are read."""
+    listed = spark.read.schema(_TREES).parquet(path).select("lang", "order", "_metadata.file_path")
+    rows = sorted(listed.collect())
+    files = share_files(spark, (row.file_path for row in rows))
+    trees = {row.lang: file for row, file in zip(rows, files)}
+    return LanguageModel(trees, max((row.order for row in rows), default=0))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -138,7 +173,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     is any text under a model without languages. A tie goes to the first language. Null ids and
     repeated rows pass through, other columns are ignored and an empty table stays empty.
     """
-    judged = texts_of(docs).select("doc_id", _verdict(docs, model).alias("verdict"))
+    judged = texts_of(docs).select("doc_id", _verdict(model).alias("verdict"))
     return judged.select("doc_id", "verdict.*")
 
 
@@ -154,7 +189,7 @@ def keep_identified(
         return docs.where(text_or_empty().rlike(r"\p{L}"))
     return docs.where(
         let(
-            _verdict(docs, model),
+            _verdict(model),
             lambda it: (it["lang_pred"] != UNDETERMINED)
             & (it["score"] >= min_score)
             & (it["bits_per_byte"] <= max_bits_per_byte),
@@ -162,11 +197,9 @@ def keep_identified(
     )
 
 
-def _verdict(docs: DataFrame, model: LanguageModel) -> Column:
-    shared = broadcast_model(docs.sparkSession, model)
-
+def _verdict(model: LanguageModel) -> Column:
     def judge(texts: pa.Array) -> pa.Array:
-        return _judge(texts, shared.value)
+        return _judge(texts, model)
 
     return F.arrow_udf(judge, _VERDICT)(text_or_empty())
 
@@ -196,6 +229,15 @@ def _count_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.R
                 yield pa.record_batch({"lang": names, "gram": grams, "count": counts})
 
 
+def _grow_trees(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for language, seen in zip(batch["lang"], batch["seen"]):
+            tree = ContextTree.grow(*(field.to_numpy() for field in seen.values.flatten()), order)
+            yield pa.record_batch(
+                {"lang": [language], "order": np.int32([order]), "levels": [tree.pack()]}
+            )
+
+
 def _grams(data: np.ndarray, bounds: np.ndarray, start: int, order: int) -> np.ndarray:
     """The key of each byte of a chunk, with as much context as its own text gives it."""
     size = min(_CHUNK_BYTES, len(data) - start)
