@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations, groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,12 @@ import pytest
 from tests.llm.corpus import documents, odd_rows, prose, smallest_reachable, with_changes
 from tests.support import frame, input_rows, tuples
 from wardlens.llm import darts, queries
+from wardlens.llm import near_copies as operator
 from wardlens.llm.components import connected_components, merged_components
 from wardlens.llm.near_copies import Similarity, near_copies
+from wardlens.llm.prefix_filter import LEFT, RIGHT, contested_prefixes, meeting_tiles
+
+CLASSES = ("doc_id", "class_id", "kept")
 
 
 def similarities(texts):
@@ -85,7 +90,50 @@ def test_no_link_is_lost_in_crowded_buckets_of_borderline_texts(spark):
         *("a b c d e f g h i", "a b c d e f g h", "a b c d e f g"),
     ]
     found = near_copies(documents(spark, enumerate(texts)), Similarity(tile_bytes=1 << 16))
-    assert tuples(found.drop("text_sha256")) == brute_force(texts)
+    assert tuples(found, *CLASSES) == brute_force(texts)
+    exact = similarities(texts)
+    for id_, other, score in tuples(found.where("NOT kept"), "doc_id", "linked_id", "similarity"):
+        assert id_ != other and score == pytest.approx(exact[id_, other]) and score >= 0.8
+
+
+def test_every_similar_pair_of_two_classes_meets_and_no_pair_meets_twice(spark):
+    draw = random.Random(0)
+    sets = [
+        {*draw.sample(range(family, family + 30), draw.randint(22, 30)), -node - 1}
+        for node, family in enumerate(draw.choices((0, 3, 100), k=150))
+    ]
+    sets += [{500, 501, 502, 503}, {500, 501, 502, 503, 504}]
+    roots = [0 if node < 50 else node for node in range(len(sets))]
+    rows = [(node, 1, roots[node], node, list(elements)) for node, elements in enumerate(sets)]
+    schema = "node bigint, bytes int, root bigint, set bigint, elements array<bigint>"
+    tiles = meeting_tiles(contested_prefixes(frame(spark, schema, rows), 0.8, tile_bytes=10))
+    met = Counter()
+    for _, tile in groupby(tuples(tiles, "tile", "side", "node"), lambda row: row[0]):
+        pairs = product(list(tile), repeat=2)
+        met.update({frozenset((a[2], b[2])) for a, b in pairs if a[1] != RIGHT and b[1] != LEFT})
+    similar = {
+        frozenset((a, b))
+        for a, b in combinations(range(len(sets)), 2)
+        if roots[a] != roots[b] and len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8
+    }
+    assert len(similar) > 100 and similar <= set(met) and max(met.values()) == 1
+
+
+def test_the_work_on_pages_of_one_template_grows_linearly(spark, monkeypatch):
+    tile_rows, store = [], operator.stored
+
+    def counting(table, name):
+        table = store(table, name)
+        tile_rows[-1] += table.count() if name == "tiles" else 0
+        return table
+
+    monkeypatch.setattr(operator, "stored", counting)
+    template = prose(160, 0)
+    for size in (1000, 4000):
+        tile_rows.append(0)
+        rows = [(n, f"{template} {prose(25 + n % 16, n)}") for n in range(1, size + 1)]
+        assert near_copies(documents(spark, rows)).where("NOT kept").isEmpty()
+    assert tile_rows[1] <= 5 * tile_rows[0]
 
 
 def test_odd_rows(spark):
@@ -99,4 +147,5 @@ def test_odd_rows(spark):
 
 def test_query(spark, small_dir):
     rows = sorted(input_rows(small_dir, "documents"), key=lambda row: row["doc_id"])
-    assert tuples(queries.minhash_dedup(spark, small_dir)) == brute_force([r["text"] for r in rows])
+    found = tuples(queries.minhash_dedup(spark, small_dir), *CLASSES)
+    assert found == brute_force([row["text"] for row in rows])

@@ -145,14 +145,20 @@ def slice_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.
     return mix(mix((sums[stops] - sums[starts]) * unshift[starts]) + (stops - starts).astype("u8"))
 
 
-def spanning_links(left: np.ndarray, right: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
-    """Fewer links than nodes that connect what the links `nodes[left]`-`nodes[right]` connect."""
-    root = np.arange(len(nodes))
+def lowest_reached(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
+    """For each of `count` nodes, the lowest that the links `left`-`right` connect it with."""
+    root = np.arange(count)
     while len(left):
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while ((above := root[root]) != root).any():
             root = above
         apart = root[left] != root[right]
         left, right = root[left[apart]], root[right[apart]]
+    return root
+
+
+def spanning_links(left: np.ndarray, right: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
+    """Fewer links than nodes that connect what the links `nodes[left]`-`nodes[right]` connect."""
+    root = lowest_reached(left, right, len(nodes))
     joined = root != np.arange(len(nodes))
     return pa.record_batch({"node": nodes[joined], "other": nodes[root[joined]]})

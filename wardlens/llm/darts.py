@@ -90,23 +90,35 @@ def signatures(sets: WeightedSets, coordinates: int, seed: int = 0) -> np.ndarra
         strips, owners, headroom = strips[open_strips], owners[open_strips], headroom[open_strips]
 
 
-def similarities(sets: WeightedSets, columns_at_a_time: int = 4096) -> np.ndarray:
-    """The exact weighted Jaccard similarities among a few sets with whole weights."""
+def occurrences(sets: WeightedSets) -> tuple[np.ndarray, np.ndarray]:
+    """Sets with whole weights as plain ones, in which each repeat is an element of its own.
+
+    Returns the owners and the elements.
+    """
     element, occurrence = expand(sets.weights)
-    owners = sets.owners[element]
-    cells = sets.elements[element] + occurrence.view(np.uint64) * GOLDEN
+    return sets.owners[element], sets.elements[element] + occurrence.view(np.uint64) * GOLDEN
+
+
+def similarities(
+    sets: WeightedSets,
+    left: slice = slice(None),
+    right: slice = slice(None),
+    columns_at_a_time: int = 4096,
+) -> np.ndarray:
+    """Exact weighted Jaccard similarities of the `left` (rows) with the `right` of a few sets."""
+    owners, cells = occurrences(sets)
     order = np.argsort(cells)
     holders = np.diff(run_starts(cells[order]), append=len(cells))
     rows = owners[order[np.repeat(holders > 1, holders)]]
     holders = holders[holders > 1]
     columns, bounds = np.repeat(np.arange(len(holders)), holders), bounds_of(holders)
-    common = np.zeros((sets.size, sets.size))
+    totals, numbers = np.bincount(owners, minlength=sets.size), np.arange(sets.size)
+    common = np.zeros((len(numbers[left]), len(numbers[right])))
     for first in range(0, len(holders), columns_at_a_time):
         last = min(first + columns_at_a_time, len(holders))
         held = np.zeros((sets.size, last - first), np.float32)
         part = slice(bounds[first], bounds[last])
         held[rows[part], columns[part] - first] = 1
-        common += held @ held.T
-    totals = np.bincount(owners, minlength=sets.size)
-    np.fill_diagonal(common, totals)
-    return common / np.maximum(1, totals[:, None] + totals - common)
+        common += held[left] @ held[right].T
+    common = np.where(numbers[left, None] == numbers[right], totals[right], common)
+    return common / np.maximum(1, totals[left, None] + totals[right] - common)

@@ -1,9 +1,10 @@
 """Near-duplicate documents by banded DartMinHash signatures, with every link verified exactly.
 
-Texts that agree on a band share a bucket. First each is compared with its bucket's leader only,
-which settles a large group of near copies in linear time. A text that is then still outside its
-bucket's largest class is compared with the whole bucket, in bounded tiles. Tasks return spanning
-forests rather than pairs, and no bucket is capped.
+Texts that agree on a band share a bucket. First each is compared with its bucket's leader and a
+bounded number of its fellows, which settles a large group of near copies in linear time. Buckets
+that then still hold several classes go through `prefix_filter`, which brings together, once, just
+the pairs that could reach the threshold. Tasks return spanning forests rather than pairs, and no
+bucket is capped.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm import darts
@@ -21,16 +22,18 @@ from wardlens.llm.arrays import (
     bounds_of,
     key_groups,
     lists,
+    lowest_reached,
     mix,
     regrouped,
-    spanning_links,
     text_chunks,
 )
 from wardlens.llm.components import connected_components, merged_components
-from wardlens.llm.frames import grouped_by, kept_rows, stored, texts_of, with_totals
+from wardlens.llm.frames import grouped_by, kept_rows, stored, texts_of, tidy, with_totals
+from wardlens.llm.prefix_filter import BOTH_SIDES, RIGHT, contested_prefixes, meeting_tiles
 
 # A tile's cost grows with the square of its rows, so even a short text counts this many bytes.
 _LEAST_BYTES = 4096
+_CHUNK_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -48,43 +51,52 @@ class Similarity:
     seed: int = 0
     tile_bytes: int = 1 << 20
 
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1:
+            raise ValueError("the threshold must lie above 0 and at 1 or below")
 
+
+@tidy
 def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """`doc_id`, `class_id`, `kept` and `text_sha256` for every row of `docs`.
+    """`doc_id`, `class_id`, `kept`, `linked_id`, `similarity` and `text_sha256` for every row.
 
     A class is the texts that links connect, named after its smallest id, which is the one kept.
-    Equal texts always share a class. A null text equals the empty one, and texts without words have
-    no other link. Rows with the same id count as one document. A row with a null id only follows an
-    equal text, or else stays with a null class. Other columns are ignored and an empty table stays
-    empty.
+    Every other row names a document that it is directly linked with, the closest one met, and their
+    exact similarity. Equal texts always share a class. A null text equals the empty one, texts
+    without words have no other link, and a text of any length is compared whole. Rows with the same
+    id count as one document. A row with a null id only follows an equal text, or else stays with a
+    null class. Other columns are ignored and an empty table stays empty.
     """
-    texts = texts_of(docs).withColumn("text_sha256", F.sha2("text", 256))
+    texts = texts_of(docs).withColumns(
+        {
+            "text_sha256": F.sha2("text", 256),
+            "bytes": F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES)),
+        }
+    )
     signed = texts.mapInArrow(
         partial(_sign, similarity=similarity),
-        "doc_id bigint, text_sha256 string, buckets array<bigint>",
+        "doc_id bigint, text_sha256 string, bytes int, buckets array<bigint>",
     )
     signed = stored(signed, "signatures")
-    nodes = signed.groupBy("text_sha256", "buckets").agg(F.min("doc_id").alias("node"))
-    members = stored(_shared_buckets(nodes), "buckets")
+    members = stored(_shared_buckets(signed), "buckets")
     candidates = stored(_candidate_texts(texts, members), "candidates")
 
-    def links(tiles: DataFrame) -> DataFrame:
-        filled = grouped_by(tiles.distinct().join(candidates.drop("bytes"), "node"), "tile")
-        return filled.mapInArrow(
-            partial(_verify, similarity=similarity), "node bigint, other bigint"
+    def verified(tiles: DataFrame) -> DataFrame:
+        filled = grouped_by(stored(tiles, "tiles").join(candidates.drop("bytes"), "node"), "tile")
+        links = filled.mapInArrow(
+            partial(_verify, similarity=similarity),
+            "node bigint, other bigint, linked_id bigint, similarity double",
         )
+        return stored(links, "links")
 
-    sized = members.join(candidates.groupBy("node").agg(F.sum("bytes").alias("bytes")), "node")
-    classes = connected_components(links(_leader_tiles(sized, similarity)))
-    classes = merged_components(classes, links(_stranger_tiles(sized, classes, similarity)))
-
-    first_ids = signed.groupBy("text_sha256").agg(F.min("doc_id").alias("node"))
-    return (
-        with_totals(signed, first_ids, "text_sha256")
-        .join(classes, "node", "left")
-        .withColumn("class_id", F.coalesce("root", "node"))
-        .selectExpr("doc_id", "class_id", "doc_id <=> class_id AS kept", "text_sha256")
-    )
+    links = verified(_leader_tiles(members, similarity))
+    classes = connected_components(links)
+    unsettled = stored(_unsettled_sets(members, classes, candidates, similarity), "unsettled")
+    prefixes = contested_prefixes(unsettled, similarity.threshold, similarity.tile_bytes)
+    if not prefixes.isEmpty():
+        late_links = verified(meeting_tiles(prefixes))
+        links, classes = links.union(late_links), merged_components(classes, late_links)
+    return _memberships(signed, classes, links)
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -92,9 +104,10 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return kept_rows(docs, near_copies(docs, similarity))
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """`bucket`, `node` and `leader` for the buckets that hold several texts."""
-    members = nodes.where("node IS NOT NULL").select("node", F.explode("buckets").alias("bucket"))
+def _shared_buckets(signed: DataFrame) -> DataFrame:
+    """`bucket`, `node`, its `bytes` and the `leader` for the buckets that hold several texts."""
+    nodes = signed.groupBy("text_sha256", "bytes", "buckets").agg(F.min("doc_id").alias("node"))
+    members = nodes.dropna().select("node", "bytes", F.explode("buckets").alias("bucket"))
     leaders = members.groupBy("bucket").agg(
         F.min("node").alias("leader"), F.max("node").alias("last")
     )
@@ -104,51 +117,58 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 def _candidate_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
     """`node`, `text` and its weight in `bytes` for the texts that share a bucket."""
     wanted = members.select("node").distinct().hint("shuffle_hash")
-    found = texts.selectExpr("doc_id AS node", "text").join(wanted, "node", "left_semi").distinct()
-    return found.withColumn("bytes", F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES)))
-
-
-def _part_count(size: Column, similarity: Similarity) -> Column:
-    return F.ceil(F.sum(size) / similarity.tile_bytes)
-
-
-def _part(count: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.col(count))
+    nodes = texts.selectExpr("doc_id AS node", "text", "bytes")
+    return nodes.join(wanted, "node", "left_semi").distinct()
 
 
 def _leader_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The followers of each leader in parts, each part with the leader."""
     followers = members.where("node <> leader").select("leader", "node", "bytes").distinct()
-    parts = followers.groupBy("leader").agg(_part_count(F.col("bytes"), similarity).alias("parts"))
-    tiled = with_totals(followers, parts, "leader").withColumn(
-        "tile", F.xxhash64("leader", _part("parts"))
+    parts = F.ceil(F.sum("bytes") / similarity.tile_bytes).alias("parts")
+    part = F.pmod(F.xxhash64("leader", "node"), F.col("parts"))
+    tiled = with_totals(followers, followers.groupBy("leader").agg(parts), "leader").select(
+        F.xxhash64("leader", part).alias("tile"),
+        F.lit(BOTH_SIDES).alias("side"),
+        F.explode(F.array("leader", "node")).alias("node"),
     )
-    return tiled.select("tile", F.explode(F.array("leader", "node")).alias("node"))
+    return tiled.distinct()
 
 
-def _stranger_tiles(members: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which the texts outside a bucket's largest class meet all texts of the bucket."""
+def _unsettled_sets(
+    members: DataFrame, classes: DataFrame, candidates: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The shingles of the texts that share a bucket with a text of another class."""
     placed = members.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    sizes = placed.groupBy("bucket", "root").agg(F.sum("bytes").alias("size"))
-    grids = sizes.groupBy("bucket").agg(
-        F.max(F.struct("size", "root"))["root"].alias("largest"),
-        F.ceil((F.sum("size") - F.max("size")) / similarity.tile_bytes).alias("height"),
-        _part_count(F.col("size"), similarity).alias("width"),
+    mixed = placed.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed"))
+    nodes = with_totals(placed, mixed.where("mixed"), "bucket").groupBy("node")
+    texts = candidates.join(nodes.agg(F.min("root").alias("root")), "node")
+    return texts.withColumn("set", F.xxhash64("node", "text")).mapInArrow(
+        partial(_list_shingles, words=similarity.words),
+        "node bigint, bytes int, root bigint, set bigint, elements array<bigint>",
     )
-    unsettled = with_totals(placed, grids.where("height > 0"), "bucket")
 
-    def across(count: str) -> Column:
-        return F.sequence(F.lit(0), F.col(count) - 1)
 
-    column = F.transform(across("height"), lambda row: F.xxhash64("bucket", row, _part("width")))
-    row = F.transform(across("width"), lambda column: F.xxhash64("bucket", _part("height"), column))
-    tiles = F.when(F.col("root") == F.col("largest"), column).otherwise(F.concat(column, row))
-    return unsettled.select(F.explode(tiles).alias("tile"), "node")
+def _memberships(signed: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
+    first_ids = signed.groupBy("text_sha256").agg(F.min("doc_id").alias("node"))
+    closest = links.groupBy("node").agg(F.max(F.struct("similarity", "linked_id")).alias("link"))
+    return (
+        with_totals(signed, first_ids, "text_sha256")
+        .join(closest.join(classes, "node", "left").hint("rebalance"), "node", "left")
+        .withColumn("class_id", F.coalesce("root", "node"))
+        .selectExpr(
+            "doc_id",
+            "class_id",
+            "doc_id <=> class_id AS kept",
+            "if(doc_id <=> node, link.linked_id, node) AS linked_id",
+            "if(doc_id <=> node, link.similarity, 1D) AS similarity",
+            "text_sha256",
+        )
+    )
 
 
 def _sign(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     coordinates = similarity.bands * similarity.rows
-    for rows in text_chunks(batches, 1 << 18, max_rows=256):
+    for rows in text_chunks(batches, _CHUNK_BYTES, max_rows=256):
         shingles = darts.shingles(rows["text"], similarity.words)
         has_words = np.bincount(shingles.owners, minlength=len(rows)) > 0
         signatures = darts.signatures(shingles, coordinates, similarity.seed)[has_words]
@@ -158,11 +178,35 @@ def _sign(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator
         yield rows.drop_columns("text").append_column("buckets", lists(bounds, buckets))
 
 
-def _verify(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    def forests() -> Iterator[pa.RecordBatch]:
-        for tile in key_groups(batches, "tile"):
-            shingles = darts.shingles(tile["text"], similarity.words)
-            close = darts.similarities(shingles) >= similarity.threshold
-            yield spanning_links(*np.nonzero(close), tile["node"].to_numpy())
+def _list_shingles(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    for rows in text_chunks(batches, _CHUNK_BYTES):
+        owners, elements = darts.occurrences(darts.shingles(rows["text"], words))
+        listed = lists(np.searchsorted(owners, np.arange(len(rows) + 1)), elements.view(np.int64))
+        yield rows.drop_columns("text").append_column("elements", listed)
+
 
-    return regrouped(forests())
+def _verify(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    return regrouped(_tile_links(tile, similarity) for tile in key_groups(batches, "tile"))
+
+
+def _tile_links(tile: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
+    """Each linked `node` with its closest partner, and one `other` for all that links connect."""
+    tile = tile.sort_by([("side", "ascending"), ("node", "ascending")])
+    nodes, sides = tile["node"].to_numpy(), tile["side"].to_numpy()
+    left = slice(np.searchsorted(sides, RIGHT))
+    right = slice(np.searchsorted(sides, BOTH_SIDES), None)
+    scores = np.zeros((len(nodes), len(nodes)))
+    shingles = darts.shingles(tile["text"], similarity.words)
+    scores[left, right] = darts.similarities(shingles, left, right)
+    scores = np.maximum(scores, scores.T) * np.not_equal.outer(nodes, nodes)
+    close = scores >= similarity.threshold
+    linked = np.flatnonzero(close.any(axis=1))
+    partners = scores[linked].argmax(axis=1)
+    return pa.record_batch(
+        {
+            "node": nodes[linked],
+            "other": nodes[lowest_reached(*np.nonzero(close), len(nodes))[linked]],
+            "linked_id": nodes[partners],
+            "similarity": scores[linked, partners],
+        }
+    )
