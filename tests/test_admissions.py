@@ -18,9 +18,10 @@ from tests.support import (
     write_inputs,
 )
 from wardlens import cli
+from wardlens.operators import requests
 from wardlens.operators.admissions import CURRENT_RECORD_SCHEMA, tabulate
 from wardlens.operators.labels import UnknownName, resolve_name
-from wardlens.operators.requests import Request, answer
+from wardlens.operators.requests import Request, answer, answer_all
 from wardlens.plans import admissions, admissions_sql, star_schema, star_schema_sql
 from wardlens.rules import TOTAL, UNKNOWN
 from wardlens.sources.crosstab import admission_cells, raw_table
@@ -93,6 +94,60 @@ def test_a_request_may_cross_a_dimension_with_itself(spark):
     assert tuples(table) == cells
 
 
+def test_the_sample_requests_as_worked_out_by_hand(spark, tmp_path):
+    names = "n_aih versao arquivo codigo capitulo_cid10 faixa_etaria sexo".split()
+    names += ["dias_permanencia", "valor_total"]
+    rows = [
+        (1, 1, "a2411.dbf", "11", "Cap 01", "young", "F", 3, 1000),
+        *[(2, 1, "a2412.dbf", "11", "Cap 01", "young", "F", 4, 10)] * 2,
+        (3, 1, "a2412.dbf", "11", "Cap 01", "old", "F", 90, 999),
+        (3, 2, "a2501.dbf", "22", "Cap 01", "old", "M", 1, 20.5),
+        (4, 1, "a2412.dbf", "11", None, "TOTAL", "F", None, None),
+        (5, 1, "undated", "11", "Cap 01", "young", "F", 9, 5000),
+        *((n, 1, f"a{n}.dbf", "22", "Cap 02", "old", "", 1, 1) for n in range(2502, 2506)),
+    ]
+    data_dir = write_inputs(tmp_path, sih_aih=[dict(zip(names, row)) for row in rows])
+    found = admissions.tabulate_requests(spark, data_dir)
+    assert tuples(found.select("pedido", "medida", "erro").distinct()) == [
+        (1, "Valor_total", None),
+        (2, "Média_permanência", None),
+        (3, "Internações", None),
+        (4, None, "hospital"),
+    ]
+    assert tuples(found, "pedido", "linha", "coluna", "valor") == [
+        *[(1, "11", UNKNOWN, 0), (1, "11", TOTAL, 10), (1, "11", "young", 10)],
+        *[(1, "22", TOTAL, 24.5), (1, "22", "old", 24.5)],
+        *[(1, TOTAL, UNKNOWN, 0), (1, TOTAL, TOTAL, 34.5)],
+        *[(1, TOTAL, "old", 24.5), (1, TOTAL, "young", 10)],
+        *[(2, "Cap 01", "2024-11", 3), (2, "Cap 01", "2024-12", 4), (2, "Cap 01", TOTAL, 3.5)],
+        *[(2, UNKNOWN, "2024-12", 0), (2, UNKNOWN, TOTAL, 0)],
+        *[(2, TOTAL, "2024-11", 3), (2, TOTAL, "2024-12", 2), (2, TOTAL, TOTAL, 2.3)],
+        *[(3, "F", TOTAL, 2), (3, UNKNOWN, TOTAL, 4), (3, "M", TOTAL, 1), (3, TOTAL, TOTAL, 7)],
+        (4, "", "", None),
+    ]
+    assert admissions.tabulate_requests(spark, data_dir, []).isEmpty()
+
+
+@pytest.mark.parametrize("months", [2, ("2025-01", "2025-03")], ids=["latest", "listed"])
+def test_requests_get_the_same_answers_together_as_alone(spark, small_dir, months):
+    records = spark.read.parquet(f"{small_dir}/sih_aih.parquet")
+    asked = {
+        1: Request("sexo", "sexo", "valor", months, {"cid": ["Cap 09", "Cap 10"]}),
+        5: Request("mes", None, "permanencia", ("2024-07",), {"sexo": "M"}),
+    }
+    alone = [(number, *row) for number in asked for row in tuples(answer(records, asked[number]))]
+    assert tuples(answer_all(records, asked)) == alone and len(alone) > 8
+
+
+def test_any_number_of_requests_shuffle_the_records_once(spark, small_dir, monkeypatch, capsys):
+    store = requests.materialize
+    monkeypatch.setattr(requests, "materialize", lambda table: table.explain() or store(table))
+    admissions.tabulate_requests(spark, small_dir, admissions.SAMPLE_REQUESTS * 5).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("FileScan") == plans.count("hashpartitioning(n_aih") == 1
+    assert plans.count("Exchange") == 3
+
+
 def test_the_command_line_tabulates_by_loose_names(spark, small_dir, capsys):
     command = ["tabulate", "--data", small_dir, "--months", "2025-01", "--only", "sexo", "F", "M"]
     assert cli.main([*command, "--rows", "faixa", "--measure", "permanencia"]) == 0

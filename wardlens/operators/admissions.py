@@ -74,21 +74,10 @@ def tabulation_cells(
     """
     selected = records
     for name, values in (filters or {}).items():
-        selected = selected.where(
-            _dimension(name).isin([values] if isinstance(values, str) else list(values))
-        )
+        selected = selected.where(has_value(name, values))
     if not isinstance(months, int):
-        selected = selected.where(_dimension("periodo").isin(list(months)))
-    keys = list(dict.fromkeys(["periodo", *dimensions]))
-    narrow = selected.select(
-        "n_aih", "versao", *map(_category, keys), "valor_total", "dias_permanencia"
-    )
-    # With all versions at hand, picking the latest takes one shuffle instead of two.
-    if selected is records:
-        current = last_per_key(narrow, ["n_aih"], "versao")
-    else:
-        current = unsuperseded(narrow.distinct(), records)
-    cells = current.withColumn("internacoes", F.lit(1)).groupBy(*keys).agg(*summed_measures())
+        selected = selected.where(has_value("periodo", months))
+    cells = current_cells(records, selected, dimensions)
     if not isinstance(months, int):
         return cells
     if not filters:
@@ -98,6 +87,27 @@ def tabulation_cells(
     return cells.join(F.broadcast(window), "periodo", "left_semi")
 
 
+def current_cells(
+    records: DataFrame, selected: DataFrame, dimensions: Sequence[str], **further_keys: Column
+) -> DataFrame:
+    """Count and sum, by month and `dimensions`, the `selected` records that none supersedes."""
+    categories = list(dict.fromkeys(["periodo", *dimensions]))
+    keys = [*map(_category, categories), *(key.alias(name) for name, key in further_keys.items())]
+    narrow = selected.select("n_aih", "versao", *keys, "valor_total", "dias_permanencia")
+    # With all versions at hand, picking the latest takes one shuffle instead of two.
+    if selected is records:
+        current = last_per_key(narrow, ["n_aih"], "versao")
+    else:
+        current = unsuperseded(narrow.distinct(), records)
+    counted = current.withColumn("internacoes", F.lit(1))
+    return counted.groupBy(*categories, *further_keys).agg(*summed_measures())
+
+
+def has_value(dimension: str, values: str | Sequence[str]) -> Column:
+    """Whether a record has the value, or one of the values, exactly as written."""
+    return _dimension(dimension).isin([values] if isinstance(values, str) else list(values))
+
+
 def tabulate(
     records: DataFrame,
     dimensions: Sequence[str] | Mapping[str, str],

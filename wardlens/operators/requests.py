@@ -2,13 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.admissions import tabulate
+from wardlens.operators import admissions
 from wardlens.operators.labels import resolve_name
+from wardlens.operators.months import last_months
 from wardlens.rules import TOTAL
+from wardlens.runtime import materialize
 
 # What can be asked for, in the order in which a typed name is tried, and the column behind it.
 DIMENSIONS = {
@@ -35,23 +39,97 @@ class Request:
     months: int | Sequence[str] = 6
     filters: Mapping[str, str | Sequence[str]] = field(default_factory=dict)
 
+    def resolved(self) -> "Request":
+        """The same request in the official names.
 
-def answer(records: DataFrame, request: Request) -> DataFrame:
-    """`linha`, `coluna`, `medida` and `valor`, with totals both ways.
+        Raises `UnknownName` for the first of its names that matches no option.
+        """
 
-    Raises `UnknownName` for the first name of the request that matches no option.
-    """
+        def dimension(name: str | None) -> str | None:
+            return None if name is None else resolve_name(name, list(DIMENSIONS))
+
+        return Request(
+            dimension(self.rows),
+            dimension(self.columns),
+            resolve_name(self.measure, list(MEASURES)),
+            self.months,
+            {dimension(name): values for name, values in self.filters.items()},
+        )
 
-    def dimension(name: str) -> str:
-        return DIMENSIONS[resolve_name(name, list(DIMENSIONS))]
 
-    axes = [dimension(name) for name in (request.rows, request.columns) if name is not None]
-    measure = resolve_name(request.measure, list(MEASURES))
-    filters = {dimension(name): values for name, values in request.filters.items()}
-    table = tabulate(records, dict(zip(("linha", "coluna"), axes)), request.months, filters)
-    return table.select(
+def answer(records: DataFrame, request: Request) -> DataFrame:
+    """`linha`, `coluna`, `medida` and `valor`, with totals both ways; see `Request.resolved`."""
+    request = request.resolved()
+    axes = dict(zip(("linha", "coluna"), _axes(request)))
+    filters = {DIMENSIONS[name]: values for name, values in request.filters.items()}
+    return admissions.tabulate(records, axes, request.months, filters).select(
         "linha",
-        "coluna" if len(axes) > 1 else F.lit(TOTAL).alias("coluna"),
-        F.lit(measure).alias("medida"),
-        F.col(MEASURES[measure]).cast("double").alias("valor"),
+        "coluna" if request.columns else F.lit(TOTAL).alias("coluna"),
+        F.lit(request.measure).alias("medida"),
+        F.col(MEASURES[request.measure]).cast("double").alias("valor"),
+    )
+
+
+def answer_all(records: DataFrame, requests: Mapping[int, Request]) -> DataFrame:
+    """The `answer` to each of one or more requests, with its number in `pedido`.
+
+    However many there are, the records are shuffled once, into cells by all dimensions asked for.
+    Each cell then adds to the entries and totals of the requests that select it, in one aggregate.
+    """
+    requests = {number: request.resolved() for number, request in requests.items()}
+    cells, latest = _shared_cells(records, list(requests.values()))
+    entries = []
+    for place, (number, request) in enumerate(requests.items()):
+        months = latest[: request.months] if isinstance(request.months, int) else request.months
+        selected = F.col("passes")[place] & F.col("periodo").isin(list(months))
+        row, *column = map(F.col, _axes(request))
+        entries += [
+            F.when(selected, _entry(number, request.measure, linha, coluna))
+            for linha in (row, F.lit(TOTAL))
+            for coluna in (*column, F.lit(TOTAL))
+        ]
+    totals = (
+        cells.select("*", F.inline(F.array(*entries)))
+        .where("pedido IS NOT NULL")
+        .groupBy("pedido", "linha", "coluna", "medida")
+        .agg(*admissions.summed_measures())
+    )
+    values = (
+        F.when(F.col("medida") == name, F.col(column).cast("double"))
+        for name, column in MEASURES.items()
     )
+    return admissions.with_mean_stay(totals).select(
+        "pedido", "linha", "coluna", "medida", F.coalesce(*values).alias("valor")
+    )
+
+
+def _shared_cells(records: DataFrame, requests: Sequence[Request]) -> tuple[DataFrame, list[str]]:
+    """The cells, each with the filters that it `passes`, and the latest months, newest first."""
+    passes = [_passes_filters(request) for request in requests]
+    dimensions = [name for request in requests for name in _axes(request)]
+    windows = [request.months for request in requests if isinstance(request.months, int)]
+    selected = records
+    # Only where all months are listed is it known beforehand which records nobody asks for.
+    if not windows:
+        in_months = (admissions.has_value("periodo", request.months) for request in requests)
+        selected = records.where(reduce(or_, map(and_, passes, in_months)))
+    cells = admissions.current_cells(records, selected, dimensions, passes=F.array(*passes))
+    if not windows:
+        return cells, []
+    cells = materialize(cells)
+    months = last_months(cells.dropna(subset=["periodo"]), max(windows)).collect()
+    return cells, [month for (month,) in months]
+
+
+def _passes_filters(request: Request) -> Column:
+    tests = (admissions.has_value(DIMENSIONS[name], it) for name, it in request.filters.items())
+    return reduce(and_, tests, F.lit(True))
+
+
+def _axes(request: Request) -> list[str]:
+    return [DIMENSIONS[name] for name in (request.rows, request.columns) if name is not None]
+
+
+def _entry(number: int, measure: str, row: Column, column: Column) -> Column:
+    fields = {"pedido": F.lit(number), "linha": row, "coluna": column, "medida": F.lit(measure)}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))

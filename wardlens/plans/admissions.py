@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +12,8 @@ from wardlens.operators.conform import MONTHLY_KEY
 from wardlens.operators.indicators import derive_indicators
 from wardlens.operators.labels import UnknownName, resolve_labels
 from wardlens.operators.merging import superseding_rows
-from wardlens.operators.requests import Request, answer
-from wardlens.runtime import concurrently, literal_rows, output_folder
+from wardlens.operators.requests import Request, answer_all
+from wardlens.runtime import literal_rows, output_folder
 from wardlens.sources.keyed_table import KeyedTable
 from wardlens.sources.tables import read_table
 from wardlens.warehouse import Warehouse
@@ -93,19 +92,19 @@ def tabulate_requests(
     A request with a name that matches nothing gives one row with that name in `erro`, and the
     options are logged.
     """
-    records = _records(spark, data_dir)
-
-    def numbered(number: int, request: Request) -> DataFrame:
+    understood, failures = {}, []
+    for number, request in enumerate(requests, start=1):
         try:
-            table = answer(records, request).withColumn("erro", F.lit(None).cast("string"))
+            understood[number] = request.resolved()
         except UnknownName as unknown:
             log.warning("request %d: %s", number, unknown)
-            schema = "linha string, coluna string, medida string, valor double, erro string"
-            table = literal_rows(spark, [("", "", None, None, unknown.name)], schema)
-        return table.select(F.lit(number).alias("pedido"), "*")
-
-    jobs = (partial(numbered, *item) for item in enumerate(requests, start=1))
-    return reduce(DataFrame.union, concurrently(spark, *jobs))
+            failures.append((number, "", "", None, None, unknown.name))
+    schema = "pedido int, linha string, coluna string, medida string, valor double, erro string"
+    failed = literal_rows(spark, failures, schema)
+    if not understood:
+        return failed
+    answers = answer_all(_records(spark, data_dir), understood)
+    return answers.unionByName(failed, allowMissingColumns=True)
 
 
 def indicators_from_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
