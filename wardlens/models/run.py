@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from wardlens.models import criticality, profiles
 from wardlens.models.features import FEATURES, cohort_cloud
-from wardlens.models.kmeans import fit_kmeans
+from wardlens.models.kmeans import Fit, fit_kmeans
 from wardlens.models.silhouette import silhouettes
 from wardlens.operators.quantiles import exact_quantiles
-from wardlens.runtime import concurrently
+from wardlens.runtime import cached, concurrently
 from wardlens.warehouse import Store
 
 CLUSTER_TABLE = "mv_clusters_municipio"
@@ -40,12 +40,16 @@ def model_tables(indicators: DataFrame, trends: DataFrame) -> dict[str, DataFram
     return {CLUSTER_TABLE: clusters, RANKING_TABLE: ranking, TREND_TABLE: trends}
 
 
-def fit_models(indicators: DataFrame, trends: DataFrame, store: Store) -> Models:
-    """Fit, store and evaluate the models side by side. `indicators` should be a stored table."""
+def fit_models(
+    indicators: DataFrame, trends: DataFrame, store: Store, k: int = profiles.PROFILE_FIT.k
+) -> Models:
+    """Fit, store and evaluate the models, with `k` groups. `indicators` should be stored."""
+    if k < 1:
+        raise ValueError("there has to be at least one group")
     spark = indicators.sparkSession
     fitted = concurrently(
         spark,
-        lambda: _fit_profiles(indicators, store),
+        lambda: _fit_profiles(indicators, store, k),
         lambda: _fit_index(indicators, store),
         lambda: _fit_trends(trends, store),
     )
@@ -68,21 +72,23 @@ def metric_figures(metrics: DataFrame) -> DataFrame:
     )
 
 
-def _fit_profiles(indicators: DataFrame, store: Store) -> tuple[DataFrame, Column]:
+def _fit_profiles(indicators: DataFrame, store: Store, k: int) -> tuple[DataFrame, Column]:
     cloud = cohort_cloud(indicators)
-    sweep = profiles.informative_fits(cloud, profiles.SWEEP_FITS)
-    groupings = fit_kmeans(cloud, [profiles.PROFILE_FIT, *sweep])
-    chosen = groupings[0]
-    table, (silhouette, *swept) = concurrently(
-        indicators.sparkSession,
-        lambda: store(profiles.cluster_table(profiles.assign_groups(cloud, chosen)), CLUSTER_TABLE),
-        lambda: [scores.mean for scores in silhouettes(cloud, groupings)],
-    )
+    with cached(cloud.points):
+        sweep = profiles.informative_fits(cloud, profiles.SWEEP_FITS)
+        groupings = fit_kmeans(cloud, [Fit(k, profiles.PROFILE_FIT.starts), *sweep])
+        chosen = groupings[0]
+        members = profiles.assign_groups(cloud, chosen)
+        table, (silhouette, *swept) = concurrently(
+            indicators.sparkSession,
+            lambda: store(profiles.cluster_table(members), CLUSTER_TABLE),
+            lambda: [scores.mean for scores in silhouettes(cloud, groupings)],
+        )
     sizes = dict(sorted(table.groupBy("perfil_cluster").count().collect()))
     return table, _section(
         "clusterizacao",
         algoritmo=F.lit("K-Means"),
-        k_escolhido=F.lit(profiles.PROFILE_FIT.k),
+        k_escolhido=F.lit(k),
         n_municipios=_count(sum(sizes.values())),
         inercia=_figure(chosen.groups.inertia if sizes else None, 2),
         silhueta=_figure(silhouette, 4),

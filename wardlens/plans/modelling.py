@@ -110,9 +110,9 @@ def model_run(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return metric_figures(models.metrics)
 
 
-def store_models(warehouse: Warehouse, folder: str) -> Models:
+def store_models(warehouse: Warehouse, folder: str, k: int = profiles.PROFILE_FIT.k) -> Models:
     """Write the three model tables and the JSON metrics document into `folder`."""
-    models = fit_models(warehouse.indicators, warehouse.trends, parquet_store(folder))
+    models = fit_models(warehouse.indicators, warehouse.trends, parquet_store(folder), k)
     return models._replace(metrics=write_json(models.metrics, f"{folder}/{METRICS_DOCUMENT}"))
 
 

@@ -1,14 +1,16 @@
-"""The whole run, from landed files to the dashboard."""
+"""The whole run from landed files to the dashboard, and its second half alone."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.models.profiles import PROFILE_FIT
 from wardlens.plans.extraction import extract_all, extracted_tables
 from wardlens.plans.facilities import collect_priority_facilities
 from wardlens.plans.modelling import store_models
 from wardlens.plans.serving import write_payload
+from wardlens.plans.star_schema import warehouse_refresh
 from wardlens.rules import STATE_CODE
 from wardlens.runtime import concurrently, output_folder
 from wardlens.sources.tables import read_table, registry_pages
@@ -61,6 +63,53 @@ def full_refresh(
     return overview.fillna(0, ["estabelecimentos"])
 
 
+def model_refit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stored_warehouse: str | None = None,
+    k: int = 6,
+) -> DataFrame:
+    """Try a finer grouping: refit the models with six profiles, through to the dashboard.
+
+    Without the folder of a `stored_warehouse`, one is built first. See `refit_models`.
+    """
+    folder = output_folder(spark, output_dir, "model_refit")
+    if stored_warehouse is None:
+        stored_warehouse = f"{folder}/{WAREHOUSE_FOLDER}"
+        warehouse_refresh(spark, data_dir, stored_warehouse)
+    return refit_models(Warehouse.reopen(spark, stored_warehouse), folder, k)
+
+
+def refit_models(
+    warehouse: Warehouse, output_dir: str, k: int = PROFILE_FIT.k, state: str = STATE_CODE
+) -> DataFrame:
+    """Replace the model tables, the metrics and the payload in `output_dir`, with `k` groups.
+
+    They lie where a full refresh puts them, and the warehouse is only read. Returns a row for each
+    grouped municipality, put together from all three as they were written.
+    """
+    models = store_models(warehouse, f"{output_dir}/{WAREHOUSE_FOLDER}", k)
+    shown = write_payload(warehouse, models, output_dir, state).municipios
+    return (
+        models.clusters.select("codigo", "cluster")
+        .join(shown, "codigo")
+        .withColumn("grouping", models.metrics.select("clusterizacao").scalar())
+        .selectExpr(
+            "codigo",
+            "cluster",
+            "perfil_cluster",
+            "indice_criticidade",
+            "variacao_anualizada_pct",
+            "grouping.perfis[perfil_cluster] AS tamanho_grupo",
+            "grouping.k_escolhido",
+            "grouping.n_municipios AS n_agrupados",
+            "grouping.inercia",
+            "grouping.silhueta",
+        )
+    )
+
+
 def landed_tables(
     spark: SparkSession, data_dir: str, folder: str, reuse: bool = False, state: str = STATE_CODE
 ) -> dict[str, DataFrame]:

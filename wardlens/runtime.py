@@ -44,7 +44,10 @@ def materialize(table: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
-    """Cache `table` for the length of a block. Lost partitions are rebuilt from its lineage."""
+    """Cache `table` until the outermost such block ends. Lost partitions are rebuilt."""
+    if table.is_cached:
+        yield table
+        return
     table.persist()
     try:
         yield table

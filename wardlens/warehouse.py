@@ -62,6 +62,16 @@ class Warehouse:
         """The warehouse over the raw tables in a folder."""
         return cls(spark, partial(read_table, spark, data_dir), store, thresholds)
 
+    @classmethod
+    def reopen(
+        cls, spark: SparkSession, folder: str, thresholds: Thresholds = Thresholds()
+    ) -> "Warehouse":
+        """The tables that a `parquet_store` keeps in a folder, as they are and without raw ones."""
+        warehouse = cls(spark, {}.__getitem__, thresholds=thresholds)
+        for attribute, name in TABLE_NAMES.items():
+            vars(warehouse)[attribute] = spark.read.parquet(f"{folder}/{name}")
+        return warehouse
+
     def build(self) -> dict[str, DataFrame]:
         """Derive the dimension, the three facts and the indicators; returns them by stored name."""
         star = self.tables("dimension", "monthly_fact", "diagnosis_fact", "state_fact")
