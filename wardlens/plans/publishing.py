@@ -1,14 +1,19 @@
 """Making the warehouse available to SQL users, in the session's current database."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardlens.models.run import TREND_TABLE, model_tables
+from wardlens.models.run import RANKING_TABLE, TREND_TABLE, model_tables
+from wardlens.operators import questions, views
+from wardlens.operators.indicators import VIEW, derive_indicators
+from wardlens.operators.lookups import Lookup, look_up
 from wardlens.plans.facilities import DOCUMENT_TABLE, load_documents, priority_documents
 from wardlens.plans.refresh import landed_tables
 from wardlens.plans.view_definitions import view_definitions
+from wardlens.rules import Thresholds
 from wardlens.runtime import concurrently, materialize
 from wardlens.sources import catalog, registry, territory
 from wardlens.sources.files import scratch_folder, write_csv, write_parquet
@@ -32,6 +37,15 @@ ROW_KEYS = {
     TABLE_NAMES["state_fact"]: ("uf", "periodo"),
 }
 
+# The order in which the served tables are stored. The panel filters them by its first column.
+SERVED_ORDER = {
+    DIMENSION: ("regiao_intermediaria", "codigo"),
+    TABLE_NAMES["monthly_fact"]: ("periodo", "codigo"),
+    RANKING_TABLE: ("indice_criticidade", "codigo"),
+    TREND_TABLE: ("variacao_anualizada_pct", "codigo"),
+}
+SAMPLE_QUARTER = ("2025-04", "2025-05", "2025-06")
+
 # The key and the leading figure of each view.
 VIEW_FIGURES = {
     "mv_indicadores_municipio": ("codigo", "ocupacao_estimada_pct"),
@@ -55,6 +69,37 @@ def catalog_publish(spark: SparkSession, data_dir: str, output_dir: str | None =
     return catalog.data_dictionary(spark, [*VIEW_FIGURES, TREND_TABLE])
 
 
+def served_lookups(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lookups: Sequence[Lookup] | None = None,
+) -> DataFrame:
+    """Publish the dimension and the monthly fact, and fetch months and regions from them.
+
+    The tables are stored in `SERVED_ORDER`, so a lookup leaves most other rows unread. Without
+    `lookups`, the panel's opening ones are answered: the latest month, the region with the most
+    critical municipalities, and that region's latest quarter.
+    """
+    store = _catalog_store(catalog.table_folder(spark, output_dir, "served_lookups") + "/catalogo")
+    tables = Warehouse.open(spark, data_dir, store).tables("dimension", "monthly_fact")
+    if lookups is None:
+        panel = views.regional_panel(derive_indicators(*tables.values(), definition=VIEW))
+        worst = [row.regiao for row in questions.critical_regions(panel, count=1).collect()]
+        lookups = [Lookup(SAMPLE_QUARTER[-1:]), Lookup(None, worst), Lookup(SAMPLE_QUARTER, worst)]
+    return answer_lookups(spark, lookups)
+
+
+def answer_lookups(spark: SparkSession, lookups: Sequence[Lookup]) -> DataFrame:
+    """Answer lookups, numbered in `pedido`, from the tables in the current database."""
+    dimension, fact = spark.table(DIMENSION), spark.table(TABLE_NAMES["monthly_fact"])
+    answers = (
+        look_up(dimension, fact, lookup).select(F.lit(number).alias("pedido"), "*")
+        for number, lookup in enumerate(lookups or [Lookup(months=())], start=1)
+    )
+    return reduce(DataFrame.union, answers)
+
+
 def views_after_reload(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -74,7 +119,7 @@ def views_after_reload(
         return spark.sql(" UNION ALL ".join(queries), args={"stage": stage})
 
     def replace_rows(table: DataFrame, name: str) -> DataFrame:
-        stored = write_parquet(table, f"{folder}/{name}")
+        stored = _write_served(table, folder, name)
         spark.catalog.refreshTable(name)
         return stored
 
@@ -99,9 +144,15 @@ def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     loaded and rejected rows per table.
     """
     folder = catalog.table_folder(spark, output_dir, "warehouse_load")
+    return load_tables(Warehouse.open(spark, data_dir, in_scratch), data_dir, folder)
+
+
+def load_tables(warehouse: Warehouse, data_dir: str, folder: str) -> DataFrame:
+    """The work of `warehouse_load`, for a warehouse over `data_dir` that is already open."""
+    spark = warehouse.spark
     loads, documents, (_, population) = concurrently(
         spark,
-        lambda: _load_warehouse(Warehouse.open(spark, data_dir, in_scratch), folder),
+        lambda: _load_warehouse(warehouse, folder),
         lambda: _load_facilities(registry_pages(spark, data_dir), folder),
         lambda: _expose_as_csv(spark, data_dir, folder),
     )
@@ -162,9 +213,19 @@ def external_reference_tables(
     return before.union(answer("depois"))
 
 
+def define_views(spark: SparkSession, thresholds: Thresholds = Thresholds()) -> None:
+    """Create or replace the six described views over the tables in the current database."""
+    for name, query in view_definitions(thresholds).items():
+        catalog.register_view(spark, name, query)
+
+
+def _write_served(table: DataFrame, folder: str, name: str) -> DataFrame:
+    return write_parquet(table, f"{folder}/{name}", sort_by=SERVED_ORDER.get(name, ()))
+
+
 def _catalog_store(folder: str) -> Store:
     def store(table: DataFrame, name: str) -> DataFrame:
-        stored = write_parquet(table, f"{folder}/{name}")
+        stored = _write_served(table, folder, name)
         catalog.register_table(table.sparkSession, name, f"{folder}/{name}", stored.schema)
         return stored
 
@@ -179,8 +240,7 @@ def _publish_views(spark: SparkSession, data_dir: str, store: Store) -> Warehous
         lambda: warehouse.tables("dimension", "monthly_fact", "diagnosis_fact"),
         lambda: store(registry.document_table(documents), DOCUMENT_TABLE),
     )
-    for name, query in view_definitions(warehouse.thresholds).items():
-        catalog.register_view(spark, name, query)
+    define_views(spark, warehouse.thresholds)
     return warehouse
 
 
@@ -209,7 +269,7 @@ def _export_and_load(
         constraints = CONSTRAINTS.get(name, Constraints())
         parent = dimension if name in REFER_TO_DIMENSION else None
         checked = check_csv(spark, export, table.schema, constraints, parent)
-        loaded = store_checked(checked, f"{folder}/carga/{name}")
+        loaded = store_checked(checked, f"{folder}/carga/{name}", SERVED_ORDER.get(name, ()))
         catalog.register_table(spark, name, loaded.accepted_path, table.schema)
         return loaded
 

@@ -2,6 +2,7 @@
 
 from wardlens.plans.facilities_sql import FIRST_DOCUMENTS
 from wardlens.plans.modelling_sql import COHORT, DEMAND_TRENDS
+from wardlens.plans.reports_sql import Q6_CRITICAL_REGIONS
 from wardlens.plans.star_schema_sql import (
     DIAGNOSIS_FACT,
     MONTHLY_FACT,
@@ -10,14 +11,15 @@ from wardlens.plans.star_schema_sql import (
 )
 
 
-def _fit(texts: str) -> str:
+def texts_fit(texts: str) -> str:
+    """Whether none of the listed columns is too long to be loaded."""
     return f"coalesce(list_max([length(text) FOR text IN [{texts}]]), 0) <= 120"
 
 
-_VALID_PLACE = "codigo <> '' AND municipio <> '' AND " + _fit(
+_VALID_PLACE = "codigo <> '' AND municipio <> '' AND " + texts_fit(
     "codigo, codigo_ibge, municipio, regiao_imediata, regiao_intermediaria, mesorregiao"
 )
-_LOADED_PLACE = f"codigo IN (SELECT codigo FROM ({MUNICIPALITY_DIMENSION}) WHERE {_VALID_PLACE})"
+LOADED_PLACE = f"codigo IN (SELECT codigo FROM ({MUNICIPALITY_DIMENSION}) WHERE {_VALID_PLACE})"
 
 WAREHOUSE_LOAD = " UNION ALL ".join(
     f"""SELECT '{name}' AS tabela, count(*) FILTER (accepted) AS registros,
@@ -25,17 +27,29 @@ WAREHOUSE_LOAD = " UNION ALL ".join(
         FROM (SELECT {accepted} AS accepted FROM ({table}))"""
     for name, table, accepted in (
         ("dim_municipio", MUNICIPALITY_DIMENSION, _VALID_PLACE),
-        ("fato_internacao_mes", MONTHLY_FACT, f"{_LOADED_PLACE} AND {_fit('periodo')}"),
+        ("fato_internacao_mes", MONTHLY_FACT, f"{LOADED_PLACE} AND {texts_fit('periodo')}"),
         (
             "fato_cid_capitulo",
             DIAGNOSIS_FACT,
-            f"{_LOADED_PLACE} AND {_fit('codigo_capitulo, capitulo_cid10')}",
+            f"{LOADED_PLACE} AND {texts_fit('codigo_capitulo, capitulo_cid10')}",
         ),
-        ("fato_uf_mes", STATE_MONTH_FACT, f"length(uf) <= 60 AND {_fit('codigo, periodo')}"),
-        ("mv_clusters_municipio", COHORT, _fit("codigo, municipio")),
-        ("mv_tendencia_municipio", DEMAND_TRENDS, _fit("codigo, municipio")),
-        ("mv_ranking_criticidade", COHORT, _fit("codigo, municipio, perfil_dominante")),
+        ("fato_uf_mes", STATE_MONTH_FACT, f"length(uf) <= 60 AND {texts_fit('codigo, periodo')}"),
+        ("mv_clusters_municipio", COHORT, texts_fit("codigo, municipio")),
+        ("mv_tendencia_municipio", DEMAND_TRENDS, texts_fit("codigo, municipio")),
+        ("mv_ranking_criticidade", COHORT, texts_fit("codigo, municipio, perfil_dominante")),
         ("cnes_estabelecimentos", FIRST_DOCUMENTS, "true"),
         ("ext_ibge_populacao", "SELECT * FROM ibge_populacao", "true"),
     )
 )
+
+SERVED_LOOKUPS = f"""
+WITH served AS (
+    SELECT fact.*, municipio, regiao_intermediaria, leitos_sus
+    FROM ({MONTHLY_FACT}) AS fact LEFT JOIN ({MUNICIPALITY_DIMENSION}) USING (codigo)
+), in_worst_region AS (
+    SELECT * FROM served
+    WHERE regiao_intermediaria = (SELECT regiao FROM ({Q6_CRITICAL_REGIONS}) WHERE posicao = 1)
+)
+SELECT 1 AS pedido, * FROM served WHERE periodo = '2025-06'
+UNION ALL SELECT 2, * FROM in_worst_region
+UNION ALL SELECT 3, * FROM in_worst_region WHERE periodo IN ('2025-04', '2025-05', '2025-06')"""

@@ -6,6 +6,7 @@ write side by side.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,13 +36,25 @@ _REPLACE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
 
+# Readers skip whole row groups and pages by the least and greatest value in each.
+_SKIPPING_OPTIONS = {"parquet.block.size": 8 << 20, "parquet.page.row.count.limit": 1000}
+
 # What a finished or a stopped Spark write leaves in its folder.
 _OUTPUT_NAMES = "{part-*,_*,.*.crc,.spark-staging-*,*=*}"
 
 
-def write_parquet(table: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Store a table as Parquet, with a folder per value of `partition_by` if given."""
-    _replacing(table, path).partitionBy(*partition_by).parquet(path)
+def write_parquet(
+    table: DataFrame, path: str, *partition_by: str, sort_by: Sequence[str] = ()
+) -> DataFrame:
+    """Store a table as Parquet, with a folder per value of `partition_by` if given.
+
+    With `sort_by`, the rows are sorted across all files and kept in small groups and pages, so that
+    a filter on the first of those columns skips most of them. End it with a key, which lets the
+    sort spread a frequent value over many tasks.
+    """
+    rows = table.orderBy(*partition_by, *sort_by) if sort_by else table
+    writer = _replacing(rows, path).options(**(_SKIPPING_OPTIONS if sort_by else {}))
+    writer.partitionBy(*partition_by).parquet(path)
     stored = table.sparkSession.read.schema(table.schema).parquet(path)
     return stored.select(*table.columns) if partition_by else stored
 

@@ -78,7 +78,7 @@ def check_csv(
     )
 
 
-def store_checked(checked: DataFrame, path: str) -> Loaded:
+def store_checked(checked: DataFrame, path: str, sort_by: Sequence[str] = ()) -> Loaded:
     """Write the typed table and the reject log in one pass, replacing an earlier load."""
     routed = checked.withColumns(
         {
@@ -86,4 +86,4 @@ def store_checked(checked: DataFrame, path: str) -> Loaded:
             "situacao": F.expr(f"if(motivo IS NULL, '{ACCEPTED}', '{REJECTED}')"),
         }
     )
-    return Loaded(write_parquet(routed, path, "situacao"), path)
+    return Loaded(write_parquet(routed, path, "situacao", sort_by=sort_by), path)
