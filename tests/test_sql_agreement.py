@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, duckdb_rows, in_new_database, rows_of, write_inputs
 from wardlens.cli import available_queries
-from wardlens.plans import publishing
+from wardlens.plans import deployment, publishing
 
 QUERIES = available_queries()
 
@@ -34,7 +34,7 @@ def pending(request, spark, folders):
     """The future rows of this module's selected cases. Small queries overlap well."""
 
     def run(data: str, name: str) -> list[dict]:
-        publishes = QUERIES[name].__module__ == publishing.__name__
+        publishes = QUERIES[name].__module__ in (publishing.__name__, deployment.__name__)
         return rows_of(QUERIES[name](in_new_database(spark) if publishes else spark, folders[data]))
 
     cases = [item.callspec.params for item in request.session.items if item.parent is request.node]

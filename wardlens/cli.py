@@ -9,11 +9,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from wardlens.models.profiles import PROFILE_FIT
 from wardlens.operators.labels import UnknownName
 from wardlens.operators.requests import Request, answer
 from wardlens.plans import (
     admissions,
     checks,
+    deployment,
     exploration,
     extraction,
     facilities,
@@ -29,6 +31,7 @@ from wardlens.runtime import literal_rows
 from wardlens.session import build_session
 from wardlens.sources.tables import SCHEMAS, read_table
 from wardlens.streaming import jobs as streams
+from wardlens.warehouse import Warehouse
 
 MODULES = (
     refresh,
@@ -41,6 +44,7 @@ MODULES = (
     exploration,
     serving,
     publishing,
+    deployment,
     checks,
     streams,
 )
@@ -111,6 +115,15 @@ def _refresh(options: argparse.Namespace) -> int:
     return 0
 
 
+def _refit(options: argparse.Namespace) -> int:
+    spark = build_session(options.master)
+    warehouse = Warehouse.reopen(spark, f"{options.output}/{refresh.WAREHOUSE_FOLDER}")
+    grouped = refresh.refit_models(warehouse, options.output, options.groups, options.state)
+    sizes = grouped.select("cluster", "perfil_cluster", "tamanho_grupo", "silhueta").distinct()
+    sizes.orderBy("cluster").show(options.groups, truncate=False)
+    return 0
+
+
 def _check(options: argparse.Namespace) -> int:
     if not options.delivery and (options.published or not options.data):
         raise SystemExit("give --data, or --delivery with an optional --data or --published")
@@ -171,13 +184,17 @@ def _parser() -> argparse.ArgumentParser:
     full.add_argument("--output", required=True, help="folder for all tables of the run")
     full.add_argument("--reuse-extracted", action="store_true", help="skip the extraction")
 
+    refit = add("refit", _refit, "fit the models of a refresh again and update its dashboard")
+    refit.add_argument("--output", required=True, help="folder that the refresh wrote")
+    refit.add_argument("--groups", type=int, default=PROFILE_FIT.k, help="number of profiles")
+
     check = add("check", _check, "run the consistency checks; exit with 1 if an error check fails")
     check.add_argument("--delivery", help="check what a refresh wrote to this folder")
     figures = check.add_mutually_exclusive_group()
     figures.add_argument("--data", help="folder of the input tables, or of a delivery's figures")
     figures.add_argument("--published", type=Path, help="JSON object of the figures in print")
 
-    for command in (full, check):
+    for command in (full, refit, check):
         command.add_argument("--state", default=STATE_CODE, help="code of the state under study")
     return parser
 

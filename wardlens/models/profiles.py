@@ -73,12 +73,7 @@ def describe_groups(members: DataFrame, rule: NamingRule = NamingRule()) -> Data
     """
     (median_supply,) = exact_quantiles(members, [SUPPLY], [0.5])[SUPPLY]
     ample_from = as_decimal(rule.ample_supply_in_medians) * (median_supply or 0)
-    groups = members.groupBy("cluster").agg(
-        F.expr("count(*) AS municipios"),
-        F.expr(f"sum(cast({OCCUPANCY} AS decimal(18,2))) AS soma_ocupacao"),
-        F.expr(f"sum(cast({SUPPLY} AS decimal(18,2))) AS soma_oferta"),
-        F.expr("sum(internacoes_12m) AS internacoes_12m"),
-    )
+    groups = _group_sums(members, "cluster")
     regional = F.expr(f"soma_oferta >= {rule.regional_supply_from} * municipios")
     ample = F.expr(f"soma_oferta >= {ample_from:f} * municipios")
     pressured = F.expr(f"soma_ocupacao >= {rule.pressured_from} * municipios")
@@ -131,8 +126,26 @@ def group_labels(members: DataFrame) -> DataFrame:
 
 def profile_summary(members: DataFrame) -> DataFrame:
     """Size, occupancy, supply and demand of each named group, rounded for display."""
+    return _summary(describe_groups(members))
+
+
+def named_profile_summary(clusters: DataFrame) -> DataFrame:
+    """The same from a stored `cluster_table`, whose groups keep the names that they were given."""
+    return _summary(_group_sums(clusters, "perfil_cluster"))
+
+
+def _group_sums(members: DataFrame, key: str) -> DataFrame:
+    return members.groupBy(key).agg(
+        F.expr("count(*) AS municipios"),
+        F.expr(f"sum(cast({OCCUPANCY} AS decimal(18,2))) AS soma_ocupacao"),
+        F.expr(f"sum(cast({SUPPLY} AS decimal(18,2))) AS soma_oferta"),
+        F.expr("sum(internacoes_12m) AS internacoes_12m"),
+    )
+
+
+def _summary(groups: DataFrame) -> DataFrame:
     means = {"ocupacao_media": "soma_ocupacao", "leitos_10k_hab_media": "soma_oferta"}
-    return describe_groups(members).select(
+    return groups.select(
         "perfil_cluster",
         "municipios",
         *(
