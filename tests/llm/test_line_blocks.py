@@ -4,16 +4,20 @@ import html
 import re
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, in_order, prose
 from tests.support import input_rows, tuples
 from wardlens.llm import queries
-from wardlens.llm.line_blocks import extract_main_text, main_text
+from wardlens.llm.line_blocks import article_bounds, extract_main_text, main_text
 
 PAGES = "page_id bigint, url string, html string"
 ONE, TWO, OTHER, LONG = prose(40, 1), prose(50, 2), prose(20, 3), prose(200, 4)
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section number {n}</a>' for n in range(12)) + "</ul>"
 BODY = f"<h1>Title</h1><p>{ONE}<p>Short.<p>{TWO}</p><p>End.</p>"
+LINKS = "".join(f'<p><a href="/{n}">Section number {n}</a></p>' for n in range(4))
+FIRST, SECOND = f"<p>{ONE}</p><p>Short.</p>", f"<p>{TWO}</p><p>End.</p>"
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{OTHER}</header><nav>{MENU}</nav>
@@ -38,6 +42,25 @@ LAYOUTS = {
         <ul><li>End.</ul></div>""",
     "inside a form": f"<form><div>{MENU}</div><div>{BODY}</div></form>",
     "never closed": f"<nav>{MENU}<div>{BODY}",
+    "two parts": f"""<main><h1>Title</h1><div class=intro>{FIRST}</div>
+        <div class=body>{SECOND}</div></main>""",
+    "two sections": f"""{MENU}<div><h1>Title</h1><section class=a>{FIRST}</section>
+        <section class=b>{SECOND}</section></div>""",
+    "two plain boxes": f"""<div id=content><h1>Title</h1><div>{FIRST}</div><div>{SECOND}</div></div>
+        <div><p>(c) 2024 Example</p></div>""",
+    "deep wrappers": f"""<div><div><div><h1>Title</h1>{FIRST}</div></div></div>
+        <div><div><div>{SECOND}</div></div></div>""",
+    "misleading ids": f"""<article><h1>Title</h1><section id=side-effects>{FIRST}</section>
+        <section id=discussion><p>{TWO}</section><section id=cookies><p>End.</section></article>""",
+    "misleading classes": f"""<div class=social-history><h1>Title</h1><p>{ONE}
+        <span class=share-price>Short.</span><p class=menu-planning>{TWO}<p>End.</div>""",
+    "links in an article": f"""<article><h1>Title</h1><p>{ONE}<ul><li><a href=x>Short.</a></ul>
+        <p>{TWO}<table><tr><td><a href=x>End.</a></table></article>""",
+    "a link between the bounds": f"<h1>Title</h1><p>{ONE}<ul><li><a href=x>Short.</a></ul>{SECOND}",
+    "closing table": f"<div><h1>Title</h1>{FIRST}<p>{TWO}<table><tr><td>End.</table></div>",
+    "flat": f"<p>Welcome to Example Site</p>{LINKS}{BODY}{LINKS}<p>(c) 2024 Example</p>",
+    "flat with menus": f"<body><h1>Example Site</h1>{MENU}{BODY}{MENU}<p>(c) 2024 Example</body>",
+    "flat without links": f"<div>Welcome to Example Site</div>{BODY}<div>(c) 2024 Example</div>",
 }
 
 
@@ -70,6 +93,46 @@ def test_markup_is_read_as_a_browser_would(page, text):
     assert main_text(page) == text
 
 
+@given(
+    st.lists(st.sampled_from([0, 0, 0, 5, 30, 200]), max_size=30),
+    st.integers(1, 4),
+    st.sampled_from([1, 40, 80]),
+)
+def test_the_bounds_are_the_best_of_all_surge_and_dive_points(lengths, window, surge):
+    sums = [sum(lengths[at : at + window]) for at in range(len(lengths) + 1)]
+    threshold = max(1, min(surge, max(sums) / 2))
+    curve = "".join("^" if it >= threshold else "-" if it else "_" for it in sums)
+    worths = {
+        (start, stop): sum(lengths[start:stop]) - surge * sums[start:stop].count(0)
+        for start in (hill.start() for hill in re.finditer(r"-*\^[-^]*", curve))
+        for stop in (hill.end() for hill in re.finditer(r"-*\^[-^]*", curve))
+        if start < stop
+    } or {(0, 0): 0}
+    assert worths[article_bounds(lengths, window, surge)] == max(worths.values())
+
+
+def test_the_window_and_the_threshold_set_the_bounds():
+    page = f"<p>{LONG}</p>{LINKS}<p>{OTHER}</p>"
+    links = " ".join(f"Section number {n}" for n in range(4))
+    assert main_text(page) == LONG
+    assert main_text(page, window=5) == main_text(page, surge=40) == f"{LONG} {links} {OTHER}"
+
+
+def test_a_headline_reaches_over_its_byline():
+    page = f"<div>{OTHER}</div><div><h1>Title</h1><div>By Ann</div></div><div><p>{ONE}</div>"
+    assert main_text(page) == f"Title By Ann {ONE}"
+
+
+def test_the_distribution_alone_finds_most_sample_articles(medium_dir):
+    def unmarked(page):
+        page = re.sub(r"(</?)(article|aside|footer|header|main|nav|section)\b", r"\1div", page)
+        return re.sub(r' (class|id|role)="[^"]*"', "", page)
+
+    pages = [row["html"] for row in input_rows(medium_dir, "pages")]
+    right = [main_text(unmarked(page)) == main_text(page) for page in pages]
+    assert sum(right) / len(right) >= 0.9
+
+
 @pytest.mark.parametrize("junk", ["<div>", "<a b='", "</b>", "<!--", "<b>x", "<div><p>word</div>"])
 def test_hostile_pages_take_linear_time(junk):
     assert main_text(f"<article>{LONG}</article>" + junk * 30_000) == LONG

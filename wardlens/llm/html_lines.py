@@ -35,13 +35,19 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role that mark what surrounds an article.
+# A class, id or role marks what surrounds an article if the whole name is made of these words, and
+# at least one of them is in the first list.
 _FURNITURE_WORDS = _names(
     "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs"
     " comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer"
-    " discussion disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter"
-    " notice pager pagination popup promo promotion recommended related replies reply respond share"
-    " sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
+    " disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice"
+    " pager pagination popup promo promotion recommended related replies reply respond share"
+    " sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
+)
+_PLACING_WORDS = _names(
+    "area articles bar block bottom box buttons col column container form global inner item left"
+    " links list main outer posts primary reader right secondary section site slot stories thread"
+    " top unit user wrap wrapper"
 )
 
 _TAG = re.compile(
@@ -62,20 +68,25 @@ _HUGE_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 class Element:
     """An element of the page.
 
-    `block` is the nearest one that is not inline, and `box` the nearest that lays out blocks.
+    `block` is the nearest one that is not inline, `box` the nearest that is there for layout, and
+    `landmark` the nearest that calls itself an article or the main part. A box lies `depth` boxes
+    deep, and `path` is a hash of their names. It `is_page` if it holds all text.
     """
 
     name: str
     parent: "Element | None" = None
-    classes: str = ""
     furniture: bool = False
-    in_article: bool = False
     in_link: bool = False
     has_title: bool = False
-    has_blocks: bool = False
+    has_layout: bool = False
+    is_page: bool = True
     size: int = 0
+    depth: int = 0
+    path: int = 0
     block: "Element | None" = None
     box: "Element | None" = None
+    table: "Element | None" = None
+    landmark: "Element | None" = None
 
 
 @dataclass(slots=True)
@@ -88,7 +99,7 @@ class Line:
 
 
 def page_lines(page: str) -> list[Line]:
-    """The lines of a page in order, without those that its markup declares to be furniture."""
+    """The lines of a page in order, without those that its markup declares to be no content."""
     reader, position = _Reader(), 0
     for tag in _TAG.finditer(page):
         if tag.start() > position:
@@ -108,7 +119,7 @@ class _Reader:
 
     def __init__(self) -> None:
         root = Element("")
-        root.block = root.box = root
+        root.block = root.box = root.table = root
         self.elements, self.stack, self.open_names = [], [root], Counter()
         self.blocks: list[list[tuple[str, Element]]] = [[]]
 
@@ -125,7 +136,8 @@ class _Reader:
                 self.close("p")
             while self.stack[-1].name in _ENDS.get(name, ()):
                 self._pop()
-            self.stack[-1].block.has_blocks = True
+            if self.stack[-1].block.name == "td" and name not in _VOID:
+                self.stack[-1].table.has_layout = True
         elif name == "a":
             self.close("a")
         if name in _VOID or attributes.rstrip().endswith((" /", '"/', "'/")) or attributes == "/":
@@ -153,7 +165,7 @@ class _Reader:
             if text := " ".join("".join(text for text, _ in parts).split()):
                 linked = sum(len(text) for text, element in parts if element.in_link)
                 lines.append(Line(text, max(0, len(text) - linked), parts[0][1].block))
-        return lines
+        return [line for line in lines if line.block.landmark] or lines
 
     def _break(self) -> None:
         if self.blocks[-1]:
@@ -178,33 +190,44 @@ def _settle(element: Element, page_size: int) -> None:
     ):
         element.furniture = False
     element.furniture |= parent.furniture
-    # Wrappers inside an article only style it, so they do not set its lines apart.
-    lays_out = element.has_blocks and element.name not in _PROSE and parent.box.name != "article"
-    element.box = element if lays_out or landmark else parent.box
+    element.is_page = element.size == page_size
+    # Cells lay out a page if one of their table holds blocks, and else are read like paragraphs.
+    lays_out = element.table.has_layout if element.name == "td" else element.name not in _PROSE
+    element.box = element if lays_out and element.block is element else parent.box
+    element.depth, element.path = parent.box.depth + 1, hash((parent.box.path, element.name))
 
 
 def _element(name: str, attributes: str, parent: Element) -> Element:
     given = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    # The id of a heading only repeats its wording.
-    keys = ("class", "role") if name in HEADINGS else ("class", "id", "role")
-    labels = " ".join(given[key] for key in keys if key in given)
-    landmark = name in ("article", "main") or given.get("role") == "main"
-    landmark |= given.get("itemprop") == "articleBody"
-    furniture = (
-        (name in _FURNITURE and not (name == "header" and parent.in_article))
-        or "hidden" in given
-        or given.get("aria-hidden") == "true"
-        or bool(_INVISIBLE.search(given.get("style", "")))
-        or any(word.lower() in _FURNITURE_WORDS for word in _WORD.findall(labels))
-    )
     element = Element(
         name,
         parent,
-        classes=given.get("class", ""),
-        furniture=furniture and name not in ("html", "body"),
-        in_article=parent.in_article or landmark,
+        furniture=name not in ("html", "body") and _is_furniture(name, given, parent),
         in_link=parent.in_link or (name == "a" and "href" in given),
         has_title=name in ("h1", "main"),
     )
+    landmark = name in ("article", "main") or given.get("role") == "main"
+    element.landmark = element if landmark else parent.landmark
     element.block = parent.block if name in _INLINE else element
+    element.table = element if name == "table" else parent.table
     return element
+
+
+def _is_furniture(name: str, given: dict[str, str], parent: Element) -> bool:
+    # The header of an article holds its title.
+    excepted = {"header"} if parent.landmark else set()
+    if name in _FURNITURE and name not in excepted:
+        return True
+    if "hidden" in given or given.get("aria-hidden") == "true":
+        return True
+    if _INVISIBLE.search(given.get("style", "")):
+        return True
+    if name in _INLINE:
+        return False
+    labels = f"{given.get('class', '')} {given.get('role', '')}".split()
+    # The id of a heading, or of a section of an article, mostly repeats its wording.
+    titled = name in HEADINGS or (name == "section" and parent.landmark)
+    if "id" in given and (not titled or given["id"] == "comments"):
+        labels.append(given["id"])
+    telling = ({word.lower() for word in _WORD.findall(label)} - _PLACING_WORDS for label in labels)
+    return any(words - excepted and words <= _FURNITURE_WORDS for words in telling)

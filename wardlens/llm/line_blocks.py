@@ -1,11 +1,12 @@
 """Main-text extraction by the distribution of text over blocks of lines.
 
-With its markup stripped, a page is a column of lines with blank ones wherever the layout changes.
+With its markup stripped, a page is a column of lines, with blank ones where layout and menus stood.
 The text lengths are summed over a sliding window of lines. An article shows in that distribution as
-a surge that holds until the sums dive to zero, and the lines between the two points are kept.
+a surge that holds until the sums dive to zero, and all text between the two points is kept. It goes
+on across a dive if the surges beyond bring more text than the empty windows lack.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate, dropwhile
 
@@ -14,13 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import text_chunks
-from wardlens.llm.html_lines import HEADINGS, Element, Line, page_lines
-
-# When runs of lines compete, text inside an `article` or `main` element counts many times over, and
-# so does a run that has the page's headline in it or within a few lines before it.
-_ARTICLE_FACTOR = 50
-_HEADLINE_FACTOR = 4
-_HEADLINE_REACH = 3
+from wardlens.llm.page_layout import laid_out
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:
@@ -41,18 +36,30 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> Dat
 def main_text(page: str, window: int = 3, surge: int = 80) -> str:
     """The article of one page: its blocks in order, joined by single spaces.
 
-    A run of lines surges if `window` of them hold `surge` characters, or half the page's peak.
+    The sums surge where `window` lines hold `surge` characters, or half the peak of a sparse page.
+    """
+    lines = laid_out(page)
+    start, stop = article_bounds([line.length for line in lines], window, surge)
+    # The window at the foot of a surge only ends with the article's first line.
+    article = dropwhile(lambda line: not line.length, lines[start:stop])
+    return " ".join(line.text for line in article if line.text)
+
+
+def article_bounds(lengths: Sequence[int], window: int, surge: int) -> tuple[int, int]:
+    """The foot of a surge and the dive that have the most text between them.
+
+    Every empty window on the way counts as `surge` characters against it.
     """
-    lines = _spaced(page_lines(page), window)
-    sums = [0, *accumulate(_length(line) for line in lines)]
-    blocks = [sums[min(at + window, len(lines))] - sums[at] for at in range(len(lines))]
-    threshold = max(1, min(surge, max(blocks, default=0) / 2))
-    runs = [
-        [line for line in lines[start:dive] if line] for start, dive in _surges(blocks, threshold)
-    ]
-    if not runs:
-        return ""
-    return " ".join(line.text for line in _article(runs, [line for line in lines if line]))
+    totals = [0, *accumulate(lengths)]
+    sums = [totals[min(at + window, len(lengths))] - totals[at] for at in range(len(lengths))]
+    worth = [0, *accumulate(length if block else -surge for length, block in zip(lengths, sums))]
+    best, start = (0, 0), None
+    for foot, dive in _surges(sums, threshold=max(1, min(surge, max(sums, default=0) / 2))):
+        if start is None or worth[foot] < worth[start]:
+            start = foot
+        if worth[dive] - worth[start] > worth[best[1]] - worth[best[0]]:
+            best = start, dive
+    return best
 
 
 def _extract(
@@ -63,32 +70,6 @@ def _extract(
         yield batch.set_column(2, "text", pa.array(texts, pa.string()))
 
 
-def _spaced(lines: list[Line], window: int) -> list[Line | None]:
-    """The lines with a window of blank ones wherever the next stands in another box."""
-    spaced = []
-    for line in lines:
-        if spaced and spaced[-1].block.box is not line.block.box:
-            spaced += [None] * window
-        spaced.append(line)
-    return spaced
-
-
-def _length(line: Line | None) -> int:
-    """What a line adds to the distribution. One that is mostly links adds nothing."""
-    if line is None or _is_menu(line):
-        return 0
-    return len(line.text) * (_ARTICLE_FACTOR if line.block.in_article else 1)
-
-
-def _is_menu(line: Line) -> bool:
-    article_prose = line.block.in_article and _is_paragraph(line)
-    return 3 * line.unlinked < len(line.text) and not article_prose
-
-
-def _is_paragraph(line: Line) -> bool:
-    return line.block.name == "p" or line.block.name in HEADINGS
-
-
 def _surges(blocks: list[int], threshold: float) -> Iterator[tuple[int, int]]:
     """For each rise of the sums that reaches the threshold: its foot, and the dive after it."""
     foot, surged = 0, False
@@ -98,37 +79,3 @@ def _surges(blocks: list[int], threshold: float) -> Iterator[tuple[int, int]]:
             if surged:
                 yield foot, at
             foot, surged = at + 1, False
-
-
-def _article(runs: list[list[Line]], lines: list[Line]) -> list[Line]:
-    """The lines of the strongest run, from its headline to the last dive within its box."""
-    place = {id(line): at for at, line in enumerate(lines)}
-
-    def opening(start: int) -> list[Line]:
-        """A headline just before the line at `start`, with the paragraphs in between."""
-        before = lines[max(0, start - _HEADLINE_REACH) : start]
-        return list(filter(_is_paragraph, dropwhile(lambda line: not _is_headline(line), before)))
-
-    def strength(run: list[Line]) -> int:
-        titled = any(map(_is_headline, run)) or opening(place[id(run[0])])
-        return sum(map(_length, run)) * (_HEADLINE_FACTOR if titled else 1)
-
-    # A dive at a figure or a list of links does not end the article if its box goes on after it.
-    box = max(runs, key=strength)[-1].block.box
-    own = [at for at, line in enumerate(lines) if _alike(line.block.box, box) and _length(line)]
-    body = [line for line in lines[own[0] : own[-1] + 1] if _length(line) or _is_paragraph(line)]
-    return body if box.name == "article" or any(map(_is_headline, body)) else opening(own[0]) + body
-
-
-def _is_headline(line: Line) -> bool:
-    return line.block.name == "h1" and not _is_menu(line)
-
-
-def _alike(one: Element, other: Element) -> bool:
-    """Whether two boxes are the same, or siblings that the page marks as being of one kind."""
-    if one is other or one.name == "article":
-        return one is other
-    marked = bool(one.classes) or one.in_article or one.name == "section"
-    return (
-        marked and (one.parent, one.name, one.classes) == (other.parent, other.name, other.classes)
-    )
