@@ -6,7 +6,7 @@ import re
 from tests.llm.corpus import documents, in_order, listed, odd_rows, sha256
 from tests.support import input_rows, tuples
 from wardlens.llm import queries
-from wardlens.llm.credentials import find_secrets
+from wardlens.llm.credentials import RULES, SCOPE_BREAK, SECRET, find_secrets
 
 KEY_ID = "AKIA" + "MADEUP0123456789"
 RANDOM = "Zx9" * 13 + "Q"
@@ -90,6 +90,38 @@ def test_weak_parts_count_only_beside_a_complement_in_their_scope(spark):
     } == cases
 
 
+def linked_by_comparing_all_parts(text, reach):
+    breaks = [match.start() for match in re.finditer(SCOPE_BREAK, text, re.ASCII)]
+    parts = [
+        (rule, *match.span(), sum(at < match.start() for at in breaks))
+        for rule in RULES
+        for match in re.finditer(rule.pattern, text, re.ASCII)
+        if re.search(rule.valid, match[0], re.ASCII)
+    ]
+    for rule, start, end, scope in sorted(parts, key=lambda part: part[1]):
+        others = [part[:3] for part in parts if part[3] == scope]
+        covered = any(not it.weak and first <= start and end <= last for it, first, last in others)
+        complemented = any(
+            (it.role == SECRET) != (rule.role == SECRET)
+            and 0 <= max(first - end, start - last) <= reach
+            for it, first, last in others
+        )
+        if not rule.weak or (complemented and not covered):
+            yield rule.kind, start, end, rule.weak
+
+
+def test_the_interval_join_links_what_comparing_all_parts_does(spark):
+    draw = random.Random(1)
+    parts = [KEY_ID, RANDOM, "user=ada", "pwd=abc123", "token=" + "z" * 12, "host=db", "ssh://x.y"]
+    gaps = ["", " ", " ", "\n", "\n\n", "\n[next]", *(" é".ljust(size) for size in range(18, 23))]
+    texts = [
+        "".join(draw.choice(parts) + draw.choice(gaps) for _ in range(12)) for _ in range(300)
+    ]
+    found = tuples(find_secrets(documents(spark, enumerate(texts)), reach=20))
+    assert found == [(n, [*linked_by_comparing_all_parts(it, 20)]) for n, it in enumerate(texts)]
+    assert sum(span.weak for _, spans in found for span in spans) > 300
+
+
 def test_an_empty_table_stays_empty(spark):
     assert find_secrets(documents(spark, [])).isEmpty()
 
