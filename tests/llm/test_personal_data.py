@@ -4,6 +4,7 @@ import random
 import re
 from dataclasses import replace
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from wardlens.llm import queries
 from wardlens.llm.personal_data import find_personal_data, fit_tagger
 from wardlens.llm.pii_examples import annotated_examples
 from wardlens.llm.skip_chain import propagate
+from wardlens.llm.word_forms import Tokens
 
 
 def digits(text):
@@ -80,6 +82,56 @@ def test_held_out_accuracy(tagger):
     assert len(truth & found) / len(found) > 0.85 and len(truth & found) / len(truth) > 0.75
 
 
+def hand_written():
+    """The sentences without their marks, and the entities in each."""
+    lines = Path(__file__).with_name("personal_sentences.txt").read_text("utf-8").splitlines()
+    marked = [line for line in lines if not line.startswith("#")]
+    kinds = {"[": "name", "{": "address"}
+    entities = [re.findall(r"([\[{])(.*?)[]}]", line) for line in marked]
+    texts = [re.sub(r"[][{}]", "", line) for line in marked]
+    return texts, [[(kinds[mark], text) for mark, text in some] for some in entities]
+
+
+def test_accuracy_on_hand_written_sentences(tagger):
+    texts, entities = hand_written()
+    truth, found = (
+        {(row, entity) for row, some in enumerate(table) for entity in some}
+        for table in (entities, tagged(tagger, *texts))
+    )
+    assert len(texts) >= 200
+    assert len(truth & found) / len(found) > 0.85 and len(truth & found) / len(truth) > 0.85
+
+
+def test_hyphens_apostrophes_lower_case_and_streets_before_their_number(tagger):
+    texts = ("Dr. Anne-Marie O’Brien's notes", "Sie wohnt in Hauptstraße 12.", "ask john smith")
+    assert tagged(tagger, *texts) == [
+        [("name", "Anne-Marie O’Brien")], [("address", "Hauptstraße 12")], [("name", "john smith")]
+    ]
+    assert tagged(tagger, "Police said so. Microsoft said no.") == [[]]
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Mr. Okafor rang. Okafor left.",
+        "Vantor rose, and Vantor fell.",
+        "Ana Brel met BREL and Ana",
+        "Brel, 4 Elm Road. Dear Brel,",
+    ],
+)
+def test_short_documents_are_tagged_as_by_enumerating_all_labellings(tagger, text):
+    tokens = Tokens.of(pa.array([text]))
+    scores, edges = tagger.potentials(tokens)
+    labels = np.array(list(product(range(3), repeat=scores.shape[1])))
+    totals = scores[labels, np.arange(scores.shape[1])].sum(axis=1, dtype=float)
+    for table, (left, right) in zip(tagger.couplings, edges):
+        totals += table[labels[:, left], labels[:, right]].sum(axis=1)
+    odds = np.exp(totals - totals.max())
+    exact = np.stack([odds @ (labels == label) for label in range(3)]) / odds.sum()
+    assert propagate(scores, edges, tagger.couplings)[0] == pytest.approx(exact, abs=0.05)
+    assert tagger.tag(pa.array([text])) == tagger.spans(tokens, exact, 0.7)
+
+
 def test_skip_edges_carry_a_name_to_distant_mentions_of_its_own_document(tagger):
     text = f"Écrit: we thank Dr. Ana Okafor in Lisbon. {prose(2000, 0)}. Then Okafor left Lisbon."
     assert tagged(tagger, text, "Then Okafor left.") == [

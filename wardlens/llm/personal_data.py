@@ -4,7 +4,7 @@ Each document is tagged on its own, so nothing is shuffled.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -51,10 +51,10 @@ PATTERNS = {
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
-def fit_tagger(labelled: DataFrame | None = None, max_rows: int = 3000) -> SkipChainCrf:
-    """Train on at most `max_rows` rows of `text` and `spans`, or else on as many from templates."""
+def fit_tagger(labelled: DataFrame | None = None, max_rows: int = 6000) -> SkipChainCrf:
+    """Train on at most `max_rows` rows of `text` and `spans`, or else on as many made-up texts."""
     if labelled is None:
-        return SkipChainCrf.fit(*annotated_examples(max_rows))
+        return _default_tagger(max_rows)
     rows = labelled.select("text", "spans").dropna().orderBy(F.xxhash64("text")).take(max_rows)
     spans = [[(span.kind, span.start, span.end) for span in row.spans] for row in rows]
     return SkipChainCrf.fit([row.text for row in rows], spans)
@@ -75,10 +75,15 @@ def find_personal_data(docs: DataFrame, tagger: SkipChainCrf, confidence: float
     )
 
 
+@cache
+def _default_tagger(texts: int) -> SkipChainCrf:
+    return SkipChainCrf.fit(*annotated_examples(texts))
+
+
 def _find(
     batches: Iterable[pa.RecordBatch], tagger: Broadcast, confidence: float
 ) -> Iterator[pa.RecordBatch]:
-    for rows in text_chunks(batches, 1 << 19):
+    for rows in text_chunks(batches, 1 << 18):
         tagged = tagger.value.tag(rows["text"], confidence)
         found = map(_combined, _pattern_spans(rows["text"]), tagged)
         yield pa.record_batch({"doc_id": rows["doc_id"], "spans": pa.array(found, _SPANS)})

@@ -1,7 +1,8 @@
-"""Annotated sentences from templates, for training the tagger where no labelled text exists.
+"""Annotated texts from sentence frames, for training the tagger where no labelled text exists.
 
-All names, streets and filler words are made of random syllables. The tagger thus learns the wording
-around personal data, and that repeated mentions agree, rather than a list of names.
+Every person and address is made up, of listed names or of random syllables. The same syllables also
+make firms, products, places and whole sentences, so the tagger learns the form of personal data and
+the wording around it, and that repeated mentions agree.
 """
 
 import random
@@ -9,101 +10,225 @@ import re
 import string
 
 from wardlens.llm.skip_chain import Span
-
-# Wording that gives a person or a street address away, in English, German, French and Spanish.
-TEMPLATES = (
-    "Mr. {name}", "Mrs. {name}", "Ms. {name}", "Dr. {name}", "Prof. {name}", "Dear {name},",
-    "my name is {name}", "Name: {name}", "please contact {name}", "signed by {name}",
-    "written by {name}", "the patient {name}", "Regards, {name}", "{name} said", "{name}, born",
-    "Herrn {name}", "Frau {name}", "mein Name ist {name}", "ich heiße {name}",
-    "Monsieur {name}", "Madame {name}", "je m'appelle {name}",
-    "Sr. {name}", "Sra. {name}", "me llamo {name}",
-    "{mailbox}@example.org",
-    "lives at {address}", "Address: {address}", "ship to {address}", "{address}",
-    "wohnt in {address}", "habite au {address}", "vive en {address}",
-)
-STREETS = "Street St Avenue Ave Road Rd Lane Drive Boulevard".split()
-
-# Frequent short words of the same languages, which announce nothing by themselves.
-COMMON_WORDS = """
-    a an and are as at be by for from he in is it m me my of on or our she that the this to was we
-    with als das dem den der die ein eine für ich ist mein mit nicht und von zu au ce dans de des du
-    elle en est et il je la le les pas pour que qui un une con el es las los no para por se su una y
-""".split()
+from wardlens.llm.word_classes import CLASSES, STREET_ENDINGS
+
+
+def _frames(text: str) -> list[str]:
+    return [frame.strip(" \n").replace("¶", "\n") for frame in text.split("|")]
+
+
+# Frames in English, German, French and Spanish, with ¶ for a line break. A slot names a word class
+# or one of `_Writer`'s fillings, and takes a capital if it has one. Here any name is a person's:
+_INTRODUCTIONS = _frames("""
+    {Title}. {name} {words}. | {Words} {Title}. {name}. | {Words} {Title} {name} {words}.
+    | {Title} {name} {act} {words}. | {Greeting} {name},¶{Words}. | {Greeting} {name}, {words}!
+    | {Greeting} {Title} {name}, | {Greeting},¶{name}¶ | Kind {greeting}, {name}¶ | {Field}: {name}¶
+    | {Role}: {name}¶ | {Role} {field}: {name}, {words}. | From: {full}¶ | To: {full} <{mailbox}>¶
+    | My name is {name}. | {Words}, my name is {name} and {words}. | {Words} {mailbox} {words}.
+    | {Function} {role} {name} {words}. | {Words} our {role}, {name}, {words}.
+    | {Words} my {role} {name}. | {Words} a {role} named {name} {words}.
+    | Mein Name ist {name}. | Ich heiße {name} und {words}. | Sehr geehrte Frau {name},¶
+    | Je m'appelle {name}, {words}. | {Words} M. {name} {words}. | Me llamo {name} y {words}.
+    | Mi nombre es {name}. | {Words} {Title} {Title}. {name} {words}.
+""")
+# Here a full name is a person's, while a firm, a product or a place may stand in the same spot:
+_MENTIONS = _frames("""
+    {who} {act} {words}. | {who} {words}. | {Words} {who}. | {Words} {who} {words}.
+    | {Words} {function} {who}, {words}. | {Words}, {who} {act} {words}. | {who}'s {words}.
+    | "{Words}," {act} {who}. | {who}, {number}, {words}. | {Words} by {who} {words}.
+    | {Words} {who} and {full} {words}. | {Words} with {who} on {Calendar}.
+    | {Function} {who} {words}? | {who} ({words}) {words}. | {Words} in {Place}, {who} {words}.
+    | {Words} to {who} at {thing}. | {Role} {full} {words}. | {Word} {full} {words}.
+    | {Word}: {who}¶ | {Words}: {who}, {full}.
+""")
+_ADDRESSES = _frames("""
+    {Words} {act} at {address}. | {Words} at {address}, {Place}. | {Words} to {address} {words}.
+    | Address: {address}¶ | {full}¶{address}¶{Word} {postcode}¶ | {Words} {address} in {Word}.
+    | {Words} {full}, {address}, {postcode} {Word}. | {address} {words}. | {Words} is {address}.
+    | {Words} {act} in {address} in {Place}. | {Words} in der {address} {words}.
+    | Adresse : {address}, {postcode} {Place}¶ | {Words} au {address} à {Word}.
+    | {Words} en {address}, {Word}. | {Words} en la {address} {words}. | {Word}: {address}, {Word}¶
+""")
+_DECOYS = _frames("""
+    {Words}. | {Words}, {words}. | {Word} {act} {words}. | {Institution} {act} {words}.
+    | {Words} {number} {words}. | {Words} on {number} {Calendar} {year}. | {Word} {number} {words}.
+    | {Words} {Word} {number}, {words}. | {Words} {number} {Word} {Word} {words}. | {Word} {Word}¶
+    | {Words} the {street} {words}. | {Words} {Word} {Street} {words}. | {Words} {number} {street}.
+    | {Words} {street_first} {words}. | {Greeting} {Role}, {words}. | {Greeting} {Institution},¶
+    | {Greeting} {words}. | {Greeting}, {words}. | The {role} {act} {words}. | {Role} {Word} {words}.
+    | {Field}: {words}¶ | {Word}: {Words}¶ | {Words} the {title} {words}. {Words}.
+    | {Words} {role}. {Words}. | {Word} {Function} {Word} {Word}¶ | {Words} in {Place} {words}.
+    | {Word} (c) {year} {thing}. {Words}. | {Words} the {thing}, {Word} {number}.{number}.
+    | Der {Word} {word} die {Word} {function} {Word}. | {Words} {word}@{word}.org {words}.
+""")
 
 _SLOT = re.compile(r"\{(\w+)\}")
+_ONSETS = ["", *"bcdfghjklmnprstvwz", *"br ch cl gr pr sch sh st th tr".split()]
+_RIMES = [*"aaeeiioouéüñ", *"ai an ar el en er es ie in ing on or ou ung".split()]
+_LISTS = CLASSES | {"ending": STREET_ENDINGS, "letter": string.ascii_lowercase}
+_NUMBERS = {
+    "number": (range(1, 10), range(10, 100), range(100, 1000)),
+    "house": (range(1, 10), range(10, 100), range(100, 1000), range(1000, 4000)),
+    "year": (range(1000, 2040),),
+    "postcode": (range(10_000, 100_000),),
+}
+
+# How often each kind of word turns up in text of no known language, and odd starts of sentences.
+_STRAYS = {"word": 60, "function": 20, "particle": 10, "code": 2, "house": 2, "given": 2}
+_STRAYS |= dict.fromkeys(("family", "street", "street_first", "role", "title", "act"), 1)
+_OPENINGS = """{Letter}. | {Letter}. | {WORD} {word}. | {WORD}, {word}. | {Word} de la, | {word}
+    | {word} {particle} | {Word} {particle} {function}"""
+
+Part = tuple[str, str | None]
 
 
 def annotated_examples(count: int, seed: int = 0) -> tuple[list[str], list[list[Span]]]:
-    """`count` short texts and the spans in each; about a third of them hold none."""
-    draw = random.Random(seed)
-    examples = [_example(draw) for _ in range(count)]
-    return [text for text, _ in examples], [spans for _, spans in examples]
-
-
-def _example(draw: random.Random) -> tuple[str, list[Span]]:
-    topics = [_word(draw).title() for _ in range(2)]
-    insertions = [[(_decoy(draw, topics), None)] for _ in range(3)]
-    for _ in range(draw.choice((0, 1, 2))):
-        insertions += _entity(draw)
-    draw.shuffle(insertions)
-    text, spans = "", []
-    for insertion in insertions:
-        opening = _filler(draw)
-        text += f"{opening[:1].upper()}{opening[1:]} ".lstrip()
-        for part, kind in insertion:
+    """`count` short texts and the spans in each; about half of them hold none."""
+    draw, texts, spans = random.Random(seed), [], []
+    for _ in range(count):
+        texts.append("")
+        spans.append([])
+        for part, kind in _Writer(draw).text():
             if kind:
-                spans.append((kind, len(text), len(text) + len(part)))
-            text += part
-        text += f" {_filler(draw).lower()}".rstrip()
-        text += draw.choice((". ", ". ", ".\n", ", ", "! ", " | "))
-    return text.rstrip(), spans
-
-
-def _decoy(draw: random.Random, topics: list[str]) -> str:
-    """Capitals, numbers and repeats that are no personal data."""
-    topic, mark = draw.choice(topics), draw.choice(string.punctuation.replace("@", ""))
-    return draw.choice(
-        (
-            topic,
-            " ".join(topics),
-            str(draw.randrange(3000)),
-            f"{draw.randrange(3000)} {topic}",
-            f"{topic}{draw.choice(('', '.', mark))} {draw.choice(STREETS)}",
-            f"{topic} {draw.choice(STREETS).lower()}",
-            f"{mark} ".join(_filler(draw).upper().split()),
-            " ".join([draw.choice(COMMON_WORDS).title()] * 3),
-            " ".join([draw.choice(STREETS)] * draw.randrange(2, 20)),
-        )
-    )
-
-
-def _entity(draw: random.Random) -> list[list[tuple[str, str | None]]]:
-    """A filled template as labelled parts, and for a person some bare mentions besides."""
-    given, family = _word(draw).title(), _word(draw).title()
-    name = draw.choice((family, f"{given} {family}", f"{given} {family}"))
-    fillings = {
-        "name": (name, "name"),
-        "mailbox": (f"{given}.{family}".lower(), "name"),
-        "address": (f"{draw.randrange(1, 2000)} {name} {draw.choice(STREETS)}", "address"),
-    }
-    before, slot, after = _SLOT.split(draw.choice(TEMPLATES))
-    mentions = [[(draw.choice((family, name)), "name")] for _ in range(draw.choice((0, 1, 2)))]
-    return [
-        [(before, None), fillings[slot], (after, None)], *(mentions if slot != "address" else [])
-    ]
-
-
-def _filler(draw: random.Random) -> str:
-    words = [
-        draw.choice(COMMON_WORDS) if draw.random() < 0.5 else _word(draw)
-        for _ in range(draw.randrange(6))
-    ]
-    return " ".join(word.title() if draw.random() < 0.15 else word for word in words)
-
-
-def _word(draw: random.Random) -> str:
-    return "".join(
-        draw.choice(string.ascii_lowercase) + draw.choice("aeiou")
-        for _ in range(draw.randint(3, 4))
-    )
+                spans[-1].append((kind, len(texts[-1]), len(texts[-1]) + len(part)))
+            texts[-1] += part
+    return texts, spans
+
+
+class _Writer:
+    """Writes one text, in which one person and one thing may come up several times."""
+
+    def __init__(self, draw: random.Random) -> None:
+        self.draw, self.case = draw, draw.choices((str, str.lower, str.upper), (45, 4, 1))[0]
+        self.given, self.family = self._name("given"), self._name("family")
+
+    def text(self) -> list[Part]:
+        draw = self.draw
+        if draw.random() < 0.3:
+            return [(self._gibberish(), None)]
+        sentences = [self._filled(_DECOYS) for _ in range(draw.randrange(3))]
+        for topic in (self._thing(), self._word().title()):
+            sentences += [self._filled(_MENTIONS, (topic, None)) for _ in range(draw.randrange(3))]
+        if draw.random() < 0.3:
+            sentences.append(self._filled(_ADDRESSES))
+        if draw.random() < 0.6:
+            full = (self._full_name(self.given, self.family), "name")
+            listed = self.given.lower() in CLASSES["given"]
+            frames = _MENTIONS if draw.random() < (0.6 if listed else 0.3) else _INTRODUCTIONS
+            sentences.append(self._filled(frames, full))
+            introduced = " ".join(part.title() for part, kind in sentences[-1] if kind)
+            for bare in draw.choices((self.given, self.family), (1, 2), k=draw.randrange(3)):
+                if bare in introduced:
+                    sentences.append(self._filled(_MENTIONS, (bare, "name")))
+        draw.shuffle(sentences)
+        spaced = (part for sentence in sentences for part in (*sentence, (" ", None)))
+        return [(self.case(text), kind) for text, kind in spaced]
+
+    def _filled(self, frames: list[str], who: Part = ("", None)) -> list[Part]:
+        pieces = _SLOT.split(self.draw.choice(frames))
+        parts = [(pieces[0], None)]
+        for slot, after in zip(pieces[1::2], pieces[2::2]):
+            (text, kind), *rest = [who] if slot == "who" else self._filling(slot.lower())
+            parts += [(text.capitalize() if slot.istitle() else text, kind), *rest, (after, None)]
+        return parts
+
+    def _filling(self, slot: str) -> list[Part]:
+        match slot:
+            case "name":
+                full = self._full_name(self.given, self.family)
+                initialled = f"{self._one_of('{Letter}. | {Letter}. {Letter}.')} {self.family}"
+                forms = (full, self.given, self.family, self.family.upper(), initialled)
+                return [(*self.draw.choices(forms, (8, 3, 4, 3, 1)), "name")]
+            case "full":
+                return [(self._full_name(self._name("given", 0.8), self._name("family")), "name")]
+            case "mailbox":
+                return [(f"{self.given}.{self.family}".lower(), "name"), ("@example.org", None)]
+            case "address":
+                return [(self._address(), "address")]
+            case "thing":
+                return [(self._thing(), None)]
+            case "words":
+                return [(self._words(self.draw.randint(1, 5)), None)]
+        return [(self._word_of(slot), None)]
+
+    def _word_of(self, slot: str) -> str:
+        if slot in _LISTS:
+            return self.draw.choice(_LISTS[slot])
+        if slot in _NUMBERS:
+            return str(self.draw.choice(self.draw.choice(_NUMBERS[slot])))
+        if slot == "code":
+            signs = self.draw.choice((string.digits, string.hexdigits, "0123456789.-"))
+            return "".join(self.draw.choices(signs, k=self.draw.randint(6, 20)))
+        return self._word()
+
+    def _one_of(self, patterns: str) -> str:
+        def filled(slot: re.Match) -> str:
+            word = self._word_of(slot[1].lower())
+            if slot[1].isupper():
+                return word.upper()
+            return word.title() if slot[1].istitle() else word
+
+        return _SLOT.sub(filled, self.draw.choice(patterns.split("|")).strip())
+
+    def _name(self, word_class: str, listed: float = 0.5) -> str:
+        # Without capitals, only a listed name can be told from other words.
+        if self.case is not str:
+            return self._word_of(word_class).title()
+        slots = self.draw.choices((word_class, "word"), (listed, 1 - listed), k=2)
+        name, second = (self._word_of(slot).title() for slot in slots)
+        prefix = self.draw.choice(("O'", "D'", "Mc", "Mac")) if word_class == "family" else ""
+        return self.draw.choices((name, f"{name}-{second}", prefix + name), (8, 1, 1))[0]
+
+    def _full_name(self, given: str, family: str) -> str:
+        if self.case is not str or self.draw.random() < 0.75:
+            return f"{given} {family}"
+        middle = self._one_of("{Letter}. | {Given} | {particle} | {Family} | van der | de la")
+        forms = [(given, middle, family)] * 3 + [(given, family.upper())]
+        if family.lower() in CLASSES["family"]:
+            forms.append((f"{given[0]}.", family))
+        return " ".join(self.draw.choice(forms))
+
+    def _address(self) -> str:
+        return self._one_of("""
+            {house} {Word} {Street} | {house} {Word} {Street} | {house} {Word} {Word} {Street}
+            | {house} {Family} {Street} | {house} {Place} {Word} {Street} | {house} {Given} {Street}
+            | {house} {Institution} {Street} | {house}{LETTER} {Word} {Street}
+            | {house} {Place} {number}th {Street} | {house} {Word} {Street}, {Unit} {number}
+            | {Word}{ending} {number} | {Word}{ending} {number}{letter} | {Word}str. {number}
+            | {Word}er Straße {number} | {Given}-{Family}-{Ending} {number}
+            | {number} {street_first} {Word} | {number} {street_first} {particle} {Word}
+            | {number}, {street_first} de la {Word} | {number} avenue {Given} {Word}
+            | {number} boulevard des {Word} | {Street_first} {Word} {number}
+            | {Street_first} {particle} {Word}, {number} | {street_first} {Word} {Word} {number}
+        """)
+
+    def _thing(self) -> str:
+        return self._one_of("""
+            {Word} | {Word} | {Word} {Word} | {Word} {Word} | {Word} {Institution} | {WORD} {Word}
+            | {Word} {Word} {Institution} | {Place} | {Place} {Word} | {Place} {Institution} | {WORD}
+            | {Institution} of {Word} | {Institution} {Word} | {Family} {Institution} | {Word}{Word}
+            | {Word} {number} | {Calendar} | {Word}-{Word} | {Given} {Institution} | San {Given}
+        """)
+
+    def _gibberish(self) -> str:
+        """Text in no known language, where a listed word means nothing, and junk made of it."""
+        draw, words = self.draw, []
+        for _ in range(draw.randint(3, 8)):
+            slots = draw.choices(list(_STRAYS), _STRAYS.values(), k=draw.choice((1, 2, 5, 12)))
+            slots[0] = draw.choice((*[slots[0]] * 3, "given", "function", "letter"))
+            sentence = " ".join(map(self._word_of, slots)).capitalize()
+            if draw.random() < 0.3:
+                sentence = self._one_of(_OPENINGS) + " " + sentence
+            words += (sentence + draw.choice("....,")).split()
+        if draw.random() < 0.1:
+            words = [word for word in words[:8] for _ in range(draw.randint(2, 6))]
+        mark = draw.choice(("", "", "", " |", draw.choice(string.punctuation) * draw.randint(2, 3)))
+        text = " ".join(word + mark + "\n" * (draw.random() < 0.03) for word in words)
+        return text.upper() if draw.random() < 0.15 else text
+
+    def _words(self, count: int) -> str:
+        return " ".join(map(self._word_of, self.draw.choices(("function", "word"), k=count)))
+
+    def _word(self) -> str:
+        syllables = range(self.draw.choice((1, 2, 2, 3)))
+        return "".join(self.draw.choice(_ONSETS) + self.draw.choice(_RIMES) for _ in syllables)

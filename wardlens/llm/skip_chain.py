@@ -1,266 +1,248 @@
 """A skip-chain conditional random field for tagging entities (Sutton and McCallum, 2004).
 
-Only tokens that start with a capital or a digit, or stand in an e-mail's local part, can be
-entities. Chain edges join such mentions where they are neighbours. Skip edges, which share one
+Every token is a node, and chain edges join it to its neighbours. Skip edges, which share one
 potential, join the mentions of a word in a document to the most telling of them, whatever their
 case or distance. As the graph has loops, marginals come from loopy belief propagation, in training
 too.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wardlens.llm.arrays import GOLDEN, flat_bytes, run_starts, slice_hashes
+from wardlens.llm.arrays import run_starts
+from wardlens.llm.word_forms import SHAPES, WORD_CLASSES, Tokens, is_among
 
 Span = tuple[str, int, int]
 
-_ROUNDS = 8
-_LEARNING_RATE = 1.5
-
-# Rarer features would only memorise the names in the training texts.
-_LEAST_TEXTS = 3
-
-# The tokens around a mention whose text is a feature, and those whose shape is.
-_WORD_OFFSETS = (-3, -2, -1, 0, 1, 2)
-_SHAPE_OFFSETS = (-1, 0, 1)
-_CAPITAL, _NUMBER, _LOCAL_PART = 1, 2, 3
-_UPPER_CASE = np.array([chr(code_point).isupper() for code_point in range(0x800)])
-
+# A feature is the joint value of these properties of the tokens at these offsets. A token's form is
+# its shape and its class together.
+TEMPLATES = (
+    *((("word", offset), ("shape", 0)) for offset in range(-3, 3)),
+    *((("form", offset), ("shape", 0)) for offset in (-3, -2, -1, 1, 2, 3)),
+    *((("form", offset), ("form", 0)) for offset in (-1, 1)),
+    (("form", 0),),
+    (("shape", 0),),
+    (("ending", 0), ("shape", 0)),
+    (("shape", -1), ("form", 0), ("shape", 1)),
+    (("form", -2), ("shape", -1), ("shape", 0)),
+    (("form", -1), ("shape", 0), ("shape", 1)),
+    (("form", 2), ("shape", 1), ("shape", 0)),
+)
 
-@dataclass(frozen=True)
-class Graph:
-    """The mentions in some texts: their byte ranges, hashed `features` and `chain` edges.
+_ROUNDS = 8
+_LEARNING_RATE = 0.4
+_BATCH_TEXTS = 32
 
-    Mentions of the same word in the same text have the same number in `words`.
-    """
+# Training starts from these scores for differing labels, along the chain and across skip edges.
+_FIRST_COUPLINGS = (-2, -4)
 
-    data: np.ndarray
-    bounds: np.ndarray
-    owners: np.ndarray
-    starts: np.ndarray
-    stops: np.ndarray
-    features: np.ndarray
-    chain: np.ndarray
-    words: np.ndarray
+# Rarer words would only memorise the names in the training texts.
+_LEAST_TEXTS = 4
 
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Graph":
-        data, bounds = flat_bytes(texts)
-        starts, stops = _tokens(data, bounds)
-        owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds)))
-        marks = data.take(stops, mode="clip") * (stops < bounds[1:][owners])
-        shapes = _shapes(data, starts, stops, marks)
-        # Setting this bit folds the case of ASCII and Latin-1 letters.
-        hashes = slice_hashes(data | np.uint8(0x20), starts, stops)
-        at = np.flatnonzero(shapes)
-        features = _features(at, owners, hashes, shapes, marks)
-        spaced = (stops[at[:-1]] + 1 == starts[at[1:]]) & (marks[at[:-1]] == ord(" "))
-        left = np.flatnonzero(spaced & (np.diff(owners[at]) == 0))
-        # Equal numbers need not mean the same, so each stands alone.
-        words = np.where(shapes[at] == _NUMBER, at, hashes[at].view(np.int64) + owners[at])
-        chain = np.stack([left, left + 1])
-        return cls(data, bounds, owners[at], starts[at], stops[at], features, chain, words)
-
-    def edges(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The chain edges, and skip edges from each word's likeliest entity to its repeats."""
-        order = np.lexsort((_softmax(scores)[0], self.words))
-        firsts = run_starts(self.words[order])
-        hubs = np.repeat(order[firsts], np.diff(firsts, append=len(order)))
-        return self.chain, np.stack([hubs, order])[:, hubs != order]
-
-    def annotated_kinds(self, spans: Sequence[Sequence[Span]]) -> list[str | None]:
-        """For each mention the kind of the span of its text that it starts in."""
-        places = zip(self.owners, self.code_points(self.owners, self.starts))
-        return [
-            next((kind for kind, start, end in spans[owner] if start <= at < end), None)
-            for owner, at in places
-        ]
-
-    def common_features(self, texts: int) -> np.ndarray:
-        """The features that occur in at least so many `texts`."""
-        own = np.split(self.features, run_starts(self.owners), axis=1)
-        features, counts = np.unique(np.concatenate([*map(np.unique, own)]), return_counts=True)
-        return features[counts >= texts]
-
-    def code_points(self, owners: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Byte offsets as code point offsets within their texts."""
-        continuations = np.flatnonzero(self.data >> 6 == 2)
-        ends = np.stack([offsets, self.bounds[owners]])
-        return np.subtract(*(ends - np.searchsorted(continuations, ends)))
+# A word gets skip edges if, on its own, one of its mentions is an entity with this probability.
+_TELLING = 0.05
 
 
 @dataclass(frozen=True)
 class SkipChainCrf:
     """Log-potentials by label, where label 0 is no entity and the others are the `kinds`.
 
-    `weights` has a column per feature and a last one of zeros; `couplings` has the chain's matrix
-    and the skip edges'.
+    `weights` has a table per template, with a row per kind. `couplings` has the chain's matrix and
+    the skip edges'.
     """
 
     kinds: tuple[str, ...]
-    features: np.ndarray
-    weights: np.ndarray
+    words: pa.Array
+    endings: pa.Array
+    weights: Sequence[np.ndarray]
     couplings: np.ndarray
 
     @classmethod
     def fit(
-        cls,
-        texts: Sequence[str],
-        spans: Sequence[Sequence[Span]],
-        steps: int = 100,
-        penalty: float = 1.0,
+        cls, texts: Sequence[str], spans: Sequence[Sequence[Span]], steps: int = 750
     ) -> "SkipChainCrf":
-        """Maximise the L1-penalised likelihood of annotated texts with AdaGrad."""
-        graph = Graph.of(pa.array(texts, pa.string()))
+        """Maximise the likelihood of annotated texts with AdaGrad, a few texts to each step."""
         kinds = tuple(sorted({kind for found in spans for kind, _, _ in found}))
-        labels = [(None, *kinds).index(kind) for kind in graph.annotated_kinds(spans)]
-        features, size = graph.common_features(_LEAST_TEXTS), 1 + len(kinds)
-        weights = np.zeros((size, len(features) + 1), np.float32)
-        model = cls(kinds, features, weights, np.zeros((2, size, size), np.float32))
-        columns, truth = model._columns(graph), np.eye(size, dtype=np.float32)[:, labels]
-        parameters = (model.weights[:, :-1], model.couplings)
-        history = [np.full(part.shape, 1e-2) for part in parameters]
-        for _ in range(steps):
-            gradients = model._gradients(graph, columns, truth)
-            for part, past, gradient in zip(parameters, history, gradients):
-                past += gradient**2
-                rate = _LEARNING_RATE / np.sqrt(past)
-                part += rate * gradient
-                part -= np.clip(part, -rate * penalty, rate * penalty)
+        everything = Tokens.of(pa.array(texts, pa.string()))
+        known = (_common(everything, it) for it in (everything.spellings, everything.endings))
+        differing = 1 - np.eye(len(kinds) + 1, dtype=np.float32)
+        model = cls(kinds, *known, (), np.stack([cost * differing for cost in _FIRST_COUPLINGS]))
+        sizes = [size for _, size in model._features(everything)]
+        model = replace(model, weights=[np.zeros((len(kinds), size), np.float32) for size in sizes])
+        history = [np.full_like(part, 0.1) for part in (*model.weights, model.couplings)]
+
+        def batches() -> Iterator[tuple[Tokens, np.ndarray]]:
+            for at in range(0, len(texts), _BATCH_TEXTS):
+                tokens = Tokens.of(pa.array(texts[at : at + _BATCH_TEXTS], pa.string()))
+                yield tokens, _annotated(tokens, spans[at : at + _BATCH_TEXTS], kinds)
+
+        for tokens, labels in islice(cycle(batches()), steps):
+            model._learn(tokens, np.eye(len(kinds) + 1, dtype=np.float32)[:, labels], history)
         return model
 
-    def marginals(self, graph: Graph) -> np.ndarray:
-        """The probability of each label (row) for each mention (column)."""
-        scores = self._scores(self._columns(graph))
-        return propagate(scores, graph.edges(scores), self.couplings)[0]
+    def potentials(self, tokens: Tokens) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The score of each label (row) for each token (column), and the chain and skip edges."""
+        scores = np.zeros((len(self.kinds) + 1, len(tokens.word)), np.float32)
+        for (columns, _), weights in zip(self._features(tokens), self.weights):
+            scores[1:] += weights.take(columns, axis=1)
+        left = np.flatnonzero(tokens.owners[1:] == tokens.owners[:-1])
+        return scores, [np.stack([left, left + 1]), _skip_edges(tokens, _softmax(scores)[0])]
 
     def tag(self, texts: pa.Array, confidence: float = 0.7) -> list[list[Span]]:
         """For each text the runs of neighbours that have the same kind with enough `confidence`."""
-        graph = Graph.of(texts)
-        beliefs = self.marginals(graph)
-        labels = np.where(beliefs.max(axis=0) >= confidence, beliefs.argmax(axis=0), 0)
-        spans: list[list[Span]] = [[] for _ in range(len(texts))]
-        if labels.any():
-            left, right = graph.chain
-            continues = np.zeros(len(labels) + 1, bool)
-            continues[right] = labels[left] == labels[right]
-            firsts = np.flatnonzero((labels > 0) & ~continues[:-1])
-            lasts = np.flatnonzero((labels > 0) & ~continues[1:])
-            owners = graph.owners[firsts]
-            starts = graph.code_points(owners, graph.starts[firsts]).tolist()
-            ends = graph.code_points(owners, graph.stops[lasts]).tolist()
-            for owner, label, start, end in zip(owners, labels[firsts], starts, ends):
-                spans[owner].append((self.kinds[label - 1], start, end))
+        tokens = Tokens.of(texts)
+        marginals, _ = propagate(*self.potentials(tokens), self.couplings)
+        return self.spans(tokens, marginals, confidence)
+
+    def spans(self, tokens: Tokens, marginals: np.ndarray, confidence: float) -> list[list[Span]]:
+        """The runs of tokens of one likeliest kind, if one of them reaches the `confidence`."""
+        labels, spans = marginals.argmax(axis=0), [[] for _ in tokens.bounds[1:]]
+        runs = np.zeros(len(labels), np.int64)
+        runs[run_starts(labels, tokens.owners)] = 1
+        # Signs count inside a run, but not at its ends.
+        is_sign = is_among(tokens.shapes, SHAPES, "sign", "stop", "comma", "break")
+        members = np.flatnonzero((labels > 0) & ~is_sign)
+        firsts = run_starts(np.cumsum(runs)[members])
+        sure = np.maximum.reduceat(marginals[labels[members], members], firsts) >= confidence
+        firsts, lasts = members[firsts[sure]], members[np.roll(firsts - 1, -1)[sure]]
+        owners = tokens.owners[firsts]
+        starts = tokens.code_points(owners, tokens.starts[firsts]).tolist()
+        ends = tokens.code_points(owners, tokens.stops[lasts]).tolist()
+        for owner, label, start, end in zip(owners, labels[firsts], starts, ends):
+            spans[owner].append((self.kinds[label - 1], start, end))
         return spans
 
-    def _columns(self, graph: Graph) -> np.ndarray:
-        found = pc.index_in(graph.features.ravel(), pa.array(self.features))
-        columns = found.fill_null(len(self.features)).to_numpy().astype(np.intp)
-        return columns.reshape(graph.features.shape)
-
-    def _scores(self, columns: np.ndarray) -> np.ndarray:
-        return np.stack([weights[columns].sum(axis=0) for weights in self.weights])
-
-    def _gradients(self, graph: Graph, columns: np.ndarray, truth: np.ndarray) -> list[np.ndarray]:
-        """Observed less expected counts, of the features and of the label pairs on edges."""
-        scores = self._scores(columns)
-        edges = graph.edges(scores)
+    def _features(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, int]]:
+        """For each template the number of every token's feature, and how many there can be."""
+
+        def numbered(values: pa.Array, known: pa.Array) -> tuple[np.ndarray, int]:
+            numbers = pc.index_in(values, known).fill_null(len(known)).to_numpy() + 1
+            return numbers[tokens.word], len(known) + 2
+
+        forms = tokens.classes[tokens.word] * len(SHAPES) + tokens.shapes
+        properties = {
+            "word": numbered(tokens.spellings, self.words),
+            "ending": numbered(tokens.endings, self.endings),
+            "shape": (tokens.shapes, len(SHAPES)),
+            "form": (forms, len(WORD_CLASSES) * len(SHAPES)),
+        }
+        firsts, nearby = np.searchsorted(tokens.starts, tokens.bounds), {}
+        for template in TEMPLATES:
+            columns, size = 0, 1
+            for name, offset in template:
+                values, count = properties[name]
+                if (name, offset) not in nearby:
+                    nearby[name, offset] = _shifted(values.astype(np.intp), offset, firsts)
+                columns, size = columns * count + nearby[name, offset], size * count
+            yield columns, size
+
+    def _learn(self, tokens: Tokens, truth: np.ndarray, history: list[np.ndarray]) -> None:
+        """Step along the observed less the expected counts, of features and of label pairs."""
+        scores, edges = self.potentials(tokens)
         beliefs, expected = propagate(scores, edges, self.couplings)
+        errors = (truth - beliefs)[1:]
+        wrong = np.flatnonzero(np.abs(errors).sum(axis=0) > 1e-3)
+        for (columns, _), weights, past in zip(self._features(tokens), self.weights, history):
+            used, inverse = np.unique(columns[wrong], return_inverse=True)
+            for kind, row in enumerate(errors[:, wrong]):
+                gradient = np.bincount(inverse, row)
+                past[kind, used] += gradient**2
+                weights[kind, used] += _LEARNING_RATE * gradient / np.sqrt(past[kind, used])
         observed = np.stack([truth[:, left] @ truth[:, right].T for left, right in edges])
-        errors = np.tile(truth - beliefs, len(columns))
-        by_feature = [np.bincount(columns.ravel(), row, self.weights.shape[1]) for row in errors]
-        # Only differing labels are scored, so that repetition alone never makes an entity.
-        return [np.stack(by_feature)[:, :-1], (observed - expected) * (1 - np.eye(len(truth)))]
+        gradient = observed - expected
+        history[-1] += gradient**2
+        self.couplings[...] += _LEARNING_RATE * gradient / np.sqrt(history[-1])
 
 
 def propagate(
     scores: np.ndarray, edges: Sequence[np.ndarray], couplings: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Sum-product message passing on log-potentials, with one coupling matrix per set of edges.
+    """Sum-product message passing on log-potentials, with a coupling matrix per set of `edges`.
 
-    Messages that reach a node at the same end of one set are averaged, so that many bare mentions
+    The first set joins nodes to their successors, and the second joins hubs to leaves that have no
+    other such edge. The messages from a hub's leaves are averaged, so that many bare mentions
     cannot outvote a telling one. Returns the marginals of the nodes, and for each set the sum of
     its edges' pair marginals.
     """
-    potentials, nodes = np.exp(couplings), scores.shape[1]
-    inward = [np.zeros((2, len(scores), ends.shape[1]), scores.dtype) for ends in edges]
-    degrees = [np.array([[np.bincount(end)[end]] for end in ends], scores.dtype) for ends in edges]
-    beliefs = scores
+    (chain, skip), ((left, right), (hubs, leaves)) = np.exp(couplings), edges
+    own, unchained = _softmax(scores), np.ones(max(0, scores.shape[1] - 1), bool)
+    unchained[left] = False
+    unchained = np.flatnonzero(unchained)
+    centres, star, sizes = np.unique(hubs, return_inverse=True, return_counts=True)
+    from_left, from_right, local = np.ones_like(own), np.ones_like(own), own.copy()
+    to_hub = np.ones((len(own), len(hubs)))
 
-    def without_own_message(kind: int) -> list[np.ndarray]:
-        return [_softmax(beliefs.take(end, 1) - got) for end, got in zip(edges[kind], inward[kind])]
+    def without_skips(nodes: np.ndarray) -> np.ndarray:
+        return _normalised(own[:, nodes] * from_left[:, nodes] * from_right[:, nodes])
+
+    def at_hubs() -> np.ndarray:
+        return _normalised(local[:, hubs] * from_left[:, hubs] * from_right[:, hubs] / to_hub)
 
     for _ in range(_ROUNDS):
-        for kind, potential in enumerate(potentials):
-            left, right = without_own_message(kind)
-            inward[kind] = np.log([potential @ right, potential.T @ left]) / degrees[kind]
-        beliefs = scores.copy()
-        for ends, messages in zip(edges, inward):
-            beliefs += [np.bincount(ends.ravel(), row, nodes) for row in np.hstack(messages)]
-    pairs = []
-    for kind, potential in enumerate(potentials):
-        left, right = without_own_message(kind)
-        pairs.append(potential * (left / (left * (potential @ right)).sum(axis=0) @ right.T))
-    return _softmax(beliefs), np.stack(pairs)
+        from_left[:, 1:] = chain.T @ _normalised(local[:, :-1] * from_left[:, :-1])
+        from_right[:, :-1] = chain @ _normalised(local[:, 1:] * from_right[:, 1:])
+        from_left[:, unchained + 1] = from_right[:, unchained] = 1
+        to_hub = skip @ without_skips(leaves)
+        gathered = np.exp([np.bincount(star, row) / sizes for row in np.log(to_hub)])
+        local[:, centres] = own[:, centres] * gathered
+        local[:, leaves] = own[:, leaves] * (skip.T @ at_hubs())
 
+    def pairs(potential: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return potential * (one / (one * (potential @ other)).sum(axis=0) @ other.T)
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    odds = np.exp(scores - scores.max(axis=0))
+    onward, backward = local * from_left, local * from_right
+    along = pairs(chain, onward.take(left, axis=1), backward.take(right, axis=1))
+    across = pairs(skip, at_hubs(), without_skips(leaves))
+    return _normalised(onward * from_right), np.stack([along, across])
+
+
+def _normalised(odds: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=0)
 
 
-def _features(
-    at: np.ndarray, owners: np.ndarray, hashes: np.ndarray, shapes: np.ndarray, marks: np.ndarray
-) -> np.ndarray:
-    """A row of hashes per feature template, with a column for each of the tokens `at`."""
-
-    def nearby(values: np.ndarray, offset: int) -> np.ndarray:
-        other = (at + offset).clip(0, len(values) - 1)
-        return values[other] * ((other == at + offset) & (owners[other] == owners[at]))
-
-    # The mark after a token, such as the full stop of a title, is part of its look.
-    looks = shapes.astype(np.uint64) << np.uint64(8) | marks
-    text = {offset: nearby(hashes, offset) for offset in _WORD_OFFSETS}
-    look = {offset: nearby(looks, offset) for offset in _SHAPE_OFFSETS}
-    pairs = ((text[-2], text[-1]), (text[-1], look[-1]), (text[1], look[0]))
-    shape = shapes[at].astype(np.uint64)
-    rows = np.stack([shape, *text.values(), *look.values(), *(a * GOLDEN + b for a, b in pairs)])
-    return rows * GOLDEN + shape + 4 * np.arange(len(rows), dtype=np.uint64)[:, None]
-
-
-def _tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The byte ranges of the runs of letters and digits, none crossing the end of a text."""
-    inside = (
-        (data >= 0x80)
-        | (data - np.uint8(ord("0")) < 10)
-        | ((data | np.uint8(0x20)) - np.uint8(ord("a")) < 26)
-    )
-    # In UTF-8 these two bytes lead the Latin-1 signs and general punctuation.
-    for lead, width in ((0xC2, 2), (0xE2, 3)):
-        signs = np.flatnonzero(data == lead)
-        inside[signs[:, None] + np.arange(width)] = False
-    joined = np.zeros(len(data) + 1, bool)
-    joined[1:-1] = inside[1:] & inside[:-1]
-    joined[bounds] = False
-    return np.flatnonzero(inside > joined[:-1]), np.flatnonzero(inside > joined[1:]) + 1
-
-
-def _shapes(
-    data: np.ndarray, starts: np.ndarray, stops: np.ndarray, marks: np.ndarray
-) -> np.ndarray:
-    first = data[starts]
-    shapes = (first - np.uint8(ord("A")) < 26) * np.uint8(_CAPITAL)
-    shapes[first <= ord("9")] = _NUMBER
-    wide = np.flatnonzero(first >> 5 == 6)
-    code_points = (first[wide] & 0x1F).astype(int) << 6 | data[starts[wide] + 1] & 0x3F
-    shapes[wide[_UPPER_CASE[code_points]]] = _CAPITAL
-    # Only a mailbox of two words, as in first.last@, hints at a name.
-    last = np.flatnonzero(marks[1:] == ord("@")) + 1
-    joined = (stops[last - 1] + 1 == starts[last]) & np.isin(marks[last - 1], tuple(b"._"))
-    last = last[joined & (data[stops[last] - 1] > ord("9"))]
-    shapes[last] = shapes[last - 1] = _LOCAL_PART
-    return shapes
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    # The floor keeps products clear of subnormal numbers, which are very slow to multiply.
+    return _normalised(np.exp(np.maximum(scores - scores.max(axis=0), -30)))
+
+
+def _skip_edges(tokens: Tokens, no_entity: np.ndarray) -> np.ndarray:
+    """Edges from each word's likeliest entity to its other mentions in the same text."""
+    lettered = SHAPES[SHAPES.index("upper") :]
+    distinctive = is_among(tokens.classes, WORD_CLASSES, "unlisted", "given", "family")
+    mentions = np.flatnonzero(distinctive[tokens.word] & is_among(tokens.shapes, SHAPES, *lettered))
+    keys = tokens.owners[mentions] * len(tokens.spellings) + tokens.word[mentions]
+    linked = np.flatnonzero(pc.is_in(keys, pa.array(keys[no_entity[mentions] <= 1 - _TELLING])))
+    order = linked[np.lexsort((no_entity[mentions[linked]], keys[linked]))]
+    firsts = run_starts(keys[order])
+    hubs = np.repeat(order[firsts], np.diff(firsts, append=len(order)))
+    return mentions[np.stack([hubs, order])[:, hubs != order]]
+
+
+def _shifted(values: np.ndarray, offset: int, firsts: np.ndarray) -> np.ndarray:
+    """The value `offset` tokens on, or 0 where that is beyond a text, given their first tokens."""
+    shifted = np.roll(values, -offset)
+    beyond = (firsts[:, None] + np.arange(min(0, -offset), max(0, -offset))).ravel()
+    shifted[beyond[(beyond >= 0) & (beyond < len(values))]] = 0
+    return shifted
+
+
+def _common(tokens: Tokens, by_word: pa.Array) -> pa.Array:
+    table = pa.table({"value": by_word.take(tokens.word), "text": tokens.owners})
+    counts = table.group_by("value", use_threads=False).aggregate([("text", "count_distinct")])
+    return counts.filter(pc.field("text_count_distinct") >= _LEAST_TEXTS)["value"].combine_chunks()
+
+
+def _annotated(tokens: Tokens, spans: Sequence[Sequence[Span]], kinds: Sequence[str]) -> np.ndarray:
+    """For each token the label of the span of its text that it starts in."""
+    places = tokens.owners << 32 | tokens.code_points(tokens.owners, tokens.starts)
+    labels = np.zeros(len(places), np.intp)
+    for owner, found in enumerate(spans):
+        for kind, start, end in found:
+            first, last = np.searchsorted(places, [owner << 32 | start, owner << 32 | end])
+            labels[first:last] = 1 + kinds.index(kind)
+    return labels
