@@ -6,6 +6,7 @@ import pytest
 import tiktoken
 
 from wardlens.llm import bpe, queries
+from wardlens.llm.word_split import SPLIT_PATTERN
 
 
 @pytest.fixture(scope="session")
@@ -18,5 +19,5 @@ def vocabulary() -> bpe.Vocabulary:
 @pytest.fixture(scope="session")
 def tokenizer(vocabulary) -> tiktoken.Encoding:
     return tiktoken.Encoding(
-        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
     )

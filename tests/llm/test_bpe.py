@@ -1,19 +1,25 @@
 """Byte-level BPE against the tiktoken library, and as a round trip."""
 
 import random
+import sys
+from itertools import chain, product
 
+import pyarrow as pa
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, in_order, odd_rows, prose, sha256
 from tests.support import frame, input_rows, tuples
 from wardlens.llm import bpe, queries
+from wardlens.llm.word_split import SPLIT_PATTERN, Splitter
 
 HARD_TEXTS = [
     "I'm sure they'll've  spaces \n\n and\ttabs   ",
     "a \xa0b  c 　 d \x85e \x1c f <|endoftext|> 12345 ١٢٣ 👩‍👩‍👧 é",
     "aaa aaaa aaaaa " + "a" * 255 + " " + "𝄞" * 255,
     "a" * 20_000,
+    "\U000323b0's \U00010d4a's",
     "=" * 1001 + " " * 700 + prose(1500, 1).replace(" ", ""),
 ]
 
@@ -30,6 +36,46 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, vocabulary, tokenizer
     )
 
 
+def test_every_code_point_splits_as_in_tiktoken(spark):
+    """The vocabulary joins any byte with these three signs, so the ids show where words end."""
+    pieces = [bytes([byte]) for byte in range(256)]
+    pieces += [first + sign for first in pieces for sign in (b"'", b"a", b"1")]
+    ranks = {piece: rank for rank, piece in enumerate(pieces)}
+    probe = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    whole = tiktoken.Encoding("", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+    signs = [chr(point) for point in chain(range(0xD800), range(0xE000, sys.maxunicode + 1))]
+    splitter = Splitter.pinned(spark)
+    for at in range(0, len(signs), 1 << 14):
+        text = "".join(f"{sign}'s\n{sign}a\n{sign}1\n" for sign in signs[at : at + (1 << 14)])
+        words, spelled = splitter.split(pa.array([text]))
+        ids = pa.array(map(whole.encode_ordinary, words.cast(pa.string()).to_pylist()))
+        assert ids.take(spelled.values).flatten().equals(pa.array(probe.encode_ordinary(text)))
+
+
+def test_windows_give_the_tokens_of_the_whole_word_even_where_late_merges_reach_back(
+    spark, monkeypatch
+):
+    monkeypatch.setattr(bpe, "WINDOW_BYTES", 3)
+    draw, alphabet = random.Random(0), "cdefghijklmnopqrstuvwxyz"
+    # Later pairs of the alphabet merge first, so each further letter moves all cuts before it.
+    pieces = [alphabet[at : at + 2] for at in reversed(range(len(alphabet) - 1))]
+    mixed = ["".join(letters) for size in range(2, 7) for letters in product("ab", repeat=size)]
+    pieces = [*(bytes([byte]) for byte in range(256)), *map(str.encode, pieces)]
+    pieces += map(str.encode, draw.sample(mixed, 90))
+    ranks = {piece: rank for rank, piece in enumerate(pieces)}
+    plain = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = [alphabet[:size] for size in range(25)]
+    texts += ["".join(draw.choices("ab", k=draw.randrange(80))) for _ in range(300)]
+    encoded = bpe.encode(documents(spark, enumerate(texts)), bpe.Vocabulary(ranks))
+    assert tuples(encoded) == [*enumerate(map(plain.encode_ordinary, texts))]
+
+
+def test_a_round_trip_holds_the_vocabulary_once_and_has_no_shuffle(spark, vocabulary):
+    encoded = bpe.encode(documents(spark, [(1, "text")]), vocabulary, round_trip=True)
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and len(plan) < 25 * len(vocabulary.ranks)
+
+
 def test_equal_ranks_merge_from_the_left_and_a_whole_word_needs_no_merges(spark):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"aa": 256, b"  ": 257, b"xyz": 300}
     vocabulary = bpe.Vocabulary(ranks)

@@ -4,41 +4,37 @@ Texts are split into words and packed into blocks that list each distinct word o
 ranked merges over the bytes of those words and then spells out every text from them. Words that
 many blocks share are folded only once, into a lexicon of bounded size that tasks read from shared
 storage. No text is shuffled, so frequent words and copied texts make no hot keys.
+
+The vocabulary is one literal. It appears only in plans without a shuffle of their own, as Spark
+renders a plan anew, literals and all, after each of its stages.
 """
 
 import base64
-import heapq
 import json
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
-import regex
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.arrays import flat_bytes, lists, locate, text_chunks
-from wardlens.llm.frames import let, shuffle_partitions, texts_of
-from wardlens.sources.files import qualified_path, scratch_folder, write_parquet
-
-# The split pattern that the public 50k byte-level vocabularies were trained with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# The bytes that white space beyond ASCII starts with in UTF-8.
-_WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+from wardlens.llm.arrays import lists, text_chunks
+from wardlens.llm.frames import let, shuffle_partitions, stored, texts_of
+from wardlens.llm.side_files import read_shared, share_files
+from wardlens.llm.word_split import Splitter
 
-# A fold copies its array at every merge, so longer words are merged with a heap beforehand.
-LONGEST_FOLDED_WORD = 256
+# A fold copies its array at every merge, so it takes a word this many bytes at a time, together
+# with the last few tokens before them.
+WINDOW_BYTES = 128
+_OVERLAP_TOKENS = 2
 
 # A part of a word is one number: the rank of merging it with the next part, times `_OFFSETS`, plus
 # its offset in the word. The smallest number thus names the leftmost of the best merges.
-_OFFSETS = 1 << 11
+_OFFSETS = 1 << 32
 _NO_MERGE = (1 << 20) - 1
 _BUCKETS = 1 << 15
 
@@ -74,125 +70,169 @@ class Vocabulary:
 def encode(
     docs: DataFrame,
     vocabulary: Vocabulary,
+    round_trip: bool = False,
     block_bytes: int = 4 << 20,
     lexicon_words: int = 1_000_000,
     lexicon_rows: int = 40_000,
 ) -> DataFrame:
-    """`doc_id` and `token_ids` for every row of `docs`, without special tokens.
+    """`doc_id` and `token_ids` for every row, and for a `round_trip` their `decoded` bytes too.
+
+    There are no special tokens. A null or empty text has no tokens, and texts and words of any
+    length are encoded whole. Null ids and repeated rows pass through, other columns are ignored and
+    an empty table stays empty.
 
-    A null or empty text has no tokens, and texts and words of any length are encoded whole. Null
-    ids and repeated rows pass through, other columns are ignored and an empty table stays empty.
     Larger blocks fold fewer words again, and take about 15 times `block_bytes` of a task's memory.
-    No block is larger than the session's Arrow batches.
-    The lexicon, which only saves time, holds up to `lexicon_words` of about `lexicon_rows` rows.
+    No block is larger than the session's Arrow batches. The lexicon, which only saves time, holds
+    up to `lexicon_words` of about `lexicon_rows` rows.
     """
-    texts, share = texts_of(docs), docs.sparkSession.sparkContext.broadcast
-    ranks = share(vocabulary.ranks)
+    texts, splitter = texts_of(docs), Splitter.pinned(docs.sparkSession)
     some_texts = texts.sample(lexicon_rows / max(1, lexicon_rows, texts.count()), seed=0)
-    list_words = partial(_block_words, ranks=ranks, block_bytes=block_bytes)
+    list_words = partial(_block_words, splitter=splitter, block_bytes=block_bytes)
     common = (
         some_texts.mapInArrow(list_words, "word binary")
+        .where(F.length("word") <= WINDOW_BYTES)
         .groupBy("word")
         .count()
         .orderBy(F.desc("count"), "word")
         .limit(lexicon_words)
     )
-    pack = partial(
-        _word_blocks,
-        ranks=ranks,
-        lexicon_uri=_write_lexicon(common, vocabulary),
-        block_bytes=block_bytes,
-    )
-    blocks = texts.mapInArrow(pack, _BLOCK_SCHEMA)
-    word_ids = let(
-        _rank_map(vocabulary),
-        lambda rank_map: F.zip_with(
-            "words", "known_ids", lambda word, known: F.coalesce(known, _word_ids(word, rank_map))
-        ),
-    )
+    literal = _literal(vocabulary)
+    lexicon = _write_lexicon(common, literal)
+    pack = partial(_word_blocks, splitter=splitter, lexicon_files=lexicon, block_bytes=block_bytes)
+
+    def spell_out(word_ids: Column, pieces: Column, doc: Column) -> Column:
+        def row(ids: Column) -> Column:
+            decoded = [_concatenated(ids, pieces).alias("decoded")] if round_trip else []
+            return F.struct(doc["doc_id"].alias("doc_id"), ids.alias("token_ids"), *decoded)
 
-    def spell_out(ids: Column, doc: Column) -> Column:
-        token_ids = F.flatten(F.transform(doc["words"], lambda word: F.get(ids, word)))
-        return F.struct(doc["doc_id"].alias("doc_id"), token_ids.alias("token_ids"))
+        return let(F.flatten(F.transform(doc["words"], lambda word: F.get(word_ids, word))), row)
+
+    def encode_block(pieces: Column, rank_map: Column) -> Column:
+        word_ids = F.zip_with(
+            "words", "known_ids", lambda word, known: F.coalesce(known, _word_ids(word, rank_map))
+        )
+        return let(word_ids, lambda ids: F.transform("docs", partial(spell_out, ids, pieces)))
 
-    encoded = let(word_ids, lambda ids: F.transform("docs", partial(spell_out, ids)))
-    return blocks.select(F.inline(encoded))
+    blocks = texts.mapInArrow(pack, _BLOCK_SCHEMA)
+    return blocks.select(F.inline(_with_vocabulary(literal, encode_block)))
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of token ids stands for; null and unknown ids stand for none."""
+    return _concatenated(token_ids, _literal(vocabulary)["pieces"].cast("array<string>"))
+
+
+def _concatenated(token_ids: Column, pieces: Column) -> Column:
     # Spark joins only strings in linear time. Casts to and from them leave the bytes as they are.
-    pieces = _pieces(vocabulary)
-    spelled = F.transform(token_ids, lambda id_: F.get(pieces, id_)).cast("array<string>")
-    return F.array_join(spelled, "").cast("binary")
-
-
-def _write_lexicon(words: DataFrame, vocabulary: Vocabulary) -> str:
-    """Store the words with their `ids`, and tell where. A row per task builds the rank map once."""
-    spark, parts = words.sparkSession, min(shuffle_partitions(words), _LEXICON_FILES)
-    part = F.pmod(F.hash("word"), F.lit(parts))
-    dealt = words.withColumn("part", part).repartitionById(parts, "part")
-    ids = let(
-        _rank_map(vocabulary),
-        lambda rank_map: F.transform("word", lambda word: _word_ids(word, rank_map)),
-    )
-    folded = dealt.groupBy("part").agg(F.collect_list("word").alias("word"))
-    path = f"{scratch_folder(spark, 'lexicon')}/words"
-    write_parquet(folded.select(F.inline(F.arrays_zip("word", ids.alias("ids")))), path)
-    return qualified_path(spark, path)
+    return F.array_join(F.transform(token_ids, lambda id_: F.get(pieces, id_)), "").cast("binary")
 
 
-def _read_lexicon(uri: str) -> pa.Table:
-    files, path = locate(uri)
-    return pq.read_table(path, filesystem=files, use_threads=False).combine_chunks()
+def _write_lexicon(words: DataFrame, literal: Column) -> list[str]:
+    """Store the words with their `ids` for all tasks. They are folded in a few long rows."""
+    parts = min(shuffle_partitions(words), _LEXICON_FILES)
+    dealt = words.withColumn("part", F.pmod(F.hash("word"), F.lit(parts)))
+    packed = dealt.repartitionById(parts, "part").groupBy("part").agg(F.collect_list("word"))
 
+    def entries(_: Column, rank_map: Column) -> Column:
+        return F.transform(
+            "words",
+            lambda word: F.struct(word.alias("word"), _word_ids(word, rank_map).alias("ids")),
+        )
 
-def _literal(value: list, schema: str) -> Column:
-    """A large constant as a single expression, which the optimizer folds into a literal."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), schema)
+    rows = stored(packed.toDF("part", "words"), "common-words")
+    lexicon = stored(rows.select(F.inline(_with_vocabulary(literal, entries))), "lexicon")
+    return share_files(words.sparkSession, lexicon.inputFiles())
 
 
-def _pieces(vocabulary: Vocabulary) -> Column:
-    """The pieces as an array that their ranks index."""
+def _literal(vocabulary: Vocabulary) -> Column:
+    """The `pieces` by rank and the ranks in `buckets`, which the optimizer folds into a literal."""
     pieces = [""] * (max(vocabulary.ranks.values()) + 1)
+    buckets = [[] for _ in range(_BUCKETS)]
     for piece, rank in vocabulary.ranks.items():
         pieces[rank] = base64.b64encode(piece).decode()
-    return _literal(pieces, "array<binary>")
+        buckets[zlib.crc32(piece) % _BUCKETS].append(rank)
+    text = json.dumps({"pieces": pieces, "buckets": buckets}, separators=(",", ":"))
+    return F.from_json(F.lit(text), "pieces array<binary>, buckets array<array<int>>")
 
 
-def _rank_map(vocabulary: Vocabulary) -> Column:
-    """The map from piece to rank, dealt into small maps since Spark searches one entry by entry."""
-    buckets = [[] for _ in range(_BUCKETS)]
-    for piece, rank in vocabulary.ranks.items():
-        buckets[zlib.crc32(piece) % _BUCKETS].append(rank)
-    pieces = _pieces(vocabulary)
-    return F.transform(
-        _literal(buckets, "array<array<int>>"),
-        lambda ranks: F.map_from_arrays(F.transform(ranks, lambda at: F.get(pieces, at)), ranks),
-    )
+def _with_vocabulary(literal: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """`body` of the pieces and the rank map. Spark searches a map entry by entry, hence buckets."""
+
+    def unpack(vocabulary: Column) -> Column:
+        def small_map(ranks: Column) -> Column:
+            return F.map_from_arrays(F.transform(ranks, lambda at: F.get(pieces, at)), ranks)
 
+        pieces = vocabulary["pieces"]
+        tables = F.struct(
+            pieces.cast("array<string>").alias("pieces"),
+            F.transform(vocabulary["buckets"], small_map).alias("rank_map"),
+        )
+        return let(tables, lambda it: body(it["pieces"], it["rank_map"]))
 
-def _rank(piece: Column, rank_map: Column) -> Column:
-    return F.get(rank_map, F.crc32(piece).bitwiseAND(_BUCKETS - 1).cast("int"))[piece]
+    return let(literal, unpack)
 
 
 def _word_ids(word: Column, rank_map: Column) -> Column:
     """The token ids of a word: its own, or those left when no two neighbours can be merged."""
-    length = F.length(word)
 
-    def offset(parts: Column, index: Column) -> Column:
-        return F.get(parts, index).bitwiseAND(_OFFSETS - 1)
+    def rank_of(piece: Column) -> Column:
+        return F.get(rank_map, F.crc32(piece).bitwiseAND(_BUCKETS - 1).cast("int"))[piece]
 
     def rank(start: Column, stop: Column) -> Column:
-        return _rank(F.substring(word, start + 1, stop - start), rank_map)
+        return rank_of(F.substring(word, start + 1, stop - start))
+
+    def ids(cuts: Column) -> Column:
+        stops = F.slice(cuts, 2, F.size(cuts))
+        return F.transform(stops, lambda stop, at: rank(F.get(cuts, at), stop))
+
+    whole, folded = rank_of(word), let(_token_cuts(F.length(word), rank), ids)
+    return F.when(whole.isNotNull(), F.array(whole)).otherwise(folded)
+
+
+def _token_cuts(length: Column, rank: Callable[[Column, Column], Column]) -> Column:
+    """The offsets between the tokens of a word, from 0 to its `length`, window by window.
+
+    If the tokens of two overlapping stretches have one in common, no merge in the whole crosses
+    either end of that token. So a window is folded from the start of a token before it, and the
+    result holds if that token comes out again. If not, the fold starts a window farther back.
+    """
+
+    def step(runs: Column, _: Column) -> Column:
+        overlap = F.element_at(runs, -1)
+        start, reached = F.get(overlap, 0), F.element_at(overlap, -1)
+
+        def replacing_last(count: int, *new_runs: Column) -> Column:
+            return F.concat(F.slice(runs, 1, F.size(runs) - count), F.array(*new_runs))
+
+        def splice(cuts: Column) -> Column:
+            settled = F.greatest(F.size(cuts) - _OVERLAP_TOKENS - 1, F.lit(0))
+            onward = F.slice(cuts, 1, settled), F.slice(cuts, settled + 1, _OVERLAP_TOKENS + 1)
+            holds = (start == 0) | (F.get(cuts, 1) == F.get(overlap, 1))
+            return F.when(holds, replacing_last(1, *onward)).otherwise(
+                replacing_last(2, F.concat(F.element_at(runs, -2), overlap))
+            )
+
+        cuts = _merged(start, F.least(reached + WINDOW_BYTES, length), rank)
+        return F.when(reached < length, let(cuts, splice)).otherwise(runs)
+
+    # Each step back undoes an earlier step's run, so there are fewer of them than windows.
+    steps = (2 * F.ceil(length / WINDOW_BYTES) - 1).cast("int")
+    return F.flatten(F.aggregate(F.array_repeat(F.lit(0), steps), F.lit([[0]]), step))
+
+
+def _merged(first: Column, last: Column, rank: Callable[[Column, Column], Column]) -> Column:
+    """The offsets from `first` to `last` that are left once the bytes between them are merged."""
+
+    def offset(part: Column) -> Column:
+        return part.bitwiseAND(_OFFSETS - 1).cast("int")
 
     def part(start: Column, stop: Column) -> Column:
         return F.coalesce(rank(start, stop), F.lit(_NO_MERGE)) * _OFFSETS + start
 
     def merge_at(parts: Column, at: Column) -> Column:
-        starts = F.array(offset(parts, at - 1), offset(parts, at))
-        stops = F.array(offset(parts, at + 2), offset(parts, at + 3))
-        before, after = F.slice(parts, 1, at - 1), F.slice(parts, at + 3, _OFFSETS)
+        starts = F.array(offset(F.get(parts, at - 1)), offset(F.get(parts, at)))
+        stops = F.array(offset(F.get(parts, at + 2)), offset(F.get(parts, at + 3)))
+        before, after = F.slice(parts, 1, at - 1), F.slice(parts, at + 3, F.size(parts))
         return F.concat(before, F.zip_with(starts, stops, part), after)
 
     def merge_best(parts: Column, _: Column) -> Column:
@@ -202,17 +242,12 @@ def _word_ids(word: Column, rank_map: Column) -> Column:
 
     def single_byte(start: Column) -> Column:
         # A null stands before the first byte, and a part without bytes after the last.
-        last = F.when(start + 2 > length, start + _NO_MERGE * _OFFSETS)
-        return last.when(start >= 0, part(start, start + 2))
-
-    def ids(parts: Column) -> Column:
-        indexes = F.sequence(F.lit(1), F.size(parts) - 2)
-        return F.transform(indexes, lambda at: rank(offset(parts, at), offset(parts, at + 1)))
+        closing = F.when(start + 2 > last, start + _NO_MERGE * _OFFSETS)
+        return closing.when(start >= first, part(start, start + 2))
 
-    unmerged = F.transform(F.sequence(F.lit(-1), length), single_byte)
-    folded = F.aggregate(F.array_repeat(F.lit(0), length - 2), unmerged, merge_best, ids)
-    whole = _rank(word, rank_map)
-    return F.when(whole.isNotNull(), F.array(whole)).otherwise(folded)
+    unmerged = F.transform(F.sequence(first - 1, last), single_byte)
+    parts = F.aggregate(F.array_repeat(F.lit(0), last - first - 1), unmerged, merge_best)
+    return F.transform(F.slice(parts, 2, last - first + 1), offset)
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -223,23 +258,22 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
 
 
 def _block_words(
-    batches: Iterable[pa.RecordBatch], ranks: Broadcast, block_bytes: int
+    batches: Iterable[pa.RecordBatch], splitter: Splitter, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     for block in _blocks(batches, block_bytes):
-        words, _ = _split(_phrases(block["text"])[0].dictionary, ranks)
-        yield pa.record_batch({"word": words})
+        yield pa.record_batch({"word": splitter.split(block["text"])[0]})
 
 
 def _word_blocks(
-    batches: Iterable[pa.RecordBatch], ranks: Broadcast, lexicon_uri: str, block_bytes: int
+    batches: Iterable[pa.RecordBatch],
+    splitter: Splitter,
+    lexicon_files: list[str],
+    block_bytes: int,
 ) -> Iterator[pa.RecordBatch]:
     """One row per block: its distinct words, their known ids, and texts as positions among them."""
-    lexicon = _read_lexicon(lexicon_uri)
+    lexicon = pa.concat_tables(map(read_shared, lexicon_files)).combine_chunks()
     for block in _blocks(batches, block_bytes):
-        phrases, first_phrases = _phrases(block["text"])
-        words, spellings = _split(phrases.dictionary, ranks)
-        spelled = spellings.take(phrases.indices)
-        positions = lists(spelled.offsets.to_numpy()[first_phrases], spelled.values)
+        words, positions = splitter.split(block["text"])
         docs = pa.StructArray.from_arrays([block["doc_id"], positions], ["doc_id", "words"])
         columns = {"words": words, "known_ids": _known_ids(words, lexicon), "docs": docs}
         yield pa.record_batch({name: lists([0, len(all_)], all_) for name, all_ in columns.items()})
@@ -251,73 +285,3 @@ def _known_ids(words: pa.Array, lexicon: pa.Table) -> pa.ListArray:
     entries = np.full(len(words) + 1, -1)
     entries[places] = np.arange(len(places))
     return lexicon["ids"].take(pa.array(entries[:-1], mask=entries[:-1] < 0)).combine_chunks()
-
-
-def _phrases(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The texts cut where a word is sure to begin, and the number of each text's first phrase.
-
-    That is before a space which no white space follows, and where ASCII letters give way to other
-    ASCII signs. The pattern then runs once per distinct phrase instead of over all the text.
-    """
-    data, bounds = flat_bytes(texts)
-    begins = np.zeros(len(data) + 1, bool)
-    begins[:-2] = data[:-1] == ord(" ")
-    begins[:-2] &= data[1:] > ord(" ")
-    for lead in _WHITE_SPACE_LEADS:
-        begins[:-2] &= data[1:] != lead
-    # What follows a text's last byte belongs to the next text.
-    begins[bounds - 1] = False
-    letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
-    begins[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
-    begins[bounds] = True
-    cuts = np.flatnonzero(begins)
-    phrases = pa.LargeStringArray.from_buffers(
-        len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
-    )
-    return phrases.dictionary_encode(), np.searchsorted(cuts, bounds)
-
-
-def _split(phrases: pa.Array, ranks: Broadcast) -> tuple[pa.Array, pa.ListArray]:
-    """The distinct words of the phrases, and each phrase as positions among them."""
-    find_words = regex.compile(SPLIT_PATTERN).findall
-
-    def words_of(phrase: str) -> list[str | bytes]:
-        if len(phrase) <= LONGEST_FOLDED_WORD:
-            return find_words(phrase)
-        return [piece for word in find_words(phrase) for piece in _foldable(word, ranks.value)]
-
-    # Most phrases are one short run of letters, which the pattern would leave as it is.
-    plain = pc.match_substring_regex(phrases, r"\A ?\pL+\z").to_numpy(zero_copy_only=False)
-    plain &= pc.binary_length(phrases).to_numpy() <= LONGEST_FOLDED_WORD
-    whole, others = phrases.filter(plain).cast(pa.binary()), phrases.filter(~plain).to_pylist()
-    split = pa.array([words_of(phrase) for phrase in others], pa.list_(pa.binary()))
-    words = pa.concat_arrays([whole, split.values]).dictionary_encode()
-    bounds = np.append(np.arange(len(whole)), len(whole) + split.offsets.to_numpy())
-    places = np.where(plain, np.cumsum(plain), len(whole) + np.cumsum(~plain)) - 1
-    return words.dictionary, lists(bounds, words.indices).take(places)
-
-
-def _foldable(word: str, ranks: dict[bytes, int]) -> list[str | bytes]:
-    """The word itself, or for a very long one the pieces that the same merges leave of it."""
-    if len(word) <= LONGEST_FOLDED_WORD or (data := word.encode()) in ranks:
-        return [word]
-    stop_of = {start: start + 1 for start in range(len(data))}
-    start_of = {stop: start for start, stop in stop_of.items()}
-    merges = []
-
-    def offer(middle: int) -> None:
-        if middle in start_of and middle in stop_of:
-            start, stop = start_of[middle], stop_of[middle]
-            if data[start:stop] in ranks:
-                heapq.heappush(merges, (ranks[data[start:stop]], start, middle, stop))
-
-    for middle in range(1, len(data)):
-        offer(middle)
-    while merges:
-        _, start, middle, stop = heapq.heappop(merges)
-        if stop_of.get(start) == middle and stop_of.get(middle) == stop:
-            del stop_of[middle], start_of[middle]
-            stop_of[start], start_of[stop] = stop, start
-            offer(start)
-            offer(stop)
-    return [data[start:stop] for start, stop in stop_of.items()]

@@ -41,11 +41,11 @@ def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     vocabulary = bpe.Vocabulary.read(os.path.join(folder, VOCABULARY_FILE))
     ids = F.col("token_ids")
-    return bpe.encode(docs, vocabulary).select(
+    return bpe.encode(docs, vocabulary, round_trip=True).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json(ids), F.lit("[]")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         ids,
     )
 
