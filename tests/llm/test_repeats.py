@@ -1,20 +1,41 @@
 """Suffix sorting and the removal of repeated passages, against brute force."""
 
 import os
-import tracemalloc
+import subprocess
+import sys
 from itertools import groupby
+from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow.fs import FileSystem
 
 from tests.llm.corpus import documents, in_order, odd_rows, prose, sha256, with_changes
 from tests.support import input_rows, tuples
-from wardlens.llm import anchors, queries
+from wardlens.llm import anchors, queries, spill
 from wardlens.llm.repeats import remove_repeats
-from wardlens.llm.spill import Workspace
-from wardlens.llm.suffix_sort import SHARED_BITS, SHARED_MASK, sorted_suffixes
+from wardlens.llm.spill import Tape, Workspace
+from wardlens.llm.suffix_sort import sorted_suffixes
+
+# Sorts a shard that is made up on the fly, after a small one, and prints by how many bytes the
+# process's peak resident memory has grown.
+MEASURED_SORT = r"""
+import re, sys
+import numpy as np
+from wardlens.llm.spill import Tape, Workspace
+from wardlens.llm.suffix_sort import sorted_suffixes
+
+def sort(blocks):
+    space = Workspace(sys.argv[1], block=1 << 13, resident=1 << 18, fan_out=16)
+    parts = (np.random.default_rng(n).integers(0, 16, 1 << 12, np.uint8) for n in range(blocks))
+    assert sum(map(len, sorted_suffixes(Tape(space, np.uint8, parts)))) == blocks << 12
+    return int(re.search(r"VmHWM:\s*(\d+)", open("/proc/self/status").read())[1]) << 10
+
+before = sort(32)
+print(sort(int(sys.argv[2]) >> 12) - before)
+"""
 
 
 def brute_force(rows, length):
@@ -35,31 +56,52 @@ def brute_force(rows, length):
         yield id_, len(text), [(run[0], run[-1] + 1) for run in runs], kept
 
 
+def assert_sorted(text, space):
+    parts = sorted_suffixes(Tape(space, np.uint8, [np.frombuffer(text, np.uint8)]))
+    found = [(text[at:], size) for part in parts for at, size in part[["position", "shared"]]]
+    suffixes = sorted((text[at:] for at in range(len(text))), reverse=True)
+    shared = [len(os.path.commonprefix(pair)) for pair in zip([b"", *suffixes], suffixes)]
+    assert found == [*zip(suffixes, shared)]
+
+
 @settings(deadline=None, max_examples=150)
 @given(st.lists(st.sampled_from(b"\x00ab\xff"), max_size=60), st.integers(1, 4), st.booleans())
 def test_suffixes_and_shared_prefixes_equal_plain_sorting(tmp_path_factory, unit, repeats, on_disk):
-    text = bytes(unit * repeats)
-    space = Workspace(str(tmp_path_factory.getbasetemp()), 7, 10) if on_disk else Workspace()
-    found = sorted_suffixes(np.frombuffer(text, np.uint8), space, limit=20)
-    suffixes = sorted(text[at:] for at in range(len(text)))
-    assert [text[at:] for at in found >> SHARED_BITS] == suffixes
-    shared = [len(os.path.commonprefix(pair)) for pair in zip([b"", *suffixes], suffixes)]
-    assert list(found & SHARED_MASK) == [min(length, 20) for length in shared]
+    space = Workspace(str(tmp_path_factory.getbasetemp()), 7, 10, 3) if on_disk else Workspace()
+    assert_sorted(bytes(unit * repeats), space)
+
+
+@pytest.mark.parametrize("block", [16, 1000])
+def test_long_runs_and_slopes_at_every_depth(tmp_path, block):
+    slopes = bytes([*range(40), *range(40, 0, -1)])
+    stairs = b"".join(bytes([200, step]) for step in slopes)
+    for text in (bytes(99), b"b" * 40 + b"a" * 30 + b"c" + b"a" * 31, slopes * 4, stairs * 3):
+        assert_sorted(text, Workspace(str(tmp_path), block, 10, 3))
+    assert not list(tmp_path.iterdir())
+
+
+def test_spilling_needs_no_mounted_folder(monkeypatch):
+    store, paths = FileSystem.from_uri("mock:")[0], []
+
+    def locate(uri):
+        paths.append(uri.removeprefix("store://"))
+        return store, paths[-1]
+
+    monkeypatch.setattr(spill, "locate", locate)
+    assert_sorted(prose(60, 0, "ab").encode() * 2, Workspace("store://spill", 32, 10))
+    assert len(paths) > 100 and not any(info.is_file for info in store.get_file_info(paths))
 
 
-def test_a_shard_larger_than_its_memory_is_sorted_on_disk(tmp_path):
-    text = np.frombuffer(prose(60_000, 0, "abcd").encode() * 2, np.uint8)
-    in_memory = sorted_suffixes(text, Workspace(), 50)
-    tracemalloc.start()
-    on_disk = sorted_suffixes(text, Workspace(str(tmp_path), 1 << 13, 1 << 13), 50)
-    peak = tracemalloc.get_traced_memory()[1]
-    tracemalloc.stop()
-    assert (on_disk == in_memory).all() and peak < in_memory.nbytes / 2
+@pytest.mark.skipif(sys.platform != "linux", reason="reads the memory of a process from /proc")
+def test_a_shard_is_sorted_in_a_third_of_its_size_of_resident_memory(tmp_path):
+    size = 12 << 20
+    command = [sys.executable, "-c", MEASURED_SORT, str(tmp_path), str(size)]
+    assert int(subprocess.check_output(command, cwd=Path(__file__).parents[2])) < size / 3
     assert not list(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize("space", [None, Workspace(resident=2000)], ids=["roomy", "crowded"])
-def test_passages_go_from_all_but_their_first_document(spark, space):
+@pytest.mark.parametrize("max_shard_bytes", [1 << 28, 2000], ids=["roomy", "crowded"])
+def test_passages_go_from_all_but_their_first_document(spark, max_shard_bytes):
     text, hot = prose(300, 1), prose(60, 2)
     edges = ["A" + "q" * 20 + "r" * 29 + "B", "C" + "q" * 20 + "r" * 29 + "D", "é" * 25, "é" * 26]
     texts = [text + text, text, text[:70], text[70:], text[45:94], *edges, "z" * 70_000, "z" * 300]
@@ -68,7 +110,7 @@ def test_passages_go_from_all_but_their_first_document(spark, space):
         f"{prose(3, seed)} {hot} {prose(3, -seed)}" for seed in range(10, 10 + 9 * anchors.FREQUENT)
     ]
     rows = [*enumerate(texts, start=-3), *odd_rows(), (None, text), (9005, text)]
-    found = remove_repeats(documents(spark, rows), space=space)
+    found = remove_repeats(documents(spark, rows), max_shard_bytes=max_shard_bytes)
     assert tuples(found) == in_order(brute_force(rows, 50))
 
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlens.llm.arrays import (
     GOLDEN,
@@ -26,6 +27,7 @@ from wardlens.llm.arrays import (
     lists,
     merged_intervals,
     mix,
+    owners_of,
     run_starts,
     text_chunks,
 )
@@ -41,6 +43,7 @@ _SEGMENTS_PER_ANCHOR = 1 << 19
 _FIELDS = [("doc_id", "i8"), ("start", "i4"), ("windows", "u1"), ("frequent", "?")]
 _ANCHORED, _SHARDED = np.dtype([("key", "u4"), *_FIELDS]), np.dtype([("key", "i8"), *_FIELDS])
 _PACKED = "bucket bigint, segments binary"
+_RANGES = "array<struct<shard: bigint, start: int, end: int>>"
 _MAX_WINDOWS = 128
 
 _TEXT_PER_BUCKET = 8 << 20
@@ -51,8 +54,7 @@ _WINDOWS_AT_A_TIME = 1 << 15
 def shared_ranges(texts: DataFrame, length: int) -> DataFrame:
     """`doc_id` and the byte `ranges` (`shard`, `start`, `end`) that other documents may share.
 
-    If two documents hold the same `length` bytes, those lie in ranges of the same shard. The
-    shards of frequent anchors have negative numbers.
+    If two documents hold the same `length` bytes, those lie in ranges of the same shard.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(4 * shuffle_partitions(texts), size // _TEXT_PER_BUCKET)
@@ -64,18 +66,50 @@ def shared_ranges(texts: DataFrame, length: int) -> DataFrame:
         partial(_assign_shards, buckets=buckets // 4), _PACKED
     )
     return grouped_by(sharded, "bucket").mapInArrow(
-        partial(_join_segments, length=length),
-        "doc_id bigint, ranges array<struct<shard: bigint, start: int, end: int>>",
+        partial(_join_segments, length=length), f"doc_id bigint, ranges {_RANGES}"
     )
 
 
+def finer_ranges(pieces: DataFrame, length: int, gram: int) -> DataFrame:
+    """Add the `ranges` that deal the windows of each `text` to so many `parts` of its `shard`.
+
+    Equal windows get the same part. Anchors of a longer `gram` deal them more evenly, in shorter
+    ranges.
+    """
+    schema = StructType([*pieces.schema, *StructType.fromDDL(f"ranges {_RANGES}")])
+    return pieces.mapInArrow(partial(_deal_windows, length=length, gram=gram), schema)
+
+
+def _deal_windows(
+    batches: Iterable[pa.RecordBatch], length: int, gram: int
+) -> Iterator[pa.RecordBatch]:
+    for rows in text_chunks(batches, 1 << 18):
+        data, bounds = flat_bytes(rows["text"])
+        starts, anchors = _anchor_runs(data, bounds, length, gram)
+        owners = owners_of(starts, bounds)
+        shard, parts = (rows[name].to_numpy()[owners].view("u8") for name in ("shard", "parts"))
+        shards = mix(shard * GOLDEN + mix(anchors) % parts).view("i8")
+        runs = run_starts(owners, shards)
+        starts, owners, shards = starts[runs], owners[runs], shards[runs]
+        ends = np.minimum(np.append(starts[1:], len(data)) + length - 1, bounds[owners + 1])
+        whole, offsets = ends - starts >= length, bounds[owners]
+        ranges = _range_structs(shards, starts - offsets, ends - offsets).filter(whole)
+        firsts = np.searchsorted(owners[whole], np.arange(len(rows) + 1))
+        yield rows.append_column("ranges", lists(firsts, ranges))
+
+
+def _range_structs(shards: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.StructArray:
+    columns = [shards, starts.astype("i4"), ends.astype("i4")]
+    return pa.StructArray.from_arrays(columns, ["shard", "start", "end"])
+
+
 def _anchor(
     batches: Iterable[pa.RecordBatch], length: int, buckets: int, frequent_from: int
 ) -> Iterator[pa.RecordBatch]:
     for rows in text_chunks(batches, _TEXT_PER_PACKET):
         data, bounds = flat_bytes(rows["text"])
-        starts, anchors = _anchor_runs(data, bounds, length)
-        owners = np.repeat(np.arange(len(rows)), np.diff(np.searchsorted(starts, bounds)))
+        starts, anchors = _anchor_runs(data, bounds, length, gram=length // 2)
+        owners = owners_of(starts, bounds)
         stops = np.minimum(np.append(starts[1:], len(data)), bounds[owners + 1] - length + 1)
         run, step = expand(np.maximum(0, -((starts - stops) // _MAX_WINDOWS)))
         starts, anchors, owners = starts[run] + step * _MAX_WINDOWS, mix(anchors[run]), owners[run]
@@ -96,12 +130,12 @@ def _anchor(
 
 
 def _anchor_runs(
-    data: np.ndarray, bounds: np.ndarray, length: int
+    data: np.ndarray, bounds: np.ndarray, length: int, gram: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The windows at which the anchor changes or a text begins, and their anchors."""
     starts, anchors, previous = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], None
     for at in range(0, len(data) - length + 1, _WINDOWS_AT_A_TIME):
-        lowest = _window_anchors(data[at : at + _WINDOWS_AT_A_TIME + length - 1], length)
+        lowest = _window_anchors(data[at : at + _WINDOWS_AT_A_TIME + length - 1], length, gram)
         changes = np.append(lowest[0] != previous, lowest[1:] != lowest[:-1])
         changes[bounds[slice(*np.searchsorted(bounds, [at, at + len(lowest)]))] - at] = True
         found, previous = np.flatnonzero(changes), lowest[-1]
@@ -110,10 +144,10 @@ def _anchor_runs(
     return np.concatenate(starts), np.concatenate(anchors)
 
 
-def _window_anchors(data: np.ndarray, length: int) -> np.ndarray:
-    """The anchor of every window. Grams are half a window; both steps double their reach."""
+def _window_anchors(data: np.ndarray, length: int, gram: int) -> np.ndarray:
+    """The anchor of every window. Both the hashes and their minima double their reach."""
     values, reach, factor = data + GOLDEN, 1, np.array([GOLDEN])
-    while step := min(reach, length // 2 - reach):
+    while step := min(reach, gram - reach):
         factor = mix(factor) | np.uint64(1)
         longer = values[:-step] * factor
         longer += values[step:]
@@ -162,8 +196,7 @@ def _join_segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[p
             starts,
             starts + segments["windows"] + length - 1,
         )
-        columns = [segments["key"][owners], starts.astype("i4"), ends.astype("i4")]
-        ranges = pa.StructArray.from_arrays(columns, ["shard", "start", "end"])
+        ranges = _range_structs(segments["key"][owners], starts, ends)
         ids = segments["doc_id"][owners]
         docs = run_starts(ids)
         yield pa.record_batch(

@@ -3,10 +3,11 @@
 A window is `length` bytes of one document. `anchors` sends every window that may occur in another
 document to a shard that also gets all its equals. Identical pieces of a shard are merged, so a
 much-copied passage is sorted once. In a shard's suffix array equal windows stand together, and all
-but those of the smallest id are removed.
+but those of the smallest id are removed. A shard that would hold up its task is split first.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -14,33 +15,47 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.anchors import shared_ranges
-from wardlens.llm.arrays import (
-    bounds_of,
-    flat_bytes,
-    lists,
-    merged_intervals,
-    run_starts,
-    text_chunks,
+from wardlens.llm.anchors import finer_ranges, shared_ranges
+from wardlens.llm.arrays import bounds_of, flat_bytes, merged_intervals, text_chunks
+from wardlens.llm.frames import (
+    grouped_by,
+    shuffle_partitions,
+    stored,
+    texts_of,
+    tidy,
+    working_folder,
 )
-from wardlens.llm.frames import grouped_by, stored, texts_of
-from wardlens.llm.spill import Tape, Workspace
-from wardlens.llm.suffix_sort import SHARED_BITS, SHARED_MASK, sorted_suffixes
+from wardlens.llm.shard_repeats import sort_shards, span_lists
+from wardlens.llm.spill import Workspace
 from wardlens.runtime import broadcast_if_small
-from wardlens.sources.files import qualified_path, scratch_folder
+from wardlens.sources.files import qualified_path
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
-_PIECE = np.dtype([("piece", "V32"), ("first_id", "i8"), ("start", "i8")])
 
 _CUT = """transform(ranges, it -> named_struct(
     'shard', it.shard, 'start', it.start,
     'text', substring(text, it.start + 1, it.end - it.start)))"""
 
-# Small shards are sorted together, up to about this size.
-_BATCH_BYTES = 1 << 20
+# No shard of up to this size is worth splitting.
+_SMALL_SHARD_BYTES = 1 << 15
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, space: Workspace | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class _Sorting:
+    """How shards are sorted, and the longer `grams` whose anchors split those above `max_bytes`."""
+
+    length: int
+    space: Workspace
+    max_bytes: int
+    grams: tuple[int, ...]
+
+
+def remove_repeats(
+    docs: DataFrame,
+    length: int = 50,
+    space: Workspace = Workspace(),
+    max_shard_bytes: int = 256 << 20,
+) -> DataFrame:
     """`doc_id`, `n_bytes`, the maximal `removed` byte spans and the `kept` bytes for every row.
 
     A byte goes if it lies in `length` bytes of UTF-8 that a document with a smaller id also holds,
@@ -48,166 +63,96 @@ def remove_repeats(docs: DataFrame, length: int = 50, space: Workspace | None =
     with the same id remove nothing from each other, and one with a null id neither loses nor
     removes anything. Other columns are ignored and an empty table stays empty.
 
-    A shard too large for memory spills to the shared folder, provided that it is a mounted one.
-    Otherwise `space` has to name a folder for it.
+    A shard is split if it has over `max_shard_bytes` or half a task's share. One that is too large
+    for memory spills to the shared folder, unless `space` names another.
     """
     if length < 2:
         raise ValueError("a repeated passage has at least two bytes")
     texts = texts_of(docs).withColumn("text", F.col("text").cast("binary"))
-    known = texts.where("doc_id IS NOT NULL")
-    row_key = F.unhex(F.md5(F.concat_ws(":", "doc_id", F.sha2("text", 256)))).alias("row_key")
-    pieces = (
-        known.join(stored(shared_ranges(known, length), "ranges").hint("shuffle_hash"), "doc_id")
-        .select("doc_id", row_key, F.expr(_CUT).alias("cut"))
-        .select("doc_id", "row_key", F.inline_outer("cut"))
-        # Rows that share an id also get each other's ranges, which may lie beyond their end.
-        .where(F.length("text") >= length)
-        .withColumn("piece", _piece_key())
-    )
-    space = space or _shared_workspace(docs)
-    pieces = _uncrowded(stored(pieces, "pieces"), length, max_bytes=space.resident)
-    spans = _repeated_spans(pieces, length, space)
-    by_row = spans.groupBy("row_key").agg(F.flatten(F.collect_set("spans")).alias("spans"))
-    marked = texts.withColumn("row_key", row_key).join(
-        stored(by_row, "spans").hint("shuffle_hash"), "row_key", "left"
+    sorting = _Sorting(length, space, max_shard_bytes, (length - length // 4, length))
+    spans = _spans_by_row(texts.where("doc_id IS NOT NULL"), sorting)
+    marked = texts.withColumn("row_key", _row_key()).join(
+        spans.hint("shuffle_hash"), "row_key", "left"
     )
     return marked.drop("row_key").mapInArrow(
         _cut_out, f"doc_id bigint, n_bytes bigint, removed {_SPANS}, kept binary"
     )
 
 
-def _shared_workspace(docs: DataFrame) -> Workspace:
-    folder = qualified_path(docs.sparkSession, scratch_folder(docs.sparkSession, "spill"))
-    return Workspace(folder.removeprefix("file:") if folder.startswith("file:") else None)
+def _row_key() -> Column:
+    return F.unhex(F.md5(F.concat_ws(":", "doc_id", F.sha2("text", 256))))
 
 
-def _piece_key() -> Column:
-    return F.unhex(F.sha2(F.concat_ws(":", "shard", "text"), 256))
+@tidy
+def _spans_by_row(texts: DataFrame, sorting: _Sorting) -> DataFrame:
+    spark = texts.sparkSession
+    folder = sorting.space.folder or qualified_path(spark, working_folder(spark, "spill"))
+    ranges = stored(shared_ranges(texts, sorting.length), "ranges").hint("shuffle_hash")
+    ranged = texts.join(ranges, "doc_id").withColumn("row_key", _row_key())
+    return _repeated_spans(ranged, replace(sorting, space=replace(sorting.space, folder=folder)))
 
 
-def _uncrowded(pieces: DataFrame, length: int, max_bytes: int) -> DataFrame:
-    """Deal out by content the windows around a frequent phrase that has too many surroundings."""
-    frequent = pieces.where("shard < 0").select("shard", "piece", F.length("text").alias("size"))
-    sizes = frequent.distinct().groupBy("shard").agg(F.sum("size").alias("size"))
-    crowded = stored(sizes.where(F.col("size") > max_bytes).select("shard"), "crowded")
-    crowded = broadcast_if_small(crowded, max_rows=1_000_000)
-    windows = (
-        pieces.join(crowded, "shard", "left_semi")
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.length("text") - length)))
-        .withColumn("text", F.substring("text", F.col("step") + 1, length))
-        .withColumns({"start": F.col("start") + F.col("step"), "shard": F.xxhash64("text")})
-        .withColumn("piece", _piece_key())
-    )
-    return pieces.join(crowded, "shard", "left_anti").unionByName(windows.drop("step"))
+def _repeated_spans(ranged: DataFrame, sorting: _Sorting) -> DataFrame:
+    """Per `row_key`, the `spans` within its text's `ranges` that a smaller `doc_id` also has.
 
-
-def _repeated_spans(pieces: DataFrame, length: int, space: Workspace) -> DataFrame:
-    """What each piece loses: all if an earlier document has it too, else what sorting finds."""
-    distinct = pieces.groupBy("shard", "piece", "text").agg(F.min("doc_id").alias("first_id"))
-    verdicts = grouped_by(distinct, "shard").mapInArrow(
-        partial(_sort_shards, length=length, space=space),
-        f"piece binary, first_id bigint, found {_SPANS}",
+    A piece loses all if an earlier document has the same one, and else what its shard finds.
+    """
+    pieces = (
+        ranged.select("doc_id", "row_key", F.expr(_CUT).alias("cut"))
+        .select("doc_id", "row_key", F.inline_outer("cut"))
+        # Rows that share an id also get each other's ranges, which may lie beyond their end.
+        .where(F.length("text") >= sorting.length)
+        .withColumn("piece", F.unhex(F.sha2(F.concat_ws(":", "shard", "text"), 256)))
+        .withColumn("size", F.length("text"))
     )
+    pieces = stored(pieces, "pieces")
     spans = F.expr(
         """transform(if(doc_id > first_id, array(struct(0L AS start, bigint(size) AS end)), found),
                      it -> struct(start + it.start AS start, start + it.end AS end))"""
     )
-    placed = pieces.select("doc_id", "row_key", "piece", "start", F.length("text").alias("size"))
     return (
-        placed.join(verdicts, "piece")
+        pieces.select("doc_id", "row_key", "piece", "start", "size")
+        .join(_verdicts(pieces, sorting), "piece")
         .where("doc_id > first_id OR size(found) > 0")
-        .select("row_key", spans.alias("spans"))
+        .groupBy("row_key")
+        .agg(F.flatten(F.collect_set(spans)).alias("spans"))
     )
 
 
-class _Shards:
-    """The pieces of some whole shards, end to end."""
+def _verdicts(pieces: DataFrame, sorting: _Sorting) -> DataFrame:
+    """Each distinct `piece` with its `first_id`, and the spans `found` in an earlier one."""
 
-    def __init__(self, length: int, space: Workspace) -> None:
-        self.length, self.space = length, space
-        self.text, self.pieces = Tape(space, np.uint8), Tape(space, _PIECE)
-        # For each byte its piece, or -1 if no whole window starts there.
-        self.owner = Tape(space, np.int32)
+    def distinct(some: DataFrame) -> DataFrame:
+        return some.groupBy("shard", "piece", "text").agg(F.min("doc_id").alias("first_id"))
 
-    def add(self, rows: pa.RecordBatch) -> None:
-        data, bounds = flat_bytes(rows["text"])
-        pieces = np.empty(len(rows), _PIECE)
-        pieces["piece"] = flat_bytes(rows["piece"])[0].view("V32")
-        pieces["first_id"], pieces["start"] = rows["first_id"], bounds[:-1] + len(self.text.values)
-        owners = np.stack(
-            [np.arange(len(rows)) + len(self.pieces.values), np.full(len(rows), -1)], 1
-        )
-        counts = np.stack(
-            [np.diff(bounds) - self.length + 1, np.full(len(rows), self.length - 1)], 1
+    def sort(some: DataFrame) -> DataFrame:
+        return grouped_by(distinct(some), "shard").mapInArrow(
+            partial(sort_shards, length=sorting.length, space=sorting.space),
+            f"piece binary, first_id bigint, found {_SPANS}",
         )
-        self.owner.append(np.repeat(owners.astype(np.int32), counts.ravel()))
-        self.text.append(data)
-        self.pieces.append(pieces)
-
-    def verdicts(self) -> Iterator[pa.RecordBatch]:
-        """Every piece with the spans of its windows that a piece of a smaller id also holds."""
-        pieces, repeated = self.pieces.values, self._repeated_windows()
-        first = 0
-        while first < len(pieces):
-            starts = pieces["start"][first : first + self.space.block + 1]
-            count = np.searchsorted(starts, starts[0] + self.space.block)
-            stop = starts[count] if count < len(starts) else len(repeated)
-            edges = np.flatnonzero(np.diff(repeated[starts[0] : stop], prepend=False, append=False))
-            begins, ends = edges[::2] + starts[0], edges[1::2] + starts[0] + self.length - 1
-            owners = self.owner.values[begins] - first
-            some = pieces[first : first + count]
-            names = pa.array(some["piece"].tolist(), pa.binary())
-            found = _span_lists(owners, begins - starts[owners], ends - starts[owners], count)
-            yield pa.record_batch(
-                {"piece": names, "first_id": some["first_id"].copy(), "found": found}
-            )
-            first += count
-
-    def _repeated_windows(self) -> np.ndarray:
-        suffixes = sorted_suffixes(self.text.values, self.space, self.length)
-
-        def windows() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-            """In suffix order: each window's position, its id and its set of equals."""
-            sets = np.zeros(1, np.int64)
-            for part in self.space.blocks(len(suffixes)):
-                sets = sets[-1] + np.cumsum(suffixes[part] & SHARED_MASK < self.length)
-                positions = suffixes[part] >> SHARED_BITS
-                owners = self.owner.values[positions]
-                if len(whole := np.flatnonzero(owners >= 0)):
-                    yield (
-                        positions[whole], self.pieces.values["first_id"][owners[whole]], sets[whole]
-                    )
-
-        smallest = self.space.zeros(len(suffixes) + 1, np.int64)
-        smallest[:] = np.iinfo(np.int64).max
-        for _, ids, sets in windows():
-            np.minimum.at(smallest, sets, ids)
-        repeated = self.space.zeros(len(suffixes), bool)
-        for positions, ids, sets in windows():
-            repeated[positions[ids > smallest[sets]]] = True
-        return repeated
-
-
-def _sort_shards(
-    batches: Iterable[pa.RecordBatch], length: int, space: Workspace
-) -> Iterator[pa.RecordBatch]:
-    shards, last = _Shards(length, space), None
-    for rows in text_chunks(batches, _BATCH_BYTES):
-        keys = rows["shard"].to_numpy()
-        starts = run_starts(keys)
-        # A piece that is alone in its shard has nothing to be compared with.
-        alone = np.zeros(len(rows), bool)
-        alone[starts[1:-1][np.diff(starts)[1:] == 1]] = True
-        lonely, none = rows.filter(alone).select(["piece", "first_id"]), np.empty(0, np.int64)
-        yield lonely.append_column("found", _span_lists(none, none, none, len(lonely)))
-        continues = keys == last
-        shards.add(rows.filter(continues))
-        if not continues.all() and len(shards.text.values) >= _BATCH_BYTES:
-            yield from shards.verdicts()
-            shards = _Shards(length, space)
-        shards.add(rows.filter(~continues & ~alone))
-        last = keys[-1]
-    yield from shards.verdicts()
+
+    if not sorting.grams:
+        return sort(pieces)
+    sizes = pieces.select("shard", "piece", "size").distinct().groupBy("shard")
+    sizes = stored(sizes.agg(F.sum("size").alias("size")), "shard-sizes")
+    total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
+    half_share = (total or 0) // (2 * shuffle_partitions(pieces))
+    limit = min(sorting.max_bytes, max(_SMALL_SHARD_BYTES, half_share))
+    if not total or largest <= limit:
+        return sort(pieces)
+
+    # The pieces of crowded shards go through the same steps again, as documents of their own.
+    parts = F.ceil(F.col("size") * sorting.length / limit).alias("parts")
+    crowded = sizes.where(F.col("size") > limit).select("shard", parts)
+    crowded = broadcast_if_small(crowded, max_rows=1_000_000)
+    large = distinct(pieces.join(crowded, "shard", "left_semi")).join(crowded, "shard")
+    large = stored(finer_ranges(large, sorting.length, sorting.grams[0]), "crowded")
+    found = _repeated_spans(
+        large.withColumnsRenamed({"first_id": "doc_id", "piece": "row_key"}),
+        replace(sorting, grams=sorting.grams[1:]),
+    )
+    split = large.select("piece", "first_id").join(found.toDF("piece", "found"), "piece", "left")
+    return stored(split, "verdicts").unionByName(sort(pieces.join(crowded, "shard", "left_anti")))
 
 
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,14 +178,7 @@ def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             {
                 "doc_id": rows["doc_id"],
                 "n_bytes": np.diff(bounds),
-                "removed": _span_lists(owners, starts, ends, len(rows)),
+                "removed": span_lists(owners, starts, ends, len(rows)),
                 "kept": kept.cast(pa.binary()),
             }
         )
-
-
-def _span_lists(
-    owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: int
-) -> pa.ListArray:
-    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
-    return lists(np.searchsorted(owners, np.arange(rows + 1)), spans)

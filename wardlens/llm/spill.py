@@ -1,97 +1,199 @@
-"""Arrays and a priority queue that move to disk once they outgrow a block of memory."""
+"""Tapes and a priority queue of records that move to shared storage once they outgrow memory.
 
-import tempfile
+Files are written once, front to back, and read in ranges, which any file system or object store
+allows. Each is removed as soon as nothing refers to it.
+"""
+
+import uuid
+import weakref
+from bisect import bisect_right
 from collections import defaultdict, deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from numpy.typing import DTypeLike
 
+from wardlens.llm.arrays import locate, run_starts
+
 
 @dataclass(frozen=True)
 class Workspace:
-    """Work proceeds in blocks of `block` items. Anything of over `resident` items goes to `folder`.
+    """Records are handled a `block` at a time, and each tape or queue holds `resident` bytes.
 
-    The files have no name, so they vanish with their task. Without a folder all stays in memory.
+    The rest goes to `folder`, a URI that Arrow can write to. Without one all stays in memory.
+    Records are dealt to, or merged from, at most `fan_out` runs at once.
     """
 
     folder: str | None = None
     block: int = 1 << 17
-    resident: int = 1 << 22
+    resident: int = 1 << 24
+    fan_out: int = 256
+
+    def blocks(self, size: int) -> Iterator[tuple[int, int]]:
+        return pairwise([*range(0, size, self.block), size])
+
+    def room(self, dtype: DTypeLike) -> int:
+        """How many records of a type may be in memory."""
+        return max(self.block, self.resident // np.dtype(dtype).itemsize)
 
-    def spills(self, size: int) -> bool:
-        return self.folder is not None and size > self.resident
 
-    def zeros(self, size: int, dtype: DTypeLike) -> np.ndarray:
-        """An array of zeros, mapped from a file if it is large."""
-        if not self.spills(size):
-            return np.zeros(size, dtype)
-        with tempfile.TemporaryFile(dir=self.folder) as file:
-            return np.asarray(np.memmap(file, dtype, "w+", shape=size))
+def joined(parts: Iterable[np.ndarray], dtype: np.dtype) -> np.ndarray:
+    """The records end to end. As opaque bytes, NumPy copies them whole and not field by field."""
+    opaque = np.dtype((np.void, dtype.itemsize))
+    return np.concatenate([np.empty(0, opaque), *(part.view(opaque) for part in parts)]).view(dtype)
 
-    def blocks(self, size: int) -> Iterator[slice]:
-        return (slice(at, min(at + self.block, size)) for at in range(0, size, self.block))
+
+class _File:
+    def __init__(self, folder: str, parts: Iterable[np.ndarray], dtype: np.dtype) -> None:
+        self._files, self._path = locate(f"{folder}/{uuid.uuid4().hex}")
+        self._dtype = dtype
+        self._files.create_dir(self._path.rpartition("/")[0])
+        with self._files.open_output_stream(self._path, None, buffer_size=1 << 16) as sink:
+            for part in parts:
+                sink.write(np.ascontiguousarray(part).view(np.uint8))
+        weakref.finalize(self, self._files.delete_file, self._path)
+
+    def read(self, start: int, stop: int) -> np.ndarray:
+        width = self._dtype.itemsize
+        with self._files.open_input_file(self._path) as source:
+            return np.frombuffer(source.read_at((stop - start) * width, start * width), self._dtype)
 
 
 class Tape:
-    """An array that grows at its end."""
+    """Records that are first appended and then read by ranges."""
 
-    def __init__(self, space: Workspace, dtype: DTypeLike) -> None:
-        self._space, self._room, self._size = space, np.empty(0, dtype), 0
+    def __init__(self, space: Workspace, dtype: DTypeLike, parts: Iterable[np.ndarray] = ()):
+        self.space, self.dtype, self._size = space, np.dtype(dtype), 0
+        self._files: list[_File] = []
+        self._bounds = [0]
+        self._fresh: list[np.ndarray] = []
+        for part in parts:
+            self.append(part)
 
-    def append(self, values: np.ndarray) -> None:
-        size = self._size + len(values)
-        if size > len(self._room):
-            written = self.values
-            self._room = self._space.zeros(size + size // 2, written.dtype)
-            self._room[: self._size] = written
-        self._room[self._size : size] = values
-        self._size = size
+    def __len__(self) -> int:
+        return self._size
 
     @property
-    def values(self) -> np.ndarray:
-        return self._room[: self._size]
+    def spilled(self) -> bool:
+        return bool(self._files)
+
+    def append(self, records: np.ndarray) -> None:
+        self._fresh.append(records)
+        self._size += len(records)
+        if self._size - self._bounds[-1] > self.space.room(self.dtype):
+            self.spill()
+
+    def spill(self) -> None:
+        """Move the records in memory to a file."""
+        if self.space.folder and self._size > self._bounds[-1]:
+            self._files.append(_File(self.space.folder, self._fresh, self.dtype))
+            self._bounds.append(self._size)
+            self._fresh = []
+
+    def read(self, start: int, stop: int) -> np.ndarray:
+        """The records from `start` up to `stop`, as far as there are any. Do not change them."""
+        start, stop = max(0, start), max(0, min(stop, self._size))
+        if not self.spilled:
+            if len(self._fresh) != 1:
+                self._fresh = [joined(self._fresh, self.dtype)]
+            return self._fresh[0][start:stop]
+        self.spill()
+        parts, at = [], bisect_right(self._bounds, start) - 1
+        while start < stop:
+            first, end = self._bounds[at], min(stop, self._bounds[at + 1])
+            parts.append(self._files[at].read(start - first, end - first))
+            start, at = end, at + 1
+        return joined(parts, self.dtype)
+
+    def forward(self) -> Iterator[np.ndarray]:
+        return (self.read(*block) for block in self.space.blocks(self._size))
+
+    def backward(self) -> Iterator[np.ndarray]:
+        size = self._size
+        return (self.read(size - stop, size - at)[::-1] for at, stop in self.space.blocks(size))
+
+
+class Cursor:
+    """Hands out a stream of records in portions of any size, each a copy."""
+
+    def __init__(self, parts: Iterable[np.ndarray], dtype: DTypeLike) -> None:
+        self._parts, self._rest = iter(parts), np.empty(0, dtype)
+
+    def take(self, count: int) -> np.ndarray:
+        taken = []
+        while count > len(self._rest):
+            taken.append(self._rest)
+            count, self._rest = count - len(self._rest), next(self._parts)
+        last, self._rest = self._rest[:count], self._rest[count:]
+        return joined([*taken, last], last.dtype)
 
 
 class PriorityQueue:
-    """Runs of 64-bit tuples by priority, first in first out among equals.
+    """Records by their `priority` field, first in first out among equals: a radix heap.
 
-    Runs beyond the workspace's resident size wait on disk until their priority's turn.
+    Priorities are emptied in ascending order, and none is pushed below the current one. Near ones
+    have a slot each. Far ones share a slot, which is dealt out anew when its first turn comes.
     """
 
-    def __init__(self, space: Workspace) -> None:
-        self._space, self._resident, self._file = space, 0, None
-        self._runs: dict[int, deque] = defaultdict(deque)
-
-    def __enter__(self) -> "PriorityQueue":
-        return self
-
-    def __exit__(self, *_) -> None:
-        if self._file:
-            self._file.close()
-
-    def push(self, priority: int, run: np.ndarray) -> None:
-        if self._space.spills(self._resident + len(run)):
-            self._file = self._file or tempfile.TemporaryFile(dir=self._space.folder)
-            self._runs[priority].append((self._file.seek(0, 2), self._file.write(run.tobytes())))
-        else:
-            self._resident += len(run)
-            self._runs[priority].append(run.copy())
-
-    def holds(self, priority: int) -> bool:
-        return bool(self._runs.get(priority))
-
-    def pop(self, priority: int) -> np.ndarray:
-        """The oldest tuples of a priority: all of them, or at least a block."""
-        runs, size = [np.empty(0, np.int64)], 0
-        while self.holds(priority) and size < self._space.block:
-            run = self._runs[priority].popleft()
-            if isinstance(run, tuple):
-                self._file.seek(run[0])
-                run = np.frombuffer(self._file.read(run[1]), np.int64)
-            else:
-                self._resident -= len(run)
-            runs.append(run)
-            size += len(run)
-        return np.concatenate(runs)
+    def __init__(self, space: Workspace, dtype: DTypeLike) -> None:
+        self.dtype, self._space = np.dtype(dtype), space
+        self._current = self._resident = 0
+        self._fresh: dict[int, deque[np.ndarray]] = defaultdict(deque)
+        self._spilled: dict[int, deque[tuple[_File, int, int]]] = defaultdict(deque)
+
+    def push(self, records: np.ndarray) -> None:
+        slots = self._slots(records["priority"].astype(np.uint32))
+        records = records.view((np.void, self.dtype.itemsize))
+        order = np.argsort(slots, kind="stable")
+        starts = run_starts(slots[order])
+        runs = pairwise([*starts.tolist(), len(order)])
+        for slot, (start, stop) in zip(slots[order[starts]].tolist(), runs):
+            self._fresh[slot].append(records.take(order[start:stop]))
+        self._resident += len(records)
+        if self._space.folder and self._resident > self._space.room(self.dtype):
+            self._spill()
+
+    def drain(self, priority: int) -> Iterator[np.ndarray]:
+        """The records of a priority in blocks, including those that are pushed meanwhile."""
+        slot, self._current = int(self._slots(np.uint32([priority]))[0]), priority
+        if slot >= self._space.fan_out:
+            for records in self._emptied(slot):
+                self.push(records)
+        return self._emptied(priority % self._space.fan_out)
+
+    def _slots(self, priorities: np.ndarray) -> np.ndarray:
+        """The place and the value of the highest digit that differs from the current priority."""
+        base = self._space.fan_out
+        higher, current, place = priorities // base, self._current // base, 0
+        slots = priorities - higher * base
+        while (far := higher != current).any():
+            place += base
+            slots[far] = place + higher[far] % base
+            higher, current = higher // base, current // base
+        return slots.astype(np.uint16)
+
+    def _emptied(self, slot: int) -> Iterator[np.ndarray]:
+        spilled, fresh = self._spilled[slot], self._fresh[slot]
+        while spilled or fresh:
+            parts, size = [], 0
+            while (spilled or fresh) and size < self._space.block:
+                if spilled:
+                    file, start, stop = spilled.popleft()
+                    parts.append(file.read(start, stop))
+                else:
+                    parts.append(fresh.popleft())
+                    self._resident -= len(parts[-1])
+                size += len(parts[-1])
+            yield joined(parts, self.dtype)
+
+    def _spill(self) -> None:
+        parts = (part for fresh in self._fresh.values() for part in fresh)
+        file, at = _File(self._space.folder, parts, self.dtype), 0
+        for slot, fresh in self._fresh.items():
+            size = sum(map(len, fresh))
+            self._spilled[slot] += [(file, at + a, at + b) for a, b in self._space.blocks(size)]
+            at += size
+            fresh.clear()
+        self._resident = 0

@@ -1,277 +1,170 @@
 """The suffix array of one shard by external induced sorting (Bingmann, Fischer and Osipov, 2013).
 
 A suffix is *small* if it sorts before the suffix after it, else *large*, and a *valley* if it is
-small after a large one. From sorted valleys, a forward sweep induces the order of the large
-suffixes and a backward sweep that of the small ones: each suffix that leaves a priority queue
-pushes the one before it. The valleys are sorted by the same sweeps and by recursion on the names of
-the stretches between them. Sweeps move whole blocks of tuples, and all that is larger than a block
-can lie on disk.
+small after a large one. The valleys are sampled, and so is every seventh position of a longer
+stretch between two of them. The samples are named after their first symbols and sorted by recursion
+on those names, which also tells how many names each shares with its neighbour. From them the two
+sweeps of `induction` derive the order and the common prefixes of all other suffixes.
+
+The text is only ever scanned. Each sample's tuple carries the symbols back to the sample before,
+which is all that the sweeps need, so a shard may be far larger than memory.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from wardlens.llm.arrays import run_starts
-from wardlens.llm.spill import PriorityQueue, Tape, Workspace
+from wardlens.llm.arrays import expand
+from wardlens.llm.induction import CARRIED, Alphabet, Sorted, induce
+from wardlens.llm.permuting import gathered, scattered, sorted_by_key
+from wardlens.llm.spill import Cursor, Tape
 
-# A suffix tuple is one number: its position, above the length of the prefix that it shares with the
-# suffix before it in the sweep.
-SHARED_BITS = 16
-SHARED_MASK = (1 << SHARED_BITS) - 1
 
+def sorted_suffixes(text: Tape) -> Iterator[np.ndarray]:
+    """The suffixes of a tape of bytes in blocks, from the greatest to the smallest.
 
-def sorted_suffixes(text: np.ndarray, space: Workspace, limit: int = 0) -> np.ndarray:
-    """The suffix tuples of the bytes `text` in ascending order, shared prefixes cut at `limit`."""
-    if not 0 <= limit < SHARED_MASK:
-        raise ValueError(f"limit must lie below {SHARED_MASK}")
-    counts = np.zeros(256, np.int64)
-    for part in space.blocks(len(text)):
-        counts += np.bincount(text[part], minlength=256)
+    Each has its `position`, and the length of the prefix that is `shared` with the one before it.
+    """
+    counts = sum((np.bincount(part, minlength=256) for part in text.forward()), np.zeros(256, int))
     present = np.flatnonzero(counts)
-    return _Level(text, present, np.ones(len(present), bool), space).sort(limit)
+    if len(text) == 0:
+        return iter(())
+    return _Level(text, Alphabet(present, np.ones(len(present), bool))).suffixes()
 
 
 class _Level:
-    """A text of the recursion, whose alphabet is cut into groups that start at `firsts`.
-
-    A group is a `single` symbol, or else so few suffixes start with it that they fit a block.
-    """
-
-    def __init__(self, text: np.ndarray, firsts: np.ndarray, single: np.ndarray, space: Workspace):
-        self.text, self.firsts, self.single, self.space = text, firsts, single, space
-        self.small = self._small_suffixes()
-        self.group = space.zeros(len(text), np.min_scalar_type(len(firsts)))
-        valleys = Tape(space, np.int64)
-        for part in space.blocks(len(text)):
-            self.group[part] = self._groups_of(text[part])
-            before = max(0, part.start - 1)
-            small = self.small[before : part.stop]
-            valleys.append(np.flatnonzero(small[1:] > small[:-1]) + before + 1)
-        self.valleys = valleys.values
-
-    def sort(self, limit: int) -> np.ndarray:
-        return self._induce(self._sorted_valleys(), limit) if len(self.text) else self.valleys
-
-    def _groups_of(self, symbols: np.ndarray) -> np.ndarray:
-        if symbols.dtype == np.uint8:
-            return (np.searchsorted(self.firsts, np.arange(256), "right") - 1)[symbols]
-        return np.searchsorted(self.firsts, symbols, "right") - 1
-
-    def _small_suffixes(self) -> np.ndarray:
-        small = self.space.zeros(len(self.text), bool)
-        for part in reversed(list(self.space.blocks(len(self.text) - 1))):
-            here, after = self.text[part], self.text[part.start + 1 : part.stop + 1]
-            # Equal symbols in a row take the kind of the last of them.
-            decided = np.flatnonzero(np.append(here != after, True))
-            kinds = np.append(here < after, small[part.stop])[decided]
-            small[part] = np.repeat(kinds, np.diff(decided, prepend=-1))[:-1]
-        return small
-
-    def _sorted_valleys(self) -> np.ndarray:
-        if len(self.valleys) < 2:
-            return self.valleys
-        names, by_name, cuts = self._name_valleys()
-        if cuts[-1] == len(names):
-            return by_name
-        order = _Level(names, cuts[:-1], np.diff(cuts) == 1, self.space).sort(0)
-        for part in self.space.blocks(len(order)):
-            by_name[part] = self.valleys[order[part] >> SHARED_BITS]
-        return by_name
-
-    def _name_valleys(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rank the stretches from one valley to the next, equal ones alike.
-
-        Returns the ranks in text order, the valleys in rank order, and cuts that group the ranks.
-        """
-        count, index_type = len(self.valleys), np.min_scalar_type(-len(self.text) - 1)
-        number = self.space.zeros(len(self.text), index_type)
-        for part in self.space.blocks(count):
-            number[self.valleys[part]] = np.arange(part.start, part.stop) + 1
-        names, by_name = self.space.zeros(count, index_type), Tape(self.space, np.int64)
-        rough = self._induce(self.valleys, 0)
-        previous, name, cuts = count - 1, -1, set()
-        for part in self.space.blocks(len(rough)):
-            found = number[rough[part] >> SHARED_BITS]
-            found = found[found > 0].astype(np.int64) - 1
-            if len(found):
-                ranks = name + np.cumsum(self._stretches_differ(np.append(previous, found)))
-                names[found] = ranks
-                by_name.append(self.valleys[found])
-                cuts.update((ranks[0], ranks[0] + 1))
-                previous, name = found[-1], ranks[-1]
-        return names, by_name.values, np.array(sorted(cuts | {name + 1}))
-
-    def _stretches_differ(self, numbers: np.ndarray) -> np.ndarray:
-        """Whether each numbered stretch differs from the one before. The last of all does."""
-        starts = self.valleys[numbers]
-        lengths = self.valleys.take(numbers + 1, mode="clip") - starts
-        differ = (lengths[1:] != lengths[:-1]) | (lengths[1:] == 0)
-        alike = np.flatnonzero(~differ)
-        whole = lengths[alike] + 1
-        differ[alike] = self.shared_prefix(starts[alike], starts[alike + 1], whole) < whole
-        return differ
-
-    def shared_prefix(
-        self, left: np.ndarray, right: np.ndarray, most: np.ndarray | int
-    ) -> np.ndarray:
-        """How many symbols, up to `most`, the suffixes at `left` and `right` start with alike."""
-        shared = np.minimum(most, len(self.text) - np.maximum(left, right))
-        step = 8 // self.text.itemsize
-        words = np.ndarray(
-            max(0, len(self.text) - step + 1), np.uint64, self.text, strides=self.text.strides
+    """A text of the recursion."""
+
+    def __init__(self, text: Tape, alphabet: Alphabet) -> None:
+        self.text, self.alphabet, self.space = text, alphabet, text.space
+        self.index = index = np.dtype(np.int32 if len(text) < 1 << 30 else np.int64)
+        self.tuple = alphabet.tuple_type(text.dtype, index)
+        # Samples with different keys sort as the bytes of those keys do.
+        window = ("window", text.dtype.newbyteorder(">"), CARRIED + 1)
+        self.key = np.dtype([window, ("ending", index.newbyteorder(">"))])
+        self.keyed = np.dtype(
+            [("key", f"S{self.key.itemsize}"), ("position", index), ("number", index)]
         )
-        done = np.zeros(len(left), np.int64)
-        for view, width in ((words, step), (self.text, 1)):
-            active = np.flatnonzero(done + width <= shared)
-            while len(active):
-                at = done[active]
-                active = active[view[left[active] + at] == view[right[active] + at]]
-                done[active] += width
-                active = active[done[active] + width <= shared[active]]
-        return done
-
-    def _induce(self, valleys: np.ndarray, limit: int) -> np.ndarray:
-        """All suffixes in the order that follows from the given order of the valleys."""
-        with PriorityQueue(self.space) as seeds:
-            for part in self.space.blocks(len(valleys)):
-                positions = valleys[part]
-                tuples = positions << SHARED_BITS
-                if limit:
-                    before = np.append(valleys[part.start - 1], positions[:-1])
-                    tuples |= self.shared_prefix(before, positions, limit)
-                for group, chosen in self.by_group(positions):
-                    seeds.push(group, tuples[chosen])
-            with PriorityQueue(self.space) as large:
-                for group, tuples in reversed(_Sweep(self, False, limit).run(seeds)):
-                    for part in self.space.blocks(len(tuples)):
-                        large.push(group, _turned(tuples, part))
-                ordered = self.space.zeros(len(self.text), np.int64)
-                rest = ordered
-                for _, tuples in reversed(_Sweep(self, True, limit).run(large)):
-                    for part in self.space.blocks(len(tuples)):
-                        rest[part] = _turned(tuples, part)
-                    rest = rest[len(tuples) :]
-        return ordered
-
-    def by_group(self, positions: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """For each group, the indices in order of the `positions` whose suffix starts with it."""
-        groups = self.group[positions]
-        order = np.argsort(groups, kind="stable")
-        for start, stop in pairwise([*run_starts(groups[order]), len(order)]):
-            yield int(groups[order[start]]), order[start:stop]
-
-
-class _Sweep:
-    """Induces the small suffixes from the top down, or the large ones from the bottom up."""
-
-    def __init__(self, level: _Level, small: bool, limit: int) -> None:
-        self.level, self.small, self.limit = level, small, limit
-        self.queue = PriorityQueue(level.space)
-        # The shortest shared prefix that has passed since each group last got a suffix.
-        self.since = np.full(len(level.firsts), -1)
-
-    def run(self, seeds: PriorityQueue) -> list[tuple[int, np.ndarray]]:
-        """Each group with its tuples in sweep order. The backward sweep lists its seeds too."""
-        level, size, result = self.level, 0, []
-        output = level.space.zeros(len(level.text), np.int64)
-        with self.queue as queue:
-            if not self.small:
-                queue.push(int(level.group[-1]), np.array([len(level.text) - 1 << SHARED_BITS]))
-                self.since[level.group[-1]] = 0
-            for group in range(len(level.firsts))[:: -1 if self.small else 1]:
-                start = size
-                blocks = self._one_symbol if level.single[group] else self._many_symbols
-                for tuples in blocks(group, seeds):
-                    self._push_predecessors(tuples, group)
-                    if not self.small:
-                        tuples = tuples[~level.small[tuples >> SHARED_BITS]]
-                    output[size : size + len(tuples)] = tuples
-                    size += len(tuples)
-                result.append((group, output[start:size]))
-        return result
-
-    def _one_symbol(self, group: int, seeds: PriorityQueue) -> Iterator[np.ndarray]:
-        """The induced suffixes of a symbol as they arrive, and then its seeds."""
-        last = None
-        for source in (self.queue, seeds):
-            while source.holds(group):
-                tuples = source.pop(group)
-                if self.limit and source is seeds:
-                    first = tuples[:1] >> SHARED_BITS
-                    shared = (
-                        0 if last is None else self.level.shared_prefix(last, first, self.limit)
-                    )
-                    tuples[:1] = first << SHARED_BITS | shared
-                last = tuples[-1:] >> SHARED_BITS
-                yield tuples
-
-    def _many_symbols(self, group: int, seeds: PriorityQueue) -> Iterator[np.ndarray]:
-        """All suffixes of a group in one block, with those that they induce within the group."""
-        level = self.level
-        queued, seeded = self.queue.pop(group), seeds.pop(group)
-        found = [np.concatenate([queued, seeded]) >> SHARED_BITS]
-        parents, size = [np.arange(len(found[0]))], 0
-        while len(found[-1]):
-            inducing = self._inducing(found[-1])
-            inducing = inducing[level.group[found[-1][inducing] - 1] == group]
-            parents.append(size + inducing)
-            size += len(found[-1])
-            found.append(found[-1][inducing] - 1)
-        positions, parent = np.concatenate(found), np.concatenate(parents)
-        # Within a symbol come the queued suffixes, then those induced here, then the seeds.
-        turn = np.full(size, len(queued))
-        turn[: len(found[0])] = parents[0] + (parents[0] >= len(queued))
-        symbols = level.text[positions].astype(np.int64) * (-1 if self.small else 1)
-        if size:
-            yield positions[_order_by_ancestors(symbols * (size + 1) + turn, parent)] << SHARED_BITS
-
-    def _inducing(self, positions: np.ndarray) -> np.ndarray:
-        """The indices of the suffixes that follow one of the kind this sweep induces."""
-        return np.flatnonzero((self.level.small[positions - 1] == self.small) & (positions > 0))
-
-    def _push_predecessors(self, tuples: np.ndarray, current: int) -> None:
-        positions = tuples >> SHARED_BITS
-        inducing = self._inducing(positions)
-        before = positions[inducing] - 1
-        if self.limit:
-            shared = np.append(tuples & SHARED_MASK, SHARED_MASK).astype(np.uint16)
-            since, self.since = self.since, np.minimum(self.since, shared.min())
-        for group, chosen in self.level.by_group(before):
-            run = before[chosen] << SHARED_BITS
-            if self.limit:
-                # Two suffixes share one symbol more than the least that passed between their
-                # successors.
-                after_each = np.append(0, inducing[chosen] + 1)
-                least = np.minimum.reduceat(shared, after_each).astype(np.int64)
-                least[0], self.since[group] = min(least[0], since[group]), least[-1]
-                run |= np.minimum(least[:-1] + 1, self.limit)
-            if group != current or self.level.single[group]:
-                self.queue.push(group, run)
-
-
-def _order_by_ancestors(keys: np.ndarray, parent: np.ndarray) -> np.ndarray:
-    """Sort by key, then by the parent's key, and so on, by doubling the reach of `parent`."""
-    order = np.argsort(keys)
-    tied, keys, rank = np.arange(len(order)), keys[order], np.empty(len(order), np.int64)
-    while True:
-        starts = run_starts(keys)
-        sizes = np.diff(starts, append=len(keys))
-        rank[order[tied]] = np.repeat(tied[starts], sizes)
-        tied = tied[np.repeat(sizes > 1, sizes)]
-        if len(tied) == 0:
-            return order
-        members = order[tied]
-        keys = rank[members] * len(order) + rank[parent[members]]
-        by_key = np.argsort(keys)
-        order[tied], keys, parent = members[by_key], keys[by_key], parent[parent]
-
-
-def _turned(tuples: np.ndarray, part: slice) -> np.ndarray:
-    """A part of the tuples in reverse order, with the prefixes shared in that order."""
-    backward = tuples[::-1]
-    turned = backward[part] & ~SHARED_MASK
-    shared = backward[max(0, part.start - 1) : part.stop - 1] & SHARED_MASK
-    turned[len(turned) - len(shared) :] |= shared
-    return turned
+        self.ranked = np.dtype([("number", index), ("shared", index)])
+
+    def suffixes(self) -> Iterator[np.ndarray]:
+        valleys, large, small = (Sorted(self.alphabet, self.space, self.tuple) for _ in range(3))
+        for samples in self._sorted_samples():
+            valleys.append(samples, samples["small"] & ~samples["split"] & (samples["left"] > 0))
+            large.append(samples, samples["split"] & ~samples["small"])
+            small.append(samples, samples["split"] & samples["small"])
+        return induce(samples[-1:], valleys, large, small)
+
+    def _sorted_samples(self) -> Iterator[np.ndarray]:
+        """The samples' tuples in descending order, their shared prefixes counted in symbols."""
+        tuples, keys = self._samples()
+        ranked = Tape(self.space, self.ranked, self._ranked(keys))
+
+        def first_differing() -> Iterator[np.ndarray]:
+            previous = 0
+            for part in ranked.forward():
+                pairs = np.stack([np.append(previous, part["number"][:-1]), part["number"]], 1)
+                yield (pairs + part["shared"][:, None]).ravel()
+                previous = part["number"][-1]
+
+        numbers = (part["number"] for part in ranked.forward())
+        samples = Cursor(gathered(tuples, numbers, len(ranked)), self.tuple)
+        differing = Cursor(gathered(keys, first_differing(), 2 * len(ranked)), self.keyed)
+        for start, stop in self.space.blocks(len(ranked)):
+            part, pairs = samples.take(stop - start), differing.take(2 * (stop - start))
+            alike = pairs["position"][1::2] - part["position"]
+            part["shared"] = alike + self._shared_prefixes(pairs[::2], pairs[1::2])
+            yield part
+
+    def _shared_prefixes(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """How many symbols the suffixes of samples with different keys start with alike."""
+        one, other = left["key"].view(self.key), right["key"].view(self.key)
+        differ = one["window"] != other["window"]
+        first = differ.argmax(axis=1)
+        beyond = CARRIED + np.minimum(_runs(one["ending"]), _runs(other["ending"])).clip(0)
+        shared = np.where((first > 0) | differ[:, 0], first, beyond)
+        return np.minimum(shared, len(self.text) - np.maximum(left["position"], right["position"]))
+
+    def _ranked(self, keys: Tape) -> Iterator[np.ndarray]:
+        """The samples' numbers in descending order, their shared prefixes counted in samples."""
+        by_key, cuts = Tape(self.space, self.index), [0]
+
+        def named() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            previous = None
+            for part in sorted_by_key(keys):
+                differs = np.append(part["key"][0] != previous, part["key"][1:] != part["key"][:-1])
+                ranks = cuts[-1] - 1 + np.cumsum(differs, dtype=self.index)
+                by_key.append(part["number"].copy())
+                # A name that may go on in the next block is a group of its own.
+                cuts.extend((int(ranks[-1]), int(ranks[-1]) + 1))
+                previous = part["key"][-1]
+                yield part["number"], ranks
+
+        names = Tape(self.space, self.index, scattered(named(), len(keys), self.index, self.space))
+        if cuts[-1] == len(keys):
+            order = ((numbers, 0) for numbers in by_key.backward())
+        else:
+            cuts = np.unique(cuts)
+            deeper = _Level(names, Alphabet(cuts[:-1], np.diff(cuts) == 1))
+            order = ((part["position"], part["shared"]) for part in deeper.suffixes())
+        for numbers, shared in order:
+            part = np.empty(len(numbers), self.ranked)
+            part["number"], part["shared"] = numbers, shared
+            yield part
+
+    def _samples(self) -> tuple[Tape, Tape]:
+        """The tuples and the keys of the samples in text order, the end of the text included."""
+        size, endings = len(self.text), self._endings()
+        tuples, keys = Tape(self.space, self.tuple), Tape(self.space, self.keyed)
+        last, last_is_split = -CARRIED, False
+        for start, stop in self.space.blocks(size + 1):
+            first, end = start - CARRIED, stop + CARRIED
+            margins = (max(0, -first), max(0, end - size))
+            symbols = np.pad(self.text.read(first, end), margins)
+            ending = endings.read(len(endings) - end, len(endings) - first)[::-1]
+            ending = np.pad(ending, (margins[0], 0), constant_values=-1)
+            small = ending[CARRIED - 1 : -CARRIED] < 0
+            small[-1] |= stop > size
+
+            anchors = np.append(last, np.flatnonzero(small[1:] > small[:-1]) + start)
+            owners, steps = expand(-(np.diff(anchors, append=stop) // -CARRIED))
+            positions = anchors[owners] + steps * CARRIED
+            is_split = np.append(last_is_split, steps[1:] > 0) & (positions > 0)
+            at, last, last_is_split = positions[1:] - first, positions[-1], is_split[-1]
+            windows = sliding_window_view(symbols, CARRIED + 1)[positions - first]
+
+            part = np.zeros(len(at), self.tuple)
+            part["position"], part["run"] = positions[1:], _runs(ending[at])
+            part["symbol"], part["before"] = windows[1:, 0], windows[:-1, :-1]
+            part["left"], part["relayed"] = np.diff(positions.clip(0)), is_split[:-1]
+            part["small"], part["split"] = ending[at] < 0, is_split[1:]
+            keyed = np.empty(len(at), self.keyed)
+            keyed["position"], keyed["number"] = positions[1:], np.arange(len(at)) + len(keys)
+            key = keyed["key"].view(self.key)
+            key["window"], key["ending"] = windows[1:], ending[at + CARRIED]
+            tuples.append(part)
+            keys.append(keyed)
+        return tuples, keys
+
+    def _endings(self) -> Tape:
+        """From beyond the end of the text back to its start: how each symbol goes on.
+
+        That is the length of its run, negated for a small suffix and plus `CARRIED` for a large
+        one. Read as unsigned, endings order the suffixes that start with the same symbol.
+        """
+        endings = Tape(self.space, self.index, [np.arange(CARRIED + 1, dtype=self.index)])
+        after, run, small = 0, 0, False
+        for symbols in self.text.backward():
+            following = np.append(self.text.dtype.type(after), symbols[:-1])
+            changes = np.flatnonzero(symbols != following)
+            lengths = np.diff(changes, prepend=0, append=len(symbols))
+            runs = np.arange(1, len(symbols) + 1) - np.append(-run, changes).repeat(lengths)
+            smalls = np.append(small, symbols[changes] < following[changes]).repeat(lengths)
+            endings.append(np.where(smalls, -runs, runs + CARRIED).astype(self.index))
+            after, run, small = symbols[-1], runs[-1], smalls[-1]
+        return endings
+
+
+def _runs(endings: np.ndarray) -> np.ndarray:
+    return np.where(endings < 0, -endings, endings - CARRIED)
