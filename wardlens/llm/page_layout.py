@@ -5,7 +5,7 @@ A page's own line breaks are of no use, since many have none.
 
 from typing import NamedTuple
 
-from wardlens.llm.html_lines import HEADINGS, Element, Line, page_lines
+from wardlens.llm.html_lines import HEADINGS, Element, page_lines
 
 # The blank lines that a layout tag leaves, and those between two articles.
 _TAG_LINES = 3

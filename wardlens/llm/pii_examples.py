@@ -73,7 +73,7 @@ _NUMBERS = {
     "postcode": (range(10_000, 100_000),),
 }
 
-# How often each kind of word turns up in text of no known language, and odd starts of sentences.
+# How often each kind of word turns up in text of no known language, and odd sentence starts.
 _STRAYS = {"word": 60, "function": 20, "particle": 10, "code": 2, "house": 2, "given": 2}
 _STRAYS |= dict.fromkeys(("family", "street", "street_first", "role", "title", "act"), 1)
 _OPENINGS = """{Letter}. | {Letter}. | {WORD} {word}. | {WORD}, {word}. | {Word} de la, | {word}
@@ -205,9 +205,10 @@ class _Writer:
     def _thing(self) -> str:
         return self._one_of("""
             {Word} | {Word} | {Word} {Word} | {Word} {Word} | {Word} {Institution} | {WORD} {Word}
-            | {Word} {Word} {Institution} | {Place} | {Place} {Word} | {Place} {Institution} | {WORD}
-            | {Institution} of {Word} | {Institution} {Word} | {Family} {Institution} | {Word}{Word}
-            | {Word} {number} | {Calendar} | {Word}-{Word} | {Given} {Institution} | San {Given}
+            | {Word} {Word} {Institution} | {Place} | {Place} {Word} | {Place} {Institution}
+            | {WORD} | {Institution} of {Word} | {Institution} {Word} | {Family} {Institution}
+            | {Word}{Word} | {Word} {number} | {Calendar} | {Word}-{Word} | {Given} {Institution}
+            | San {Given}
         """)
 
     def _gibberish(self) -> str:

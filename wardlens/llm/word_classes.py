@@ -57,7 +57,8 @@ _LISTS = {
         france germany india italy japan kenya mexico nigeria poland portugal russia spain sweden
         states california texas amsterdam barcelona beijing berlin boston chicago dublin hamburg
         köln lisbon london lyon madrid manchester moscow münchen paris rome sevilla sydney tokyo
-        toronto vienna york new north south east west united san central national international royal""",
+        toronto vienna york new north south east west united san central national international
+        royal""",
     "given": """
         aaron adam adrian ahmed aisha alan albert alejandro alex alexander alice alicia amanda amir
         amy ana andrea andreas andrew angela anita anna anne anthony antoine antonio arjun arthur
@@ -80,13 +81,14 @@ _LISTS = {
     "family": """
         adams ali allen álvarez anderson baker bauer becker bernard brown campbell carter chen clark
         collins costa davies davis díaz dubois dupont durand edwards evans fernández ferrari fischer
-        garcia garcía gómez gonzalez gonzález gupta harris hernandez hernández hoffmann hughes ivanov
-        jackson jensen jiménez johnson jones kelly khan kim koch kowalski kumar laurent lee lefebvre
-        leroy lewis liu lopez lópez martinez martínez meyer miller mitchell moore moreau moreno
-        morgan morris müller murphy nelson nguyen novak o'brien o'connor parker patel pereira pérez
-        phillips richter roberts robinson rodriguez rodríguez rossi ruiz sánchez santos sato schmidt
-        schneider schulz sharma silva singh smith stewart sullivan suzuki tanaka taylor thompson
-        torres turner wagner walker wang watson weber williams wilson wright yamamoto yang zhang""",
+        garcia garcía gómez gonzalez gonzález gupta harris hernandez hernández hoffmann hughes
+        ivanov jackson jensen jiménez johnson jones kelly khan kim koch kowalski kumar laurent lee
+        lefebvre leroy lewis liu lopez lópez martinez martínez meyer miller mitchell moore moreau
+        moreno morgan morris müller murphy nelson nguyen novak o'brien o'connor parker patel pereira
+        pérez phillips richter roberts robinson rodriguez rodríguez rossi ruiz sánchez santos sato
+        schmidt schneider schulz sharma silva singh smith stewart sullivan suzuki tanaka taylor
+        thompson torres turner wagner walker wang watson weber williams wilson wright yamamoto yang
+        zhang""",
 }
 
 CLASSES = {name: tuple(words.split()) for name, words in _LISTS.items()}
