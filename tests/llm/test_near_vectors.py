@@ -44,7 +44,9 @@ def table_of(spark, vectors, labels):
 
 def test_cells_are_visited_in_order_of_distance():
     first, second = [0, 1, 1, 4, 9], [0, 2, 3, 3]
-    steps = list(multi_sequence(first, second, 7))
+    searches, *indices = multi_sequence(np.array([[9] * 5, first]), np.array([second] * 2), 7)
+    steps = list(zip(*indices))
+    assert set(searches) == {1}
     sums = [first[row] + second[column] for row, column in steps]
     assert sums == sorted(a + b for a, b in product(first, second) if a + b <= 7)
     assert len(set(steps)) == len(steps)
@@ -56,8 +58,13 @@ def test_the_search_stops_at_its_target_recall(recall):
     sample, vectors, noise = (unit_vectors(random.normal(size=(3000, 64))) for _ in range(3))
     index = MultiIndex.fit(sample, 16, 0.98, recall, seed=0)
     sideways = unit_vectors(noise - (noise * vectors).sum(axis=1, keepdims=True) * vectors)
-    homes = [cells[0] for cells in index.visits(0.98 * vectors + math.sqrt(1 - 0.98**2) * sideways)]
-    visits = list(index.visits(vectors))
+
+    def cells_of(searching):
+        owners, cells = index.visits(searching)
+        return np.split(cells, np.flatnonzero(np.diff(owners)) + 1)
+
+    homes = [cells[0] for cells in cells_of(0.98 * vectors + math.sqrt(1 - 0.98**2) * sideways)]
+    visits = cells_of(vectors)
     reached = [home in cells for home, cells in zip(homes, visits)]
     assert np.mean(reached) == pytest.approx(recall, abs=0.02)
     assert np.mean([len(cells) for cells in visits]) < 0.15 * 16**2
@@ -68,6 +75,17 @@ def test_links_and_components_equal_all_pairs_even_in_small_tiles(spark, cloud):
     assert tuples(near_vectors(table_of(spark, *cloud), search)) == brute_force(*cloud)
 
 
+def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
+    random = np.random.default_rng(2)
+    base, noise = (unit_vectors(random.normal(size=(2000, 64))) for _ in range(2))
+    sideways = unit_vectors(noise - (noise * base).sum(axis=1, keepdims=True) * base)
+    cosines = np.tile([[0.98 + 1e-9], [0.98 - 1e-9]], (1000, 1))
+    vectors = np.vstack([base, cosines * base + np.sqrt(1 - cosines**2) * sideways])
+    found = near_vectors(table_of(spark, vectors, np.zeros(4000, int)), Search(tile_rows=500))
+    links = np.array(tuples(found, "vec_id", "n_links"))[:, 1]
+    assert links.max() == 1 and links[::2].mean() >= 0.99 and not links[1::2].any()
+
+
 def test_measured_recall(spark, cloud):
     assert 0.99 <= measure_recall(table_of(spark, *cloud), every=5) <= 1
 

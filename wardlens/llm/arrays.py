@@ -155,10 +155,3 @@ def lowest_reached(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarra
         apart = root[left] != root[right]
         left, right = root[left[apart]], root[right[apart]]
     return root
-
-
-def spanning_links(left: np.ndarray, right: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
-    """Fewer links than nodes that connect what the links `nodes[left]`-`nodes[right]` connect."""
-    root = lowest_reached(left, right, len(nodes))
-    joined = root != np.arange(len(nodes))
-    return pa.record_batch({"node": nodes[joined], "other": nodes[root[joined]]})

@@ -3,12 +3,11 @@
 Each half of a unit vector has its own codebook, and a pair of codewords is a cell. A search visits
 cells in order of distance with the multi-sequence algorithm, until they are `slack` farther than
 the nearest. The slack is the least that reaches a target recall for neighbours right at the
-threshold.
+threshold. Codewords are ordered so that near ones stay together, and a square of the grid is thus a
+compact group of cells.
 """
 
-import heapq
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -44,17 +43,27 @@ class MultiIndex:
     def width(self) -> int:
         return sum(codebook.shape[1] for codebook in self.codebooks)
 
-    def visits(self, vectors: np.ndarray) -> Iterator[list[int]]:
-        """For each unit vector the cells to search, starting with the one that holds it."""
+    def visits(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cells that unit vectors search, each one's own first: whose each is, and the cell."""
+        found = []
         for at in range(0, len(vectors), _ROWS_AT_A_TIME):
-            for first, second in zip(*self._excess(vectors[at : at + _ROWS_AT_A_TIME])):
-                rows, columns = self._within_slack(first), self._within_slack(second)
-                steps = multi_sequence(first[rows].tolist(), second[columns].tolist(), self.slack)
-                yield [rows[row] * len(second) + columns[column] for row, column in steps]
-
-    def _within_slack(self, excess: np.ndarray) -> list[int]:
-        near = np.flatnonzero(excess <= self.slack)
-        return near[np.argsort(excess[near], kind="stable")].tolist()
+            halves = map(self._within_slack, self._excess(vectors[at : at + _ROWS_AT_A_TIME]))
+            (rows, first), (columns, second) = halves
+            owners, row, column = multi_sequence(first, second, self.slack)
+            cells = rows[owners, row] * len(self.codebooks[1]) + columns[owners, column]
+            found.append((owners + at, cells))
+        return tuple(np.hstack(found))
+
+    def groups(self, cells: np.ndarray, side: np.ndarray) -> np.ndarray:
+        """The square that each cell lies in, if the grid is cut into `side` by `side` of them."""
+        height, width = map(len, self.codebooks)
+        return cells // width * side // height * side + cells % width * side // width
+
+    def _within_slack(self, excess: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's nearest codewords and their excess, as many as any of them needs."""
+        needed = (excess <= self.slack).sum(axis=1).max()
+        nearest = np.argsort(excess, axis=1, kind="stable")[:, :needed]
+        return nearest, np.take_along_axis(excess, nearest, axis=1)
 
     def _excess(self, vectors: np.ndarray) -> list[np.ndarray]:
         """Per half, how much farther each codeword is from each vector than the nearest one."""
@@ -69,20 +78,25 @@ class MultiIndex:
         return sum(own[np.arange(len(own)), other.argmin(axis=1)] for own, other in halves)
 
 
-def multi_sequence(
-    first: list[float], second: list[float], limit: float
-) -> Iterator[tuple[int, int]]:
-    """Index pairs of two ascending lists in ascending order of their sums, up to `limit`."""
-    frontier, taken = [(first[0] + second[0], 0, 0)], [0] * len(first)
-    while frontier and frontier[0][0] <= limit:
-        _, row, column = heapq.heappop(frontier)
-        yield row, column
-        taken[row] += 1
-        # A pair becomes a candidate once the pairs above it and to its left have both been taken.
-        if row + 1 < len(first) and taken[row + 1] == column:
-            heapq.heappush(frontier, (first[row + 1] + second[column], row + 1, column))
-        if column + 1 < len(second) and (row == 0 or taken[row - 1] > column + 1):
-            heapq.heappush(frontier, (first[row] + second[column + 1], row, column + 1))
+def multi_sequence(first: np.ndarray, second: np.ndarray, limit: float) -> np.ndarray:
+    """For each pair of ascending rows, the index pairs in ascending order of sums up to `limit`.
+
+    Returns three rows: the number of the search, and the index into `first` and into `second`. All
+    searches take a step at a time together, each to the least sum on its frontier.
+    """
+    second = np.pad(second.astype(float), ((0, 0), (0, 1)), constant_values=np.inf)
+    frontier, taken = first + second[:, :1], np.zeros(first.shape, np.int64)
+    searches, steps = np.arange(len(first)), []
+    while len(searches):
+        rows = frontier[searches].argmin(axis=1)
+        within = frontier[searches, rows] <= limit
+        searches, rows = searches[within], rows[within]
+        columns = taken[searches, rows]
+        steps.append((searches, rows, columns))
+        taken[searches, rows] = columns + 1
+        frontier[searches, rows] = first[searches, rows] + second[searches, columns + 1]
+    steps = np.hstack(steps)
+    return steps[:, np.argsort(steps[0], kind="stable")]
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -104,7 +118,16 @@ def _codebook(points: np.ndarray, size: int, random: np.random.Generator) -> np.
         sums, counts = np.zeros_like(codebook), np.bincount(nearest, minlength=len(codebook))
         np.add.at(sums, nearest, points)
         codebook = sums[counts > 0] / counts[counts > 0, None]
-    return codebook
+    return _in_spatial_order(codebook)
+
+
+def _in_spatial_order(points: np.ndarray) -> np.ndarray:
+    """Halve the points across their longest axis, and each half likewise."""
+    if len(points) < 3:
+        return points
+    axis = np.linalg.svd(points - points.mean(axis=0), full_matrices=False)[2][0]
+    halves = np.array_split(points[np.argsort(points @ axis, kind="stable")], 2)
+    return np.vstack([_in_spatial_order(half) for half in halves])
 
 
 def _threshold_pairs(

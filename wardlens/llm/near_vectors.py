@@ -1,14 +1,17 @@
 """Near-duplicate embeddings through an inverted multi-index, with every link verified exactly.
 
 Equal vectors are merged first. Each distinct vector lies in one cell and visits the cells near it,
-where its cosine with the residents is computed in double precision. Crowded cells are split into
-bounded tiles, which return link counts and spanning forests rather than pairs.
+where its cosine with the residents is computed in double precision. A task takes a whole group of
+neighbouring cells, so a vector travels once per group, with its list of cells, and between two
+groups vectors travel one way only. Crowded groups are split into bounded tiles, which return link
+counts and spanning forests rather than pairs.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -16,31 +19,35 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.arrays import key_groups, regrouped, spanning_links
+from wardlens.llm.arrays import expand, key_groups, lists, lowest_reached, regrouped, run_starts
 from wardlens.llm.components import connected_components
-from wardlens.llm.frames import broadcast_model, grouped_by, stored, with_totals
+from wardlens.llm.frames import broadcast_model, grouped_by, stored, tidy, with_totals
 from wardlens.llm.multi_index import MultiIndex, unit_vectors
+from wardlens.runtime import broadcast_if_small
 
 _LINKABLE = """coalesce(label IS NOT NULL AND exists(embedding, it -> it <> 0)
     AND forall(embedding, it -> abs(it) < double('inf')), false)"""
 
+_ROWS_AT_A_TIME = 512
+
 
 @dataclass(frozen=True)
 class Search:
     """Vectors are linked from a cosine of `threshold`; `recall` of the pairs right at it are found.
 
     The index is fitted on at most `sample_rows` distinct vectors, with codebooks sized for about
-    `cell_rows` vectors in a cell. A task compares about `tile_rows` by `tile_rows` vectors at once.
+    `cell_rows` vectors in a cell. A task holds about `tile_rows` residents and as many visitors.
     """
 
     threshold: float = 0.98
     recall: float = 0.999
     sample_rows: int = 50_000
     cell_rows: int = 128
-    tile_rows: int = 512
+    tile_rows: int = 16_384
     seed: int = 0
 
 
+@tidy
 def near_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
     """`vec_id`, `n_links`, `component_id` and `kept` for each `embedding` with its `label`.
 
@@ -78,8 +85,8 @@ def measure_recall(embeddings: DataFrame, search: Search = Search(), every: int
     rows = _keyed(embeddings)
     nodes, queries = _nodes(rows), rows.where(F.col("vec_id") % every == 0)
     asking = queries.select("content").join(nodes, "content")
-    residents = nodes.selectExpr("node", "space AS cell", "true AS resides", "false AS visits")
-    visitors = asking.selectExpr("node", "space AS cell", "false AS resides", "true AS visits")
+    residents = nodes.selectExpr("node", "space AS group", "0L AS home", "NULL AS cells")
+    visitors = asking.selectExpr("node", "space AS group", "NULL AS home", "array(0L) AS cells")
     found = _compare(
         _tiles(residents.union(visitors.distinct()), search), nodes, search, one_way=False
     )
@@ -115,54 +122,46 @@ def _nodes(rows: DataFrame) -> DataFrame:
 
 
 def _visits(nodes: DataFrame, search: Search) -> DataFrame:
-    """A row for each `cell` that a node `visits`; in the nearest it also `resides`."""
+    """A row for each `group` in which a node visits `cells`, with its `home` if that is there."""
     sample = nodes.orderBy("content").limit(search.sample_rows).select("embedding").toArrow()
     matrices = [matrix for _, matrix in _by_length(sample["embedding"].combine_chunks())]
     commonest = max(matrices, key=len, default=np.ones((1, 1)))
     codewords = math.ceil(math.sqrt((1 + nodes.count()) / search.cell_rows))
     index = MultiIndex.fit(commonest, codewords, search.threshold, search.recall, search.seed)
     traverse = partial(_traverse, index=broadcast_model(nodes.sparkSession, index))
-    routes = nodes.select("node", "space", "embedding").mapInArrow(
-        traverse, "node bigint, space bigint, cells array<bigint>"
-    )
-    steps = stored(routes, "cells").select("node", "space", F.posexplode("cells"))
-    return steps.selectExpr(
-        "node", "xxhash64(space, col) AS cell", "pos = 0 AS resides", "true AS visits"
+    side = F.ceil(F.sqrt(2 * F.count("*") / search.tile_rows)).alias("side")
+    sides = broadcast_if_small(nodes.groupBy("space").agg(side), max_rows=1_000_000)
+    routes = nodes.select("node", "space", "embedding").join(sides, "space").mapInArrow(
+        traverse, "node bigint, space bigint, group bigint, home bigint, cells array<bigint>"
     )
+    return stored(routes.withColumn("group", F.xxhash64("space", "group")).drop("space"), "cells")
 
 
 def _tiles(visits: DataFrame, search: Search) -> DataFrame:
-    """Split each cell into a grid in which every visitor meets every resident exactly once."""
+    """Split each group into a grid in which every visitor meets every resident exactly once."""
 
     def parts(role: str) -> Column:
-        return F.ceil(F.count_if(role) / search.tile_rows)
+        return F.ceil(F.count(role) / search.tile_rows)
 
-    def own_part(count: str) -> Column:
+    def own(count: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.col(count))
 
-    def every_part(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    def every(count: str, role: str) -> Column:
+        numbers = F.sequence(F.lit(0), F.col(count) - 1)
+        return F.when(F.col(role).isNotNull(), numbers).otherwise(F.array())
 
-    grids = visits.groupBy("cell").agg(
-        parts("visits").alias("height"), parts("resides").alias("width")
+    grids = visits.groupBy("group").agg(
+        parts("cells").alias("height"), parts("home").alias("width")
     )
-    placed = with_totals(visits, grids.where("height > 0 AND width > 0"), "cell")
-    visitors = placed.where("visits").select(
+    across = F.transform(every("width", "cells"), lambda at: own("height") * F.col("width") + at)
+    down = F.transform(every("height", "home"), lambda at: at * F.col("width") + own("width"))
+    placed = with_totals(visits, grids.where("height > 0 AND width > 0"), "group")
+    return placed.withColumn("at", F.explode(F.array_union(across, down))).select(
+        F.xxhash64("group", "at").alias("tile"),
         "node",
-        "cell",
-        own_part("height").alias("row"),
-        every_part("width").alias("column"),
-        F.lit(False).alias("resides"),
-    )
-    residents = placed.where("resides").select(
-        "node",
-        "cell",
-        every_part("height").alias("row"),
-        own_part("width").alias("column"),
-        "resides",
-    )
-    return visitors.union(residents).select(
-        "node", "resides", F.xxhash64("cell", "row", "column").alias("tile")
+        F.col("home").isNotNull().alias("local"),
+        F.when(F.expr("at % width") == own("width"), F.col("home")).alias("home"),
+        F.when(F.expr("at DIV width") == own("height"), F.col("cells")).alias("cells"),
     )
 
 
@@ -185,44 +184,66 @@ def _by_length(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]
 def _traverse(batches: Iterable[pa.RecordBatch], index: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, vectors in _by_length(batch["embedding"]):
-            cells = pa.array(index.value.visits(vectors), pa.list_(pa.int64()))
-            yield batch.select(["node", "space"]).take(rows).append_column("cells", cells)
+            owners, cells = index.value.visits(vectors)
+            groups = index.value.groups(cells, batch["side"].to_numpy()[rows[owners]])
+            own = run_starts(owners)[owners]
+            # Of two groups the lower travels if their difference is even, and else the higher.
+            step = groups - groups[own]
+            travels = (step == 0) | (step % 2 == (step < 0))
+            order = np.lexsort((groups, owners))
+            order = order[travels[order]]
+            starts = run_starts(owners[order], groups[order])
+            firsts = order[starts]
+            routes = batch.select(["node", "space"]).take(rows[owners[firsts]])
+            home = pa.array(cells[own[firsts]], mask=groups[firsts] != groups[own[firsts]])
+            routes = routes.append_column("group", pa.array(groups[firsts]))
+            routes = routes.append_column("home", home)
+            yield routes.append_column("cells", lists(np.append(starts, len(order)), cells[order]))
 
 
 def _verify(
     batches: Iterable[pa.RecordBatch], threshold: float, one_way: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Rows that credit a node with `links`, and rows of a spanning forest that name an `other`.
+    tiles = key_groups(batches, "tile")
+    return regrouped((_tile_links(tile, threshold, one_way) for tile in tiles), count=16)
 
-    Going `one_way`, a pair counts when its smaller node is the visitor, and credits both ends.
-    """
-    counts = np.less if one_way else np.not_equal
-
-    def credit(nodes: np.ndarray, links: np.ndarray) -> pa.RecordBatch:
-        linked = np.flatnonzero(links)
-        return pa.record_batch(
-            {
-                "node": nodes[linked],
-                "other": pa.nulls(len(linked), pa.int64()),
-                "links": links[linked],
-            }
-        )
 
-    def findings() -> Iterator[pa.RecordBatch]:
-        for tile in key_groups(batches, "tile"):
-            vectors = unit_vectors(tile["embedding"].flatten().to_numpy().reshape(len(tile), -1))
-            nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-            resides = tile["resides"].to_numpy(zero_copy_only=False)
-            visitors, residents = np.flatnonzero(~resides), np.flatnonzero(resides)
-            linked = vectors[visitors] @ vectors[residents].T >= threshold
-            linked &= counts.outer(nodes[visitors], nodes[residents])
-            if not linked.any():
-                continue
-            yield credit(nodes[visitors], linked @ copies[residents])
-            if one_way:
-                yield credit(nodes[residents], copies[visitors] @ linked)
-                left, right = np.nonzero(linked)
-                forest = spanning_links(visitors[left], residents[right], nodes)
-                yield forest.append_column("links", pa.array(np.zeros(len(forest), np.int64)))
-
-    return regrouped(findings())
+def _tile_links(tile: pa.RecordBatch, threshold: float, one_way: bool) -> pa.RecordBatch:
+    """The nodes with their number of `links`, and one `other` for all that these connect.
+
+    Going `one_way`, a pair credits both ends, and within a group the smaller node is the visitor.
+    """
+    vectors = tile["embedding"].flatten().to_numpy().reshape(len(tile), -1)
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    foreign = ~tile["local"].to_numpy(zero_copy_only=False)
+    links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for visitors, residents in _meetings(tile):
+        linked = unit_vectors(vectors[visitors]) @ unit_vectors(vectors[residents]).T >= threshold
+        if one_way:
+            linked &= np.less.outer(nodes[visitors], nodes[residents]) | foreign[visitors, None]
+            links[residents] += copies[visitors] @ linked
+        else:
+            linked &= np.not_equal.outer(nodes[visitors], nodes[residents])
+        links[visitors] += linked @ copies[residents]
+        left, right = np.nonzero(linked & np.not_equal.outer(roots[visitors], roots[residents]))
+        if len(left):
+            roots = lowest_reached(roots[visitors[left]], roots[residents[right]], len(tile))[roots]
+    return pa.record_batch({"node": nodes, "other": nodes[roots], "links": links}).filter(links > 0)
+
+
+def _meetings(tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cell by cell, blocks of the rows that visit it and of those that reside in it."""
+
+    def by_cell(rows: np.ndarray, cells: pa.Array) -> dict[int, list[np.ndarray]]:
+        order = np.argsort(cells, kind="stable")
+        rows, cells = rows[order], cells.to_numpy()[order]
+        return {
+            cells[start]: np.array_split(rows[start:stop], -((start - stop) // _ROWS_AT_A_TIME))
+            for start, stop in pairwise([*run_starts(cells), len(cells)])
+        }
+
+    visiting, _ = expand(tile["cells"].value_lengths().fill_null(0).to_numpy())
+    visitors = by_cell(visiting, tile["cells"].flatten())
+    residents = by_cell(np.flatnonzero(tile["home"].is_valid()), tile["home"].drop_null())
+    for cell in visitors.keys() & residents.keys():
+        yield from product(visitors[cell], residents[cell])
