@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import documents, in_order, odd_rows, prose, sha256
@@ -48,6 +49,15 @@ def test_a_generation_shares_untouched_buckets_and_leaves_the_old_one_intact(spa
     assert 1 <= len({bucket["path"] for bucket in old} - {bucket["path"] for bucket in new}) <= 2
 
 
+def test_a_probe_needs_no_bucket_but_its_own(spark, tmp_path):
+    index = HashIndex(str(tmp_path), Layout(2, 5000))
+    index = index.add(documents(spark, [(n, prose(8, n)) for n in range(100)]))
+    for file in tmp_path.glob("*/buckets/*/*.parquet"):
+        if 7 not in pq.read_table(file)["keep_id"].to_pylist():
+            file.write_text("spoilt on purpose, for the test")
+    assert tuples(index.look_up(documents(spark, [(500, prose(8, 7))])), "keep_id") == [(7,)]
+
+
 def test_query(spark, medium_dir):
     rows = [(row["doc_id"], row["text"]) for row in input_rows(medium_dir, "documents")]
     assert tuples(queries.exact_dedup(spark, medium_dir)) == brute_force(rows)

@@ -26,6 +26,7 @@ from wardlens.llm.frames import (
     kept_rows,
     lean_actions,
     shuffle_partitions,
+    stored,
     texts_of,
     tidy,
     working_folder,
@@ -96,18 +97,33 @@ class HashIndex:
             write_parquet(directory, f"{generation}/directory")
         return replace(self, directory=f"{generation}/directory")
 
-    def look_up(self, docs: DataFrame) -> DataFrame:
-        """`doc_id`, `text_sha256`, `keep_id` and `group_size` per row; 0 for an unknown text."""
-        entries = self._directory_table(docs).repartition(shuffle_partitions(docs)).mapInArrow(
-            _read_entries, "key bigint, text_sha256 string, keep_id bigint, group_size bigint"
-        )
+    def look_up(self, docs: DataFrame, read_all: bool = False) -> DataFrame:
+        """`doc_id`, `text_sha256`, `keep_id` and `group_size` per row; 0 for an unknown text.
+
+        Only the buckets that the texts fall in are read. `read_all` saves finding out which.
+        """
         probes = texts_of(docs).select(
             "doc_id", self.layout.key(), F.sha2("text", 256).alias("text_sha256")
         )
+        buckets = self._directory_table(docs)
+        if not read_all:
+            probes = stored(probes, "probes")
+            buckets = self._holding(buckets, probes)
+        entries = buckets.repartition(shuffle_partitions(docs)).mapInArrow(
+            _read_entries, "key bigint, text_sha256 string, keep_id bigint, group_size bigint"
+        )
         # The planner sizes the entries by the small directory, and would broadcast them.
         found = probes.join(entries.hint("merge"), ["key", "text_sha256"], "left")
         return found.drop("key").fillna({"group_size": 0})
 
+    def _holding(self, buckets: DataFrame, probes: DataFrame) -> DataFrame:
+        """The buckets whose owner and prefix some key of the `probes` starts with."""
+        depth = F.explode(F.sequence(F.lit(0), buckets.agg(F.max("depth")).scalar()))
+        leading = F.expr(f"shiftrightunsigned(key, {64 - self.layout.owner_bits} - depth)")
+        asked = probes.withColumn("depth", depth).select("depth", leading.alias("leading"))
+        named = buckets.withColumn("leading", F.expr("shiftleft(bigint(owner), depth) + prefix"))
+        return named.join(asked.distinct(), ["depth", "leading"], "left_semi")
+
     def _directory_table(self, docs: DataFrame) -> DataFrame:
         paths = [self.directory] if self.directory else []
         return docs.sparkSession.read.schema(DIRECTORY_SCHEMA).parquet(*paths)
@@ -123,8 +139,8 @@ def exact_copies(docs: DataFrame, layout: Layout | None = None) -> DataFrame:
     empty table stays empty.
     """
     folder = working_folder(docs.sparkSession, "hash-index")
-    found = HashIndex(folder, layout or Layout.fitting(docs)).add(docs).look_up(docs)
-    return found.selectExpr(
+    index = HashIndex(folder, layout or Layout.fitting(docs)).add(docs)
+    return index.look_up(docs, read_all=True).selectExpr(
         "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256"
     )
 
