@@ -57,6 +57,8 @@ LAYOUTS = {
     "links in an article": f"""<article><h1>Title</h1><p>{ONE}<ul><li><a href=x>Short.</a></ul>
         <p>{TWO}<table><tr><td><a href=x>End.</a></table></article>""",
     "a link between the bounds": f"<h1>Title</h1><p>{ONE}<ul><li><a href=x>Short.</a></ul>{SECOND}",
+    "articles as teasers": f"<div>{BODY}</div><div><article><p>{OTHER}</article></div>",
+    "headline above the article": f"<h1>Title</h1><article>{FIRST}{SECOND}</article><p>{OTHER}",
     "closing table": f"<div><h1>Title</h1>{FIRST}<p>{TWO}<table><tr><td>End.</table></div>",
     "flat": f"<p>Welcome to Example Site</p>{LINKS}{BODY}{LINKS}<p>(c) 2024 Example</p>",
     "flat with menus": f"<body><h1>Example Site</h1>{MENU}{BODY}{MENU}<p>(c) 2024 Example</body>",

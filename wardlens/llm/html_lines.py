@@ -165,7 +165,7 @@ class _Reader:
             if text := " ".join("".join(text for text, _ in parts).split()):
                 linked = sum(len(text) for text, element in parts if element.in_link)
                 lines.append(Line(text, max(0, len(text) - linked), parts[0][1].block))
-        return [line for line in lines if line.block.landmark] or lines
+        return _declared(lines)
 
     def _break(self) -> None:
         if self.blocks[-1]:
@@ -179,6 +179,13 @@ class _Reader:
         return element
 
 
+def _declared(lines: list[Line]) -> list[Line]:
+    """The lines in an article or main part, unless there are none or they lack the headline."""
+    inside = [line for line in lines if line.block.landmark]
+    headlines = [line.block.landmark for line in lines if line.block.name == "h1" and line.unlinked]
+    return inside if inside and (any(headlines) or not headlines) else lines
+
+
 def _settle(element: Element, page_size: int) -> None:
     """Decide what depends on an element's content, once its parent is settled."""
     parent, landmark = element.parent, element.name in ("article", "main")
