@@ -133,8 +133,9 @@ def fit(
     """Learn from the whole `text` of a sample of the rows whose `lang` is not null.
 
     The sample holds about `rows_per_language` rows of each language, or all that it has, and does
-    not depend on the partitioning. Every gram of the sample is kept. The trees go to the new folder
-    `path`, for `load`, or else last until Spark stops.
+    not depend on the partitioning. Every gram of the sample is kept, and a language whose texts are
+    all null or empty is not learnt. The trees go to the new folder `path`, for `load`, or else last
+    until Spark stops.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {_MAX_ORDER}")
