@@ -31,7 +31,7 @@ from wardlens.llm.arrays import (
     run_starts,
     text_chunks,
 )
-from wardlens.llm.frames import grouped_by, shuffle_partitions
+from wardlens.llm.frames import shuffle_partitions
 
 # An anchor is frequent from this many occurrences on. In a corpus of many packets, fewer within one
 # packet suffice, so that the packets together send no more than a bucket's worth of any anchor.
@@ -62,10 +62,10 @@ def shared_ranges(texts: DataFrame, length: int) -> DataFrame:
     anchored = texts.mapInArrow(
         partial(_anchor, length=length, buckets=buckets, frequent_from=per_packet), _PACKED
     )
-    sharded = grouped_by(anchored, "bucket").mapInArrow(
+    sharded = _by_bucket(anchored).mapInArrow(
         partial(_assign_shards, buckets=buckets // 4), _PACKED
     )
-    return grouped_by(sharded, "bucket").mapInArrow(
+    return _by_bucket(sharded).mapInArrow(
         partial(_join_segments, length=length), f"doc_id bigint, ranges {_RANGES}"
     )
 
@@ -80,6 +80,12 @@ def finer_ranges(pieces: DataFrame, length: int, gram: int) -> DataFrame:
     return pieces.mapInArrow(partial(_deal_windows, length=length, gram=gram), schema)
 
 
+def _by_bucket(packets: DataFrame) -> DataFrame:
+    """Deal the buckets out in turn; hashing so few would give some tasks twice their share."""
+    dealt = packets.repartitionById(shuffle_partitions(packets), F.col("bucket").cast("int"))
+    return dealt.sortWithinPartitions("bucket")
+
+
 def _deal_windows(
     batches: Iterable[pa.RecordBatch], length: int, gram: int
 ) -> Iterator[pa.RecordBatch]:
