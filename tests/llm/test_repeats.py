@@ -5,6 +5,7 @@ import subprocess
 import sys
 from itertools import groupby
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -20,7 +21,7 @@ from wardlens.llm.spill import Tape, Workspace
 from wardlens.llm.suffix_sort import sorted_suffixes
 
 # Sorts a shard that is made up on the fly, after a small one, and prints by how many bytes the
-# process's peak resident memory has grown.
+# process's peak resident memory has grown. With so few symbols, both sorts need the recursion.
 MEASURED_SORT = r"""
 import re, sys
 import numpy as np
@@ -29,7 +30,7 @@ from wardlens.llm.suffix_sort import sorted_suffixes
 
 def sort(blocks):
     space = Workspace(sys.argv[1], block=1 << 13, resident=1 << 18, fan_out=16)
-    parts = (np.random.default_rng(n).integers(0, 16, 1 << 12, np.uint8) for n in range(blocks))
+    parts = (np.random.default_rng(n).integers(0, 4, 1 << 12, np.uint8) for n in range(blocks))
     assert sum(map(len, sorted_suffixes(Tape(space, np.uint8, parts)))) == blocks << 12
     return int(re.search(r"VmHWM:\s*(\d+)", open("/proc/self/status").read())[1]) << 10
 
@@ -81,19 +82,14 @@ def test_long_runs_and_slopes_at_every_depth(tmp_path, block):
 
 
 def test_spilling_needs_no_mounted_folder(monkeypatch):
-    store, paths = FileSystem.from_uri("mock:")[0], []
-
-    def locate(uri):
-        paths.append(uri.removeprefix("store://"))
-        return store, paths[-1]
-
-    monkeypatch.setattr(spill, "locate", locate)
+    store = Mock(wraps=FileSystem.from_uri("mock:")[0])
+    monkeypatch.setattr(spill, "locate", lambda uri: (store, uri.removeprefix("store://")))
     assert_sorted(prose(60, 0, "ab").encode() * 2, Workspace("store://spill", 32, 10))
-    assert len(paths) > 100 and not any(info.is_file for info in store.get_file_info(paths))
+    assert store.open_output_stream.call_count == store.delete_file.call_count > 100
 
 
 @pytest.mark.skipif(sys.platform != "linux", reason="reads the memory of a process from /proc")
-def test_a_shard_is_sorted_in_a_third_of_its_size_of_resident_memory(tmp_path):
+def test_a_large_shard_adds_under_a_third_of_its_size_to_resident_memory(tmp_path):
     size = 12 << 20
     command = [sys.executable, "-c", MEASURED_SORT, str(tmp_path), str(size)]
     assert int(subprocess.check_output(command, cwd=Path(__file__).parents[2])) < size / 3

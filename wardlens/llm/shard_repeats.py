@@ -18,7 +18,7 @@ _MEMBER = np.dtype([("position", "i8"), ("group", "i8")])
 _NO_ID = np.iinfo(np.int64).max
 
 # Small shards are sorted together, up to about this size.
-_BATCH_BYTES = 1 << 19
+_BATCH_BYTES = 1 << 18
 
 
 def sort_shards(
@@ -107,6 +107,7 @@ class _Shards:
             later = ids > smallest.repeat(np.diff(firsts, append=len(ids)))
             return part["position"][later & owner["whole"]]
 
+        # The first pass only settles the groups at the edges.
         for part, owner in zip(members.forward(), owners.forward()):
             losers(part, owner)
         return map(losers, members.forward(), owners.forward())

@@ -5,12 +5,12 @@ allows. Each is removed as soon as nothing refers to it.
 """
 
 import uuid
-import weakref
+from array import array
 from bisect import bisect_right
 from collections import defaultdict, deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 from numpy.typing import DTypeLike
@@ -27,7 +27,7 @@ class Workspace:
     """
 
     folder: str | None = None
-    block: int = 1 << 17
+    block: int = 1 << 15
     resident: int = 1 << 24
     fan_out: int = 256
 
@@ -45,20 +45,41 @@ def joined(parts: Iterable[np.ndarray], dtype: np.dtype) -> np.ndarray:
     return np.concatenate([np.empty(0, opaque), *(part.view(opaque) for part in parts)]).view(dtype)
 
 
-class _File:
-    def __init__(self, folder: str, parts: Iterable[np.ndarray], dtype: np.dtype) -> None:
-        self._files, self._path = locate(f"{folder}/{uuid.uuid4().hex}")
-        self._dtype = dtype
-        self._files.create_dir(self._path.rpartition("/")[0])
-        with self._files.open_output_stream(self._path, None, buffer_size=1 << 16) as sink:
-            for part in parts:
+class _Folder:
+    """Where the files of one tape or queue lie. It is looked up when the first is written."""
+
+    def __init__(self, uri: str | None, dtype: np.dtype) -> None:
+        self.uri, self.dtype, self.files, self.path = uri, dtype, None, ""
+
+    def write(self, runs: Sequence[Collection[np.ndarray]]) -> "_File":
+        """A new file of some runs of records, each given in parts."""
+        if self.files is None:
+            self.files, self.path = locate(self.uri)
+            self.files.create_dir(self.path)
+        name = uuid.uuid4().hex
+        with self.files.open_output_stream(f"{self.path}/{name}", None, 1 << 16) as sink:
+            for part in chain.from_iterable(runs):
                 sink.write(np.ascontiguousarray(part).view(np.uint8))
-        weakref.finalize(self, self._files.delete_file, self._path)
+        sizes = (sum(map(len, parts)) for parts in runs)
+        return _File(self, name, array("I", accumulate(sizes, initial=0)))
+
+
+@dataclass(slots=True)
+class _File:
+    """All that stays in memory of a file, which has to be little: its name and its runs' bounds."""
+
+    folder: _Folder
+    name: str
+    bounds: array
 
     def read(self, start: int, stop: int) -> np.ndarray:
-        width = self._dtype.itemsize
-        with self._files.open_input_file(self._path) as source:
-            return np.frombuffer(source.read_at((stop - start) * width, start * width), self._dtype)
+        dtype = self.folder.dtype
+        with self.folder.files.open_input_file(f"{self.folder.path}/{self.name}") as source:
+            data = source.read_at((stop - start) * dtype.itemsize, start * dtype.itemsize)
+        return np.frombuffer(data, dtype)
+
+    def __del__(self) -> None:
+        self.folder.files.delete_file(f"{self.folder.path}/{self.name}")
 
 
 class Tape:
@@ -66,6 +87,7 @@ class Tape:
 
     def __init__(self, space: Workspace, dtype: DTypeLike, parts: Iterable[np.ndarray] = ()):
         self.space, self.dtype, self._size = space, np.dtype(dtype), 0
+        self._folder = _Folder(space.folder, self.dtype)
         self._files: list[_File] = []
         self._bounds = [0]
         self._fresh: list[np.ndarray] = []
@@ -88,7 +110,7 @@ class Tape:
     def spill(self) -> None:
         """Move the records in memory to a file."""
         if self.space.folder and self._size > self._bounds[-1]:
-            self._files.append(_File(self.space.folder, self._fresh, self.dtype))
+            self._files.append(self._folder.write([self._fresh]))
             self._bounds.append(self._size)
             self._fresh = []
 
@@ -139,9 +161,10 @@ class PriorityQueue:
 
     def __init__(self, space: Workspace, dtype: DTypeLike) -> None:
         self.dtype, self._space = np.dtype(dtype), space
+        self._folder = _Folder(space.folder, self.dtype)
         self._current = self._resident = 0
         self._fresh: dict[int, deque[np.ndarray]] = defaultdict(deque)
-        self._spilled: dict[int, deque[tuple[_File, int, int]]] = defaultdict(deque)
+        self._spilled: dict[int, deque[_File]] = defaultdict(deque)
 
     def push(self, records: np.ndarray) -> None:
         slots = self._slots(records["priority"].astype(np.uint32))
@@ -175,25 +198,25 @@ class PriorityQueue:
         return slots.astype(np.uint16)
 
     def _emptied(self, slot: int) -> Iterator[np.ndarray]:
-        spilled, fresh = self._spilled[slot], self._fresh[slot]
-        while spilled or fresh:
-            parts, size = [], 0
-            while (spilled or fresh) and size < self._space.block:
-                if spilled:
-                    file, start, stop = spilled.popleft()
-                    parts.append(file.read(start, stop))
-                else:
-                    parts.append(fresh.popleft())
-                    self._resident -= len(parts[-1])
-                size += len(parts[-1])
-            yield joined(parts, self.dtype)
+        parts, size = [], 0
+        while self._spilled[slot] or self._fresh[slot]:
+            parts.append(self._oldest(slot))
+            size += len(parts[-1])
+            if size >= self._space.block or not (self._spilled[slot] or self._fresh[slot]):
+                records, parts, size = joined(parts, self.dtype), [], 0
+                yield from (records[start:stop] for start, stop in self._space.blocks(len(records)))
+
+    def _oldest(self, slot: int) -> np.ndarray:
+        if self._spilled[slot]:
+            file = self._spilled[slot].popleft()
+            return file.read(*file.bounds[slot : slot + 2])
+        self._resident -= len(self._fresh[slot][0])
+        return self._fresh[slot].popleft()
 
     def _spill(self) -> None:
-        parts = (part for fresh in self._fresh.values() for part in fresh)
-        file, at = _File(self._space.folder, parts, self.dtype), 0
-        for slot, fresh in self._fresh.items():
-            size = sum(map(len, fresh))
-            self._spilled[slot] += [(file, at + a, at + b) for a, b in self._space.blocks(size)]
-            at += size
-            fresh.clear()
-        self._resident = 0
+        runs = [self._fresh.get(slot, ()) for slot in range(max(self._fresh) + 1)]
+        file, self._resident = self._folder.write(runs), 0
+        for slot, parts in enumerate(runs):
+            if parts:
+                self._spilled[slot].append(file)
+                parts.clear()
