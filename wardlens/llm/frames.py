@@ -108,14 +108,15 @@ def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Have an operator store its result, and then remove all that it stored on the way there."""
 
     @wraps(operator)
-    def run(table: DataFrame, *args, **kwargs) -> DataFrame:
+    def run(*args, **kwargs) -> DataFrame:
+        table = next(given for given in (*args, *kwargs.values()) if isinstance(given, DataFrame))
         spark, own = table.sparkSession, OwnFolders()
         folder = working_folder(spark, operator.__name__.strip("_"))
         own.claim(spark, f"{folder}/steps")
         outer = _WORKBENCH.set(f"{folder}/steps")
         try:
             with lean_actions(spark):
-                return write_parquet(operator(table, *args, **kwargs), f"{folder}/rows")
+                return write_parquet(operator(*args, **kwargs), f"{folder}/rows")
         finally:
             _WORKBENCH.reset(outer)
             own.remove(spark, f"{folder}/steps")

@@ -55,8 +55,9 @@ _DECOYS = _frames("""
     | {Words} {Word} {number}, {words}. | {Words} {number} {Word} {Word} {words}. | {Word} {Word}¶
     | {Words} the {street} {words}. | {Words} {Word} {Street} {words}. | {Words} {number} {street}.
     | {Words} {street_first} {words}. | {Greeting} {Role}, {words}. | {Greeting} {Institution},¶
-    | {Greeting} {words}. | {Greeting}, {words}. | The {role} {act} {words}. | {Role} {Word} {words}.
-    | {Field}: {words}¶ | {Word}: {Words}¶ | {Words} the {title} {words}. {Words}.
+    | {Greeting} {words}. | {Greeting}, {words}. | The {role} {act} {words}.
+    | {Role} {Word} {words}. | {Field}: {words}¶ | {Word}: {Words}¶
+    | {Words} the {title} {words}. {Words}.
     | {Words} {role}. {Words}. | {Word} {Function} {Word} {Word}¶ | {Words} in {Place} {words}.
     | {Word} (c) {year} {thing}. {Words}. | {Words} the {thing}, {Word} {number}.{number}.
     | Der {Word} {word} die {Word} {function} {Word}. | {Words} {word}@{word}.org {words}.
