@@ -29,12 +29,10 @@ from wardlens.llm.word_split import Splitter
 
 # A fold copies its array at every merge, so it takes a word this many bytes at a time, together
 # with the last few tokens before them.
-WINDOW_BYTES = 128
+WINDOW_BYTES = 64
 _OVERLAP_TOKENS = 2
 
-# A part of a word is one number: the rank of merging it with the next part, times `_OFFSETS`, plus
-# its offset in the word. The smallest number thus names the leftmost of the best merges.
-_OFFSETS = 1 << 32
+# The rank of two parts that cannot be merged, and the number of small maps that hold the others.
 _NO_MERGE = (1 << 20) - 1
 _BUCKETS = 1 << 15
 
@@ -182,14 +180,17 @@ def _word_ids(word: Column, rank_map: Column) -> Column:
         return rank_of(F.substring(word, start + 1, stop - start))
 
     def ids(cuts: Column) -> Column:
-        stops = F.slice(cuts, 2, F.size(cuts))
-        return F.transform(stops, lambda stop, at: rank(F.get(cuts, at), stop))
+        return _tabulated(F.size(cuts) - 1, lambda at: rank(F.get(cuts, at), F.get(cuts, at + 1)))
 
-    whole, folded = rank_of(word), let(_token_cuts(F.length(word), rank), ids)
+    def cuts(length: Column) -> Column:
+        at_once = _merged(F.lit(0), length, rank, bits=WINDOW_BYTES.bit_length())
+        return F.when(length <= WINDOW_BYTES, at_once).otherwise(_merged_by_windows(length, rank))
+
+    whole, folded = rank_of(word), let(let(F.length(word), cuts), ids)
     return F.when(whole.isNotNull(), F.array(whole)).otherwise(folded)
 
 
-def _token_cuts(length: Column, rank: Callable[[Column, Column], Column]) -> Column:
+def _merged_by_windows(length: Column, rank: Callable[[Column, Column], Column]) -> Column:
     """The offsets between the tokens of a word, from 0 to its `length`, window by window.
 
     If the tokens of two overlapping stretches have one in common, no merge in the whole crosses
@@ -212,7 +213,7 @@ def _token_cuts(length: Column, rank: Callable[[Column, Column], Column]) -> Col
                 replacing_last(2, F.concat(F.element_at(runs, -2), overlap))
             )
 
-        cuts = _merged(start, F.least(reached + WINDOW_BYTES, length), rank)
+        cuts = _merged(start, F.least(reached + WINDOW_BYTES, length), rank, bits=32)
         return F.when(reached < length, let(cuts, splice)).otherwise(runs)
 
     # Each step back undoes an earlier step's run, so there are fewer of them than windows.
@@ -220,34 +221,53 @@ def _token_cuts(length: Column, rank: Callable[[Column, Column], Column]) -> Col
     return F.flatten(F.aggregate(F.array_repeat(F.lit(0), steps), F.lit([[0]]), step))
 
 
-def _merged(first: Column, last: Column, rank: Callable[[Column, Column], Column]) -> Column:
-    """The offsets from `first` to `last` that are left once the bytes between them are merged."""
+def _merged(
+    first: Column, last: Column, rank: Callable[[Column, Column], Column], bits: int
+) -> Column:
+    """The offsets from `first` to `last` that are left once the bytes between them are merged.
+
+    A part is one number: the rank of merging it with the next part, above its offset in so many
+    `bits`. The smallest number thus names the leftmost of the best merges.
+    """
+    unit = 1 << bits
 
     def offset(part: Column) -> Column:
-        return part.bitwiseAND(_OFFSETS - 1).cast("int")
+        return part.bitwiseAND(unit - 1).cast("int")
 
     def part(start: Column, stop: Column) -> Column:
-        return F.coalesce(rank(start, stop), F.lit(_NO_MERGE)) * _OFFSETS + start
+        return F.coalesce(rank(start, stop), F.lit(_NO_MERGE)) * unit + start
 
     def merge_at(parts: Column, at: Column) -> Column:
-        starts = F.array(offset(F.get(parts, at - 1)), offset(F.get(parts, at)))
-        stops = F.array(offset(F.get(parts, at + 2)), offset(F.get(parts, at + 3)))
-        before, after = F.slice(parts, 1, at - 1), F.slice(parts, at + 3, F.size(parts))
-        return F.concat(before, F.zip_with(starts, stops, part), after)
+        def moved(index: Column) -> Column:
+            rerated = part(offset(F.get(parts, index)), offset(F.get(parts, index + 3)))
+            return (
+                F.when(index > at, F.get(parts, index + 1))
+                .when(index < at - 1, F.get(parts, index))
+                .otherwise(rerated)
+            )
+
+        return _tabulated(F.size(parts) - 1, moved)
 
     def merge_best(parts: Column, _: Column) -> Column:
         best = F.array_min(parts)
         merged = let(F.array_position(parts, best).cast("int") - 1, partial(merge_at, parts))
-        return F.when(best < _NO_MERGE * _OFFSETS, merged).otherwise(parts)
+        return F.when(best < _NO_MERGE * unit, merged).otherwise(parts)
 
     def single_byte(start: Column) -> Column:
         # A null stands before the first byte, and a part without bytes after the last.
-        closing = F.when(start + 2 > last, start + _NO_MERGE * _OFFSETS)
+        closing = F.when(start + 2 > last, start + _NO_MERGE * unit)
         return closing.when(start >= first, part(start, start + 2))
 
+    def offsets(parts: Column) -> Column:
+        return _tabulated(F.size(parts) - 1, lambda index: offset(F.get(parts, index + 1)))
+
     unmerged = F.transform(F.sequence(first - 1, last), single_byte)
-    parts = F.aggregate(F.array_repeat(F.lit(0), last - first - 1), unmerged, merge_best)
-    return F.transform(F.slice(parts, 2, last - first + 1), offset)
+    return F.aggregate(F.array_repeat(F.lit(0), last - first - 1), unmerged, merge_best, offsets)
+
+
+def _tabulated(size: Column, value: Callable[[Column], Column]) -> Column:
+    """An array of the `value` of each index, which is cheaper than slicing and concatenating."""
+    return F.transform(F.array_repeat(F.lit(0), size), lambda _, index: value(index))
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
