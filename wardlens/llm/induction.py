@@ -29,7 +29,7 @@ class Alphabet:
 
     def groups_of(self, symbols: np.ndarray) -> np.ndarray:
         if symbols.dtype == np.uint8:
-            return (np.searchsorted(self.firsts, np.arange(256), "right") - 1)[symbols]
+            return (self.firsts.searchsorted(np.arange(256), "right") - 1).take(symbols)
         return np.searchsorted(self.firsts, symbols, "right") - 1
 
     def tuple_type(self, symbol: np.dtype, index: np.dtype) -> np.dtype:
@@ -100,7 +100,8 @@ class _Sweep:
         self.relays = splits.replayed() if backward else splits.turned()
         self.relay_counts = splits.counts
         self.queue = PriorityQueue(self.space, seeds.tape.dtype)
-        self.turns = np.arange(len(seeds.counts))[:: -1 if backward else 1]
+        turns = np.arange(len(seeds.counts))[:: -1 if backward else 1]
+        self.turns = turns.astype(self.queue.dtype["priority"])
         # The shortest shared prefix that has passed since each group last got a suffix.
         self.since = np.full(len(self.turns), -1)
 
@@ -117,28 +118,32 @@ class _Sweep:
     def push_predecessors(self, tuples: np.ndarray, after_turn: int = -1) -> None:
         """Each is queued with the least prefix that was shared since its group's last one."""
         at, symbols, turns = self._inducing(tuples)
-        later = np.flatnonzero(turns > after_turn)
-        order = later[np.argsort(turns[later].astype(tuples.dtype["priority"]), kind="stable")]
+        order = turns.argsort(kind="stable")[np.count_nonzero(turns <= after_turn) :]
         at, turns, shared = at[order], turns[order], _open_ended(tuples["shared"])
         firsts = run_starts(turns)
-        starts, lasts = np.roll(at + 1, 1), np.roll(firsts - 1, -1)
-        starts[firsts] = 0
-        ends = np.full(len(lasts), len(shared))
-        least = _range_minima(shared, np.append(starts, at[lasts] + 1), np.append(at + 1, ends))
-        least[firsts] = np.minimum(least[firsts], self.since[turns[firsts]])
+        # Each group cuts the whole block after each of its tuples, and then returns to the start.
+        heads = np.concatenate([firsts, [len(at)]]) + 2 * np.arange(len(firsts) + 1)
+        cuts, is_own = np.zeros(heads[-1], np.intp), np.ones(heads[-1], bool)
+        is_own[heads[:-1]] = is_own[heads[1:] - 1] = False
+        cuts[is_own], cuts[heads[1:] - 1] = at + 1, len(tuples)
+        least = np.minimum.reduceat(shared, cuts)
+        least[heads[:-1]] = np.minimum(least[heads[:-1]], self.since[turns[firsts]])
         self.since = np.minimum(self.since, shared.min())
-        self.since[turns[firsts]] = least[len(at) :]
+        self.since[turns[firsts]] = least[heads[1:] - 2]
         predecessors = self._stepped_back(tuples.take(at), symbols[order], turns)
-        predecessors["shared"] = least[: len(at)]
+        predecessors["shared"] = least[:-1][is_own[1:]]
         self.queue.push(predecessors)
 
     def _inducing(self, tuples: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which tuples follow a suffix that this sweep induces, and its symbol and turn."""
-        own = tuples["symbol"]
-        symbols = tuples["before"][np.arange(len(tuples)), tuples["left"] - 1]
-        small = (symbols < own) | ((symbols == own) & tuples["small"])
-        at = np.flatnonzero((small == self.backward) & (tuples["left"] > 0))
-        return at, symbols[at], self.turns[self.alphabet.groups_of(symbols[at])]
+        own, left, is_small = (tuples[field].copy() for field in ("symbol", "left", "small"))
+        # With the block read as one row of symbols, a plain lookup finds each tuple's next.
+        row, first = tuples.view(own.dtype), tuples.dtype.fields["before"][1] // own.itemsize
+        symbols = row.take(np.arange(first, len(row), tuples.itemsize // own.itemsize) + (left - 1))
+        small = (symbols < own) | ((symbols == own) & is_small)
+        (at,) = ((small == self.backward) & (left > 0)).nonzero()
+        symbols = symbols[at]
+        return at, symbols, self.turns.take(self.alphabet.groups_of(symbols))
 
     def _one_symbol(self, turn: int, group: int) -> Iterator[np.ndarray]:
         """The induced suffixes of a symbol as they arrive, and then its seeds."""
@@ -212,7 +217,9 @@ def _relay(tuples: np.ndarray, spent: np.ndarray, splits: np.ndarray) -> None:
 
 def _open_ended(shared: np.ndarray) -> np.ndarray:
     """With one more value that lowers no minimum, so that a range after the last is not empty."""
-    return np.append(shared, shared.dtype.type(np.iinfo(shared.dtype).max))
+    extended = np.empty(len(shared) + 1, shared.dtype)
+    extended[:-1], extended[-1] = shared, (1 << 8 * shared.itemsize - 1) - 1
+    return extended
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:

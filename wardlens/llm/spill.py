@@ -41,8 +41,9 @@ class Workspace:
 
 def joined(parts: Iterable[np.ndarray], dtype: np.dtype) -> np.ndarray:
     """The records end to end. As opaque bytes, NumPy copies them whole and not field by field."""
-    opaque = np.dtype((np.void, dtype.itemsize))
-    return np.concatenate([np.empty(0, opaque), *(part.view(opaque) for part in parts)]).view(dtype)
+    opaque = f"V{dtype.itemsize}"
+    parts = [part.view(opaque) for part in parts] or [np.empty(0, opaque)]
+    return np.concatenate(parts).view(dtype)
 
 
 class _Folder:
@@ -167,6 +168,8 @@ class PriorityQueue:
         self._spilled: dict[int, deque[_File]] = defaultdict(deque)
 
     def push(self, records: np.ndarray) -> None:
+        if len(records) == 0:
+            return
         slots = self._slots(records["priority"].astype(np.uint32))
         records = records.view((np.void, self.dtype.itemsize))
         order = np.argsort(slots, kind="stable")
