@@ -52,11 +52,11 @@ def test_cells_are_visited_in_order_of_distance():
     assert len(set(steps)) == len(steps)
 
 
-@pytest.mark.parametrize("recall", [0.92, 0.999])
-def test_the_search_stops_at_its_target_recall(recall):
+@pytest.mark.parametrize("recall, codewords", [(0.92, 16), (0.999, 16), (0.92, 300)])
+def test_the_search_stops_at_its_target_recall(recall, codewords):
     random = np.random.default_rng(1)
     sample, vectors, noise = (unit_vectors(random.normal(size=(3000, 64))) for _ in range(3))
-    index = MultiIndex.fit(sample, 16, 0.98, recall, seed=0)
+    index = MultiIndex.fit(sample, codewords, 0.98, recall, seed=0)
     sideways = unit_vectors(noise - (noise * vectors).sum(axis=1, keepdims=True) * vectors)
 
     def cells_of(searching):
@@ -67,7 +67,7 @@ def test_the_search_stops_at_its_target_recall(recall):
     visits = cells_of(vectors)
     reached = [home in cells for home, cells in zip(homes, visits)]
     assert np.mean(reached) == pytest.approx(recall, abs=0.02)
-    assert np.mean([len(cells) for cells in visits]) < 0.15 * 16**2
+    assert np.mean([len(cells) for cells in visits]) < 0.15 * codewords**2
 
 
 def test_links_and_components_equal_all_pairs_even_in_small_tiles(spark, cloud):

@@ -28,13 +28,15 @@ class MultiIndex:
     def fit(
         cls, sample: np.ndarray, codewords: int, threshold: float, recall: float, seed: int
     ) -> "MultiIndex":
-        """Fit the codebooks and the slack to a sample of unit vectors."""
-        random = np.random.default_rng(seed)
-        index = cls(
-            tuple(_codebook(half, codewords, random) for half in np.array_split(sample, 2, axis=1))
-        )
+        """Fit the codebooks to most of a sample of unit vectors, and the slack to the rest.
+
+        Vectors that shaped a codebook lie deeper inside their cells than others do.
+        """
+        random, held_out = np.random.default_rng(seed), len(sample) // 5
+        halves = np.array_split(sample[held_out:], 2, axis=1)
+        index = cls(tuple(_codebook(half, codewords, random) for half in halves))
         detours = [
-            index._detours(*_threshold_pairs(sample, threshold, random))
+            index._detours(*_threshold_pairs(sample[: max(1, held_out)], threshold, random))
             for _ in range(0, _CALIBRATION_PAIRS, _ROWS_AT_A_TIME)
         ]
         return replace(index, slack=float(np.quantile(np.concatenate(detours), recall)) + 1e-9)
