@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlens.llm.arrays import expand, key_groups, lists, lowest_reached, regrouped, run_starts
 from wardlens.llm.components import connected_components
@@ -28,6 +29,7 @@ from wardlens.runtime import broadcast_if_small
 _LINKABLE = """coalesce(label IS NOT NULL AND exists(embedding, it -> it <> 0)
     AND forall(embedding, it -> abs(it) < double('inf')), false)"""
 
+_ROUTE = "route array<struct<group: bigint, home: bigint, cells: array<bigint>>>"
 _ROWS_AT_A_TIME = 512
 
 
@@ -58,7 +60,7 @@ def near_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
     """
     rows = _keyed(embeddings)
     nodes = _nodes(rows)
-    found = stored(_compare(_tiles(_visits(nodes, search), search), nodes, search), "vector-links")
+    found = stored(_compare(_visits(nodes, search), search), "vector-links")
     roots = connected_components(found.where("other IS NOT NULL").select("node", "other"))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     placed = nodes.drop("embedding").join(counts, "node", "left").join(roots, "node", "left")
@@ -85,11 +87,10 @@ def measure_recall(embeddings: DataFrame, search: Search = Search(), every: int
     rows = _keyed(embeddings)
     nodes, queries = _nodes(rows), rows.where(F.col("vec_id") % every == 0)
     asking = queries.select("content").join(nodes, "content")
-    residents = nodes.selectExpr("node", "space AS group", "0L AS home", "NULL AS cells")
-    visitors = asking.selectExpr("node", "space AS group", "NULL AS home", "array(0L) AS cells")
-    found = _compare(
-        _tiles(residents.union(visitors.distinct()), search), nodes, search, one_way=False
-    )
+    carried = ("node", "copies", "embedding", "space AS group")
+    residents = nodes.selectExpr(*carried, "0L AS home", "NULL AS cells")
+    visitors = asking.selectExpr(*carried, "NULL AS home", "array(0L) AS cells")
+    found = _compare(residents.union(visitors.distinct()), search, one_way=False)
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     truth = (
         asking.join(counts, "node", "left")
@@ -131,10 +132,12 @@ def _visits(nodes: DataFrame, search: Search) -> DataFrame:
     traverse = partial(_traverse, index=broadcast_model(nodes.sparkSession, index))
     side = F.ceil(F.sqrt(2 * F.count("*") / search.tile_rows)).alias("side")
     sides = broadcast_if_small(nodes.groupBy("space").agg(side), max_rows=1_000_000)
-    routes = nodes.select("node", "space", "embedding").join(sides, "space").mapInArrow(
-        traverse, "node bigint, space bigint, group bigint, home bigint, cells array<bigint>"
+    vectors = nodes.select("space", "node", "copies", "embedding").join(sides, "space")
+    schema = StructType([*vectors.schema, *StructType.fromDDL(_ROUTE)])
+    visits = stored(vectors.mapInArrow(traverse, schema), "routes").select("*", F.inline("route"))
+    return visits.select(
+        "node", "copies", "embedding", F.xxhash64("space", "group").alias("group"), "home", "cells"
     )
-    return stored(routes.withColumn("group", F.xxhash64("space", "group")).drop("space"), "cells")
 
 
 def _tiles(visits: DataFrame, search: Search) -> DataFrame:
@@ -155,19 +158,21 @@ def _tiles(visits: DataFrame, search: Search) -> DataFrame:
     )
     across = F.transform(every("width", "cells"), lambda at: own("height") * F.col("width") + at)
     down = F.transform(every("height", "home"), lambda at: at * F.col("width") + own("width"))
-    placed = with_totals(visits, grids.where("height > 0 AND width > 0"), "group")
+    grids = stored(grids.where("height > 0 AND width > 0"), "grids")
+    placed = visits.join(broadcast_if_small(grids, max_rows=1_000_000), "group")
     return placed.withColumn("at", F.explode(F.array_union(across, down))).select(
         F.xxhash64("group", "at").alias("tile"),
         "node",
+        "copies",
+        "embedding",
         F.col("home").isNotNull().alias("local"),
         F.when(F.expr("at % width") == own("width"), F.col("home")).alias("home"),
         F.when(F.expr("at DIV width") == own("height"), F.col("cells")).alias("cells"),
     )
 
 
-def _compare(tiles: DataFrame, nodes: DataFrame, search: Search, one_way: bool = True) -> DataFrame:
-    filled = tiles.join(nodes.select("node", "copies", "embedding"), "node")
-    return grouped_by(filled, "tile").mapInArrow(
+def _compare(visits: DataFrame, search: Search, one_way: bool = True) -> DataFrame:
+    return grouped_by(_tiles(visits, search), "tile").mapInArrow(
         partial(_verify, threshold=search.threshold, one_way=one_way),
         "node bigint, other bigint, links bigint",
     )
@@ -184,21 +189,27 @@ def _by_length(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]
 def _traverse(batches: Iterable[pa.RecordBatch], index: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, vectors in _by_length(batch["embedding"]):
-            owners, cells = index.value.visits(vectors)
-            groups = index.value.groups(cells, batch["side"].to_numpy()[rows[owners]])
-            own = run_starts(owners)[owners]
-            # Of two groups the lower travels if their difference is even, and else the higher.
-            step = groups - groups[own]
-            travels = (step == 0) | (step % 2 == (step < 0))
-            order = np.lexsort((groups, owners))
-            order = order[travels[order]]
-            starts = run_starts(owners[order], groups[order])
-            firsts = order[starts]
-            routes = batch.select(["node", "space"]).take(rows[owners[firsts]])
-            home = pa.array(cells[own[firsts]], mask=groups[firsts] != groups[own[firsts]])
-            routes = routes.append_column("group", pa.array(groups[firsts]))
-            routes = routes.append_column("home", home)
-            yield routes.append_column("cells", lists(np.append(starts, len(order)), cells[order]))
+            routes = _routes(index.value, vectors, batch["side"].to_numpy()[rows])
+            yield batch.take(rows).append_column("route", routes)
+
+
+def _routes(index: MultiIndex, vectors: np.ndarray, sides: np.ndarray) -> pa.ListArray:
+    """For each vector the groups that it travels to, in a grid of its `sides` squared."""
+    owners, cells = index.visits(vectors)
+    groups, own = index.groups(cells, sides[owners]), run_starts(owners)[owners]
+    # Of two groups the lower travels if their difference is even, and else the higher.
+    step = groups - groups[own]
+    order = np.lexsort((groups, owners))
+    order = order[((step == 0) | (step % 2 == (step < 0)))[order]]
+    starts = run_starts(owners[order], groups[order])
+    firsts = order[starts]
+    columns = {
+        "group": groups[firsts],
+        "home": pa.array(cells[own[firsts]], mask=step[firsts] != 0),
+        "cells": lists(np.append(starts, len(order)), cells[order]),
+    }
+    visits = pa.record_batch(columns).to_struct_array()
+    return lists(np.append(run_starts(owners[firsts]), len(firsts)), visits)
 
 
 def _verify(
