@@ -28,11 +28,20 @@ from wardlens.llm.arrays import (
     text_chunks,
 )
 from wardlens.llm.components import connected_components, merged_components
-from wardlens.llm.frames import grouped_by, kept_rows, stored, texts_of, tidy, with_totals
+from wardlens.llm.frames import (
+    grouped_by,
+    kept_rows,
+    shuffle_partitions,
+    stored,
+    texts_of,
+    tidy,
+    with_totals,
+)
 from wardlens.llm.prefix_filter import BOTH_SIDES, RIGHT, contested_prefixes, meeting_tiles
 
 # A tile's cost grows with the square of its rows, so even a short text counts this many bytes.
 _LEAST_BYTES = 4096
+_LEAST_FELLOWS = 32
 _CHUNK_BYTES = 1 << 18
 
 
@@ -89,7 +98,7 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
         )
         return stored(links, "links")
 
-    links = verified(_leader_tiles(members, similarity))
+    links = verified(_leader_tiles(members, candidates, similarity))
     classes = connected_components(links)
     unsettled = stored(_unsettled_sets(members, classes, candidates, similarity), "unsettled")
     prefixes = contested_prefixes(unsettled, similarity.threshold, similarity.tile_bytes)
@@ -121,10 +130,12 @@ def _candidate_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
     return nodes.join(wanted, "node", "left_semi").distinct()
 
 
-def _leader_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The followers of each leader in parts, each part with the leader."""
+def _leader_tiles(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each leader's followers in parts of at most half a task's share, each with the leader."""
+    total = candidates.agg(F.sum("bytes")).first()[0] or 0
+    half_share = max(total // (2 * shuffle_partitions(members)), _LEAST_FELLOWS * _LEAST_BYTES)
     followers = members.where("node <> leader").select("leader", "node", "bytes").distinct()
-    parts = F.ceil(F.sum("bytes") / similarity.tile_bytes).alias("parts")
+    parts = F.ceil(F.sum("bytes") / min(similarity.tile_bytes, half_share)).alias("parts")
     part = F.pmod(F.xxhash64("leader", "node"), F.col("parts"))
     tiled = with_totals(followers, followers.groupBy("leader").agg(parts), "leader").select(
         F.xxhash64("leader", part).alias("tile"),
