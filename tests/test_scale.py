@@ -5,8 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from tests.support import frame, tuples
 from wardlens import runtime
 from wardlens.cli import available_queries
+from wardlens.operators.admissions import chapter_matrix, current_cells
 from wardlens.plans import (
     admissions,
     extraction,
@@ -74,6 +76,43 @@ def test_hot_keys_shrink_before_their_shuffle(plan_of):
     assert "WindowGroupLimit" in before_shuffle(serving.top_diagnoses_per_municipality, "codigo")
 
 
+def test_three_times_the_records_are_sorted_by_three_times_the_tasks(large, capsys):
+    def sorting_tasks(rows: int) -> int:
+        records = large.range(rows).selectExpr(
+            "id AS n_aih",
+            "1 AS versao",
+            "'a2501.dbf' AS arquivo",
+            "1 AS valor_total",
+            "1 AS dias_permanencia",
+        )
+        current_cells(records, records, []).explain()
+        _, shuffle = capsys.readouterr().out.split("Exchange hashpartitioning(n_aih")
+        # Adaptive execution may merge partitions unless their number was asked for.
+        assert "REPARTITION_BY_NUM" in shuffle and "Sort" not in shuffle
+        return int(re.match(r"#\w+, (\d+)", shuffle)[1])
+
+    rows = 1_000_000 * large.sparkContext.defaultParallelism
+    assert sorting_tasks(3 * rows) == 3 * sorting_tasks(rows)
+
+
+@pytest.mark.parametrize("hot", [-1, None])
+def test_a_much_repeated_admission_shrinks_before_it_is_dealt_out(large, monkeypatch, capsys, hot):
+    monkeypatch.setattr("wardlens.operators.ranking.ROWS_PER_TASK", 20)
+    rows = [
+        *((number, 1, "a2501.dbf", "11", "Cap 01") for number in range(100)),
+        *((number, 2, "a2502.dbf", "22", "Cap 02") for number in [*range(10)] * 2),
+        *[(hot, 1, "a2501.dbf", "11", "Cap 01"), (hot, 2, "a2501.dbf", "22", None)] * 100,
+    ]
+    records = frame(large, "sih_aih", rows)
+    assert tuples(chapter_matrix(records), "codigo", "cap_01", "cap_02", "outros", "total") == [
+        ("11", 90, 0, 0, 90),
+        ("22", 0, 10, 1, 11),
+        ("TOTAL", 90, 10, 1, 101),
+    ]
+    current_cells(records, records, ["codigo"]).explain()
+    assert "partial_max" in capsys.readouterr().out.split("REPARTITION_BY_NUM")[1]
+
+
 def test_file_filters_reach_the_scan(plan_of):
     assert "EqualTo(formato,html)" in plan_of(extraction.crosstab_cells)
     assert "In(tipo_unidade" in plan_of(facilities.facility_flatten)

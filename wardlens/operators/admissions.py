@@ -1,7 +1,8 @@
 """Admission records: picking current versions, tabulating them and profiling deliveries.
 
-This is the largest table and one municipality can hold much of it. It is only ever aggregated,
-so each task combines its own rows before a shuffle and no key needs salting.
+This is the largest table and one municipality can hold much of it. Single records are only ever
+shuffled by admission. For any coarser key each task combines its own rows before the shuffle, so
+no key needs salting.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.numbers import exact_ratio
 from wardlens.functions.periods import period_of_file
 from wardlens.operators.months import keep_last_months, last_months
-from wardlens.operators.ranking import last_per_key
+from wardlens.operators.ranking import last_per_key_in_shares
 from wardlens.rules import TOTAL, UNKNOWN, WINDOW_MONTHS
 from wardlens.runtime import materialize
 
@@ -96,7 +97,7 @@ def current_cells(
     narrow = selected.select("n_aih", "versao", *keys, "valor_total", "dias_permanencia")
     # With all versions at hand, picking the latest takes one shuffle instead of two.
     if selected is records:
-        current = last_per_key(narrow, ["n_aih"], "versao")
+        current = last_per_key_in_shares(narrow, ["n_aih"], "versao")
     else:
         current = unsuperseded(narrow.distinct(), records)
     counted = current.withColumn("internacoes", F.lit(1))
