@@ -1,8 +1,10 @@
 """Deploying the SQL layer in one go."""
 
 from tests.support import tuples, write_inputs
-from wardlens.plans.deployment import CONTROLS, warehouse_deploy
+from wardlens.operators.views import control_totals
+from wardlens.plans.deployment import CONTROLS, published_answers, warehouse_deploy
 from wardlens.plans.publishing import VIEW_FIGURES
+from wardlens.sources.files import write_parquet
 
 
 def test_rejected_rows_are_absent_and_show_in_the_totals_however_often_it_runs(
@@ -39,3 +41,44 @@ def test_rejected_rows_are_absent_and_show_in_the_totals_however_often_it_runs(
     assert set(VIEW_FIGURES) < {table.name for table in own_database.catalog.listTables()}
     groups = own_database.read.parquet(str(tmp_path / "out/respostas/q7"))
     assert tuples(groups.drop("perfil_cluster")) == [(1, 27.4, 10, 100), (1, 200, 10, 730)]
+
+
+def test_readers_of_the_indicator_view_share_one_run_of_it_also_on_odd_rows(
+    own_database, tmp_path, monkeypatch
+):
+    places = [("1", "Twice"), ("1", "Twice"), ("2", "No beds"), ("3", "Idle"), ("4", None)]
+    places += [(None, "No code"), ("", "Empty code")]
+    months = [(code, "", "2025/Jan") for code in ("1", "1", "2", "4", None, "")] + [("1", "", None)]
+    data_dir = write_inputs(
+        tmp_path / "data",
+        ibge_municipios=[(code, code, name, None, "Vale") for code, name in places],
+        ibge_populacao=[("1", "1", "", 200_000), ("3", "3", "", 100_000)],
+        cnes_leitos=[("1", "", 1, 1), ("3", "", 2, 2)],
+        sih_internacoes_mes=[(*month, 2500.0) for month in months],
+        sih_permanencia_mes=[(*month, 1) for month in months],
+        sih_valor_mes=[(*month, 100) for month in months],
+    )
+    sources = {}
+
+    def write(answer, path):
+        sources[path.rpartition("/")[2]] = " ".join(answer.inputFiles())
+        return write_parquet(answer, path)
+
+    def totals(indicators, fact):
+        sources["controle"] = " ".join(indicators.inputFiles())
+        return control_totals(indicators, fact)
+
+    monkeypatch.setattr("wardlens.plans.deployment.write_parquet", write)
+    monkeypatch.setattr("wardlens.operators.views.control_totals", totals)
+    report = warehouse_deploy(own_database, data_dir, str(tmp_path / "out"))
+    (shared,) = {sources[name] for name in ("q1", "q4", "q5", "controle")}
+    assert "fato_internacao_mes" not in shared
+
+    direct = {name: tuples(answer) for name, answer in published_answers(own_database).items()}
+    assert [len(direct[name]) for name in ("q1", "q4", "q5")] == [2, 3, 3]
+    for name, rows in direct.items():
+        assert tuples(own_database.read.parquet(str(tmp_path / "out/respostas" / name))) == rows
+    published = map(own_database.table, ("mv_indicadores_municipio", "fato_internacao_mes"))
+    expected = control_totals(*published).first()
+    controls = dict(tuples(report.where("secao = 'controle'"), "chave", "valor"))
+    assert controls == {name: expected[name] for name in CONTROLS}

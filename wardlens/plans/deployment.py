Share one run of the indicator view in warehouse_deploy

Symptom: warehouse_deploy rolled up the whole monthly fact again for every question and for the control totals.
Evidence: on 0.04 GB, six evaluations of mv_indicadores_municipio took 11.2 million of the 26.3 million rows read.
Fix: the view's needed columns are written to scratch once, and questions 1, 4 and 5 and the control totals read that; questions 6 and 8 still ask their own published views.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1699 -> 1287 s, shuffle 3.43 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 7.26 -> 7.03 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6466 -> 4374 s, shuffle 24.57 -> 22.47 GB, spill 0.00 -> 0.00 GB, read 41.66 -> 40.27 GB, longest task 84 -> 36 s, peak JVM execution memory of a task 856 -> 856 MB; with hot keys, at 1 GB of input CPU 1688 -> 1358 s, shuffle 3.43 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 6.90 -> 6.67 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -11,7 +11,7 @@ from wardlens.operators import dashboard, questions, views
 from wardlens.plans.publishing import define_views, load_tables
 from wardlens.runtime import concurrently, literal_rows
 from wardlens.sources import catalog
-from wardlens.sources.files import write_parquet
+from wardlens.sources.files import write_parquet, write_scratch
 from wardlens.warehouse import TABLE_NAMES, Warehouse, in_scratch
 
 log = logging.getLogger(__name__)
@@ -42,6 +42,13 @@ CONTROLS = {
     "recurso_executado": "valor_total_12m",
 }
 
+# What the questions and the control totals read of the indicator view.
+ASKED_INDICATORS = (
+    "codigo", "municipio", "populacao", "leitos_sus", "leitos_sus_10k_hab", "internacoes_12m",
+    "valor_total_12m", "ocupacao_estimada_pct", "custo_medio_internacao", "perfil_permanencia",
+    "alerta_capacidade",
+)
+
 _REPORT = "secao string, chave string, posicao int, valor double, esperado double, confere boolean"
 
 
@@ -58,20 +65,30 @@ def warehouse_deploy(
     warehouse = Warehouse.open(spark, data_dir, in_scratch)
     load_tables(warehouse, data_dir, folder)
     define_views(spark, warehouse.thresholds)
+    # The view rolls up the whole monthly fact whenever it is read, so its readers share one run.
+    view = spark.table(TABLE_NAMES["indicators"])
+    indicators = write_scratch(view.select(*ASKED_INDICATORS), "indicadores")
 
     def keep(name: str, answer: DataFrame) -> DataFrame:
         key, position, figure = ANSWER_FIGURES[name]
         stored = write_parquet(answer, f"{folder}/{ANSWER_FOLDER}/{name}")
         return stored.selectExpr(f"'{name}'", key, position, f"double({figure})", "NULL", "NULL")
 
-    answers = concurrently(spark, *(partial(keep, *it) for it in published_answers(spark).items()))
-    controls = compare_totals(spark, dashboard.headline_kpis(warehouse.indicators))
+    asked = published_answers(spark, indicators)
+    answers = concurrently(spark, *(partial(keep, *item) for item in asked.items()))
+    controls = compare_totals(spark, dashboard.headline_kpis(warehouse.indicators), indicators)
     return reduce(DataFrame.union, answers, controls)
 
 
-def published_answers(spark: SparkSession) -> dict[str, DataFrame]:
-    """The eight business questions, asked of the current database's views and tables alone."""
-    indicators = spark.table(TABLE_NAMES["indicators"])
+def published_answers(
+    spark: SparkSession, indicators: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The eight business questions, asked of the current database's views and tables alone.
+
+    `indicators` are the rows of the indicator view, if the caller has read it already.
+    """
+    if indicators is None:
+        indicators = spark.table(TABLE_NAMES["indicators"])
     return {
         "q1": questions.over_capacity(indicators),
         "q2": questions.top_diagnoses(spark.table("vw_perfil_assistencial")),
@@ -84,10 +101,17 @@ def published_answers(spark: SparkSession) -> dict[str, DataFrame]:
     }
 
 
-def compare_totals(spark: SparkSession, kpis: DataFrame) -> DataFrame:
-    """The published control totals beside the dashboard's `kpis`, compared to the cent."""
-    published = (spark.table(TABLE_NAMES[name]) for name in ("indicators", "monthly_fact"))
-    loaded, shown = concurrently(spark, views.control_totals(*published).first, kpis.first)
+def compare_totals(
+    spark: SparkSession, kpis: DataFrame, indicators: DataFrame | None = None
+) -> DataFrame:
+    """The published control totals beside the dashboard's `kpis`, compared to the cent.
+
+    `indicators` are the rows of the indicator view, if the caller has read it already.
+    """
+    if indicators is None:
+        indicators = spark.table(TABLE_NAMES["indicators"])
+    totals = views.control_totals(indicators, spark.table(TABLE_NAMES["monthly_fact"]))
+    loaded, shown = concurrently(spark, totals.first, kpis.first)
     rows = []
     for name, kpi in CONTROLS.items():
         value, expected = loaded[name] or 0, shown[kpi] or 0
