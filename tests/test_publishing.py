@@ -90,6 +90,33 @@ def test_the_views_follow_a_reload_of_their_tables(own_database, small_dir, tmp_
     assert_same_rows(rows_of(publishing.views_after_reload(own_database, small_dir)), expected)
 
 
+def test_the_quarters_are_looked_up_only_for_the_quarterly_change(own_database, tmp_path, capsys):
+    admissions = {"2025/Jan": 1.0, "2025/Fev": 2.0, "2025/Mar": 5.0, "2025/Abr": 9.0, None: 100.0}
+    codes = ("1", "1", "2", None)
+    data_dir = write_inputs(
+        tmp_path,
+        ibge_municipios=[(code, code, None, "", "Vale") for code in codes],
+        sih_internacoes_mes=[(code, "", *it) for code in ("1", None) for it in admissions.items()],
+    )
+    publishing.catalog_publish(own_database, data_dir)
+
+    def fact_scans(view: str, *columns: str) -> int:
+        own_database.table(view).select(*columns).explain()
+        lines = capsys.readouterr().out.splitlines()
+        return sum("FileScan" in line and ".fato_internacao_mes[" in line for line in lines)
+
+    for view in ("mv_indicadores_municipio", "vw_painel_regional"):
+        assert fact_scans(view, *publishing.VIEW_FIGURES[view]) == 1
+    indicators = own_database.table("mv_indicadores_municipio")
+    assert tuples(indicators, "codigo", "internacoes_12m", "variacao_trimestral_pct") == [
+        ("1", 117, 100),
+        ("1", 117, 100),
+        ("2", 0, None),
+        (None, 0, None),
+    ]
+    assert tuples(indicators, "internacoes_12m") == [(0,), (0,), (117,), (117,)]
+
+
 def test_each_rejected_row_is_listed_with_its_first_reason(own_database, tmp_path):
     long = "x" * 121
     data_dir = write_inputs(
