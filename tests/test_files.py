@@ -90,3 +90,15 @@ def test_loader_binds_by_header_and_logs_reasons(spark, tmp_path):
     log = dict(tuples(loaded.rejected, "motivo", "texto"))
     assert set(log) == {"tipo: n", "tamanho: nome", "obrigatorio: codigo", "orfao: codigo"}
     assert json.loads(log["tipo: n"])["n"] == "x"
+
+
+@pytest.mark.parametrize("size, counts", [(0, (0, 0)), (100, (90, 10))])
+def test_a_sorted_load_counts_each_row_once_and_stays_sorted(spark, tmp_path, size, counts):
+    checked = spark.range(size, numPartitions=4).selectExpr(
+        "id * 37 % 100 AS n", "if(id < 10, 'tipo: n', NULL) AS motivo", "'{}' AS texto"
+    )
+    loaded = store_checked(checked, str(tmp_path), sort_by=["n"])
+    assert loaded.counts == counts == (loaded.accepted.count(), loaded.rejected.count())
+    parts = sorted(tmp_path.glob("situacao=aceita/part-*"))
+    stored = [row.n for part in parts for row in spark.read.parquet(str(part)).collect()]
+    assert stored == sorted(row.n for row in checked.where("motivo IS NULL").collect())

@@ -137,6 +137,30 @@ def test_each_rejected_row_is_listed_with_its_first_reason(own_database, tmp_pat
     ]
 
 
+def test_loaded_and_rejected_rows_are_counted_without_reading_them_again(own_database, tmp_path):
+    places = [("1", "Twice"), ("1", "Twice"), ("2", None), (None, "No code"), ("", "Empty code")]
+    data_dir = write_inputs(
+        tmp_path,
+        ibge_municipios=[(code, code, name) for code, name in places],
+        sih_internacoes_mes=[(code, "", "2025/Jan", 1.0) for code in ("1", "1", "2", None)],
+        sih_cid_capitulo=[("9", "", "Cap 01", 1.0)],
+    )
+    counts = publishing.warehouse_load(own_database, data_dir)
+    assert not any("/carga/" in path for path in counts.inputFiles())
+    assert counts.dtypes[1:] == [("registros", "bigint"), ("rejeitados", "bigint")]
+    assert tuples(counts) == [
+        ("cnes_estabelecimentos", 0, 0),
+        ("dim_municipio", 2, 3),
+        ("ext_ibge_populacao", 0, 0),
+        ("fato_cid_capitulo", 0, 1),
+        ("fato_internacao_mes", 2, 1),
+        ("fato_uf_mes", 0, 0),
+        ("mv_clusters_municipio", 0, 0),
+        ("mv_ranking_criticidade", 0, 0),
+        ("mv_tendencia_municipio", 0, 0),
+    ]
+
+
 def test_a_managed_table_is_never_replaced(own_database, tmp_path):
     own_database.range(3).write.saveAsTable("dim_municipio")
     with pytest.raises(ValueError, match="not an external table"):

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -28,6 +28,12 @@ class Loaded(NamedTuple):
 
     rows: DataFrame
     path: str
+    written: Observation
+
+    @property
+    def counts(self) -> tuple[int, int]:
+        """How many rows were accepted and how many rejected, as counted while they were written."""
+        return self.written.get[ACCEPTED], self.written.get[REJECTED]
 
     @property
     def accepted(self) -> DataFrame:
@@ -86,4 +92,9 @@ def store_checked(checked: DataFrame, path: str, sort_by: Sequence[str] = ()) ->
             "situacao": F.expr(f"if(motivo IS NULL, '{ACCEPTED}', '{REJECTED}')"),
         }
     )
-    return Loaded(write_parquet(routed, path, "situacao", sort_by=sort_by), path)
+    written = Observation()
+    counts = [F.count_if(F.col("situacao") == state).alias(state) for state in (ACCEPTED, REJECTED)]
+    rows = write_parquet(
+        routed, path, "situacao", sort_by=sort_by, observation=written, metrics=counts
+    )
+    return Loaded(rows, path, written)
