@@ -30,6 +30,19 @@ def test_numbers_are_stored_as_they_came(spark):
     assert tuples(registry.document_table(documents), "documento", "campos") == [(document, 5)]
 
 
+def test_a_page_is_searched_for_fractions_once_whatever_it_holds(spark, capsys):
+    document = '{"codigo_cnes":7,"a":0.10}'
+    body = f'{{"estabelecimentos":[{document},null]}}'
+    # Deliberately corrupted for the test.
+    damaged = [None, "", "{}", body[:-1], f"{body},{body}"]
+    rows = [(1, code, 5, 0, RECEIVED, body) for code in ("35", "35", None)]
+    rows += [(2, "35", 5, 0, RECEIVED, text) for text in damaged]
+    documents = registry.page_documents(frame(spark, "cnes_paginas", rows))
+    documents.explain()
+    assert capsys.readouterr().out.count("regexp_replace(corpo") == 1
+    assert tuples(documents, "codigo", "documento") == [("35", document)] * 2 + [(None, document)]
+
+
 def test_only_integers_and_digit_texts_identify_a_facility(spark):
     codes = [7, "007", -3, "-3", 7.0, " 7", "7a", "", True, None, [7], 10**30]
     elements = [None, 5, {}, *({"codigo_cnes": code} for code in codes)]
